@@ -1,0 +1,153 @@
+"""Holding events back until everything that they depend on has arrived.
+
+An event's result depends on earlier events and entity changes, which come on other streams and out
+of order. So each micro-batch is only stored. Events are *released* for scoring once every stream
+has moved past them by the allowed lateness. One that arrives later still is released at once
+rather than dropped, and none is released twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywick.functions import dates
+from tallywick.functions.expressions import derive, named, union_all
+from tallywick.operators.caching import cached
+from tallywick.operators.parallel import concurrently
+from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
+from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
+from tallywick.sources.table import Batch, Layout, Table
+from tallywick.streaming.runner import COMPACT_AFTER_WRITES
+
+DEFAULT_LATENESS = timedelta(days=7)
+
+_EVENT_MONTH = dates.month_key(dates.utc_day("event_time"))
+_FACT_COLUMNS = (
+    "customer_id",
+    "event_time",
+    "day",
+    "amount_cents",
+    "merchant_category",
+    "channel",
+    "counterpart",
+)
+_EVENT_COLUMNS = list(dict.fromkeys([*EVENT_KEY, *_FACT_COLUMNS, *ACTIVITY_COLUMNS]))
+
+
+def merge_feeds(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events and ``scored_changes`` as the one stream that an ``EventStore`` accepts."""
+    packed = changes.selectExpr("'change' AS event_kind", "event_time", "struct(*) AS change")
+    return union_all([events.select([name for name in _EVENT_COLUMNS if name in events.columns]), packed])
+
+
+def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored events as facts and app activity again."""
+    facts = events.where("event_kind = 'txn'").selectExpr("event_id AS transaction_id", *_FACT_COLUMNS)
+    return facts, events.where("event_kind = 'app'").select(*ACTIVITY_COLUMNS)
+
+
+class EventStore:
+    """The durable state of an event-time job: events by month, and the entity changes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        def table(name: str, layout: Layout) -> Table:
+            return Table(spark, f"{folder}/state/{name}", layout)
+
+        self._spark = spark
+        self._events = table("events", Layout("month", _EVENT_MONTH, ["event_kind", "event_time"]))
+        self._changes = table("changes", Layout("source_table", "source_table"))
+        self._landmarks = table("landmarks", Layout("year", f"{_EVENT_MONTH} div 100"))
+
+    def accept(self, feeds: DataFrame, batch: Batch) -> None:
+        """Store one micro-batch of ``merge_feeds``, leaving out app events that are known already."""
+        with cached(feeds) as rows:
+            months = rows.groupBy("event_kind", *named(month=f"string({_EVENT_MONTH})"))
+            spans = months.agg(*named(last="unix_micros(max(event_time))")).collect()
+            progress = {"reached": {}, "arrival": 0} | self._events.progress()
+            progress["arrival"] += 1
+            for kind, _, last in spans:
+                progress["reached"][kind] = max(last, progress["reached"].get(kind, last))
+
+            numbered = derive(rows.drop("change"), arrival=f"{progress['arrival']}L")
+            events, activity = numbered.where("event_kind = 'txn'"), numbered.where("event_kind = 'app'")
+            changes = rows.where("event_kind = 'change'").select("change.*")
+            writes = [lambda: self._changes.append(changes, batch)]
+            if set(ACTIVITY_COLUMNS) <= set(rows.columns):
+                active_months = {month for kind, month, _ in spans if kind == "app"}
+                events = events.unionByName(self.unseen(activity.distinct(), active_months))
+                writes.append(lambda: self._landmarks.append(_landmarks(activity), batch))
+            concurrently(self._spark, [*writes, lambda: self._events.append(events, batch, progress)])
+        self._events.compact(min_writes=COMPACT_AFTER_WRITES)
+        self._changes.compact(min_writes=COMPACT_AFTER_WRITES)
+        self._landmarks.compact(_landmarks, COMPACT_AFTER_WRITES)
+
+    def unseen(self, events: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+        """The events that are not stored yet in the given months, or in any."""
+        if not self._events.exists():
+            return events
+        return events.join(self._events.read(months), list(EVENT_KEY), "left_anti")
+
+    def watermark(self, kinds: Sequence[str], lateness: timedelta | None) -> datetime:
+        """The time before which the streams of these kinds are taken to be complete."""
+        reached = self._events.progress().get("reached", {})
+        if lateness is None or not reached.keys() >= set(kinds):
+            return dates.BEGINNING_OF_TIME
+        return dates.from_micros(min(reached[kind] for kind in kinds)) - lateness
+
+    def release(
+        self,
+        output: Table,
+        since: datetime,
+        before: datetime,
+        score: Callable[[DataFrame, datetime], DataFrame],
+    ) -> None:
+        """Score the events from ``since`` to ``before`` that ``output`` has not received yet.
+
+        ``score`` gets those events and the earliest of their times. Its rows and the new position
+        are committed together, so repeating a release adds nothing.
+        """
+        done = {"before": dates.to_micros(since), "arrival": 0} | output.progress()
+        position = {
+            "before": max(done["before"], dates.to_micros(before)),
+            "arrival": self._events.progress()["arrival"],
+        }
+        is_new = f"event_time >= timestamp_micros({done['before']}) OR arrival > {done['arrival']}"
+        due = on_days(self._events.read(), dates.day_of(since)).where(
+            f"event_time >= {dates.time_literal(since)} "
+            f"AND event_time < timestamp_micros({position['before']}) AND ({is_new})"
+        )
+        earliest = due.selectExpr("unix_micros(min(event_time))").first()[0]
+        if earliest is not None or not output.exists():
+            start = since if earliest is None else dates.from_micros(earliest)
+            output.append(score(due.drop("month", "arrival"), start), progress=position)
+
+    def history(self, customers: DataFrame, since: datetime) -> DataFrame:
+        """These customers' events from the month of ``since`` on, and their earlier landmarks."""
+        first = dates.day_of(since).replace(day=1)
+        older = on_days(self._landmarks.read().drop("year"), last=first - dates.ONE_DAY)
+        recent = on_days(self._events.read(), first).drop("month", "arrival")
+        return union_all([recent, older]).join(customers, "customer_id", "left_semi")
+
+    def changes(self) -> DataFrame:
+        """All ``scored_changes`` received so far."""
+        return self._changes.read()
+
+
+def _landmarks(activity: DataFrame) -> DataFrame:
+    """The three app events per customer and month that can matter after the month has gone by.
+
+    Beyond the trailing windows the rules only ask whether a kind of feature was ever used and when
+    a push was last opened, so a release never has to read the older events themselves.
+    """
+    event = f"struct({', '.join(dict.fromkeys(['event_time', 'event_kind', *ACTIVITY_COLUMNS]))})"
+    picks = (
+        f"min({event}) FILTER (WHERE {IS_ESSENTIAL})",
+        f"min({event}) FILTER (WHERE {IS_OTHER_FEATURE})",
+        f"max({event}) FILTER (WHERE is_push_opened)",
+    )
+    months = activity.groupBy("customer_id", *named(month=_EVENT_MONTH))
+    picked = months.agg(*named(events=f"array_distinct(array_compact(array({', '.join(picks)})))"))
+    return picked.selectExpr("inline(events)")
