@@ -22,6 +22,10 @@ _TEXT_FORMS = {
     "timestamp": _LOCAL_TIME + "(Z|[+-][0-9]{2}:[0-9]{2})",
 }
 
+# In change messages decimals are numbers, dates are epoch days, and lists are JSON inside a string.
+# No declared decimal has more than 15 digits, so each survives the trip through a double exactly.
+_JSON_TYPES = {"decimal": "double", "date": "int", "timestamp": "string", "array<string>": "string"}
+
 # Epoch days of 0001-01-01 and 9999-12-31.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
@@ -50,34 +54,24 @@ def from_text(value: str, field: Field) -> str:
     return f"if({is_well_spelt(value, field)}, try_cast({value} AS {field.sql_type}), NULL)"
 
 
-def json_scalar(variant: str, json_type: str, sql_type: str) -> str:
-    """A variant as ``sql_type`` if it holds a ``STRING``, ``BIGINT`` or ``BOOLEAN`` as asked."""
-    holds_type = f"schema_of_variant({variant}) = '{json_type}'"
-    return f"if({holds_type}, try_cast({variant} AS {sql_type}), NULL)"
+def json_type(field: Field) -> str:
+    """The Spark type under which a change message carries the column."""
+    return _JSON_TYPES.get(_family(field), field.sql_type)
 
 
-def from_json_value(variant: str, field: Field) -> str:
-    """The typed value of a field of a change message."""
+def from_json_value(value: str, field: Field) -> str:
+    """The typed value of a field that was parsed as its ``json_type``."""
     match _family(field):
         case "decimal":
-            is_number = f"left(schema_of_variant({variant}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
-            return f"if({is_number}, try_cast({variant} AS {field.kind}), NULL)"
-        case "int" | "smallint":
-            return json_scalar(variant, "BIGINT", field.kind)
-        case "boolean":
-            return json_scalar(variant, "BOOLEAN", "boolean")
+            return f"try_cast({value} AS {field.kind})"
         case "date":
-            days = json_scalar(variant, "BIGINT", "int")
-            in_calendar = f"{days} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}"
-            return f"if({in_calendar}, date_from_unix_date(try_cast({variant} AS INT)), NULL)"
+            return f"if({value} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, date_from_unix_date({value}), NULL)"
         case "timestamp":
-            spelt = f"try_cast({variant} AS STRING)"
-            return f"if({_matches(spelt, _LOCAL_TIME + 'Z')}, try_cast({spelt} AS TIMESTAMP), NULL)"
+            return f"if({_matches(value, _LOCAL_TIME + 'Z')}, try_cast({value} AS TIMESTAMP), NULL)"
         case "array<string>":
-            listed = f"try_parse_json({json_scalar(variant, 'STRING', 'string')})"
-            return f"try_cast({listed} AS ARRAY<STRING>)"
+            return f"try_cast(try_parse_json({value}) AS ARRAY<STRING>)"
         case _:
-            return json_scalar(variant, "STRING", "string")
+            return value
 
 
 def to_json_value(value: str, field: Field) -> str:

@@ -58,8 +58,13 @@ def slope(values: Sequence[str]) -> str:
     return divide_half_even(weighted, sum(weight * weight for weight in weights) // 2)
 
 
+def totals_by(entries: str, key: str, value: str) -> str:
+    """A map from each ``key`` in a short array of structs to the sum of its ``value``."""
+    total = f"aggregate({entries}, 0L, (sum, entry) -> sum + if(entry.{key} = key, entry.{value}, 0))"
+    summed = f"map_from_entries(transform(array_distinct({entries}.{key}), key -> struct(key, {total})))"
+    return f"if(cardinality({entries}) = 1, map_from_arrays({entries}.{key}, {entries}.{value}), {summed})"
+
+
 def sum_maps(column: str) -> str:
-    """Aggregate that adds up ``map<string, bigint>`` values key by key."""
-    add = "map_zip_with(total, part, (key, a, b) -> coalesce(a, 0) + coalesce(b, 0))"
-    empty = "CAST(map() AS MAP<STRING, BIGINT>)"
-    return f"aggregate(collect_list({column}), {empty}, (total, part) -> {add})"
+    """Aggregate that adds up a few ``map<string, bigint>`` values key by key."""
+    return totals_by(f"flatten(collect_list(map_entries({column})))", "key", "value")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, record, union_all
 from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys
-from tallywick.sources.scratch import materialize
 
 _RANGES_OF_BUSY_KEYS = 1024
 
@@ -21,7 +20,7 @@ def with_next_version(
     Versions are unique within a key. Those of busy keys are cut into ranges at their quantiles, and
     each range is handed a copy of the first row after it, so no task holds a whole busy key.
     """
-    rows = derive(materialize(rows), _own=record(version=version, **values), _range="0")
+    rows = derive(rows, _own=record(version=version, **values), _range="0")
     busy = busy_keys(rows, keys)
     if busy != NO_BUSY_KEYS:
         rows = derive(rows, _range=f"if({busy}, {_range_of(rows.where(busy), version)}, 0)")

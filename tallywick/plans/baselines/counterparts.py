@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.config import PROFILE_MONTHS, SUBSCRIPTION_CHANNELS
 from tallywick.functions.dates import add_months, date_literal, month_index
-from tallywick.functions.expressions import derive, named, one_of
+from tallywick.functions.expressions import named, one_of
 from tallywick.functions.money import compare, divide_half_even
 from tallywick.functions.statistics import with_moments
 from tallywick.plans.facts import on_days

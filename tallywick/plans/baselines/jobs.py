@@ -11,7 +11,6 @@ from tallywick.functions.dates import ONE_DAY, day_of, floor_div, midnight, to_m
 from tallywick.functions.expressions import derive, named, record, text
 from tallywick.functions.masking import token
 from tallywick.functions.money import divide_half_even, present
-from tallywick.operators.upsert import keyed_layout
 from tallywick.plans.baselines import history
 from tallywick.plans.baselines.counterparts import commitments, profile_counterparts
 from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, recently_ingested
@@ -24,7 +23,7 @@ from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, LEDGER,
 from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import working_folder
-from tallywick.sources.table import Batch, Layout, Table
+from tallywick.sources.table import Batch, Layout, Table, keyed_table
 from tallywick.streaming.ingest import TransactionIngest
 from tallywick.streaming.runner import run_batches
 
@@ -86,7 +85,7 @@ def counterpart_profiles(
     warehouse = Warehouse(spark, folder, [COUNTERPART_DAILY])
     warehouse.add(read_facts(spark, data_dir, key), EXPORT)
     profiles = profile_counterparts(warehouse.partials(COUNTERPART_DAILY), as_of)
-    table = Table(spark, f"{folder}/counterpart_profiles", keyed_layout("customer_id"))
+    table = keyed_table(spark, f"{folder}/counterpart_profiles", "customer_id")
     table.overwrite(
         present(
             derive(profiles, counterpart_token="counterpart"),

@@ -12,7 +12,8 @@ from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.functions.dates import month_key, time_literal
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.upsert import keyed_layout, upsert
+from tallywick.operators.skew import lookup_join
+from tallywick.operators.upsert import upsert
 from tallywick.plans.baselines.records import (
     MESSAGE_KEY,
     MESSAGE_VERSION,
@@ -20,9 +21,10 @@ from tallywick.plans.baselines.records import (
     baseline_messages,
 )
 from tallywick.plans.baselines.snapshot import Snapshot
+from tallywick.plans.facts import CUSTOMER
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Batch, Layout, Table
+from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,7 @@ class BaselineCache:
     """The newest baseline of every customer. Nothing expires, and older records never win."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/baseline_cache", keyed_layout("key"))
+        self.table = keyed_table(spark, f"{folder}/baseline_cache", "key")
 
     def put(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Upsert baseline messages, in any order and with any repeats."""
@@ -75,10 +77,13 @@ class BaselinePublisher:
         self, as_of: date, computed_at: datetime, customers: DataFrame | None = None
     ) -> DataFrame:
         """``baseline_messages`` of the given customers, or of all."""
-        rollups = [self._warehouse.partials(store) for store in ROLLUPS]
+        daily, counterparts = (self._warehouse.partials(store) for store in ROLLUPS)
         if customers is not None:
-            rollups = [rows.join(customers, "customer_id", "left_semi") for rows in rollups]
-        return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
+            daily = daily.join(customers, "customer_id", "left_semi")
+            counterparts = lookup_join(
+                counterparts, customers, CUSTOMER, spread_by="counterpart", how="left_semi"
+            )
+        return baseline_messages(Snapshot(daily, counterparts, as_of, self._cold_start), computed_at)
 
     def publish(
         self,

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.upsert import keyed_layout
 from tallywick.plans.baselines.counterparts import profile_counterparts
 from tallywick.plans.baselines.windows import breakdown_windows, window_stats
 from tallywick.plans.facts import on_days, with_counterpart
 from tallywick.plans.rollups.metrics import as_partials, fact_breakdown, rollup_breakdown
-from tallywick.sources.table import Table
+from tallywick.sources.table import keyed_table
 
 
 class Baselines(Protocol):
@@ -81,7 +80,7 @@ class StoredBaselines:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._tables = {
-            part: Table(spark, f"{folder}/baseline_{part}", keyed_layout("customer_id"))
+            part: keyed_table(spark, f"{folder}/baseline_{part}", "customer_id")
             for part in ("customers", "breakdown", "profiles")
         }
 

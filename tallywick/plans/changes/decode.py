@@ -19,46 +19,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, derive_once, one_of, record
-from tallywick.functions.formats import from_epoch_millis, from_json_value, json_scalar
+from tallywick.functions.formats import from_epoch_millis, from_json_value, json_type
 from tallywick.plans.facts import transaction_facts
 from tallywick.schemas import TRANSACTIONS, SourceTable
 
-_ENVELOPE = (
-    "struct<before: variant, after: variant, source: struct<table: variant, lsn: variant>, "
-    "op: variant, ts_ms: variant>"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'trouble')"
 )
-_END_MARK = "end-of-message"
 
 
 def decode_messages(messages: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """Parse each message once, for batch or streaming input.
 
-    Adds ``status``, ``source_table``, ``record_key``, ``op``, ``lsn``, ``committed_at``, the untyped
-    ``envelope``, and one struct per table, named after it, that holds the typed row of its messages.
+    Adds ``status``, ``source_table``, ``record_key``, ``op``, ``lsn``, ``ts_ms``, ``committed_at`` and
+    one struct per table, named after it, that holds the typed row of that table's messages.
     """
-    # The JSON parser stops after the first value, so a mark behind it reveals any trailing text.
-    parsed = derive(messages, _json=f"""try_parse_json('[' || raw_json || ',"{_END_MARK}"]')""")
-    is_whole = f"try_variant_get(_json, '$[1]', 'string') = '{_END_MARK}'"
-    parsed = derive(
-        parsed, _envelope=f"if({is_whole}, try_variant_get(_json, '$[0]', '{_ENVELOPE}'), NULL)"
-    )
-    parsed = derive(
-        parsed,
-        _op=json_scalar("_envelope.op", "STRING", "string"),
-        _table=json_scalar("_envelope.source.table", "STRING", "string"),
-    )
-    names = dict.fromkeys(name for table in tables for name in table.columns)
-    untyped_row = f"struct<{', '.join(f'{name}: variant' for name in names)}>"
-    parsed = derive(
-        parsed, _row=f"try_cast(if(_op = 'd', _envelope.before, _envelope.after) AS {untyped_row})"
+    # The parser stops after the first value, so a mark behind the message reveals any trailing text.
+    wrapped = """'{"message":[' || raw_json || '],"end":true}'"""
+    parsed = derive(messages, _json=f"from_json({wrapped}, '{_wrapper_schema(tables)}', {_STRICT_JSON})")
+    parsed = derive(parsed, _message="get(_json.message, 0)")
+    parsed = derive(parsed, _row="if(_message.op = 'd', _message.before, _message.after)")
+    # A value of the wrong type just becomes null. Only then is a second look at the syntax needed.
+    is_object = (
+        "_json.end AND cardinality(_json.message) = 1 AND _message IS NOT NULL "
+        "AND (_json.trouble IS NULL OR try_parse_json(raw_json) IS NOT NULL)"
     )
     typed = derive_once(
         parsed,
-        envelope="_envelope",
-        source_table="_table",
-        op="_op",
-        lsn=json_scalar("_envelope.source.lsn", "BIGINT", "bigint"),
-        ts_ms=json_scalar("_envelope.ts_ms", "BIGINT", "bigint"),
+        _is_object=is_object,
+        source_table="_message.source.table",
+        op="_message.op",
+        lsn="_message.source.lsn",
+        ts_ms="_message.ts_ms",
         **{table.name: _typed_row(table) for table in tables},
     )
     return derive(
@@ -66,7 +59,7 @@ def decode_messages(messages: DataFrame, tables: Sequence[SourceTable]) -> DataF
         status=_status(tables),
         record_key=f"coalesce({', '.join(f'{table.name}.{table.key}' for table in tables)})",
         committed_at=from_epoch_millis("ts_ms"),
-    ).drop("_json", "_envelope", "_op", "_table", "_row", "raw_json", "message_key")
+    ).drop("_json", "_message", "_row", "_is_object")
 
 
 def changes_of(decoded: DataFrame, table: SourceTable) -> DataFrame:
@@ -93,9 +86,17 @@ def message_facts(messages: DataFrame, masking_key: str | None = None) -> DataFr
     return appended_facts(decode_changes(messages, TRANSACTIONS), masking_key)
 
 
+def _wrapper_schema(tables: Sequence[SourceTable]) -> str:
+    types = {field.name: json_type(field) for table in tables for field in table.fields}
+    row = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+    source = "struct<table: string, lsn: bigint>"
+    envelope = f"struct<before: {row}, after: {row}, source: {source}, op: string, ts_ms: bigint>"
+    return f"message array<{envelope}>, end boolean, trouble string"
+
+
 def _typed_row(table: SourceTable) -> str:
     values = {field.name: from_json_value(f"_row.{field.name}", field) for field in table.fields}
-    return f"if(_table = '{table.name}', {record(**values)}, NULL)"
+    return f"if(_message.source.table = '{table.name}', {record(**values)}, NULL)"
 
 
 def _is_complete(table: SourceTable) -> str:
@@ -107,7 +108,7 @@ def _status(tables: Sequence[SourceTable]) -> str:
     return f"""
         CASE
             WHEN raw_json IS NULL THEN 'tombstone'
-            WHEN envelope IS NULL THEN 'malformed'
+            WHEN _is_object IS NOT TRUE THEN 'malformed'
             WHEN (op IN ('r', 'c', 'u', 'd')) IS NOT TRUE OR lsn IS NULL OR ts_ms IS NULL
                 THEN 'bad_envelope'
             WHEN {one_of("source_table", (table.name for table in tables))} IS NOT TRUE

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import derive
 from tallywick.operators.ranking import latest_per_key
-from tallywick.operators.upsert import keyed_layout, upsert
+from tallywick.operators.upsert import upsert
 from tallywick.operators.versions import with_next_version
 from tallywick.schemas import TRANSACTIONS, SourceTable
-from tallywick.sources.table import Layout, Table
+from tallywick.sources.table import Layout, Table, keyed_table
 
 # Deleted transactions have no date and are remembered in month 0.
 _BY_TRANSACTION_MONTH = Layout(
@@ -26,9 +26,11 @@ class Replica:
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: SourceTable) -> None:
-        layout = _BY_TRANSACTION_MONTH if source is TRANSACTIONS else keyed_layout(source.key)
         self.source = source
-        self.table = Table(spark, f"{folder}/{source.name}", layout)
+        if source is TRANSACTIONS:
+            self.table = Table(spark, f"{folder}/{source.name}", _BY_TRANSACTION_MONTH)
+        else:
+            self.table = keyed_table(spark, f"{folder}/{source.name}", source.key)
 
     def apply(self, changes: DataFrame, snapshot: DataFrame) -> None:
         """Merge changes in one atomic step. ``snapshot`` is the state that a new copy starts from."""
@@ -52,12 +54,16 @@ def surviving_rows(snapshot: DataFrame, changes: DataFrame, table: SourceTable)
     return latest.where("op != 'd'").drop("op")
 
 
-def with_validity(decoded: DataFrame) -> DataFrame:
-    """One row per valid change, from its commit time to that of its key's next change by lsn."""
-    keys = ["source_table", "record_key"]
-    valid = decoded.where("status = 'ok'").drop("envelope")
-    changes = derive(latest_per_key(valid, [*keys, "lsn"], "-message_id"), valid_from="committed_at")
-    return with_next_version(changes, keys, "lsn", {"valid_to": "valid_from"})
+def distinct_changes(decoded: DataFrame) -> DataFrame:
+    """One row per table, key and lsn among the valid messages, without the message text."""
+    valid = decoded.where("status = 'ok'").drop("raw_json", "message_key", "message_id", "received_at")
+    return valid.distinct()
+
+
+def with_validity(changes: DataFrame) -> DataFrame:
+    """Give ``distinct_changes`` the range from their commit to that of the key's next change by lsn."""
+    timed = derive(changes, valid_from="committed_at")
+    return with_next_version(timed, ["source_table", "record_key"], "lsn", {"valid_to": "valid_from"})
 
 
 def _overlay(snapshot: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:

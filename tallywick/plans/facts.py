@@ -51,6 +51,7 @@ def transaction_facts(
         *named(
             amount_cents=to_cents("amount"),
             counterpart=token(counterpart, masking_key) if masking_key else counterpart,
+            has_counterpart=f"{counterpart} != ''",
             event_time="transaction_date",
             day=dates.utc_day("transaction_date"),
             **{c: c if c in given else f"CAST(NULL AS {kind})" for c, kind in _PROVENANCE.items()},
@@ -85,7 +86,7 @@ def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_counterpart(facts: DataFrame) -> DataFrame:
     """The facts that name a counterpart."""
-    return facts.where("counterpart != ''")
+    return facts.where("has_counterpart")
 
 
 def on_days(rows: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:

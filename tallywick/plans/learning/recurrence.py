@@ -15,7 +15,7 @@ from tallywick.plans.rollups.metrics import AMOUNT_TOTALS, as_partials
 from tallywick.schemas import CHANNELS
 
 FEATURES = numeric(
-    has_counterpart="counterpart != ''",
+    has_counterpart="has_counterpart",
     size=signed_log("amount_cents"),
     hour="pmod(unix_seconds(event_time), 86400) div 3600",
     payments="txn_count",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.config import CARD_CHANNELS
-from tallywick.functions.expressions import derive, named, one_of, record, text
+from tallywick.functions.expressions import derive, derive_once, named, one_of, record, text
 from tallywick.plans.learning.training import SEED, training_rows
 from tallywick.sources.table import Table
 
@@ -51,7 +51,7 @@ class Clusters:
             " + ".join(f"pow({value} - {at}D, 2)" for value, at in zip(self.scaled, centre))
             for centre in self.centres
         )
-        return derive(
+        return derive_once(
             derive(rows, _squares=f"array({squares})"),
             cluster="int(array_position(_squares, array_min(_squares))) - 1",
             distance="sqrt(array_min(_squares))",

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import named, text, union_all
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.upsert import keyed_layout
 from tallywick.plans.quality.constraints import domain_violations, orphans, repeated_keys
 from tallywick.plans.quality.erasure import erase
 from tallywick.plans.quality.uploads import judge_uploads, typed_uploads, upload_violations
@@ -24,7 +23,7 @@ from tallywick.schemas import (
 )
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import materialize, working_folder
-from tallywick.sources.table import Layout, Table
+from tallywick.sources.table import Layout, Table, keyed_table
 
 _CUSTOMER_TABLES = tuple(table for table in SOURCE_TABLES if "customer_id" in table.columns)
 
@@ -125,9 +124,9 @@ def erase_customers(
     if customer_ids is None:
         erased = data.read(CUSTOMERS).where("NOT is_active").select("customer_id")
     else:
-        erased = spark.createDataFrame([(id_,) for id_ in customer_ids], "customer_id string")
+        erased = spark.createDataFrame([(given,) for given in set(customer_ids)], "customer_id string")
     originals = {table.name: data.read(table) for table in _CUSTOMER_TABLES}
-    copies = {t.name: Table(spark, f"{folder}/{t.name}", keyed_layout(t.key)) for t in _CUSTOMER_TABLES}
+    copies = {t.name: keyed_table(spark, f"{folder}/{t.name}", t.key) for t in _CUSTOMER_TABLES}
     before = {name: copy.read() if copy.exists() else originals[name] for name, copy in copies.items()}
     erase(copies, erased, originals)
     after = {name: copy.read() for name, copy in copies.items()}

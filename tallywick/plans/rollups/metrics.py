@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallywick.config import INCOME_CHANNELS
 from tallywick.functions.dates import whole_seconds
 from tallywick.functions.expressions import derive, named, one_of, record
-from tallywick.functions.statistics import square, sum_maps, with_moments
+from tallywick.functions.statistics import square, sum_maps, totals_by, with_moments
 from tallywick.plans.facts import with_counterpart
 
 DAILY_KEY = ("customer_id", "day")
@@ -60,20 +60,30 @@ def daily_totals(partials: DataFrame) -> DataFrame:
 def daily_rollup(facts: DataFrame) -> DataFrame:
     """One mergeable row per customer and day.
 
-    The sketch counts a missing counterpart as one value. It would skip empty text, hence the prefix.
+    Facts are first reduced to one cell per category and channel, so the maps are built from a short
+    list however busy the day was. The sketch counts a missing counterpart as one value; it would skip
+    empty text, hence the prefix.
     """
-    cells = as_partials(facts).groupBy(*DAILY_KEY, "merchant_category", "channel")
-    return merge_daily(
-        cells.agg(
+    sketch = f"hll_sketch_agg(':' || counterpart, {_SKETCH_LOG_SIZE})"
+    days = (
+        as_partials(facts)
+        .groupBy(*DAILY_KEY, "merchant_category", "channel")
+        .agg(*named(**_DAILY_TOTALS, turnover="sum(abs(amount_cents))", sketch=sketch))
+        .groupBy(*DAILY_KEY)
+        .agg(
             *named(
                 **_DAILY_TOTALS,
-                category_cents="map(merchant_category, sum(abs(amount_cents)))",
-                category_counts="map(merchant_category, count(*))",
-                channel_counts="map(channel, count(*))",
-                counterpart_sketch=f"hll_sketch_agg(':' || counterpart, {_SKETCH_LOG_SIZE})",
+                counterpart_sketch="hll_union_agg(sketch)",
+                cells="collect_list(struct(merchant_category, channel, txn_count, turnover))",
             )
         )
     )
+    return derive(
+        days,
+        category_cents=totals_by("cells", "merchant_category", "turnover"),
+        category_counts=totals_by("cells", "merchant_category", "txn_count"),
+        channel_counts=totals_by("cells", "channel", "txn_count"),
+    ).drop("cells")
 
 
 def merge_daily(partials: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -108,8 +109,9 @@ class Warehouse:
         self._each(lambda store, table: table.append(store.build(facts), batch))
 
     def backfill(self, facts: DataFrame) -> None:
-        """Replace the months that the masked facts cover."""
-        self._each(lambda store, table: table.replace(store.build(facts)))
+        """Replace the months that the masked export covers. This also counts as its ``EXPORT`` load."""
+        reload = Batch(EXPORT.writer, time.time_ns())
+        self._each(lambda store, table: table.replace(store.build(facts), batch=reload))
 
     def compact(self, min_writes: int = 2) -> None:
         """Merge the partial rows of the months that consist of at least ``min_writes`` writes."""
@@ -131,7 +133,9 @@ def _sweep(store: Store, table: Table, now: datetime) -> None:
     first_day, is_live = store.live_rows(now)
     boundary = dates.month_number(first_day)
     expired = {month for month in table.partitions() if int(month) < boundary}
-    mixed = set() if table.read([str(boundary)]).where(f"NOT {is_live}").isEmpty() else {str(boundary)}
+    mixed = {str(boundary)}
+    if table.read(mixed).where(f"NOT {is_live}").isEmpty():
+        mixed.clear()
     if expired or mixed:
         table.replace(table.read(mixed).where(is_live), expired | mixed)
     for path in table.purge():

@@ -200,18 +200,18 @@ def _insights(limits: Thresholds) -> list[Rule]:
     runs_out = compare(_SEVENFOLD_HEADROOM, "<=", limits.card_runway_days, "spend_7d_cents")
     is_outsized = compare("-amount_cents", ">", limits.single_expense_ratio, "abs(w90_min_cents)")
     return [
-        Rule("I-01", [payment, high], ["counterpart"]),
-        Rule("I-02", [payment, low], ["counterpart"]),
-        Rule("I-03", [credit, high], ["counterpart"]),
-        Rule("I-04", [credit, low], ["counterpart"]),
+        Rule("I-01", [payment, high], ["counterpart_token"]),
+        Rule("I-02", [payment, low], ["counterpart_token"]),
+        Rule("I-03", [credit, high], ["counterpart_token"]),
+        Rule("I-04", [credit, low], ["counterpart_token"]),
         Rule("I-07", [is_spending, is_frequent, has_grown], ["merchant_category"]),
         Rule(
             "I-12",
             [is_spending, "income_cents > 0", eats_income],
             ["merchant_category", f"concat({INCOME_SHARE_PCT}, 'pct')"],
         ),
-        Rule("I-13", ["is_recurring", is_young], ["counterpart"]),
-        Rule("I-14", ["is_subscription", is_dearer], ["counterpart"]),
+        Rule("I-13", ["is_recurring", is_young], ["counterpart_token"]),
+        Rule("I-14", ["is_subscription", is_dearer], ["counterpart_token"]),
         Rule("I-16", [near_card_limit(limits)], ["card_id"]),
         Rule("I-17", ["spend_7d_cents > 0", runs_out], ["card_id", f"concat({CARD_DAYS_LEFT}, 'd')"]),
         Rule("I-18", ["amount_cents < 0", "w90_min_cents != 0", is_outsized]),

@@ -6,7 +6,7 @@ The same code serves the batch job, each single-rule report and every release of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tallywick.config import DEFAULT_THRESHOLDS, Thresholds
 from tallywick.functions.dates import time_literal
 from tallywick.functions.expressions import derive, named, union_all
+from tallywick.functions.masking import token
 from tallywick.operators.skew import busy_keys, lookup_join
 from tallywick.plans.baselines.counterparts import PROFILE_KEY
 from tallywick.plans.baselines.snapshot import Baselines
@@ -36,7 +37,8 @@ class Scorer:
     """Scores the events from ``since`` on. Earlier facts and activity only supply history.
 
     Baselines must be older than the events that they judge, or an outlier would hide in its own
-    normal. ``activity`` may be left out where no rule about the app is asked for.
+    normal. ``activity`` may be left out where no rule about the app is asked for. Facts that are not
+    masked yet come with a ``masking_key``, and only the counterparts that appear in labels are hashed.
     """
 
     facts: DataFrame
@@ -45,6 +47,7 @@ class Scorer:
     baselines: Baselines
     entities: Entities
     limits: Thresholds = DEFAULT_THRESHOLDS
+    masking_key: str | None = field(default=None, repr=False)
 
     @cached_property
     def rules(self) -> dict[str, Rule]:
@@ -104,7 +107,8 @@ class Scorer:
         """Add the profile of the event's counterpart."""
         profiles = self.baselines.profiles.select(*PROFILE_KEY, *PROFILE_FEATURES)
         busy_pairs = busy_keys(self._scored(as_events(self.facts, self.activity)), PROFILE_KEY)
-        return _look_up(events, profiles, PROFILE_KEY, busy_pairs)
+        shown = token("counterpart", self.masking_key) if self.masking_key else "counterpart"
+        return derive(_look_up(events, profiles, PROFILE_KEY, busy_pairs), counterpart_token=shown)
 
     def with_state(self, events: DataFrame) -> DataFrame:
         """Add the customer's entity state."""

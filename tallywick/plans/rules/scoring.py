@@ -36,8 +36,7 @@ class Scoring:
 
     def scorer(self, spark: SparkSession, data_dir: str, *tables: SourceTable) -> Scorer:
         """A scorer over the exported transactions and those further tables that are named."""
-        data = Dataset(spark, data_dir)
-        facts = read_facts(spark, data_dir, resolve_masking_key(spark, self.masking_key))
+        data, facts = Dataset(spark, data_dir), read_facts(spark, data_dir)
         entities = {table: data.read(table) for table in tables if table is not APP_EVENTS}
         return Scorer(
             facts=facts,
@@ -46,6 +45,7 @@ class Scoring:
             baselines=self.baselines(facts),
             entities=FixedEntities(entities, self.thresholds),
             limits=self.thresholds,
+            masking_key=resolve_masking_key(spark, self.masking_key),
         )
 
 

@@ -7,31 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.schemas import SourceTable
+from tallywick.sources import jdbc, kafka
 
 # Upper limit on the input files of one micro-batch. Unset, a batch takes all that has arrived.
 FILES_PER_BATCH_SETTING = "spark.tallywick.stream.maxFilesPerTrigger"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that appear under a path or glob."""
-    reader = spark.readStream.schema(schema)
-    if files := spark.conf.get(FILES_PER_BATCH_SETTING, None):
-        reader = reader.option("maxFilesPerTrigger", files)
-    return reader.parquet(path)
-
-
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    For batch reads ``location`` may also be the JDBC URL of the source database.
+    """
 
     spark: SparkSession
-    folder: str
+    location: str
+
+    @property
+    def limits_batches(self) -> bool:
+        """Whether input that has already arrived may be spread over several micro-batches."""
+        return self.spark.conf.get(FILES_PER_BATCH_SETTING, None) is not None
 
     def read(self, table: SourceTable) -> DataFrame:
         """The table under its declared schema."""
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        if self.location.startswith("jdbc:"):
+            return jdbc.read_table(self.spark, self.location, table)
+        return self.spark.read.schema(table.ddl).parquet(f"{self.location}/{table.name}.parquet")
 
     def stream(self, table: SourceTable) -> DataFrame:
-        """The table as a stream: its present files first, then any that are added."""
+        """The table's present files and any that are added, or its Kafka topics if some are set."""
+        if topics := kafka.topics_of(self.spark, table):
+            return kafka.stream_messages(self.spark, topics)
+        reader = self.spark.readStream.schema(table.ddl)
+        if self.limits_batches:
+            reader = reader.option("maxFilesPerTrigger", self.spark.conf.get(FILES_PER_BATCH_SETTING))
         # The file source refuses the path of a single file, but accepts a glob that matches one.
-        return stream_parquet(self.spark, f"{self.folder}/{{{table.name}.parquet}}", table.ddl)
+        return reader.parquet(f"{self.location}/{{{table.name}.parquet}}")

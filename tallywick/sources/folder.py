@@ -12,11 +12,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = path
+        self.path = path
         self._files = self._make_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
-        return self._make_path(f"{self._root}/{name}")
+        return self._make_path(f"{self.path}/{name}")
 
     def names(self, name: str = "") -> list[str]:
         """Sorted names inside a subfolder, without hidden ones; empty if it does not exist."""
@@ -44,7 +44,7 @@ class Folder:
             stream.close()
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self._root}/{name}")
+            raise FileExistsError(f"{self.path}/{name}")
 
     def remove(self, name: str) -> None:
         """Delete a file or subfolder that the caller has created."""

@@ -42,7 +42,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is laid out: the partition column, how to compute it, and the order in files."""
+    """The partition column and its expression. Parquet files are sorted; JSON logs are written as is."""
 
     column: str
     expression: str
@@ -54,13 +54,14 @@ class Layout:
 class _Commit:
     version: int = 0
     schema: dict[str, Any] | None = None
+    partitioning: str | None = None
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A partitioned table. Partitions are named by the text of their value."""
+    """A table that keeps the partitioning it was created with. Partition values are given as text."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
@@ -88,7 +89,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong to."""
-        values = rows.selectExpr(f"string({self.layout.expression})").distinct()
+        values = rows.selectExpr(f"string({self._latest().partitioning})").distinct()
         return {row[0] for row in values.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -128,12 +129,14 @@ class Table:
             return
         base = self._latest()
         write = uuid.uuid4().hex
-        schema, written = self._write(rows, write)
+        rows = derive(rows, **{self.layout.column: base.partitioning})
+        written = self._write(rows, write)
         dropped = set(written if partitions is None else partitions)
         writes = {old: [p for p in parts if p not in dropped] for old, parts in base.writes.items()}
         commit = _Commit(
             version=base.version + 1,
-            schema=schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
+            partitioning=base.partitioning,
             writes={name: parts for name, parts in {**writes, write: written}.items() if parts},
             batches=base.batches | ({batch.writer: batch.number} if batch else {}),
             progress={**base.progress, **(progress or {})},
@@ -180,17 +183,17 @@ class Table:
         self._created -= own
         return [f"{self.path}/{name}" for name in obsolete if name not in own]
 
-    def _write(self, rows: DataFrame, write: str) -> tuple[StructType, list[str]]:
+    def _write(self, rows: DataFrame, write: str) -> list[str]:
         column, folder = self.layout.column, f"write={write}"
-        rows = derive(rows, **{column: self.layout.expression})
-        # Rebalancing packs small partitions into few files and splits large ones over many tasks.
-        arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.sort_by)
+        if self.layout.file_format == "parquet":
+            # Rebalancing packs small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.sort_by)
         self._created.add(folder)
-        writer = arranged.write.partitionBy(column).options(**self._options)
+        writer = rows.write.partitionBy(column).options(**self._options)
         writer.save(f"{self.path}/{folder}", self.layout.file_format)
         written = [name.partition("=")[2] for name in self._folder.names(folder)]
         self._created.update(self._name(write, part) for part in written)
-        return rows.schema, written
+        return written
 
     def _name(self, write: str, partition: str) -> str:
         return f"write={write}/{self.layout.column}={partition}"
@@ -198,9 +201,15 @@ class Table:
     def _latest(self) -> _Commit:
         commits = self._folder.names("_commits")
         if not commits:
-            return _Commit()
+            return _Commit(partitioning=self.layout.expression)
         return _Commit(**json.loads(self._folder.read_text(f"_commits/{commits[-1]}")))
 
 
+def keyed_table(spark: SparkSession, path: str, key: str) -> Table:
+    """A table in hash buckets of a key, one for each core of the cluster that creates it."""
+    bucket = f"int(pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism}))"
+    return Table(spark, path, Layout("bucket", bucket, [key]))
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"

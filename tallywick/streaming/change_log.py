@@ -19,8 +19,8 @@ class ChangeLog:
     """Drops re-sent messages by checking them against the table itself.
 
     A watermark would forget old changes and let a very late copy through, and state without one
-    would grow for ever. A copy carries the commit time of its original, so only the partitions of a
-    batch's own commit months have to be read.
+    would grow for ever. A copy carries the commit time of its original, so only the part of the table
+    between a batch's first and last commit has to be read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,10 +33,19 @@ class ChangeLog:
             return
         with cached(decode_changes(messages, TRANSACTIONS).select(_COLUMNS).distinct()) as changes:
             if self.table.exists():
-                changes = changes.join(self.table.read(self.table.partitions_of(changes)), _KEY, "left_anti")
+                changes = changes.join(self._committed_around(changes), _KEY, "left_anti")
             self.table.append(changes, batch)
         self.table.compact(min_writes=COMPACT_AFTER_WRITES)
 
     def read(self) -> DataFrame:
         """Every change received so far, deletes included."""
         return self.table.read().select(_COLUMNS)
+
+    def _committed_around(self, changes: DataFrame) -> DataFrame:
+        months, first, last = changes.selectExpr(
+            f"collect_set(string({self.table.layout.expression}))",
+            "coalesce(unix_micros(min(committed_at)), 0)",
+            "coalesce(unix_micros(max(committed_at)), 0)",
+        ).first()
+        in_range = f"committed_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        return self.table.read(months).where(in_range)

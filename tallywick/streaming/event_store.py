@@ -17,7 +17,8 @@ from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
-from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
+from tallywick.operators.skew import lookup_join
+from tallywick.plans.facts import ACTIVITY_COLUMNS, CUSTOMER, EVENT_KEY, on_days
 from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
 from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming.runner import COMPACT_AFTER_WRITES
@@ -50,20 +51,24 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class EventStore:
-    """The durable state of an event-time job: events by month, and the entity changes."""
+    """The durable state of an event-time job: the events from the month of ``horizon`` on, what
+    matters of older app events, and the entity changes.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, horizon: datetime) -> None:
         def table(name: str, layout: Layout) -> Table:
             return Table(spark, f"{folder}/state/{name}", layout)
 
         self._spark = spark
+        self.first_day = dates.day_of(horizon).replace(day=1)
         self._events = table("events", Layout("month", _EVENT_MONTH, ["event_kind", "event_time"]))
         self._changes = table("changes", Layout("source_table", "source_table"))
         self._landmarks = table("landmarks", Layout("year", f"{_EVENT_MONTH} div 100"))
 
     def accept(self, feeds: DataFrame, batch: Batch) -> None:
         """Store one micro-batch of ``merge_feeds``, leaving out app events that are known already."""
-        with cached(feeds) as rows:
+        is_recent = f"event_time >= {dates.time_literal(dates.midnight(self.first_day))}"
+        with cached(feeds.where(f"event_kind != 'txn' OR {is_recent}")) as rows:
             months = rows.groupBy("event_kind", *named(month=f"string({_EVENT_MONTH})"))
             spans = months.agg(*named(last="unix_micros(max(event_time))")).collect()
             progress = {"reached": {}, "arrival": 0} | self._events.progress()
@@ -77,7 +82,7 @@ class EventStore:
             writes = [lambda: self._changes.append(changes, batch)]
             if set(ACTIVITY_COLUMNS) <= set(rows.columns):
                 active_months = {month for kind, month, _ in spans if kind == "app"}
-                events = events.unionByName(self.unseen(activity.distinct(), active_months))
+                events = events.unionByName(self.unseen(activity.where(is_recent).distinct(), active_months))
                 writes.append(lambda: self._landmarks.append(_landmarks(activity), batch))
             concurrently(self._spark, [*writes, lambda: self._events.append(events, batch, progress)])
         self._events.compact(min_writes=COMPACT_AFTER_WRITES)
@@ -90,10 +95,10 @@ class EventStore:
             return events
         return events.join(self._events.read(months), list(EVENT_KEY), "left_anti")
 
-    def watermark(self, kinds: Sequence[str], lateness: timedelta | None) -> datetime:
+    def watermark(self, kinds: Sequence[str], lateness: timedelta) -> datetime:
         """The time before which the streams of these kinds are taken to be complete."""
         reached = self._events.progress().get("reached", {})
-        if lateness is None or not reached.keys() >= set(kinds):
+        if not reached.keys() >= set(kinds):
             return dates.BEGINNING_OF_TIME
         return dates.from_micros(min(reached[kind] for kind in kinds)) - lateness
 
@@ -129,7 +134,8 @@ class EventStore:
         first = dates.day_of(since).replace(day=1)
         older = on_days(self._landmarks.read().drop("year"), last=first - dates.ONE_DAY)
         recent = on_days(self._events.read(), first).drop("month", "arrival")
-        return union_all([recent, older]).join(customers, "customer_id", "left_semi")
+        events = union_all([recent, older])
+        return lookup_join(events, customers, CUSTOMER, spread_by="event_id", how="left_semi")
 
     def changes(self) -> DataFrame:
         """All ``scored_changes`` received so far."""

@@ -3,13 +3,15 @@
 By default a job processes the input that has arrived, stops, and returns its table as it stands.
 With ``every`` it keeps running at that interval. Jobs that wait for late input also take
 ``lateness``, and ``final`` to say that no more input will follow and nothing should wait any longer.
+A run without an ``output`` folder cannot be resumed, so its input is always final.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +53,7 @@ from tallywick.streaming.event_store import DEFAULT_LATENESS, merge_feeds
 from tallywick.streaming.ingest import RestatedDays, TransactionIngest
 from tallywick.streaming.loop import EnrichmentLoop, loop_input
 from tallywick.streaming.profiles import LiveProfiles
-from tallywick.streaming.runner import run_batches, run_stream
+from tallywick.streaming.runner import BatchStep, run_batches, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -214,21 +216,24 @@ def stream_baseline_refresh(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    as_of: date = LAST_MESSAGE_DAY,
+    as_of: date | None = LAST_MESSAGE_DAY,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Load the export, then republish the baselines of the customers of each micro-batch.
 
     The changed customers come from the batch itself, so a late or slow refresh misses nobody.
-    Returns the main figures of each customer's newest record.
+    Without ``as_of`` each refresh is as of its own day. Returns the main figures of each customer's
+    newest record.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
     warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
     publisher = BaselinePublisher(warehouse)
-    publisher.publish(as_of, datetime.now(UTC), EXPORT)
+    started = datetime.now(UTC)
+    publisher.publish(as_of or started.date(), started, EXPORT)
 
     def refresh(facts: DataFrame, batch: Batch) -> None:
-        publisher.refresh(facts, as_of, datetime.now(UTC), batch)
+        now = datetime.now(UTC)
+        publisher.refresh(facts, as_of or now.date(), now, batch)
 
     _ingest(warehouse, data_dir, masking_key, every, refresh)
     newest = PublishedBaselines(newest_messages(publisher.log.read()))
@@ -262,14 +267,17 @@ def stream_interval_join(
     output: str | None = None,
     every: timedelta | None = None,
     lateness: timedelta | None = None,
-    final: bool = True,
+    final: bool = False,
     tolerance: timedelta = APP_MATCH_TOLERANCE,
 ) -> DataFrame:
     """Correlate the transaction and app streams by customer and time, with their unmatched rows."""
     data = Dataset(spark, data_dir)
     streams = transaction_facts(data.stream(TRANSACTIONS)), app_activity(data.stream(APP_EVENTS))
     correlation = Correlation(spark, working_folder(spark, output), tolerance, lateness)
-    correlation.run(*streams, every)
+    final = final or not output
+    # The closing mark must not overtake any input, so it joins the first run only if that is one batch.
+    if every or not final or data.limits_batches:
+        correlation.run(*streams, every)
     if final:
         correlation.mark_complete(END_OF_TIME)
         correlation.run(*streams)
@@ -293,8 +301,8 @@ def stream_card_limit_alerts(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta | None = DEFAULT_LATENESS,
-    final: bool = True,
+    lateness: timedelta = DEFAULT_LATENESS,
+    final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
     """Warn on live transactions about credit cards that were near their limit at that moment."""
@@ -302,7 +310,7 @@ def stream_card_limit_alerts(
     facts = on_days(transaction_facts(data.stream(TRANSACTIONS)), scoring.baseline_day + ONE_DAY)
     events = as_events(facts.select("transaction_id", "customer_id", "event_time"))
     alerts = CardAlerts(spark, working_folder(spark, output), data.read(CARDS), scoring)
-    alerts.run(merge_feeds(events, _entity_changes(data, [CARDS])), lateness, every, final)
+    alerts.run(merge_feeds(events, _entity_changes(data, [CARDS])), lateness, every, final or not output)
     return alerts.output.read().drop("event_time", "month")
 
 
@@ -312,8 +320,8 @@ def stream_enriched_events(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta | None = DEFAULT_LATENESS,
-    final: bool = True,
+    lateness: timedelta = DEFAULT_LATENESS,
+    final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
     """Enrich live events with the cards, loans, CRM profile and customer as they stood at the time."""
@@ -325,7 +333,8 @@ def stream_enriched_events(
     facts = transaction_facts(data.stream(TRANSACTIONS), key)
     events = as_events(facts, app_activity(data.stream(APP_EVENTS)))
     enricher = Enricher(spark, folder, entities, lambda: baselines, scoring)
-    enricher.run(merge_feeds(events, _entity_changes(data, list(entities))), lateness, every, final)
+    feeds = merge_feeds(events, _entity_changes(data, list(entities)))
+    enricher.run(feeds, lateness, every, final or not output)
     return flatten_enriched(enricher.output.read()).drop("baseline_date")
 
 
@@ -337,7 +346,7 @@ def live_enrichment_loop(
     every: timedelta | None = None,
     lateness: timedelta = DEFAULT_LATENESS,
     stride: timedelta = timedelta(days=61),
-    final: bool = True,
+    final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
     """Run capture, rollups, baseline refresh, the baseline cache and enrichment together.
@@ -353,7 +362,7 @@ def live_enrichment_loop(
     activity = app_activity(data.stream(APP_EVENTS))
     arrivals = loop_input(data.stream(TXN_MESSAGES), data.stream(ENTITY_CHANGES), activity)
     run_batches(arrivals, folder, "loop", loop.process, every)
-    if final:
+    if final or not output:
         loop.enricher.release(END_OF_TIME)
     return flatten_enriched(loop.enricher.output.read())
 
@@ -363,11 +372,11 @@ def _ingest(
     data_dir: str,
     masking_key: str | None,
     every: timedelta | None,
-    afterwards: Callable[[DataFrame, Batch], None] | None = None,
+    afterwards: BatchStep | None = None,
 ) -> None:
-    ingest = TransactionIngest(warehouse, resolve_masking_key(warehouse.spark, masking_key), afterwards)
+    ingest = TransactionIngest(warehouse, resolve_masking_key(warehouse.spark, masking_key))
     messages = Dataset(warehouse.spark, data_dir).stream(TXN_MESSAGES)
-    run_batches(messages, warehouse.folder, "ingest", ingest.process, every)
+    run_batches(messages, warehouse.folder, "ingest", partial(ingest.process, afterwards=afterwards), every)
 
 
 def _entity_changes(data: Dataset, tables: Sequence[SourceTable]) -> DataFrame:

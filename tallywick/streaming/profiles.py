@@ -9,12 +9,12 @@ from tallywick.functions.dates import HOUR_MICROS, SECOND_MICROS
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present, to_cents
 from tallywick.operators.skew import busy_keys, lookup_join
-from tallywick.operators.upsert import keyed_layout, upsert
+from tallywick.operators.upsert import upsert
 from tallywick.plans.facts import CUSTOMER
 from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
 from tallywick.plans.features.spending import MONTH_HOURS, OUTBOUND_WIRE, WEEK_HOURS, outbound_wires
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Batch, Layout, Table
+from tallywick.sources.table import Batch, Layout, Table, keyed_table
 from tallywick.streaming.runner import COMPACT_AFTER_WRITES
 
 _PROFILE_COLUMNS = (
@@ -58,8 +58,8 @@ class LiveProfiles:
         self._spark = spark
         self._accounts = accounts
         self._crm = crm
-        self._profiles = Table(spark, f"{folder}/customer_profiles", keyed_layout("customer_id"))
-        self._recent = Table(spark, f"{folder}/state/recent_events", keyed_layout("customer_id"))
+        self._profiles = keyed_table(spark, f"{folder}/customer_profiles", "customer_id")
+        self._recent = keyed_table(spark, f"{folder}/state/recent_events", "customer_id")
         self.updates = Table(spark, f"{folder}/profile_updates", Layout("batch", "batch", file_format="json"))
 
     def process(self, events: DataFrame, batch: Batch) -> None:
@@ -72,7 +72,7 @@ class LiveProfiles:
             kept = events.select(*CUSTOMER, "event_kind", "event_time", "amount_cents", "channel")
             self._recent.append(_still_needed(kept, totals, busy), batch)
             profiles = materialize(self._complete(totals), scratch)
-            records = present(profiles, _PROFILE_COLUMNS).selectExpr("customer_id AS key", "struct(*) AS value")
+            records = present(profiles, _PROFILE_COLUMNS).select(*named(key="customer_id", value="struct(*)"))
             self.updates.append(derive(records, batch=f"{batch.number}L"), batch)
             # Last, because a repeat of this batch must start from the same totals.
             upsert(self._profiles, derive(profiles, batch=f"{batch.number}L"), CUSTOMER, "batch", batch)

@@ -13,6 +13,8 @@ from tallywick.sources.table import Batch
 # A partition that has grown by this many micro-batches is rewritten as one.
 COMPACT_AFTER_WRITES = 32
 
+BatchStep = Callable[[DataFrame, Batch], None]
+
 
 def run_stream(
     writer: DataStreamWriter, folder: str, name: str, every: timedelta | None = None
@@ -31,11 +33,7 @@ def run_stream(
 
 
 def run_batches(
-    stream: DataFrame,
-    folder: str,
-    name: str,
-    process: Callable[[DataFrame, Batch], None],
-    every: timedelta | None = None,
+    stream: DataFrame, folder: str, name: str, process: BatchStep, every: timedelta | None = None
 ) -> None:
     """``run_stream`` with a function per micro-batch.
 
