@@ -16,7 +16,7 @@ from tallywick.plans.learning.training import HELD_OUT, save_model
 from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
 from tallywick.schemas import APP_EVENTS, CARDS, CRM_PROFILES, CUSTOMERS, LOANS, MARKET_DATA, TRANSACTIONS
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.scratch import materialize, working_folder
+from tallywick.sources.scratch import materialize, temporary_folder, working_folder
 from tallywick.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -105,8 +105,9 @@ def learned_event_scores(
     folder = working_folder(spark, output)
     scorer = scoring.scorer(spark, data_dir, APP_EVENTS, CRM_PROFILES, LOANS, CARDS)
     market = Dataset(spark, data_dir).read(MARKET_DATA)
-    features = event_scores.event_features(scorer, market, observed_until)
-    features = materialize(derive(features, held_out=HELD_OUT))
+    with temporary_folder(spark) as scratch:
+        features = event_scores.event_features(scorer.staged(scratch), market, observed_until)
+        features = materialize(derive(features, held_out=HELD_OUT))
     training = features.where("NOT held_out")
 
     usual = event_scores.fit_usual_behaviour(training)

@@ -22,7 +22,7 @@ from tallywick.plans.rules.scorer import Scorer
 from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
 from tallywick.schemas import APP_EVENTS, CARDS, CRM_PROFILES, CUSTOMERS, LOANS
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.scratch import working_folder
+from tallywick.sources.scratch import temporary_folder, working_folder
 
 _AGAINST_PROFILE = (
     "transaction_id string, customer_id string, amount decimal(15,2), payment_count bigint, "
@@ -36,7 +36,8 @@ def enriched_events(
     """Tag every new transaction and app event with all rules that fire, and publish it as JSON."""
     scorer = scoring.scorer(spark, data_dir, APP_EVENTS, CUSTOMERS, CRM_PROFILES, LOANS, CARDS)
     log = enriched_log(spark, working_folder(spark, output))
-    log.overwrite(enriched_messages(scorer.enrich()))
+    with temporary_folder(spark) as scratch:
+        log.overwrite(enriched_messages(scorer.staged(scratch).enrich()))
     return flatten_enriched(log.read()).drop("baseline_date")
 
 

@@ -6,7 +6,7 @@ The same code serves the batch job, each single-rule report and every release of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -22,7 +22,15 @@ from tallywick.plans.baselines.snapshot import Baselines
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY, as_events
 from tallywick.plans.features import engagement, spending
 from tallywick.plans.rules.entities import Entities
-from tallywick.plans.rules.rulebook import CARD_CODES, Rule, churn_signals, fired_labels, rulebook
+from tallywick.plans.rules.rulebook import (
+    CARD_CODES,
+    HAS_HISTORY,
+    Rule,
+    churn_signals,
+    fired_labels,
+    rulebook,
+)
+from tallywick.sources.scratch import materialize
 
 PROFILE_FEATURES = ("payment_count", "amount_avg_cents", "first_seen", "is_recurring", "is_subscription")
 
@@ -60,6 +68,13 @@ class Scorer:
         events = as_events(self._recent(self.facts), self.activity).select(*CUSTOMER)
         return busy_keys(union_all([events, *self.entities.owners()]), CUSTOMER)
 
+    def staged(self, scratch: str) -> Scorer:
+        """This scorer over a copy of just the facts that its windows reach.
+
+        ``enrich`` reads them once per feature, which should not mean a scan of all history each time.
+        """
+        return replace(self, facts=materialize(self._recent(self.facts), scratch))
+
     def transactions(self) -> DataFrame:
         """The transactions to score."""
         return self._scored(as_events(self.facts))
@@ -137,12 +152,13 @@ class Scorer:
         ):
             rows = rows.drop(*columns).join(features.select(*EVENT_KEY, *columns), list(EVENT_KEY), "left")
         own = fired_labels(rule for code, rule in self.rules.items() if code not in CARD_CODES)
-        labels = f"sort_array(concat({own}, coalesce(card_labels, array())))"
-        return derive(self.with_churn_signals(rows), labels=labels)
+        on_cards = f"if({HAS_HISTORY} AND card_labels IS NOT NULL, card_labels, array())"
+        return derive(self.with_churn_signals(rows), labels=f"sort_array(concat({own}, {on_cards}))")
 
     def _card_findings(self) -> DataFrame:
-        cards = self.with_baseline(self.entities.with_cards(self.weekly_spend(), self.busy))
-        labels = fired_labels(self.rules[code] for code in CARD_CODES)
+        """The card labels of each transaction, before the cold-start gate."""
+        cards = self.entities.with_cards(self.weekly_spend(), self.busy)
+        labels = fired_labels(replace(self.rules[code], needs_history=False) for code in CARD_CODES)
         return cards.groupBy(*EVENT_KEY).agg(
             *named(
                 card_labels=f"flatten(collect_list({labels}))",

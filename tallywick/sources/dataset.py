@@ -6,12 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.schemas import SourceTable
+from tallywick.schemas import FEED_TABLES, SourceTable
 from tallywick.sources import jdbc, kafka
+from tallywick.sources.folder import Folder
 
 # Upper limit on the input files of one micro-batch. Unset, a batch takes all that has arrived.
 FILES_PER_BATCH_SETTING = "spark.tallywick.stream.maxFilesPerTrigger"
 
+_ROW_GROUP_BYTES = 128 << 20
+_MESSAGE_BYTES_PER_TASK = 256 << 10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -32,7 +36,8 @@ class Dataset:
         """The table under its declared schema."""
         if self.location.startswith("jdbc:"):
             return jdbc.read_table(self.spark, self.location, table)
-        return self.spark.read.schema(table.ddl).parquet(f"{self.location}/{table.name}.parquet")
+        rows = self.spark.read.schema(table.ddl).parquet(f"{self.location}/{table.name}.parquet")
+        return self._spread_small_feed(rows, table)
 
     def stream(self, table: SourceTable) -> DataFrame:
         """The table's present files and any that are added, or its Kafka topics if some are set."""
@@ -42,4 +47,12 @@ class Dataset:
         if self.limits_batches:
             reader = reader.option("maxFilesPerTrigger", self.spark.conf.get(FILES_PER_BATCH_SETTING))
         # The file source refuses the path of a single file, but accepts a glob that matches one.
-        return reader.parquet(f"{self.location}/{{{table.name}.parquet}}")
+        return self._spread_small_feed(reader.parquet(f"{self.location}/{{{table.name}.parquet}}"), table)
+
+    def _spread_small_feed(self, rows: DataFrame, table: SourceTable) -> DataFrame:
+        """Parsing messages costs far more than moving them, and a small feed may be one row group."""
+        if table not in FEED_TABLES:
+            return rows
+        size = Folder(self.spark, self.location).size(f"{table.name}.parquet")
+        tasks = min(size // _MESSAGE_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, "message_id") if tasks > 1 and size < _ROW_GROUP_BYTES else rows

@@ -26,6 +26,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(path))
         return sorted(child for child in found if not child.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder; 0 if it does not exist."""
+        path = self._path(name)
+        return self._files.getContentSummary(path).getLength() if self._files.exists(path) else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
