@@ -76,7 +76,9 @@ def as_events(facts: DataFrame | None = None, activity: DataFrame | None = None)
 
 def read_facts(spark: SparkSession, data_dir: str, masking_key: str | None = None) -> DataFrame:
     """``transaction_facts`` of the exported transaction table."""
-    return transaction_facts(Dataset(spark, data_dir).read(TRANSACTIONS), masking_key)
+    # Masked facts are bound for the rollups, which can reuse a partitioning by customer and day.
+    spread_by = (*CUSTOMER, dates.utc_day("transaction_date")) if masking_key else ()
+    return transaction_facts(Dataset(spark, data_dir).read(TRANSACTIONS, spread_by), masking_key)
 
 
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywick.schemas import FEED_TABLES, SourceTable
 from tallywick.sources import jdbc, kafka
@@ -14,7 +16,7 @@ from tallywick.sources.folder import Folder
 FILES_PER_BATCH_SETTING = "spark.tallywick.stream.maxFilesPerTrigger"
 
 _ROW_GROUP_BYTES = 128 << 20
-_MESSAGE_BYTES_PER_TASK = 256 << 10
+_BYTES_PER_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,17 @@ class Dataset:
         """Whether input that has already arrived may be spread over several micro-batches."""
         return self.spark.conf.get(FILES_PER_BATCH_SETTING, None) is not None
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """The table under its declared schema."""
+    def read(self, table: SourceTable, spread_by: Sequence[str] = ()) -> DataFrame:
+        """The table under its declared schema.
+
+        A small table is often a single row group, which only one task can read. A caller that does
+        costly work per row names the expressions to ``spread_by``; feeds of messages are always
+        spread, because parsing them costs far more than moving them.
+        """
         if self.location.startswith("jdbc:"):
             return jdbc.read_table(self.spark, self.location, table)
         rows = self.spark.read.schema(table.ddl).parquet(f"{self.location}/{table.name}.parquet")
-        return self._spread_small_feed(rows, table)
+        return self._spread_if_small(rows, table, spread_by)
 
     def stream(self, table: SourceTable) -> DataFrame:
         """The table's present files and any that are added, or its Kafka topics if some are set."""
@@ -47,12 +54,10 @@ class Dataset:
         if self.limits_batches:
             reader = reader.option("maxFilesPerTrigger", self.spark.conf.get(FILES_PER_BATCH_SETTING))
         # The file source refuses the path of a single file, but accepts a glob that matches one.
-        return self._spread_small_feed(reader.parquet(f"{self.location}/{{{table.name}.parquet}}"), table)
-
-    def _spread_small_feed(self, rows: DataFrame, table: SourceTable) -> DataFrame:
-        """Parsing messages costs far more than moving them, and a small feed may be one row group."""
-        if table not in FEED_TABLES:
-            return rows
-        size = Folder(self.spark, self.location).size(f"{table.name}.parquet")
-        tasks = min(size // _MESSAGE_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "message_id") if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+        return self._spread_if_small(reader.parquet(f"{self.location}/{{{table.name}.parquet}}"), table, ())
+
+    def _spread_if_small(self, rows: DataFrame, table: SourceTable, keys: Sequence[str]) -> DataFrame:
+        keys = [table.key] if table in FEED_TABLES else keys
+        size = Folder(self.spark, self.location).size(f"{table.name}.parquet") if keys else 0
+        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, *map(F.expr, keys)) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
