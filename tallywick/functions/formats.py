@@ -6,8 +6,16 @@ input raises an error.
 
 from __future__ import annotations
 
+from tallywick.functions.expressions import text
 from tallywick.schemas import Field
 
+# Published JSON keeps its null fields and gives timestamps in UTC to the microsecond.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _LOCAL_TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?"
 
@@ -86,9 +94,8 @@ def to_json_value(value: str, field: Field) -> str:
 
 
 def to_message_json(struct: str) -> str:
-    """A struct as JSON text with null fields kept and timestamps in UTC to the microsecond."""
-    time_format = "yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX"
-    options = f"'ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', '{time_format}'"
+    """A struct as JSON text under ``JSON_OPTIONS``."""
+    options = ", ".join(f"{text(name)}, {text(value)}" for name, value in JSON_OPTIONS.items())
     return f"to_json({struct}, map({options}))"
 
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywick.operators.caching import cached
 from tallywick.operators.ranking import latest_per_key
+from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, Table
 
 
@@ -24,14 +24,14 @@ def upsert(
     if not table.exists():
         table.append(latest_per_key(rows, keys, version), batch)
         return
-    with cached(latest_per_key(rows, keys, version)) as incoming:
-        stored = table.read().select(*rows.columns)
-        contenders = stored.join(incoming, list(keys), "left_semi").unionByName(incoming)
-        touched = table.partitions_of(contenders)
-        if not touched:
-            return
-        stored = table.read(touched).select(*rows.columns)
-        contenders = stored.join(incoming, list(keys), "left_semi").unionByName(incoming)
-        bystanders = stored.join(incoming, list(keys), "left_anti")
-        merged = latest_per_key(contenders, keys, version).unionByName(bystanders)
-        table.replace(merged.select(*rows.columns), touched, batch)
+    with temporary_folder(table.spark) as scratch:
+        incoming = materialize(latest_per_key(rows, keys, version), scratch)
+
+        def contenders(stored: DataFrame) -> DataFrame:
+            return incoming.unionByName(stored.select(rows.columns).join(incoming, list(keys), "left_semi"))
+
+        if touched := table.partitions_of(contenders(table.read())):
+            stored = table.read(touched)
+            bystanders = stored.select(rows.columns).join(incoming, list(keys), "left_anti")
+            winners = latest_per_key(contenders(stored), keys, version)
+            table.replace(winners.unionByName(bystanders), touched, batch)

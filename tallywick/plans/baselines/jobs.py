@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick import config
-from tallywick.functions.dates import ONE_DAY, day_of, floor_div, midnight, to_micros
+from tallywick.functions.dates import floor_div, to_micros
 from tallywick.functions.expressions import derive, named, record, text
 from tallywick.functions.masking import token
 from tallywick.functions.money import divide_half_even, present
 from tallywick.plans.baselines import history
 from tallywick.plans.baselines.counterparts import commitments, profile_counterparts
-from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, recently_ingested
+from tallywick.plans.baselines.publishing import BaselinePublisher
 from tallywick.plans.baselines.records import BASELINE_MAPS, PublishedBaselines
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.changes.decode import message_facts
 from tallywick.plans.facts import read_facts
 from tallywick.plans.rollups.metrics import as_partials, daily_totals
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, LEDGER, ROLLUPS, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Warehouse
 from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import working_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
-from tallywick.streaming.ingest import TransactionIngest
-from tallywick.streaming.runner import run_batches
 
 
 def _window_columns(window: str) -> str:
@@ -202,40 +200,3 @@ def dirty_customers(
     return facts.groupBy(*named(round_start=start), "customer_id").agg(
         *named(fact_count="count(*)", oldest_day="min(day)", newest_day="max(day)")
     )
-
-
-def incremental_baseline(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    now: datetime = config.REFRESH_TIME,
-    lookback_minutes: int = config.REFRESH_MINUTES,
-    export_day: date = config.EXPORT_DAY,
-    masking_key: str | None = None,
-) -> DataFrame:
-    """Run one scheduled refresh: republish and upsert only the customers with new transactions.
-
-    The first run into an output also loads the export and stores its baselines. Every run then
-    ingests the messages that it has not seen, and refreshes as of the day that ends at or after
-    ``now``. Returns the stored baselines; repeating a run leaves them as they are.
-    """
-    key, folder = config.resolve_masking_key(spark, masking_key), working_folder(spark, output)
-    rollups, cache = Warehouse(spark, folder, ROLLUPS), BaselineCache(spark, folder)
-    publisher = BaselinePublisher(rollups, cache)
-    rollups.add(read_facts(spark, data_dir, key), EXPORT)
-    if not cache.table.has(EXPORT):
-        cache.put(publisher.messages(export_day, midnight(export_day + ONE_DAY)), EXPORT)
-
-    ingest = TransactionIngest(Warehouse(spark, folder), key)
-    run_batches(Dataset(spark, data_dir).stream(TXN_MESSAGES), folder, "ingest", ingest.process)
-
-    changes = recently_ingested(ingest.warehouse.partials(LEDGER), now, lookback_minutes)
-    run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
-    publisher.refresh(changes, day_of(now - timedelta(microseconds=1)), now, run)
-    return present(
-        cache.baselines().customers,
-        "customer_id string, as_of date, is_cold_start int, w30_count bigint, "
-        "w30_sum decimal(20,2), w90_count bigint, w90_sum decimal(20,2), w365_count bigint, "
-        "w365_sum decimal(20,2), income decimal(20,2)",
-    )

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.functions.dates import month_key, time_literal
-from tallywick.operators.caching import cached
+from tallywick.functions.expressions import no_rows
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import lookup_join
 from tallywick.operators.upsert import upsert
 from tallywick.plans.baselines.records import (
     MESSAGE_KEY,
+    MESSAGE_SCHEMA,
     MESSAGE_VERSION,
     PublishedBaselines,
     baseline_messages,
@@ -56,6 +58,8 @@ class BaselineCache:
 
     def baselines(self) -> PublishedBaselines:
         """The cached baselines as they stand now."""
+        if not self.table.exists():
+            return PublishedBaselines(no_rows(self.table.spark, StructType.fromDDL(MESSAGE_SCHEMA)))
         return PublishedBaselines(self.table.read())
 
 
@@ -96,8 +100,9 @@ class BaselinePublisher:
         targets = [self.log, *([self._cache.table] if self._cache else [])]
         if batch and all(table.has(batch) for table in targets):
             return RefreshCounts()
-        with cached(self.messages(as_of, computed_at, customers)) as messages:
-            tally = messages.where("page = 0").selectExpr("count_if(is_sound)", "count_if(!is_sound)")
+        with temporary_folder(self._warehouse.spark) as scratch:
+            messages = materialize(self.messages(as_of, computed_at, customers), scratch)
+            tally = messages.where("page = 0").selectExpr("count_if(is_sound)", "count_if(NOT is_sound)")
             counts = RefreshCounts(*tally.first())
             sound = messages.where("is_sound").drop("is_sound")
             writes = [lambda: self.log.append(sound, batch)]

@@ -73,17 +73,17 @@ def decode_changes(messages: DataFrame, table: SourceTable) -> DataFrame:
     return changes_of(decode_messages(messages, [table]), table)
 
 
-def appended_facts(changes: DataFrame, masking_key: str | None = None) -> DataFrame:
-    """Transaction changes as an append-only ledger sees them.
-
-    Every insert, update and re-sent message is one more fact, and a delete retracts nothing.
-    """
-    return transaction_facts(changes.where("op != 'd'"), masking_key)
+def change_facts(messages: DataFrame, masking_key: str | None = None) -> DataFrame:
+    """Valid transaction messages in the shape of facts, with their ``op``. A delete has only its key."""
+    return transaction_facts(decode_changes(messages, TRANSACTIONS), masking_key, keep=["op"])
 
 
 def message_facts(messages: DataFrame, masking_key: str | None = None) -> DataFrame:
-    """``appended_facts`` straight from raw transaction messages."""
-    return appended_facts(decode_changes(messages, TRANSACTIONS), masking_key)
+    """Transaction messages as an append-only ledger sees them.
+
+    Every insert, update and re-sent message is one more fact, and a delete retracts nothing.
+    """
+    return change_facts(messages, masking_key).where("op != 'd'").drop("op")
 
 
 def _wrapper_schema(tables: Sequence[SourceTable]) -> str:

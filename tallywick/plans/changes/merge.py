@@ -38,7 +38,7 @@ class Replica:
         rows = changes.selectExpr(*columns, "lsn AS last_lsn", "op = 'd' AS is_deleted")
         if not self.table.exists():
             untouched = derive(snapshot, last_lsn="bigint(NULL)", is_deleted="false")
-            self.table.append(_overlay(untouched, rows, self.source.key, "last_lsn"))
+            self.table.append(overlay(untouched, rows, self.source.key, "last_lsn"))
         else:
             upsert(self.table, rows, [self.source.key], "last_lsn")
 
@@ -47,13 +47,6 @@ class Replica:
         return self.table.read().where("NOT is_deleted").select(*self.source.columns, "last_lsn")
 
 
-def surviving_rows(snapshot: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
-    """The rows that a table holds once its changes have been applied to a snapshot."""
-    rows = derive(snapshot, op="'r'", lsn="bigint(NULL)")
-    latest = _overlay(rows, changes.select(*rows.columns), table.key, "lsn")
-    return latest.where("op != 'd'").drop("op")
-
-
 def distinct_changes(decoded: DataFrame) -> DataFrame:
     """One row per table, key and lsn among the valid messages, without the message text."""
     valid = decoded.where("status = 'ok'").drop("raw_json", "message_key", "message_id", "received_at")
@@ -66,6 +59,7 @@ def with_validity(changes: DataFrame) -> DataFrame:
     return with_next_version(timed, ["source_table", "record_key"], "lsn", {"valid_to": "valid_from"})
 
 
-def _overlay(snapshot: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
+def overlay(snapshot: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
+    """Per key the change with the highest ``version``, else the snapshot's row. Deletes are kept."""
     unchanged = snapshot.join(changes.select(key).distinct(), key, "left_anti")
     return latest_per_key(changes, [key], version).unionByName(unchanged)

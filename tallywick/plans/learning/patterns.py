@@ -87,15 +87,10 @@ def pattern_features(
 def fit_patterns(labelled: DataFrame) -> PipelineModel:
     """Train on ``pattern_features`` with their ``pattern_type``, weighting rare patterns up."""
     sizes = dict(labelled.groupBy("pattern_type").count().collect())
-    if not sizes:
-        raise ValueError("there is no labelled customer to learn from")
     # Whole weights add up exactly in any order, which keeps the trees the same between runs.
-    weights = ", ".join(f"{text(name)}, {10 * max(sizes.values()) // n}D" for name, n in sizes.items())
-    rows = derive(
-        labelled,
-        label=f"double(array_position({_LABELS}, pattern_type) - 1)",
-        weight=f"map({weights})[pattern_type]",
-    )
+    weights = ", ".join(f"{10 * sum(sizes.values()) // sizes.get(name, 1)}D" for name in PATTERNS)
+    position = f"int(array_position({_LABELS}, pattern_type)) - 1"
+    rows = derive(labelled, label=f"double({position})", weight=f"array({weights})[{position}]")
     forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=2, weightCol="weight")
     return fit_forest(rows, "customer_id", FEATURES, PATTERNS, forest)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -35,12 +36,12 @@ def signed_log(cents: str) -> str:
 
 @contextmanager
 def training_rows(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache rows in an order that depends only on their keys.
+    """Cache rows in a layout that depends only on their keys; partitions grow in number and size.
 
     Spark ML seeds its sampling per partition and row, so this makes a model the same from run to
-    run, and after the loss of an executor.
+    run, on any cluster, and after the loss of an executor.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = math.isqrt(rows.count() // 1000) + 1
     with cached(rows.repartition(partitions, key).sortWithinPartitions(key)) as ordered:
         yield ordered
 
@@ -49,6 +50,8 @@ def fit_forest(
     rows: DataFrame, key: str, features: Iterable[str], classes: Sequence[str], forest: RandomForestClassifier
 ) -> PipelineModel:
     """Train ``forest`` on rows whose ``label`` is a position in ``classes``."""
+    if rows.isEmpty():
+        raise ValueError("there are no labelled rows to learn from")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     declared = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "vals": list(classes)}})
     with training_rows(declared, key) as ordered:

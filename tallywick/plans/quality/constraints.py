@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, one_of, record, text, union_all
 from tallywick.functions.formats import from_text, is_numeric, is_well_spelt, to_message_json
-from tallywick.operators.skew import lookup_join
 from tallywick.schemas import Field, SourceTable
 from tallywick.sources.scratch import materialize
 
@@ -65,7 +64,10 @@ def typed_from_text(rows: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def orphans(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
-    """One row per child row and column whose non-null value is no key of its parent table."""
+    """One row per child row and column whose non-null value is no key of its parent table.
+
+    Only the distinct values are compared with the parents; child rows then meet just the missing ones.
+    """
     pointers = {table: [field for field in table.fields if field.parent] for table in tables}
     parents = {field.parent for fields in pointers.values() for field in fields}
 
@@ -78,20 +80,14 @@ def orphans(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
             f"'{table.name}' AS child_table", f"{table.key} AS child_key", f"inline(array({listed}))"
         )
 
-    given = union_all(links(table) for table in tables if pointers[table])
+    given = union_all(links(table) for table in tables if pointers[table]).where("missing_value IS NOT NULL")
     keys = union_all(
         rows.select(*named(column_name=text(table.key), missing_value=table.key))
         for table, rows in tables.items()
         if table.name in parents
     )
-    broken = lookup_join(
-        given.where("missing_value IS NOT NULL"),
-        keys,
-        keys.columns,
-        spread_by="child_key",
-        how="left_anti",
-    )
-    return broken.select(*given.columns).distinct()
+    missing = materialize(given.select(keys.columns).distinct().join(keys, keys.columns, "left_anti"))
+    return given.join(missing, keys.columns, "left_semi").select(given.columns).distinct()
 
 
 def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import named, text, union_all
-from tallywick.operators.parallel import concurrently
+from tallywick.functions.money import present
 from tallywick.plans.quality.constraints import domain_violations, orphans, repeated_keys
 from tallywick.plans.quality.erasure import erase
-from tallywick.plans.quality.uploads import judge_uploads, typed_uploads, upload_violations
+from tallywick.plans.quality.uploads import UploadStore, upload_violations
 from tallywick.schemas import (
     ACCOUNTS,
     CARDS,
@@ -22,8 +21,8 @@ from tallywick.schemas import (
     TXN_UPLOADS,
 )
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.scratch import materialize, working_folder
-from tallywick.sources.table import Layout, Table, keyed_table
+from tallywick.sources.scratch import working_folder
+from tallywick.sources.table import keyed_table
 
 _CUSTOMER_TABLES = tuple(table for table in SOURCE_TABLES if "customer_id" in table.columns)
 
@@ -73,27 +72,14 @@ def load_transaction_uploads(
     Returns each line's outcome and, if it was accepted, its values as stored. A rerun into the same
     output adds no row twice.
     """
-    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
-    by_month = Layout("month", month_key(utc_day("transaction_date")), ["transaction_id"])
-    accepted = Table(spark, f"{folder}/uploaded_transactions", by_month)
-    rejected = Table(spark, f"{folder}/rejected_uploads", Layout("outcome", "outcome"))
-    loaded = accepted.read() if accepted.exists() else None
-
-    lines = materialize(typed_uploads(data.read(TXN_UPLOADS)))
+    data, store = Dataset(spark, data_dir), UploadStore(spark, working_folder(spark, output))
     parents = {table: data.read(table) for table in (CUSTOMERS, ACCOUNTS, CARDS)}
-    judged = materialize(judge_uploads(lines, parents, data.read(TRANSACTIONS), loaded))
-
-    new_rows = judged.where("outcome = 'accepted'").drop("outcome")
-    if loaded is not None:
-        new_rows = new_rows.join(loaded, "upload_id", "left_anti")
-    rejects = judged.where("outcome != 'accepted'").select("upload_id", "outcome")
-    if rejected.exists():
-        rejects = rejects.unionByName(rejected.read().join(judged, "upload_id", "left_anti"))
-    concurrently(spark, [lambda: accepted.append(new_rows), lambda: rejected.overwrite(rejects)])
-
-    shown = ("customer_id", "amount", "currency", "transaction_date", "value_date", "is_recurring")
-    stored = accepted.read().select("upload_id", *shown)
-    return judged.select("upload_id", "outcome").join(stored, "upload_id", "left")
+    store.load(data.read(TXN_UPLOADS), parents, data.read(TRANSACTIONS))
+    return present(
+        store.outcomes(),
+        "upload_id bigint, outcome string, customer_id string, amount decimal(15,2), currency string, "
+        "transaction_date timestamp, value_date date, is_recurring boolean",
+    )
 
 
 def table_census(spark: SparkSession, data_dir: str, *, segment: str = "pmi") -> DataFrame:

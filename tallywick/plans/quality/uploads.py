@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import derive, named, union_all
+from tallywick.operators.parallel import concurrently
 from tallywick.plans.quality.constraints import (
     apply_defaults,
     broken_rule,
@@ -15,6 +17,8 @@ from tallywick.plans.quality.constraints import (
     typed_from_text,
 )
 from tallywick.schemas import TRANSACTIONS, TXN_UPLOADS, SourceTable
+from tallywick.sources.scratch import materialize, temporary_folder
+from tallywick.sources.table import Layout, Table
 
 _POINTERS = tuple(field for field in TRANSACTIONS.fields if field.parent)
 
@@ -86,3 +90,32 @@ def judge_uploads(
     judged = lines.join(verdicts, "upload_id", "left")
     outcome = "if(is_valid, coalesce(verdict, 'duplicate'), 'invalid')"
     return derive(judged, outcome=outcome).drop("is_valid", "verdict")
+
+
+class UploadStore:
+    """The accepted lines as typed transactions, and the ids and outcomes of the rejected ones."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        by_month = Layout("month", month_key(utc_day("transaction_date")), ["transaction_id"])
+        self._spark = spark
+        self._accepted = Table(spark, f"{folder}/uploaded_transactions", by_month)
+        self._rejected = Table(spark, f"{folder}/rejected_uploads", Layout("outcome", "outcome"))
+
+    def load(self, uploads: DataFrame, parents: Mapping[SourceTable, DataFrame], booked: DataFrame) -> None:
+        """Judge and store submitted lines. A line that was rejected before is judged anew."""
+        loaded = self._accepted.read() if self._accepted.exists() else None
+        with temporary_folder(self._spark) as scratch:
+            lines = materialize(typed_uploads(uploads), scratch)
+            judged = materialize(judge_uploads(lines, parents, booked, loaded), scratch)
+            accepted = judged.where("outcome = 'accepted'").drop("outcome")
+            rejected = judged.where("outcome != 'accepted'").select("upload_id", "outcome")
+            if loaded is not None:
+                accepted = accepted.join(loaded, "upload_id", "left_anti")
+            if self._rejected.exists():
+                rejected = rejected.unionByName(self._rejected.read().join(judged, "upload_id", "left_anti"))
+            writes = [lambda: self._accepted.append(accepted), lambda: self._rejected.overwrite(rejected)]
+            concurrently(self._spark, writes)
+
+    def outcomes(self) -> DataFrame:
+        """Every line loaded so far with its outcome and, if it was accepted, its stored values."""
+        return union_all([derive(self._accepted.read(), outcome="'accepted'"), self._rejected.read()])

@@ -5,37 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, union_all
-from tallywick.plans.changes.decode import appended_facts
-from tallywick.plans.changes.merge import surviving_rows
-from tallywick.plans.facts import transaction_facts
+from tallywick.plans.changes.merge import overlay
 from tallywick.plans.rollups.metrics import DAILY_KEY, daily_rollup
-from tallywick.schemas import TRANSACTIONS
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Table
 
 
-def repair_daily(daily: Table, exported: DataFrame, changes: DataFrame, masking_key: str) -> None:
-    """Rebuild from the surviving transactions every customer-day that a change touches.
+def surviving_facts(exported: DataFrame, changes: DataFrame) -> DataFrame:
+    """The facts that remain once ``change_facts`` have been applied to the exported ones."""
+    return overlay(derive(exported, op="'r'"), changes, "transaction_id", "lsn").where("op != 'd'")
 
-    ``changes`` are all changes since the export. Extremes and sketches cannot be subtracted, so a
-    day is recomputed whole; one that is left empty disappears.
+
+def repair_daily(daily: Table, exported: DataFrame, changes: DataFrame) -> None:
+    """Rebuild from the surviving facts every customer-day that a change touches.
+
+    ``changes`` are all masked changes since the export. Extremes and sketches cannot be subtracted,
+    so a day is recomputed whole; one that is left empty disappears.
     """
-    changed = exported.join(changes.select(TRANSACTIONS.key).distinct(), TRANSACTIONS.key, "semi")
-    versions = union_all([transaction_facts(changed), appended_facts(changes)])
-    touched = materialize(versions.select(*DAILY_KEY).distinct())
-    months = daily.partitions_of(touched)
-    if not months:
-        return
-    survivors = transaction_facts(surviving_rows(exported, changes, TRANSACTIONS), masking_key)
-    rebuilt = daily_rollup(survivors.join(touched, list(DAILY_KEY), "left_semi"))
-    kept = daily.read(months).drop("month").join(touched, list(DAILY_KEY), "left_anti")
-    daily.replace(rebuilt.unionByName(kept), months)
+    keys = list(DAILY_KEY)
+    corrected = exported.join(changes.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    versions = union_all([corrected, changes.where("op != 'd'")])
+    with temporary_folder(daily.spark) as scratch:
+        touched = materialize(versions.select(keys).distinct(), scratch)
+        if months := daily.partitions_of(touched):
+            rebuilt = daily_rollup(surviving_facts(exported, changes).join(touched, keys, "left_semi"))
+            kept = daily.read(months).drop("month").join(touched, keys, "left_anti")
+            daily.replace(rebuilt.unionByName(kept), months)
 
 
 def monthly_drift(exported: DataFrame, changes: DataFrame) -> DataFrame:
-    """The customer-months in which appended facts and surviving transactions disagree."""
-    survivors = transaction_facts(surviving_rows(exported, changes, TRANSACTIONS))
-    appended = union_all([transaction_facts(exported), appended_facts(changes)])
+    """The customer-months in which appended facts and surviving facts disagree."""
+    appended = union_all([exported, changes.where("op != 'd'")])
+    survivors = surviving_facts(exported, changes)
     sides = union_all([derive(appended, is_true="false"), derive(survivors, is_true="true")])
     totals = sides.groupBy("customer_id", *named(month="trunc(day, 'MM')")).agg(
         *named(

@@ -10,12 +10,12 @@ from tallywick.config import EXPORT_DAY, SWEEP_TIME, resolve_masking_key
 from tallywick.functions.dates import date_literal
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present
-from tallywick.plans.changes.decode import decode_changes
+from tallywick.plans.changes.decode import change_facts
 from tallywick.plans.facts import read_facts, retained
 from tallywick.plans.rollups import metrics
 from tallywick.plans.rollups.corrections import monthly_drift, repair_daily
 from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, Warehouse
-from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
+from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import materialize, working_folder
 
@@ -118,10 +118,11 @@ def corrected_daily_metrics(
     spark: SparkSession, data_dir: str, *, output: str | None = None, masking_key: str | None = None
 ) -> DataFrame:
     """Repair the stored daily rollup so that corrected and deleted transactions are retracted."""
-    data, key = Dataset(spark, data_dir), resolve_masking_key(spark, masking_key)
+    key = resolve_masking_key(spark, masking_key)
+    exported = read_facts(spark, data_dir, key)
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.add(read_facts(spark, data_dir, key), EXPORT)
-    repair_daily(warehouse.tables[DAILY], data.read(TRANSACTIONS), _transaction_changes(data), key)
+    warehouse.add(exported, EXPORT)
+    repair_daily(warehouse.tables[DAILY], exported, _masked_changes(spark, data_dir, key))
     return present(
         warehouse.merged(DAILY),
         f"customer_id string, day date, {AMOUNT_COLUMNS}, income decimal(20,2)",
@@ -130,9 +131,9 @@ def corrected_daily_metrics(
 
 def rollup_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where updates, deletes and re-sent messages make the append-only rollups drift."""
-    data = Dataset(spark, data_dir)
+    changes = _masked_changes(spark, data_dir, resolve_masking_key(spark))
     return present(
-        monthly_drift(data.read(TRANSACTIONS), _transaction_changes(data)),
+        monthly_drift(read_facts(spark, data_dir), changes),
         "customer_id string, month date, appended_count bigint, appended_sum decimal(20,2), "
         "true_count bigint, true_sum decimal(20,2), drift decimal(20,2)",
     )
@@ -169,8 +170,8 @@ def retention_sweep(
     )
 
 
-def _transaction_changes(data: Dataset) -> DataFrame:
-    return materialize(decode_changes(data.read(TXN_MESSAGES), TRANSACTIONS))
+def _masked_changes(spark: SparkSession, data_dir: str, masking_key: str) -> DataFrame:
+    return materialize(change_facts(Dataset(spark, data_dir).read(TXN_MESSAGES), masking_key))
 
 
 def _stored_rows(warehouse: Warehouse) -> DataFrame:

@@ -22,14 +22,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywick.functions.expressions import derive
+from tallywick.functions.expressions import derive, no_rows
+from tallywick.functions.formats import JSON_OPTIONS
 from tallywick.sources.folder import Folder
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+# A few older commit files stay, so that a reader never finds the one it has just listed gone.
+_KEPT_COMMITS = 8
 
 
 @dataclass(frozen=True)
@@ -103,8 +101,7 @@ class Table:
             folders.extend(f"{self.path}/{name}" for name in wanted)
         schema = StructType.fromJson(commit.schema)
         if not folders:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-            return self.spark.range(0).selectExpr(*nulls).where("false")
+            return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self._options)
         return reader.load(folders, self.layout.file_format, schema).selectExpr(*schema.names)
 
@@ -143,6 +140,7 @@ class Table:
         )
         self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         self._created.add(_commit_name(commit.version))
+        self._remove_own([_commit_name(commit.version - _KEPT_COMMITS)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -158,9 +156,8 @@ class Table:
             self.purge()
 
     def obsolete(self) -> list[str]:
-        """Replaced or uncommitted folders and old commit files, relative to the table's path."""
-        commit = self._latest()
-        names = [f"_commits/{name}" for name in self._folder.names("_commits")[:-1]]
+        """Folders that were replaced or never committed, relative to the table's path."""
+        commit, names = self._latest(), []
         for folder in self._folder.names():
             write = folder.removeprefix("write=")
             if write in commit.writes:
@@ -176,12 +173,15 @@ class Table:
         Files of earlier runs are never deleted here: other jobs may still be reading them, so that
         is left to whoever operates the storage.
         """
-        obsolete = self.obsolete()
-        own = self._created.intersection(obsolete)
+        return [f"{self.path}/{name}" for name in self._remove_own(self.obsolete())]
+
+    def _remove_own(self, names: Sequence[str]) -> list[str]:
+        """Delete those of the names that this object created, and return the others."""
+        own = self._created.intersection(names)
         for name in own:
             self._folder.remove(name)
         self._created -= own
-        return [f"{self.path}/{name}" for name in obsolete if name not in own]
+        return [name for name in names if name not in own]
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
         column, folder = self.layout.column, f"write={write}"

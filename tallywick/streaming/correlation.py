@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.dates import time_literal
-from tallywick.functions.expressions import union_all
+from tallywick.functions.expressions import derive, union_all
 from tallywick.plans.features.context import app_side, match_outcomes, transaction_side
 from tallywick.streaming.runner import run_stream
 
@@ -43,11 +43,10 @@ class Correlation:
             delay = f"{self._delay.days} days {self._delay.seconds} seconds"
             return union_all([side, heartbeats]).withWatermark("time", delay)
 
-        outcomes = match_outcomes(
-            watermarked(transaction_side(facts)),
-            watermarked(app_side(activity)).dropDuplicates(),
-            self._tolerance,
-        )
+        # Copies are first dropped per input partition, so a flood of them never meets in one task.
+        deliveries = derive(watermarked(app_side(activity)), part="spark_partition_id()")
+        app_events = deliveries.dropDuplicates().drop("part").dropDuplicates()
+        outcomes = match_outcomes(watermarked(transaction_side(facts)), app_events, self._tolerance)
         writer = outcomes.writeStream.format("parquet").option("path", f"{self._folder}/outcomes")
         query = run_stream(writer, self._folder, "correlation", every)
         operators = (state for batch in query.recentProgress for state in batch.stateOperators)

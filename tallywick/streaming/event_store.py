@@ -117,7 +117,7 @@ class EventStore:
         done = {"before": dates.to_micros(since), "arrival": 0} | output.progress()
         position = {
             "before": max(done["before"], dates.to_micros(before)),
-            "arrival": self._events.progress()["arrival"],
+            "arrival": self._events.progress().get("arrival", 0),
         }
         is_new = f"event_time >= timestamp_micros({done['before']}) OR arrival > {done['arrival']}"
         due = on_days(self._events.read(), dates.day_of(since)).where(

@@ -15,11 +15,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.config import LAST_MESSAGE_DAY, resolve_masking_key
-from tallywick.functions.dates import END_OF_TIME, ONE_DAY, utc_day
+from tallywick.config import EXPORT_DAY, LAST_MESSAGE_DAY, REFRESH_MINUTES, REFRESH_TIME, resolve_masking_key
+from tallywick.functions.dates import END_OF_TIME, ONE_DAY, day_of, midnight, to_micros, utc_day
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present
-from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, baseline_log
+from tallywick.plans.baselines.publishing import (
+    BaselineCache,
+    BaselinePublisher,
+    baseline_log,
+    recently_ingested,
+)
 from tallywick.plans.baselines.records import MESSAGE_SCHEMA, PublishedBaselines, newest_messages
 from tallywick.plans.baselines.snapshot import StoredBaselines
 from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, masked_messages
@@ -246,6 +251,41 @@ def stream_baseline_refresh(
     )
 
 
+def incremental_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = REFRESH_TIME,
+    lookback_minutes: int = REFRESH_MINUTES,
+    export_day: date = EXPORT_DAY,
+    masking_key: str | None = None,
+) -> DataFrame:
+    """Run one scheduled refresh: republish and upsert only the customers with new transactions.
+
+    The first run into an output also loads the export and stores its baselines. Every run then
+    ingests the messages that it has not seen, and refreshes as of the day that ends at or after
+    ``now``. Returns the stored baselines; repeating a run leaves them as they are.
+    """
+    folder = working_folder(spark, output)
+    rollups, cache = Warehouse(spark, folder, ROLLUPS), BaselineCache(spark, folder)
+    publisher = BaselinePublisher(rollups, cache)
+    rollups.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
+    cache.put(publisher.messages(export_day, midnight(export_day + ONE_DAY)), EXPORT)
+
+    warehouse = Warehouse(spark, folder)
+    _ingest(warehouse, data_dir, masking_key, every=None)
+    changes = recently_ingested(warehouse.partials(LEDGER), now, lookback_minutes)
+    run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
+    publisher.refresh(changes, day_of(now - timedelta(microseconds=1)), now, run)
+    return present(
+        cache.baselines().customers,
+        "customer_id string, as_of date, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
+        "w90_count bigint, w90_sum decimal(20,2), w365_count bigint, w365_sum decimal(20,2), "
+        "income decimal(20,2)",
+    )
+
+
 def stream_baseline_cache(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:

@@ -22,6 +22,8 @@ _PROFILE_COLUMNS = (
     "wires_30d bigint, app_wires_30d bigint, balance decimal(20,2), narrowing boolean, push_streak int"
 )
 
+_WINDOW_COLUMNS = ["customer_id", "event_kind", "event_time", "amount_cents", "channel"]
+
 # How each running total is folded, and what one event adds to it. None depends on arrival order,
 # and a repeated app event changes none.
 _TOTALS = {
@@ -67,9 +69,10 @@ class LiveProfiles:
         if self._profiles.has(batch):
             return
         with temporary_folder(self._spark) as scratch:
+            facts, activity = events.where("event_kind = 'txn'"), events.where("event_kind = 'app'")
             busy = busy_keys(events, CUSTOMER)
-            totals = materialize(self._totals(events, busy), scratch)
-            kept = events.select(*CUSTOMER, "event_kind", "event_time", "amount_cents", "channel")
+            totals = materialize(self._totals(facts, activity, busy), scratch)
+            kept = facts.select(_WINDOW_COLUMNS).unionByName(activity.select(_WINDOW_COLUMNS).distinct())
             self._recent.append(_still_needed(kept, totals, busy), batch)
             profiles = materialize(self._complete(totals), scratch)
             records = present(profiles, _PROFILE_COLUMNS).select(*named(key="customer_id", value="struct(*)"))
@@ -83,13 +86,13 @@ class LiveProfiles:
         """The present profile of every customer who has had an event."""
         return present(self._profiles.read(), _PROFILE_COLUMNS)
 
-    def _totals(self, events: DataFrame, busy: str) -> DataFrame:
+    def _totals(self, facts: DataFrame, activity: DataFrame, busy: str) -> DataFrame:
         keys = [*CUSTOMER, "account_id"]
         snapshots = self._accounts.selectExpr(*keys, "updated_at AS balance_at")
-        booked = lookup_join(events, snapshots, keys, spread_by="event_id", busy=busy)
-        parts = [booked.select(*CUSTOMER, *named(**{name: add for name, (_, add) in _TOTALS.items()}))]
+        events = union_all([lookup_join(facts, snapshots, keys, spread_by="event_id", busy=busy), activity])
+        parts = [events.select(*CUSTOMER, *named(**{name: add for name, (_, add) in _TOTALS.items()}))]
         if self._profiles.exists():
-            customers = events.select(*CUSTOMER).distinct()
+            customers = union_all([facts, activity]).select(*CUSTOMER).distinct()
             parts.append(self._profiles.read().join(customers, "customer_id", "left_semi"))
         folds = {name: f"{fold}({name})" for name, (fold, _) in _TOTALS.items()}
         return union_all(parts).groupBy(*CUSTOMER).agg(*named(**folds))

@@ -14,6 +14,7 @@ from tallywick.plans.facts import read_facts
 from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Warehouse
 from tallywick.plans.rules.scorer import PROFILE_FEATURES
 from tallywick.sources.table import Batch
+from tallywick.streaming.jobs import incremental_baseline
 from tests.support.bank import Bank, at, uid
 from tests.support.results import data_files, json_lines, sorted_rows
 from tests.support.scenarios import NOW, add_home_saver
@@ -85,13 +86,13 @@ def test_a_customer_whose_rollups_disagree_is_counted_and_held_back(spark, tmp_p
 
 
 def test_a_repeated_or_idle_refresh_changes_nothing(spark, awkward_dir, tmp_path):
-    first = sorted_rows(jobs.incremental_baseline(spark, awkward_dir, output=str(tmp_path)))
+    first = sorted_rows(incremental_baseline(spark, awkward_dir, output=str(tmp_path)))
     refreshed = {row[0] for row in first if row[1] == date(2025, 9, 30)}
     assert 0 < len(refreshed) < len(first)
     assert {message["key"] for message in json_lines(tmp_path / "baselines")} == refreshed
 
     files = data_files(tmp_path)
     for now in (REFRESH_TIME, REFRESH_TIME + timedelta(days=30)):
-        again = jobs.incremental_baseline(spark, awkward_dir, output=str(tmp_path), now=now)
+        again = incremental_baseline(spark, awkward_dir, output=str(tmp_path), now=now)
         assert sorted_rows(again) == first
     assert data_files(tmp_path) == files
