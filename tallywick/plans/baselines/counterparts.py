@@ -12,7 +12,7 @@ from tallywick.functions.expressions import named, one_of
 from tallywick.functions.money import compare, divide_half_even
 from tallywick.functions.statistics import with_moments
 from tallywick.plans.facts import on_days
-from tallywick.plans.rollups.metrics import AMOUNT_TOTALS
+from tallywick.plans.rollups.metrics import COUNTERPART_TOTALS
 
 PROFILE_KEY = ("customer_id", "counterpart")
 DIRECTION = "if(amount_avg_cents > 0, 'INBOUND', 'OUTBOUND')"
@@ -35,8 +35,7 @@ def profile_counterparts(partials: DataFrame, as_of: date) -> DataFrame:
     seen = on_days(partials, add_months(as_of, -PROFILE_MONTHS), as_of)
     totals = seen.groupBy(*PROFILE_KEY).agg(
         *named(
-            **AMOUNT_TOTALS,
-            latest="max(latest)",
+            **COUNTERPART_TOTALS,
             first_seen="min(day)",
             last_seen="max(day)",
             months_active=f"bit_count(bit_or(shiftleft(1, {months_back})))",

@@ -28,6 +28,7 @@ AMOUNT_TOTALS = {
     "amount_max_cents": "max(amount_max_cents)",
     "amount_squares": "sum(amount_squares)",
 }
+COUNTERPART_TOTALS = {**AMOUNT_TOTALS, "latest": "max(latest)"}
 _DAILY_TOTALS = {**AMOUNT_TOTALS, "income_cents": "sum(income_cents)"}
 
 
@@ -101,15 +102,14 @@ def merge_daily(partials: DataFrame) -> DataFrame:
 
 def counterpart_rollup(facts: DataFrame, *extra_keys: str) -> DataFrame:
     """One mergeable row per customer, counterpart, day and any further key columns."""
-    return merge_counterparts(as_partials(with_counterpart(facts)), *extra_keys)
+    groups = as_partials(with_counterpart(facts)).groupBy(*COUNTERPART_KEY, *extra_keys)
+    return groups.agg(*named(**COUNTERPART_TOTALS, partial_count="1L"))
 
 
-def merge_counterparts(partials: DataFrame, *extra_keys: str) -> DataFrame:
+def merge_counterparts(partials: DataFrame) -> DataFrame:
     """Merge counterpart rows that share a key; ``partial_count`` tells from how many batches."""
-    batches = "sum(partial_count)" if "partial_count" in partials.columns else "1L"
-    return partials.groupBy(*COUNTERPART_KEY, *extra_keys).agg(
-        *named(**AMOUNT_TOTALS, latest="max(latest)", partial_count=batches)
-    )
+    groups = partials.groupBy(*COUNTERPART_KEY)
+    return groups.agg(*named(**COUNTERPART_TOTALS, partial_count="sum(partial_count)"))
 
 
 def ledger_rows(facts: DataFrame) -> DataFrame:

@@ -130,7 +130,9 @@ class Bank:
             target = folder / f"{table.name}.parquet"
             if rows or not target.exists():
                 target.mkdir(parents=True, exist_ok=True)
-                pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{uuid.uuid4().hex}.parquet")
+                # A running stream must never see a half-written file.
+                pq.write_table(pa.Table.from_pylist(rows, schema), target / "_incoming")
+                (target / "_incoming").rename(target / f"{uuid.uuid4().hex}.parquet")
         return str(folder)
 
     def _filler(self, field: Field) -> Any:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywick.config import DEMO_MASKING_KEY
@@ -121,6 +124,25 @@ def test_an_event_behind_the_watermark_is_scored_at_once_with_the_state_of_its_t
     assert [row.transaction_id for row in alerts.collect()] == [late["transaction_id"]]
 
 
+def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
+    inbox, often = deliver_half(tmp_path / "in", MESSAGES, 0), timedelta(seconds=0.2)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(jobs.raw_ledger_sink, spark, inbox, output=f"{tmp_path}/out", every=often)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver_half(tmp_path / "in", MESSAGES, 1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(awkward_dir, plain_sql("raw_ledger_sink")))
+    for path in data_files(tmp_path / "out/ledger"):
+        order = [(row["customer_id"], row["transaction_date"]) for row in pq.read_table(path).to_pylist()]
+        assert order == sorted(order)
+
+
 def test_the_cache_keeps_the_newest_baseline_across_restarts(spark, tmp_path):
     log = baseline_log(spark, str(tmp_path))
     for rows in (
