@@ -22,6 +22,9 @@ _DEFAULT_MIN_ROWS = 10_000
 _KEYS_PER_PARTITION = 4
 _MAX_SALTS = 1024
 
+# This many keys of a few ids each make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -66,3 +69,22 @@ def lookup_join(
     dealt = derive(rows, _salt=f"if({busy}, int(pmod(xxhash64({spread_by}), {salts})), 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({busy}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def filter_by_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    *,
+    spread_by: str,
+    keep: bool = True,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Keep, or else drop, the rows that match one of ``keys`` on all of its columns.
+
+    The keys are counted first, so they should be cheap to read. Few are broadcast; many are joined
+    with the busy ones salted.
+    """
+    how = "left_semi" if keep else "left_anti"
+    if keys.count() <= max_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
+    return lookup_join(rows, keys, keys.columns, spread_by=spread_by, how=how).select(rows.columns)

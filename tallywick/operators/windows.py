@@ -98,8 +98,10 @@ def asof_join(
     marks = history.select(*keys, *named(**{time: effective_at or time}, **matches, _mark="true"))
     busy = busy or busy_keys(union_all([rows, marks]), keys)
     if busy != NO_BUSY_KEYS:
-        # Copies of one row share an instant, so no slicing of time would separate them.
-        marks = marks.where(busy).distinct().unionByName(marks.where(f"NOT ({busy})"))
+        # No slicing of time separates rows of one instant, such as copies, so they are merged first.
+        instants = marks.where(busy).groupBy(*keys, time, "_mark")
+        greatest = instants.agg(*named(**{name: f"max({name})" for name in matches}))
+        marks = greatest.unionByName(marks.where(f"NOT ({busy})"))
     maxima = {name: name for name in matches}
     merged = running(union_all([rows, marks]), keys, maxima=maxima, time=time, busy=busy)
     return merged.where("_mark IS NULL").drop("_mark")

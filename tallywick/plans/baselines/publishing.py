@@ -13,7 +13,7 @@ from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.functions.dates import month_key, time_literal
 from tallywick.functions.expressions import no_rows
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import lookup_join
+from tallywick.operators.skew import filter_by_keys
 from tallywick.operators.upsert import upsert
 from tallywick.plans.baselines.records import (
     MESSAGE_KEY,
@@ -23,7 +23,6 @@ from tallywick.plans.baselines.records import (
     baseline_messages,
 )
 from tallywick.plans.baselines.snapshot import Snapshot
-from tallywick.plans.facts import CUSTOMER
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
@@ -81,13 +80,10 @@ class BaselinePublisher:
         self, as_of: date, computed_at: datetime, customers: DataFrame | None = None
     ) -> DataFrame:
         """``baseline_messages`` of the given customers, or of all."""
-        daily, counterparts = (self._warehouse.partials(store) for store in ROLLUPS)
+        rollups = [self._warehouse.partials(store) for store in ROLLUPS]
         if customers is not None:
-            daily = daily.join(customers, "customer_id", "left_semi")
-            counterparts = lookup_join(
-                counterparts, customers, CUSTOMER, spread_by="counterpart", how="left_semi"
-            )
-        return baseline_messages(Snapshot(daily, counterparts, as_of, self._cold_start), computed_at)
+            rollups = [filter_by_keys(rows, customers, spread_by="day, amount_sum_cents") for rows in rollups]
+        return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
 
     def publish(
         self,

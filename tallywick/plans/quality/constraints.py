@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, one_of, record, text, union_all
 from tallywick.functions.formats import from_text, is_numeric, is_well_spelt, to_message_json
+from tallywick.operators.skew import filter_by_keys
 from tallywick.schemas import Field, SourceTable
 from tallywick.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def orphans(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
         if table.name in parents
     )
     missing = materialize(given.select(keys.columns).distinct().join(keys, keys.columns, "left_anti"))
-    return given.join(missing, keys.columns, "left_semi").select(given.columns).distinct()
+    return filter_by_keys(given, missing, spread_by="child_key").distinct()
 
 
 def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -101,18 +102,13 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 
     def keyed(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         listed = ", ".join(
-            record(table_name=text(name), column_name=text(column), key_value=column)
-            for column in columns
+            record(table_name=text(name), column_name=text(column), key_value=column) for column in columns
         )
-        exploded = rows.selectExpr("struct(*) AS content", f"inline(array({listed}))")
-        return exploded.where("key_value IS NOT NULL")
-
-    frames = [keyed(name, rows, columns) for name, (rows, columns) in tables.items()]
-    counts = union_all(frame.select(*identity) for frame in frames).groupBy(*identity).count()
-    repeated = materialize(counts.where("count > 1").drop("count"))
-    contents = union_all(
-        derive(frame.join(repeated, identity, "left_semi"), content=to_message_json("content"))
-        for frame in frames
-    )
+        return rows.selectExpr(f"struct(*) AS {name}", f"inline(array({listed}))")
+
+    values = union_all(keyed(name, *checked) for name, checked in tables.items()).dropna(subset="key_value")
+    repeated = materialize(values.groupBy(*identity).count().where("count > 1").drop("count"))
+    content = f"coalesce({', '.join(map(to_message_json, tables))})"
+    contents = derive(filter_by_keys(values, repeated, spread_by=content), content=content)
     variants = contents.groupBy(*identity, "content").count()
     return variants.groupBy(*identity).agg(*named(row_count="sum(count)", variant_count="count(*)"))

@@ -122,7 +122,8 @@ class ChangingEntities:
         held = versions.selectExpr("holder AS customer_id", "card_id").dropna().distinct()
         pairs = lookup_join(events, held, CUSTOMER, spread_by="event_id", how="inner", busy=busy)
         state = {"_card": f"struct(lsn, holder, {', '.join(_CARD_FIGURES)})"}
-        matched = asof_join(pairs, versions.join(held, "card_id"), [*CUSTOMER, "card_id"], state, busy=busy)
+        history = lookup_join(versions, held, ["card_id"], spread_by="lsn", how="inner")
+        matched = asof_join(pairs, history, [*CUSTOMER, "card_id"], state, busy=busy)
         figures = {name: f"_card.{name}" for name in _CARD_FIGURES}
         current = matched.where("_card.holder = customer_id")
         return derive(current, state_lsn="_card.lsn", **figures).drop("_card")

@@ -17,8 +17,8 @@ from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import lookup_join
-from tallywick.plans.facts import ACTIVITY_COLUMNS, CUSTOMER, EVENT_KEY, on_days
+from tallywick.operators.skew import filter_by_keys
+from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
 from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
 from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming.runner import COMPACT_AFTER_WRITES
@@ -78,7 +78,7 @@ class EventStore:
 
             numbered = derive(rows.drop("change"), arrival=f"{progress['arrival']}L")
             events, activity = numbered.where("event_kind = 'txn'"), numbered.where("event_kind = 'app'")
-            changes = rows.where("event_kind = 'change'").select("change.*")
+            changes = rows.where("event_kind = 'change'").select("change.*").distinct()
             writes = [lambda: self._changes.append(changes, batch)]
             if set(ACTIVITY_COLUMNS) <= set(rows.columns):
                 active_months = {month for kind, month, _ in spans if kind == "app"}
@@ -134,8 +134,7 @@ class EventStore:
         first = dates.day_of(since).replace(day=1)
         older = on_days(self._landmarks.read().drop("year"), last=first - dates.ONE_DAY)
         recent = on_days(self._events.read(), first).drop("month", "arrival")
-        events = union_all([recent, older])
-        return lookup_join(events, customers, CUSTOMER, spread_by="event_id", how="left_semi")
+        return filter_by_keys(union_all([recent, older]), customers, spread_by="event_id")
 
     def changes(self) -> DataFrame:
         """All ``scored_changes`` received so far."""
