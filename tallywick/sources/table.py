@@ -77,6 +77,10 @@ class Table:
         """Whether this batch, or a later one of its writer, has been committed."""
         return self._latest().batches.get(batch.writer, -1) >= batch.number
 
+    def writers(self) -> set[str]:
+        """The writers that have committed a batch."""
+        return set(self._latest().batches)
+
     def progress(self) -> dict[str, Any]:
         """The values that writers have committed together with their rows."""
         return self._latest().progress
@@ -95,10 +99,12 @@ class Table:
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = []
-        for write, parts in commit.writes.items():
-            wanted = [self._name(write, p) for p in parts if partitions is None or p in partitions]
-            folders.extend(f"{self.path}/{name}" for name in wanted)
+        folders = [
+            f"{self.path}/{self._name(write, part)}"
+            for write, parts in commit.writes.items()
+            for part in parts
+            if partitions is None or part in partitions
+        ]
         schema = StructType.fromJson(commit.schema)
         if not folders:
             return no_rows(self.spark, schema)

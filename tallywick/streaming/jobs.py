@@ -102,7 +102,7 @@ def ingest_fanout(
 ) -> DataFrame:
     """Feed the ledger and both rollups from one stream, and reconcile them per customer and month."""
     warehouse = Warehouse(spark, working_folder(spark, output))
-    _ingest(warehouse, data_dir, masking_key, every)
+    _ingest("fanout", warehouse, data_dir, masking_key, every)
     ledger = derive(
         warehouse.merged(LEDGER),
         day=utc_day("transaction_date"),
@@ -138,7 +138,7 @@ def raw_ledger_sink(
 ) -> DataFrame:
     """Append every transaction fact to the raw ledger, by month and sorted by customer and time."""
     warehouse = Warehouse(spark, working_folder(spark, output), [LEDGER])
-    _ingest(warehouse, data_dir, masking_key, every)
+    _ingest("ledger", warehouse, data_dir, masking_key, every)
     return present(
         warehouse.partials(LEDGER),
         "message_id bigint, customer_id string, transaction_id string, amount decimal(15,2), "
@@ -157,7 +157,7 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Keep each customer's mergeable daily metrics current as transaction messages arrive."""
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    _ingest(warehouse, data_dir, masking_key, every)
+    _ingest("daily", warehouse, data_dir, masking_key, every)
     return present(
         derive(
             metrics.with_exact_moments(warehouse.merged(DAILY)),
@@ -180,7 +180,7 @@ def stream_counterpart_daily(
 ) -> DataFrame:
     """Keep daily metrics per customer and counterpart current, with the latest category and channel."""
     warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY])
-    _ingest(warehouse, data_dir, masking_key, every)
+    _ingest("counterparts", warehouse, data_dir, masking_key, every)
     rollup = metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY))
     return present(rollup, COUNTERPART_DAY_COLUMNS)
 
@@ -197,7 +197,7 @@ def stream_late_data(
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
     warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
     restated = RestatedDays(warehouse)
-    _ingest(warehouse, data_dir, masking_key, every, restated.record)
+    _ingest("late-data", warehouse, data_dir, masking_key, every, restated.record)
     return present(
         restated.read(),
         "customer_id string, day date, txn_count bigint, amount_sum decimal(20,2), late_count bigint, "
@@ -240,7 +240,7 @@ def stream_baseline_refresh(
         now = datetime.now(UTC)
         publisher.refresh(facts, as_of or now.date(), now, batch)
 
-    _ingest(warehouse, data_dir, masking_key, every, refresh)
+    _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh)
     newest = PublishedBaselines(newest_messages(publisher.log.read()))
     favourite = "min(struct(-payment_count, counterpart)).counterpart"
     profiles = newest.profiles.groupBy("customer_id").agg(*named(profiles="count(*)", top_token=favourite))
@@ -274,7 +274,7 @@ def incremental_baseline(
     cache.put(publisher.messages(export_day, midnight(export_day + ONE_DAY)), EXPORT)
 
     warehouse = Warehouse(spark, folder)
-    _ingest(warehouse, data_dir, masking_key, every=None)
+    _ingest("scheduled-refresh", warehouse, data_dir, masking_key, every=None)
     changes = recently_ingested(warehouse.partials(LEDGER), now, lookback_minutes)
     run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
     publisher.refresh(changes, day_of(now - timedelta(microseconds=1)), now, run)
@@ -384,7 +384,7 @@ def live_enrichment_loop(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = DEFAULT_LATENESS,
+    lateness: timedelta = timedelta(seconds=10),
     stride: timedelta = timedelta(days=61),
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
@@ -408,6 +408,7 @@ def live_enrichment_loop(
 
 
 def _ingest(
+    name: str,
     warehouse: Warehouse,
     data_dir: str,
     masking_key: str | None,
@@ -416,7 +417,7 @@ def _ingest(
 ) -> None:
     ingest = TransactionIngest(warehouse, resolve_masking_key(warehouse.spark, masking_key))
     messages = Dataset(warehouse.spark, data_dir).stream(TXN_MESSAGES)
-    run_batches(messages, warehouse.folder, "ingest", partial(ingest.process, afterwards=afterwards), every)
+    run_batches(messages, warehouse.folder, name, partial(ingest.process, afterwards=afterwards), every)
 
 
 def _entity_changes(data: Dataset, tables: Sequence[SourceTable]) -> DataFrame:

@@ -31,6 +31,12 @@ def test_tokens_are_hmac_sha256(spark, key):
     assert evaluate(spark, [token("''", key), token("string(NULL)", key)]) == ["", None]
 
 
+def test_plans_do_not_show_the_masking_key(spark, capsys):
+    spark.range(1).selectExpr(f"{token('string(id)', 'k')} AS masked").explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "sha2" in plan and "363636" not in plan and "5C5C5C" not in plan.upper()
+
+
 def test_division_takes_halves_to_the_even_neighbour(spark):
     pairs = [(5, 2), (7, 2), (-5, 2), (-7, 2), (1, 3), (2, 3), (10**18 + 1, 2), (10**17 + 1, 2 * 10**17)]
     quotients = evaluate(spark, (divide_half_even(str(a), b) for a, b in [*pairs, (1, 0)]))

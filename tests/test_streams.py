@@ -6,10 +6,12 @@ import time
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallywick.config import DEMO_MASKING_KEY
 from tallywick.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
@@ -143,6 +145,12 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
         assert order == sorted(order)
 
 
+def test_a_second_stream_may_not_feed_the_same_warehouse(spark, awkward_dir, tmp_path):
+    jobs.raw_ledger_sink(spark, awkward_dir, output=str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="count twice"):
+        jobs.ingest_fanout(spark, awkward_dir, output=str(tmp_path))
+
+
 def test_the_cache_keeps_the_newest_baseline_across_restarts(spark, tmp_path):
     log = baseline_log(spark, str(tmp_path))
     for rows in (
@@ -159,12 +167,12 @@ def test_the_cache_keeps_the_newest_baseline_across_restarts(spark, tmp_path):
 def test_the_loop_enriches_each_event_once_with_fresh_baselines_that_exclude_it(spark, awkward_dir, tmp_path):
     bank, output = awkward_bank(), tmp_path / "out"
     bank.write(tmp_path / "in", lambda table, _: table is not TXN_MESSAGES)
-    jobs.live_enrichment_loop(spark, f"{tmp_path}/in", output=str(output))
+    loop = partial(jobs.live_enrichment_loop, output=str(output), lateness=timedelta(days=7))
+    loop(spark, f"{tmp_path}/in")
     inbox = bank.write(tmp_path / "in", lambda table, _: table is TXN_MESSAGES)
     with crash_before_commit("ledger"):
-        jobs.live_enrichment_loop(spark, inbox, output=str(output))
-    in_one_step = timedelta(days=200)
-    events = jobs.live_enrichment_loop(spark, inbox, output=str(output), final=True, stride=in_one_step)
+        loop(spark, inbox)
+    events = loop(spark, inbox, final=True, stride=timedelta(days=200))
 
     first_versions = run_sql(
         awkward_dir,
