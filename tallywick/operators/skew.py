@@ -71,20 +71,29 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def filter_by_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    *,
-    spread_by: str,
-    keep: bool = True,
-    max_broadcast: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """Keep, or else drop, the rows that match one of ``keys`` on all of its columns.
+class KeyFilter:
+    """Keeps or drops the rows that match one of ``keys`` on all of its columns.
 
-    The keys are counted first, so they should be cheap to read. Few are broadcast; many are joined
+    The keys are counted once, so they should be cheap to read. Few are broadcast; many are joined
     with the busy ones salted.
     """
-    how = "left_semi" if keep else "left_anti"
-    if keys.count() <= max_broadcast:
-        return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
-    return lookup_join(rows, keys, keys.columns, spread_by=spread_by, how=how).select(rows.columns)
+
+    def __init__(self, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
+        self.size = keys.count()
+        self._keys = keys
+        self._is_small = self.size <= max_broadcast
+
+    def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows that match a key."""
+        return self._join(rows, spread_by, "left_semi")
+
+    def drop(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows that match no key."""
+        return self._join(rows, spread_by, "left_anti")
+
+    def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
+        if self._is_small:
+            joined = rows.join(F.broadcast(self._keys), self._keys.columns, how)
+        else:
+            joined = lookup_join(rows, self._keys, self._keys.columns, spread_by=spread_by, how=how)
+        return joined.select(rows.columns)

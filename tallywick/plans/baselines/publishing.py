@@ -13,7 +13,7 @@ from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.functions.dates import month_key, time_literal
 from tallywick.functions.expressions import no_rows
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import filter_by_keys
+from tallywick.operators.skew import KeyFilter
 from tallywick.operators.upsert import upsert
 from tallywick.plans.baselines.records import (
     MESSAGE_KEY,
@@ -77,12 +77,12 @@ class BaselinePublisher:
         self._cold_start = cold_start
 
     def messages(
-        self, as_of: date, computed_at: datetime, customers: DataFrame | None = None
+        self, as_of: date, computed_at: datetime, customers: KeyFilter | None = None
     ) -> DataFrame:
         """``baseline_messages`` of the given customers, or of all."""
         rollups = [self._warehouse.partials(store) for store in ROLLUPS]
         if customers is not None:
-            rollups = [filter_by_keys(rows, customers, spread_by="day, amount_sum_cents") for rows in rollups]
+            rollups = [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in rollups]
         return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
 
     def publish(
@@ -90,7 +90,7 @@ class BaselinePublisher:
         as_of: date,
         computed_at: datetime,
         batch: Batch | None = None,
-        customers: DataFrame | None = None,
+        customers: KeyFilter | None = None,
     ) -> RefreshCounts:
         """Publish the sound records of the given customers, or of all, once per ``batch``."""
         targets = [self.log, *([self._cache.table] if self._cache else [])]
@@ -113,10 +113,9 @@ class BaselinePublisher:
     ) -> RefreshCounts:
         """Publish anew for the customers that ``changes`` names. Without any, nothing is written."""
         with temporary_folder(self._warehouse.spark) as scratch:
-            customers = materialize(changes.select("customer_id").distinct(), scratch)
-            changed = customers.count()
-            log.info("%d customers changed", changed)
-            return self.publish(as_of, computed_at, batch, customers) if changed else RefreshCounts()
+            changed = KeyFilter(materialize(changes.select("customer_id").distinct(), scratch))
+            log.info("%d customers changed", changed.size)
+            return self.publish(as_of, computed_at, batch, changed) if changed.size else RefreshCounts()
 
 
 def recently_ingested(ledger: DataFrame, now: datetime, minutes: int) -> DataFrame:

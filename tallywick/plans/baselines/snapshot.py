@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import cached_property, partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallywick.config import COLD_START_TRANSACTIONS
 from tallywick.operators.parallel import concurrently
+from tallywick.operators.skew import KeyFilter
 from tallywick.plans.baselines.counterparts import profile_counterparts
 from tallywick.plans.baselines.windows import breakdown_windows, window_stats
 from tallywick.plans.facts import on_days, with_counterpart
@@ -74,37 +75,31 @@ class Snapshot:
         return profile_counterparts(self._counterpart_daily, self.as_of)
 
 
-class StoredBaselines:
-    """Baselines that are kept as tables, so that a long-running job computes them only once."""
+class BaselineTables(NamedTuple):
+    """Baselines whose three parts are at hand."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._tables = {
-            part: keyed_table(spark, f"{folder}/baseline_{part}", "customer_id")
-            for part in ("customers", "breakdown", "profiles")
-        }
+    customers: DataFrame
+    breakdown: DataFrame
+    profiles: DataFrame
 
-    def store_once(self, baselines: Baselines) -> None:
-        """Write the parts that an earlier run has not written."""
-        missing = {part: table for part, table in self._tables.items() if not table.exists()}
-        writes = (partial(table.append, getattr(baselines, part)) for part, table in missing.items())
-        concurrently(self._spark, writes)
 
-    @property
-    def customers(self) -> DataFrame:
-        """Window figures, one row per customer."""
-        return self._read("customers")
+def stored_once(baselines: Baselines, folder: str) -> BaselineTables:
+    """Baselines as tables in a job's folder, so that a restart need not compute them again."""
+    spark = baselines.customers.sparkSession
 
-    @property
-    def breakdown(self) -> DataFrame:
-        """Category and channel figures, one row per customer, dimension and entry."""
-        return self._read("breakdown")
+    def stored(part: str) -> DataFrame:
+        table = keyed_table(spark, f"{folder}/baseline_{part}", "customer_id")
+        if not table.exists():
+            table.append(getattr(baselines, part))
+        return table.read().drop(table.layout.column)
 
-    @property
-    def profiles(self) -> DataFrame:
-        """Counterpart profiles, one row per customer and counterpart."""
-        return self._read("profiles")
+    return BaselineTables(*concurrently(spark, (partial(stored, part) for part in BaselineTables._fields)))
 
-    def _read(self, part: str) -> DataFrame:
-        table = self._tables[part]
-        return table.read().drop(table.layout.column)
+
+def restricted_to(baselines: Baselines, customers: KeyFilter) -> BaselineTables:
+    """The baselines of some customers, so that a few events do not shuffle those of everyone."""
+    return BaselineTables(
+        customers.keep(baselines.customers, spread_by="customer_id"),
+        customers.keep(baselines.breakdown, spread_by="entry"),
+        customers.keep(baselines.profiles, spread_by="counterpart"),
+    )

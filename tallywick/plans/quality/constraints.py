@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, one_of, record, text, union_all
 from tallywick.functions.formats import from_text, is_numeric, is_well_spelt, to_message_json
-from tallywick.operators.skew import filter_by_keys
+from tallywick.operators.skew import KeyFilter
 from tallywick.schemas import Field, SourceTable
 from tallywick.sources.scratch import materialize
 
@@ -88,7 +88,7 @@ def orphans(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
         if table.name in parents
     )
     missing = materialize(given.select(keys.columns).distinct().join(keys, keys.columns, "left_anti"))
-    return filter_by_keys(given, missing, spread_by="child_key").distinct()
+    return KeyFilter(missing).keep(given, spread_by="child_key").distinct()
 
 
 def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -109,6 +109,6 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
     values = union_all(keyed(name, *checked) for name, checked in tables.items()).dropna(subset="key_value")
     repeated = materialize(values.groupBy(*identity).count().where("count > 1").drop("count"))
     content = f"coalesce({', '.join(map(to_message_json, tables))})"
-    contents = derive(filter_by_keys(values, repeated, spread_by=content), content=content)
+    contents = derive(KeyFilter(repeated).keep(values, spread_by=content), content=content)
     variants = contents.groupBy(*identity, "content").count()
     return variants.groupBy(*identity).agg(*named(row_count="sum(count)", variant_count="count(*)"))

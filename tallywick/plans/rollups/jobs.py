@@ -63,7 +63,7 @@ def compact_counterpart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Here ``data_dir`` is the output folder of the job that feeds the rollup.
     """
     warehouse = Warehouse(spark, data_dir, [COUNTERPART_DAILY])
-    warehouse.compact(min_writes=1)
+    warehouse.consolidate()
     return present(
         metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY)),
         f"customer_id string, counterpart_token string, day date, partial_count int, {MOMENT_COLUMNS}, "

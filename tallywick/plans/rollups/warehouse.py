@@ -80,7 +80,7 @@ class Warehouse:
     """Some or all of the stores, as month-partitioned tables under one folder.
 
     New facts are appended as partial rows, so a write costs as much as its batch however far back
-    the facts are dated. Readers merge the partial rows, and ``compact`` does so for good.
+    the facts are dated. Readers merge the partial rows, and ``consolidate`` does so for good.
     """
 
     def __init__(
@@ -113,9 +113,13 @@ class Warehouse:
         reload = Batch(EXPORT.writer, time.time_ns())
         self._each(lambda store, table: table.replace(store.build(facts), batch=reload))
 
-    def compact(self, min_writes: int = 2) -> None:
-        """Merge the partial rows of the months that consist of at least ``min_writes`` writes."""
-        self._each(lambda store, table: table.compact(store.merge, min_writes))
+    def compact(self, fan_in: int) -> None:
+        """Merge the partial rows of recent batches once ``fan_in`` of them have gathered."""
+        self._each(lambda store, table: table.compact(fan_in, store.merge))
+
+    def consolidate(self) -> None:
+        """Rewrite every table with one row per key."""
+        self._each(lambda store, table: table.overwrite(store.merge(table.read())))
 
     def sweep(self, now: datetime) -> None:
         """Remove the rows that have expired by ``now``.

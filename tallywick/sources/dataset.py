@@ -12,8 +12,9 @@ from tallywick.schemas import FEED_TABLES, SourceTable
 from tallywick.sources import jdbc, kafka
 from tallywick.sources.folder import Folder
 
-# Upper limit on the input files of one micro-batch. Unset, a batch takes all that has arrived.
+# Upper limit on the input files of one micro-batch. Unset, a batch is limited by its bytes.
 FILES_PER_BATCH_SETTING = "spark.tallywick.stream.maxFilesPerTrigger"
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_PER_TASK = 256 << 10
@@ -29,11 +30,6 @@ class Dataset:
     spark: SparkSession
     location: str
 
-    @property
-    def limits_batches(self) -> bool:
-        """Whether input that has already arrived may be spread over several micro-batches."""
-        return self.spark.conf.get(FILES_PER_BATCH_SETTING, None) is not None
-
     def read(self, table: SourceTable, spread_by: Sequence[str] = ()) -> DataFrame:
         """The table under its declared schema.
 
@@ -51,13 +47,28 @@ class Dataset:
         if topics := kafka.topics_of(self.spark, table):
             return kafka.stream_messages(self.spark, topics)
         reader = self.spark.readStream.schema(table.ddl)
-        if self.limits_batches:
-            reader = reader.option("maxFilesPerTrigger", self.spark.conf.get(FILES_PER_BATCH_SETTING))
+        if files := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
+            reader = reader.option("maxFilesPerTrigger", files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * self._cores)
         # The file source refuses the path of a single file, but accepts a glob that matches one.
         return self._spread_if_small(reader.parquet(f"{self.location}/{{{table.name}.parquet}}"), table, ())
 
+    def fits_one_batch(self, *tables: SourceTable) -> bool:
+        """Whether streams of these tables deliver all their present files in one micro-batch."""
+        if self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
+            return False
+        return all(self._size(table) < _BATCH_BYTES_PER_CORE * self._cores for table in tables)
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _size(self, table: SourceTable) -> int:
+        return Folder(self.spark, self.location).size(f"{table.name}.parquet")
+
     def _spread_if_small(self, rows: DataFrame, table: SourceTable, keys: Sequence[str]) -> DataFrame:
         keys = [table.key] if table in FEED_TABLES else keys
-        size = Folder(self.spark, self.location).size(f"{table.name}.parquet") if keys else 0
-        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        size = self._size(table) if keys else 0
+        tasks = min(size // _BYTES_PER_TASK, self._cores)
         return rows.repartition(tasks, *map(F.expr, keys)) if tasks > 1 and size < _ROW_GROUP_BYTES else rows

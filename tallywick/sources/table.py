@@ -5,7 +5,7 @@ midway loses data. Here every write goes to a new folder, and one small commit f
 folders that make up the table::
 
     ledger/_commits/0000000007.json
-    ledger/write=3f9c/month=202506/part-00000.parquet
+    ledger/write=0-3f9c/month=202506/part-00000.parquet
 
 A table has one writer at a time.
 """
@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from tallywick.sources.folder import Folder
 # A few older commit files stay, so that a reader never finds the one it has just listed gone.
 _KEPT_COMMITS = 8
 
+# The name of each write, with its partitions.
+_Writes = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,7 +57,7 @@ class _Commit:
     version: int = 0
     schema: dict[str, Any] | None = None
     partitioning: str | None = None
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    writes: _Writes = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -99,17 +103,9 @@ class Table:
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [
-            f"{self.path}/{self._name(write, part)}"
-            for write, parts in commit.writes.items()
-            for part in parts
-            if partitions is None or part in partitions
-        ]
-        schema = StructType.fromJson(commit.schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self._options)
-        return reader.load(folders, self.layout.file_format, schema).selectExpr(*schema.names)
+        if partitions is None:
+            return self._read(commit, commit.writes)
+        return self._read(commit, _parts_where(commit.writes, lambda part: part in partitions))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None
@@ -131,34 +127,33 @@ class Table:
         if batch and self.has(batch):
             return
         base = self._latest()
-        write = uuid.uuid4().hex
-        rows = derive(rows, **{self.layout.column: base.partitioning})
-        written = self._write(rows, write)
-        dropped = set(written if partitions is None else partitions)
-        writes = {old: [p for p in parts if p not in dropped] for old, parts in base.writes.items()}
-        commit = _Commit(
-            version=base.version + 1,
-            schema=rows.schema.jsonValue(),
-            partitioning=base.partitioning,
-            writes={name: parts for name, parts in {**writes, write: written}.items() if parts},
+        written = self._write(base, rows, tier=0)
+        dropped = set(*written.values()) if partitions is None else partitions
+        kept = _parts_where(base.writes, lambda part: part not in dropped)
+        self._commit(
+            base,
+            writes=kept | written,
+            schema=self._partitioned(base, rows).schema.jsonValue(),
             batches=base.batches | ({batch.writer: batch.number} if batch else {}),
             progress={**base.progress, **(progress or {})},
         )
-        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-        self._created.add(_commit_name(commit.version))
-        self._remove_own([_commit_name(commit.version - _KEPT_COMMITS)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self.replace(rows, self.partitions())
 
-    def compact(
-        self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, min_writes: int = 2
-    ) -> None:
-        """Rewrite, through ``merge``, the partitions that consist of ``min_writes`` or more."""
-        crowded = [part for part, writes in self.partitions().items() if writes >= min_writes]
-        if crowded:
-            self.replace(merge(self.read(crowded)), crowded)
+    def compact(self, fan_in: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once ``fan_in`` writes of one tier have gathered, ``merge`` them into one of the next tier.
+
+        A stream can call this after every batch: the number of folders stays small, and a row is
+        rewritten only a logarithmic number of times.
+        """
+        base = self._latest()
+        tier, count = max(Counter(map(_tier, base.writes)).items(), key=itemgetter(1), default=(0, 0))
+        if count >= fan_in:
+            gathered = {write: parts for write, parts in base.writes.items() if _tier(write) == tier}
+            kept = {write: parts for write, parts in base.writes.items() if write not in gathered}
+            self._commit(base, writes=kept | self._write(base, merge(self._read(base, gathered)), tier + 1))
             self.purge()
 
     def obsolete(self) -> list[str]:
@@ -189,17 +184,36 @@ class Table:
         self._created -= own
         return [name for name in names if name not in own]
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        column, folder = self.layout.column, f"write={write}"
+    def _read(self, commit: _Commit, writes: _Writes) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        folders = [f"{self.path}/{self._name(write, part)}" for write in writes for part in writes[write]]
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self._options)
+        return reader.load(folders, self.layout.file_format, schema).selectExpr(*schema.names)
+
+    def _partitioned(self, base: _Commit, rows: DataFrame) -> DataFrame:
+        return derive(rows, **{self.layout.column: base.partitioning})
+
+    def _write(self, base: _Commit, rows: DataFrame, tier: int) -> _Writes:
+        write = f"{tier}-{uuid.uuid4().hex}"
+        rows, column, folder = self._partitioned(base, rows), self.layout.column, f"write={write}"
         if self.layout.file_format == "parquet":
             # Rebalancing packs small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.sort_by)
         self._created.add(folder)
         writer = rows.write.partitionBy(column).options(**self._options)
         writer.save(f"{self.path}/{folder}", self.layout.file_format)
-        written = [name.partition("=")[2] for name in self._folder.names(folder)]
-        self._created.update(self._name(write, part) for part in written)
-        return written
+        parts = [name.partition("=")[2] for name in self._folder.names(folder)]
+        self._created.update(self._name(write, part) for part in parts)
+        return {write: parts} if parts else {}
+
+    def _commit(self, base: _Commit, **changes: Any) -> None:
+        version = base.version + 1
+        content = json.dumps(asdict(base) | changes | {"version": version})
+        self._folder.create_text(_commit_name(version), content)
+        self._created.add(_commit_name(version))
+        self._remove_own([_commit_name(version - _KEPT_COMMITS)])
 
     def _name(self, write: str, partition: str) -> str:
         return f"write={write}/{self.layout.column}={partition}"
@@ -217,5 +231,14 @@ def keyed_table(spark: SparkSession, path: str, key: str) -> Table:
     return Table(spark, path, Layout("bucket", bucket, [key]))
 
 
+def _parts_where(writes: _Writes, is_wanted: Callable[[str], bool]) -> _Writes:
+    chosen = {write: list(filter(is_wanted, parts)) for write, parts in writes.items()}
+    return {write: parts for write, parts in chosen.items() if parts}
+
+
+def _tier(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"

@@ -35,7 +35,7 @@ class ChangeLog:
             if self.table.exists():
                 changes = changes.join(self._committed_around(changes), _KEY, "left_anti")
             self.table.append(changes, batch)
-        self.table.compact(min_writes=COMPACT_AFTER_WRITES)
+        self.table.compact(COMPACT_AFTER_WRITES)
 
     def read(self) -> DataFrame:
         """Every change received so far, deletes included."""

@@ -17,7 +17,7 @@ from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import filter_by_keys
+from tallywick.operators.skew import KeyFilter
 from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
 from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
 from tallywick.sources.table import Batch, Layout, Table
@@ -85,9 +85,9 @@ class EventStore:
                 events = events.unionByName(self.unseen(activity.where(is_recent).distinct(), active_months))
                 writes.append(lambda: self._landmarks.append(_landmarks(activity), batch))
             concurrently(self._spark, [*writes, lambda: self._events.append(events, batch, progress)])
-        self._events.compact(min_writes=COMPACT_AFTER_WRITES)
-        self._changes.compact(min_writes=COMPACT_AFTER_WRITES)
-        self._landmarks.compact(_landmarks, COMPACT_AFTER_WRITES)
+        self._events.compact(COMPACT_AFTER_WRITES)
+        self._changes.compact(COMPACT_AFTER_WRITES)
+        self._landmarks.compact(COMPACT_AFTER_WRITES, _landmarks)
 
     def unseen(self, events: DataFrame, months: Collection[str] | None = None) -> DataFrame:
         """The events that are not stored yet in the given months, or in any."""
@@ -129,12 +129,12 @@ class EventStore:
             start = since if earliest is None else dates.from_micros(earliest)
             output.append(score(due.drop("month", "arrival"), start), progress=position)
 
-    def history(self, customers: DataFrame, since: datetime) -> DataFrame:
+    def history(self, customers: KeyFilter, since: datetime) -> DataFrame:
         """These customers' events from the month of ``since`` on, and their earlier landmarks."""
         first = dates.day_of(since).replace(day=1)
         older = on_days(self._landmarks.read().drop("year"), last=first - dates.ONE_DAY)
         recent = on_days(self._events.read(), first).drop("month", "arrival")
-        return filter_by_keys(union_all([recent, older]), customers, spread_by="event_id")
+        return customers.keep(union_all([recent, older]), spread_by="event_id")
 
     def changes(self) -> DataFrame:
         """All ``scored_changes`` received so far."""

@@ -26,7 +26,7 @@ from tallywick.plans.baselines.publishing import (
     recently_ingested,
 )
 from tallywick.plans.baselines.records import MESSAGE_SCHEMA, PublishedBaselines, newest_messages
-from tallywick.plans.baselines.snapshot import StoredBaselines
+from tallywick.plans.baselines.snapshot import stored_once
 from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, masked_messages
 from tallywick.plans.changes.decode import decode_messages
 from tallywick.plans.facts import app_activity, as_events, on_days, read_facts, transaction_facts
@@ -316,7 +316,7 @@ def stream_interval_join(
     correlation = Correlation(spark, working_folder(spark, output), tolerance, lateness)
     final = final or not output
     # The closing mark must not overtake any input, so it joins the first run only if that is one batch.
-    if every or not final or data.limits_batches:
+    if every or not final or not data.fits_one_batch(TRANSACTIONS, APP_EVENTS):
         correlation.run(*streams, every)
     if final:
         correlation.mark_complete(END_OF_TIME)
@@ -367,8 +367,7 @@ def stream_enriched_events(
     """Enrich live events with the cards, loans, CRM profile and customer as they stood at the time."""
     data, folder = Dataset(spark, data_dir), working_folder(spark, output)
     key = resolve_masking_key(spark, scoring.masking_key)
-    baselines = StoredBaselines(spark, folder)
-    baselines.store_once(scoring.baselines(read_facts(spark, data_dir, key)))
+    baselines = stored_once(scoring.baselines(read_facts(spark, data_dir, key)), folder)
     entities = {table: data.read(table) for table in SCORED_COLUMNS}
     facts = transaction_facts(data.stream(TRANSACTIONS), key)
     events = as_events(facts, app_activity(data.stream(APP_EVENTS)))

@@ -80,7 +80,7 @@ class LiveProfiles:
             # Last, because a repeat of this batch must start from the same totals.
             upsert(self._profiles, derive(profiles, batch=f"{batch.number}L"), CUSTOMER, "batch", batch)
         self._profiles.purge()
-        self._recent.compact(lambda rows: _still_needed(rows, self._profiles.read()), COMPACT_AFTER_WRITES)
+        self._recent.compact(COMPACT_AFTER_WRITES, lambda rows: _still_needed(rows, self._profiles.read()))
 
     def current(self) -> DataFrame:
         """The present profile of every customer who has had an event."""

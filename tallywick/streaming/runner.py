@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywick.sources.table import Batch
 
-# A partition that has grown by this many micro-batches is rewritten as one.
+# The writes of this many micro-batches are merged into one.
 COMPACT_AFTER_WRITES = 32
 
 BatchStep = Callable[[DataFrame, Batch], None]

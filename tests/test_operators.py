@@ -15,7 +15,7 @@ from tallywick.functions.expressions import derive
 from tallywick.operators.components import both_directions, connected_components
 from tallywick.operators.interval_join import interval_join
 from tallywick.operators.ranking import latest_per_key
-from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, filter_by_keys, lookup_join
+from tallywick.operators.skew import NO_BUSY_KEYS, KeyFilter, busy_keys, lookup_join
 from tallywick.operators.versions import with_next_version
 from tallywick.operators.windows import asof_join, running, trailing_sums
 
@@ -102,7 +102,8 @@ def test_salting_does_not_change_a_join(spark, how):
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_few_and_many_keys_filter_alike(spark, keep, max_broadcast):
     rows, keys = points(9), spark.sql("SELECT explode(array('hot', 'none')) AS key")
-    result = filter_by_keys(frame(spark, rows), keys, spread_by="id", keep=keep, max_broadcast=max_broadcast)
+    chosen = KeyFilter(keys, max_broadcast)
+    result = (chosen.keep if keep else chosen.drop)(frame(spark, rows), spread_by="id")
     kept = sorted(row.id for row in result.select("id").collect())
     assert kept == [row.id for row in rows if (row.key == "hot") == keep]
 

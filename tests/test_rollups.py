@@ -34,8 +34,8 @@ def test_any_split_into_batches_merges_to_the_same_rollups(spark, awkward_dir, t
     warehouse.add(batches[0], Batch("split", 0))
     warehouse.add(batches[1], Batch("split", 1))
     with crash_before_commit("counterpart_daily"):
-        warehouse.compact()
-    warehouse.compact()
+        warehouse.consolidate()
+    warehouse.compact(fan_in=2)
     warehouse.add(batches[2], Batch("split", 2))
     for store in ROLLUPS:
         assert comparable(warehouse.merged(store)) == comparable(store.build(facts))

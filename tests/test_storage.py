@@ -61,13 +61,16 @@ def test_a_crash_leaves_the_table_as_it_was(spark, table):
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_compaction_merges_only_crowded_partitions(spark, table):
-    table.append(spark.range(8, 12))
-    table.append(spark.range(8, 10))
-    untouched = {path for path in data_files(Path(table.path)) if "tens=1" in str(path)}
-    table.compact(lambda rows: rows.distinct())
-    assert ids(table.read()) == [8, 9, 10, 11]
-    assert len(data_files(Path(table.path)) - untouched) == 1
+def test_compaction_leaves_merged_writes_alone_until_enough_have_gathered(spark, table):
+    snapshots = []
+    for number in range(9):
+        table.append(spark.range(number // 2, number // 2 + 1))
+        for _ in range(2):
+            table.compact(3, lambda rows: rows.distinct())
+        snapshots.append(data_files(Path(table.path)))
+    assert [len(files) for files in snapshots] == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert snapshots[2] < snapshots[7]
+    assert ids(table.read()) == [0, 1, 2, 3, 4]
 
 
 def test_purge_deletes_only_what_the_same_run_wrote(spark, table):
