@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,9 @@ SWEEP_TIME = datetime(2025, 7, 10, 12, tzinfo=UTC)
 LAST_MESSAGE_DAY = date(2025, 9, 30)
 REFRESH_TIME = datetime(2025, 10, 1, tzinfo=UTC)
 
+# Where the bank is, which decides what "today" means for a job that runs by the clock.
+BANK_TIME_ZONE = ZoneInfo("Europe/Rome")
+
 LEDGER_RETENTION_DAYS = 14
 ROLLUP_RETENTION_MONTHS = 15
 PROFILE_MONTHS = 12

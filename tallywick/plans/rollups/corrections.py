@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.plans.changes.merge import overlay
 from tallywick.plans.rollups.metrics import DAILY_KEY, daily_rollup
+from tallywick.plans.rollups.warehouse import DAILY, Warehouse
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Table
 
 
 def surviving_facts(exported: DataFrame, changes: DataFrame) -> DataFrame:
@@ -16,20 +16,20 @@ def surviving_facts(exported: DataFrame, changes: DataFrame) -> DataFrame:
     return overlay(derive(exported, op="'r'"), changes, "transaction_id", "lsn").where("op != 'd'")
 
 
-def repair_daily(daily: Table, exported: DataFrame, changes: DataFrame) -> None:
+def repair_daily(warehouse: Warehouse, exported: DataFrame, changes: DataFrame) -> None:
     """Rebuild from the surviving facts every customer-day that a change touches.
 
     ``changes`` are all masked changes since the export. Extremes and sketches cannot be subtracted,
     so a day is recomputed whole; one that is left empty disappears.
     """
-    keys = list(DAILY_KEY)
+    daily, keys = warehouse.tables[DAILY], list(DAILY_KEY)
     corrected = exported.join(changes.select("transaction_id").distinct(), "transaction_id", "left_semi")
     versions = union_all([corrected, changes.where("op != 'd'")])
     with temporary_folder(daily.spark) as scratch:
         touched = materialize(versions.select(keys).distinct(), scratch)
         if months := daily.partitions_of(touched):
             rebuilt = daily_rollup(surviving_facts(exported, changes).join(touched, keys, "left_semi"))
-            kept = daily.read(months).drop("month").join(touched, keys, "left_anti")
+            kept = warehouse.merged(DAILY, months).join(touched, keys, "left_anti")
             daily.replace(rebuilt.unionByName(kept), months)
 
 

@@ -122,7 +122,7 @@ def corrected_daily_metrics(
     exported = read_facts(spark, data_dir, key)
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
     warehouse.add(exported, EXPORT)
-    repair_daily(warehouse.tables[DAILY], exported, _masked_changes(spark, data_dir, key))
+    repair_daily(warehouse, exported, _masked_changes(spark, data_dir, key))
     return present(
         warehouse.merged(DAILY),
         f"customer_id string, day date, {AMOUNT_COLUMNS}, income decimal(20,2)",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -94,15 +94,16 @@ class Warehouse:
         """The stored rows, of which several may share a key."""
         return self.tables[store].read()
 
-    def merged(self, store: Store) -> DataFrame:
-        """The store with one row per key. Months that were written at once need no shuffle."""
+    def merged(self, store: Store, months: Collection[str] | None = None) -> DataFrame:
+        """All or some months with one row per key.
+
+        No single write holds a key twice, so a month that consists of one write needs no shuffle.
+        """
         table = self.tables[store]
-        writes = table.partitions()
+        writes = {month: n for month, n in table.partitions().items() if months is None or month in months}
         layered = {month for month, count in writes.items() if count > 1}
-        if not layered:
-            return table.read().drop("month")
         rest = table.read(writes.keys() - layered).drop("month")
-        return store.merge(table.read(layered).drop("month")).unionByName(rest)
+        return store.merge(table.read(layered).drop("month")).unionByName(rest) if layered else rest
 
     def add(self, facts: DataFrame, batch: Batch) -> None:
         """Append masked facts to every table that does not hold this batch yet."""
@@ -127,20 +128,19 @@ class Warehouse:
         Wholly expired months are dropped unread, the month of the cut-off is rewritten if it has an
         expired row, and later months are not touched.
         """
-        self._each(partial(_sweep, now=now))
+        self._each(partial(self._sweep, now=now))
 
     def _each(self, action: Callable[[Store, Table], None]) -> None:
         concurrently(self.spark, (partial(action, *entry) for entry in self.tables.items()))
 
-
-def _sweep(store: Store, table: Table, now: datetime) -> None:
-    first_day, is_live = store.live_rows(now)
-    boundary = dates.month_number(first_day)
-    expired = {month for month in table.partitions() if int(month) < boundary}
-    mixed = {str(boundary)}
-    if table.read(mixed).where(f"NOT {is_live}").isEmpty():
-        mixed.clear()
-    if expired or mixed:
-        table.replace(table.read(mixed).where(is_live), expired | mixed)
-    for path in table.purge():
-        log.warning("%s is obsolete and may hold expired rows; have it deleted", path)
+    def _sweep(self, store: Store, table: Table, now: datetime) -> None:
+        first_day, is_live = store.live_rows(now)
+        boundary = dates.month_number(first_day)
+        expired = {month for month in table.partitions() if int(month) < boundary}
+        mixed = {str(boundary)}
+        if table.read(mixed).where(f"NOT {is_live}").isEmpty():
+            mixed.clear()
+        if expired or mixed:
+            table.replace(self.merged(store, mixed).where(is_live), expired | mixed)
+        for path in table.purge():
+            log.warning("%s is obsolete and may hold expired rows; have it deleted", path)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.config import EXPORT_DAY, LAST_MESSAGE_DAY, REFRESH_MINUTES, REFRESH_TIME, resolve_masking_key
+from tallywick import config
+from tallywick.config import resolve_masking_key
 from tallywick.functions.dates import END_OF_TIME, ONE_DAY, day_of, midnight, to_micros, utc_day
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present
@@ -221,23 +222,23 @@ def stream_baseline_refresh(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    as_of: date | None = LAST_MESSAGE_DAY,
+    as_of: date | None = config.LAST_MESSAGE_DAY,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Load the export, then republish the baselines of the customers of each micro-batch.
 
     The changed customers come from the batch itself, so a late or slow refresh misses nobody.
-    Without ``as_of`` each refresh is as of its own day. Returns the main figures of each customer's
+    Without ``as_of`` each refresh is as of the bank's today. Returns the main figures of each customer's
     newest record.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
     warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
     publisher = BaselinePublisher(warehouse)
-    started = datetime.now(UTC)
+    started = datetime.now(config.BANK_TIME_ZONE)
     publisher.publish(as_of or started.date(), started, EXPORT)
 
     def refresh(facts: DataFrame, batch: Batch) -> None:
-        now = datetime.now(UTC)
+        now = datetime.now(config.BANK_TIME_ZONE)
         publisher.refresh(facts, as_of or now.date(), now, batch)
 
     _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh)
@@ -256,9 +257,9 @@ def incremental_baseline(
     data_dir: str,
     *,
     output: str | None = None,
-    now: datetime = REFRESH_TIME,
-    lookback_minutes: int = REFRESH_MINUTES,
-    export_day: date = EXPORT_DAY,
+    now: datetime = config.REFRESH_TIME,
+    lookback_minutes: int = config.REFRESH_MINUTES,
+    export_day: date = config.EXPORT_DAY,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Run one scheduled refresh: republish and upsert only the customers with new transactions.

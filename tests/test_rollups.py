@@ -8,11 +8,15 @@ import pytest
 
 from tallywick.config import DEMO_MASKING_KEY, SWEEP_TIME
 from tallywick.functions.expressions import derive
+from tallywick.plans.changes.decode import change_facts
 from tallywick.plans.facts import read_facts
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.plans.reports.jobs import rollup_summary, spend_percentiles
 from tallywick.plans.rollups import jobs
+from tallywick.plans.rollups.corrections import repair_daily
 from tallywick.plans.rollups.warehouse import DAILY, EXPORT, LEDGER, ROLLUPS, Warehouse
+from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
+from tallywick.sources.dataset import Dataset
 from tallywick.sources.table import Batch
 from tests.support.bank import Bank, at
 from tests.support.failures import crash_before_commit
@@ -69,6 +73,23 @@ def test_a_sweep_removes_exactly_the_expired_rows_from_storage(spark, tmp_path):
     assert str(warehouse.merged(DAILY).selectExpr("min(day)").first()[0]) == "2024-04-11"
 
 
+@pytest.mark.parametrize("upkeep", ["sweep", "repair"])
+def test_upkeep_of_a_month_does_not_leave_partial_rows_unmerged(spark, tmp_path, upkeep):
+    bank = Bank()
+    gone = bank.pay("someone", at("2024-04-01"), -1)
+    bank.pay("someone", at("2024-04-20"), -1)
+    bank.change(TRANSACTIONS, "d", gone, 1, at("2025-07-01"))
+    data_dir = bank.write(tmp_path)
+    facts, warehouse = read_facts(spark, data_dir), Warehouse(spark, f"{tmp_path}/out", [DAILY])
+    for number in range(2):
+        warehouse.add(facts, Batch("twice", number))
+    if upkeep == "sweep":
+        warehouse.sweep(SWEEP_TIME)
+    else:
+        repair_daily(warehouse, facts, change_facts(Dataset(spark, data_dir).read(TXN_MESSAGES)))
+    assert [(row.day.day, row.txn_count) for row in warehouse.merged(DAILY).collect()] == [(20, 2)]
+
+
 def test_sketches_estimate_distinct_counterparts(spark, samples):
     exact = run_sql(
         samples / "sf0.1",
