@@ -39,6 +39,27 @@ def feature_use(activity: DataFrame, busy: str | None = None) -> DataFrame:
     return derive(totals, narrowing="essential_count > 0 AND other_count = 0")
 
 
+def landmarks(activity: DataFrame, period: str = "0") -> DataFrame:
+    """At most three rows per customer and ``period`` that stand in for its events afterwards.
+
+    They mark the first essential use, the first other use and the last opened push. Later events get
+    the same ``narrowing`` and ``last_opened_at`` from these as from the full history.
+    """
+
+    def mark(fold: str, condition: str, category: str, is_opened: str = "false") -> str:
+        time = f"{fold}(event_time) FILTER (WHERE {condition})"
+        return record(event_time=time, feature_category=category, is_push_opened=is_opened)
+
+    marks = (
+        mark("min", IS_ESSENTIAL, "'essential'"),
+        mark("min", IS_OTHER_FEATURE, "'other'"),
+        mark("max", "is_push_opened", "NULL", is_opened="true"),
+    )
+    periods = derive(activity, period=period).groupBy(*CUSTOMER, "period")
+    listed = periods.agg(*named(marks=f"array({', '.join(marks)})"))
+    return listed.selectExpr(*CUSTOMER, "inline(marks)").where("event_time IS NOT NULL")
+
+
 def product_interest(facts: DataFrame, activity: DataFrame, busy: str | None = None) -> DataFrame:
     """Each event with the customer's ``mortgage_signals`` and ``investment_signals`` of 30 days.
 

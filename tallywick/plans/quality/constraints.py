@@ -64,28 +64,22 @@ def typed_from_text(rows: DataFrame, table: SourceTable) -> DataFrame:
     return derive(rows, **typed)
 
 
-def orphans(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
+def orphans(children: Mapping[SourceTable, DataFrame], parents: Mapping[SourceTable, DataFrame]) -> DataFrame:
     """One row per child row and column whose non-null value is no key of its parent table.
 
     Only the distinct values are compared with the parents; child rows then meet just the missing ones.
     """
-    pointers = {table: [field for field in table.fields if field.parent] for table in tables}
-    parents = {field.parent for fields in pointers.values() for field in fields}
 
-    def links(table: SourceTable) -> DataFrame:
-        listed = ", ".join(
-            record(column_name=text(field.name), missing_value=field.name)
-            for field in pointers[table]
-        )
-        return tables[table].selectExpr(
-            f"'{table.name}' AS child_table", f"{table.key} AS child_key", f"inline(array({listed}))"
-        )
+    def links(table: SourceTable, rows: DataFrame) -> DataFrame:
+        pointers = (field.name for field in table.fields if field.parent)
+        listed = ", ".join(record(column_name=text(name), missing_value=name) for name in pointers)
+        owner = (f"'{table.name}' AS child_table", f"{table.key} AS child_key")
+        return rows.selectExpr(*owner, f"inline(array({listed}))").where("missing_value IS NOT NULL")
 
-    given = union_all(links(table) for table in tables if pointers[table]).where("missing_value IS NOT NULL")
+    given = union_all(links(table, rows) for table, rows in children.items())
     keys = union_all(
         rows.select(*named(column_name=text(table.key), missing_value=table.key))
-        for table, rows in tables.items()
-        if table.name in parents
+        for table, rows in parents.items()
     )
     missing = materialize(given.select(keys.columns).distinct().join(keys, keys.columns, "left_anti"))
     return KeyFilter(missing).keep(given, spread_by="child_key").distinct()

@@ -11,15 +11,7 @@ from tallywick.functions.money import present
 from tallywick.plans.quality.constraints import domain_violations, orphans, repeated_keys
 from tallywick.plans.quality.erasure import erase
 from tallywick.plans.quality.uploads import UploadStore, upload_violations
-from tallywick.schemas import (
-    ACCOUNTS,
-    CARDS,
-    CUSTOMERS,
-    MARKET_DATA,
-    SOURCE_TABLES,
-    TRANSACTIONS,
-    TXN_UPLOADS,
-)
+from tallywick.schemas import CUSTOMERS, MARKET_DATA, PARENT_TABLES, SOURCE_TABLES, TRANSACTIONS, TXN_UPLOADS
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import working_folder
 from tallywick.sources.table import keyed_table
@@ -50,7 +42,8 @@ def check_source_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows whose customer, account or card is missing."""
     data = Dataset(spark, data_dir)
-    return orphans({table: data.read(table) for table in _CUSTOMER_TABLES})
+    children = {table: data.read(table) for table in _CUSTOMER_TABLES if table is not CUSTOMERS}
+    return orphans(children, {table: data.read(table) for table in PARENT_TABLES})
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +66,7 @@ def load_transaction_uploads(
     output adds no row twice.
     """
     data, store = Dataset(spark, data_dir), UploadStore(spark, working_folder(spark, output))
-    parents = {table: data.read(table) for table in (CUSTOMERS, ACCOUNTS, CARDS)}
+    parents = {table: data.read(table) for table in PARENT_TABLES}
     store.load(data.read(TXN_UPLOADS), parents, data.read(TRANSACTIONS))
     return present(
         store.outcomes(),

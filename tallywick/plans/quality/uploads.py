@@ -20,8 +20,6 @@ from tallywick.schemas import TRANSACTIONS, TXN_UPLOADS, SourceTable
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Layout, Table
 
-_POINTERS = tuple(field for field in TRANSACTIONS.fields if field.parent)
-
 
 def _rules() -> dict[str, str]:
     """A line may leave out its id and any value that has a default."""
@@ -68,9 +66,7 @@ def judge_uploads(
     earlier loads accepted; they keep their ids and stay accepted.
     """
     valid = lines.where("is_valid")
-    as_child = SourceTable(TXN_UPLOADS.name, TXN_UPLOADS.domain, (TXN_UPLOADS.fields[0], *_POINTERS))
-    keys_only = {SourceTable(t.name, t.domain, t.fields[:1]): rows for t, rows in parents.items()}
-    unattached = orphans({as_child: valid, **keys_only}).selectExpr("child_key AS upload_id")
+    unattached = orphans({TXN_UPLOADS: valid}, parents).selectExpr("child_key AS upload_id")
 
     claims = [derive(valid.join(unattached, "upload_id", "left_anti"), is_new="true")]
     if loaded is not None:

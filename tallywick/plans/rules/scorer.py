@@ -65,7 +65,7 @@ class Scorer:
     @cached_property
     def busy(self) -> str:
         """The customers whose rows are spread over many tasks."""
-        events = as_events(self._recent(self.facts), self.activity).select(*CUSTOMER)
+        events = self._recent(as_events(self.facts, self.activity)).select(*CUSTOMER)
         return busy_keys(union_all([events, *self.entities.owners()]), CUSTOMER)
 
     def staged(self, scratch: str) -> Scorer:
@@ -105,7 +105,9 @@ class Scorer:
 
     def app_use(self) -> DataFrame:
         """The app events to score, with the customer's feature use and last opened push."""
-        return self._scored(as_events(activity=engagement.feature_use(self.activity, self.busy)))
+        earlier = self.activity.where(f"event_time < {time_literal(self.since)}")
+        activity = union_all([self._scored(self.activity), engagement.landmarks(earlier)])
+        return self._scored(as_events(activity=engagement.feature_use(activity, self.busy)))
 
     def with_baseline(self, events: DataFrame) -> DataFrame:
         """Add the customer's window figures. A customer without a baseline is in cold start."""

@@ -11,7 +11,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``kind`` is a Spark SQL type or ``uuid``; ``default`` is a SQL expression."""
+    """One column. ``kind`` is a Spark SQL type or ``uuid``, and ``default`` a SQL expression.
+
+    ``parent`` names the table whose key, a column of the same name, this one points to.
+    """
 
     name: str
     kind: str = "string"
@@ -235,6 +238,7 @@ MARKET_DATA = SourceTable(
 )
 
 ENTITY_TABLES = (CUSTOMERS, ACCOUNTS, CARDS, LOANS, CRM_PROFILES)
+PARENT_TABLES = (CUSTOMERS, ACCOUNTS, CARDS)
 SOURCE_TABLES = (*ENTITY_TABLES, TRANSACTIONS, APP_EVENTS, MARKET_DATA)
 
 _MESSAGE_FIELDS = (
@@ -253,5 +257,8 @@ FEED_TABLES = {TXN_MESSAGES: (TRANSACTIONS,), ENTITY_CHANGES: ENTITY_TABLES}
 TXN_UPLOADS = SourceTable(
     "txn_uploads",
     "core",
-    (Field("upload_id", "bigint"), *(Field(name, nullable=True) for name in TRANSACTIONS.columns)),
+    (
+        Field("upload_id", "bigint"),
+        *(Field(field.name, nullable=True, parent=field.parent) for field in TRANSACTIONS.fields),
+    ),
 )

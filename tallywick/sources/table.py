@@ -99,7 +99,7 @@ class Table:
         return {row[0] for row in values.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows of all or some partitions. Later commits do not change the frame."""
+        """The committed rows of all or some partitions. The frame stays valid until the next purge."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")

@@ -19,7 +19,7 @@ from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import KeyFilter
 from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
-from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
+from tallywick.plans.features.engagement import landmarks
 from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming.runner import COMPACT_AFTER_WRITES
 
@@ -51,8 +51,9 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class EventStore:
-    """The durable state of an event-time job: the events from the month of ``horizon`` on, what
-    matters of older app events, and the entity changes.
+    """The durable state of an event-time job: events, entity changes and monthly app ``landmarks``.
+
+    Events before the month of ``horizon`` can reach no window and are not kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: datetime) -> None:
@@ -83,11 +84,11 @@ class EventStore:
             if set(ACTIVITY_COLUMNS) <= set(rows.columns):
                 active_months = {month for kind, month, _ in spans if kind == "app"}
                 events = events.unionByName(self.unseen(activity.where(is_recent).distinct(), active_months))
-                writes.append(lambda: self._landmarks.append(_landmarks(activity), batch))
+                writes.append(lambda: self._landmarks.append(_monthly_landmarks(activity), batch))
             concurrently(self._spark, [*writes, lambda: self._events.append(events, batch, progress)])
         self._events.compact(COMPACT_AFTER_WRITES)
         self._changes.compact(COMPACT_AFTER_WRITES)
-        self._landmarks.compact(COMPACT_AFTER_WRITES, _landmarks)
+        self._landmarks.compact(COMPACT_AFTER_WRITES, _monthly_landmarks)
 
     def unseen(self, events: DataFrame, months: Collection[str] | None = None) -> DataFrame:
         """The events that are not stored yet in the given months, or in any."""
@@ -141,18 +142,5 @@ class EventStore:
         return self._changes.read()
 
 
-def _landmarks(activity: DataFrame) -> DataFrame:
-    """The three app events per customer and month that can matter after the month has gone by.
-
-    Beyond the trailing windows the rules only ask whether a kind of feature was ever used and when
-    a push was last opened, so a release never has to read the older events themselves.
-    """
-    event = f"struct({', '.join(dict.fromkeys(['event_time', 'event_kind', *ACTIVITY_COLUMNS]))})"
-    picks = (
-        f"min({event}) FILTER (WHERE {IS_ESSENTIAL})",
-        f"min({event}) FILTER (WHERE {IS_OTHER_FEATURE})",
-        f"max({event}) FILTER (WHERE is_push_opened)",
-    )
-    months = activity.groupBy("customer_id", *named(month=_EVENT_MONTH))
-    picked = months.agg(*named(events=f"array_distinct(array_compact(array({', '.join(picks)})))"))
-    return picked.selectExpr("inline(events)")
+def _monthly_landmarks(activity: DataFrame) -> DataFrame:
+    return derive(landmarks(activity, _EVENT_MONTH), event_kind="'app'")
