@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import named
-from tallywick.operators.skew import lookup_join
+from tallywick.operators.skew import busy_keys, lookup_join
 from tallywick.sources.scratch import materialize
 
 
@@ -24,17 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     member of its neighbourhood with the least hash, under a hash that changes with the step. That
     shrinks any graph, long chains included, by a constant factor in expectation (Boegeholz, Brand
     and Todor, "In-database connected component analysis", ICDE 2020). Every step is written to
-    shared storage, which cuts the lineage and lets Spark split the join partitions of hubs.
+    shared storage, which cuts the lineage, and its hubs are salted.
     """
-    merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        merges.append(materialize(_merge_targets(links, step=len(merges))))
-        links = _relabel(_relabel(links, "node", merges[-1]), "neighbour", merges[-1])
-        links = materialize(both_directions(links))
-
-    roots = merges.pop()
-    while merges:
-        roots = _relabel(merges.pop(), "target", roots)
+    steps: list[tuple[DataFrame, str]] = []
+    while not steps or not links.isEmpty():
+        merges, hubs = materialize(_merge_targets(links, step=len(steps))), busy_keys(links, ["node"])
+        links = materialize(both_directions(_relabel(_relabel(links, merges, hubs), merges, hubs)))
+        steps.append((merges, hubs))
+
+    roots, _ = steps.pop()
+    for merges, hubs in reversed(steps):
+        members = merges.selectExpr("target AS node", "node AS neighbour")
+        roots = _relabel(members, roots, hubs).withColumnRenamed("neighbour", "target")
     roots = materialize(roots)
     groups = roots.groupBy("target").agg(*named(component="min(node)", component_size="count(*)"))
     return lookup_join(roots, groups, ["target"], spread_by="node").drop("target")
@@ -48,9 +49,7 @@ def _merge_targets(links: DataFrame, step: int) -> DataFrame:
     return links.groupBy("node").agg(*named(target=least))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their merge targets, where they have one."""
-    targets = merges.selectExpr(f"node AS {column}", "target AS _merged")
-    others = [name for name in rows.columns if name != column]
-    joined = rows.join(targets, column, "left")
-    return joined.selectExpr(*others, f"coalesce(_merged, {column}) AS {column}")
+def _relabel(links: DataFrame, merges: DataFrame, hubs: str) -> DataFrame:
+    """Replace each link's ``node`` by its merge target, if it has one, and swap the two ends."""
+    joined = lookup_join(links, merges, ["node"], spread_by="neighbour", busy=hubs)
+    return joined.selectExpr("neighbour AS node", "coalesce(target, node) AS neighbour")

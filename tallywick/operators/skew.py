@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining on them.
+"""Finding the keys that are too large for one task, and joins that heed the size of their sides.
 
 A *busy* predicate is SQL text over key columns. It only decides how rows are spread over tasks:
 every operator that takes one gives the same result for any predicate, so a job can find its busy
@@ -81,7 +81,7 @@ class KeyFilter:
     def __init__(self, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
         self.size = keys.count()
         self._keys = keys
-        self._is_small = self.size <= max_broadcast
+        self.is_small = self.size <= max_broadcast
 
     def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match a key."""
@@ -92,8 +92,21 @@ class KeyFilter:
         return self._join(rows, spread_by, "left_anti")
 
     def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             joined = rows.join(F.broadcast(self._keys), self._keys.columns, how)
         else:
             joined = lookup_join(rows, self._keys, self._keys.columns, spread_by=spread_by, how=how)
         return joined.select(rows.columns)
+
+
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose unique key is not in ``stored``.
+
+    An anti-join can only broadcast its right side, so on its own it would shuffle a large table
+    for the sake of a small batch. Here a small batch first picks its matches out of the scan.
+    """
+    candidates = KeyFilter(rows.select(*keys))
+    known = stored.select(*keys)
+    if candidates.is_small:
+        known = candidates.keep(known, spread_by=keys[0])
+    return rows.join(known, list(keys), "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.parallel import concurrently
+from tallywick.operators.skew import not_yet_in
 from tallywick.plans.quality.constraints import (
     apply_defaults,
     broken_rule,
@@ -71,12 +72,12 @@ def judge_uploads(
     claims = [derive(valid.join(unattached, "upload_id", "left_anti"), is_new="true")]
     if loaded is not None:
         claims.append(derive(loaded, is_new="false"))
-    winners = (
+    first_claims = (
         union_all(claim.select("transaction_id", "upload_id", "is_new") for claim in claims)
         .groupBy("transaction_id")
         .agg(*named(upload_id="min(struct(is_new, upload_id)).upload_id"))
-        .join(booked, "transaction_id", "left_anti")
     )
+    winners = not_yet_in(first_claims, booked, ["transaction_id"])
     verdicts = union_all(
         [
             derive(unattached.distinct(), verdict="'orphan'"),

@@ -14,6 +14,7 @@ from tallywick.functions.money import present
 from tallywick.functions.statistics import with_moments
 from tallywick.operators.components import both_directions, connected_components
 from tallywick.operators.ranking import top_rows
+from tallywick.operators.skew import busy_keys, lookup_join
 from tallywick.operators.windows import running
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.facts import (
@@ -221,9 +222,11 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of customers connected by chains of transfers between accounts of the bank."""
     data = Dataset(spark, data_dir)
     transactions, accounts = data.read(TRANSACTIONS), data.read(ACCOUNTS)
-    payees = transactions.selectExpr("customer_id AS node", "counterpart AS iban").distinct()
+    payees = transactions.selectExpr("customer_id AS node", "counterpart AS iban").dropna()
     owners = accounts.selectExpr("iban", "customer_id AS neighbour")
-    links = materialize(both_directions(payees.join(owners, "iban")))
+    popular = busy_keys(payees, ["iban"])
+    transfers = lookup_join(payees.distinct(), owners, ["iban"], spread_by="node", how="inner", busy=popular)
+    links = materialize(both_directions(transfers))
     degrees = links.groupBy("node").agg(*named(link_count="count(*)"))
     everyone = union_all(rows.selectExpr("customer_id AS node") for rows in (transactions, accounts))
     return (

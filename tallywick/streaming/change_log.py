@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.operators.caching import cached
+from tallywick.operators.skew import not_yet_in
 from tallywick.plans.changes.decode import decode_changes
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.table import Batch, Layout, Table
@@ -33,7 +34,7 @@ class ChangeLog:
             return
         with cached(decode_changes(messages, TRANSACTIONS).select(_COLUMNS).distinct()) as changes:
             if self.table.exists():
-                changes = changes.join(self._committed_around(changes), _KEY, "left_anti")
+                changes = not_yet_in(changes, self._committed_around(changes), _KEY)
             self.table.append(changes, batch)
         self.table.compact(COMPACT_AFTER_WRITES)
 

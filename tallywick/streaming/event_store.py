@@ -17,7 +17,7 @@ from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import KeyFilter
+from tallywick.operators.skew import KeyFilter, not_yet_in
 from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
 from tallywick.plans.features.engagement import landmarks
 from tallywick.sources.table import Batch, Layout, Table
@@ -94,7 +94,7 @@ class EventStore:
         """The events that are not stored yet in the given months, or in any."""
         if not self._events.exists():
             return events
-        return events.join(self._events.read(months), list(EVENT_KEY), "left_anti")
+        return not_yet_in(events, self._events.read(months), EVENT_KEY)
 
     def watermark(self, kinds: Sequence[str], lateness: timedelta) -> datetime:
         """The time before which the streams of these kinds are taken to be complete."""
