@@ -22,7 +22,7 @@ from tallywick.plans.baselines.records import (
     PublishedBaselines,
     baseline_messages,
 )
-from tallywick.plans.baselines.snapshot import Snapshot
+from tallywick.plans.baselines.snapshot import BaselineTables, Snapshot
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
@@ -76,14 +76,11 @@ class BaselinePublisher:
         self._cache = cache
         self._cold_start = cold_start
 
-    def messages(
-        self, as_of: date, computed_at: datetime, customers: KeyFilter | None = None
-    ) -> DataFrame:
-        """``baseline_messages`` of the given customers, or of all."""
-        rollups = [self._warehouse.partials(store) for store in ROLLUPS]
-        if customers is not None:
-            rollups = [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in rollups]
-        return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
+    def seed_cache(self, as_of: date, computed_at: datetime, batch: Batch) -> None:
+        """Store every customer's record in the cache without publishing it, once per ``batch``."""
+        if not self._cache.table.has(batch):
+            with temporary_folder(self._warehouse.spark) as scratch:
+                self._cache.put(self._messages(as_of, computed_at, None, scratch).where("is_sound"), batch)
 
     def publish(
         self,
@@ -97,7 +94,7 @@ class BaselinePublisher:
         if batch and all(table.has(batch) for table in targets):
             return RefreshCounts()
         with temporary_folder(self._warehouse.spark) as scratch:
-            messages = materialize(self.messages(as_of, computed_at, customers), scratch)
+            messages = materialize(self._messages(as_of, computed_at, customers, scratch), scratch)
             tally = messages.where("page = 0").selectExpr("count_if(is_sound)", "count_if(NOT is_sound)")
             counts = RefreshCounts(*tally.first())
             sound = messages.where("is_sound").drop("is_sound")
@@ -117,6 +114,18 @@ class BaselinePublisher:
             log.info("%d customers changed", changed.size)
             return self.publish(as_of, computed_at, batch, changed) if changed.size else RefreshCounts()
 
+    def _messages(
+        self, as_of: date, computed_at: datetime, customers: KeyFilter | None, scratch: str
+    ) -> DataFrame:
+        rollups = [self._warehouse.partials(store) for store in ROLLUPS]
+        if customers is not None:
+            rollups = [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in rollups]
+        snapshot = Snapshot(*rollups, as_of, self._cold_start)
+        # The profiles are counted, paged and nested, which should take one pass over their rollup.
+        profiles = materialize(snapshot.profiles.drop("latest"), scratch)
+        baselines = BaselineTables(snapshot.customers, snapshot.breakdown, profiles)
+        return baseline_messages(baselines, computed_at)
+
 
 def recently_ingested(ledger: DataFrame, now: datetime, minutes: int) -> DataFrame:
     """The ledger rows that arrived no earlier than ``minutes`` before ``now``."""

@@ -16,7 +16,7 @@ from tallywick.functions.dates import epoch_millis, to_micros
 from tallywick.functions.expressions import derive, named, record
 from tallywick.functions.money import to_cents, to_money
 from tallywick.operators.ranking import latest_per_key
-from tallywick.plans.baselines.snapshot import Snapshot
+from tallywick.plans.baselines.snapshot import Baselines
 from tallywick.plans.baselines.windows import MONTHS, WEEKS, with_window_moments
 
 PROFILES_PER_PAGE = 20_000
@@ -105,15 +105,15 @@ BASELINE_MAPS = {
 
 
 def baseline_messages(
-    snapshot: Snapshot, computed_at: datetime, profiles_per_page: int = PROFILES_PER_PAGE
+    baselines: Baselines, computed_at: datetime, profiles_per_page: int = PROFILES_PER_PAGE
 ) -> DataFrame:
-    """The messages of a snapshot, each marked ``is_sound`` or not.
+    """The messages of freshly computed baselines, each marked ``is_sound`` or not.
 
     A record is unsound if the counterpart rollup holds more of the customer's recent transactions
     than the daily rollup, as it does while a write has reached only one of the two.
     """
     stamp = f"{to_micros(computed_at) // 1000}L"
-    counts = snapshot.profiles.groupBy("customer_id").agg(
+    counts = baselines.profiles.groupBy("customer_id").agg(
         *named(
             pages=f"int(ceil(count(*) / {profiles_per_page}))",
             named_counterparts="count_if(count_30d > 0)",
@@ -121,13 +121,13 @@ def baseline_messages(
         )
     )
     customers = (
-        with_window_moments(snapshot.customers)
-        .join(_nested_maps(snapshot.breakdown), "customer_id", "left")
+        with_window_moments(baselines.customers)
+        .join(_nested_maps(baselines.breakdown), "customer_id", "left")
         .join(counts, "customer_id", "left")
         .fillna({"pages": 1, "named_counterparts": 0, "named_transactions": 0})
     )
     pages = derive(customers, page="explode(sequence(0, pages - 1))").join(
-        _nested_profiles(derive(snapshot.profiles, computed_at=stamp), counts),
+        _nested_profiles(derive(baselines.profiles, computed_at=stamp), counts),
         ["customer_id", "page"],
         "left",
     )

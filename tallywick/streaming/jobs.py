@@ -272,7 +272,7 @@ def incremental_baseline(
     rollups, cache = Warehouse(spark, folder, ROLLUPS), BaselineCache(spark, folder)
     publisher = BaselinePublisher(rollups, cache)
     rollups.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
-    cache.put(publisher.messages(export_day, midnight(export_day + ONE_DAY)), EXPORT)
+    publisher.seed_cache(export_day, midnight(export_day + ONE_DAY), EXPORT)
 
     warehouse = Warehouse(spark, folder)
     _ingest("scheduled-refresh", warehouse, data_dir, masking_key, every=None)
