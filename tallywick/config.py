@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
@@ -37,12 +38,19 @@ MORTGAGE_SCREENS = "mutui/"
 INVESTMENT_SCREENS = "investimenti/"
 
 MASKING_KEY_SETTING = "spark.tallywick.masking.secret"
-DEMO_MASKING_KEY = "demo-mask-key"
+MASKING_KEY_VARIABLE = "TALLYWICK_MASKING_SECRET"
+
+
+def configured_masking_key(spark: SparkSession) -> str | None:
+    """The key in the session's settings, else the one in the environment, if there is any."""
+    return spark.conf.get(MASKING_KEY_SETTING, None) or os.environ.get(MASKING_KEY_VARIABLE)
 
 
 def resolve_masking_key(spark: SparkSession, given: str | None = None) -> str:
-    """The given key, else the one in the session's settings, else the demonstration key."""
-    return given or spark.conf.get(MASKING_KEY_SETTING, None) or DEMO_MASKING_KEY
+    """The given key, else the configured one. There is no default: it would let anyone recompute tokens."""
+    if key := given or configured_masking_key(spark):
+        return key
+    raise ValueError(f"masking needs a key: set {MASKING_KEY_SETTING} or {MASKING_KEY_VARIABLE}")
 
 
 @dataclass(frozen=True)

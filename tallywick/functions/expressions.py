@@ -27,6 +27,13 @@ def record(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 
+def let(body: str, /, **values: str) -> str:
+    """``body`` with each keyword bound to a value that is computed once. Later ones may use earlier ones."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]

@@ -96,7 +96,7 @@ class KeyFilter:
             joined = rows.join(F.broadcast(self._keys), self._keys.columns, how)
         else:
             joined = lookup_join(rows, self._keys, self._keys.columns, spread_by=spread_by, how=how)
-        return joined.select(rows.columns)
+        return joined.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,11 @@ class Folder:
         self.path = path
         self._files = self._make_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark would assume for it."""
+        return self._files.makeQualified(self._path("")).toString()
+
     def _path(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
@@ -40,11 +45,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        """Create a UTF-8 file as ``create`` does."""
+        self.create(name, content.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         target, draft = self._path(name), self._path(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from tallywick.config import MASKING_KEY_SETTING
 from tallywick.operators.skew import MIN_ROWS_SETTING
 from tallywick.session import build_session
 from tallywick.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import awkward_bank
+from tests.support.bank import DEMO_MASKING_KEY
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             MIN_ROWS_SETTING: "20",
+            MASKING_KEY_SETTING: DEMO_MASKING_KEY,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -20,6 +20,9 @@ from tallywick.schemas import Field, SourceTable
 
 Record = dict[str, Any]
 
+# Made up for the tests; the SQL statements assume the same key.
+DEMO_MASKING_KEY = "demo-mask-key"
+
 ALL_TABLES = (*schemas.SOURCE_TABLES, schemas.TXN_MESSAGES, schemas.ENTITY_CHANGES, schemas.TXN_UPLOADS)
 
 _ARROW_TYPES = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hmac
 from datetime import date, timedelta
 
-from tallywick.config import DEMO_MASKING_KEY, EXPORT_DAY, REFRESH_TIME
+from tallywick.config import EXPORT_DAY, REFRESH_TIME
 from tallywick.plans.baselines import jobs
 from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, RefreshCounts
 from tallywick.plans.baselines.records import baseline_messages
@@ -15,7 +15,7 @@ from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS
 from tallywick.plans.rules.scorer import PROFILE_FEATURES
 from tallywick.sources.table import Batch
 from tallywick.streaming.jobs import incremental_baseline
-from tests.support.bank import Bank, at, uid
+from tests.support.bank import DEMO_MASKING_KEY, Bank, at, uid
 from tests.support.results import data_files, json_lines, sorted_rows
 from tests.support.scenarios import NOW, add_home_saver
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from tallywick.config import DEMO_MASKING_KEY, SWEEP_TIME
+from tallywick.config import SWEEP_TIME
 from tallywick.functions.expressions import derive
 from tallywick.plans.changes.decode import change_facts
 from tallywick.plans.facts import read_facts
@@ -18,7 +18,7 @@ from tallywick.plans.rollups.warehouse import DAILY, EXPORT, LEDGER, ROLLUPS, Wa
 from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.table import Batch
-from tests.support.bank import Bank, at
+from tests.support.bank import DEMO_MASKING_KEY, Bank, at
 from tests.support.failures import crash_before_commit
 from tests.support.results import assert_same_rows, data_files, run_sql, sorted_rows, stored_text
 

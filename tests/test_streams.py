@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywick.config import DEMO_MASKING_KEY
 from tallywick.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from tallywick.plans.baselines.publishing import baseline_log
 from tallywick.plans.baselines.snapshot import Snapshot
@@ -23,7 +22,7 @@ from tallywick.schemas import APP_EVENTS, CARDS, ENTITY_CHANGES, TRANSACTIONS, T
 from tallywick.sources.dataset import FILES_PER_BATCH_SETTING
 from tallywick.streaming import event_store, ingest, jobs, profiles
 from tests.support.awkward import awkward_bank
-from tests.support.bank import Bank, arrival_time, at, uid
+from tests.support.bank import DEMO_MASKING_KEY, Bank, arrival_time, at, uid
 from tests.support.failures import crash_before_commit
 from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
 
