@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import named
 from tallywick.operators.skew import busy_keys, lookup_join
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, temporary_folder
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -27,16 +27,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared storage, which cuts the lineage, and its hubs are salted.
     """
     steps: list[tuple[DataFrame, str]] = []
-    while not steps or not links.isEmpty():
-        merges, hubs = materialize(_merge_targets(links, step=len(steps))), busy_keys(links, ["node"])
-        links = materialize(both_directions(_relabel(_relabel(links, merges, hubs), merges, hubs)))
-        steps.append((merges, hubs))
-
-    roots, _ = steps.pop()
-    for merges, hubs in reversed(steps):
-        members = merges.selectExpr("target AS node", "node AS neighbour")
-        roots = _relabel(members, roots, hubs).withColumnRenamed("neighbour", "target")
-    roots = materialize(roots)
+    with temporary_folder(links.sparkSession) as scratch:
+        while not steps or not links.isEmpty():
+            merges, hubs = materialize(_merge_targets(links, step=len(steps)), scratch), busy_keys(links, ["node"])
+            links = materialize(both_directions(_relabel(_relabel(links, merges, hubs), merges, hubs)), scratch)
+            steps.append((merges, hubs))
+
+        roots, _ = steps.pop()
+        for merges, hubs in reversed(steps):
+            members = merges.selectExpr("target AS node", "node AS neighbour")
+            roots = _relabel(members, roots, hubs).withColumnRenamed("neighbour", "target")
+        roots = materialize(roots)
     groups = roots.groupBy("target").agg(*named(component="min(node)", component_size="count(*)"))
     return lookup_join(roots, groups, ["target"], spread_by="node").drop("target")
 

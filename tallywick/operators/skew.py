@@ -8,11 +8,12 @@ customers once and pass the predicate to each step whose key includes the custom
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.expressions import derive
+from tallywick.functions.expressions import derive, one_of
 
 NO_BUSY_KEYS = "false"
 
@@ -20,16 +21,23 @@ NO_BUSY_KEYS = "false"
 MIN_ROWS_SETTING = "spark.tallywick.busyKey.minRows"
 _DEFAULT_MIN_ROWS = 10_000
 _KEYS_PER_PARTITION = 4
-_MAX_SALTS = 1024
+_MAX_PIECES = 1024
 
 # This many keys of a few ids each make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
+# This many are written into the filter itself, which lets a scan of sorted files skip row groups.
+_MAX_LISTED_KEYS = 500
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _pieces(rows: DataFrame) -> int:
+    """Into how many pieces busy rows are split."""
+    return min(_KEYS_PER_PARTITION * _shuffle_partitions(rows), _MAX_PIECES)
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> str:
     """A predicate for the keys that alone fill over a quarter of an average shuffle partition.
 
@@ -47,6 +55,22 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"({fingerprint} IN ({', '.join(f'{key}L' for key in found)}))"
 
 
+def quantile_cuts(rows: DataFrame, value: str) -> list[int]:
+    """Values of an integer that cut the rows into ranges of about equal size. A frequent one repeats."""
+    pieces = _pieces(rows)
+    shares = ", ".join(f"{step / pieces}D" for step in range(1, pieces))
+    return rows.selectExpr(f"percentile_approx({value}, array({shares}))").first()[0] or []
+
+
+def range_number(value: str, cuts: Sequence[int]) -> str:
+    """How many of the ascending cuts are at most ``value``, found by bisection."""
+    if not cuts:
+        return "0"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    probe = f"get(array({', '.join(f'{cut}L' for cut in cuts)}), passed + step - 1)"
+    return f"aggregate(array({steps}), 0, (passed, step) -> if({probe} <= {value}, passed + step, passed))"
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -65,7 +89,7 @@ def lookup_join(
     busy = busy or busy_keys(rows, keys)
     if busy == NO_BUSY_KEYS:
         return rows.join(lookup, list(keys), how)
-    salts = min(_KEYS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SALTS)
+    salts = _pieces(rows)
     dealt = derive(rows, _salt=f"if({busy}, int(pmod(xxhash64({spread_by}), {salts})), 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({busy}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -74,28 +98,35 @@ def lookup_join(
 class KeyFilter:
     """Keeps or drops the rows that match one of ``keys`` on all of its columns.
 
-    The keys are counted once, so they should be cheap to read. Few are broadcast; many are joined
-    with the busy ones salted.
+    The keys are counted once, so they should be cheap to read. Few are listed or broadcast; many are
+    joined with the busy ones salted.
     """
 
     def __init__(self, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
         self.size = keys.count()
-        self._keys = keys
+        self.keys = keys
         self.is_small = self.size <= max_broadcast
 
     def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match a key."""
-        return self._join(rows, spread_by, "left_semi")
+        return rows.where(self._listed) if self._listed else self._join(rows, spread_by, "left_semi")
 
     def drop(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match no key."""
         return self._join(rows, spread_by, "left_anti")
 
+    @cached_property
+    def _listed(self) -> str | None:
+        (name, kind), *others = self.keys.dtypes
+        if others or kind != "string" or not self.is_small or self.size > _MAX_LISTED_KEYS:
+            return None
+        return one_of(name, (row[0] for row in self.keys.dropna().collect()))
+
     def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
         if self.is_small:
-            joined = rows.join(F.broadcast(self._keys), self._keys.columns, how)
+            joined = rows.join(F.broadcast(self.keys), self.keys.columns, how)
         else:
-            joined = lookup_join(rows, self._keys, self._keys.columns, spread_by=spread_by, how=how)
+            joined = lookup_join(rows, self.keys, self.keys.columns, spread_by=spread_by, how=how)
         return joined.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 

@@ -7,9 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, record, union_all
-from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys
-
-_RANGES_OF_BUSY_KEYS = 1024
+from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, quantile_cuts, range_number
 
 
 def with_next_version(
@@ -23,7 +21,8 @@ def with_next_version(
     rows = derive(rows, _own=record(version=version, **values), _range="0")
     busy = busy_keys(rows, keys)
     if busy != NO_BUSY_KEYS:
-        rows = derive(rows, _range=f"if({busy}, {_range_of(rows.where(busy), version)}, 0)")
+        cuts = quantile_cuts(rows.where(busy), version)
+        rows = derive(rows, _range=f"if({busy}, {range_number(version, cuts)}, 0)")
     by_key = f"PARTITION BY {', '.join(keys)}"
     firsts = rows.where(busy).groupBy(*keys, "_range").agg(*named(_own="min(_own)"))
     copies = derive(firsts, _own=f"lead(_own) OVER ({by_key} ORDER BY _range)", _copy="true")
@@ -32,10 +31,3 @@ def with_next_version(
         **{n: f"lead(_own.{n}) OVER ({by_key}, _range ORDER BY _own.version)" for n in values},
     )
     return linked.where("_copy IS NULL").drop("_own", "_range", "_copy")
-
-
-def _range_of(rows: DataFrame, version: str) -> str:
-    shares = ", ".join(str(step / _RANGES_OF_BUSY_KEYS) for step in range(1, _RANGES_OF_BUSY_KEYS))
-    cuts = rows.selectExpr(f"percentile_approx({version}, array({shares}))").first()[0]
-    listed = ", ".join(f"{cut}L" for cut in sorted(set(cuts)))
-    return f"size(filter(array({listed}), cut -> cut < {version}))"

@@ -1,20 +1,23 @@
 """Running totals, trailing sums and as-of joins over per-key timelines.
 
-A plain window sends all rows of a key to one task. Here the timeline of a busy key is cut into
-hours instead. Each hour is summarised by an ordinary aggregation, and one *carry* row, placed just
-before the hour, stands in for the other hours that its rows need to see. Keys that are not busy
-keep a single slice and cost exactly one shuffle.
+A plain window sends all rows of a key to one task. Here the timelines of busy keys are cut into slices
+at the quantiles of their times instead, so a burst is divided as finely as a quiet year. Each slice is
+summarised by an ordinary aggregation, and one *carry* row, placed just before it, stands in for all
+earlier slices. Keys that are not busy keep a single slice and cost exactly one shuffle.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywick.functions.dates import HOUR_MICROS, floor_div
+from tallywick.functions.dates import HOUR_MICROS
 from tallywick.functions.expressions import derive, named, union_all
-from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys
+from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, quantile_cuts, range_number
+
+_SLICING = {"_slice": "0", "_salt": "0"}
 
 
 def running(
@@ -23,28 +26,41 @@ def running(
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    trailing: Mapping[int, Mapping[str, str]] | None = None,
     time: str = "event_time",
     tiebreak: Sequence[str] = (),
     include_current: bool = True,
     busy: str | None = None,
 ) -> DataFrame:
-    """Add cumulative sums and maxima per key in time order.
+    """Add cumulative sums and maxima per key in time order, and any ``trailing_sums`` in the same pass.
 
-    ``sums`` and ``maxima`` map each new column to the SQL expression that a row contributes.
-    Without ``tiebreak``, rows at the same instant are one step and get equal results; with it they
-    are ordered by those columns. ``include_current=False`` stops one step short of the row.
+    ``sums`` and ``maxima`` map each new column to the SQL expression that a row contributes, and
+    ``trailing`` holds such a map for each window length in hours. Without ``tiebreak``, rows at the same
+    instant are one step and get equal results; with it they are ordered by those columns.
+    ``include_current=False`` stops one step short of the row.
     """
-    sums, maxima = sums or {}, maxima or {}
-    folds = {name: "sum" for name in sums} | {name: "max" for name in maxima}
-    earlier_hours = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sliced = _slice(rows, keys, time, {**sums, **maxima}, folds, earlier_hours, busy)
-    window = (
-        f"PARTITION BY {', '.join(keys)}, _hour ORDER BY {', '.join(['_at', *tiebreak])} "
-        f"{'ROWS' if tiebreak else 'RANGE'} BETWEEN UNBOUNDED PRECEDING "
-        f"AND {'CURRENT ROW' if include_current else '1 PRECEDING'}"
-    )
-    results = {name: f"{fold}({name}) OVER ({window})" for name, fold in folds.items()}
-    return _unslice(derive(sliced, **results))
+    busy = busy or busy_keys(rows, keys)
+    windowed = {name: part for parts in (trailing or {}).values() for name, part in parts.items()}
+    lifetimes = {name: hours * HOUR_MICROS + 1 for hours, parts in (trailing or {}).items() for name in parts}
+    folds = dict.fromkeys([*(sums or ()), *windowed], "sum") | dict.fromkeys(maxima or (), "max")
+    marked = derive(rows, **sums or {}, **maxima or {}, **windowed, _at=f"unix_micros({time})", _is_own="true")
+    if busy == NO_BUSY_KEYS:
+        sliced = derive(marked, **_SLICING)
+    else:
+        marked = _with_expiries(marked, folds, lifetimes, busy) if lifetimes else marked
+        sliced = _in_slices(marked, keys, folds, busy, split_ties=not tiebreak, include_current=include_current)
+
+    def total(name: str, through: str, order: Sequence[str] = ()) -> str:
+        return (
+            f"{folds[name]}({name}) OVER (PARTITION BY {', '.join([*keys, *_SLICING])} ORDER BY "
+            f"{', '.join(['_at', *order])} {'ROWS' if order else 'RANGE'} BETWEEN UNBOUNDED PRECEDING AND {through})"
+        )
+
+    results = {name: total(name, "CURRENT ROW" if include_current else "1 PRECEDING", tiebreak) for name in folds}
+    for name, lifetime in lifetimes.items():
+        expired = f"if({busy}, NULL, {total(name, f'{lifetime} PRECEDING')})"
+        results[name] = f"coalesce({results[name]}, 0) - coalesce({expired}, 0)"
+    return derive(sliced, **results).where("_is_own").drop("_at", "_is_own", *_SLICING)
 
 
 def trailing_sums(
@@ -58,25 +74,9 @@ def trailing_sums(
 ) -> DataFrame:
     """Add integer sums over the ``hours`` up to each row, both ends and equal times included.
 
-    A sum is the difference of two running totals, so its cost does not grow with the window. Hours
-    of a busy key that lie a whole window apart share a task: the two ends of every window meet
-    there, and the carry row supplies the whole hours between them.
+    A sum is the difference of two running totals, so its cost does not grow with the window.
     """
-    if hours < 2:
-        raise ValueError("a trailing window spans at least two hours")
-    hours_between = f"RANGE BETWEEN {hours - 1} PRECEDING AND 1 PRECEDING"
-    sliced = _slice(rows, keys, time, sums, dict.fromkeys(sums, "sum"), hours_between, busy)
-
-    def total(name: str, through: str) -> str:
-        return (
-            f"coalesce(sum({name}) OVER (PARTITION BY {', '.join(keys)}, _lane ORDER BY _at "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {through}), 0)"
-        )
-
-    expired = f"{hours * HOUR_MICROS + 1} PRECEDING"
-    results = {name: f"{total(name, 'CURRENT ROW')} - {total(name, expired)}" for name in sums}
-    laned = derive(sliced, _lane=f"pmod(_hour, {hours})")
-    return _unslice(derive(laned, **results)).drop("_lane")
+    return running(rows, keys, trailing={hours: sums}, time=time, busy=busy)
 
 
 def asof_join(
@@ -107,29 +107,41 @@ def asof_join(
     return merged.where("_mark IS NULL").drop("_mark")
 
 
-def _slice(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    contributions: Mapping[str, str],
-    folds: Mapping[str, str],
-    carried_hours: str,
-    busy: str | None,
+def _with_expiries(rows: DataFrame, folds: Mapping[str, str], lifetimes: Mapping[str, int], busy: str) -> DataFrame:
+    """Follow each row of a busy key by one that takes its contribution back when it leaves a window.
+
+    The two ends of a window then need not meet in one task.
+    """
+    delays = ", ".join(f"{delay}L" for delay in sorted({0, *lifetimes.values()}))
+    copies = derive(rows, _delay=f"explode(if({busy}, array({delays}), array(0L)))")
+    undone = {name: f"WHEN {lifetime} THEN -{name}" for name, lifetime in lifetimes.items()}
+    parts = {name: f"CASE _delay WHEN 0 THEN {name} {undone.get(name, '')} END" for name in folds}
+    return derive(copies, **parts, _at="_at + _delay", _is_own="_delay = 0").drop("_delay")
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], busy: str, split_ties: bool, include_current: bool
 ) -> DataFrame:
-    """Number the hours of busy keys, and put before each a row that folds ``carried_hours``."""
-    busy = busy or busy_keys(rows, keys)
-    at = f"unix_micros({time})"
-    hour = f"if({busy}, {floor_div(at, HOUR_MICROS)}, 0)"
-    sliced = derive(rows, **contributions, _at=at, _hour=hour, _carry="false")
-    if busy == NO_BUSY_KEYS:
-        return sliced
-    totals = {name: f"{fold}({name})" for name, fold in folds.items()}
-    hourly = sliced.where(busy).groupBy(*keys, "_hour").agg(*named(**totals))
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY _hour {carried_hours}"
-    carried = {name: f"{total} OVER ({window})" for name, total in totals.items()}
-    carries = derive(hourly, **carried, _at=f"_hour * {HOUR_MICROS} - 1", _carry="true")
-    return union_all([sliced, carries])
+    """Number the slices of busy keys, and put a carry row before each.
 
+    An instant that spans several quantiles, such as that of a bulk payment run, is a slice of its own. Its
+    rows all get their result from the carry, so they can be dealt over as many tasks.
+    """
+    cuts = Counter(quantile_cuts(rows.where(busy), "_at"))
+    crowded = [cut for cut, count in cuts.items() if count > 1 and split_ties]
+    starts = sorted({*cuts, *(cut + 1 for cut in crowded)})
+    is_crowded = f"_slice IN ({', '.join(str(starts.index(cut) + 1) for cut in crowded)})" if crowded else "false"
+    salts = max(cuts.values(), default=1)
 
-def _unslice(sliced: DataFrame) -> DataFrame:
-    return sliced.where("NOT _carry").drop("_at", "_hour", "_carry")
+    sliced = derive(rows, _slice=f"if({busy}, {range_number('_at', starts)}, 0)")
+    totals = {name: f"{fold}({name})" for name, fold in folds.items()}
+    slices = sliced.where(busy).groupBy(*keys, "_slice").agg(*named(**totals, _at="min(_at) - 1", _is_own="false"))
+    up_to = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    carried = {
+        name: f"if({is_crowded} AND {include_current}, {total} {up_to} CURRENT ROW), {total} {up_to} 1 PRECEDING))"
+        for name, total in totals.items()
+    }
+    carries = derive(derive(slices, **carried), _salt=f"explode(sequence(0, if({is_crowded}, {salts - 1}, 0)))")
+    own = {name: f"if({is_crowded}, NULL, {name})" for name in folds}
+    salt = f"if({is_crowded}, int(pmod(xxhash64({', '.join(rows.columns)}), {salts})), 0)"
+    return union_all([derive(sliced, **own, _salt=salt), carries])

@@ -24,13 +24,13 @@ any_split = pytest.mark.parametrize("busy", [NO_BUSY_KEYS, "key = 'hot'", "true"
 
 
 def points(seed: int, step: int = HOUR_MICROS) -> list[Point]:
-    """Rows on and beside multiples of ``step`` around the epoch, most of them under one key."""
+    """Rows on and beside multiples of ``step`` around the epoch, most of them under one key, many at 0."""
     pick = random.Random(seed).choice
     return [
         Point(
             number,
             pick(["hot", "hot", "hot", "mild", ""]),
-            pick(range(-15, 15)) * step + pick([-1, 0, 0, 1, step // 2]),
+            pick([*range(-15, 15), *[0] * 12]) * step + pick([-1, 0, 0, 1, step // 2]),
             pick([None, -5, 0, 1, 7]),
         )
         for number in range(250)
@@ -167,8 +167,10 @@ def test_only_the_heavy_key_is_busy(skewed):
     ],
     ids=["running", "trailing_sums", "lookup_join"],
 )
-def test_no_task_receives_the_busy_key_whole(skewed, operator):
-    tasks = derive(operator(skewed), task="spark_partition_id()").groupBy("task")
+@pytest.mark.parametrize("micros_apart", [500_000_000, 50_000, 0], ids=["in a year", "in an hour", "at once"])
+def test_no_task_receives_the_busy_key_whole(skewed, operator, micros_apart):
+    rows = derive(skewed, event_time=f"if(key = -1, timestamp_micros(id * {micros_apart}), event_time)")
+    tasks = derive(operator(rows), task="spark_partition_id()").groupBy("task")
     sizes = [row["count(id)"] for row in tasks.agg({"result": "sum", "id": "count"}).collect()]
     assert sum(sizes) == 60_000
     assert len(sizes) == 32 and max(sizes) < 2.5 * 60_000 / 32
