@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywick.functions.expressions import named
+from tallywick.functions.expressions import let, named, record
 from tallywick.functions.money import divide_half_even
 
 
@@ -59,9 +59,17 @@ def slope(values: Sequence[str]) -> str:
 
 
 def totals_by(entries: str, key: str, value: str) -> str:
-    """A map from each ``key`` in a short array of structs to the sum of its ``value``."""
-    total = f"aggregate({entries}, 0L, (sum, entry) -> sum + if(entry.{key} = key, entry.{value}, 0))"
-    summed = f"map_from_entries(transform(array_distinct({entries}.{key}), key -> struct(key, {total})))"
+    """A map from each ``key`` in an array of structs to the sum of its ``value``, in key order.
+
+    The entries are sorted and each run of one key is added up, so no entry is visited per key.
+    """
+    run = "slice(pairs, first + 1, coalesce(get(firsts, n + 1), size(pairs)) - first)"
+    total = f"struct(pairs[first].key, aggregate({run}, 0L, (total, pair) -> total + pair.value))"
+    summed = let(
+        f"map_from_entries(transform(firsts, (first, n) -> {total}))",
+        pairs=f"sort_array(transform({entries}, entry -> {record(key=f'entry.{key}', value=f'entry.{value}')}))",
+        firsts="filter(transform(pairs, (pair, n) -> n), n -> n = 0 OR pairs[n].key != pairs[n - 1].key)",
+    )
     return f"if(cardinality({entries}) = 1, map_from_arrays({entries}.{key}, {entries}.{value}), {summed})"
 
 

@@ -61,9 +61,9 @@ def daily_totals(partials: DataFrame) -> DataFrame:
 def daily_rollup(facts: DataFrame) -> DataFrame:
     """One mergeable row per customer and day.
 
-    Facts are first reduced to one cell per category and channel, so the maps are built from a short
-    list however busy the day was. The sketch counts a missing counterpart as one value; it would skip
-    empty text, hence the prefix.
+    Facts are first reduced to one cell per category and channel, so what is gathered is about as large
+    as the maps, however busy the day was. The sketch counts a missing counterpart as one value; it would
+    skip empty text, hence the prefix.
     """
     sketch = f"hll_sketch_agg(':' || counterpart, {_SKETCH_LOG_SIZE})"
     days = (
@@ -158,12 +158,11 @@ def fact_breakdown(facts: DataFrame) -> DataFrame:
 def rollup_breakdown(daily: DataFrame) -> DataFrame:
     """The maps of daily rollup rows, one row per entry, in the shape of ``fact_breakdown``."""
 
-    def entries(dimension: str, counts: str, cents: str) -> str:
-        entry = record(
-            dimension=f"'{dimension}'", entry="e.key", abs_amount_cents=cents, txn_count="e.value"
-        )
-        return f"transform(map_entries({counts}), e -> {entry})"
+    def entries(dimension: str, counts: str, amounts: str) -> str:
+        entry = record(dimension=f"'{dimension}'", entry="e.key", abs_amount_cents="cents", txn_count="e.value")
+        return f"zip_with(map_entries({counts}), {amounts}, (e, cents) -> {entry})"
 
-    categories = entries("category", "category_counts", "category_cents[e.key]")
-    channels = entries("channel", "channel_counts", "bigint(NULL)")
+    # Both category maps list their keys in the same order. Looking a key up would search the whole map.
+    categories = entries("category", "category_counts", "map_values(category_cents)")
+    channels = entries("channel", "channel_counts", "CAST(array() AS array<bigint>)")
     return daily.selectExpr(*DAILY_KEY, f"inline(concat({categories}, {channels}))")
