@@ -14,6 +14,7 @@ import re
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from types import NoneType, UnionType
 from typing import Any
 
@@ -30,6 +31,8 @@ from tallywick.plans.rollups import jobs as rollups
 from tallywick.plans.rules import jobs as rules
 from tallywick.plans.rules.scoring import Scoring
 from tallywick.session import build_session
+from tallywick.sources import kafka
+from tallywick.sources.log import Sink
 from tallywick.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -56,11 +59,20 @@ def thresholds(given: str) -> Thresholds:
     return Thresholds(**json.loads(given))
 
 
+def sink(given: str) -> Sink:
+    """``kafka:<topic>``, or just ``kafka`` for captured messages, which know their topics."""
+    kind, _, topic = given.partition(":")
+    if kind != "kafka":
+        raise ValueError(given)
+    return partial(kafka.publish, topic=topic or None)
+
+
 _READERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: duration,
     Thresholds: thresholds,
+    Sink: sink,
 }
 
 

@@ -1,4 +1,4 @@
-"""A full outer join on key and nearness in time, for batch and streaming inputs alike."""
+"""A full outer join on key and nearness in time."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def interval_join(left: DataFrame, right: DataFrame, tolerance: timedelta) -> Da
 
     Both inputs have the columns ``key``, ``id`` and ``time``. The result has ``key``, ``left_id``,
     ``right_id`` and ``gap_us`` (right minus left); a row without a partner appears once with the
-    other id null. Rows without an id give no output, so they can serve as heartbeats.
+    other id null.
 
     The join runs on key and time bucket, which spreads a busy key over many tasks and compares only
     rows that are close. A row near an edge also visits the next bucket. Every row therefore meets
@@ -37,7 +37,6 @@ def interval_join(left: DataFrame, right: DataFrame, tolerance: timedelta) -> Da
     return (
         left.join(right, near, "full_outer")
         .where(f"coalesce(left_bucket, right_bucket) = {home}")
-        .where("coalesce(left_id, right_id) IS NOT NULL")
         .selectExpr(
             "coalesce(left_key, right_key) AS key",
             "left_id",

@@ -1,37 +1,89 @@
-"""Keeping the newest row per key in a stored table."""
+"""Tables that take partial rows as they come, and merge them when they are read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tallywick.functions.expressions import derive
 from tallywick.operators.ranking import latest_per_key
+from tallywick.operators.skew import KeyFilter
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, Table
 
+Step = Callable[[DataFrame], DataFrame]
 
-def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], version: str, batch: Batch | None = None
-) -> None:
-    """Merge rows into a table so that each key keeps the row with the greatest ``version``.
 
-    Repeated and older rows change nothing, so the order of upserts does not matter. Only partitions
-    that hold or receive one of the keys are rewritten, and a row may move between partitions.
+def read_merged(
+    table: Table, merge: Step, partitions: Collection[str] | None = None, choose: Step = lambda rows: rows
+) -> DataFrame:
+    """The rows that ``choose`` picks from all or some partitions, one per key.
+
+    No single write holds a key twice, so a partition that consists of one write needs no shuffle.
+    """
+    writes = {part: n for part, n in table.partitions().items() if partitions is None or part in partitions}
+    layered = {part for part, count in writes.items() if count > 1}
+    rest = choose(table.read(writes.keys() - layered)).drop(table.layout.column)
+    return merge(choose(table.read(layered))).select(rest.columns).union(rest) if layered else rest
+
+
+class NewestRows:
+    """A table in which each key has the row with the greatest ``version``.
+
+    A write only appends, so it costs as much as its own rows however large the table is. Repeated and
+    older rows change nothing, so the order of writes does not matter.
     """
-    if batch and table.has(batch):
-        return
-    if not table.exists():
-        table.append(latest_per_key(rows, keys, version), batch)
-        return
-    with temporary_folder(table.spark) as scratch:
-        incoming = materialize(latest_per_key(rows, keys, version), scratch)
-
-        def contenders(stored: DataFrame) -> DataFrame:
-            return incoming.unionByName(stored.select(rows.columns).join(incoming, list(keys), "left_semi"))
-
-        if touched := table.partitions_of(contenders(table.read())):
-            stored = table.read(touched)
-            bystanders = stored.select(rows.columns).join(incoming, list(keys), "left_anti")
-            winners = latest_per_key(contenders(stored), keys, version)
-            table.replace(winners.unionByName(bystanders), touched, batch)
+
+    def __init__(self, table: Table, keys: Sequence[str], version: str) -> None:
+        self.table = table
+        self._keys = list(keys)
+        self._version = version
+
+    def put(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
+        """Add versions of keys that always belong to the same partition."""
+        self.table.append(self._newest(self.table.with_partition(rows)), batch, progress)
+        self.table.compact(self._newest)
+
+    def read(self, matching: KeyFilter | None = None) -> DataFrame:
+        """All rows, or those that match values which tell their partition; other partitions stay unread."""
+        if matching is None:
+            return read_merged(self.table, self._newest)
+        partitions = self.table.partitions_of(matching.keys)
+        return read_merged(self.table, self._newest, partitions, lambda rows: matching.keep(rows, self._keys[-1]))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*self._keys, self.table.layout.column], self._version)
+
+
+class ChangingRows(NewestRows):
+    """``NewestRows`` by ``last_lsn``, in which a deleted key stays behind as a row that ``is_deleted``."""
+
+    def __init__(self, table: Table, keys: Sequence[str]) -> None:
+        super().__init__(table, keys, "last_lsn, NOT is_deleted")
+
+    def move(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """``put`` for rows that may change partition: the one they leave gets a deleted copy.
+
+        Each partition thus stays complete in itself. Finding the present rows takes one filtered scan.
+        """
+        if not self.table.exists():
+            self.table.append(latest_per_key(rows, self._keys, self._version), batch)
+        elif not (batch and self.table.has(batch)):
+            self._relocate(rows, batch)
+
+    def live(self, matching: KeyFilter | None = None) -> DataFrame:
+        """``read`` without the deleted keys."""
+        return self.read(matching).where("NOT is_deleted").drop("is_deleted")
+
+    def _relocate(self, rows: DataFrame, batch: Batch | None) -> None:
+        with temporary_folder(self.table.spark) as scratch:
+            incoming = materialize(latest_per_key(rows, self._keys, self._version), scratch)
+            key = self._keys[-1]
+            stored = KeyFilter(incoming.select(key)).keep(self.table.read(), "last_lsn").select(rows.columns)
+            winners = latest_per_key(incoming.union(stored), self._keys, self._version)
+            outcomes = winners.selectExpr(*self._keys, "last_lsn AS winning_lsn")
+            beaten = stored.join(outcomes, self._keys).where("NOT is_deleted AND NOT last_lsn <=> winning_lsn")
+            left_behind = derive(beaten, last_lsn="winning_lsn", is_deleted="true").select(rows.columns)
+            self.put(winners.union(left_behind), batch)

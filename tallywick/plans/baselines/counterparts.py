@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallywick.config import PROFILE_MONTHS, SUBSCRIPTION_CHANNELS
 from tallywick.functions.dates import add_months, date_literal, month_index
-from tallywick.functions.expressions import named, one_of
+from tallywick.functions.expressions import derive, named, one_of
 from tallywick.functions.money import compare, divide_half_even
 from tallywick.functions.statistics import with_moments
 from tallywick.plans.facts import on_days
@@ -23,23 +23,27 @@ SUBSCRIPTION_MAX_VARIATION = 0.15
 
 
 def profile_counterparts(partials: DataFrame, as_of: date) -> DataFrame:
-    """One profile per customer and counterpart seen in the twelve months through ``as_of``.
+    """One profile per customer and counterpart seen in the twelve months through ``as_of``."""
+    seen = on_days(partials, add_months(as_of, -PROFILE_MONTHS), as_of)
+    return snapshot_profiles(derive(seen, as_of=date_literal(as_of))).drop("as_of")
+
+
+def snapshot_profiles(partials: DataFrame) -> DataFrame:
+    """The profiles of all given rows, per customer, counterpart and value of an ``as_of`` column.
 
     The interval spreads the payments evenly over 30 days for each active calendar month. A payment
     is recurring if it came in enough months at a short enough interval, and a subscription if its
     amount is also steady and its latest channel is one that standing payments use. The rules see
     the mean and deviation rounded to cents. ``last_amount`` is the largest in the main direction.
     """
-    months_back = f"{month_index(date_literal(as_of))} - {month_index('day')}"
-    is_recent = f"day >= {date_literal(as_of - timedelta(days=30))}"
-    seen = on_days(partials, add_months(as_of, -PROFILE_MONTHS), as_of)
-    totals = seen.groupBy(*PROFILE_KEY).agg(
+    months_back = f"{month_index('as_of')} - {month_index('day')}"
+    totals = partials.groupBy(*PROFILE_KEY, "as_of").agg(
         *named(
             **COUNTERPART_TOTALS,
             first_seen="min(day)",
             last_seen="max(day)",
             months_active=f"bit_count(bit_or(shiftleft(1, {months_back})))",
-            count_30d=f"sum(if({is_recent}, txn_count, 0))",
+            count_30d="sum(if(day >= date_sub(as_of, 30), txn_count, 0))",
         )
     )
     interval = f"{divide_half_even('300 * months_active', 'txn_count')} * 0.1"

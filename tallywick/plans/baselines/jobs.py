@@ -14,14 +14,15 @@ from tallywick.functions.money import divide_half_even, present
 from tallywick.plans.baselines import history
 from tallywick.plans.baselines.counterparts import commitments, profile_counterparts
 from tallywick.plans.baselines.publishing import BaselinePublisher
-from tallywick.plans.baselines.records import BASELINE_MAPS, PublishedBaselines
+from tallywick.plans.baselines.records import BASELINE_MAPS, published_figures
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.changes.decode import message_facts
 from tallywick.plans.facts import read_facts
 from tallywick.plans.rollups.metrics import as_partials, daily_totals
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, ROLLUPS, Export, Warehouse
 from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.log import Sink
 from tallywick.sources.scratch import working_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
@@ -44,24 +45,22 @@ def customer_baseline(
     cold_start: int = config.COLD_START_TRANSACTIONS,
     computed_at: datetime | None = None,
     masking_key: str | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Publish every customer's full baseline record as keyed JSON, working from the rollups.
 
     Returns the figures of the records that carry ``computed_at``, by default the present time.
     """
-    key, computed_at = config.resolve_masking_key(spark, masking_key), computed_at or datetime.now(UTC)
+    computed_at = computed_at or datetime.now(UTC)
     warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
-    warehouse.add(read_facts(spark, data_dir, key), EXPORT)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
     stamp = to_micros(computed_at) // 1000
-    publisher = BaselinePublisher(warehouse, cold_start=cold_start)
+    publisher = BaselinePublisher(warehouse, cold_start=cold_start, sink=sink)
     publisher.publish(as_of, computed_at, Batch(f"all-customers-{as_of}", stamp))
 
     messages = publisher.log.read().where(f"as_of = '{as_of}' AND value.computedAt = '{stamp}'")
-    profile_counts = messages.groupBy(*named(customer_id="key")).agg(
-        *named(profile_count="sum(cardinality(value.counterparts))")
-    )
     return present(
-        PublishedBaselines(messages).customers.join(profile_counts, "customer_id"),
+        published_figures(messages),
         f"""customer_id string, is_cold_start int, {_window_columns("w30")}, {_window_columns("w90")},
         w180_count bigint, w180_sum decimal(20,2), {_window_columns("w365")},
         {_bucket_columns("week", 4)}, weekly_slope decimal(20,2), {_bucket_columns("month", 6)},
@@ -79,9 +78,9 @@ def counterpart_profiles(
     masking_key: str | None = None,
 ) -> DataFrame:
     """Write the twelve-month profile of each customer's counterparts, working from their rollup."""
-    key, folder = config.resolve_masking_key(spark, masking_key), working_folder(spark, output)
+    folder = working_folder(spark, output)
     warehouse = Warehouse(spark, folder, [COUNTERPART_DAILY])
-    warehouse.add(read_facts(spark, data_dir, key), EXPORT)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
     profiles = profile_counterparts(warehouse.partials(COUNTERPART_DAILY), as_of)
     table = keyed_table(spark, f"{folder}/counterpart_profiles", "customer_id")
     table.overwrite(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,25 +16,20 @@ from tallywick.functions.dates import month_key, time_literal
 from tallywick.functions.expressions import no_rows
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import KeyFilter
-from tallywick.operators.upsert import upsert
-from tallywick.plans.baselines.records import (
-    MESSAGE_KEY,
-    MESSAGE_SCHEMA,
-    MESSAGE_VERSION,
-    PublishedBaselines,
-    baseline_messages,
-)
-from tallywick.plans.baselines.snapshot import BaselineTables, Snapshot
+from tallywick.operators.upsert import NewestRows
+from tallywick.plans.baselines.records import MESSAGE_SCHEMA, MESSAGE_VERSION, baseline_messages
+from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
+from tallywick.sources.log import Log, Sink
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
 log = logging.getLogger(__name__)
 
 
-def baseline_log(spark: SparkSession, folder: str) -> Table:
+def baseline_log(spark: SparkSession, folder: str, sink: Sink | None = None) -> Log:
     """The log of published baseline messages in a job's output folder."""
-    return Table(spark, f"{folder}/baselines", Layout("month", month_key("as_of"), file_format="json"))
+    return Log(spark, f"{folder}/baselines", Layout("month", month_key("as_of"), file_format="json"), sink)
 
 
 @dataclass(frozen=True)
@@ -48,18 +45,24 @@ class BaselineCache:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = keyed_table(spark, f"{folder}/baseline_cache", "key")
+        self._rows = NewestRows(self.table, ["key"], MESSAGE_VERSION)
 
-    def put(self, messages: DataFrame, batch: Batch | None = None) -> None:
+    def put(self, messages: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
         """Upsert baseline messages, in any order and with any repeats."""
-        rows = messages.select(*MESSAGE_KEY, "as_of", "value")
-        upsert(self.table, rows, MESSAGE_KEY, MESSAGE_VERSION, batch)
-        self.table.purge()
+        self._rows.put(messages.select("key", "as_of", "value"), batch, progress)
 
-    def baselines(self) -> PublishedBaselines:
-        """The cached baselines as they stand now."""
+    def catch_up(self, published: Table) -> None:
+        """Take in those committed folders of a baseline log that have not been taken in before."""
+        folders = published.folders()
+        if unread := sorted(set(folders) - set(self.table.progress().get("folders", ()))):
+            messages = self.table.spark.read.schema(MESSAGE_SCHEMA).json(unread, recursiveFileLookup=True)
+            self.put(messages, progress={"folders": folders})
+
+    def messages(self) -> DataFrame:
+        """The cached messages as they stand now."""
         if not self.table.exists():
-            return PublishedBaselines(no_rows(self.table.spark, StructType.fromDDL(MESSAGE_SCHEMA)))
-        return PublishedBaselines(self.table.read())
+            return no_rows(self.table.spark, StructType.fromDDL(MESSAGE_SCHEMA))
+        return self._rows.read()
 
 
 class BaselinePublisher:
@@ -70,17 +73,22 @@ class BaselinePublisher:
         warehouse: Warehouse,
         cache: BaselineCache | None = None,
         cold_start: int = COLD_START_TRANSACTIONS,
+        sink: Sink | None = None,
     ) -> None:
-        self.log = baseline_log(warehouse.spark, warehouse.folder)
+        self.log = baseline_log(warehouse.spark, warehouse.folder, sink)
+        self._targets = [self.log, *([cache.table] if cache else [])]
         self._warehouse = warehouse
         self._cache = cache
         self._cold_start = cold_start
 
+    def last_day(self) -> date:
+        """The ``as_of`` day of the last publication that reached both log and cache."""
+        return min(date.fromisoformat(table.progress()["as_of"]) for table in self._targets)
+
     def seed_cache(self, as_of: date, computed_at: datetime, batch: Batch) -> None:
         """Store every customer's record in the cache without publishing it, once per ``batch``."""
         if not self._cache.table.has(batch):
-            with temporary_folder(self._warehouse.spark) as scratch:
-                self._cache.put(self._messages(as_of, computed_at, None, scratch).where("is_sound"), batch)
+            self._cache.put(self._messages(as_of, computed_at).where("is_sound"), batch)
 
     def publish(
         self,
@@ -90,17 +98,15 @@ class BaselinePublisher:
         customers: KeyFilter | None = None,
     ) -> RefreshCounts:
         """Publish the sound records of the given customers, or of all, once per ``batch``."""
-        targets = [self.log, *([self._cache.table] if self._cache else [])]
-        if batch and all(table.has(batch) for table in targets):
+        if batch and all(table.has(batch) for table in self._targets):
             return RefreshCounts()
         with temporary_folder(self._warehouse.spark) as scratch:
-            messages = materialize(self._messages(as_of, computed_at, customers, scratch), scratch)
-            tally = messages.where("page = 0").selectExpr("count_if(is_sound)", "count_if(NOT is_sound)")
-            counts = RefreshCounts(*tally.first())
-            sound = messages.where("is_sound").drop("is_sound")
-            writes = [lambda: self.log.append(sound, batch)]
+            messages = materialize(self._messages(as_of, computed_at, customers), scratch)
+            counts = RefreshCounts(*messages.selectExpr("count_if(is_sound)", "count_if(NOT is_sound)").first())
+            sound, progress = messages.where("is_sound").drop("is_sound"), {"as_of": as_of.isoformat()}
+            writes = [lambda: self.log.append(sound, batch, progress)]
             if self._cache:
-                writes.append(lambda: self._cache.put(sound, batch))
+                writes.append(lambda: self._cache.put(sound, batch, progress))
             concurrently(self._warehouse.spark, writes)
         log.info("baselines of %s: %d published, %d failed", as_of, counts.published, counts.failed)
         return counts
@@ -114,17 +120,11 @@ class BaselinePublisher:
             log.info("%d customers changed", changed.size)
             return self.publish(as_of, computed_at, batch, changed) if changed.size else RefreshCounts()
 
-    def _messages(
-        self, as_of: date, computed_at: datetime, customers: KeyFilter | None, scratch: str
-    ) -> DataFrame:
+    def _messages(self, as_of: date, computed_at: datetime, customers: KeyFilter | None = None) -> DataFrame:
         rollups = [self._warehouse.partials(store) for store in ROLLUPS]
         if customers is not None:
             rollups = [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in rollups]
-        snapshot = Snapshot(*rollups, as_of, self._cold_start)
-        # The profiles are counted, paged and nested, which should take one pass over their rollup.
-        profiles = materialize(snapshot.profiles.drop("latest"), scratch)
-        baselines = BaselineTables(snapshot.customers, snapshot.breakdown, profiles)
-        return baseline_messages(baselines, computed_at)
+        return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
 
 
 def recently_ingested(ledger: DataFrame, now: datetime, minutes: int) -> DataFrame:

@@ -1,14 +1,12 @@
 """The published baseline record: one nested document per customer.
 
-A message is ``{"key", "as_of", "page", "value"}`` with the record as its value. A record nests all
-of the customer's counterpart profiles. Should a customer have more than fit in one row, the
-profiles are dealt over further pages, each a complete record apart from its share of them.
+A message is ``{"key", "as_of", "value"}`` with the record as its value. A record nests all of the
+customer's counterpart profiles, however many. Scoring never reads it: it uses the flat tables.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +17,6 @@ from tallywick.operators.ranking import latest_per_key
 from tallywick.plans.baselines.snapshot import Baselines
 from tallywick.plans.baselines.windows import MONTHS, WEEKS, with_window_moments
 
-PROFILES_PER_PAGE = 20_000
-MESSAGE_KEY = ("key", "page")
 MESSAGE_VERSION = "as_of, bigint(value.computedAt)"
 
 _MONEY = "decimal(20,2)"
@@ -93,7 +89,7 @@ _RECORD_FIELDS: _Fields = (
     ("counterparts", "counterparts", f"map<string, {_struct_type(_PROFILE_FIELDS)}>"),
 )
 
-MESSAGE_SCHEMA = f"key string, as_of date, page int, value {_struct_type(_RECORD_FIELDS)}"
+MESSAGE_SCHEMA = f"key string, as_of date, value {_struct_type(_RECORD_FIELDS)}"
 
 # Each map of the record: which breakdown rows it lists, and their value.
 BASELINE_MAPS = {
@@ -104,35 +100,21 @@ BASELINE_MAPS = {
 }
 
 
-def baseline_messages(
-    baselines: Baselines, computed_at: datetime, profiles_per_page: int = PROFILES_PER_PAGE
-) -> DataFrame:
+def baseline_messages(baselines: Baselines, computed_at: datetime) -> DataFrame:
     """The messages of freshly computed baselines, each marked ``is_sound`` or not.
 
     A record is unsound if the counterpart rollup holds more of the customer's recent transactions
     than the daily rollup, as it does while a write has reached only one of the two.
     """
     stamp = f"{to_micros(computed_at) // 1000}L"
-    counts = baselines.profiles.groupBy("customer_id").agg(
-        *named(
-            pages=f"int(ceil(count(*) / {profiles_per_page}))",
-            named_counterparts="count_if(count_30d > 0)",
-            named_transactions="sum(count_30d)",
-        )
-    )
     customers = (
         with_window_moments(baselines.customers)
         .join(_nested_maps(baselines.breakdown), "customer_id", "left")
-        .join(counts, "customer_id", "left")
-        .fillna({"pages": 1, "named_counterparts": 0, "named_transactions": 0})
-    )
-    pages = derive(customers, page="explode(sequence(0, pages - 1))").join(
-        _nested_profiles(derive(baselines.profiles, computed_at=stamp), counts),
-        ["customer_id", "page"],
-        "left",
+        .join(_nested_profiles(derive(baselines.profiles, computed_at=stamp)), "customer_id", "left")
+        .fillna({"named_counterparts": 0, "named_transactions": 0})
     )
     complete = derive(
-        pages,
+        customers,
         computed_at=f"string({stamp})",
         distinct_counterparts="named_counterparts + int(w30_count > named_transactions)",
         **{name: f"coalesce({name}, map())" for name in (*BASELINE_MAPS, "counterparts")},
@@ -140,46 +122,26 @@ def baseline_messages(
     return complete.selectExpr(
         "customer_id AS key",
         "as_of",
-        "page",
         f"{_encode(_RECORD_FIELDS)} AS value",
         "w30_count >= named_transactions AS is_sound",
     )
 
 
 def newest_messages(log: DataFrame) -> DataFrame:
-    """The newest message per customer and page in a log, as a cache would hold them."""
-    return latest_per_key(log.select(*MESSAGE_KEY, "as_of", "value"), MESSAGE_KEY, MESSAGE_VERSION)
-
+    """The newest message per customer in a log, as a cache would hold them."""
+    return latest_per_key(log.select("key", "as_of", "value"), ["key"], MESSAGE_VERSION)
 
-class PublishedBaselines:
-    """Baselines read back from messages, of which there is one per customer and page."""
 
-    def __init__(self, messages: DataFrame) -> None:
-        self._messages = messages
+def published_figures(messages: DataFrame) -> DataFrame:
+    """Every field of each message's record, with the profiles only as their ``profile_count``."""
+    fields = named(**_decode("value", _RECORD_FIELDS[:-1]), profile_count="cardinality(value.counterparts)")
+    return messages.select("as_of", *fields)
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        """Every field of the record but the profiles, one row per customer."""
-        first_pages = self._messages.where("page = 0")
-        return first_pages.select("as_of", *named(**_decode("value", _RECORD_FIELDS[:-1])))
 
-    @cached_property
-    def breakdown(self) -> DataFrame:
-        """The 90-day category averages, one row per customer and category."""
-        averages = self.customers.selectExpr("customer_id", "explode(category_avg_90d)")
-        return averages.select(
-            "customer_id",
-            *named(dimension="'category'", entry="key", avg_90d_cents=to_cents("value")),
-        )
-
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """Counterpart profiles. Pages that are left over from an older, longer record are skipped."""
-        stamped = derive(self._messages, stamp="value.computedAt")
-        first, further = stamped.where("page = 0"), stamped.where("page > 0")
-        current = first.unionByName(further.join(first, ["key", "as_of", "stamp"], "left_semi"))
-        nested = current.selectExpr("key AS customer_id", "explode(map_values(value.counterparts))")
-        return nested.select("customer_id", *named(**_decode("col", _PROFILE_FIELDS)))
+def published_profiles(messages: DataFrame) -> DataFrame:
+    """The counterpart profiles that the messages nest, one per row."""
+    nested = messages.selectExpr("key AS customer_id", "explode(map_values(value.counterparts))")
+    return nested.select("customer_id", *named(**_decode("col", _PROFILE_FIELDS)))
 
 
 def _nested_maps(breakdown: DataFrame) -> DataFrame:
@@ -190,14 +152,14 @@ def _nested_maps(breakdown: DataFrame) -> DataFrame:
     return breakdown.groupBy("customer_id").agg(*named(**maps))
 
 
-def _nested_profiles(profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    paged = derive(
-        profiles.join(counts.where("pages > 1"), "customer_id", "left"),
-        page="int(pmod(xxhash64(counterpart), coalesce(pages, 1)))",
-    )
+def _nested_profiles(profiles: DataFrame) -> DataFrame:
     entries = f"sort_array(collect_list(struct(counterpart, {_encode(_PROFILE_FIELDS)})))"
-    return paged.groupBy("customer_id", "page").agg(
-        *named(counterparts=f"map_from_entries({entries})")
+    return profiles.groupBy("customer_id").agg(
+        *named(
+            counterparts=f"map_from_entries({entries})",
+            named_counterparts="count_if(count_30d > 0)",
+            named_transactions="sum(count_30d)",
+        )
     )
 
 

@@ -83,14 +83,14 @@ class BaselineTables(NamedTuple):
     profiles: DataFrame
 
 
-def stored_once(baselines: Baselines, folder: str) -> BaselineTables:
-    """Baselines as tables in a job's folder, so that a restart need not compute them again."""
+def stored_once(baselines: Baselines, folder: str, made_from: str) -> BaselineTables:
+    """Baselines as tables in a job's folder. A restart computes them again only if ``made_from`` differs."""
     spark = baselines.customers.sparkSession
 
     def stored(part: str) -> DataFrame:
         table = keyed_table(spark, f"{folder}/baseline_{part}", "customer_id")
-        if not table.exists():
-            table.append(getattr(baselines, part))
+        if table.progress().get("made_from") != made_from:
+            table.overwrite(getattr(baselines, part), {"made_from": made_from})
         return table.read().drop(table.layout.column)
 
     return BaselineTables(*concurrently(spark, (partial(stored, part) for part in BaselineTables._fields)))

@@ -72,13 +72,18 @@ def with_window_moments(stats: DataFrame) -> DataFrame:
 
 
 def breakdown_windows(breakdown: DataFrame, as_of: date) -> DataFrame:
-    """Counts and absolute amounts over 30 and 90 days per customer and category or channel.
+    """Counts and absolute amounts over 30 and 90 days per customer and category or channel."""
+    entries = on_days(breakdown, as_of - timedelta(days=90), as_of)
+    return snapshot_breakdown(derive(entries, as_of=date_literal(as_of))).drop("as_of")
+
+
+def snapshot_breakdown(entries: DataFrame) -> DataFrame:
+    """``breakdown_windows`` per value of an ``as_of`` column, from the entries of its 90 days.
 
     ``avg_90d_cents`` is the mean per transaction, not per month.
     """
-    is_recent = f"day >= {date_literal(as_of - timedelta(days=30))}"
-    entries = on_days(breakdown, as_of - timedelta(days=90), as_of)
-    totals = entries.groupBy("customer_id", "dimension", "entry").agg(
+    is_recent = "day >= date_sub(as_of, 30)"
+    totals = entries.groupBy("customer_id", "as_of", "dimension", "entry").agg(
         *named(
             count_30d=f"sum(if({is_recent}, txn_count, 0))",
             amount_30d_cents=f"sum(if({is_recent}, abs_amount_cents, 0))",

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import derive
 from tallywick.operators.ranking import latest_per_key
-from tallywick.operators.upsert import upsert
+from tallywick.operators.upsert import ChangingRows
 from tallywick.operators.versions import with_next_version
 from tallywick.schemas import TRANSACTIONS, SourceTable
-from tallywick.sources.table import Layout, Table, keyed_table
+from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
 # Deleted transactions have no date and are remembered in month 0.
 _BY_TRANSACTION_MONTH = Layout(
@@ -27,24 +27,27 @@ class Replica:
 
     def __init__(self, spark: SparkSession, folder: str, source: SourceTable) -> None:
         self.source = source
-        if source is TRANSACTIONS:
+        self._by_month = source.name == TRANSACTIONS.name
+        if self._by_month:
             self.table = Table(spark, f"{folder}/{source.name}", _BY_TRANSACTION_MONTH)
         else:
             self.table = keyed_table(spark, f"{folder}/{source.name}", source.key)
+        self._rows = ChangingRows(self.table, [source.key])
 
-    def apply(self, changes: DataFrame, snapshot: DataFrame) -> None:
-        """Merge changes in one atomic step. ``snapshot`` is the state that a new copy starts from."""
-        columns = self.source.columns
-        rows = changes.selectExpr(*columns, "lsn AS last_lsn", "op = 'd' AS is_deleted")
-        if not self.table.exists():
+    def apply(self, changes: DataFrame, snapshot: DataFrame | None = None, batch: Batch | None = None) -> None:
+        """Add changes in one atomic step. ``snapshot`` is the state that a new copy starts from."""
+        rows = changes.selectExpr(*self.source.columns, "lsn AS last_lsn", "op = 'd' AS is_deleted")
+        if snapshot is not None and not self.table.exists():
             untouched = derive(snapshot, last_lsn="bigint(NULL)", is_deleted="false")
-            self.table.append(overlay(untouched, rows, self.source.key, "last_lsn"))
+            self.table.append(overlay(untouched, rows, self.source.key, "last_lsn"), batch)
+        elif self._by_month:
+            self._rows.move(rows, batch)
         else:
-            upsert(self.table, rows, [self.source.key], "last_lsn")
+            self._rows.put(rows, batch)
 
     def current(self) -> DataFrame:
         """The live rows, each with the ``last_lsn`` that decided it, null if never changed."""
-        return self.table.read().where("NOT is_deleted").select(*self.source.columns, "last_lsn")
+        return self._rows.live()
 
 
 def distinct_changes(decoded: DataFrame) -> DataFrame:

@@ -16,6 +16,15 @@ IS_OTHER_FEATURE = "(feature_category != 'essential') IS TRUE"
 VIEWS_MORTGAGES = f"startswith(screen_name, '{MORTGAGE_SCREENS}')"
 VIEWS_INVESTMENTS = f"startswith(screen_name, '{INVESTMENT_SCREENS}')"
 
+# What one event adds to the windows below. Scoring puts all of them into one pass.
+FEATURE_COUNTS = {"essential_count": f"bigint({IS_ESSENTIAL})", "other_count": f"bigint({IS_OTHER_FEATURE})"}
+LAST_OPENED = {"last_opened_at": "if(is_push_opened, event_time, NULL)"}
+SIGNALS = {
+    "mortgage_signals": f"bigint({VIEWS_MORTGAGES})",
+    "investment_signals": f"bigint({VIEWS_INVESTMENTS} OR merchant_category = 'investment')",
+}
+IS_NARROWING = "essential_count > 0 AND other_count = 0"
+
 # How far a session fell below the customer's usual length; null if that length is unknown.
 SESSION_DROP = (
     "(bigint(avg_session_duration_30d) - session_duration_s)"
@@ -32,11 +41,11 @@ def feature_use(activity: DataFrame, busy: str | None = None) -> DataFrame:
     totals = running(
         activity.drop("screen_name").distinct(),
         CUSTOMER,
-        sums={"essential_count": f"bigint({IS_ESSENTIAL})", "other_count": f"bigint({IS_OTHER_FEATURE})"},
-        maxima={"last_opened_at": "if(is_push_opened, event_time, NULL)"},
+        sums=FEATURE_COUNTS,
+        maxima=LAST_OPENED,
         busy=busy or busy_keys(activity, CUSTOMER),
     )
-    return derive(totals, narrowing="essential_count > 0 AND other_count = 0")
+    return derive(totals, narrowing=IS_NARROWING)
 
 
 def landmarks(activity: DataFrame, period: str = "0") -> DataFrame:
@@ -66,12 +75,8 @@ def product_interest(facts: DataFrame, activity: DataFrame, busy: str | None = N
     A signal is a view of one of the product's screens; an investment transaction is one too.
     """
     views = activity.select("event_id", "customer_id", "event_time", "screen_name").distinct()
-    signals = {
-        "mortgage_signals": f"bigint({VIEWS_MORTGAGES})",
-        "investment_signals": f"bigint({VIEWS_INVESTMENTS} OR merchant_category = 'investment')",
-    }
     busy = busy or busy_keys(as_events(facts, activity), CUSTOMER)
-    return trailing_sums(as_events(facts, views), CUSTOMER, MONTH_HOURS, signals, busy=busy)
+    return trailing_sums(as_events(facts, views), CUSTOMER, MONTH_HOURS, SIGNALS, busy=busy)
 
 
 def push_streaks(activity: DataFrame, profiles: DataFrame, profile_changes: DataFrame) -> DataFrame:

@@ -16,10 +16,20 @@ WEEK_HOURS = 7 * 24
 MONTH_HOURS = 30 * 24
 OUTBOUND_WIRE = "channel = 'wire' AND amount_cents < 0"
 
+# What one row adds to the windows below. Scoring puts several of them into one pass.
+SPEND = {"spend_7d_cents": "greatest(-amount_cents, 0)"}
+WIRE_COUNTS = {"wires_30d": "bigint(from_app IS NOT NULL)", "app_wires_30d": "bigint(from_app)"}
+
+
+def follows_app_use(last_app_at: str, seconds: int) -> str:
+    """Whether an outbound wire came at most ``seconds`` after that time; null for any other row."""
+    in_time = f"unix_micros(event_time) - unix_micros({last_app_at}) <= {seconds * SECOND_MICROS}"
+    return f"if({OUTBOUND_WIRE}, ({in_time}) IS TRUE, NULL)"
+
 
 def with_spend_7d(facts: DataFrame, busy: str | None = None) -> DataFrame:
     """Add the customer's ``debit_count`` and ``spend_7d_cents`` of the last seven days."""
-    debits = {"debit_count": "bigint(amount_cents < 0)", "spend_7d_cents": "greatest(-amount_cents, 0)"}
+    debits = {"debit_count": "bigint(amount_cents < 0)", **SPEND}
     return trailing_sums(facts, CUSTOMER, WEEK_HOURS, debits, busy=busy)
 
 
@@ -49,9 +59,8 @@ def outbound_wires(
 ) -> DataFrame:
     """The outbound wires, marked ``from_app`` if an app event came at most ``seconds`` before."""
     wires = facts.where(OUTBOUND_WIRE)
-    timed = asof_join(wires, activity, CUSTOMER, {"_app_at": "unix_micros(event_time)"}, busy=busy)
-    in_time = f"unix_micros(event_time) - _app_at <= {seconds * SECOND_MICROS}"
-    return derive(timed, from_app=f"coalesce({in_time}, false)").drop("_app_at")
+    timed = asof_join(wires, activity, CUSTOMER, {"_app_at": "event_time"}, busy=busy)
+    return derive(timed, from_app=follows_app_use("_app_at", seconds)).drop("_app_at")
 
 
 def wire_habits(
@@ -63,8 +72,7 @@ def wire_habits(
     """``outbound_wires`` with the customer's ``wires_30d`` and how many were ``app_wires_30d``."""
     busy = busy or busy_keys(union_all([facts.where(OUTBOUND_WIRE), activity]), CUSTOMER)
     wires = outbound_wires(facts, activity, seconds, busy)
-    counts = {"wires_30d": "1L", "app_wires_30d": "bigint(from_app)"}
-    return trailing_sums(wires, CUSTOMER, MONTH_HOURS, counts, busy=busy)
+    return trailing_sums(wires, CUSTOMER, MONTH_HOURS, WIRE_COUNTS, busy=busy)
 
 
 def with_previous_payment(facts: DataFrame) -> DataFrame:

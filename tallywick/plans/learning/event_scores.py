@@ -7,11 +7,14 @@ beyond its essential features within the next days, which is when a message is w
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.dates import time_literal
 from tallywick.functions.expressions import derive, named
@@ -19,9 +22,11 @@ from tallywick.operators.windows import asof_join
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY
 from tallywick.plans.features.context import with_market_readings
 from tallywick.plans.features.engagement import IS_OTHER_FEATURE, SESSION_DROP
-from tallywick.plans.learning.segments import Clusters, fit_clusters
-from tallywick.plans.learning.training import fit_forest, numeric, signed_log, with_probabilities
+from tallywick.plans.learning.segments import BY_CLUSTER, Clusters, fit_clusters
+from tallywick.plans.learning.training import fit_forest, numeric, save_model, signed_log, with_probabilities
 from tallywick.plans.rules.scorer import Scorer
+from tallywick.sources.folder import Folder
+from tallywick.sources.table import Table
 
 FOLLOW_UP = timedelta(days=7)
 _USUAL_BEHAVIOURS = 8
@@ -57,14 +62,14 @@ RELEVANCE_FEATURES = ANOMALY_FEATURES | numeric(
 )
 
 
-def event_features(scorer: Scorer, market: DataFrame, observed_until: datetime) -> DataFrame:
+def event_features(scorer: Scorer, market: DataFrame, observed_until: datetime, scratch: str) -> DataFrame:
     """The features of every scored event, its ``labels``, and whether the customer ``explored``."""
     events = scorer.events().select(*EVENT_KEY, *CUSTOMER, "event_time")
     movement = named(market_movement="max(abs(try_divide(double(metric_change), double(metric_value))))")
     markets = with_market_readings(events, market).groupBy(*EVENT_KEY).agg(*movement)
     outcomes = with_follow_up(events, scorer.activity, observed_until, scorer.busy)
     return (
-        scorer.enrich()
+        scorer.enrich(scratch)
         .join(markets, list(EVENT_KEY), "left")
         .join(outcomes.select(*EVENT_KEY, "explored"), list(EVENT_KEY), "left")
         .select(*events.columns, "labels", "explored", *named(**RELEVANCE_FEATURES))
@@ -84,28 +89,41 @@ def with_follow_up(
     return derive(ahead, explored=explored).drop("_visit_at")
 
 
-def fit_usual_behaviour(features: DataFrame) -> Clusters:
-    """The centres of usual behaviour."""
-    return fit_clusters(features, "event_id", list(ANOMALY_FEATURES), _USUAL_BEHAVIOURS)
-
-
-def with_anomaly_score(features: DataFrame, usual: Clusters, training: DataFrame) -> DataFrame:
-    """Add ``anomaly_score`` from 0 to 1, the rank of the event's distance among ``training``."""
-    shares = ", ".join(str(step / _RANKS) for step in range(1, _RANKS + 1))
-    quantiles = usual.assign(training).selectExpr(f"percentile_approx(distance, array({shares}))")
-    cuts = ", ".join(f"{cut}D" for cut in quantiles.first()[0] or [0.0])
-    score = f"cardinality(filter(array({cuts}), cut -> cut < distance)) / {_RANKS}"
-    return derive(usual.assign(features), anomaly_score=score).drop("cluster", "distance")
-
-
-def fit_relevance(features: DataFrame) -> PipelineModel:
-    """Train on the events whose follow-up is known."""
-    known = features.where("explored IS NOT NULL")
-    rows = known.selectExpr("event_id", *RELEVANCE_FEATURES, "double(explored) AS label")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=5, minInstancesPerNode=10)
-    return fit_forest(rows, "event_id", RELEVANCE_FEATURES, ("idle", "explored"), forest)
-
-
-def with_relevance_score(features: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``relevance_score`` from 0 to 1."""
-    return derive(with_probabilities(features, model), relevance_score="least(probabilities[1], 1)")
+@dataclass(frozen=True)
+class EventScores:
+    """The centres of usual behaviour, the distances at which ranks begin, and the relevance classifier."""
+
+    usual: Clusters
+    rank_cuts: Sequence[float]
+    relevance: PipelineModel
+
+    @classmethod
+    def fit(cls, features: DataFrame) -> EventScores:
+        """Learn from ``event_features``; relevance only from events whose follow-up is known."""
+        usual = fit_clusters(features, "event_id", list(ANOMALY_FEATURES), _USUAL_BEHAVIOURS)
+        shares = ", ".join(str(step / _RANKS) for step in range(1, _RANKS + 1))
+        cuts = usual.assign(features).selectExpr(f"percentile_approx(distance, array({shares}))").first()[0]
+        known = features.where("explored IS NOT NULL")
+        rows = known.selectExpr("event_id", *RELEVANCE_FEATURES, "double(explored) AS label")
+        forest = RandomForestClassifier(numTrees=20, maxDepth=5, minInstancesPerNode=10)
+        return cls(usual, cuts or [0.0], fit_forest(rows, "event_id", RELEVANCE_FEATURES, ("idle", "explored"), forest))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> EventScores:
+        """The models that ``save`` stored at this path."""
+        usual = Clusters.load(Table(spark, f"{path}/usual_behaviour", BY_CLUSTER), list(ANOMALY_FEATURES))
+        return cls(usual, json.loads(Folder(spark, path).read_text("rank_cuts.json")), PipelineModel.load(path))
+
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Save all parts beside their earlier versions and return their path."""
+        path = save_model(self.relevance, folder, "event_scores")
+        self.usual.save(Table(spark, f"{path}/usual_behaviour", BY_CLUSTER))
+        Folder(spark, path).create_text("rank_cuts.json", json.dumps(self.rank_cuts))
+        return path
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``anomaly_score`` and ``relevance_score``, both from 0 to 1."""
+        cuts = ", ".join(f"{cut}D" for cut in self.rank_cuts)
+        rank = f"cardinality(filter(array({cuts}), cut -> cut < distance)) / {_RANKS}"
+        ranked = derive(self.usual.assign(features), anomaly_score=rank).drop("cluster", "distance")
+        return derive(with_probabilities(ranked, self.relevance), relevance_score="least(probabilities[1], 1)")

@@ -17,12 +17,10 @@ from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
 from tallywick.schemas import APP_EVENTS, CARDS, CRM_PROFILES, CUSTOMERS, LOANS, MARKET_DATA, TRANSACTIONS
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.scratch import materialize, temporary_folder, working_folder
-from tallywick.sources.table import Layout, Table
+from tallywick.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_BY_CLUSTER = Layout("cluster", "cluster")
-
 
 def behaviour_segments(
     spark: SparkSession, data_dir: str, *, output: str | None = None, count: int = 5
@@ -30,7 +28,7 @@ def behaviour_segments(
     """Group customers into segments by activity, money out, money in and card use."""
     features = materialize(segments.behaviour_features(read_facts(spark, data_dir)))
     clusters = segments.fit_clusters(features, "customer_id", list(segments.BEHAVIOUR), count)
-    clusters.save(Table(spark, f"{working_folder(spark, output)}/segment_centres", _BY_CLUSTER))
+    clusters.save(Table(spark, f"{working_folder(spark, output)}/segment_centres", segments.BY_CLUSTER))
     return clusters.assign(features).selectExpr(*features.columns, "cluster AS segment_id")
 
 
@@ -96,27 +94,25 @@ def learned_event_scores(
     output: str | None = None,
     scoring: Scoring = DEFAULT_SCORING,
     observed_until: datetime = EXPORT_TIME,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Add a learned anomaly score and relevance score to each enriched event.
+    """Add an anomaly and a relevance score to each enriched event, from new models or those at ``model_path``.
 
     ``explored`` is the outcome that relevance predicts. It is null for events too close to
     ``observed_until``, the end of the app events.
     """
-    folder = working_folder(spark, output)
     scorer = scoring.scorer(spark, data_dir, APP_EVENTS, CRM_PROFILES, LOANS, CARDS)
     market = Dataset(spark, data_dir).read(MARKET_DATA)
     with temporary_folder(spark) as scratch:
-        features = event_scores.event_features(scorer.staged(scratch), market, observed_until)
+        features = event_scores.event_features(scorer, market, observed_until, scratch)
         features = materialize(derive(features, held_out=HELD_OUT))
-    training = features.where("NOT held_out")
-
-    usual = event_scores.fit_usual_behaviour(training)
-    usual.save(Table(spark, f"{folder}/usual_behaviour", _BY_CLUSTER))
-    relevance = event_scores.fit_relevance(training)
-    save_model(relevance, folder, "relevance")
+    if model_path:
+        model = event_scores.EventScores.load(spark, model_path)
+    else:
+        model = event_scores.EventScores.fit(features.where("NOT held_out"))
+        model.save(spark, working_folder(spark, output))
 
-    scored = event_scores.with_anomaly_score(features, usual, training)
-    scored = event_scores.with_relevance_score(scored, relevance)
+    scored = model.score(features)
     error = scored.where("held_out").selectExpr("avg(pow(relevance_score - int(explored), 2))")
     log.info("held-out mean squared error of relevance: %s", error.first()[0])
     return scored.selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywick.config import CARD_CHANNELS
 from tallywick.functions.expressions import derive, derive_once, named, one_of, record, text
 from tallywick.plans.learning.training import SEED, training_rows
-from tallywick.sources.table import Table
+from tallywick.sources.table import Layout, Table
 
 BEHAVIOUR = {
     "log_count": "log1p(count(*))",
@@ -22,6 +22,8 @@ BEHAVIOUR = {
     "card_share": f"count_if({one_of('channel', CARD_CHANNELS)}) / count(*)",
 }
 
+BY_CLUSTER = Layout("cluster", "cluster")
+
 _MAX_ATTEMPTS = 5
 
 # Sums of doubles differ in their last bits with the order of tasks; rounding hides that.
@@ -66,6 +68,14 @@ class Clusters:
         )
         table.overwrite(table.spark.sql(f"SELECT inline(array({cells}))"))
 
+    @classmethod
+    def load(cls, table: Table, features: Sequence[str]) -> Clusters:
+        """The clusters that ``save`` stored."""
+        cells = {(row.cluster, row.feature): row for row in table.read().collect()}
+        centres = [[cells[number, name] for name in features] for number in range(len(cells) // len(features))]
+        means, deviations = ([cell[part] for cell in centres[0]] for part in ("mean", "std"))
+        return cls(features, means, deviations, [[cell.centre for cell in centre] for centre in centres])
+
 
 def behaviour_features(facts: DataFrame) -> DataFrame:
     """The four unscaled features of each customer with a transaction."""

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.expressions import named, text, union_all
 from tallywick.functions.money import present
+from tallywick.plans.quality import lateness
 from tallywick.plans.quality.constraints import domain_violations, orphans, repeated_keys
 from tallywick.plans.quality.erasure import erase
 from tallywick.plans.quality.uploads import UploadStore, upload_violations
-from tallywick.schemas import CUSTOMERS, MARKET_DATA, PARENT_TABLES, SOURCE_TABLES, TRANSACTIONS, TXN_UPLOADS
+from tallywick.schemas import (
+    APP_DELIVERIES,
+    CUSTOMERS,
+    FEED_TABLES,
+    MARKET_DATA,
+    PARENT_TABLES,
+    SOURCE_TABLES,
+    TRANSACTIONS,
+    TXN_UPLOADS,
+)
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.scratch import working_folder
+from tallywick.sources.scratch import materialize, working_folder
 from tallywick.sources.table import keyed_table
 
 _CUSTOMER_TABLES = tuple(table for table in SOURCE_TABLES if "customer_id" in table.columns)
@@ -97,7 +107,8 @@ def erase_customers(
 ) -> DataFrame:
     """Erase the given customers, by default the inactive ones, from copies of all their tables.
 
-    Returns the row counts of each table before and after.
+    Returns the row counts of each table before and after. Raises ``RemovalIncomplete`` if erased rows
+    remain in files of an earlier run.
     """
     data, folder = Dataset(spark, data_dir), working_folder(spark, output)
     if customer_ids is None:
@@ -123,6 +134,15 @@ def erase_customers(
     )
 
 
+def feed_lateness(
+    spark: SparkSession, data_dir: str, *, delays: Sequence[int] = (10, 30, 300, 3600, 86_400, 604_800)
+) -> DataFrame:
+    """Measure how late and out of order each feed arrives, and what each allowed delay in seconds would lose."""
+    data = Dataset(spark, data_dir)
+    delivered = union_all(lateness.deliveries(feed, data.read(feed)) for feed in (APP_DELIVERIES, *FEED_TABLES))
+    return lateness.daily_lateness(materialize(lateness.first_deliveries(delivered)), delays)
+
+
 def _rows_per_customer(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
     """Row counts per table and customer, plus a zero for each table so that empty ones show."""
     owners = union_all(

@@ -14,10 +14,10 @@ from tallywick.plans.changes.decode import change_facts
 from tallywick.plans.facts import read_facts, retained
 from tallywick.plans.rollups import metrics
 from tallywick.plans.rollups.corrections import monthly_drift, repair_daily
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, LEDGER, Export, Warehouse
 from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.scratch import materialize, working_folder
+from tallywick.sources.scratch import materialize, temporary_folder, working_folder
 
 AMOUNT_COLUMNS = (
     "txn_count bigint, amount_sum decimal(20,2), amount_min decimal(15,2), amount_max decimal(15,2)"
@@ -37,7 +37,7 @@ def daily_metrics_backfill(
     Returns each day's figures as stored, with an exact count of its counterparts.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.backfill(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)))
+    warehouse.backfill(Export.read(spark, data_dir, masking_key))
     days = read_facts(spark, data_dir).groupBy(*metrics.DAILY_KEY)
     exact = days.agg(*named(distinct_counterparts="count(DISTINCT counterpart)"))
     return present(
@@ -52,7 +52,7 @@ def counterpart_daily_backfill(
 ) -> DataFrame:
     """Build the counterpart rollup from the whole history, replacing the months that it covers."""
     warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY])
-    warehouse.backfill(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)))
+    warehouse.backfill(Export.read(spark, data_dir, masking_key))
     rollup = metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY))
     return present(rollup, COUNTERPART_DAY_COLUMNS)
 
@@ -94,7 +94,7 @@ def distinct_counterparts_sketch(
 ) -> DataFrame:
     """Estimate each customer's distinct counterparts over three windows from the daily sketches."""
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
 
     def estimate(condition: str) -> str:
         return f"hll_sketch_estimate(hll_union_agg(counterpart_sketch) FILTER (WHERE {condition}))"
@@ -119,10 +119,11 @@ def corrected_daily_metrics(
 ) -> DataFrame:
     """Repair the stored daily rollup so that corrected and deleted transactions are retracted."""
     key = resolve_masking_key(spark, masking_key)
-    exported = read_facts(spark, data_dir, key)
+    export = Export.read(spark, data_dir, key)
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.add(exported, EXPORT)
-    repair_daily(warehouse, exported, _masked_changes(spark, data_dir, key))
+    warehouse.load(export)
+    with temporary_folder(spark) as scratch:
+        repair_daily(warehouse, export.facts, _masked_changes(spark, data_dir, key, scratch))
     return present(
         warehouse.merged(DAILY),
         f"customer_id string, day date, {AMOUNT_COLUMNS}, income decimal(20,2)",
@@ -149,11 +150,12 @@ def retention_sweep(
 ) -> DataFrame:
     """Expire ledger rows after 14 days and rollup rows after 15 months.
 
-    The export is loaded first unless ``output`` already holds it. Returns each month's rows before
-    the sweep, and its rows and amount after it.
+    A table that ``output`` does not hold yet is first made from the export. Returns each month's rows
+    before the sweep, and its rows and amount after it. Raises ``RemovalIncomplete`` if expired rows
+    remain in files of an earlier run.
     """
     warehouse = Warehouse(spark, working_folder(spark, output))
-    warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
+    warehouse.load(Export.read(spark, data_dir, masking_key), only_missing=True)
     months = ["table_name", "month"]
     before = materialize(_stored_rows(warehouse).groupBy(months).agg(*named(rows_before="count(*)")))
     warehouse.sweep(now)
@@ -170,8 +172,8 @@ def retention_sweep(
     )
 
 
-def _masked_changes(spark: SparkSession, data_dir: str, masking_key: str) -> DataFrame:
-    return materialize(change_facts(Dataset(spark, data_dir).read(TXN_MESSAGES), masking_key))
+def _masked_changes(spark: SparkSession, data_dir: str, masking_key: str, scratch: str | None = None) -> DataFrame:
+    return materialize(change_facts(Dataset(spark, data_dir).read(TXN_MESSAGES), masking_key), scratch)
 
 
 def _stored_rows(warehouse: Warehouse) -> DataFrame:

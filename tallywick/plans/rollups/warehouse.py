@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import hmac
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -11,18 +11,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.config import LEDGER_RETENTION_DAYS, ROLLUP_RETENTION_MONTHS
+from tallywick.config import LEDGER_RETENTION_DAYS, ROLLUP_RETENTION_MONTHS, resolve_masking_key
 from tallywick.functions import dates
-from tallywick.operators.parallel import concurrently
+from tallywick.operators.parallel import Result, concurrently
+from tallywick.operators.upsert import read_merged
+from tallywick.plans.facts import read_facts
 from tallywick.plans.rollups import metrics
+from tallywick.schemas import TRANSACTIONS
+from tallywick.sources.dataset import Dataset
+from tallywick.sources.removal import RemovalIncomplete, purge_and_list
 from tallywick.sources.table import Batch, Layout, Table
 
-log = logging.getLogger(__name__)
-
 # The one-off load of the exported table; repeating it has no effect.
 EXPORT = Batch("export", 0)
 
 
+@dataclass(frozen=True)
+class Export:
+    """The masked facts of the exported table, and a ``version`` that changes with its files or the key."""
+
+    facts: DataFrame
+    version: str | None
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, masking_key: str | None = None) -> Export:
+        """The export in a folder of input tables. That of a database has no version."""
+        key, files = resolve_masking_key(spark, masking_key), Dataset(spark, data_dir).version(TRANSACTIONS)
+        version = files and hmac.digest(key.encode(), files.encode(), "sha256").hex()
+        return cls(read_facts(spark, data_dir, key), version)
+
+
 def _live_ledger_rows(now: datetime) -> tuple[date, str]:
     cutoff = now - timedelta(days=LEDGER_RETENTION_DAYS)
     return dates.day_of(cutoff), f"transaction_date > {dates.time_literal(cutoff)}"
@@ -95,28 +113,29 @@ class Warehouse:
         return self.tables[store].read()
 
     def merged(self, store: Store, months: Collection[str] | None = None) -> DataFrame:
-        """All or some months with one row per key.
-
-        No single write holds a key twice, so a month that consists of one write needs no shuffle.
-        """
-        table = self.tables[store]
-        writes = {month: n for month, n in table.partitions().items() if months is None or month in months}
-        layered = {month for month, count in writes.items() if count > 1}
-        rest = table.read(writes.keys() - layered).drop("month")
-        return store.merge(table.read(layered).drop("month")).unionByName(rest) if layered else rest
+        """All or some months with one row per key."""
+        return read_merged(self.tables[store], store.merge, months)
 
     def add(self, facts: DataFrame, batch: Batch) -> None:
         """Append masked facts to every table that does not hold this batch yet."""
         self._each(lambda store, table: table.append(store.build(facts), batch))
 
-    def backfill(self, facts: DataFrame) -> None:
-        """Replace the months that the masked export covers. This also counts as its ``EXPORT`` load."""
-        reload = Batch(EXPORT.writer, time.time_ns())
-        self._each(lambda store, table: table.replace(store.build(facts), batch=reload))
+    def load(self, export: Export, *, only_missing: bool = False) -> None:
+        """Make sure that every table, or every one that does not exist yet, holds exactly this export.
+
+        A table that holds another one is rebuilt. If a stream has added to it since, that would lose the
+        stream's facts, and the load is refused.
+        """
+        self._each(lambda store, table: None if only_missing and table.exists() else self._load(store, table, export))
+
+    def backfill(self, export: Export) -> None:
+        """Replace the months that the export covers. This also counts as its ``load``."""
+        reload, loaded = Batch(EXPORT.writer, time.time_ns()), {EXPORT.writer: export.version}
+        self._each(lambda store, table: table.replace(store.build(export.facts), None, reload, loaded))
 
-    def compact(self, fan_in: int) -> None:
-        """Merge the partial rows of recent batches once ``fan_in`` of them have gathered."""
-        self._each(lambda store, table: table.compact(fan_in, store.merge))
+    def compact(self) -> None:
+        """Merge the partial rows of recent batches once enough of them have gathered."""
+        self._each(lambda store, table: table.compact(store.merge))
 
     def consolidate(self) -> None:
         """Rewrite every table with one row per key."""
@@ -126,14 +145,27 @@ class Warehouse:
         """Remove the rows that have expired by ``now``.
 
         Wholly expired months are dropped unread, the month of the cut-off is rewritten if it has an
-        expired row, and later months are not touched.
+        expired row, and later months are not touched. If expired rows then remain in files of an earlier
+        run, this raises ``RemovalIncomplete``.
         """
-        self._each(partial(self._sweep, now=now))
-
-    def _each(self, action: Callable[[Store, Table], None]) -> None:
-        concurrently(self.spark, (partial(action, *entry) for entry in self.tables.items()))
-
-    def _sweep(self, store: Store, table: Table, now: datetime) -> None:
+        if leftovers := [folder for found in self._each(partial(self._sweep, now=now)) for folder in found]:
+            raise RemovalIncomplete(leftovers)
+
+    def _each(self, action: Callable[[Store, Table], Result]) -> list[Result]:
+        return concurrently(self.spark, (partial(action, *entry) for entry in self.tables.items()))
+
+    def _load(self, store: Store, table: Table, export: Export) -> None:
+        loaded = {EXPORT.writer: export.version}
+        has_changed = table.progress().get(EXPORT.writer) != export.version
+        if not table.has(EXPORT):
+            table.append(store.build(export.facts), EXPORT, loaded)
+        elif table.writers() != {EXPORT.writer}:
+            if has_changed:
+                raise ValueError(f"{table.path} was started from another export or masking key; use a new output")
+        elif has_changed or export.version is None:
+            table.overwrite(store.build(export.facts), loaded)
+
+    def _sweep(self, store: Store, table: Table, now: datetime) -> list[str]:
         first_day, is_live = store.live_rows(now)
         boundary = dates.month_number(first_day)
         expired = {month for month in table.partitions() if int(month) < boundary}
@@ -142,5 +174,4 @@ class Warehouse:
             mixed.clear()
         if expired or mixed:
             table.replace(self.merged(store, mixed).where(is_live), expired | mixed)
-        for path in table.purge():
-            log.warning("%s is obsolete and may hold expired rows; have it deleted", path)
+        return purge_and_list(table, lambda rows: rows.where(f"NOT {is_live}"))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from tallywick.config import DEFAULT_THRESHOLDS, Thresholds
 from tallywick.functions.dates import BEGINNING_OF_TIME, time_literal
-from tallywick.functions.expressions import derive, named, one_of, record, union_all
+from tallywick.functions.expressions import derive, named, record, union_all
 from tallywick.functions.money import to_cents
-from tallywick.operators.skew import lookup_join
+from tallywick.operators.skew import KeyFilter, lookup_join
 from tallywick.operators.windows import asof_join, running
 from tallywick.plans.facts import CUSTOMER
 from tallywick.plans.rules.rulebook import loan_stress
 from tallywick.schemas import CARDS, CRM_PROFILES, CUSTOMERS, LOANS, SourceTable
+from tallywick.sources.scratch import materialize
 
 # The only columns that scoring reads, beside each table's key and customer. None is personal data
 # or a ground-truth label.
@@ -26,7 +27,7 @@ SCORED_COLUMNS = {
     CARDS: ("card_type", "status", "plafond_limit", "plafond_used"),
 }
 
-_IS_LIVE_CREDIT_CARD = "card_type = 'credit' AND status = 'active' AND plafond_limit > 0"
+IS_LIVE_CREDIT_CARD = "card_type = 'credit' AND status = 'active' AND plafond_limit > 0"
 _CARD_FIGURES = {f"{name}_cents": to_cents(name) for name in ("plafond_limit", "plafond_used")}
 
 
@@ -58,20 +59,21 @@ class FixedEntities:
 
     def with_state(self, events: DataFrame, busy: str) -> DataFrame:
         """Add the customer's tag, CRM figures and counts of stressed loans."""
-        for table, rows in self._tables.items():
-            if table is CARDS:
-                continue
-            if table is LOANS:
-                counts = {name: f"sum({flag})" for name, flag in self._stress.items()}
-                state = rows.groupBy(*CUSTOMER).agg(*named(**counts))
-            else:
-                state = rows.select(*CUSTOMER, *named(**_own_state(table, "updated_at")))
-            events = lookup_join(events, state, CUSTOMER, spread_by="event_id", busy=busy)
-        return events
+        states = [self._state(table, rows) for table, rows in self._tables.items() if table is not CARDS]
+        if not states:
+            return events
+        # The small tables meet each other first, in one aggregation, so the events are shuffled only once.
+        parts = union_all(states)
+        folds = {name: f"{'sum' if name in self._stress else 'max'}({name})" for name in parts.columns[1:]}
+        combined = parts.groupBy(*CUSTOMER).agg(*named(**folds))
+        return lookup_join(events, combined, CUSTOMER, spread_by="event_id", busy=busy)
+
+    def _state(self, table: SourceTable, rows: DataFrame) -> DataFrame:
+        return rows.select(*CUSTOMER, *named(**(self._stress if table is LOANS else _own_state(table, "updated_at"))))
 
     def with_cards(self, events: DataFrame, busy: str, wanted: str = "true") -> DataFrame:
         """One row per event and active credit card of its customer that meets ``wanted``."""
-        live = self._tables[CARDS].where(_IS_LIVE_CREDIT_CARD)
+        live = self._tables[CARDS].where(IS_LIVE_CREDIT_CARD)
         cards = live.select(*CUSTOMER, "card_id", *named(**_CARD_FIGURES)).where(wanted)
         return lookup_join(events, cards, CUSTOMER, spread_by="event_id", how="inner", busy=busy)
 
@@ -92,6 +94,24 @@ class ChangingEntities:
         self._versions = {table: _versions(table, rows, changes) for table, rows in tables.items()}
         self._stress = loan_stress(limits)
 
+    @classmethod
+    def of_customers(
+        cls,
+        customers: KeyFilter,
+        tables: Mapping[SourceTable, DataFrame],
+        changes: DataFrame,
+        limits: Thresholds,
+        scratch: str,
+    ) -> ChangingEntities:
+        """Just the entities that these customers have ever held, each with all of its versions."""
+        keyed = {table: derive(rows, record_key=table.key) for table, rows in tables.items()}
+        owned = derive(changes, customer_id=f"coalesce({', '.join(f'{t.name}.customer_id' for t in tables)})")
+        holdings = union_all(rows.select(*CUSTOMER, "record_key") for rows in (*keyed.values(), owned))
+        keys = customers.keep(holdings, spread_by="record_key").select("record_key").distinct()
+        held = KeyFilter(materialize(keys, scratch))
+        own_rows = {table: held.keep(rows, spread_by="record_key") for table, rows in keyed.items()}
+        return cls(own_rows, held.keep(changes, spread_by="lsn"), limits)
+
     def owners(self) -> list[DataFrame]:
         """The ``customer_id`` of every version of every entity."""
         return [versions.select(*CUSTOMER) for versions in self._versions.values()]
@@ -117,7 +137,7 @@ class ChangingEntities:
         state, so the work does not multiply with the number of changes.
         """
         versions = derive(self._versions[CARDS], **_CARD_FIGURES)
-        qualifies = f"op != 'd' AND {_IS_LIVE_CREDIT_CARD} AND {wanted}"
+        qualifies = f"op != 'd' AND {IS_LIVE_CREDIT_CARD} AND {wanted}"
         versions = derive(versions, holder=f"if({qualifies}, customer_id, NULL)").drop("customer_id")
         held = versions.selectExpr("holder AS customer_id", "card_id").dropna().distinct()
         pairs = lookup_join(events, held, CUSTOMER, spread_by="event_id", how="inner", busy=busy)
@@ -142,14 +162,17 @@ class ChangingEntities:
 
 
 def scored_changes(decoded: DataFrame) -> DataFrame:
-    """Valid decoded messages, cut down to the columns that scoring reads and timed at their commit."""
+    """Decoded messages, cut down to the columns that scoring reads and timed at their commit.
+
+    Those about other tables remain without a ``record_key``: they still show how far the feed has come.
+    """
     rows = {
         table.name: record(**{name: f"{table.name}.{name}" for name in (table.key, *CUSTOMER, *columns)})
         for table, columns in SCORED_COLUMNS.items()
         if table.name in decoded.columns
     }
-    valid = decoded.where(f"status = 'ok' AND {one_of('source_table', rows)}")
-    return valid.select("source_table", "op", "lsn", *named(event_time="committed_at", **rows))
+    timed = decoded.where("status IN ('ok', 'unlisted_table')")
+    return timed.select("source_table", "record_key", "op", "lsn", *named(event_time="committed_at", **rows))
 
 
 def _own_state(table: SourceTable, updated_at: str) -> dict[str, str]:

@@ -22,6 +22,7 @@ from tallywick.plans.rules.scorer import Scorer
 from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
 from tallywick.schemas import APP_EVENTS, CARDS, CRM_PROFILES, CUSTOMERS, LOANS
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.log import Sink
 from tallywick.sources.scratch import temporary_folder, working_folder
 
 _AGAINST_PROFILE = (
@@ -31,13 +32,18 @@ _AGAINST_PROFILE = (
 
 
 def enriched_events(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, scoring: Scoring = DEFAULT_SCORING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Tag every new transaction and app event with all rules that fire, and publish it as JSON."""
     scorer = scoring.scorer(spark, data_dir, APP_EVENTS, CUSTOMERS, CRM_PROFILES, LOANS, CARDS)
-    log = enriched_log(spark, working_folder(spark, output))
+    log = enriched_log(spark, working_folder(spark, output), sink)
     with temporary_folder(spark) as scratch:
-        log.overwrite(enriched_messages(scorer.staged(scratch).enrich()))
+        log.overwrite(enriched_messages(scorer.enrich(scratch)))
     return flatten_enriched(log.read()).drop("baseline_date")
 
 

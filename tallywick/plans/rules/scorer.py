@@ -17,7 +17,9 @@ from tallywick.functions.dates import time_literal
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.masking import token
 from tallywick.operators.skew import busy_keys, lookup_join
+from tallywick.operators.windows import running, trailing_sums
 from tallywick.plans.baselines.counterparts import PROFILE_KEY
+from tallywick.plans.baselines.history import NIGHT_BEFORE
 from tallywick.plans.baselines.snapshot import Baselines
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY, as_events
 from tallywick.plans.features import engagement, spending
@@ -47,6 +49,7 @@ class Scorer:
     Baselines must be older than the events that they judge, or an outlier would hide in its own
     normal. ``activity`` may be left out where no rule about the app is asked for. Facts that are not
     masked yet come with a ``masking_key``, and only the counterparts that appear in labels are hashed.
+    ``nightly`` baselines are those of many days, and each event meets that of the night before it.
     """
 
     facts: DataFrame
@@ -56,6 +59,7 @@ class Scorer:
     entities: Entities
     limits: Thresholds = DEFAULT_THRESHOLDS
     masking_key: str | None = field(default=None, repr=False)
+    nightly: bool = False
 
     @cached_property
     def rules(self) -> dict[str, Rule]:
@@ -68,13 +72,6 @@ class Scorer:
         events = self._recent(as_events(self.facts, self.activity)).select(*CUSTOMER)
         return busy_keys(union_all([events, *self.entities.owners()]), CUSTOMER)
 
-    def staged(self, scratch: str) -> Scorer:
-        """This scorer over a copy of just the facts that its windows reach.
-
-        ``enrich`` reads them once per feature, which should not mean a scan of all history each time.
-        """
-        return replace(self, facts=materialize(self._recent(self.facts), scratch))
-
     def transactions(self) -> DataFrame:
         """The transactions to score."""
         return self._scored(as_events(self.facts))
@@ -111,21 +108,21 @@ class Scorer:
 
     def with_baseline(self, events: DataFrame) -> DataFrame:
         """Add the customer's window figures. A customer without a baseline is in cold start."""
-        joined = _look_up(events, self.baselines.customers, CUSTOMER, self.busy)
+        figures = self.baselines.customers
+        joined = self._look_up(events, figures, CUSTOMER, figures.columns, self.busy)
         return derive(joined, is_cold_start="coalesce(is_cold_start, 1)")
 
     def with_category_average(self, events: DataFrame) -> DataFrame:
         """Add the baseline's 90-day average of the event's category."""
-        categories = self.baselines.breakdown.where("dimension = 'category'")
-        averages = categories.selectExpr(*CUSTOMER, "entry AS merchant_category", "avg_90d_cents")
-        return _look_up(events, averages, (*CUSTOMER, "merchant_category"), self.busy)
+        categories = derive(self.baselines.breakdown.where("dimension = 'category'"), merchant_category="entry")
+        return self._look_up(events, categories, (*CUSTOMER, "merchant_category"), ["avg_90d_cents"], self.busy)
 
     def with_profile(self, events: DataFrame) -> DataFrame:
         """Add the profile of the event's counterpart."""
-        profiles = self.baselines.profiles.select(*PROFILE_KEY, *PROFILE_FEATURES)
         busy_pairs = busy_keys(self._scored(as_events(self.facts, self.activity)), PROFILE_KEY)
         shown = token("counterpart", self.masking_key) if self.masking_key else "counterpart"
-        return derive(_look_up(events, profiles, PROFILE_KEY, busy_pairs), counterpart_token=shown)
+        joined = self._look_up(events, self.baselines.profiles, PROFILE_KEY, PROFILE_FEATURES, busy_pairs)
+        return derive(joined, counterpart_token=shown)
 
     def with_state(self, events: DataFrame) -> DataFrame:
         """Add the customer's entity state."""
@@ -141,25 +138,48 @@ class Scorer:
         fired = features.where(" OR ".join(rule.condition for rule in rules))
         return derive(fired, label=f"coalesce({', '.join(rule.label for rule in rules)})")
 
-    def enrich(self, events: DataFrame | None = None) -> DataFrame:
-        """The given events, by default all, with every feature and their sorted ``labels``."""
-        rows = self.with_state(self.events() if events is None else events)
-        rows = self.with_profile(self.with_category_average(self.with_baseline(rows)))
-        for features, columns in (
-            (self.category_turnover(), ["count_30d", "amount_30d_cents"]),
-            (self.wires(), ["from_app", "wires_30d", "app_wires_30d"]),
-            (self.interest(), ["mortgage_signals", "investment_signals"]),
-            (self.app_use(), ["narrowing", "last_opened_at", "session_duration_s"]),
-            (self._card_findings(), ["card_labels", "card_usage"]),
-        ):
-            rows = rows.drop(*columns).join(features.select(*EVENT_KEY, *columns), list(EVENT_KEY), "left")
+    def enrich(self, scratch: str, due: str | None = None) -> DataFrame:
+        """The events that are ``due``, by default all to score, with every feature and their sorted ``labels``.
+
+        The sources are read once into a timeline of just what the windows reach. It lies in ``scratch``,
+        which must outlive the result.
+        """
+        earlier = engagement.landmarks(self.activity.where(f"NOT {self._is_recent}"))
+        activity = union_all([self._recent(self.activity).distinct(), earlier])
+        timeline = materialize(as_events(self._recent(self.facts), activity), scratch)
+        facts, activity = (timeline.where(f"event_kind = '{kind}'") for kind in ("txn", "app"))
+        return replace(self, facts=facts, activity=activity)._label(scratch, due or self._is_scored)
+
+    def _label(self, scratch: str, due: str) -> DataFrame:
+        windows = materialize(self._with_windows().where(f"({due}) OR from_app IS NOT NULL"), scratch)
+        rows = trailing_sums(windows, CUSTOMER, spending.MONTH_HOURS, spending.WIRE_COUNTS, busy=self.busy)
+        rows = self.with_baseline(self.with_state(rows.where(due)))
+        rows = self.with_profile(self.with_category_average(rows))
+        rows = rows.join(self._card_findings(windows.where(due)), list(EVENT_KEY), "left")
         own = fired_labels(rule for code, rule in self.rules.items() if code not in CARD_CODES)
         on_cards = f"if({HAS_HISTORY} AND card_labels IS NOT NULL, card_labels, array())"
         return derive(self.with_churn_signals(rows), labels=f"sort_array(concat({own}, {on_cards}))")
 
-    def _card_findings(self) -> DataFrame:
+    def _with_windows(self) -> DataFrame:
+        """The whole timeline with its category figures, and all windows per customer from one pass."""
+        totals = running(
+            as_events(spending.with_category_30d(self.facts, self.busy), self.activity),
+            CUSTOMER,
+            sums=engagement.FEATURE_COUNTS,
+            maxima={**engagement.LAST_OPENED, "last_app_at": "if(event_kind = 'app', event_time, NULL)"},
+            trailing={spending.WEEK_HOURS: spending.SPEND, spending.MONTH_HOURS: engagement.SIGNALS},
+            busy=self.busy,
+        )
+        return derive(
+            totals,
+            narrowing=f"if(event_kind = 'app', {engagement.IS_NARROWING}, NULL)",
+            from_app=spending.follows_app_use("last_app_at", self.limits.app_wire_seconds),
+        )
+
+    def _card_findings(self, events: DataFrame) -> DataFrame:
         """The card labels of each transaction, before the cold-start gate."""
-        cards = self.entities.with_cards(self.weekly_spend(), self.busy)
+        spent = events.where("event_kind = 'txn'").select(*EVENT_KEY, *CUSTOMER, "event_time", *spending.SPEND)
+        cards = self.entities.with_cards(spent, self.busy)
         labels = fired_labels(replace(self.rules[code], needs_history=False) for code in CARD_CODES)
         return cards.groupBy(*EVENT_KEY).agg(
             *named(
@@ -168,12 +188,24 @@ class Scorer:
             )
         )
 
-    def _recent(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"event_time >= {time_literal(self.since - lookback(self.limits))}")
+    def _look_up(
+        self, events: DataFrame, baselines: DataFrame, keys: Sequence[str], figures: Sequence[str], busy: str
+    ) -> DataFrame:
+        if self.nightly:
+            events, keys = derive(events, as_of=NIGHT_BEFORE), [*keys, "as_of"]
+        lookup = baselines.select(*dict.fromkeys([*keys, *figures]))
+        return lookup_join(events, lookup, keys, spread_by="event_id", busy=busy)
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"event_time >= {time_literal(self.since)}")
+    @property
+    def _is_recent(self) -> str:
+        return f"event_time >= {time_literal(self.since - lookback(self.limits))}"
 
+    @property
+    def _is_scored(self) -> str:
+        return f"event_time >= {time_literal(self.since)}"
 
-def _look_up(events: DataFrame, lookup: DataFrame, keys: Sequence[str], busy: str) -> DataFrame:
-    return lookup_join(events, lookup, keys, spread_by="event_id", busy=busy)
+    def _recent(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_recent)
+
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_scored)

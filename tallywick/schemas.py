@@ -6,7 +6,7 @@ declarations, so a new column is described once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -241,6 +241,17 @@ ENTITY_TABLES = (CUSTOMERS, ACCOUNTS, CARDS, LOANS, CRM_PROFILES)
 PARENT_TABLES = (CUSTOMERS, ACCOUNTS, CARDS)
 SOURCE_TABLES = (*ENTITY_TABLES, TRANSACTIONS, APP_EVENTS, MARKET_DATA)
 
+# The source tables as the masked topics carry them.
+PUBLISHED_TABLES = tuple(
+    replace(table, fields=tuple(field for field in table.fields if field.name not in REMOVED_FIELDS))
+    for table in SOURCE_TABLES
+)
+
+# The feed behind the app events: every delivery of one, with its arrival time.
+APP_DELIVERIES = SourceTable(
+    "app_deliveries", "digital", (Field("delivery_id", "bigint"), *APP_EVENTS.fields, Field("received_at", "timestamp"))
+)
+
 _MESSAGE_FIELDS = (
     Field("message_id", "bigint"),
     Field("message_key", nullable=True),

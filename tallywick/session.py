@@ -13,10 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, these timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Rows that wait in the stream-stream join belong on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # One micro-batch of enrichment needs more generated classes than the default cache holds. These
     # let later batches reuse them, and spare the wide plans some bookkeeping.
     "spark.sql.codegen.cache.maxEntries": "2000",

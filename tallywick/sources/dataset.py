@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallywick.schemas import FEED_TABLES, SourceTable
 from tallywick.sources import jdbc, kafka
@@ -20,6 +21,14 @@ _ROW_GROUP_BYTES = 128 << 20
 _BYTES_PER_TASK = 256 << 10
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of files under a declared schema whose micro-batches are bounded."""
+    reader = spark.readStream.schema(schema)
+    if files := spark.conf.get(FILES_PER_BATCH_SETTING, None):
+        return reader.option("maxFilesPerTrigger", files)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
@@ -46,23 +55,16 @@ class Dataset:
         """The table's present files and any that are added, or its Kafka topics if some are set."""
         if topics := kafka.topics_of(self.spark, table):
             return kafka.stream_messages(self.spark, topics)
-        reader = self.spark.readStream.schema(table.ddl)
-        if files := self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
-            reader = reader.option("maxFilesPerTrigger", files)
-        else:
-            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * self._cores)
         # The file source refuses the path of a single file, but accepts a glob that matches one.
-        return self._spread_if_small(reader.parquet(f"{self.location}/{{{table.name}.parquet}}"), table, ())
+        rows = file_stream(self.spark, table.ddl).parquet(f"{self.location}/{{{table.name}.parquet}}")
+        return self._spread_if_small(rows, table, ())
 
-    def fits_one_batch(self, *tables: SourceTable) -> bool:
-        """Whether streams of these tables deliver all their present files in one micro-batch."""
-        if self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
-            return False
-        return all(self._size(table) < _BATCH_BYTES_PER_CORE * self._cores for table in tables)
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
+    def version(self, table: SourceTable) -> str | None:
+        """A text that changes when a file of the table does; None for a database. No content is read."""
+        if self.location.startswith("jdbc:"):
+            return None
+        files = self.spark.read.load(f"{self.location}/{table.name}.parquet", "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(_metadata.file_name, length, modificationTime))").first()[0])
 
     def _size(self, table: SourceTable) -> int:
         return Folder(self.spark, self.location).size(f"{table.name}.parquet")
@@ -70,5 +72,5 @@ class Dataset:
     def _spread_if_small(self, rows: DataFrame, table: SourceTable, keys: Sequence[str]) -> DataFrame:
         keys = [table.key] if table in FEED_TABLES else keys
         size = self._size(table) if keys else 0
-        tasks = min(size // _BYTES_PER_TASK, self._cores)
+        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks, *map(F.expr, keys)) if tasks > 1 and size < _ROW_GROUP_BYTES else rows

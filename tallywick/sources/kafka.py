@@ -18,6 +18,10 @@ _SETTINGS = "spark.tallywick."
 # Leaves room for 2^40 offsets in each of 2^23 topic partitions.
 _OFFSET_BITS = 40
 
+# Unless this setting says otherwise, a micro-batch takes at most so many messages per core.
+MESSAGES_PER_BATCH_SETTING = "spark.tallywick.stream.maxOffsetsPerTrigger"
+_MESSAGES_PER_CORE = 250_000
+
 
 def topics_of(spark: SparkSession, feed: SourceTable) -> list[str]:
     """The topics that ``spark.tallywick.topics.<feed>`` lists for a feed of change messages."""
@@ -34,10 +38,16 @@ def client_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def reader_options(spark: SparkSession, topics: list[str]) -> dict[str, str]:
+    """How to read the topics from their beginning, in bounded micro-batches."""
+    most = spark.conf.get(MESSAGES_PER_BATCH_SETTING, str(_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism))
+    reading = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "maxOffsetsPerTrigger": most}
+    return client_options(spark) | reading
+
+
 def stream_messages(spark: SparkSession, topics: list[str]) -> DataFrame:
-    """The topics from their beginning, as a feed of change messages."""
-    reader = spark.readStream.format("kafka").options(**client_options(spark))
-    return as_messages(reader.load(subscribe=",".join(topics), startingOffsets="earliest"), topics)
+    """The topics as a feed of change messages."""
+    return as_messages(spark.readStream.load(format="kafka", **reader_options(spark, topics)), topics)
 
 
 def as_messages(records: DataFrame, topics: list[str]) -> DataFrame:

@@ -30,6 +30,10 @@ from tallywick.sources.folder import Folder
 # A few older commit files stay, so that a reader never finds the one it has just listed gone.
 _KEPT_COMMITS = 8
 
+# The writes of this many micro-batches are merged into one.
+COMPACT_AFTER_WRITES = 32
+BUCKETS_SETTING = "spark.tallywick.table.buckets"
+
 # The name of each write, with its partitions.
 _Writes = dict[str, list[str]]
 
@@ -93,9 +97,17 @@ class Table:
         """The partitions that hold rows, each with the number of writes that it consists of."""
         return Counter(part for parts in self._latest().writes.values() for part in parts)
 
+    def folders(self) -> list[str]:
+        """The paths of the committed folders."""
+        return self._folders(self._latest().writes)
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """The given rows with the partition column."""
+        return derive(rows, **{self.layout.column: self._latest().partitioning})
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong to."""
-        values = rows.selectExpr(f"string({self._latest().partitioning})").distinct()
+        values = self.with_partition(rows).selectExpr(f"string({self.layout.column})").distinct()
         return {row[0] for row in values.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -126,34 +138,35 @@ class Table:
         """
         if batch and self.has(batch):
             return
-        base = self._latest()
-        written = self._write(base, rows, tier=0)
+        base, rows = self._latest(), self.with_partition(rows)
+        written = self._write(rows, tier=0)
         dropped = set(*written.values()) if partitions is None else partitions
         kept = _parts_where(base.writes, lambda part: part not in dropped)
         self._commit(
             base,
             writes=kept | written,
-            schema=self._partitioned(base, rows).schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
             batches=base.batches | ({batch.writer: batch.number} if batch else {}),
             progress={**base.progress, **(progress or {})},
         )
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace(rows, self.partitions())
+        self.replace(rows, self.partitions(), progress=progress)
 
-    def compact(self, fan_in: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once ``fan_in`` writes of one tier have gathered, ``merge`` them into one of the next tier.
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once enough writes of one tier have gathered, ``merge`` them into one of the next tier.
 
         A stream can call this after every batch: the number of folders stays small, and a row is
         rewritten only a logarithmic number of times.
         """
         base = self._latest()
         tier, count = max(Counter(map(_tier, base.writes)).items(), key=itemgetter(1), default=(0, 0))
-        if count >= fan_in:
+        if count >= COMPACT_AFTER_WRITES:
             gathered = {write: parts for write, parts in base.writes.items() if _tier(write) == tier}
             kept = {write: parts for write, parts in base.writes.items() if write not in gathered}
-            self._commit(base, writes=kept | self._write(base, merge(self._read(base, gathered)), tier + 1))
+            merged = self.with_partition(merge(self._read(base, gathered)))
+            self._commit(base, writes=kept | self._write(merged, tier + 1))
             self.purge()
 
     def obsolete(self) -> list[str]:
@@ -186,18 +199,17 @@ class Table:
 
     def _read(self, commit: _Commit, writes: _Writes) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        folders = [f"{self.path}/{self._name(write, part)}" for write in writes for part in writes[write]]
-        if not folders:
+        if not (folders := self._folders(writes)):
             return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self._options)
         return reader.load(folders, self.layout.file_format, schema).selectExpr(*schema.names)
 
-    def _partitioned(self, base: _Commit, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{self.layout.column: base.partitioning})
+    def _folders(self, writes: _Writes) -> list[str]:
+        return [f"{self.path}/{self._name(write, part)}" for write in writes for part in writes[write]]
 
-    def _write(self, base: _Commit, rows: DataFrame, tier: int) -> _Writes:
+    def _write(self, rows: DataFrame, tier: int) -> _Writes:
         write = f"{tier}-{uuid.uuid4().hex}"
-        rows, column, folder = self._partitioned(base, rows), self.layout.column, f"write={write}"
+        column, folder = self.layout.column, f"write={write}"
         if self.layout.file_format == "parquet":
             # Rebalancing packs small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.sort_by)
@@ -226,9 +238,9 @@ class Table:
 
 
 def keyed_table(spark: SparkSession, path: str, key: str) -> Table:
-    """A table in hash buckets of a key, one for each core of the cluster that creates it."""
-    bucket = f"int(pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism}))"
-    return Table(spark, path, Layout("bucket", bucket, [key]))
+    """A table in hash buckets of a key: as many as ``BUCKETS_SETTING`` says when it is made, else one per core."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return Table(spark, path, Layout("bucket", f"int(pmod(xxhash64({key}), {buckets}))", [key]))
 
 
 def _parts_where(writes: _Writes, is_wanted: Callable[[str], bool]) -> _Writes:

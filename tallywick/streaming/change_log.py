@@ -10,7 +10,6 @@ from tallywick.operators.skew import not_yet_in
 from tallywick.plans.changes.decode import decode_changes
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.table import Batch, Layout, Table
-from tallywick.streaming.runner import COMPACT_AFTER_WRITES
 
 _KEY = ["transaction_id", "lsn"]
 _COLUMNS = [*_KEY, "op", "committed_at", "customer_id", "amount", "transaction_date"]
@@ -36,7 +35,7 @@ class ChangeLog:
             if self.table.exists():
                 changes = not_yet_in(changes, self._committed_around(changes), _KEY)
             self.table.append(changes, batch)
-        self.table.compact(COMPACT_AFTER_WRITES)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         """Every change received so far, deletes included."""

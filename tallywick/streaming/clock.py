@@ -1,0 +1,53 @@
+"""How far several feeds have come in event time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime, timedelta
+from typing import Any
+
+from tallywick.functions.dates import BEGINNING_OF_TIME, from_micros, to_micros
+
+DEFAULT_LATENESS = timedelta(seconds=30)
+
+
+@dataclass(frozen=True)
+class FeedClock:
+    """The latest time of each feed, and the least of those among the feeds that are still delivering.
+
+    Spark's own watermark waits for the slowest input, however long that is silent. Here a feed that had
+    nothing to add to the last micro-batch counts as caught up. Times are in microseconds.
+    """
+
+    reached: Mapping[str, int] = field(default_factory=dict)
+    frontier: int | None = None
+    heard_at: int = 0
+
+    @classmethod
+    def of(cls, progress: Mapping[str, Any]) -> FeedClock:
+        """The clock that was committed with a table's rows."""
+        return cls(**progress.get("clock", {}))
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        """The clock as it is committed."""
+        return {"clock": asdict(self)}
+
+    def after(self, times: Iterable[tuple[str, int]]) -> FeedClock:
+        """The clock after a micro-batch with these feeds and times. No feed gets ahead of the present."""
+        now, reached, delivering = to_micros(datetime.now(UTC)), dict(self.reached), set()
+        for feed, time in times:
+            reached[feed] = min(max(time, reached.get(feed, time)), now)
+            delivering.add(feed)
+        return FeedClock(reached, min(map(reached.get, delivering)), now) if delivering else self
+
+    def watermark(self, lateness: timedelta) -> datetime:
+        """The time before which all feeds are taken to be complete."""
+        return BEGINNING_OF_TIME if self.frontier is None else from_micros(self.frontier) - lateness
+
+    def end_of_silent_feeds(self, lateness: timedelta) -> datetime | None:
+        """The time just after all that has come, once nothing has come for ``lateness``."""
+        if self.reached and datetime.now(UTC) - from_micros(self.heard_at) >= lateness:
+            return from_micros(max(self.reached.values()) + 1)
+        return None

@@ -1,63 +1,113 @@
-"""The stream-stream join of transactions and app events."""
+"""Correlating live transactions and app events, however late or out of order they come."""
 
 from __future__ import annotations
 
-import logging
-import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallywick.functions.dates import time_literal
-from tallywick.functions.expressions import derive, union_all
-from tallywick.plans.features.context import app_side, match_outcomes, transaction_side
-from tallywick.streaming.runner import run_stream
+from tallywick.functions import dates
+from tallywick.functions.expressions import derive, named, record, union_all
+from tallywick.operators.skew import KeyFilter
+from tallywick.plans.facts import CUSTOMER, EVENT_KEY
+from tallywick.plans.features.context import match_outcomes
+from tallywick.sources.scratch import materialize, temporary_folder
+from tallywick.sources.table import Batch, Layout, Table
+from tallywick.streaming.clock import FeedClock
 
-log = logging.getLogger(__name__)
+EVENT_COLUMNS = [*EVENT_KEY, *CUSTOMER, "event_time"]
 
-_OUTCOMES = "transaction_id string, event_id string, customer_id string, match_kind string, gap_us bigint"
-_NEVER_LATE = timedelta(days=365 * 1000)
+_MONTH = dates.month_key(dates.utc_day("event_time"))
+_WAITING_PARTITION = "0"
+_NEW, _WAITING, _EMITTED = range(3)
 
 
 class Correlation:
-    """Emits pairs as soon as both sides are there, and unmatched rows once no partner can come.
+    """Emits pairs as soon as both sides are there, and unmatched rows ``lateness`` behind the feeds.
 
-    Waiting rows are kept in Spark's state store. With a ``lateness`` the watermark follows the
-    events at that distance, and anything older is dropped and logged. Without one it moves only
-    through ``mark_complete``, so input may come in any order and no row is ever late.
+    Each micro-batch goes through the batch interval join, together with the earlier events of its own
+    customers and times. Those are looked up in the outcomes themselves, so the only state is the
+    unmatched rows of the last ``lateness``, and no row is ever too late to find its partners. They wait
+    in a partition of the same table, which makes a step one commit.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, tolerance: timedelta, lateness: timedelta | None = None
-    ) -> None:
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta, lateness: timedelta) -> None:
+        layout = Layout("month", f"if(is_waiting, {_WAITING_PARTITION}, {_MONTH})", ["event_time"])
+        self.table = Table(spark, f"{folder}/outcomes", layout)
         self._tolerance = tolerance
-        self._delay = _NEVER_LATE if lateness is None else lateness
-
-    def run(self, facts: DataFrame, activity: DataFrame, every: timedelta | None = None) -> None:
-        """Join the two streams and append each outcome once to the output table."""
-        heartbeats = self._spark.readStream.schema("time timestamp").parquet(f"{self._folder}/heartbeats/*")
-
-        def watermarked(side: DataFrame) -> DataFrame:
-            delay = f"{self._delay.days} days {self._delay.seconds} seconds"
-            return union_all([side, heartbeats]).withWatermark("time", delay)
-
-        # Copies are first dropped per input partition, so a flood of them never meets in one task.
-        deliveries = derive(watermarked(app_side(activity)), part="spark_partition_id()")
-        app_events = deliveries.dropDuplicates().drop("part").dropDuplicates()
-        outcomes = match_outcomes(watermarked(transaction_side(facts)), app_events, self._tolerance)
-        writer = outcomes.writeStream.format("parquet").option("path", f"{self._folder}/outcomes")
-        query = run_stream(writer, self._folder, "correlation", every)
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%d rows came after their time had been closed", dropped)
-
-    def mark_complete(self, through: datetime) -> None:
-        """Declare that both streams have delivered everything before ``through``."""
-        heartbeat = self._spark.sql(f"SELECT {time_literal(through + self._delay)} AS time")
-        heartbeat.write.parquet(f"{self._folder}/heartbeats/{uuid.uuid4().hex}")
+        self._patience = lateness + tolerance
+
+    def process(self, events: DataFrame, batch: Batch) -> None:
+        """Join one micro-batch of ``EVENT_COLUMNS``."""
+        if self.table.has(batch):
+            return
+        with temporary_folder(self.table.spark) as scratch:
+            ends = named(first="unix_micros(min(event_time))", last="unix_micros(max(event_time))")
+            spans = events.groupBy("event_kind", *named(month=_MONTH)).agg(*ends).collect()
+            clock = FeedClock.of(self.table.progress()).after((span.event_kind, span.last) for span in spans)
+            known = [derive(events, standing=str(_NEW))]
+            if self.table.exists():
+                customers = KeyFilter(materialize(events.select(*CUSTOMER).distinct(), scratch))
+                nearby = customers.keep(self._emitted_near(spans), spread_by="event_time")
+                known.append(_events_in(nearby.union(self.table.read([_WAITING_PARTITION]))))
+            pool = union_all(known).groupBy(*EVENT_COLUMNS).agg(*named(standing="max(standing)"))
+            outcomes = self._match(pool, clock.watermark(self._patience))
+            self.table.replace(outcomes, [_WAITING_PARTITION], batch, clock.progress)
+        self.table.compact()
+
+    def release(self, before: datetime) -> None:
+        """Emit the waiting rows that lie before this time."""
+        if _WAITING_PARTITION in self.table.partitions():
+            waiting, stays = self.table.read([_WAITING_PARTITION]), f"event_time >= {dates.time_literal(before)}"
+            if not waiting.where(f"NOT {stays}").isEmpty():
+                self.table.replace(derive(waiting, is_waiting=stays), [_WAITING_PARTITION])
+                self.table.purge()
+
+    def release_if_quiet(self) -> None:
+        """Emit all waiting rows once the feeds have been silent for long enough."""
+        if before := FeedClock.of(self.table.progress()).end_of_silent_feeds(self._patience):
+            self.release(before)
 
     def outcomes(self) -> DataFrame:
-        """The outcomes emitted so far."""
-        return self._spark.read.schema(_OUTCOMES).parquet(f"{self._folder}/outcomes")
+        """The outcomes so far. A pair that came too late withdraws its partner's unmatched row."""
+        rows = self.table.read(self.table.partitions().keys() - {_WAITING_PARTITION})
+        withdrawn = _events_in(rows.where("is_catch_up")).selectExpr("event_kind || event_id AS single").distinct()
+        single = "if(event_id IS NULL, 'txn' || transaction_id, 'app' || event_id)"
+        singles = KeyFilter(withdrawn).drop(derive(rows.where("gap_us IS NULL"), single=single), "single")
+        standing = union_all([singles, rows.where("gap_us IS NOT NULL")])
+        return standing.select("transaction_id", "event_id", "customer_id", "match_kind", "gap_us")
+
+    def _emitted_near(self, spans: list[Row]) -> DataFrame:
+        """A pair is filed under its transaction's time, so the search reaches twice the tolerance."""
+        reach, near, months = 2 * self._tolerance, ["false"], set()
+        for span in spans:
+            first, last = dates.from_micros(span.first) - reach, dates.from_micros(span.last) + reach
+            near.append(f"event_time BETWEEN {dates.time_literal(first)} AND {dates.time_literal(last)}")
+            months.update(map(str, range(dates.month_number(first), dates.month_number(last) + 1)))
+        return self.table.read(months).where(" OR ".join(near))
+
+    def _match(self, pool: DataFrame, watermark: datetime) -> DataFrame:
+        """The pairs with a new side, and the rows without a partner that have not been emitted."""
+        side = named(key="customer_id", id="struct(event_id, event_time, standing)", time="event_time")
+        sides = (pool.where(f"event_kind = '{kind}'").select(*side) for kind in ("txn", "app"))
+        matches = match_outcomes(*sides, self._tolerance).withColumnsRenamed({"transaction_id": "t", "event_id": "a"})
+        unseen = matches.where(f"least(t.standing, a.standing) <= if(gap_us IS NULL, {_WAITING}, {_NEW})")
+        return unseen.select(
+            *("customer_id", "match_kind", "gap_us"),
+            *named(
+                transaction_id="t.event_id",
+                event_id="a.event_id",
+                event_time="coalesce(t.event_time, a.event_time)",
+                is_waiting=f"gap_us IS NULL AND event_time >= {dates.time_literal(watermark)}",
+                is_catch_up=f"greatest(t.standing, a.standing) = {_EMITTED}",
+            ),
+        )
+
+
+def _events_in(outcomes: DataFrame) -> DataFrame:
+    app_time = "timestamp_micros(unix_micros(event_time) + coalesce(gap_us, 0))"
+    transaction = record(event_kind="'txn'", event_id="transaction_id", event_time="event_time")
+    app_event = record(event_kind="'app'", event_id="event_id", event_time=app_time)
+    standing = f"if(is_waiting, {_WAITING}, {_EMITTED}) AS standing"
+    events = outcomes.selectExpr(*CUSTOMER, standing, f"inline(array({transaction}, {app_event}))")
+    return events.where("event_id IS NOT NULL")

@@ -1,29 +1,31 @@
 """Holding events back until everything that they depend on has arrived.
 
 An event's result depends on earlier events and entity changes, which come on other streams and out
-of order. So each micro-batch is only stored. Events are *released* for scoring once every stream
-has moved past them by the allowed lateness. One that arrives later still is released at once
-rather than dropped, and none is released twice.
+of order. So each micro-batch is only stored. Events are *released* for scoring once the feeds
+have moved past them by the allowed lateness. One that arrives later still is released at once, with
+whatever history is still kept, rather than dropped. None is released twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Collection
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.caching import cached
 from tallywick.operators.parallel import concurrently
+from tallywick.operators.ranking import latest_per_key
 from tallywick.operators.skew import KeyFilter, not_yet_in
-from tallywick.plans.facts import ACTIVITY_COLUMNS, EVENT_KEY, on_days
+from tallywick.plans.facts import ACTIVITY_COLUMNS, CUSTOMER, EVENT_KEY, on_days
 from tallywick.plans.features.engagement import landmarks
 from tallywick.sources.table import Batch, Layout, Table
-from tallywick.streaming.runner import COMPACT_AFTER_WRITES
+from tallywick.streaming.clock import FeedClock
 
-DEFAULT_LATENESS = timedelta(days=7)
+# The longest window is 30 days, so an event that comes up to 90 days late still sees all of its own.
+RETENTION = timedelta(days=121)
 
 _EVENT_MONTH = dates.month_key(dates.utc_day("event_time"))
 _FACT_COLUMNS = (
@@ -35,112 +37,148 @@ _FACT_COLUMNS = (
     "channel",
     "counterpart",
 )
-_EVENT_COLUMNS = list(dict.fromkeys([*EVENT_KEY, *_FACT_COLUMNS, *ACTIVITY_COLUMNS]))
+_EVENT_COLUMNS = list(dict.fromkeys([*EVENT_KEY, "is_scored", *_FACT_COLUMNS, *ACTIVITY_COLUMNS]))
 
 
 def merge_feeds(events: DataFrame, changes: DataFrame) -> DataFrame:
-    """Events and ``scored_changes`` as the one stream that an ``EventStore`` accepts."""
+    """Events and ``scored_changes`` as one stream. Where ``is_scored`` is false, an event is only history."""
     packed = changes.selectExpr("'change' AS event_kind", "event_time", "struct(*) AS change")
     return union_all([events.select([name for name in _EVENT_COLUMNS if name in events.columns]), packed])
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored events as facts and app activity again."""
-    facts = events.where("event_kind = 'txn'").selectExpr("event_id AS transaction_id", *_FACT_COLUMNS)
-    return facts, events.where("event_kind = 'app'").select(*ACTIVITY_COLUMNS)
+    marks = ("is_scored", "arrival")
+    facts = events.where("event_kind = 'txn'").selectExpr("event_id AS transaction_id", *_FACT_COLUMNS, *marks)
+    return facts, events.where("event_kind = 'app'").select(*ACTIVITY_COLUMNS, *marks)
 
 
 class EventStore:
-    """The durable state of an event-time job: events, entity changes and monthly app ``landmarks``.
+    """The recent events, entity changes and monthly app ``landmarks`` that scoring looks back on.
 
-    Events before the month of ``horizon`` can reach no window and are not kept.
+    ``output`` is the job's result by month, and ``published`` gives the event keys of some of its rows.
+    The store begins with the month of ``horizon``, and that beginning moves on as events are released.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: datetime) -> None:
+    def __init__(
+        self, output: Table, published: Callable[[DataFrame], DataFrame], folder: str, horizon: datetime
+    ) -> None:
         def table(name: str, layout: Layout) -> Table:
-            return Table(spark, f"{folder}/state/{name}", layout)
+            return Table(output.spark, f"{folder}/state/{name}", layout)
 
-        self._spark = spark
-        self.first_day = dates.day_of(horizon).replace(day=1)
+        self._output = output
+        self._published = published
+        self._horizon = horizon
         self._events = table("events", Layout("month", _EVENT_MONTH, ["event_kind", "event_time"]))
-        self._changes = table("changes", Layout("source_table", "source_table"))
-        self._landmarks = table("landmarks", Layout("year", f"{_EVENT_MONTH} div 100"))
+        self._changes = table("changes", Layout("source_table", "source_table", ["record_key"]))
+        self._landmarks = table("landmarks", Layout("year", f"{_EVENT_MONTH} div 100", CUSTOMER))
+
+    @property
+    def first_day(self) -> date:
+        """The first day whose events are kept as history."""
+        kept_from = self._events.progress().get("first_day")
+        return date.fromisoformat(kept_from) if kept_from else dates.day_of(self._horizon).replace(day=1)
+
+    @property
+    def is_recent(self) -> str:
+        """Whether an event lies on or after ``first_day``."""
+        return f"event_time >= {dates.time_literal(dates.midnight(self.first_day))}"
+
+    @property
+    def clock(self) -> FeedClock:
+        """How far the feeds have come."""
+        return FeedClock.of(self._events.progress())
 
     def accept(self, feeds: DataFrame, batch: Batch) -> None:
         """Store one micro-batch of ``merge_feeds``, leaving out app events that are known already."""
-        is_recent = f"event_time >= {dates.time_literal(dates.midnight(self.first_day))}"
-        with cached(feeds.where(f"event_kind != 'txn' OR {is_recent}")) as rows:
+        is_needed = f"is_scored OR {self.is_recent}"
+        with cached(feeds.where(f"event_kind != 'txn' OR {is_needed}")) as rows:
             months = rows.groupBy("event_kind", *named(month=f"string({_EVENT_MONTH})"))
-            spans = months.agg(*named(last="unix_micros(max(event_time))")).collect()
-            progress = {"reached": {}, "arrival": 0} | self._events.progress()
-            progress["arrival"] += 1
-            for kind, _, last in spans:
-                progress["reached"][kind] = max(last, progress["reached"].get(kind, last))
+            spans = months.agg(*named(last="unix_micros(max(event_time))", size="count(*)")).collect()
+            progress = self.clock.after((span.event_kind, span.last) for span in spans).progress
+            progress["arrival"] = self._events.progress().get("arrival", 0) + 1
+            if spans:
+                progress["usual_time"] = max(spans, key=lambda span: span.size).last
 
             numbered = derive(rows.drop("change"), arrival=f"{progress['arrival']}L")
             events, activity = numbered.where("event_kind = 'txn'"), numbered.where("event_kind = 'app'")
-            changes = rows.where("event_kind = 'change'").select("change.*").distinct()
+            changes = rows.where("change.record_key IS NOT NULL").select("change.*").distinct()
             writes = [lambda: self._changes.append(changes, batch)]
             if set(ACTIVITY_COLUMNS) <= set(rows.columns):
-                active_months = {month for kind, month, _ in spans if kind == "app"}
-                events = events.unionByName(self.unseen(activity.where(is_recent).distinct(), active_months))
+                active_months = {span.month for span in spans if span.event_kind == "app"}
+                events = events.unionByName(self.unseen(activity.where(is_needed).distinct(), active_months))
                 writes.append(lambda: self._landmarks.append(_monthly_landmarks(activity), batch))
-            concurrently(self._spark, [*writes, lambda: self._events.append(events, batch, progress)])
-        self._events.compact(COMPACT_AFTER_WRITES)
-        self._changes.compact(COMPACT_AFTER_WRITES)
-        self._landmarks.compact(COMPACT_AFTER_WRITES, _monthly_landmarks)
+            concurrently(self._output.spark, [*writes, lambda: self._events.append(events, batch, progress)])
+        self._events.compact()
+        self._changes.compact()
+        self._landmarks.compact(_monthly_landmarks)
 
     def unseen(self, events: DataFrame, months: Collection[str] | None = None) -> DataFrame:
-        """The events that are not stored yet in the given months, or in any."""
+        """The events that are not stored in the given months, or in any, nor were published before that."""
         if not self._events.exists():
             return events
-        return not_yet_in(events, self._events.read(months), EVENT_KEY)
-
-    def watermark(self, kinds: Sequence[str], lateness: timedelta) -> datetime:
-        """The time before which the streams of these kinds are taken to be complete."""
-        reached = self._events.progress().get("reached", {})
-        if not reached.keys() >= set(kinds):
-            return dates.BEGINNING_OF_TIME
-        return dates.from_micros(min(reached[kind] for kind in kinds)) - lateness
-
-    def release(
-        self,
-        output: Table,
-        since: datetime,
-        before: datetime,
-        score: Callable[[DataFrame, datetime], DataFrame],
-    ) -> None:
-        """Score the events from ``since`` to ``before`` that ``output`` has not received yet.
-
-        ``score`` gets those events and the earliest of their times. Its rows and the new position
-        are committed together, so repeating a release adds nothing.
+        known = [self._events.read(months)]
+        if self._output.exists():
+            own_months = self._events.partitions_of(events) if months is None else months
+            expired = {month for month in own_months if int(month) < dates.month_number(self.first_day)}
+            known.append(derive(self._published(self._output.read(expired)), is_scored="true"))
+        keys = [*EVENT_KEY, "is_scored"]
+        return not_yet_in(events, union_all(rows.select(keys) for rows in known), keys)
+
+    def release(self, before: datetime, score: Callable[[DataFrame, str, datetime], DataFrame]) -> None:
+        """Score the events before this time that the output has not received yet.
+
+        ``score`` gets those events, the predicate that picks them from ``history``, and the earliest of
+        their times. Its rows and the new position are committed together, so repeating adds nothing.
         """
-        done = {"before": dates.to_micros(since), "arrival": 0} | output.progress()
+        done = {"before": dates.to_micros(dates.BEGINNING_OF_TIME), "arrival": 0} | self._output.progress()
         position = {
             "before": max(done["before"], dates.to_micros(before)),
             "arrival": self._events.progress().get("arrival", 0),
         }
+        if position == done:
+            return
         is_new = f"event_time >= timestamp_micros({done['before']}) OR arrival > {done['arrival']}"
-        due = on_days(self._events.read(), dates.day_of(since)).where(
-            f"event_time >= {dates.time_literal(since)} "
-            f"AND event_time < timestamp_micros({position['before']}) AND ({is_new})"
-        )
+        is_due = f"is_scored AND event_time < timestamp_micros({position['before']}) AND ({is_new})"
+        due = self._events.read().where(is_due).drop("month")
         earliest = due.selectExpr("unix_micros(min(event_time))").first()[0]
-        if earliest is not None or not output.exists():
-            start = since if earliest is None else dates.from_micros(earliest)
-            output.append(score(due.drop("month", "arrival"), start), progress=position)
+        if earliest is None and self._output.exists():
+            scored = self._output.read(partitions=())
+        else:
+            scored = score(due, is_due, self._horizon if earliest is None else dates.from_micros(earliest))
+        self._output.append(scored, progress=position)
+
+    def expire(self) -> None:
+        """Forget the months that lie ``RETENTION`` behind both the last release and the bulk of the input.
+
+        Of the changes and landmarks before them, only what later events can still see is kept.
+        """
+        reached = min(self._output.progress().get("before", 0), self._events.progress().get("usual_time", 0))
+        first = dates.day_of(dates.from_micros(max(reached, 0)) - RETENTION).replace(day=1)
+        if first <= self.first_day:
+            return
+        is_kept = f"event_time >= {dates.time_literal(dates.midnight(first))}"
+        changes = self._changes.read()
+        folded = latest_per_key(changes.where(f"NOT {is_kept}"), ["source_table", "record_key"], "lsn")
+        self._changes.overwrite(folded.union(changes.where(is_kept)))
+        if self._landmarks.exists():
+            self._landmarks.overwrite(_monthly_landmarks(self._landmarks.read(), f"if({is_kept}, {_EVENT_MONTH}, 0)"))
+        expired = {month for month in self._events.partitions() if int(month) < dates.month_number(first)}
+        self._events.replace(self._events.read(partitions=()), expired, progress={"first_day": first.isoformat()})
+        for table in (self._events, self._changes, self._landmarks):
+            table.purge()
 
     def history(self, customers: KeyFilter, since: datetime) -> DataFrame:
-        """These customers' events from the month of ``since`` on, and their earlier landmarks."""
+        """These customers' events from the month of ``since`` on, and landmarks for all earlier app use."""
         first = dates.day_of(since).replace(day=1)
-        older = on_days(self._landmarks.read().drop("year"), last=first - dates.ONE_DAY)
-        recent = on_days(self._events.read(), first).drop("month", "arrival")
+        older = on_days(self._landmarks.read().drop("year"), last=max(first, self.first_day) - dates.ONE_DAY)
+        recent = on_days(self._events.read(), first).drop("month")
         return customers.keep(union_all([recent, older]), spread_by="event_id")
 
     def changes(self) -> DataFrame:
-        """All ``scored_changes`` received so far."""
+        """The ``scored_changes`` that events from ``first_day`` on can see."""
         return self._changes.read()
 
 
-def _monthly_landmarks(activity: DataFrame) -> DataFrame:
-    return derive(landmarks(activity, _EVENT_MONTH), event_kind="'app'")
+def _monthly_landmarks(activity: DataFrame, period: str = _EVENT_MONTH) -> DataFrame:
+    return derive(landmarks(activity, period), event_kind="'app'")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick import config
 from tallywick.config import resolve_masking_key
-from tallywick.functions.dates import END_OF_TIME, ONE_DAY, day_of, midnight, to_micros, utc_day
-from tallywick.functions.expressions import derive, named, union_all
+from tallywick.functions.dates import END_OF_TIME, ONE_DAY, day_of, midnight, time_literal, to_micros, utc_day
+from tallywick.functions.expressions import derive, named, text, union_all
 from tallywick.functions.money import present
 from tallywick.plans.baselines.publishing import (
     BaselineCache,
@@ -26,15 +26,16 @@ from tallywick.plans.baselines.publishing import (
     baseline_log,
     recently_ingested,
 )
-from tallywick.plans.baselines.records import MESSAGE_SCHEMA, PublishedBaselines, newest_messages
+from tallywick.plans.baselines.records import newest_messages, published_figures, published_profiles
 from tallywick.plans.baselines.snapshot import stored_once
-from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, masked_messages
+from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, snapshot_topics
 from tallywick.plans.changes.decode import decode_messages
-from tallywick.plans.facts import app_activity, as_events, on_days, read_facts, transaction_facts
+from tallywick.plans.changes.jobs import MEASURES, capture_snapshot
+from tallywick.plans.facts import app_activity, as_events, on_days, transaction_facts
 from tallywick.plans.features.context import APP_MATCH_TOLERANCE
 from tallywick.plans.rollups import metrics
 from tallywick.plans.rollups.jobs import COUNTERPART_DAY_COLUMNS, MOMENT_COLUMNS
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, ROLLUPS, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, ROLLUPS, Export, Warehouse
 from tallywick.plans.rules.entities import SCORED_COLUMNS, scored_changes
 from tallywick.plans.rules.records import flatten_enriched
 from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
@@ -44,22 +45,27 @@ from tallywick.schemas import (
     CARDS,
     CRM_PROFILES,
     ENTITY_CHANGES,
-    FEED_TABLES,
+    ENTITY_TABLES,
+    MASKED_FIELDS,
     TRANSACTIONS,
     TXN_MESSAGES,
     SourceTable,
 )
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.log import Sink
 from tallywick.sources.scratch import working_folder
 from tallywick.sources.table import Batch
 from tallywick.streaming.change_log import ChangeLog
-from tallywick.streaming.correlation import Correlation
+from tallywick.streaming.clock import DEFAULT_LATENESS
+from tallywick.streaming.correlation import EVENT_COLUMNS, Correlation
 from tallywick.streaming.enrichment import CardAlerts, Enricher
-from tallywick.streaming.event_store import DEFAULT_LATENESS, merge_feeds
+from tallywick.streaming.event_store import merge_feeds
+from tallywick.streaming.holdings import LiveHoldings, holdings_input
 from tallywick.streaming.ingest import RestatedDays, TransactionIngest
 from tallywick.streaming.loop import EnrichmentLoop, loop_input
 from tallywick.streaming.profiles import LiveProfiles
-from tallywick.streaming.runner import BatchStep, run_batches, run_stream
+from tallywick.streaming.runner import BatchStep, run_batches
+from tallywick.streaming.topics import LIVE_MESSAGE, TopicConsumer, publish_changes, topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +77,16 @@ def capture_changes(
     output: str | None = None,
     every: timedelta | None = None,
     masking_key: str | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Mask live change messages and write them as keyed JSON to one folder per table's topic.
 
     Returns what each published message reveals, and logs how many were left unpublished and why.
     """
-    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
-    key = resolve_masking_key(spark, masking_key)
-    messages = union_all(
-        masked_messages(decode_messages(data.stream(feed), tables), key)
-        for feed, tables in FEED_TABLES.items()
-    )
-    writer = messages.writeStream.format("json").partitionBy("topic")
-    run_stream(writer.options(path=f"{folder}/topics", ignoreNullFields=False), folder, "capture", every)
+    folder = working_folder(spark, output)
+    publish_changes(Dataset(spark, data_dir), folder, resolve_masking_key(spark, masking_key), every, sink)
 
-    written = spark.read.schema(messages.schema).json(f"{folder}/topics")
+    written = spark.read.schema(LIVE_MESSAGE).json(f"{folder}/topics")
     is_unpublished = f"topic = '{UNPUBLISHED_TOPIC}'"
     log.info("unpublished messages: %s", dict(written.where(is_unpublished).groupBy("key").count().collect()))
     return describe_published(written.where(f"NOT {is_unpublished}")).select(
@@ -93,6 +94,47 @@ def capture_changes(
     )
 
 
+def consume_masked_topics(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Rebuild all eight tables, the ledger and the rollups from the masked topics alone.
+
+    Here ``data_dir`` is the output folder of ``capture_snapshot`` and ``capture_changes``; neither the
+    source nor the masking key is needed. Returns the token and headline measure of every surviving row.
+    """
+    folder = working_folder(spark, output)
+    consumer = TopicConsumer(spark, folder)
+    run_batches(topic_stream(spark, data_dir), folder, "topics", consumer.process, every)
+
+    ledger = consumer.warehouse.partials(LEDGER).groupBy("transaction_id").agg(*named(ledger_rows="count(*)"))
+
+    def headlines(rows: DataFrame, table: SourceTable) -> DataFrame:
+        if table.name == TRANSACTIONS.name:
+            rows = rows.join(ledger, "transaction_id")
+        own = {name: name if name in rows.columns else "NULL" for name in ("customer_id", "ledger_rows")}
+        token = next((name for name in MASKED_FIELDS if name in table.columns), "NULL")
+        identity = {"source_table": text(table.name), "record_key": table.key}
+        return present(
+            derive(rows, **identity, **own, token=token, measure=MEASURES[table.name]),
+            "source_table string, record_key string, last_lsn bigint, customer_id string, token string, "
+            "measure decimal(20,5), ledger_rows bigint",
+        )
+
+    return union_all(headlines(replica.current(), replica.source) for replica in consumer.replicas)
+
+
+def masked_topic_replica(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, masking_key: str | None = None
+) -> DataFrame:
+    """Publish the masked snapshot, once, and all new changes; then run ``consume_masked_topics`` on them."""
+    folder = working_folder(spark, output)
+    topics, key = f"{folder}/published", resolve_masking_key(spark, masking_key)
+    if not snapshot_topics(spark, topics).exists():
+        capture_snapshot(spark, data_dir, output=topics, masking_key=key)
+    publish_changes(Dataset(spark, data_dir), topics, key, every=None, sink=None)
+    return consume_masked_topics(spark, topics, output=f"{folder}/replica")
+
+
 def ingest_fanout(
     spark: SparkSession,
     data_dir: str,
@@ -196,7 +238,7 @@ def stream_late_data(
 ) -> DataFrame:
     """Fold back-dated transactions into the export's daily rollup, and list the restated days."""
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
     restated = RestatedDays(warehouse)
     _ingest("late-data", warehouse, data_dir, masking_key, every, restated.record)
     return present(
@@ -224,6 +266,7 @@ def stream_baseline_refresh(
     every: timedelta | None = None,
     as_of: date | None = config.LAST_MESSAGE_DAY,
     masking_key: str | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Load the export, then republish the baselines of the customers of each micro-batch.
 
@@ -232,8 +275,8 @@ def stream_baseline_refresh(
     newest record.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
-    warehouse.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
-    publisher = BaselinePublisher(warehouse)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
+    publisher = BaselinePublisher(warehouse, sink=sink)
     started = datetime.now(config.BANK_TIME_ZONE)
     publisher.publish(as_of or started.date(), started, EXPORT)
 
@@ -242,11 +285,11 @@ def stream_baseline_refresh(
         publisher.refresh(facts, as_of or now.date(), now, batch)
 
     _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh)
-    newest = PublishedBaselines(newest_messages(publisher.log.read()))
-    favourite = "min(struct(-payment_count, counterpart)).counterpart"
-    profiles = newest.profiles.groupBy("customer_id").agg(*named(profiles="count(*)", top_token=favourite))
+    newest = newest_messages(publisher.log.read())
+    favourite = named(top_token="min(struct(-payment_count, counterpart)).counterpart")
+    favourites = published_profiles(newest).groupBy("customer_id").agg(*favourite)
     return present(
-        derive(newest.customers.join(profiles, "customer_id", "left"), profile_count="coalesce(profiles, 0)"),
+        published_figures(newest).join(favourites, "customer_id", "left"),
         "customer_id string, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
         "w365_count bigint, w365_sum decimal(20,2), profile_count bigint, top_token string",
     )
@@ -261,6 +304,7 @@ def incremental_baseline(
     lookback_minutes: int = config.REFRESH_MINUTES,
     export_day: date = config.EXPORT_DAY,
     masking_key: str | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Run one scheduled refresh: republish and upsert only the customers with new transactions.
 
@@ -270,8 +314,8 @@ def incremental_baseline(
     """
     folder = working_folder(spark, output)
     rollups, cache = Warehouse(spark, folder, ROLLUPS), BaselineCache(spark, folder)
-    publisher = BaselinePublisher(rollups, cache)
-    rollups.add(read_facts(spark, data_dir, resolve_masking_key(spark, masking_key)), EXPORT)
+    publisher = BaselinePublisher(rollups, cache, sink=sink)
+    rollups.load(Export.read(spark, data_dir, masking_key))
     publisher.seed_cache(export_day, midnight(export_day + ONE_DAY), EXPORT)
 
     warehouse = Warehouse(spark, folder)
@@ -280,7 +324,7 @@ def incremental_baseline(
     run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
     publisher.refresh(changes, day_of(now - timedelta(microseconds=1)), now, run)
     return present(
-        cache.baselines().customers,
+        published_figures(cache.messages()),
         "customer_id string, as_of date, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
         "w90_count bigint, w90_sum decimal(20,2), w365_count bigint, w365_sum decimal(20,2), "
         "income decimal(20,2)",
@@ -292,13 +336,13 @@ def stream_baseline_cache(
 ) -> DataFrame:
     """Follow a baseline log and keep each customer's newest record, with no expiry.
 
-    Here ``data_dir`` is the output folder of a job that publishes baselines.
+    Here ``data_dir`` is the output folder of a job that publishes baselines. The stream follows the log's
+    commits, so a record that a failed publisher wrote and never committed is not served.
     """
     folder = working_folder(spark, output)
-    cache = BaselineCache(spark, folder)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-    run_batches(reader.json(baseline_log(spark, data_dir).path), folder, "cache", cache.put, every)
-    return cache.baselines().customers
+    cache, published = BaselineCache(spark, folder), baseline_log(spark, data_dir)
+    run_batches(published.commits(), folder, "cache", lambda *_: cache.catch_up(published), every)
+    return published_figures(cache.messages())
 
 
 def stream_interval_join(
@@ -307,35 +351,56 @@ def stream_interval_join(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta | None = None,
+    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     tolerance: timedelta = APP_MATCH_TOLERANCE,
 ) -> DataFrame:
     """Correlate the transaction and app streams by customer and time, with their unmatched rows."""
-    data = Dataset(spark, data_dir)
-    streams = transaction_facts(data.stream(TRANSACTIONS)), app_activity(data.stream(APP_EVENTS))
-    correlation = Correlation(spark, working_folder(spark, output), tolerance, lateness)
-    final = final or not output
-    # The closing mark must not overtake any input, so it joins the first run only if that is one batch.
-    if every or not final or not data.fits_one_batch(TRANSACTIONS, APP_EVENTS):
-        correlation.run(*streams, every)
-    if final:
-        correlation.mark_complete(END_OF_TIME)
-        correlation.run(*streams)
+    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
+    events = as_events(transaction_facts(data.stream(TRANSACTIONS)), app_activity(data.stream(APP_EVENTS)))
+    correlation = Correlation(spark, folder, tolerance, lateness)
+    arrivals = events.select(EVENT_COLUMNS)
+    run_batches(arrivals, folder, "correlation", correlation.process, every, correlation.release_if_quiet)
+    if final or not output:
+        correlation.release(END_OF_TIME)
     return correlation.outcomes()
 
 
 def stream_customer_profile(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: timedelta | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
-    """Keep a live profile per customer: balance, recent spend, wire habits and engagement."""
+    """Keep a live profile per customer: balance, recent spend, wire habits and engagement.
+
+    Accounts and CRM profiles are those of the tables; ``stream_customer_holdings`` follows their changes.
+    """
     data, folder = Dataset(spark, data_dir), working_folder(spark, output)
     events = as_events(transaction_facts(data.stream(TRANSACTIONS)), app_activity(data.stream(APP_EVENTS)))
-    profiles = LiveProfiles(spark, folder, data.read(ACCOUNTS), data.read(CRM_PROFILES))
+    profiles = LiveProfiles(spark, folder, data.read(ACCOUNTS), data.read(CRM_PROFILES), sink)
     run_batches(events, folder, "profiles", profiles.process, every)
     return profiles.current()
 
 
+def stream_customer_holdings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: timedelta | None = None,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Keep each customer's balance, card credit and loan stress current as their products change."""
+    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
+    holdings = LiveHoldings(spark, folder, {table: data.read(table) for table in ENTITY_TABLES}, sink)
+    arrivals = holdings_input(transaction_facts(data.stream(TRANSACTIONS)), data.stream(ENTITY_CHANGES))
+    run_batches(arrivals, folder, "holdings", holdings.process, every)
+    return holdings.current()
+
+
 def stream_card_limit_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -349,7 +414,7 @@ def stream_card_limit_alerts(
     """Warn on live transactions about credit cards that were near their limit at that moment."""
     data = Dataset(spark, data_dir)
     facts = on_days(transaction_facts(data.stream(TRANSACTIONS)), scoring.baseline_day + ONE_DAY)
-    events = as_events(facts.select("transaction_id", "customer_id", "event_time"))
+    events = as_events(facts.selectExpr("transaction_id", "customer_id", "event_time", "true AS is_scored"))
     alerts = CardAlerts(spark, working_folder(spark, output), data.read(CARDS), scoring)
     alerts.run(merge_feeds(events, _entity_changes(data, [CARDS])), lateness, every, final or not output)
     return alerts.output.read().drop("event_time", "month")
@@ -364,17 +429,19 @@ def stream_enriched_events(
     lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Enrich live events with the cards, loans, CRM profile and customer as they stood at the time."""
     data, folder = Dataset(spark, data_dir), working_folder(spark, output)
     key = resolve_masking_key(spark, scoring.masking_key)
-    baselines = stored_once(scoring.baselines(read_facts(spark, data_dir, key)), folder)
+    export = Export.read(spark, data_dir, key)
+    made_from = f"{export.version} {scoring.baseline_day} {scoring.thresholds.cold_start_transactions}"
+    baselines = stored_once(scoring.baselines(export.facts), folder, made_from)
     entities = {table: data.read(table) for table in SCORED_COLUMNS}
-    facts = transaction_facts(data.stream(TRANSACTIONS), key)
-    events = as_events(facts, app_activity(data.stream(APP_EVENTS)))
-    enricher = Enricher(spark, folder, entities, lambda: baselines, scoring)
-    feeds = merge_feeds(events, _entity_changes(data, list(entities)))
-    enricher.run(feeds, lateness, every, final or not output)
+    events = as_events(transaction_facts(data.stream(TRANSACTIONS), key), app_activity(data.stream(APP_EVENTS)))
+    events = derive(events, is_scored=f"event_time >= {time_literal(scoring.since)}")
+    enricher = Enricher(spark, folder, entities, baselines, scoring, sink)
+    enricher.run(merge_feeds(events, _entity_changes(data, list(entities))), lateness, every, final or not output)
     return flatten_enriched(enricher.output.read()).drop("baseline_date")
 
 
@@ -384,26 +451,22 @@ def live_enrichment_loop(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = timedelta(seconds=10),
-    stride: timedelta = timedelta(days=61),
+    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Run capture, rollups, baseline refresh, the baseline cache and enrichment together.
 
-    Baselines are refreshed after every micro-batch, and once per ``stride`` of event time within a
-    backlog. Returns the enriched events, each with the ``baseline_date`` that it met.
+    Every live insert is enriched, however it is dated, and so is every event after the scoring's baseline
+    day. Returns the enriched events, each with the ``baseline_date`` that it met: the day before its own.
     """
-    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
-    exported = read_facts(spark, data_dir, resolve_masking_key(spark, scoring.masking_key))
+    data, export = Dataset(spark, data_dir), Export.read(spark, data_dir, scoring.masking_key)
     entities = {table: data.read(table) for table in SCORED_COLUMNS}
-    loop = EnrichmentLoop(spark, folder, exported, entities, scoring, lateness, stride)
-    loop.load_export()
+    loop = EnrichmentLoop(spark, working_folder(spark, output), export, entities, scoring, sink)
     activity = app_activity(data.stream(APP_EVENTS))
     arrivals = loop_input(data.stream(TXN_MESSAGES), data.stream(ENTITY_CHANGES), activity)
-    run_batches(arrivals, folder, "loop", loop.process, every)
-    if final or not output:
-        loop.enricher.release(END_OF_TIME)
+    loop.run(arrivals, lateness, every, final or not output)
     return flatten_enriched(loop.enricher.output.read())
 
 

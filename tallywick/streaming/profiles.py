@@ -8,14 +8,14 @@ from tallywick.config import DEFAULT_THRESHOLDS
 from tallywick.functions.dates import HOUR_MICROS, SECOND_MICROS
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present, to_cents
-from tallywick.operators.skew import busy_keys, lookup_join
-from tallywick.operators.upsert import upsert
+from tallywick.operators.skew import KeyFilter, busy_keys, lookup_join
+from tallywick.operators.upsert import NewestRows
 from tallywick.plans.facts import CUSTOMER
 from tallywick.plans.features.engagement import IS_ESSENTIAL, IS_OTHER_FEATURE
 from tallywick.plans.features.spending import MONTH_HOURS, OUTBOUND_WIRE, WEEK_HOURS, outbound_wires
+from tallywick.sources.log import Log, Sink
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Batch, Layout, Table, keyed_table
-from tallywick.streaming.runner import COMPACT_AFTER_WRITES
+from tallywick.sources.table import Batch, Layout, keyed_table
 
 _PROFILE_COLUMNS = (
     "customer_id string, last_txn_at timestamp, last_app_at timestamp, spend_7d decimal(20,2), "
@@ -24,6 +24,9 @@ _PROFILE_COLUMNS = (
 
 _WINDOW_COLUMNS = ["customer_id", "event_kind", "event_time", "amount_cents", "channel"]
 
+# An app event after a customer's last transaction waits for a wire until their app use is two years on.
+_WIRE_DELAY_HOURS = 2 * 366 * 24
+
 # How each running total is folded, and what one event adds to it. None depends on arrival order,
 # and a repeated app event changes none.
 _TOTALS = {
@@ -36,19 +39,24 @@ _TOTALS = {
 }
 
 
-def _within(hours: int, seconds: int = 0) -> str:
+def _within(hours: int, seconds: int = 0, end: str = "last_txn_at") -> str:
     reach = hours * HOUR_MICROS + seconds * SECOND_MICROS
-    return f"unix_micros(event_time) >= unix_micros(last_txn_at) - {reach}"
+    return f"unix_micros(event_time) >= unix_micros({end}) - {reach}"
 
 
-# Windows end at the latest transaction, which only moves forward, so other events are done with.
+# Windows end at the latest transaction, which only moves forward, so earlier events are done with.
 _STILL_NEEDED = (
-    f"last_txn_at IS NULL OR (amount_cents < 0 AND {_within(WEEK_HOURS)}) "
-    f"OR ({OUTBOUND_WIRE} AND {_within(MONTH_HOURS)}) "
-    f"OR (event_kind = 'app' AND {_within(MONTH_HOURS, DEFAULT_THRESHOLDS.app_wire_seconds)})"
+    f"(amount_cents < 0 AND {_within(WEEK_HOURS)}) OR ({OUTBOUND_WIRE} AND {_within(MONTH_HOURS)}) "
+    f"OR event_kind = 'app' AND if(event_time <= last_txn_at, "
+    f"{_within(MONTH_HOURS, DEFAULT_THRESHOLDS.app_wire_seconds)}, {_within(_WIRE_DELAY_HOURS, end='last_app_at')})"
 )
 
 
+def update_log(spark: SparkSession, path: str, sink: Sink | None) -> Log:
+    """A log of keyed JSON updates, each with the number of its micro-batch."""
+    return Log(spark, path, Layout("thousand", "batch div 1000", file_format="json"), sink)
+
+
 class LiveProfiles:
     """Updates the profiles of each micro-batch's customers, whatever the order of events.
 
@@ -56,49 +64,50 @@ class LiveProfiles:
     Each update is also appended to a log of keyed JSON.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, crm: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, accounts: DataFrame, crm: DataFrame, sink: Sink | None = None
+    ) -> None:
         self._spark = spark
         self._accounts = accounts
         self._crm = crm
-        self._profiles = keyed_table(spark, f"{folder}/customer_profiles", "customer_id")
+        self._profiles = NewestRows(keyed_table(spark, f"{folder}/customer_profiles", "customer_id"), CUSTOMER, "batch")
         self._recent = keyed_table(spark, f"{folder}/state/recent_events", "customer_id")
-        self.updates = Table(spark, f"{folder}/profile_updates", Layout("batch", "batch", file_format="json"))
+        self.updates = update_log(spark, f"{folder}/profile_updates", sink)
 
     def process(self, events: DataFrame, batch: Batch) -> None:
-        """Fold in one micro-batch of transactions and app events."""
-        if self._profiles.has(batch):
+        """Fold in one micro-batch of transactions and app events. Only its customers' state is read."""
+        if self._profiles.table.has(batch):
             return
         with temporary_folder(self._spark) as scratch:
             facts, activity = events.where("event_kind = 'txn'"), events.where("event_kind = 'app'")
+            customers = KeyFilter(materialize(events.select(*CUSTOMER).distinct(), scratch))
             busy = busy_keys(events, CUSTOMER)
-            totals = materialize(self._totals(facts, activity, busy), scratch)
+            totals = materialize(self._totals(facts, activity, customers, busy), scratch)
             kept = facts.select(_WINDOW_COLUMNS).unionByName(activity.select(_WINDOW_COLUMNS).distinct())
             self._recent.append(_still_needed(kept, totals, busy), batch)
-            profiles = materialize(self._complete(totals), scratch)
+            profiles = materialize(self._complete(totals, customers), scratch)
             records = present(profiles, _PROFILE_COLUMNS).select(*named(key="customer_id", value="struct(*)"))
             self.updates.append(derive(records, batch=f"{batch.number}L"), batch)
             # Last, because a repeat of this batch must start from the same totals.
-            upsert(self._profiles, derive(profiles, batch=f"{batch.number}L"), CUSTOMER, "batch", batch)
-        self._profiles.purge()
-        self._recent.compact(COMPACT_AFTER_WRITES, lambda rows: _still_needed(rows, self._profiles.read()))
+            self._profiles.put(derive(profiles, batch=f"{batch.number}L"), batch)
+        self._recent.compact(lambda rows: _still_needed(rows, self._profiles.read()))
 
     def current(self) -> DataFrame:
         """The present profile of every customer who has had an event."""
         return present(self._profiles.read(), _PROFILE_COLUMNS)
 
-    def _totals(self, facts: DataFrame, activity: DataFrame, busy: str) -> DataFrame:
+    def _totals(self, facts: DataFrame, activity: DataFrame, customers: KeyFilter, busy: str) -> DataFrame:
         keys = [*CUSTOMER, "account_id"]
-        snapshots = self._accounts.selectExpr(*keys, "updated_at AS balance_at")
+        snapshots = customers.keep(self._accounts, "account_id").selectExpr(*keys, "updated_at AS balance_at")
         events = union_all([lookup_join(facts, snapshots, keys, spread_by="event_id", busy=busy), activity])
         parts = [events.select(*CUSTOMER, *named(**{name: add for name, (_, add) in _TOTALS.items()}))]
-        if self._profiles.exists():
-            customers = union_all([facts, activity]).select(*CUSTOMER).distinct()
-            parts.append(self._profiles.read().join(customers, "customer_id", "left_semi"))
+        if self._profiles.table.exists():
+            parts.append(self._profiles.read(customers))
         folds = {name: f"{fold}({name})" for name, (fold, _) in _TOTALS.items()}
         return union_all(parts).groupBy(*CUSTOMER).agg(*named(**folds))
 
-    def _complete(self, totals: DataFrame) -> DataFrame:
-        stored = self._recent.read()
+    def _complete(self, totals: DataFrame, customers: KeyFilter) -> DataFrame:
+        stored = customers.keep(self._recent.read(self._recent.partitions_of(customers.keys)), "event_time")
         busy = busy_keys(stored, CUSTOMER)
         recent = _with_last_transaction(stored, totals, busy)
         activity = recent.where("event_kind = 'app'")
@@ -106,7 +115,7 @@ class LiveProfiles:
         parts = [
             recent.where(f"amount_cents < 0 AND {_within(WEEK_HOURS)}").select(*CUSTOMER, "amount_cents"),
             wires.select(*CUSTOMER, "from_app"),
-            self._accounts.join(totals, "customer_id", "left_semi"),
+            customers.keep(self._accounts, "account_id"),
         ]
         windows = {
             "spend_7d_cents": "-sum(amount_cents)",
@@ -115,7 +124,7 @@ class LiveProfiles:
         }
         opening = f"sum({to_cents('current_balance')})"
         figures = union_all(parts).groupBy(*CUSTOMER).agg(*named(**windows, opening_cents=opening))
-        crm = self._crm.select(*CUSTOMER, "push_ignore_streak", "updated_at")
+        crm = customers.keep(self._crm, "customer_id").select(*CUSTOMER, "push_ignore_streak", "updated_at")
         joined = totals.join(figures, "customer_id", "left").join(crm, "customer_id", "left")
         return joined.select(
             *totals.columns,
@@ -129,9 +138,9 @@ class LiveProfiles:
 
 
 def _with_last_transaction(events: DataFrame, totals: DataFrame, busy: str | None) -> DataFrame:
-    ends = totals.select(*CUSTOMER, "last_txn_at")
+    ends = totals.select(*CUSTOMER, "last_txn_at", "last_app_at")
     return lookup_join(events, ends, CUSTOMER, spread_by="event_time", how="inner", busy=busy)
 
 
 def _still_needed(events: DataFrame, totals: DataFrame, busy: str | None = None) -> DataFrame:
-    return _with_last_transaction(events, totals, busy).where(_STILL_NEEDED).drop("last_txn_at")
+    return _with_last_transaction(events, totals, busy).where(_STILL_NEEDED).select(_WINDOW_COLUMNS)

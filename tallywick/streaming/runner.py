@@ -2,43 +2,68 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallywick.sources.table import Batch
 
-# The writes of this many micro-batches are merged into one.
-COMPACT_AFTER_WRITES = 32
-
 BatchStep = Callable[[DataFrame, Batch], None]
 
+_POLL_SECONDS = 1
+
 
 def run_stream(
-    writer: DataStreamWriter, folder: str, name: str, every: timedelta | None = None
-) -> StreamingQuery:
-    """Process the input that has arrived and stop, or with ``every`` keep going at that interval."""
+    writer: DataStreamWriter,
+    folder: str,
+    name: str,
+    every: timedelta | None = None,
+    when_idle: Callable[[], None] = lambda: None,
+) -> None:
+    """Process the input that has arrived and stop, or with ``every`` keep going at that interval.
+
+    ``when_idle`` is called whenever the stream has looked for input and found none.
+    """
     if every:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
     else:
         writer = writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            status = query.status
+            if every and status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+                when_idle()
     finally:
         query.stop()
-    return query
+    if not every and not any(progress.numInputRows for progress in query.recentProgress):
+        when_idle()
 
 
 def run_batches(
-    stream: DataFrame, folder: str, name: str, process: BatchStep, every: timedelta | None = None
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    process: BatchStep,
+    every: timedelta | None = None,
+    when_idle: Callable[[], None] = lambda: None,
 ) -> None:
     """``run_stream`` with a function per micro-batch.
 
-    Batches never overlap. After a failure the last one is delivered again under the same ``Batch``,
-    which the tables use to skip what they already hold.
+    Batches never overlap, with each other or with ``when_idle``. After a failure the last one is
+    delivered again under the same ``Batch``, which the tables use to skip what they already hold.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: process(rows, Batch(name, number)))
-    run_stream(writer, folder, name, every)
+    turn = threading.Lock()
+
+    def step(rows: DataFrame, number: int) -> None:
+        with turn:
+            process(rows, Batch(name, number))
+
+    def pause() -> None:
+        with turn:
+            when_idle()
+
+    run_stream(stream.writeStream.foreachBatch(step), folder, name, every, pause)

@@ -1 +1,5 @@
 """Builders of made-up input, and comparisons of results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.results")

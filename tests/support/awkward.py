@@ -63,6 +63,7 @@ class _Builder:
         for feed in schemas.FEED_TABLES:
             for raw_json in _DAMAGED:
                 self.bank.add(feed, raw_json=raw_json, received_at=at("2025-06-15"))
+        self.add_deliveries()
         return self.bank
 
     def someone(self) -> str:
@@ -136,6 +137,15 @@ class _Builder:
         )
         self.bank.rows[schemas.APP_EVENTS] += [event] * self.pick([0, 0, 0, 2])
 
+    def add_deliveries(self) -> None:
+        """Delays on the measured limits, fast clocks, and an outage that ends at one instant."""
+        for event in self.bank.rows[schemas.APP_EVENTS]:
+            delay = timedelta(seconds=self.pick([-60, 0, 10, 10.000001, 30, 3600, 86400, 8 * 86400]))
+            received = event["event_timestamp"] + delay
+            if at("2025-06-01") <= received < at("2025-06-20"):
+                received = at("2025-06-20")
+            self.bank.add(schemas.APP_DELIVERIES, **event, received_at=received)
+
     def add_habits(self) -> None:
         """Rising savings, subscriptions, app wires and a large expense, which chance would not give."""
         for month in range(7):

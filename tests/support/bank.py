@@ -23,7 +23,7 @@ Record = dict[str, Any]
 # Made up for the tests; the SQL statements assume the same key.
 DEMO_MASKING_KEY = "demo-mask-key"
 
-ALL_TABLES = (*schemas.SOURCE_TABLES, schemas.TXN_MESSAGES, schemas.ENTITY_CHANGES, schemas.TXN_UPLOADS)
+ALL_TABLES = (*schemas.SOURCE_TABLES, *schemas.FEED_TABLES, schemas.TXN_UPLOADS, schemas.APP_DELIVERIES)
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import shutil
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -31,9 +33,21 @@ def sorted_rows(rows: pa.Table | DataFrame) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
 
 
+def column_kinds(table: pa.Table) -> list[tuple[str, str]]:
+    """Each column's name and type, without the widths and time zones in which the two engines differ."""
+
+    def kind(given: pa.DataType) -> str:
+        if pa.types.is_integer(given) or pa.types.is_decimal(given):
+            return f"exact to {getattr(given, 'scale', 0)} places"
+        return "timestamp" if pa.types.is_timestamp(given) else str(given)
+
+    return [(field.name, kind(field.type)) for field in table.schema]
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table) -> None:
-    """Same columns and rows in any order: exactly, except for rounding noise in doubles."""
-    assert actual.schema.names == expected.schema.names
+    """Same columns, types and rows in any order: exactly, except for rounding noise in doubles."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert column_kinds(actual) == column_kinds(expected)
     actual_rows, expected_rows = sorted_rows(actual), sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         if got != wanted:
@@ -46,6 +60,13 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def delete_as_operator(folders: Iterable[str], within: Path) -> None:
+    """Delete the folders that a job has named, all of which the test itself had it write."""
+    for folder in (Path(given.removeprefix("file:")) for given in folders):
+        assert folder.is_relative_to(within)
+        shutil.rmtree(folder)
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The records of all JSON part files below a folder, in the order within each file."""
     files = (path for path in sorted(data_files(folder)) if path.suffix == ".json")

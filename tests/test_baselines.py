@@ -1,18 +1,22 @@
-"""The published baseline record, its pages, and refreshing it."""
+"""The published baseline record, and refreshing it."""
 
 from __future__ import annotations
 
 import hmac
+import json
 from datetime import date, timedelta
 
+import pytest
+
 from tallywick.config import EXPORT_DAY, REFRESH_TIME
 from tallywick.plans.baselines import jobs
 from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, RefreshCounts
-from tallywick.plans.baselines.records import baseline_messages
+from tallywick.plans.baselines.records import baseline_messages, published_profiles
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.facts import read_facts
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Export, Warehouse
 from tallywick.plans.rules.scorer import PROFILE_FEATURES
+from tallywick.sources import kafka
 from tallywick.sources.table import Batch
 from tallywick.streaming.jobs import incremental_baseline
 from tests.support.bank import DEMO_MASKING_KEY, Bank, at, uid
@@ -58,16 +62,46 @@ def test_the_published_record_of_a_steady_saver(spark, tmp_path):
     assert newcomer["counterparts"] == newcomer["channelCounts30d"] == {}
 
 
-def test_profiles_survive_paging_and_stale_pages_are_ignored(spark, awkward_dir, tmp_path):
+def test_profiles_survive_the_trip_through_the_cache(spark, awkward_dir, tmp_path):
     snapshot = Snapshot.of_facts(read_facts(spark, awkward_dir), EXPORT_DAY)
     columns = ["customer_id", "counterpart", "expected_next", *PROFILE_FEATURES]
     expected, cache = sorted_rows(snapshot.profiles.select(columns)), BaselineCache(spark, str(tmp_path))
-
-    cache.put(baseline_messages(snapshot, at("2025-07-01"), profiles_per_page=3))
-    assert cache.table.read().where("page = 2").count() > 0
-    assert sorted_rows(cache.baselines().profiles.select(columns)) == expected
-    cache.put(baseline_messages(snapshot, at("2025-07-02")))
-    assert sorted_rows(cache.baselines().profiles.select(columns)) == expected
+    for day in ("2025-07-01", "2025-07-02"):
+        cache.put(baseline_messages(snapshot, at(day)))
+        assert sorted_rows(published_profiles(cache.messages()).select(columns)) == expected
+
+
+def test_one_record_holds_all_of_25000_counterparts(spark, tmp_path):
+    bank, sent = Bank(), []
+    for number in range(25_000):
+        bank.pay("wholesaler", at("2025-06-20"), -1, counterpart=f"supplier {number}")
+
+    def sink(rows):
+        sent.extend(kafka.as_records(rows, "baselines").collect())
+
+    result = jobs.customer_baseline(spark, bank.write(tmp_path), output=f"{tmp_path}/out", sink=sink)
+    (logged,), (record,) = json_lines(tmp_path / "out/baselines"), sent
+    assert len(logged["value"]["counterparts"]) == result.first().profile_count == 25_000
+    assert (record.key, json.loads(record.value)) == (uid("wholesaler"), logged["value"])
+
+
+def test_a_rerun_sees_new_input(spark, tmp_path):
+    bank, more, output = Bank(), Bank(), f"{tmp_path}/out"
+    bank.pay("known", at("2025-06-20"), -1)
+    jobs.customer_baseline(spark, bank.write(tmp_path), output=output)
+    for name in ("known", "new"):
+        more.pay(name, at("2025-07-02"), -1)
+    result = jobs.customer_baseline(spark, more.write(tmp_path), output=output, as_of=date(2025, 7, 2))
+    assert dict(result.select("customer_id", "w30_count").collect()) == {uid("known"): 2, uid("new"): 1}
+
+
+def test_rollups_that_a_stream_feeds_refuse_another_export_or_key(spark, awkward_dir, tmp_path):
+    export, warehouse = Export.read(spark, awkward_dir), Warehouse(spark, str(tmp_path), [COUNTERPART_DAILY])
+    warehouse.load(export)
+    warehouse.add(export.facts.limit(1), Batch("stream", 0))
+    warehouse.load(Export.read(spark, awkward_dir))
+    with pytest.raises(ValueError, match="another export"):
+        warehouse.load(Export.read(spark, awkward_dir, "another made-up key"))
 
 
 def test_a_customer_whose_rollups_disagree_is_counted_and_held_back(spark, tmp_path):

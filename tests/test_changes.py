@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
+from tallywick.config import MASKING_KEY_SETTING, MASKING_KEY_VARIABLE
+from tallywick.functions.expressions import union_all
 from tallywick.plans.changes import jobs
 from tallywick.plans.changes.capture import snapshot_messages
 from tallywick.plans.changes.decode import decode_changes, decode_messages
 from tallywick.plans.plain_sql import plain_sql
-from tallywick.schemas import APP_EVENTS, CRM_PROFILES, LOANS, MARKET_DATA, TRANSACTIONS, TXN_MESSAGES
+from tallywick.plans.rollups.warehouse import ALL_STORES, Warehouse
+from tallywick.schemas import (
+    APP_EVENTS,
+    CRM_PROFILES,
+    LOANS,
+    MARKET_DATA,
+    PUBLISHED_TABLES,
+    SOURCE_TABLES,
+    TRANSACTIONS,
+    TXN_MESSAGES,
+)
 from tallywick.sources.dataset import Dataset
-from tallywick.streaming.jobs import capture_changes
+from tallywick.streaming.jobs import capture_changes, consume_masked_topics, ingest_fanout
 from tests.support.awkward import awkward_bank
 from tests.support.bank import Bank, at, envelope
 from tests.support.failures import crash_before_commit
@@ -77,6 +90,29 @@ def test_a_snapshot_decodes_to_the_rows_it_was_taken_from(spark, awkward_dir, ta
     assert sorted_rows(decode_changes(messages, table).select(table.columns)) == sorted_rows(rows.distinct())
 
 
+def test_every_masked_snapshot_message_is_valid_downstream(spark, awkward_dir):
+    data, taken_at = Dataset(spark, awkward_dir), at("2025-07-01")
+    published = union_all(snapshot_messages(data.read(table), table, KEY, taken_at) for table in SOURCE_TABLES)
+    decoded = decode_messages(published.selectExpr("value AS raw_json"), PUBLISHED_TABLES)
+    verdicts = sorted_rows(decoded.select("source_table", "status").distinct())
+    assert verdicts == sorted((table.name, "ok") for table in SOURCE_TABLES)
+
+
+def test_the_masked_topics_alone_give_the_ledger_and_rollups_of_the_raw_feed(spark, awkward_dir, tmp_path, monkeypatch):
+    capture_changes(spark, awkward_dir, output=f"{tmp_path}/topics")
+    ingest_fanout(spark, awkward_dir, output=f"{tmp_path}/direct")
+
+    keyless = spark.newSession()
+    keyless.conf.set(MASKING_KEY_SETTING, "")
+    monkeypatch.delenv(MASKING_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="needs a key"):
+        capture_changes(keyless, awkward_dir)
+    consume_masked_topics(keyless, f"{tmp_path}/topics", output=f"{tmp_path}/downstream")
+    for store in ALL_STORES:
+        direct, downstream = (Warehouse(spark, f"{tmp_path}/{name}").merged(store) for name in ("direct", "downstream"))
+        assert sorted_rows(direct.drop("counterpart_sketch")) == sorted_rows(downstream.drop("counterpart_sketch"))
+
+
 def test_a_snapshot_by_domain_stores_nothing_personal(spark, awkward_dir, tmp_path):
     result = jobs.capture_snapshot(spark, awkward_dir, output=str(tmp_path), domain="core", masking_key=KEY)
     assert {row.domain for row in result.collect()} == {"core"}
@@ -88,7 +124,10 @@ def test_a_snapshot_by_domain_stores_nothing_personal(spark, awkward_dir, tmp_pa
 
 
 def test_live_capture_masks_and_follows_each_delete_with_a_tombstone(spark, awkward_dir, tmp_path):
-    capture_changes(spark, awkward_dir, output=str(tmp_path), masking_key=KEY)
+    sent = []
+    capture_changes(spark, awkward_dir, output=str(tmp_path), masking_key=KEY, sink=lambda r: sent.extend(r.collect()))
+    logged = (line for topic in tmp_path.rglob("topic=bank.main.*") for line in json_lines(topic))
+    assert Counter((row.key, row.value) for row in sent) == Counter((line["key"], line["value"]) for line in logged)
     written = stored_text(tmp_path)
     assert not [value for value in PERSONAL if value in written]
     deletes = [(a, b) for a, b in pairwise(json_lines(tmp_path)) if '"op":"d"' in (a["value"] or "")]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pytest
+
 from tallywick.plans.quality import jobs
 from tallywick.plans.quality.constraints import apply_defaults
 from tallywick.schemas import ACCOUNTS, CRM_PROFILES, CUSTOMERS, TXN_UPLOADS
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.removal import RemovalIncomplete
 from tests.support.bank import Bank, uid
 from tests.support.failures import crash_before_commit
-from tests.support.results import stored_text
+from tests.support.results import delete_as_operator, stored_text
 
 
 def test_defaults_fill_only_missing_values(spark, tmp_path):
@@ -67,3 +72,15 @@ def test_a_stopped_erasure_has_not_touched_the_customers_and_can_be_repeated(spa
     assert (report["customers"], report["loans"], report["cards"]) == (2, 4, 0)
     written = stored_text(tmp_path)
     assert uid("customer 1") in written and not [given for given in erased if given in written]
+
+
+def test_a_later_erasure_is_incomplete_until_the_folders_that_it_names_are_gone(spark, awkward_dir, tmp_path):
+    erase, person = partial(jobs.erase_customers, spark, awkward_dir, output=str(tmp_path)), uid("customer 7")
+    erase(customer_ids=[uid("customer 0")])
+    with pytest.raises(RemovalIncomplete) as report:
+        erase(customer_ids=[person])
+    assert person in stored_text(tmp_path)
+
+    delete_as_operator(report.value.folders, within=tmp_path)
+    assert erase(customer_ids=[person]).where("table_name = 'customers'").first()[1:4] == (8, 0, 8)
+    assert person not in stored_text(tmp_path)

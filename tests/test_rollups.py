@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywick.config import SWEEP_TIME
 from tallywick.functions.expressions import derive
 from tallywick.plans.changes.decode import change_facts
-from tallywick.plans.facts import read_facts
+from tallywick.plans.facts import read_facts, with_counterpart
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.plans.reports.jobs import rollup_summary, spend_percentiles
 from tallywick.plans.rollups import jobs
 from tallywick.plans.rollups.corrections import repair_daily
-from tallywick.plans.rollups.warehouse import DAILY, EXPORT, LEDGER, ROLLUPS, Warehouse
+from tallywick.plans.rollups.metrics import COUNTERPART_KEY, daily_rollup, merge_daily, rollup_breakdown
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, ROLLUPS, Warehouse
 from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.removal import RemovalIncomplete
 from tallywick.sources.table import Batch
 from tests.support.bank import DEMO_MASKING_KEY, Bank, at
 from tests.support.failures import crash_before_commit
-from tests.support.results import assert_same_rows, data_files, run_sql, sorted_rows, stored_text
+from tests.support.results import assert_same_rows, data_files, delete_as_operator, run_sql, sorted_rows, stored_text
 
 
 def comparable(rollup):
@@ -32,18 +37,37 @@ def comparable(rollup):
     return sorted_rows(derive(rollup, **plain).select(sorted(types.keys() - {"partial_count", "month"})))
 
 
-def test_any_split_into_batches_merges_to_the_same_rollups(spark, awkward_dir, tmp_path):
+def test_any_split_into_batches_merges_to_the_same_rollups(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 2)
     facts, warehouse = read_facts(spark, awkward_dir), Warehouse(spark, str(tmp_path), ROLLUPS)
     batches = [facts.where(f"pmod(hash(transaction_id), 3) = {number}") for number in range(3)]
     warehouse.add(batches[0], Batch("split", 0))
     warehouse.add(batches[1], Batch("split", 1))
     with crash_before_commit("counterpart_daily"):
         warehouse.consolidate()
-    warehouse.compact(fan_in=2)
+    warehouse.compact()
     warehouse.add(batches[2], Batch("split", 2))
     for store in ROLLUPS:
         assert comparable(warehouse.merged(store)) == comparable(store.build(facts))
 
+    parts = derive(with_counterpart(facts), part="pmod(hash(transaction_id), 3)").groupBy(*COUNTERPART_KEY)
+    compacted = jobs.compact_counterpart_rollup(spark, str(tmp_path))
+    assert sorted_rows(compacted.select(compacted.columns[:4])) == sorted_rows(parts.agg(F.count_distinct("part")))
+    assert set(warehouse.tables[COUNTERPART_DAILY].partitions().values()) == {1}
+
+
+def test_a_day_of_20000_categories_is_built_merged_and_listed_in_seconds(spark, tmp_path):
+    bank = Bank()
+    for number in range(20_000):
+        bank.pay("someone", at("2025-06-20"), -number, f"category {number}")
+    facts, started = read_facts(spark, bank.write(tmp_path)), time.monotonic()
+    again = derive(facts.where("amount_cents % 200 = 0"), channel="'atm'")
+    entries = rollup_breakdown(merge_daily(daily_rollup(facts).union(daily_rollup(again)))).collect()
+    expected = {f"category {n}": (100 * n * (2 - n % 2), 2 - n % 2) for n in range(20_000)}
+    channels = {"pos": (None, 20_000), "atm": (None, 10_000)}
+    assert {row.entry: (row.abs_amount_cents, row.txn_count) for row in entries} == expected | channels
+    assert time.monotonic() - started < 30
+
 
 def test_backfill_and_repair_can_be_repeated_on_the_same_table(spark, awkward_dir, tmp_path):
     for job in (jobs.daily_metrics_backfill, jobs.corrected_daily_metrics):
@@ -73,6 +97,20 @@ def test_a_sweep_removes_exactly_the_expired_rows_from_storage(spark, tmp_path):
     assert str(warehouse.merged(DAILY).selectExpr("min(day)").first()[0]) == "2024-04-11"
 
 
+def test_a_later_sweep_names_the_folders_that_it_may_not_delete(spark, tmp_path):
+    bank, output = Bank(), tmp_path / "out"
+    expiring, staying = (bank.pay("someone", at(day), -1)["transaction_id"] for day in ("2025-07-01", "2025-07-20"))
+    sweep = partial(jobs.retention_sweep, spark, bank.write(tmp_path / "in"), output=str(output))
+    sweep()
+    with pytest.raises(RemovalIncomplete) as report:
+        sweep(now=at("2025-07-25"))
+    assert expiring in stored_text(output)
+
+    delete_as_operator(report.value.folders, within=output)
+    assert sweep(now=at("2025-07-25")).where("table_name = 'ledger'").first().rows_after == 1
+    assert expiring not in stored_text(output) and staying in stored_text(output)
+
+
 @pytest.mark.parametrize("upkeep", ["sweep", "repair"])
 def test_upkeep_of_a_month_does_not_leave_partial_rows_unmerged(spark, tmp_path, upkeep):
     bank = Bank()

@@ -17,6 +17,7 @@ from tallywick.plans.rules.scoring import Scoring
 from tallywick.sources.dataset import Dataset
 from tests.support.awkward import awkward_bank
 from tests.support.bank import arrival_time, at, uid
+from tests.support.plans import written_plans
 from tests.support.results import assert_same_rows, json_lines, run_sql, stored_text
 from tests.support.scenarios import NOW, TRIGGER_TIME, scenario_bank
 
@@ -58,7 +59,7 @@ def labels(spark, tmp_path_factory):
     baselines = Snapshot.of_facts(facts.where(f"event_time <= {time_literal(NOW)}"), NOW.date())
     entities = FixedEntities({table: Dataset(spark, data_dir).read(table) for table in SCORED_COLUMNS})
     scorer = Scorer(facts, read_activity(spark, data_dir), TRIGGER_TIME, baselines, entities)
-    return dict(scorer.enrich().select("customer_id", "labels").collect())
+    return dict(scorer.enrich(f"{data_dir}/scratch").select("customer_id", "labels").collect())
 
 
 @pytest.mark.parametrize("customer", EXPECTED_LABELS)
@@ -89,3 +90,13 @@ def test_published_events_ignore_later_ones_and_reveal_no_ground_truth(spark, aw
     assert all(message["key"] == message["value"]["customerId"] for message in json_lines(output))
     written = stored_text(output)
     assert not [value for value in ("private note", "hidden tag", "pattern_type", "shop") if value in written]
+
+
+def test_enrichment_reads_the_app_events_twice_and_shuffles_sparingly(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with written_plans() as plans:
+        jobs.enriched_events(session, awkward_dir)
+    steps = "".join(plans).splitlines()
+    assert sum("FileScan" in step and "event_timestamp" in step for step in steps) == 2
+    assert sum("Exchange " in step for step in steps) <= 29

@@ -7,14 +7,17 @@ import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallywick.operators.upsert import upsert
+from tallywick.operators.skew import KeyFilter
+from tallywick.operators.upsert import ChangingRows, NewestRows
 from tallywick.schemas import CRM_PROFILES, TRANSACTIONS, TXN_MESSAGES
 from tallywick.sources import jdbc, kafka
 from tallywick.sources.dataset import Dataset
+from tallywick.sources.log import Log
 from tallywick.sources.scratch import SHARED_FOLDER_SETTING, materialize, temporary_folder, working_folder
-from tallywick.sources.table import Batch, Layout, Table
+from tallywick.sources.table import BUCKETS_SETTING, Batch, Layout, Table, keyed_table
 from tests.support.failures import crash_before_commit
 from tests.support.results import data_files, sorted_rows
 
@@ -61,12 +64,13 @@ def test_a_crash_leaves_the_table_as_it_was(spark, table):
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_compaction_leaves_merged_writes_alone_until_enough_have_gathered(spark, table):
+def test_compaction_leaves_merged_writes_alone_until_enough_have_gathered(spark, table, monkeypatch):
+    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 3)
     snapshots = []
     for number in range(9):
         table.append(spark.range(number // 2, number // 2 + 1))
         for _ in range(2):
-            table.compact(3, lambda rows: rows.distinct())
+            table.compact(lambda rows: rows.distinct())
         snapshots.append(data_files(Path(table.path)))
     assert [len(files) for files in snapshots] == [1, 2, 1, 2, 3, 2, 3, 4, 1]
     assert snapshots[2] < snapshots[7]
@@ -90,11 +94,37 @@ def test_a_table_keeps_its_first_partitioning(spark, table):
     assert table.partitions() == {"0": 2}
 
 
-def test_upsert_moves_rows_and_ignores_older_versions(spark, table):
-    for rows in ("('a', 1, 5), ('b', 1, 15)", "('a', 3, 25), ('a', 2, 35)", "('a', 2, 5), ('c', 1, 16)"):
-        upsert(table, spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, version, id)"), ["key"], "version")
-    assert sorted_rows(table.read().drop("tens")) == [("a", 3, 25), ("b", 1, 15), ("c", 1, 16)]
-    assert table.partitions().keys() == {"1", "2"}
+def test_rows_move_between_partitions_and_older_versions_are_ignored(spark, table):
+    rows = ChangingRows(table, ["key"])
+    for versions in ("('a', NULL, 5), ('b', 1, 15)", "('a', 3, 25), ('a', 2, 35)", "('a', 2, 5), ('c', 1, 16)"):
+        rows.move(spark.sql(f"SELECT *, false AS is_deleted FROM VALUES {versions} AS t(key, last_lsn, id)"))
+    assert sorted_rows(rows.live()) == [("a", 3, 25), ("b", 1, 15), ("c", 1, 16)]
+
+
+@pytest.mark.parametrize("size", [200, 20_000])
+def test_a_small_upsert_writes_and_reads_only_its_own_share(spark, tmp_path, size):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "40")
+    rows = NewestRows(keyed_table(session, str(tmp_path), "key"), ["key"], "version")
+    rows.put(session.range(size).selectExpr("string(id) AS key", "0 AS version"))
+    before, few = data_files(tmp_path), session.range(10).selectExpr("string(id) AS key", "1 AS version")
+    rows.put(few)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) == 10
+
+    found = rows.read(KeyFilter(few.select("key")))
+    assert sorted_rows(found) == sorted_rows(few) and len(found.inputFiles()) <= 20
+    assert rows.read().selectExpr("count(*)", "sum(version)").first() == (size, 10)
+
+
+def test_a_log_sends_rows_at_least_once_and_stays_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 3)
+    sent = []
+    log = Log(spark, f"{tmp_path}/log", BY_TENS, lambda rows: sent.extend(ids(rows)))
+    with crash_before_commit("log"):
+        log.append(spark.range(1), Batch("feed", 0))
+    for number in (0, 1, 1, 2):
+        log.append(spark.range(number, number + 1), Batch("feed", number))
+    assert (sent, ids(log.read()), len(log.folders())) == ([0, 0, 1, 2], [0, 1, 2], 1)
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -133,6 +163,7 @@ def test_kafka_is_configured_through_the_session(spark):
     assert kafka.client_options(session) == {"kafka.bootstrap.servers": "broker.invalid:9092"}
     assert kafka.topics_of(session, TXN_MESSAGES) == ["first", "second"]
     assert kafka.topics_of(session, TRANSACTIONS) == []
+    assert int(kafka.reader_options(session, ["first"])["maxOffsetsPerTrigger"]) > 0
 
 
 @pytest.mark.parametrize("count", [1, 2, 5])

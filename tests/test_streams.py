@@ -5,7 +5,8 @@ from __future__ import annotations
 import time
 import zlib
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import pairwise
 
@@ -14,15 +15,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
-from tallywick.plans.baselines.publishing import baseline_log
-from tallywick.plans.baselines.snapshot import Snapshot
-from tallywick.plans.facts import read_facts
+from tallywick.plans.baselines.publishing import BaselineCache, baseline_log
 from tallywick.plans.plain_sql import plain_sql
-from tallywick.schemas import APP_EVENTS, CARDS, ENTITY_CHANGES, TRANSACTIONS, TXN_MESSAGES
+from tallywick.plans.rules.scoring import Scoring
+from tallywick.schemas import ACCOUNTS, APP_EVENTS, CARDS, CUSTOMERS, ENTITY_CHANGES, TRANSACTIONS, TXN_MESSAGES
 from tallywick.sources.dataset import FILES_PER_BATCH_SETTING
-from tallywick.streaming import event_store, ingest, jobs, profiles
+from tallywick.streaming import jobs
 from tests.support.awkward import awkward_bank
-from tests.support.bank import DEMO_MASKING_KEY, Bank, arrival_time, at, uid
+from tests.support.bank import Bank, arrival_time, at, uid
 from tests.support.failures import crash_before_commit
 from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
 
@@ -32,8 +32,7 @@ EVENTS = (TRANSACTIONS, APP_EVENTS)
 
 @pytest.fixture(autouse=True)
 def compact_early(monkeypatch):
-    for module in (event_store, ingest, profiles):
-        monkeypatch.setattr(module, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 2)
 
 
 def deliver_half(folder, streamed, half):
@@ -61,6 +60,8 @@ def deliver_period(bank, folder, start, end):
         (jobs.stream_change_log, MESSAGES, "transaction_changes"),
         (jobs.stream_baseline_refresh, MESSAGES, "baselines"),
         (jobs.stream_customer_profile, EVENTS, "customer_profiles"),
+        (jobs.stream_customer_holdings, (TRANSACTIONS, ENTITY_CHANGES), "customer_holdings"),
+        (jobs.masked_topic_replica, MESSAGES, "bank_transactions"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -150,52 +151,130 @@ def test_a_second_stream_may_not_feed_the_same_warehouse(spark, awkward_dir, tmp
         jobs.ingest_fanout(spark, awkward_dir, output=str(tmp_path))
 
 
-def test_the_cache_keeps_the_newest_baseline_across_restarts(spark, tmp_path):
-    log = baseline_log(spark, str(tmp_path))
+def test_alerts_flow_while_the_change_feed_is_silent_and_the_last_follows_when_all_are(spark, tmp_path):
+    bank = Bank()
+    bank.add(CARDS, customer_id=uid("holder"), plafond_limit=100, plafond_used=90)
+    for day in ("2025-06-05", "2025-07-05", "2025-08-05"):
+        bank.pay("holder", at(day), -1)
+    alerts = partial(jobs.stream_card_limit_alerts, spark, bank.write(tmp_path), output=f"{tmp_path}/out")
+    assert alerts().count() == 2
+    assert alerts(lateness=timedelta(0)).count() == 3
+
+
+def test_old_state_expires_without_changing_later_results(spark, tmp_path):
+    bank, output = Bank(), tmp_path / "out"
+    customer = bank.add(CUSTOMERS, customer_id=uid("regular"))
+    for lsn, pattern in enumerate(["real_estate", "pre_churn"], start=1):
+        bank.change(CUSTOMERS, "u", customer | {"active_pattern": pattern}, lsn, at("2025-06-02"))
+    bank.change(CUSTOMERS, "c", bank.make(CUSTOMERS), 3, at("2026-02-20"))
+    old, *_ = (bank.visit("regular", at(day)) for day in ("2025-06-01", "2026-02-01", "2026-02-02", "2026-02-20"))
+    enrich = partial(jobs.stream_enriched_events, spark, bank.write(tmp_path), output=str(output))
+    enrich()
+    assert old["event_id"] not in stored_text(output / "state") and "real_estate" not in stored_text(output / "state")
+
+    bank.write(tmp_path, lambda _, row: row is old)
+    events = enrich(final=True).orderBy("event_time").collect()
+    assert [row.active_pattern for row in events] == ["ordinary", "pre_churn", "pre_churn", "pre_churn"]
+
+
+def test_a_restart_with_another_baseline_day_computes_the_baselines_anew(spark, tmp_path):
+    bank = Bank()
+    for day in range(1, 8):
+        bank.pay("newcomer", at(f"2025-06-0{day}"), -1)
+    enrich = partial(jobs.stream_enriched_events, spark, bank.write(tmp_path), output=f"{tmp_path}/out")
+    enrich()
+    events = enrich(final=True, scoring=Scoring(date(2025, 6, 6))).orderBy("event_time").collect()
+    assert [row.is_cold_start for row in events] == [1, 1, 1, 1, 1, 1, 0]
+
+
+def test_a_live_join_emits_unmatched_rows_keeps_few_and_loses_no_late_one(spark, tmp_path):
+    bank, output = Bank(), f"{tmp_path}/out"
+    first, *_ = (bank.pay("someone", at("2025-01-31T23:59:59") + timedelta(days=30 * n), -1) for n in range(6))
+    join = partial(jobs.stream_interval_join, spark, bank.write(tmp_path), output=output)
+    assert [row.match_kind for row in join().collect()] == ["txnOnly"] * 5
+    assert spark.read.parquet(f"{output}/outcomes").where("is_waiting").count() == 1
+
+    late = bank.visit("someone", at("2025-02-01T00:00:04"))
+    for _ in range(2):
+        bank.write(tmp_path, lambda _, row: row is late)
+        outcomes = join().where(f"transaction_id = '{first['transaction_id']}' OR event_id IS NOT NULL")
+        assert outcomes.select("event_id", "gap_us").collect() == [(late["event_id"], 5_000_000)]
+
+
+def test_holdings_follow_an_account_from_one_customer_to_another(spark, tmp_path):
+    bank, sent = Bank(), []
+    account = bank.add(ACCOUNTS, customer_id=uid("seller"), current_balance=10)
+    bank.add(ACCOUNTS, customer_id=uid("bystander"))
+    bank.pay("seller", at("2025-06-10"), 5, account_id=account["account_id"])
+    options = {"output": f"{tmp_path}/out", "sink": lambda rows: sent.append(rows.select("key", "value").collect())}
+    jobs.stream_customer_holdings(spark, bank.write(tmp_path), **options)
+
+    sale = bank.change(ACCOUNTS, "u", account | {"customer_id": uid("buyer")}, 1, at("2025-06-05"))
+    holdings = jobs.stream_customer_holdings(spark, bank.write(tmp_path, lambda _, row: row is sale), **options)
+    assert dict(holdings.select("customer_id", "balance").collect()) == {uid("buyer"): 15, uid("bystander"): 0}
+    assert {key: value and value.balance for key, value in sent[1]} == {uid("seller"): None, uid("buyer"): 15}
+
+
+def test_the_cache_keeps_the_newest_committed_baseline_across_restarts(spark, tmp_path):
+    def publish(rows):
+        value = "named_struct('customerId', key, 'computedAt', '1', 'w30Count', n) AS value"
+        records = spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, day, n)")
+        baseline_log(spark, str(tmp_path)).append(records.selectExpr("key", "date(day) AS as_of", value))
+
     for rows in (
         "('a', '2025-06-02', 2), ('b', '2020-01-01', 1)",
         "('a', '2025-06-01', 9), ('c', '2025-06-03', 3)",
     ):
-        value = "named_struct('customerId', key, 'computedAt', '1', 'w30Count', n) AS value"
-        records = spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, day, n)")
-        log.append(records.selectExpr("key", "date(day) AS as_of", "0 AS page", value))
+        publish(rows)
+        with crash_before_commit("baselines"):
+            publish("('a', '2025-06-30', 99)")
         cached = jobs.stream_baseline_cache(spark, str(tmp_path), output=f"{tmp_path}/out")
     assert sorted_rows(cached.select("customer_id", "w30_count")) == [("a", 2), ("b", 1), ("c", 3)]
 
 
-def test_the_loop_enriches_each_event_once_with_fresh_baselines_that_exclude_it(spark, awkward_dir, tmp_path):
+def test_the_loop_enriches_each_event_once_with_the_baseline_of_the_night_before(spark, awkward_dir, tmp_path):
     bank, output = awkward_bank(), tmp_path / "out"
     bank.write(tmp_path / "in", lambda table, _: table is not TXN_MESSAGES)
     loop = partial(jobs.live_enrichment_loop, output=str(output), lateness=timedelta(days=7))
-    loop(spark, f"{tmp_path}/in")
+    early = loop(spark, f"{tmp_path}/in").toArrow()
     inbox = bank.write(tmp_path / "in", lambda table, _: table is TXN_MESSAGES)
     with crash_before_commit("ledger"):
         loop(spark, inbox)
-    events = loop(spark, inbox, final=True, stride=timedelta(days=200))
+    events = loop(spark, inbox, final=True).toArrow()
 
-    first_versions = run_sql(
+    due = run_sql(
         awkward_dir,
-        f"""SELECT 'txn' AS event_kind, transaction_id AS event_id FROM ({plain_sql("all_facts")})
-        WHERE day >= '2025-05-01' GROUP BY ALL HAVING first(day ORDER BY lsn NULLS FIRST) >= '2025-06-01'
+        f"""SELECT DISTINCT 'txn' AS event_kind, transaction_id AS event_id FROM ({plain_sql("all_facts")})
+        WHERE day >= '2025-06-01' OR op = 'c'
         UNION ALL SELECT 'app', event_id FROM ({plain_sql("app")}) WHERE ts >= '2025-06-01'""",
     )
-    assert_same_rows(events.select("event_kind", "event_id"), first_versions)
-
-    rows = events.where("baseline_date IS NOT NULL").toArrow().to_pylist()
-    first, second, _ = sorted({row["baseline_date"] for row in rows})
-    back_dated = [row for row in rows if row["baseline_date"] >= row["event_time"].date()]
-    exported = {r["transaction_id"] for r in bank.rows[TRANSACTIONS] if arrival_time(r) >= at("2025-05-01")}
-    assert {(row["event_kind"], row["baseline_date"]) for row in back_dated} == {("txn", second)}
-    assert exported.isdisjoint(row["event_id"] for row in back_dated)
-
-    released_first = f"event_time < TIMESTAMP'{second} 00:00:00Z' AND baseline_date = '{first}'"
-    unchanging = run_sql(awkward_dir, plain_sql("stream_enriched_events"))
-    early = sorted_rows(events.where(released_first).drop("baseline_date"))
-    assert early and set(early) <= set(sorted_rows(unchanging))
-
-    # The second baselines were computed before any message came, so they hold the export alone.
-    refreshed = Snapshot.of_facts(read_facts(spark, awkward_dir, DEMO_MASKING_KEY), second).customers
-    slopes = dict(refreshed.select("customer_id", "w180_slope_cents").collect())
-    met_second = [row for row in rows if row["baseline_date"] == second]
-    assert all(row["w180_slope"] * 100 == slopes[row["customer_id"]] for row in met_second)
+    assert_same_rows(events.select(["event_kind", "event_id"]), due)
+
+    first_day = [row[:-1] for row in sorted_rows(early) if row[-1] == date(2025, 5, 31)]
+    assert first_day and set(first_day) <= set(sorted_rows(run_sql(awkward_dir, plain_sql("stream_enriched_events"))))
+
+    # The early events were enriched before any message came, so their baselines hold the export alone.
+    facts = run_sql(awkward_dir, f"SELECT customer_id, day, amount, lsn FROM ({plain_sql('all_facts')})").to_pylist()
+    early_ids = set(early["event_id"].to_pylist())
+    for event in events.to_pylist():
+        assert event["baseline_date"] == event["event_time"].date() - timedelta(days=1)
+        own = (fact for fact in facts if fact["customer_id"] == event["customer_id"])
+        at_hand = (fact for fact in own if fact["lsn"] is None or event["event_id"] not in early_ids)
+        ages = [((event["baseline_date"] - fact["day"]).days, fact["amount"]) for fact in at_hand]
+        rise = sum((amount * ((0 <= age <= 30) - (61 <= age <= 90)) for age, amount in ages), Decimal(0))
+        assert (event["w90_slope"] or 0) == round(rise / 2, 2)
+
+    cached = BaselineCache(spark, str(output)).messages().selectExpr("max(as_of)").first()[0]
+    assert cached == max(row["received_at"] for row in bank.rows[TXN_MESSAGES]).date()
     assert json_lines(output / "topics") and "IBAN " not in stored_text(output)
+
+
+def test_the_loop_judges_a_payment_by_the_live_payments_of_the_day_before(spark, tmp_path):
+    bank, ids = Bank(), []
+    for lsn, (day, amount) in enumerate([*[("2025-07-10", -100)] * 6, ("2025-07-11", -150), ("2024-01-01", -1)]):
+        row = Bank().pay("payer", at(day), amount, "rent", counterpart="landlord", transaction_id=uid(lsn))
+        bank.change(TRANSACTIONS, "c", row, lsn + 1, max(at(day), at("2025-07-10")))
+        ids.append(row["transaction_id"])
+    events = jobs.live_enrichment_loop(spark, bank.write(tmp_path)).collect()
+    assert sorted(row.event_id for row in events) == sorted(ids)
+    assert [row.event_id for row in events if "I-01" in row.detected_patterns] == [ids[6]]
