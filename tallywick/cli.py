@@ -12,10 +12,10 @@ import json
 import logging
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,12 +37,18 @@ from tallywick.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (changes, quality, rollups, baselines, features, rules, reports, learning, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that these modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(changes, quality, rollups, baselines, features, rules, reports, learning, streaming)
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -76,11 +82,13 @@ _READERS = {
 }
 
 
-def parse(arguments: Sequence[str] | None = None) -> tuple[argparse.Namespace, dict[str, Any]]:
+def parse(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS
+) -> tuple[argparse.Namespace, dict[str, Any]]:
     """The general arguments of a command line, and the keyword arguments for its job."""
-    parser = argparse.ArgumentParser(prog="tallywick", description="Retail-banking event analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tallywick", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data", help="folder of the input tables")
@@ -89,7 +97,7 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[argparse.Namespace, d
             _add_option(command, option, kind)
 
     parsed = parser.parse_args(arguments)
-    job = JOBS[parsed.job]
+    job = jobs[parsed.job]
     options = {name: getattr(parsed, name) for name in _options(job) if name in parsed}
     if "scoring" in inspect.signature(job).parameters:
         given = [field.name for field in dataclasses.fields(Scoring) if field.name in options]
@@ -97,12 +105,12 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[argparse.Namespace, d
     return parsed, options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and save its result or show its first rows."""
-    parsed, options = parse(arguments)
+    parsed, options = parse(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywick").setLevel(logging.INFO)
-    result = JOBS[parsed.job](build_session(), parsed.data, **options)
+    result = jobs[parsed.job](build_session(), parsed.data, **options)
     if parsed.save:
         result.write.parquet(parsed.save)
     else:

@@ -38,13 +38,14 @@ def _pieces(rows: DataFrame) -> int:
     return min(_KEYS_PER_PARTITION * _shuffle_partitions(rows), _MAX_PIECES)
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> str:
+def busy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = _DEFAULT_MIN_ROWS) -> str:
     """A predicate for the keys that alone fill over a quarter of an average shuffle partition.
 
     This runs one counting job over the key columns. By construction fewer than four keys per
     shuffle partition can qualify, which bounds the size of the predicate whatever the data.
+    Keys of at most ``min_rows`` never do; ``MIN_ROWS_SETTING`` overrides that figure.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(min_rows)))
     fingerprint = f"xxhash64({', '.join(keys)})"
     sizes = rows.selectExpr(f"{fingerprint} AS key").groupBy("key").count()
     shares = _KEYS_PER_PARTITION * _shuffle_partitions(rows)
@@ -79,6 +80,7 @@ def lookup_join(
     spread_by: str,
     how: str = "left",
     busy: str | None = None,
+    min_rows: int = _DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Equi-join ``rows`` to a lookup that has few rows per key, salting the busy keys.
 
@@ -86,7 +88,7 @@ def lookup_join(
     lookup rows are copied to each. The salt is deterministic, so a retried task gives the same
     output. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    busy = busy or busy_keys(rows, keys)
+    busy = busy or busy_keys(rows, keys, min_rows)
     if busy == NO_BUSY_KEYS:
         return rows.join(lookup, list(keys), how)
     salts = _pieces(rows)
