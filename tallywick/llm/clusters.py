@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import named
+from tallywick.llm.rows import lookup_join
 from tallywick.llm.tasks import Columns, map_batches
-from tallywick.operators.skew import lookup_join
 from tallywick.sources.scratch import materialize
 
 

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, record
+from tallywick.llm.rows import busy_keys, lookup_join
 from tallywick.llm.shingles import PARITY_LONGS, shingle_sets
 from tallywick.llm.tasks import Columns, bounds_of, lists, map_texts
-from tallywick.operators.skew import busy_keys, lookup_join
 from tallywick.sources.scratch import materialize
 
 
@@ -30,16 +30,18 @@ class Crowd:
 
         held = map_texts(members, listed, "size long, shingles array<long>", ["node"])
         held = held.selectExpr("node", "size", "explode(shingles) AS shingle")
-        self._min_percent, self._busy = min_percent, busy_keys(held, ["shingle"])
 
         # Busy shingles are spread over tasks instead of counted, and come last in every set.
-        holders = f"count(*) OVER (PARTITION BY shingle, if({self._busy}, node, NULL))"
-        shared = derive(held, holders=f"if({self._busy}, {2**63 - 1}, {holders})").where("holders > 1")
+        busy = busy_keys(held, ["shingle"])
+        holders = f"count(*) OVER (PARTITION BY shingle, if({busy}, node, NULL))"
+        shared = derive(held, holders=f"if({busy}, {2**63 - 1}, {holders})").where("holders > 1")
         remaining = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
         early = derive(shared, remaining=remaining).where(f"100 * remaining >= {min_percent} * size")
         reach = f"remaining * {100 + min_percent} div {min_percent} - size AS reach"
         entries = early.selectExpr("shingle", "node", "size", reach).join(members.select("node", "parity"), "node")
         self._entries = materialize(entries, folder)
+        self._busy = busy_keys(self._entries, ["shingle"])
+        self._min_percent = min_percent
 
     def pairs_with_centres(self, components: DataFrame) -> DataFrame:
         """Each set against the most central holder of each of its early shingles.

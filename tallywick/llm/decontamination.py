@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, union_all
+from tallywick.llm.rows import ROW, without_rows
 from tallywick.llm.tasks import Columns, lists, map_texts, ranges, whole_text
 from tallywick.llm.words import split_words
-from tallywick.operators.skew import KeyFilter
 from tallywick.sources.scratch import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -28,51 +29,54 @@ _WORDS_PER_CURSOR = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window: int = 13,
-    min_percent: int = 5,
-    bytes_per_pass: int = 8 << 20,
-) -> DataFrame:
-    """Per document: ``n_words``, the positions of ``hit_words``, ``n_hit``, ``item_ids``, ``contaminated``.
-
-    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A window is
-    ``window`` consecutive words of a benchmark item, or all of a shorter item. A word inside any
-    occurrence of one is hit, and a document with at least ``min_percent`` of its words hit is
-    contaminated. ``item_ids`` are those of the items that occur, as sorted strings.
-
-    Null texts have no words, an item without an id still hits, and rows that repeat an id and its text
-    give one result. The benchmark is measured and searched in parts of about ``bytes_per_pass``, which
-    bounds what is broadcast; each part costs one scan, and only the hits are shuffled.
+@dataclass(frozen=True)
+class OverlapRule:
+    """A document is contaminated if ``min_percent`` of its words lie in benchmark windows of ``window`` words.
+
+    The benchmark is measured and searched in parts of about ``bytes_per_pass``, which bounds what is
+    broadcast. Each part costs one scan.
+    """
+
+    window: int = 13
+    min_percent: int = 5
+    bytes_per_pass: int = 8 << 20
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """Per document: ``n_words``, the positions of ``hit_words``, ``item_ids``, ``n_hit``, ``contaminated``.
+
+    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. An item that is
+    shorter than a window is one window. A word inside any occurrence of a window is hit, and ``item_ids``
+    are those of the items that occur, as sorted strings.
+
+    Null texts have no words, an item without an id still hits, rows that repeat an id and its text give
+    one result, and other columns are ignored. Only the hits are shuffled.
     """
+    return _findings(docs, benchmark, rule).select("row.doc_id", "*").drop("row")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are not ``contaminated``."""
+    return without_rows(docs, materialize(_findings(docs, benchmark, rule).where("contaminated").select("row")))
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = benchmark.select(*named(item_id="string(item_id)"), whole_text()).distinct()
-    passes = max(1, math.ceil((items.selectExpr("sum(octet_length(text))").first()[0] or 0) / bytes_per_pass))
-    texts = docs.select("doc_id", whole_text()).selectExpr("*", "xxhash64(text) AS version")
+    passes = max(1, math.ceil((items.selectExpr("sum(octet_length(text))").first()[0] or 0) / rule.bytes_per_pass))
 
     def search(part: int) -> DataFrame:
-        matcher = WindowMatcher(items.where(f"pmod(xxhash64(*), {passes}) = {part}").toArrow(), window)
+        matcher = WindowMatcher(items.where(f"pmod(xxhash64(*), {passes}) = {part}").toArrow(), rule.window)
         shared = docs.sparkSession.sparkContext.broadcast(matcher)
         fields = "n_words long, hit_words array<int>, item_ids array<string>"
-        return map_texts(texts, lambda batch: shared.value.search(batch), fields, ["doc_id", "version"])
-
-    found = union_all(map(search, range(passes))).groupBy("doc_id", "version")
-    merged = found.agg(
-        *named(
-            n_words="max(n_words)",
-            hit_words="sort_array(array_distinct(flatten(collect_set(hit_words))))",
-            item_ids="sort_array(array_compact(array_distinct(flatten(collect_set(item_ids)))))",
-        )
-    )
-    counted = derive(merged.drop("version"), n_hit="bigint(size(hit_words))")
-    return derive(counted, contaminated=f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words")
-
+        return map_texts(docs.selectExpr(ROW, "text"), lambda batch: shared.value.search(batch), fields, ["row"])
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id ``find_contamination`` does not report."""
-    found = find_contamination(docs, benchmark, **options).where("contaminated").select("doc_id")
-    return KeyFilter(materialize(found)).drop(docs, spread_by="text")
+    merged = named(
+        n_words="max(n_words)",
+        hit_words="sort_array(array_distinct(flatten(collect_set(hit_words))))",
+        item_ids="sort_array(array_compact(array_distinct(flatten(collect_set(item_ids)))))",
+    )
+    found = derive(union_all(map(search, range(passes))).groupBy("row").agg(*merged), n_hit="bigint(size(hit_words))")
+    return derive(found, contaminated=f"n_hit > 0 AND 100 * n_hit >= {rule.min_percent} * n_words")
 
 
 class WindowMatcher:

@@ -7,7 +7,6 @@ looked up in ``tokenizer_dir``, by default the folder that the variable ``TOKENI
 from __future__ import annotations
 
 import logging
-import os
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import resolve_masking_key
 from tallywick.llm.decontamination import find_contamination
+from tallywick.llm.inputs import PIECE_MODEL, TOXIC_FROM, TRAINING_DOCUMENTS, read_table, tokenizer_file, toxicity_model
 from tallywick.llm.labels import HELD_OUT, training_sample
 from tallywick.llm.line_frequency import filter_frequent_lines
 from tallywick.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -26,30 +26,11 @@ from tallywick.llm.rule_ensemble import score_quality, train_rule_ensemble
 from tallywick.llm.tasks import Columns, map_batches
 from tallywick.llm.token_counts import count_tokens
 from tallywick.llm.token_records import TextEncoder, read_index, read_records, write_records
-from tallywick.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tallywick.llm.toxicity import score_toxicity
 from tallywick.sources.scratch import working_folder
 
 log = logging.getLogger(__name__)
 
-TOXIC_FROM = 0.7
-PIECE_MODEL = "piece_bpe_32k.model"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a tokenizer file. Only the submitting machine has to see it."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def toxicity_model(spark: SparkSession, data_dir: str, max_documents: int = 8000) -> ToxicityModel:
-    """A model of ``labels.toxic``, learned from at most ``max_documents`` that are not held out."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return train_toxicity(training_sample(docs, labels, "toxic", max_documents))
-
 
 def token_record_digests(
     spark: SparkSession, data_dir: str, *, output: str | None = None, tokenizer_dir: str | None = None
@@ -69,7 +50,7 @@ def token_record_digests(
     return map_batches(records, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, max_documents: int = 8000) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, *, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Score every document with rules learned from at most ``max_documents`` of ``labels.quality``."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = train_rule_ensemble(training_sample(docs, labels, "quality", max_documents))
@@ -88,10 +69,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str, *, min_percent
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(min_percent))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by how much better a dictionary of toxic text compresses it."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return _with_verdict(scored, TOXIC_FROM)
+def toxicity_scores(spark: SparkSession, data_dir: str, *, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Score every document with dictionaries learned from at most ``max_documents`` of ``labels.toxic``."""
+    model = toxicity_model(spark, data_dir, max_documents)
+    return _with_verdict(score_toxicity(read_table(spark, data_dir, "documents"), model), TOXIC_FROM)
 
 
 def token_counts(

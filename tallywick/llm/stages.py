@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import configured_masking_key
 from tallywick.llm.decontamination import drop_contaminated
-from tallywick.llm.jobs import PIECE_MODEL, TOXIC_FROM, read_table, tokenizer_file, toxicity_model
+from tallywick.llm.inputs import PIECE_MODEL, TOXIC_FROM, read_table, tokenizer_file, toxicity_model
 from tallywick.llm.near_duplicates import drop_near_duplicates
 from tallywick.llm.pieces import encode_pieces
 from tallywick.llm.pseudonyms import key_from_content, pseudonymize
@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Texts without words all stay."""
+    """Keep the least id of each group of exact and near copies. Texts without words stay; a repeated row once."""
     return drop_near_duplicates(docs)
 
 

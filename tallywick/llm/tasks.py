@@ -23,6 +23,8 @@ from tallywick.sources.scratch import working_folder
 # The working arrays of an operator are some tens of times as large as the text that they describe.
 SLICE_BYTES = 4 << 20
 
+WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -84,7 +86,7 @@ def by_position(rows: DataFrame, *columns: Column) -> DataFrame:
 
 def whole_text() -> Column:
     """``text`` as the operators see it: null is empty, and malformed UTF-8 is U+FFFD."""
-    return F.expr("make_valid_utf8(coalesce(string(text), '')) AS text")
+    return F.expr(f"{WHOLE_TEXT} AS text")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tallywick.llm.decontamination import drop_contaminated, find_contamination
+from tallywick.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tests.llm.support import frame, in_order, odd_documents, odd_rows, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -45,7 +45,7 @@ def test_a_small_alphabet_with_many_near_misses(spark, window, bytes_per_pass):
     items += [(20, items[5][1]), items[6], (21, None), (None, text(7)), (22, "One!"), (23, "word5 word6")]
     rows = [*odd_rows(), *((100 + n, text(chance.randrange(700))) for n in range(60))]
     docs = with_clashing_columns(frame(spark, rows))
-    found = find_contamination(docs, frame(spark, items, ITEMS), window=window, bytes_per_pass=bytes_per_pass)
+    found = find_contamination(docs, frame(spark, items, ITEMS), OverlapRule(window, 5, bytes_per_pass))
     assert in_order(found) == in_order(brute_force(rows, items, window))
 
 

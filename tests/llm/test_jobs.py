@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallywick.llm import jobs, stages
+import corpus_pipeline
+from tallywick.llm import jobs
+from tallywick.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.sources.scratch import materialize
 from tests.llm.support import frame, odd_documents, odd_rows, run_corpus_sql
 from tests.support.results import assert_same_rows, sorted_rows
 
-FILTERS = (stages.remove_toxic, stages.remove_near_duplicates, stages.remove_contaminated)
-
 
 @pytest.fixture(scope="module")
 def corpus(samples):
@@ -35,8 +37,8 @@ def test_job_matches_its_sql(spark, corpus, job):
 
 
 def test_token_jobs_match_the_libraries(spark, corpus, texts):
-    words, octets = (Tokenizer.from_file(jobs.tokenizer_file(f"{n}.json")) for n in ("word_bpe_49k", "byte_bpe_50k"))
-    pieces = SentencePieceProcessor(model_file=jobs.tokenizer_file(jobs.PIECE_MODEL))
+    words, octets = (Tokenizer.from_file(tokenizer_file(f"{n}.json")) for n in ("word_bpe_49k", "byte_bpe_50k"))
+    pieces = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     digests, counts, encoded, start = [], [], [], 0
     for doc_id, text in texts.items():
         ids, count, piece_ids = array("I", [*words.encode(text).ids, 2]), len(octets.encode(text)), pieces.encode(text)
@@ -54,32 +56,36 @@ def test_token_jobs_match_the_libraries(spark, corpus, texts):
 )
 def test_held_out_accuracy_on_the_rare_class(spark, samples, job, label, rare):
     folder = str(samples / "sf0.1")
-    judged = job(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    judged = job(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     tests = (f"predicted = {rare} AND {label} = {rare}", f"predicted = {rare}", f"{label} = {rare}")
     right, flagged, present = judged.selectExpr(*(f"count_if({test})" for test in tests)).first()
     assert right >= 0.95 * flagged and right >= 0.8 * present
 
 
-def test_each_filter_takes_effect_and_the_ids_spell_masked_texts(spark, corpus, texts):
-    docs = jobs.read_table(spark, str(corpus), "documents")
-    for stage in FILTERS:
-        kept = materialize(stage(spark, docs, str(corpus)))
-        assert kept.dtypes == docs.dtypes and 0.8 * docs.count() < kept.count() < docs.count()
-        docs = kept
-    masked = stages.mask_personal_data(spark, docs, str(corpus))
-    assert masked.dtypes == docs.dtypes
+def test_each_filter_takes_effect_and_the_ids_spell_masked_texts(spark, corpus, texts, monkeypatch):
+    inputs = []
+
+    def observe(stage, spark, docs, data_dir):
+        inputs.append((docs.dtypes, docs.count()))
+        return stage(spark, docs, data_dir)
+
+    observed = [(name, partial(observe, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", observed)
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    spelled = {row.doc_id: library.decode(row.ids) for row in corpus_pipeline.run(spark, str(corpus)).collect()}
 
-    library = SentencePieceProcessor(model_file=jobs.tokenizer_file(jobs.PIECE_MODEL))
-    spelled = {row.doc_id: library.decode(row.ids) for row in stages.encode(spark, masked, str(corpus)).collect()}
-    assert len(spelled) == docs.count() and all(len(text) == len(texts[n]) for n, text in spelled.items())
+    types, sizes = zip(*inputs)
+    assert all(given == types[0] for given in types)
+    assert all(0.8 * before < after < before for before, after in pairwise(sizes[:4]))
+    assert len(spelled) == sizes[3] and all(len(text) == len(texts[n]) for n, text in spelled.items())
     assert any(".example.com" in texts[n] for n in spelled) and ".example.com" not in "".join(spelled.values())
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_all_stages_take_odd_rows_and_no_rows(spark, corpus, is_empty):
     docs = frame(spark, []) if is_empty else odd_documents(spark)
-    for stage in (*FILTERS, stages.mask_personal_data):
-        kept = materialize(stage(spark, docs, str(corpus)))
-        assert kept.columns == docs.columns
-        docs = kept
-    assert stages.encode(spark, docs, str(corpus)).count() == (0 if is_empty else len(odd_rows()) - 1)
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = materialize(stage(spark, docs, str(corpus)))
+    assert docs.count() == (0 if is_empty else len(odd_rows()) - 2)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
-from tallywick.llm.jobs import PIECE_MODEL, tokenizer_file
+from tallywick.llm.inputs import PIECE_MODEL, tokenizer_file
 from tallywick.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.support import TRICKY_TEXTS, frame, in_order, odd_documents, odd_rows
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from tallywick.llm.jobs import tokenizer_file
+from tallywick.llm.inputs import tokenizer_file
 from tallywick.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, TRICKY_TEXTS, frame, in_order, odd_documents, odd_rows
 
