@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.llm import stages
-from tallywick.llm.jobs import read_table
+from tallywick.llm.inputs import read_table
 from tallywick.sources.folder import Folder
 from tallywick.sources.scratch import materialize, working_folder
 
