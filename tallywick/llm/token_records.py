@@ -10,12 +10,14 @@ A payload is ``int64 doc_id | uint8 whether there is one | uint8 bytes per id |
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain, groupby, pairwise
+from copy import deepcopy
+from functools import cached_property, partial
+from itertools import batched, chain, groupby, pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -45,6 +47,9 @@ _LENGTH, _CHECKSUM, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.S
 _PAYLOAD_AT = _LENGTH.size + _CHECKSUM.size
 _INDEX = "doc_id long, shard int, offset long, n_bytes long, n_tokens long, tokens_before long"
 
+_STOPS = b".,;:!?#$%&*"
+_TRIAL_TEXT = "Two WORDS, it's 42 cafés.\n\n  etc.; really?!"
+
 
 class DamagedRecord(ValueError):
     """A record is cut off, or does not match its checksums."""
@@ -53,18 +58,26 @@ class DamagedRecord(ValueError):
 class TextEncoder:
     """A file of the tokenizers library, and the id that ends every document.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once, which is many times faster and gives the same ids.
+    ``by_word`` is for a tokenizer that ignores case, drops white space and parts letters from punctuation.
+    Each distinct word is then encoded once, which is many times faster and gives the same ids. A
+    tokenizer that shows other behaviour on a trial text is refused.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int, *, by_word: bool = False) -> None:
         self._definition = Path(tokenizer_path).read_text("utf-8")
         self._end_id = end_id
         self._by_word = by_word
-        self._memo = WordMemo()
+        self._memo = WordMemo(max_words=1_000_000)
+        if by_word:
+            trial = deepcopy(self)
+            ids, _ = trial.encode(pa.array([_TRIAL_TEXT]))
+            if ids[:-1].tolist() != trial._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids:
+                raise ValueError("this tokenizer cannot encode word by word")
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -77,13 +90,24 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in the narrowest type that the vocabulary allows, and each text's bounds."""
         whole = np.arange(len(texts) + 1)
-        words = split_words(texts) if self._by_word else Words.of(texts.cast(pa.binary()), whole)
-        ids, bounds = self._memo.expand(words, self._encode_each)
+        if self._by_word:
+            ids, bounds = self._memo.expand(split_words(texts, lower=True, stops=_STOPS), self._encode_words)
+        else:
+            ids, bounds = self._memo.expand(Words.of(texts.cast(pa.binary()), whole), self._encode_texts)
         return np.insert(ids, bounds[1:], self._end_id).astype(self._id_type), bounds + whole
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("i", encode(text.decode(), add_special_tokens=False).ids).tobytes() for text in texts]
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A word of the letters a to z needs neither normaliser nor splitter, which take most of the time."""
+        merge, others = self._tokenizer.model.tokenize, iter(self._encode_texts([w for w in words if not w.isalpha()]))
+        return [
+            array("i", [token.id for token in merge(word.decode())]).tobytes() if word.isalpha() else next(others)
+            for word in words
+        ]
+
+    def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        groups = batched((text.decode() for text in texts), 256)
+        return [array("i", encoding.ids).tobytes() for group in groups for encoding in encode(list(group))]
 
 
 def write_records(docs: DataFrame, folder: str, encoder: TextEncoder) -> None:
@@ -122,12 +146,13 @@ def write_records(docs: DataFrame, folder: str, encoder: TextEncoder) -> None:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: ``doc_id``, ``shard``, ``offset``, ``n_bytes``, ``n_tokens`` and ``start``.
 
-    ``start`` is the number of ids in all earlier records. Only one total per shard is summed in order.
+    ``start`` is the number of ids in all earlier records. Only one total per shard is summed in order and
+    broadcast, and there are at most as many shards as the writer had shuffle partitions.
     """
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     starts = totals.selectExpr("shard", "sum(total) OVER (ORDER BY shard) - total AS shard_start")
-    placed = index.join(starts, "shard").withColumn("start", F.expr("shard_start + tokens_before"))
+    placed = index.join(F.broadcast(starts), "shard").withColumn("start", F.expr("shard_start + tokens_before"))
     return placed.select("doc_id", "shard", "offset", "n_bytes", "n_tokens", "start")
 
 
@@ -156,7 +181,8 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
 
 
 def _shard_file(location: str, shard: int) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{location}/records/part-{shard:05d}.tfrecord", safe=":/@"))
+    address = f"{location}/records/part-{shard:05d}.tfrecord".replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(address, safe=":/@"))
 
 
 def _frame(doc_ids: list[int | None], ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:

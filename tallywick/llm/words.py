@@ -35,19 +35,30 @@ class Words:
         return np.diff(self.bounds)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, *, lower: bool = False) -> Words:
-    """The runs of bytes between ASCII ``separators``, with A-Z lower-cased if asked."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, *, lower: bool = False, stops: bytes = b"") -> Words:
+    """The runs of bytes between ASCII ``separators``, with A-Z lower-cased if asked.
+
+    One of the ``stops`` begins a word of its own if it follows a letter from a to z.
+    """
     data, bounds = raw_bytes(texts)
     content = data.tobytes().lower() if lower else data.tobytes()
-    inside = np.frombuffer(content.translate(bytes(byte not in separators for byte in range(256))), bool)
+    inside = ~_is_one_of(content, separators)
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
+    if stops:
+        places = np.flatnonzero(_is_one_of(content, stops))
+        before = np.frombuffer(content, np.uint8)[places - 1]
+        joined[places[(before >= ord("a")) & (before <= ord("z"))]] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
     words = binaries(content.translate(None, separators), bounds_of(lasts - starts + 1))
     return Words.of(words, np.searchsorted(starts, bounds))
 
 
+def _is_one_of(content: bytes, chosen: bytes) -> np.ndarray:
+    return np.frombuffer(content.translate(bytes(byte in chosen for byte in range(256))), bool)
+
+
 class WordMemo:
     """Turns words into runs of 32-bit integers, remembering the results for a bounded number of them.
 

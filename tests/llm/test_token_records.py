@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tallywick.llm.checksums import crc32c
-from tallywick.llm.jobs import tokenizer_file
+from tallywick.llm.inputs import tokenizer_file
 from tallywick.llm.token_records import TextEncoder, read_index, read_records, read_shuffled, write_records
 from tallywick.llm.words import WordMemo, split_words
 from tests.llm.support import TRICKY_TEXTS, frame, in_order, odd_documents, odd_rows
@@ -115,3 +115,8 @@ def test_an_empty_table_gives_an_empty_index_and_a_folder_is_written_once(spark,
     assert read_shuffled(spark, str(tmp_path), seed=0).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         write_records(frame(spark, [(1, "text")]), str(tmp_path), encoder())
+
+
+def test_a_tokenizer_that_looks_across_words_is_refused_for_encoding_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        TextEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=2, by_word=True)
