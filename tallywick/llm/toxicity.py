@@ -29,12 +29,13 @@ _PADDING = bytes(24)
 _FRAME = b"<[(%b)]>"
 # The outermost bytes of a dictionary are not searched for matches.
 _MARGIN = b"-" * 16
-_PARAMETERS = {"min_match": 6, "window_log": 19, "write_content_size": 0, "write_dict_id": 0}
+# Many dictionary words begin alike, so the search for the longest match has to go deep.
+_SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 6, "window_log": 19}
 _LEVEL = 6
 
-# A word's first bytes mark abuse if nearly all documents with them are toxic, and not by chance.
+# A word's first bytes mark abuse if most documents with them are toxic, and not by chance.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 64)
-_MIN_PURITY = 0.9
+_MIN_PURITY = 0.8
 _MAX_CHANCE = 1e-5
 
 _DICTIONARY_WINDOWS = 8000
@@ -190,7 +191,7 @@ def _lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
     """The compressed bytes of each window, without those of the frame and the padding."""
     compress = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT),
-        compression_params=zstandard.ZstdCompressionParameters.from_level(_LEVEL, **_PARAMETERS),
+        compression_params=zstandard.ZstdCompressionParameters.from_level(_LEVEL, write_content_size=0, **_SEARCH),
     ).compress
     sizes = (len(compress(_FRAME % window + _PADDING)) for window in windows)
     return np.fromiter(sizes, np.int64, len(windows)) - len(compress(b"?" + _PADDING)) + 1
