@@ -60,7 +60,6 @@ class PieceModel:
             "a character map": normalizer.get(_CHARACTER_MAP),
             "spaces kept or as suffixes": not normalizer.get(_ESCAPE_SPACES, 1) or trainer.get(_SPACE_AS_SUFFIX),
             "user-defined or unused pieces": any(p.kind in (Kind.USER_DEFINED, Kind.UNUSED) for p in pieces),
-            "pieces that span words": any(SPACE_MARK in piece.text.lstrip(SPACE_MARK) for piece in pieces),
         }
         if found := [name for name, present in obstacles.items() if present]:
             raise ValueError(f"cannot compile a SentencePiece model with {', '.join(found)}")

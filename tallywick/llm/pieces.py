@@ -19,6 +19,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from math import inf
 from pathlib import Path
 from typing import NamedTuple
@@ -102,16 +103,16 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text.
 
-        No arc crosses the start of a run of spaces, so every path passes through those points and the
-        stretch between two of them has to be solved only once.
+        No arc crosses between two bytes that no piece has side by side, as at the end of a word. Every path
+        passes through those points, so the stretch between two of them has to be solved only once.
         """
         for pattern, replacement in self._normaliser:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
         if self._model.dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, bounds = raw_bytes(texts)
-        is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Words.of(binaries(data, cuts), np.searchsorted(cuts, bounds))
@@ -164,6 +165,15 @@ class PieceCodec:
         pieces = ((n, self._model.pieces[n]) for n in self._ids_of[Kind.NORMAL])
         return [Arc(p.text.replace(SPACE_MARK, " "), -p.score, array("i", [n]).tobytes()) for n, p in pieces]
 
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """For each two bytes, whether they can neither be neighbours in a piece nor parts of one character."""
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        for pair in {pair for arc in self._arcs for pair in pairwise(arc.text.encode())}:
+            apart[pair] = False
+        return apart
+
     @cached_property
     def _lexicon(self) -> dict:
         """The trie's root. A node maps a character to the next node, and None to the arc that ends there."""
