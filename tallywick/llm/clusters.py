@@ -27,8 +27,8 @@ def label_components(links: DataFrame, folder: str, links_per_task: int = 500_00
     steps: list[DataFrame] = []
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        contract = partial(_local_roots, seed=len(steps))
-        roots = materialize(map_batches(links.repartition(tasks), contract, "node binary, component binary"), folder)
+        find_roots = partial(_local_roots, seed=len(steps))
+        roots = materialize(map_batches(links.repartition(tasks), find_roots, "node binary, component binary"), folder)
         if tasks == 1:
             break
         steps.append(materialize(roots.groupBy("node").agg(*named(target="min(component)")), folder))

@@ -93,10 +93,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 def train_toxicity(sample: DataFrame, max_bytes: int = 24 << 20) -> ToxicityModel:
     """Fit a model to whole texts of a bounded ``training_sample``, at most ``max_bytes`` of them.
 
-    Thresholds and weights are calibrated on folds that the dictionaries had not seen. Without toxic
-    examples nothing is ever flagged, and every score is below a half.
+    No text may take over a twentieth of that. Thresholds and weights are calibrated on folds that the
+    dictionaries had not seen. Without toxic examples every score is below a half.
     """
-    rows = _without_copies(sample).selectExpr(
+    rows = _without_copies(sample.where(f"octet_length(text) <= {max_bytes // 20}")).selectExpr(
         "text", "label", "sum(octet_length(text)) OVER (ORDER BY xxhash64(text), label) AS bytes_so_far"
     )
     table = rows.where(f"bytes_so_far <= {max_bytes}").toArrow()
