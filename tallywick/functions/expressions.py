@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 
 def text(value: str) -> str:
-    """A SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A SQL string literal. Spark would replace a plain ``${name}`` in it by a setting."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
     return f"'{escaped}'"
 
 

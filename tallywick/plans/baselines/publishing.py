@@ -55,8 +55,9 @@ class BaselineCache:
         """Take in those committed folders of a baseline log that have not been taken in before."""
         folders = published.folders()
         if unread := sorted(set(folders) - set(self.table.progress().get("folders", ()))):
-            messages = self.table.spark.read.schema(MESSAGE_SCHEMA).json(unread, recursiveFileLookup=True)
-            self.put(messages, progress={"folders": folders})
+            # A file that vanishes meanwhile has been merged into a new folder, which comes next.
+            reader = self.table.spark.read.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
+            self.put(reader.json(unread, recursiveFileLookup=True), progress={"folders": folders})
 
     def messages(self) -> DataFrame:
         """The cached messages as they stand now."""

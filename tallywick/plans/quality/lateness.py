@@ -39,8 +39,8 @@ def daily_lateness(items: DataFrame, delays: Sequence[int]) -> DataFrame:
     """
     ahead = running(items, ["feed"], maxima={"ahead": "time"}, time="received_at", include_current=False, busy="true")
 
-    def behind(reference: str, delay: int) -> str:
-        return f"count_if(unix_micros({reference}) - unix_micros(time) > {delay * SECOND_MICROS})"
+    def behind(mark: str, delay: int) -> str:
+        return f"count_if(unix_micros({mark}) - unix_micros(time) > {delay * SECOND_MICROS})"
 
     losses = (record(delay_s=str(d), late=behind("received_at", d), overtaken=behind("ahead", d)) for d in delays)
     days = ahead.groupBy("feed", *named(day=utc_day("received_at"))).agg(

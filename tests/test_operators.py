@@ -108,6 +108,11 @@ def test_few_and_many_keys_filter_alike(spark, keep, max_broadcast):
     assert kept == [row.id for row in rows if (row.key == "hot") == keep]
 
 
+def test_listed_keys_may_hold_any_text(spark):
+    keys = spark.createDataFrame(pa.table({"key": ["it's", "back\\slash", "${spark.master}", "", None]}))
+    assert KeyFilter(keys).keep(keys, spread_by="key").count() == 4
+
+
 def test_interval_join(spark):
     left, right = points(6, step=5_000_000)[:60], points(7, step=5_000_000)[:30]
     sides = (frame(spark, rows).selectExpr("key", "id", "event_time AS time") for rows in (left, right))
