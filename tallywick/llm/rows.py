@@ -12,7 +12,8 @@ from tallywick.operators import skew
 # An id alone may be null or repeat. Structs compare their null fields as equal.
 ROW = f"named_struct('doc_id', doc_id, 'version', xxhash64({WHOLE_TEXT})) AS row"
 
-_BUSY_ROWS = 10_000
+# A row that carries a text, or meets many others, is heavy enough for a few hundred to be worth splitting.
+_BUSY_ROWS = 200
 busy_keys = partial(skew.busy_keys, min_rows=_BUSY_ROWS)
 lookup_join = partial(skew.lookup_join, min_rows=_BUSY_ROWS)
 
