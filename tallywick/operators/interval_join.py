@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.dates import floor_div
-from tallywick.functions.expressions import named
+from tallywick.functions.expressions import named, union_all
+from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, lookup_join
 
 # Wider buckets copy fewer rows across their edges; narrower ones compare fewer distant rows.
 _BUCKET_TOLERANCES = 12
+_CELL = ["key", "bucket"]
 
 
-def interval_join(left: DataFrame, right: DataFrame, tolerance: timedelta) -> DataFrame:
+def bursts(left: DataFrame, tolerance: timedelta) -> str:
+    """The busy predicate of ``interval_join``: keys and moments with too many left rows for one task."""
+    return busy_keys(_bucketed(left, "left", tolerance), _CELL)
+
+
+def interval_join(left: DataFrame, right: DataFrame, tolerance: timedelta, busy: str | None = None) -> DataFrame:
     """Pair rows with equal ``key`` whose ``time`` differs by at most ``tolerance``.
 
-    Both inputs have the columns ``key``, ``id`` and ``time``. The result has ``key``, ``left_id``,
+    Both inputs have the columns ``key``, a unique ``id``, and ``time``. The result has ``key``, ``left_id``,
     ``right_id`` and ``gap_us`` (right minus left); a row without a partner appears once with the
     other id null.
 
@@ -25,30 +32,25 @@ def interval_join(left: DataFrame, right: DataFrame, tolerance: timedelta) -> Da
     rows that are close. A row near an edge also visits the next bucket. Every row therefore meets
     all its partners in its home bucket, and only outcomes decided there are kept.
     """
-    micros = tolerance // timedelta(microseconds=1)
-    reach = f"INTERVAL {micros} MICROSECONDS"
-    near = F.expr(
-        "left_key = right_key AND left_bucket = right_bucket "
-        f"AND right_time >= left_time - {reach} AND right_time <= left_time + {reach}"
-    )
-    width = max(micros, 1) * _BUCKET_TOLERANCES
-    left, right = _bucketed(left, "left", micros, width), _bucketed(right, "right", micros, width)
-    home = floor_div("unix_micros(coalesce(left_time, right_time))", width)
-    return (
-        left.join(right, near, "full_outer")
-        .where(f"coalesce(left_bucket, right_bucket) = {home}")
-        .selectExpr(
-            "coalesce(left_key, right_key) AS key",
-            "left_id",
-            "right_id",
-            "unix_micros(right_time) - unix_micros(left_time) AS gap_us",
-        )
-    )
-
-
-def _bucketed(rows: DataFrame, side: str, reach: int, width: int) -> DataFrame:
-    first = floor_div(f"unix_micros(time) - {reach}", width)
-    last = floor_div(f"unix_micros(time) + {reach}", width)
-    columns = {name: name for name in ("key", "id", "time")}
-    columns["bucket"] = f"explode(sequence({first}, {last}))"
-    return rows.select(*named(**{f"{side}_{name}": sql for name, sql in columns.items()}))
+    busy = busy or bursts(left, tolerance)
+    near = f"abs(right_at - left_at) <= {tolerance // timedelta(microseconds=1)}"
+    left, right = _bucketed(left, "left", tolerance), _bucketed(right, "right", tolerance)
+    if busy == NO_BUSY_KEYS:
+        same_cell = " AND ".join(f"l.{name} = r.{name}" for name in _CELL)
+        joined = left.alias("l").join(right.alias("r"), F.expr(f"{same_cell} AND {near}"), "full_outer")
+        outcomes, key = joined.where("coalesce(left_is_home, right_is_home)"), "coalesce(l.key, r.key)"
+    else:
+        # A salted join cannot tell which rows have no partner at all, so those are found afterwards.
+        pairs = lookup_join(left.where("left_is_home"), right, _CELL, spread_by="left_id", how="inner", busy=busy)
+        pairs, sides = pairs.where(near), {"left": left, "right": right}
+        singles = (rows.where(f"{side}_is_home").join(pairs, f"{side}_id", "left_anti") for side, rows in sides.items())
+        outcomes, key = union_all([pairs, *singles]), "key"
+    return outcomes.selectExpr(f"{key} AS key", "left_id", "right_id", "right_at - left_at AS gap_us")
+
+
+def _bucketed(rows: DataFrame, side: str, tolerance: timedelta) -> DataFrame:
+    reach, at = tolerance // timedelta(microseconds=1), "unix_micros(time)"
+    first, home, last = (floor_div(f"{at} + {way * reach}", max(reach, 1) * _BUCKET_TOLERANCES) for way in (-1, 0, 1))
+    visits = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
+    own = {"id": "id", "at": at, "is_home": f"bucket = {home}"}
+    return visits.select(*_CELL, *named(**{f"{side}_{name}": sql for name, sql in own.items()}))

@@ -143,5 +143,6 @@ def _in_slices(
     }
     carries = derive(derive(slices, **carried), _salt=f"explode(sequence(0, if({is_crowded}, {salts - 1}, 0)))")
     own = {name: f"if({is_crowded}, NULL, {name})" for name in folds}
-    salt = f"if({is_crowded}, int(pmod(xxhash64({', '.join(rows.columns)}), {salts})), 0)"
+    content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    salt = f"if({is_crowded}, int(pmod(xxhash64({content}), {salts})), 0)"
     return union_all([derive(sliced, **own, _salt=salt), carries])

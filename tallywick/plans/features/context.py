@@ -33,11 +33,11 @@ def app_side(activity: DataFrame) -> DataFrame:
 
 
 def match_outcomes(
-    transactions: DataFrame, app_events: DataFrame, tolerance: timedelta = APP_MATCH_TOLERANCE
+    transactions: DataFrame, app_events: DataFrame, tolerance: timedelta = APP_MATCH_TOLERANCE, busy: str | None = None
 ) -> DataFrame:
     """Every ``joined`` pair near in time, and each ``txnOnly`` or ``appOnly`` row without one."""
     kind = "if(left_id IS NULL, 'appOnly', if(right_id IS NULL, 'txnOnly', 'joined'))"
-    return interval_join(transactions, app_events, tolerance).select(
+    return interval_join(transactions, app_events, tolerance, busy).select(
         *named(transaction_id="left_id", event_id="right_id", customer_id="key", match_kind=kind),
         "gap_us",
     )

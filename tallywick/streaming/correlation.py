@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, record, union_all
+from tallywick.operators.interval_join import bursts
 from tallywick.operators.skew import KeyFilter
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY
 from tallywick.plans.features.context import match_outcomes
@@ -51,7 +52,8 @@ class Correlation:
                 nearby = customers.keep(self._emitted_near(spans), spread_by="event_time")
                 known.append(_events_in(nearby.union(self.table.read([_WAITING_PARTITION]))))
             pool = union_all(known).groupBy(*EVENT_COLUMNS).agg(*named(standing="max(standing)"))
-            outcomes = self._match(pool, clock.watermark(self._patience))
+            busy = bursts(_side(union_all(known), "txn"), self._tolerance)
+            outcomes = self._match(pool, busy, clock.watermark(self._patience))
             self.table.replace(outcomes, [_WAITING_PARTITION], batch, clock.progress)
         self.table.compact()
 
@@ -86,11 +88,10 @@ class Correlation:
             months.update(map(str, range(dates.month_number(first), dates.month_number(last) + 1)))
         return self.table.read(months).where(" OR ".join(near))
 
-    def _match(self, pool: DataFrame, watermark: datetime) -> DataFrame:
+    def _match(self, pool: DataFrame, busy: str, watermark: datetime) -> DataFrame:
         """The pairs with a new side, and the rows without a partner that have not been emitted."""
-        side = named(key="customer_id", id="struct(event_id, event_time, standing)", time="event_time")
-        sides = (pool.where(f"event_kind = '{kind}'").select(*side) for kind in ("txn", "app"))
-        matches = match_outcomes(*sides, self._tolerance).withColumnsRenamed({"transaction_id": "t", "event_id": "a"})
+        matches = match_outcomes(_side(pool, "txn"), _side(pool, "app"), self._tolerance, busy)
+        matches = matches.withColumnsRenamed({"transaction_id": "t", "event_id": "a"})
         unseen = matches.where(f"least(t.standing, a.standing) <= if(gap_us IS NULL, {_WAITING}, {_NEW})")
         return unseen.select(
             *("customer_id", "match_kind", "gap_us"),
@@ -104,6 +105,11 @@ class Correlation:
         )
 
 
+def _side(events: DataFrame, kind: str) -> DataFrame:
+    columns = named(key="customer_id", id="struct(event_id, event_time, standing)", time="event_time")
+    return events.where(f"event_kind = '{kind}'").select(*columns)
+
+
 def _events_in(outcomes: DataFrame) -> DataFrame:
     app_time = "timestamp_micros(unix_micros(event_time) + coalesce(gap_us, 0))"
     transaction = record(event_kind="'txn'", event_id="transaction_id", event_time="event_time")

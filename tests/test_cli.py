@@ -24,9 +24,10 @@ def test_options_are_typed_like_the_arguments_of_the_job():
         "scoring": Scoring(date(2025, 1, 31), Thresholds(usual_payments=4)),
     }
     assert cli.parse("stream_baseline_refresh tables --as-of none".split())[1] == {"as_of": None}
+    assert cli.parse("customer_baseline tables --sink kafka:normal".split())[1]["sink"].keywords == {"topic": "normal"}
 
 
-@pytest.mark.parametrize("options", ["--every soon", "--masking-key k", '--thresholds {"unknown":1}'])
+@pytest.mark.parametrize("options", ["--every soon", "--masking-key k", "--sink fax", '--thresholds {"unknown":1}'])
 def test_bad_options_are_refused(options):
     with pytest.raises(SystemExit):
         cli.parse(f"stream_enriched_events tables {options}".split())

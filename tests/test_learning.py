@@ -97,8 +97,12 @@ def test_follow_up_looks_exactly_seven_days_ahead(spark, tmp_path):
     assert dict(events.select("event_id", "explored").collect()) == expected
 
 
-def test_event_scores_rank_outliers_and_follow_ups_of_held_out_customers(spark, sample):
-    scores = jobs.learned_event_scores(spark, str(sample)).toArrow().to_pandas()
+def test_event_scores_rank_outliers_and_follow_ups_of_held_out_customers(spark, sample, tmp_path):
+    trained = jobs.learned_event_scores(spark, str(sample), output=str(tmp_path)).toArrow()
+    (saved,) = (tmp_path / "models/event_scores").iterdir()
+    assert sorted_rows(jobs.learned_event_scores(spark, str(sample), model_path=str(saved))) == sorted_rows(trained)
+
+    scores = trained.to_pandas()
     assert not scores.duplicated(["event_kind", "event_id"]).any()
     assert scores.anomaly_score.between(0, 1).all() and scores.relevance_score.between(0, 1).all()
 

@@ -113,14 +113,15 @@ def test_listed_keys_may_hold_any_text(spark):
     assert KeyFilter(keys).keep(keys, spread_by="key").count() == 4
 
 
-def test_interval_join(spark):
+@any_split
+def test_interval_join(spark, busy):
     left, right = points(6, step=5_000_000)[:60], points(7, step=5_000_000)[:30]
     sides = (frame(spark, rows).selectExpr("key", "id", "event_time AS time") for rows in (left, right))
     pairs = [(a, b) for a in left for b in right if a.key == b.key and abs(a.micros - b.micros) <= 5_000_000]
     expected = [(a.key, a.id, b.id, b.micros - a.micros) for a, b in pairs]
     expected += [(a.key, a.id, None, None) for a in set(left) - {a for a, _ in pairs}]
     expected += [(b.key, None, b.id, None) for b in set(right) - {b for _, b in pairs}]
-    assert Counter(map(tuple, interval_join(*sides, timedelta(seconds=5)).collect())) == Counter(expected)
+    assert Counter(map(tuple, interval_join(*sides, timedelta(seconds=5), busy).collect())) == Counter(expected)
 
 
 def test_next_version(spark):
