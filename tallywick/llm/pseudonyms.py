@@ -159,17 +159,17 @@ def _iban() -> _Format:
 
 
 def _card() -> _Format:
-    """The first digit, which names the network, is kept."""
+    """The first digit, which names the network, is kept. Epoch times, which begin with 1, are not cards."""
 
     def check_digit(payload: str) -> str:
         weighted = f"transform(reverse({payload}), (d, n) -> if(n % 2 = 1, d, 2 * d - if(d > 4, 9, 0)))"
         return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
 
-    payload = "array_prepend(new, digits[0])"
+    expected, payload = check_digit("slice(digits, 1, size(digits) - 1)"), "array_prepend(new, digits[0])"
     return _Format(
         "card",
         r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        f"digits[0] > 1 AND element_at(digits, -1) = {check_digit('slice(digits, 1, size(digits) - 1)')}",
+        f"(size(digits) = 16 OR digits[0] > 1) AND element_at(digits, -1) = {expected}",
         f"transform(slice(digits, 2, size(digits) - 2), d -> {_field('d', 0, 10)})",
         _refill(f"array_append({payload}, {check_digit(payload)})"),
     )
