@@ -98,7 +98,7 @@ class PieceCodec:
 
     def __init__(self, model_file: bytes) -> None:
         self._model = PieceModel.parse(model_file)
-        self._memo = WordMemo(max_words=500_000)
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text.
@@ -112,7 +112,7 @@ class PieceCodec:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._never_joined[data[:-1], data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Words.of(binaries(data, cuts), np.searchsorted(cuts, bounds))
@@ -202,8 +202,9 @@ class PieceCodec:
         """The weight of one piece after another, worked out when a pair is first met."""
         if not self._model.is_bpe:
             return lambda before, piece: 0.0
-        splits = ((arc, at) for arc in self._arcs for at in range(1, len(arc.text)))
-        ranks = {(arc.text[:at], arc.text[at:]): arc.weight for arc, at in splits}
+        weights = {arc.text: arc.weight for arc in self._arcs}
+        halves = ((text[:at], text[at:]) for text in weights for at in range(1, len(text)))
+        ranks = {pair: weights["".join(pair)] for pair in halves if all(h in weights or len(h) == 1 for h in pair)}
 
         @lru_cache(1 << 18)
         def weight(before: str, piece: str) -> float:

@@ -22,6 +22,7 @@ from tallywick.sources.scratch import working_folder
 
 # The working arrays of an operator are some tens of times as large as the text that they describe.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
@@ -32,7 +33,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
@@ -62,7 +63,7 @@ def map_texts(
 
 def filter_texts(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose whole text is accepted. No other column leaves the JVM."""
-    _ship_package(docs.sparkSession.sparkContext)
+    _prepare(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def accepted(texts: pa.Array) -> pa.Array:
@@ -95,6 +96,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         _, bounds = raw_bytes(batch.columns[-1])
         for first, last in even_ranges(bounds, SLICE_BYTES):
             yield batch.slice(first, last - first).columns
+            # Workers outlive their task, and Arrow's allocator would sit on the memory of the last slice.
+            pa.default_memory_pool().release_unused()
 
 
 def even_ranges(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -133,6 +136,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send batches of about a slice.
+
+    By default they hold 10,000 texts, which both the JVM and Python buffer several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Make this package importable on the executors, unless it was submitted as an archive already."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallywick.llm.tasks import binaries, bounds_of, raw_bytes
 
@@ -14,6 +15,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # The same words for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_MEMO = pa.schema({"word": pa.binary(), "result": pa.binary()})
+
 
 @dataclass(frozen=True)
 class Words:
@@ -60,32 +63,39 @@ def _is_one_of(content: bytes, chosen: bytes) -> np.ndarray:
 
 
 class WordMemo:
-    """Turns words into runs of 32-bit integers, remembering the results for a bounded number of them.
+    """Turns words into runs of 32-bit integers, and remembers up to ``max_bytes`` of words and results.
 
     Held by a broadcast object, it serves all tasks that one Python worker runs for a job.
     """
 
-    def __init__(self, max_words: int = 600_000, max_word_bytes: int = 40) -> None:
-        self._known: dict[bytes, bytes] = {}
-        self._max_words = max_words
-        self._max_word_bytes = max_word_bytes
+    def __init__(self, max_bytes: int = 48 << 20) -> None:
+        self._known: list[pa.RecordBatch] = []
+        self._max_bytes = max_bytes
 
-    def expand(
-        self, words: Words, compute: Callable[[list[bytes]], Iterable[bytes]]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def expand(self, words: Words, compute: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all words in order, and each text's bounds among them.
 
         ``compute`` gives the packed integers of each word that is not remembered.
         """
-        distinct = words.distinct.to_pylist()
-        results = list(map(self._known.get, distinct))
-        missing = [place for place, result in enumerate(results) if result is None]
-        # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - self._max_words)):
-            self._known.popitem()
-        for place, result in zip(missing, compute([distinct[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(distinct[place]) <= self._max_word_bytes:
-                self._known[distinct[place]] = result
-        data, bounds = raw_bytes(pa.array(results, pa.large_binary()).take(words.codes))
+        distinct, known = words.distinct.cast(pa.binary()), pa.Table.from_batches(self._known, _MEMO)
+        places = pc.index_in(known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct)) == 0)
+        new = distinct.take(missing)
+        learned = pa.record_batch([new, pa.array(compute(new.to_pylist()), pa.binary())], schema=_MEMO)
+        self._remember(learned)
+
+        results = pa.concat_arrays([*known["result"].filter(places.is_valid()).chunks, learned["result"]])
+        rows = np.empty(len(distinct), np.int32)
+        rows[np.append(found, missing)] = np.arange(len(distinct))
+        data, bounds = raw_bytes(results.take(rows[words.codes]))
         return data.view(np.int32), bounds[words.bounds] // 4
+
+    def _remember(self, learned: pa.RecordBatch) -> None:
+        """Frequent words turn up early, so the latest arrivals are the ones to make room."""
+        if 0 < learned.nbytes <= self._max_bytes // 4:
+            while sum(batch.nbytes for batch in self._known) + learned.nbytes > self._max_bytes:
+                self._known.pop()
+            if self._known and self._known[-1].nbytes < self._max_bytes // 64:
+                learned = pa.concat_batches([self._known.pop(), learned])
+            self._known.append(learned)

@@ -61,8 +61,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(library):
 
 
 def test_a_full_memo_forgets_words_but_not_results():
-    memo = WordMemo(max_words=3)
-    for text in ("a bb ccc", "dddd a eeeee a", "bb"):
+    memo = WordMemo(max_bytes=200)
+    for text in ("", *(f"a {'b' * (n % 23)} a {'c' * n}" for n in range(60))):
         lengths, _ = memo.expand(split_words(pa.array([text])), lambda new: [struct.pack("i", len(w)) for w in new])
         assert lengths.tolist() == [len(word) for word in text.split()]
 
