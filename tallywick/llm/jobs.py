@@ -7,11 +7,7 @@ looked up in ``tokenizer_dir``, by default the folder that the variable ``TOKENI
 from __future__ import annotations
 
 import logging
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import resolve_masking_key
@@ -23,7 +19,6 @@ from tallywick.llm.near_duplicates import Similarity, near_duplicate_groups
 from tallywick.llm.pieces import encode_pieces
 from tallywick.llm.pseudonyms import pseudonymize
 from tallywick.llm.rule_ensemble import score_quality, train_rule_ensemble
-from tallywick.llm.tasks import Columns, map_batches
 from tallywick.llm.token_counts import count_tokens
 from tallywick.llm.token_records import TextEncoder, read_index, read_records, write_records
 from tallywick.llm.toxicity import score_toxicity
@@ -36,18 +31,11 @@ def token_record_digests(
     spark: SparkSession, data_dir: str, *, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write every document's token ids as binary records, and give each one's place and checksum as read back."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for doc_ids, starts, ids in (batch.columns for batch in batches):
-            values = ids.values.to_numpy().astype("<u4")
-            checksums = [zlib.crc32(values[begin:end]) for begin, end in pairwise(ids.offsets.to_pylist())]
-            yield [doc_ids, starts, ids.value_lengths(), checksums]
-
     folder = working_folder(spark, output)
     encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2, by_word=True)
     write_records(read_table(spark, data_dir, "documents"), folder, encoder)
-    records = read_records(read_index(spark, folder), folder)
-    return map_batches(records, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    records = read_records(read_index(spark, folder), folder, packed=True)
+    return records.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:

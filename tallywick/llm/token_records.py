@@ -33,6 +33,7 @@ from tallywick.llm.checksums import masked_crc32c
 from tallywick.llm.tasks import (
     SLICE_BYTES,
     Columns,
+    binaries,
     bounds_of,
     even_ranges,
     lists,
@@ -67,7 +68,7 @@ class TextEncoder:
         self._definition = Path(tokenizer_path).read_text("utf-8")
         self._end_id = end_id
         self._by_word = by_word
-        self._memo = WordMemo(max_words=1_000_000)
+        self._memo = WordMemo()
         if by_word:
             trial = deepcopy(self)
             ids, _ = trial.encode(pa.array([_TRIAL_TEXT]))
@@ -156,10 +157,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "shard", "offset", "n_bytes", "n_tokens", "start")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of the records that rows of ``read_index`` point to, in their order.
 
-    Records that follow each other in a shard are fetched with one read. Damage raises ``DamagedRecord``.
+    ``ids`` is an array, or if ``packed`` the bytes of little-endian 32-bit integers. Records that follow each
+    other in a shard are fetched with one read. Damage raises ``DamagedRecord``.
     """
     location = Folder(index.sparkSession, folder).uri
 
@@ -168,11 +170,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             for first, last in even_ranges(bounds_of(batch["n_bytes"].to_numpy()), SLICE_BYTES):
                 *places, starts = batch.slice(first, last - first).columns
                 doc_ids, sequences = zip(*_unframe(_fetch(location, *(p.to_numpy() for p in places))))
-                ids = lists(np.concatenate(sequences).astype(np.int32), bounds_of(list(map(len, sequences))))
-                yield [list(doc_ids), starts, ids]
+                ids, bounds = np.concatenate(sequences).astype("<i4"), bounds_of(list(map(len, sequences)))
+                yield [list(doc_ids), starts, binaries(ids, 4 * bounds) if packed else lists(ids, bounds)]
 
     places = index.select("shard", "offset", "n_bytes", "start")
-    return map_batches(places, read, "doc_id long, start long, ids array<int>")
+    return map_batches(places, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
