@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallywick.functions.expressions import derive, derive_once, let, named
+from tallywick.functions.expressions import derive, derive_once, let, named, record
 from tallywick.llm.tasks import whole_text
 from tallywick.llm.words import WORD_PATTERN
 from tallywick.operators.skew import lookup_join
@@ -74,26 +74,37 @@ def text_measures(rows: DataFrame) -> DataFrame:
     characters. ``n_dup_lines`` counts the lines with a word that equal an earlier one, and
     ``n_repeat_words`` the words inside any three-word window that occurs twice or more.
     """
-    repeated = let(
-        "size(array_distinct(flatten(transform(starts, at -> array(at, at + 1, at + 2)))))",
-        windows="sort_array(transform(sequence(0, size(words) - 3), "
-        "at -> struct(xxhash64(words[at], words[at + 1], words[at + 2]) AS hash, at AS at)))",
-        twins="filter(sequence(1, size(windows) - 1), k -> windows[k].hash = windows[k - 1].hash)",
-        starts="array_distinct(flatten(transform(twins, k -> array(windows[k - 1].at, windows[k].at))))",
-    )
     parts = derive_once(
         rows,
         words=f"regexp_extract_all(text, {_WORD}, 0)",
         worded_lines=rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})",
     )
+    # Half a window's hash above its place makes one long, and longs sort many times faster than structs.
+    packed = "(word, at) -> shiftleft(xxhash64(words[at], words[at + 1], word), 32) + at"
     return derive(
-        parts,
+        derive(parts, keys=f"sort_array(transform(slice(words, 3, size(words)), {packed}))"),
         n_words="bigint(size(words))",
         word_chars="bigint(length(array_join(words, '')))",
         n_symbols=f"bigint(regexp_count(text, '{_SYMBOLS}'))",
         n_dup_lines="bigint(size(worded_lines) - size(array_distinct(worded_lines)))",
-        n_repeat_words=f"bigint(if(size(words) < 4, 0, {repeated}))",
-    ).drop("words", "worded_lines")
+        n_repeat_words=f"bigint({_repeated_words()})",
+    ).drop("words", "worded_lines", "keys")
+
+
+def _repeated_words() -> str:
+    """Windows whose ``keys`` share a hash are suspects, and those are then compared by their ``words``."""
+
+    def twins(items: str, is_like_previous: str) -> str:
+        later = f"filter(sequence(0, greatest(size({items}) - 1, 0)), k -> k > 0 AND {is_like_previous})"
+        return f"array_distinct(flatten(transform({later}, k -> array(k - 1, k))))"
+
+    window = record(phrase="concat_ws(' ', words[at], words[at + 1], words[at + 2])", at="at")
+    return let(
+        "size(array_distinct(flatten(transform(repeats, k -> sequence(suspects[k].at, suspects[k].at + 2)))))",
+        places=f"transform({twins('keys', '(keys[k] ^ keys[k - 1]) >> 32 = 0')}, k -> int(keys[k] & {2**32 - 1}))",
+        suspects=f"sort_array(transform(places, at -> {window}))",
+        repeats=twins("suspects", "suspects[k].phrase = suspects[k - 1].phrase"),
+    )
 
 
 def _boilerplate(rows: DataFrame, limits: LineLimits) -> DataFrame:
