@@ -12,15 +12,16 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.expressions import derive_once, named
+from tallywick.functions.expressions import derive, named
 from tallywick.llm.tasks import whole_text
 from tallywick.llm.words import WORD_PATTERN
-from tallywick.operators.caching import cached
 
 
 def _share_of(characters: str) -> str:
@@ -42,7 +43,8 @@ STATISTICS = {
 }
 
 _SPLIT = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-_TRAINING_PARTITIONS = 2
+_SWEEPS = 150
+_DAMPING = 1e-6
 
 # A rule is a conjunction of conditions such as ("symbol_share", ">", 0.1).
 Rule = tuple[tuple[str, str, float], ...]
@@ -67,13 +69,13 @@ class RuleEnsemble:
 
 def text_statistics(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key`` and the ``STATISTICS`` of each whole text. A share of nothing is 0."""
-    parts = derive_once(
+    parts = derive(
         docs.select(key, whole_text()),
         words=f"regexp_extract_all(text, r'{WORD_PATTERN}', 0)",
         lines=r"split(text, '\n')",
         n_chars="nullif(length(text), 0)",
     )
-    parts = derive_once(parts, pairs="zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))")
+    parts = derive(parts, pairs="zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))")
     return parts.select(key, *named(**{name: f"coalesce(double({sql}), 0)" for name, sql in STATISTICS.items()}))
 
 
@@ -87,38 +89,54 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def train_rule_ensemble(
-    sample: DataFrame, *, trees: int = 24, depth: int = 3, penalty: float = 0.002, seed: int = 0
+    sample: DataFrame, *, trees: int = 24, depth: int = 3, penalty: float = 0.001, seed: int = 0
 ) -> RuleEnsemble:
     """Fit rules and weights to a bounded ``training_sample``. A greater ``penalty`` leaves fewer rules.
 
     Copies count once. With one class or none, the model is the smoothed share of label 1.
     """
-    examples = text_statistics(sample, key="label").distinct()
-    ordered = examples.repartition(_TRAINING_PARTITIONS, F.xxhash64(*examples.columns))
-    with cached(ordered.sortWithinPartitions(*STATISTICS, "label")) as examples:
-        total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        prior = RuleEnsemble(math.log((positive + 1) / (total - positive + 1)), {})
-        if positive in (0, total):
-            return prior
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed)
-        grown = forest.fit(_with_features(examples, list(STATISTICS)))
-        rules = sorted({rule for tree in grown.trees for rule in _paths(tree.toDebugString)})
-        if not rules:
-            return prior
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-        fitted = lasso.fit(_with_features(examples, [f"double({_holds(rule)})" for rule in rules]))
-    weights = {rule: weight for rule, weight in zip(rules, fitted.coefficients.toArray().tolist()) if weight}
-    return RuleEnsemble(fitted.intercept, weights)
-
-
-def _with_features(examples: DataFrame, features: list[str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
-
-
-def _paths(tree: str) -> Iterator[Rule]:
-    """The conditions on the way to each node of a printed tree; a tighter bound replaces a looser one."""
+    examples = text_statistics(sample, key="label").distinct().toPandas().sort_values([*STATISTICS, "label"])
+    labels = examples["label"].to_numpy()
+    rules = _grow_rules(sample.sparkSession, examples, trees, depth, seed) if 0 < labels.sum() < len(labels) else []
+    if not rules:
+        return RuleEnsemble(math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), {})
+    tests = ([(examples[name] > bound) == (comparison == ">") for name, comparison, bound in rule] for rule in rules)
+    intercept, *weights = _fit_lasso(np.column_stack([np.all(test, axis=0) for test in tests]), labels, penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+
+
+def _grow_rules(spark: SparkSession, examples: pd.DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
+    """The forest samples by partition and row, so one sorted partition gives the same rules on any cluster."""
+    features = array_to_vector(F.array(*STATISTICS)).alias("features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
+    grown = forest.fit(spark.createDataFrame(examples).coalesce(1).select("label", features))
+    return sorted(set(_paths(grown.toDebugString)), key=lambda rule: (len(rule), rule))
+
+
+def _fit_lasso(holds: np.ndarray, labels: np.ndarray, penalty: float) -> list[float]:
+    """The intercept and one weight per column, by coordinate descent on the penalised logistic loss.
+
+    Equal rows are merged first. Short rules come first, and so are preferred to long ones that say the same.
+    """
+    rows, counts = np.unique(np.column_stack([labels, np.ones_like(labels), holds]), axis=0, return_counts=True)
+    (labels, *columns), shares = rows.T, counts / counts.sum()
+    members, weights, margins = list(map(np.flatnonzero, columns)), np.zeros(len(columns)), np.zeros(len(rows))
+    for _ in range(_SWEEPS):
+        for place, own in enumerate(members):
+            chances = 1 / (1 + np.exp(-margins[own]))
+            curvature = shares[own] @ (chances * (1 - chances)) + _DAMPING
+            pull = curvature * weights[place] - shares[own] @ (chances - labels[own])
+            best = np.sign(pull) * max(abs(pull) - penalty * (place > 0), 0) / curvature
+            step = min(max(best - weights[place], -1), 1)
+            weights[place] += step
+            margins[own] += step
+    return weights.tolist()
+
+
+def _paths(forest: str) -> Iterator[Rule]:
+    """The conditions on the way to each node of a printed forest; a tighter bound replaces a looser one."""
     names, path = list(STATISTICS), {}
-    for indent, feature, comparison, threshold in _SPLIT.findall(tree):
+    for indent, feature, comparison, threshold in _SPLIT.findall(forest):
         path = {level: step for level, step in path.items() if level < len(indent)}
         path[len(indent)] = (names[int(feature)], comparison), float(threshold)
         yield tuple(sorted((*test, bound) for test, bound in dict(path.values()).items()))
