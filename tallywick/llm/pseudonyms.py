@@ -3,14 +3,16 @@
 A value that passes its format's validation is read as a list of *fields*, each a number within a range.
 A Feistel network permutes that list, and the result is written back in the original layout, with check
 digits recomputed. The permutation depends only on the key and the kind of value, so equal values get
-equal pseudonyms in all documents and layouts, different values never collide, and the key undoes it.
+equal pseudonyms in all documents, different values of one format never collide, and the key undoes it.
 Everything is a Spark SQL expression: there is no Python on the executors, no lookup table and no shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,30 @@ _ROUNDS = 10
 # The 73,049 days of the years 1900 to 2099 are exactly 17 times 4,297.
 _FIRST_DAY, _LAST_DAY, _DAY_FACTORS = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
+# The countries that use each length of IBAN (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 # A value is not part of a longer word, decimal number or version string.
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])(?<!\d\.(?=\d))", r"(?:(?=T\d\d:)|(?![\p{L}\p{N}]|(?<=\d)\.\d))"
 
@@ -46,16 +72,23 @@ def pseudonymize(
     """The rows with pseudonyms in ``text``, and their number in the column ``count_as``.
 
     Covered are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4
-    addresses, dates of 1900 to 2099 and e-mail addresses. ``day_first`` says how to read dates with
-    slashes. What fails its validation stays, and every text keeps its length. A null text stays null,
-    equal rows stay equal, and all other columns pass through, except that the count replaces its namesake.
+    addresses, dates of 1900 to 2099 and e-mail addresses. ``day_first`` says how to read ambiguous dates
+    with slashes. A value has one pseudonym in all its layouts, but a date without padding, with an English
+    month name or in the other order is linked only with those written like it.
+
+    What fails its validation stays, and every text keeps its length. A null text stays null, equal rows
+    stay equal, and all other columns pass through, except that the count replaces its namesake.
     """
     rewritten = derive(docs, text=_rewritten(key, _formats(day_first), direction=1))
     return derive(rewritten, text="text.text", **({count_as: "text.count"} if count_as else {}))
 
 
 def restore(docs: DataFrame, key: str, *, day_first: bool = True) -> DataFrame:
-    """The inverse of ``pseudonymize`` under the same key."""
+    """The inverse of ``pseudonymize`` under the same key.
+
+    The exception is a card that directly follows other groups of four digits. For each such group there is
+    one chance in ten that an earlier run of 16 digits now passes the check, and is taken for the card.
+    """
     return derive(docs, text=f"{_rewritten(key, _formats(day_first), direction=-1)}.text")
 
 
@@ -120,6 +153,7 @@ def _formats(day_first: bool) -> list[_Format]:
         _date(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "ymd"),
         _date(r"\d\d\.\d\d\.\d{4}", "dmy"),
         _date(r"\d\d/\d\d/\d{4}", "dmy" if day_first else "mdy"),
+        _loose_date(day_first),
         _north_american_phone(),
         _international_phone(),
     ]
@@ -140,7 +174,7 @@ def _email() -> _Format:
 
 
 def _iban() -> _Format:
-    """The country is kept."""
+    """The country is kept. Its length of IBAN tells where a spaced one ends; for other countries, the digits do."""
 
     def check_digits(account: str) -> str:
         codes = f"concat({account}, array(ascii(found), ascii(substr(found, 2)), 48, 48))"
@@ -149,8 +183,14 @@ def _iban() -> _Format:
 
     account = "transform(regexp_extract_all(substr(found, 5), '[^ ]', 0), c -> ascii(c))"
     whole = f"left(found, 2) || {check_digits('new')} || array_join(transform(new, code -> chr(code)), '')"
+    spaced = (
+        rf"(?:{countries.replace(' ', '|')})\d\d"
+        + "".join(rf" [A-Z\d]{{{min(4, length - at)}}}" for at in range(4, length, 4))
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
     return _Format(
         "iban",
+        rf"(?=[A-Z]{{2}}\d\d )(?:{'|'.join(spaced)})|"
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d[A-Z\d]{0,2})?)",
         f"substr(found, 3, 2) = {check_digits(account)}",
         f"transform({account}, code -> {_character('code', 'A')})",
@@ -159,19 +199,29 @@ def _iban() -> _Format:
 
 
 def _card() -> _Format:
-    """The first digit, which names the network, is kept. Epoch times, which begin with 1, are not cards."""
+    """The first digit, which names the network, is kept. Epoch times, which begin with 1, are not cards.
+
+    Among five to seven groups of four digits, the card is the first four in a row that pass the check.
+    """
 
     def check_digit(payload: str) -> str:
         weighted = f"transform(reverse({payload}), (d, n) -> if(n % 2 = 1, d, 2 * d - if(d > 4, 9, 0)))"
         return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
 
-    expected, payload = check_digit("slice(digits, 1, size(digits) - 1)"), "array_prepend(new, digits[0])"
+    def located(body: str) -> str:
+        passes = f"digits[at + width - 1] = {check_digit('slice(digits, at + 1, width - 1)')}"
+        first = f"get(filter(sequence(0, size(digits) - width, 4), at -> {passes}), 0)"
+        return let(body, width="if(size(digits) > 19, 16, size(digits))", skipped=first)
+
+    grouped = (rf"\d{{4}}(?:{gap}\d{{4}}){{3}}(?:(?:{gap}\d{{4}}){{1,3}}(?![./-]\d|{gap}\d{{4}}))?" for gap in " -")
+    check = check_digit("array_prepend(new, digits[skipped])")
+    whole = f"concat(slice(digits, 1, skipped + 1), new, array({check}), slice(digits, skipped + width + 1, 12))"
     return _Format(
         "card",
-        r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        f"(size(digits) = 16 OR digits[0] > 1) AND element_at(digits, -1) = {expected}",
-        f"transform(slice(digits, 2, size(digits) - 2), d -> {_field('d', 0, 10)})",
-        _refill(f"array_append({payload}, {check_digit(payload)})"),
+        "|".join([r"\d{13,19}", *grouped, r"\d{4}[ -]\d{6}[ -]\d{4,5}"]),
+        located("skipped IS NOT NULL AND (width = 16 OR digits[0] > 1)"),
+        located(f"transform(slice(digits, skipped + 2, width - 2), d -> {_field('d', 0, 10)})"),
+        located(_refill(whole)),
     )
 
 
@@ -217,6 +267,53 @@ def _date(pattern: str, order: str) -> _Format:
     )
 
 
+def _loose_date(day_first: bool) -> _Format:
+    """A date such as 3/4/1984 or March 4, 1984 moves among the days that its layout writes as long.
+
+    A leap day stays one, and moves among the 49 leap years.
+    """
+
+    def with_peers(body: str) -> str:
+        holding = f"get(filter(array({peers}), days -> contains(days, '|' || day || '|')), 0)"
+        return let(
+            body,
+            day="left(found, length(found) - 4)",
+            year="int(right(found, 4))",
+            peers=f"split(btrim({holding}, '|'), '[|]')",
+        )
+
+    peers = ", ".join(text(f"|{'|'.join(days)}|") for days in _interchangeable_days(day_first))
+    month = f"(?=[A-Z])(?:{'|'.join(dict.fromkeys([*_MONTHS, *(name[:3] for name in _MONTHS)]))})"
+    place = record(value="int(array_position(peers, day))", low="1", size="size(peers)")
+    leap_year = f"array({_field('int((year - 1904) div 28)', 0, 7)}, {_field('int((year - 1904) div 4 % 7)', 0, 7)})"
+    return _Format(
+        "loose date",
+        rf"(?:\d\d?(?:/\d\d?/|\.\d\d?\.| {month} )|{month} \d\d?, )(?:19|20)\d\d",
+        with_peers("peers IS NOT NULL AND (size(peers) > 1 OR year % 4 = 0 AND year > 1900)"),
+        with_peers(f"if(size(peers) > 1, array({place}, {_field('year', 1900, 200)}), {leap_year})"),
+        with_peers("if(size(peers) > 1, peers[new[0] - 1] || new[1], day || (1904 + 28 * new[0] + 4 * new[1]))"),
+    )
+
+
+def _interchangeable_days(day_first: bool) -> list[list[str]]:
+    """The days of a year as written before it, grouped by layout and length; each leap day is alone.
+
+    A spelling that fits several layouts belongs to the first, and none to those that ``_date`` reads.
+    """
+    usual, other = ("{d}/{m}/", "{m}/{d}/")[:: 1 if day_first else -1]
+    fixed = ["{d:02}.{m:02}.", usual.replace("}", ":02}")]
+    named = ["{d} {name} ", "{name} {d}, ", "{d} {name:.3} ", "{name:.3} {d}, "]
+    loose = [other.replace("}", ":02}"), usual, other, "{d}.{m}.", *named]
+    groups, taken = defaultdict(list), set()
+    for layout in [*fixed, *loose, *(layout.replace("{d}", "{d:02}") for layout in named)]:
+        for day in (date(2000, 1, 1) + timedelta(n) for n in range(366)):
+            written = layout.format(d=day.day, m=day.month, name=_MONTHS[day.month - 1])
+            if written not in taken and layout not in fixed:
+                groups[layout, len(written), day == date(2000, 2, 29)].append(written)
+            taken.add(written)
+    return list(groups.values())
+
+
 def _north_american_phone() -> _Format:
     """Area codes and exchanges begin with 2 to 9. After "+1" others count too, and stay as unusual."""
     leading = f"if(d < 2, {_field('d', 0, 2)}, {_field('d', 2, 8)})"

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -68,6 +69,45 @@ def test_values_change_stay_valid_and_stay_linked_across_layouts(spark):
     assert not set(new.values()) & set(masked(spark, VALID, key="another made-up key"))
 
 
+def test_neighbouring_numbers_do_not_hide_a_value(spark):
+    card, belgian, french = "4111 1111 1111 1111", "BE68 5390 0754 7034", "FR14 2004 1010 0505 0001 3M02 606"
+    cases = [
+        *((card, around) for around in ("since 2024 {}", "{} 1225", "1999 2024 {} 1225")),
+        (card.replace(" ", "-"), "2024-{}"),
+        *((belgian, around) for around in ("{} 100 euros", "{} 2024")),
+        (french, "{} 12"),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", "to {}."),
+    ]
+    found = masked(spark, [text for value, around in cases for text in (value, around.format(value))])
+    for (value, around), alone, beside in zip(cases, found[::2], found[1::2], strict=True):
+        assert alone != value and beside == around.format(alone)
+
+    new_card, new_day, *both = masked(spark, [card, "2024-01-31", f"{card} 2024-01-31", f"{card} {card}"])
+    assert both == [f"{new_card} {new_day}", f"{new_card} {new_card}"]
+
+
+@pytest.mark.parametrize("day_first", [True, False])
+def test_dates_without_padding_or_with_month_names_are_permuted(spark, day_first):
+    def is_date(written: str) -> bool:
+        for layout in ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d, %Y"):
+            with suppress(ValueError):
+                return bool(datetime.strptime(written, layout))
+        return False
+
+    layouts = ("%-d/%-m/%Y", "%-m/%-d/%Y", "%d/%m/%Y", "%m/%d/%Y", "%-d.%-m.%Y", "%-d %B %Y", "%b %-d, %Y")
+    days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
+    dates = sorted({day.strftime(layout) for day in days for layout in layouts})
+    docs = frame(spark, enumerate(["; ".join(dates), "29 February 1900; 31 April 1984; 2/29/1983; 13/13/1984"]))
+    hidden = frame(spark, map(tuple, pseudonymize(docs, KEY, day_first=day_first, count_as=None).collect()))
+
+    (_, changed), impossible = in_order(hidden)
+    new = changed.split("; ")
+    assert impossible == in_order(docs)[1]
+    assert len(set(new)) == len(dates) and list(map(len, new)) == list(map(len, dates)) and all(map(is_date, new))
+    assert sum(map(str.__eq__, new, dates)) < 5
+    assert in_order(restore(hidden, KEY, day_first=day_first)) == in_order(docs)
+
+
 def test_a_whole_domain_is_permuted(spark):
     addresses = [f"{a}@{b}.it" for a in "abcdefghijklmnopqrstuvwxyz" for b in "0123456789"]
     (found,) = masked(spark, [" ".join(addresses)])
