@@ -37,6 +37,8 @@ _LEVEL = 6
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 64)
 _MIN_PURITY = 0.8
 _MAX_CHANCE = 1e-5
+# Different words of one stem are separate evidence, but no document alone should carry a stem.
+_MAX_VOTES = 3
 
 _DICTIONARY_WINDOWS = 8000
 _FOLDS = 4
@@ -131,7 +133,7 @@ class _Evidence:
         """
         rows = chosen[self._documents]
         documents, codes = self._documents[rows], self._codes[rows]
-        abusive = self._abusive(documents, codes, share=(self._toxic[chosen].sum() + 1) / (chosen.sum() + 2))
+        abusive = self._abusive(documents, codes)
         in_toxic, in_ordinary = (
             np.bincount(codes[self._toxic[documents] == label], minlength=len(abusive)) for label in (True, False)
         )
@@ -151,15 +153,18 @@ class _Evidence:
         hits = (rows[_flags(*lengths, *thresholds)[which]] for thresholds in _THRESHOLDS)
         return np.array([np.bincount(self._documents[h], self._repeats[h], len(chosen)) for h in hits])
 
-    def _abusive(self, documents: np.ndarray, codes: np.ndarray, share: float) -> np.ndarray:
+    def _abusive(self, documents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         abusive, is_toxic = np.zeros(len(self._windows), bool), self._toxic[documents]
+        share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
         for length in _STEM_BYTES:
             starts = pc.binary_slice(self._windows, 0, length).dictionary_encode().indices.to_numpy()
             stems = 2 * starts + (self._sizes > length)
-            once_each = np.unique(documents[is_toxic].astype(np.int64) << 32 | stems[codes[is_toxic]])
-            toxic = np.bincount(once_each.astype(np.int32), minlength=2 * len(stems))
+            uses = documents[is_toxic].astype(np.int64) << 32 | stems[codes[is_toxic]]
+            uses, forms = np.unique(uses, return_counts=True)
+            toxic = np.bincount(uses.astype(np.int32), np.minimum(forms, _MAX_VOTES), minlength=2 * len(stems))
             ordinary = np.bincount(stems[codes[~is_toxic]], minlength=2 * len(stems))
-            abusive |= ((toxic >= _MIN_PURITY * (toxic + ordinary)) & (share**toxic <= _MAX_CHANCE))[stems]
+            is_pure = toxic >= _MIN_PURITY * (toxic + ordinary)
+            abusive |= (is_pure & (_surprise(toxic, ordinary, share) >= -np.log(_MAX_CHANCE)))[stems]
         return abusive
 
     def _content(self, codes: np.ndarray) -> bytes:
@@ -181,6 +186,13 @@ def _windows(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
+def _surprise(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio of the counts against chance, if ``share`` of all windows are in toxic texts."""
+    total = np.maximum(toxic + ordinary, 1)
+    sides = ((toxic, share), (ordinary, 1 - share))
+    return sum(counts * np.log(np.maximum(counts, 1) / (expected * total)) for counts, expected in sides)
+
+
 def _greatest(merits: np.ndarray) -> np.ndarray:
     """The places of the greatest positive merits, best last: the end of a dictionary is cheapest."""
     places = np.argsort(merits, kind="stable")[-_DICTIONARY_WINDOWS:]

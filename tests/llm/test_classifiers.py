@@ -77,6 +77,17 @@ def test_compression_finds_a_few_abusive_words(spark):
     assert sum(truth[row.doc_id] for row in drop_toxic(docs, model, 0.7).collect()) <= 2
 
 
+def test_a_stem_is_learned_from_few_texts_with_several_of_its_forms(spark):
+    chance, forms = random.Random(3), ["buffoons", "buffoonish", "buffoonery"]
+
+    def examples(toxic: int, ordinary: int) -> list[tuple[str, int]]:
+        return [(" ".join(prose(chance, 80) + forms * label), label) for label in [1] * toxic + [0] * ordinary]
+
+    model = train_toxicity(frame(spark, examples(4, 40), "text string, label int"))
+    scored = score_toxicity(frame(spark, examples(10, 50), "text string, label int"), model, keep=["label"])
+    assert all((row.score >= 0.7) == row.label for row in scored.collect())
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0), (3, 0), (5, None), (None, 1)]])
 def test_models_without_both_classes_still_score(spark, marks):
     docs = odd_documents(spark)
