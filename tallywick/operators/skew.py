@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.expressions import derive, one_of
+from tallywick.functions.expressions import derive, one_of, text
 
 NO_BUSY_KEYS = "false"
 
@@ -22,6 +22,7 @@ MIN_ROWS_SETTING = "spark.tallywick.busyKey.minRows"
 _DEFAULT_MIN_ROWS = 10_000
 _KEYS_PER_PARTITION = 4
 _MAX_PIECES = 1024
+_SAMPLES_PER_PIECE = 32
 
 # This many keys of a few ids each make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
@@ -65,10 +66,30 @@ def quantile_cuts(rows: DataFrame, value: str) -> list[int]:
 
 def range_number(value: str, cuts: Sequence[int]) -> str:
     """How many of the ascending cuts are at most ``value``, found by bisection."""
-    if not cuts:
+    return _bisected(value, f"array({', '.join(f'{cut}L' for cut in cuts)})", len(cuts))
+
+
+def sorted_range_number(rows: DataFrame, order: Sequence[str]) -> str:
+    """The number of a row's range, if the rows are sorted by columns of any type and cut about evenly.
+
+    The cuts come from a sample of fixed size. They are part of the expression, so every use of it agrees.
+    """
+    place = f"struct({', '.join(order)})"
+    sample = rows.selectExpr(f"{place} AS place").orderBy(F.xxhash64("place")).limit(_SAMPLES_PER_PIECE * _pieces(rows))
+    chosen = f"filter(sort_array(collect_list(place)), (cut, n) -> n % {_SAMPLES_PER_PIECE} = 0)"
+    spelled = f"transform({chosen}, cut -> array({', '.join(f'string(cut.{name})' for name in order)}))"
+    cuts = [
+        f"struct({', '.join('NULL' if part is None else text(part) for part in cut)})"
+        for cut in sample.selectExpr(spelled).first()[0]
+    ]
+    return _bisected(place, f"CAST(array({', '.join(cuts)}) AS array<{sample.dtypes[0][1]}>)", len(cuts))
+
+
+def _bisected(value: str, cuts: str, count: int) -> str:
+    if not count:
         return "0"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    probe = f"get(array({', '.join(f'{cut}L' for cut in cuts)}), passed + step - 1)"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    probe = f"get({cuts}, passed + step - 1)"
     return f"aggregate(array({steps}), 0, (passed, step) -> if({probe} <= {value}, passed + step, passed))"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.dates import HOUR_MICROS
 from tallywick.functions.expressions import derive, named, union_all
-from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, quantile_cuts, range_number
+from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys, quantile_cuts, range_number, sorted_range_number
 
 _SLICING = {"_slice": "0", "_salt": "0"}
 
@@ -48,7 +48,7 @@ def running(
         sliced = derive(marked, **_SLICING)
     else:
         marked = _with_expiries(marked, folds, lifetimes, busy) if lifetimes else marked
-        sliced = _in_slices(marked, keys, folds, busy, split_ties=not tiebreak, include_current=include_current)
+        sliced = _in_slices(marked, keys, folds, busy, tiebreak, include_current)
 
     def total(name: str, through: str, order: Sequence[str] = ()) -> str:
         return (
@@ -120,20 +120,29 @@ def _with_expiries(rows: DataFrame, folds: Mapping[str, str], lifetimes: Mapping
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], busy: str, split_ties: bool, include_current: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, str],
+    busy: str,
+    tiebreak: Sequence[str],
+    include_current: bool,
 ) -> DataFrame:
     """Number the slices of busy keys, and put a carry row before each.
 
-    An instant that spans several quantiles, such as that of a bulk payment run, is a slice of its own. Its
-    rows all get their result from the carry, so they can be dealt over as many tasks.
+    An instant may span several quantiles, as that of a bulk payment run does. A ``tiebreak`` lets it be cut
+    like any other stretch. Without one it is a slice of its own, whose rows all get their result from the
+    carry, so they can be dealt over as many tasks.
     """
-    cuts = Counter(quantile_cuts(rows.where(busy), "_at"))
-    crowded = [cut for cut, count in cuts.items() if count > 1 and split_ties]
-    starts = sorted({*cuts, *(cut + 1 for cut in crowded)})
-    is_crowded = f"_slice IN ({', '.join(str(starts.index(cut) + 1) for cut in crowded)})" if crowded else "false"
-    salts = max(cuts.values(), default=1)
+    if tiebreak:
+        number, is_crowded, salts = sorted_range_number(rows.where(busy), ["_at", *tiebreak]), "false", 1
+    else:
+        cuts = Counter(quantile_cuts(rows.where(busy), "_at"))
+        crowded = [cut for cut, count in cuts.items() if count > 1]
+        starts = sorted({*cuts, *(cut + 1 for cut in crowded)})
+        is_crowded = f"_slice IN ({', '.join(str(starts.index(cut) + 1) for cut in crowded)})" if crowded else "false"
+        number, salts = range_number("_at", starts), max(cuts.values(), default=1)
 
-    sliced = derive(rows, _slice=f"if({busy}, {range_number('_at', starts)}, 0)")
+    sliced = derive(rows, _slice=f"if({busy}, {number}, 0)")
     totals = {name: f"{fold}({name})" for name, fold in folds.items()}
     slices = sliced.where(busy).groupBy(*keys, "_slice").agg(*named(**totals, _at="min(_at) - 1", _is_own="false"))
     up_to = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"

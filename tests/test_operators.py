@@ -58,6 +58,17 @@ def test_trailing_sums(spark, busy, hours):
     }
 
 
+@pytest.mark.parametrize("busy", ["true", "owner = 'absent'"])
+def test_one_instant_is_numbered_by_texts_and_nulls(spark, busy):
+    names = [None, "", "it's", "back\\slash", "${setting}", "é", "10", "9"]
+    rows = [Point(number, names[number % len(names)], 0, [None, -1, 9, 10, 2][number % 5]) for number in range(600)]
+    order = ["key", "value", "id"]
+    owned = derive(frame(spark, rows), owner="'one'")
+    result = running(owned, ["owner"], sums={"line": "1"}, tiebreak=order, busy=busy)
+    rows.sort(key=lambda row: [(part is not None, part) for part in (row.key, row.value, row.id)])
+    assert by_id(result, "line") == {row.id: line for line, row in enumerate(rows, start=1)}
+
+
 @any_split
 @pytest.mark.parametrize("tiebreak", [(), ("id",)])
 @pytest.mark.parametrize("include_current", [True, False])
@@ -166,12 +177,13 @@ def test_only_the_heavy_key_is_busy(skewed):
     "operator",
     [
         lambda rows: running(rows, ["key"], sums={"result": "1"}),
+        lambda rows: running(rows, ["key"], sums={"result": "1"}, tiebreak=["id"]),
         lambda rows: trailing_sums(rows, ["key"], 720, {"result": "1"}),
         lambda rows: lookup_join(
             rows, rows.selectExpr("id - 1 AS key", "id AS result"), ["key"], spread_by="id"
         ),
     ],
-    ids=["running", "trailing_sums", "lookup_join"],
+    ids=["running", "running with a tiebreak", "trailing_sums", "lookup_join"],
 )
 @pytest.mark.parametrize("micros_apart", [500_000_000, 50_000, 0], ids=["in a year", "in an hour", "at once"])
 def test_no_task_receives_the_busy_key_whole(skewed, operator, micros_apart):
