@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import resolve_masking_key
 from tallywick.llm.decontamination import find_contamination
+from tallywick.llm.filter_audit import EXACT_COPY, audit_filters
 from tallywick.llm.inputs import PIECE_MODEL, TOXIC_FROM, TRAINING_DOCUMENTS, read_table, tokenizer_file, toxicity_model
 from tallywick.llm.labels import HELD_OUT, training_sample
 from tallywick.llm.line_frequency import filter_frequent_lines
 from tallywick.llm.near_duplicates import Similarity, near_duplicate_groups
 from tallywick.llm.pieces import encode_pieces
 from tallywick.llm.pseudonyms import pseudonymize
+from tallywick.llm.ranked_search import Bm25, search
 from tallywick.llm.rule_ensemble import score_quality, train_rule_ensemble
+from tallywick.llm.secret_scan import scan_secrets
 from tallywick.llm.token_counts import count_tokens
 from tallywick.llm.token_records import TextEncoder, read_index, read_records, write_records
 from tallywick.llm.toxicity import score_toxicity
@@ -26,6 +29,15 @@ from tallywick.sources.scratch import working_folder
 
 log = logging.getLogger(__name__)
 
+# When a document is too short, too repetitive, too loud, marked up, or a copy.
+AUDITED_FILTERS = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * (octet_length(text) - octet_length(regexp_replace(text, '[A-Z]+', ''))) > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+    "E": EXACT_COPY,
+}
+
 
 def token_record_digests(
     spark: SparkSession, data_dir: str, *, output: str | None = None, tokenizer_dir: str | None = None
@@ -95,6 +107,44 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """What each of five filters removes from each source, and which labels go with it, in all 120 orders.
+
+    With ``output`` the ids that fail each filter are kept there.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    losses = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
+    return audit_filters(docs, AUDITED_FILTERS, labels, losses, output=output)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
+    """The documents that match each benchmark item best under BM25, with little regard for their length."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, items, top, Bm25(k1_tenths=12, b_percent=25))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many of them look live or are widely copied examples.
+
+    A source stands for an owner, and each of its documents for a repository.
+    """
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.`end`)), ',')"
+
+    def count(condition: str) -> str:
+        return f"bigint(size(filter(findings, f -> {condition})))"
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"""{count(f"f.kind = '{kind}'")} AS n_{kind}""" for kind in ("assign", "access", "hex")),
+        f"sha2({listed('filter(findings, f -> f.is_base)')}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+        *(f"""{count(f"f.verdict = '{verdict}'")} AS n_{verdict}""" for verdict in ("live", "example")),
+        f"""{listed("filter(findings, f -> f.verdict = 'live')")} AS live_spans""",
+    )
+
+
 def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
     verdict = ("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
     return scored.selectExpr(*verdict, *scored.columns[2:])

@@ -77,9 +77,9 @@ def prose(chance: random.Random, length: int) -> list[str]:
 
 
 def run_corpus_sql(data_dir: Path, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over a folder's documents and benchmark."""
+    """Run a statement in DuckDB over a folder's documents, labels and benchmark."""
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "labels", "benchmark"):
             path = data_dir / f"{name}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(statement).to_arrow_table()

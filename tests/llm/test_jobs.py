@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from functools import partial
+from hashlib import sha256
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from tallywick.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.sources.scratch import materialize
 from tests.llm.support import frame, odd_documents, odd_rows, run_corpus_sql
+from tests.llm.test_secret_scan import BASE, base_matches
 from tests.support.results import assert_same_rows, sorted_rows
 
 
@@ -31,11 +33,29 @@ def texts(corpus) -> dict[int, str]:
     return dict(sorted_rows(pq.read_table(corpus / "documents.parquet", columns=["doc_id", "text"])))
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_overlaps, jobs.line_frequency_verdicts, jobs.near_duplicate_components])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.benchmark_matches,
+        jobs.benchmark_overlaps,
+        jobs.filter_interactions,
+        jobs.line_frequency_verdicts,
+        jobs.near_duplicate_components,
+    ],
+)
 def test_job_matches_its_sql(spark, corpus, job):
     assert_same_rows(job(spark, str(corpus)), run_corpus_sql(corpus, plain_sql(job.__name__)))
 
 
+def test_secret_spans_match_a_plain_scan(spark, corpus, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        found = base_matches(text)
+        digest = sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in found).encode()).hexdigest()
+        expected.append((doc_id, *(sum(span[0] == kind for span in found) for kind in BASE), digest))
+    assert [row[:5] for row in sorted_rows(jobs.secret_spans(spark, str(corpus)))] == expected
+
+
 def test_token_jobs_match_the_libraries(spark, corpus, texts):
     words, octets = (Tokenizer.from_file(tokenizer_file(f"{n}.json")) for n in ("word_bpe_49k", "byte_bpe_50k"))
     pieces = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
