@@ -133,7 +133,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any) -> None:
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(kind) is Sequence:
-        reading = {"nargs": "+", "type": typing.get_args(kind)[0]}
+        (element,) = typing.get_args(kind)
+        reading = {"nargs": "+", "type": _READERS.get(element, element)}
     else:
         read = _READERS.get(kind, kind)
 

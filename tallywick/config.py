@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +17,13 @@ EXPORT_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 SWEEP_TIME = datetime(2025, 7, 10, 12, tzinfo=UTC)
 LAST_MESSAGE_DAY = date(2025, 9, 30)
 REFRESH_TIME = datetime(2025, 10, 1, tzinfo=UTC)
+# Two nights in a row, and the two days on which Rome next changes its clocks.
+AGEING_TIMES = tuple(
+    datetime.fromisoformat(f"{day}T22:30Z") for day in ("2025-06-30", "2025-07-01", "2025-10-26", "2026-03-29")
+)
 
 # Where the bank is, which decides what "today" means for a job that runs by the clock.
-BANK_TIME_ZONE = ZoneInfo("Europe/Rome")
+BANK_TIME_ZONE = "Europe/Rome"
 
 LEDGER_RETENTION_DAYS = 14
 ROLLUP_RETENTION_MONTHS = 15

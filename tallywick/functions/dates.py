@@ -1,9 +1,10 @@
-"""UTC calendar arithmetic that does not depend on the session's time zone."""
+"""Calendar arithmetic that does not depend on the session's time zone. Days are UTC unless a zone is named."""
 
 from __future__ import annotations
 
 import calendar
 from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3_600 * SECOND_MICROS
@@ -11,11 +12,12 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 BEGINNING_OF_TIME = datetime(1, 1, 2, tzinfo=UTC)
 END_OF_TIME = datetime(8000, 1, 1, tzinfo=UTC)
 ONE_DAY = timedelta(days=1)
+UTC_ZONE = "UTC"
 
 
-def midnight(day: date) -> datetime:
-    """The first instant of a UTC day."""
-    return datetime.combine(day, time.min, UTC)
+def midnight(day: date, zone: str = UTC_ZONE) -> datetime:
+    """The first instant of a day."""
+    return datetime.combine(day, time.min, ZoneInfo(zone)).astimezone(UTC)
 
 
 def to_micros(instant: datetime) -> int:
@@ -29,9 +31,9 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
-def day_of(instant: datetime) -> date:
-    """The UTC day that holds an instant."""
-    return from_micros(to_micros(instant)).date()
+def day_of(instant: datetime, zone: str = UTC_ZONE) -> date:
+    """The day that holds an instant."""
+    return from_micros(to_micros(instant)).astimezone(ZoneInfo(zone)).date()
 
 
 def add_months(day: date, months: int) -> date:
@@ -68,6 +70,16 @@ def utc_day(timestamp: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
+def local_day(timestamp: str, zone: str) -> str:
+    """The day of a timestamp expression in a time zone. Where clocks change, a day has 23 or 25 hours."""
+    return utc_day(timestamp if zone == UTC_ZONE else f"from_utc_timestamp({timestamp}, '{ZoneInfo(zone).key}')")
+
+
+def local_midnight(day: str, zone: str) -> str:
+    """The first instant of a date expression in a time zone."""
+    return f"to_utc_timestamp(timestamp_seconds(unix_date({day}) * 86400L), '{ZoneInfo(zone).key}')"
+
+
 def month_key(day: str) -> str:
     """The partition value of a date expression's month, such as 202506."""
     return f"(year({day}) * 100 + month({day}))"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ _SAMPLES_PER_PIECE = 32
 
 # This many keys of a few ids each make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
-# This many are written into the filter itself, which lets a scan of sorted files skip row groups.
-_MAX_LISTED_KEYS = 500
+# This many are written into the filter itself, so that Parquet's Bloom filters and page indexes can skip the rest.
+_MAX_LISTED_KEYS = 5000
+# Parquet tests the values of a list one by one only up to this setting, and recurses as deep as a list is long.
+_KEYS_PER_LIST_SETTING, _KEYS_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 250
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -132,7 +135,12 @@ class KeyFilter:
 
     def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match a key."""
-        return rows.where(self._listed) if self._listed else self._join(rows, spread_by, "left_semi")
+        if not self._listed:
+            return self._join(rows, spread_by, "left_semi")
+        for session in (rows.sparkSession, self.keys.sparkSession):
+            if session.conf.get(_KEYS_PER_LIST_SETTING, None) is None:
+                session.conf.set(_KEYS_PER_LIST_SETTING, _KEYS_PER_LIST)
+        return rows.where(self._listed)
 
     def drop(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match no key."""
@@ -143,7 +151,8 @@ class KeyFilter:
         (name, kind), *others = self.keys.dtypes
         if others or kind != "string" or not self.is_small or self.size > _MAX_LISTED_KEYS:
             return None
-        return one_of(name, (row[0] for row in self.keys.dropna().collect()))
+        values = sorted({row[0] for row in self.keys.dropna().collect()})
+        return " OR ".join(one_of(name, some) for some in batched(values, _KEYS_PER_LIST)) or "false"
 
     def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
         if self.is_small:
@@ -157,9 +166,9 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     """The rows whose unique key is not in ``stored``.
 
     An anti-join can only broadcast its right side, so on its own it would shuffle a large table
-    for the sake of a small batch. Here a small batch first picks its matches out of the scan.
+    for the sake of a small batch. Here a small batch first picks its matches out of the scan, by the first key.
     """
-    candidates = KeyFilter(rows.select(*keys))
+    candidates = KeyFilter(rows.select(keys[0]))
     known = stored.select(*keys)
     if candidates.is_small:
         known = candidates.keep(known, spread_by=keys[0])

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallywick.functions.expressions import derive
+from tallywick.functions.expressions import derive, named, union_all
 from tallywick.operators.ranking import latest_per_key
 from tallywick.operators.skew import KeyFilter
 from tallywick.sources.scratch import materialize, temporary_folder
@@ -58,32 +58,55 @@ class NewestRows:
 
 
 class ChangingRows(NewestRows):
-    """``NewestRows`` by ``last_lsn``, in which a deleted key stays behind as a row that ``is_deleted``."""
+    """``NewestRows`` by the columns of ``order``, in which a deleted key stays behind as a row that ``is_deleted``."""
 
-    def __init__(self, table: Table, keys: Sequence[str]) -> None:
-        super().__init__(table, keys, "last_lsn, NOT is_deleted")
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str] = ("last_lsn",)) -> None:
+        super().__init__(table, keys, f"{', '.join(order)}, NOT is_deleted")
+        self._order = list(order)
 
-    def move(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def move(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
         """``put`` for rows that may change partition: the one they leave gets a deleted copy.
 
-        Each partition thus stays complete in itself. Finding the present rows takes one filtered scan.
+        Each partition thus stays complete in itself. The replaced versions can be read until the next move.
         """
         if not self.table.exists():
-            self.table.append(latest_per_key(rows, self._keys, self._version), batch)
+            self.table.append(latest_per_key(rows, self._keys, self._version), batch, progress)
         elif not (batch and self.table.has(batch)):
-            self._relocate(rows, batch)
+            self.table.compact(self._newest)
+            with temporary_folder(self.table.spark) as scratch:
+                winners = self._winners(rows, scratch)
+                moved = union_all([winners, self._left_behind(winners)]).select(*rows.columns, self.table.layout.column)
+                self.table.append(moved, batch, progress)
 
     def live(self, matching: KeyFilter | None = None) -> DataFrame:
         """``read`` without the deleted keys."""
         return self.read(matching).where("NOT is_deleted").drop("is_deleted")
 
-    def _relocate(self, rows: DataFrame, batch: Batch | None) -> None:
-        with temporary_folder(self.table.spark) as scratch:
-            incoming = materialize(latest_per_key(rows, self._keys, self._version), scratch)
-            key = self._keys[-1]
-            stored = KeyFilter(incoming.select(key)).keep(self.table.read(), "last_lsn").select(rows.columns)
-            winners = latest_per_key(incoming.union(stored), self._keys, self._version)
-            outcomes = winners.selectExpr(*self._keys, "last_lsn AS winning_lsn")
-            beaten = stored.join(outcomes, self._keys).where("NOT is_deleted AND NOT last_lsn <=> winning_lsn")
-            left_behind = derive(beaten, last_lsn="winning_lsn", is_deleted="true").select(rows.columns)
-            self.put(winners.union(left_behind), batch)
+    def deciding(self, condition: str) -> DataFrame:
+        """The one version that decides each key that meets a condition, even if it is a delete."""
+        return latest_per_key(self.table.read().where(condition), self._keys, self._version)
+
+    def rewrite(self, partitions: Collection[str], change: Step) -> None:
+        """Replace some partitions by their newest rows after a ``change``. Older versions go for good."""
+        newest = self._newest(self.table.read(partitions))
+        self.table.replace(self._newest(self.table.with_partition(change(newest))).select(newest.columns), partitions)
+
+    def _winners(self, rows: DataFrame, scratch: str) -> DataFrame:
+        """The rows that beat what is stored, with the ``_places`` of their live versions.
+
+        Only keys and versions are read, and of a large table only the pages that can hold a small batch's keys.
+        """
+        key, version = self._keys[-1], f"struct({self._version})"
+        incoming = materialize(self.table.with_partition(latest_per_key(rows, self._keys, self._version)), scratch)
+        narrow = self.table.read().select(*self._keys, *self._order, "is_deleted", self.table.layout.column)
+        places = f"collect_set({self.table.layout.column}) FILTER (WHERE NOT is_deleted)"
+        found = KeyFilter(incoming.select(key)).keep(narrow, spread_by=self._order[0])
+        held = found.groupBy(*self._keys).agg(*named(_held=f"max({version})", _places=places))
+        return materialize(incoming.join(held, self._keys, "left").where(f"_held IS NULL OR {version} > _held"), scratch)
+
+    def _left_behind(self, winners: DataFrame) -> DataFrame:
+        column, key = self.table.layout.column, self._keys[-1]
+        left = winners.selectExpr(*self._keys, *self._order, f"explode(array_remove(_places, {column})) AS {column}")
+        stored = self.table.read({str(row[0]) for row in left.select(column).distinct().collect()})
+        former = self._newest(KeyFilter(left.select(key)).keep(stored, spread_by=self._order[0]))
+        return derive(former.drop(*self._order).join(left, [*self._keys, column]), is_deleted="true")

@@ -21,11 +21,23 @@ RECURRING_MONTHS = 3
 RECURRING_MAX_INTERVAL_DAYS = 45
 SUBSCRIPTION_MAX_VARIATION = 0.15
 
+# What a rollup row tells about when payments fell, and how that is merged. There is a bit for each month.
+_CALENDAR = {
+    "first_seen": ("min", "day"),
+    "last_seen": ("max", "day"),
+    "month_bits": ("bit_or", f"shiftleft(1, {month_index('as_of')} - {month_index('day')})"),
+    "count_30d": ("sum", "if(day >= date_sub(as_of, 30), txn_count, 0)"),
+}
+
 
 def profile_counterparts(partials: DataFrame, as_of: date) -> DataFrame:
     """One profile per customer and counterpart seen in the twelve months through ``as_of``."""
-    seen = on_days(partials, add_months(as_of, -PROFILE_MONTHS), as_of)
-    return snapshot_profiles(derive(seen, as_of=date_literal(as_of))).drop("as_of")
+    return snapshot_profiles(_seen(partials, as_of)).drop("as_of")
+
+
+def condense_counterparts(partials: DataFrame, as_of: date) -> DataFrame:
+    """One row per customer and counterpart, which gives the same profile of ``as_of`` as all of them."""
+    return derive(_totals(_seen(partials, as_of)), day="last_seen").drop("as_of")
 
 
 def snapshot_profiles(partials: DataFrame) -> DataFrame:
@@ -36,16 +48,7 @@ def snapshot_profiles(partials: DataFrame) -> DataFrame:
     amount is also steady and its latest channel is one that standing payments use. The rules see
     the mean and deviation rounded to cents. ``last_amount`` is the largest in the main direction.
     """
-    months_back = f"{month_index('as_of')} - {month_index('day')}"
-    totals = partials.groupBy(*PROFILE_KEY, "as_of").agg(
-        *named(
-            **COUNTERPART_TOTALS,
-            first_seen="min(day)",
-            last_seen="max(day)",
-            months_active=f"bit_count(bit_or(shiftleft(1, {months_back})))",
-            count_30d="sum(if(day >= date_sub(as_of, 30), txn_count, 0))",
-        )
-    )
+    totals = derive(_totals(partials), months_active="bit_count(month_bits)").drop("month_bits")
     interval = f"{divide_half_even('300 * months_active', 'txn_count')} * 0.1"
     is_steady = compare(
         "amount_std_cents", "<", SUBSCRIPTION_MAX_VARIATION, "abs(amount_avg_cents)"
@@ -88,3 +91,14 @@ def commitments(profiles: DataFrame, as_of: date) -> DataFrame:
             )
         )
     )
+
+
+def _seen(partials: DataFrame, as_of: date) -> DataFrame:
+    return derive(on_days(partials, add_months(as_of, -PROFILE_MONTHS), as_of), as_of=date_literal(as_of))
+
+
+def _totals(partials: DataFrame) -> DataFrame:
+    """Rows that are condensed already bring their own calendar."""
+    given = set(partials.columns)
+    calendar = {name: f"{fold}({name if name in given else part})" for name, (fold, part) in _CALENDAR.items()}
+    return partials.groupBy(*PROFILE_KEY, "as_of").agg(*named(**COUNTERPART_TOTALS, **calendar))

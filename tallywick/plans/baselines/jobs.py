@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick import config
-from tallywick.functions.dates import floor_div, to_micros
-from tallywick.functions.expressions import derive, named, record, text
+from tallywick.functions.dates import ONE_DAY, UTC_ZONE, day_of, floor_div, from_micros, midnight, to_micros
+from tallywick.functions.expressions import derive, named, record, text, union_all
 from tallywick.functions.masking import token
 from tallywick.functions.money import divide_half_even, present
+from tallywick.operators.parallel import concurrently
 from tallywick.plans.baselines import history
+from tallywick.plans.baselines.ageing import BaselineAgeing
+from tallywick.plans.baselines.as_published import Schedule, publish_refreshes, with_published_baseline
 from tallywick.plans.baselines.counterparts import commitments, profile_counterparts
-from tallywick.plans.baselines.publishing import BaselinePublisher
-from tallywick.plans.baselines.records import BASELINE_MAPS, published_figures
+from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher, baseline_log
+from tallywick.plans.baselines.records import BASELINE_MAPS, no_messages, published_figures
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.changes.decode import message_facts
 from tallywick.plans.facts import read_facts
 from tallywick.plans.rollups.metrics import as_partials, daily_totals
-from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, ROLLUPS, Export, Warehouse
+from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, EXPORT, ROLLUPS, Export, Warehouse
+from tallywick.plans.rules.rulebook import rulebook
 from tallywick.schemas import TXN_MESSAGES
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.log import Sink
-from tallywick.sources.scratch import working_folder
+from tallywick.sources.scratch import materialize, working_folder
 from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
 
@@ -42,6 +47,7 @@ def customer_baseline(
     *,
     output: str | None = None,
     as_of: date = config.EXPORT_DAY,
+    day_tz: str = UTC_ZONE,
     cold_start: int = config.COLD_START_TRANSACTIONS,
     computed_at: datetime | None = None,
     masking_key: str | None = None,
@@ -52,7 +58,7 @@ def customer_baseline(
     Returns the figures of the records that carry ``computed_at``, by default the present time.
     """
     computed_at = computed_at or datetime.now(UTC)
-    warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
+    warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS, day_tz)
     warehouse.load(Export.read(spark, data_dir, masking_key))
     stamp = to_micros(computed_at) // 1000
     publisher = BaselinePublisher(warehouse, cold_start=cold_start, sink=sink)
@@ -69,17 +75,90 @@ def customer_baseline(
     )
 
 
+def baseline_ageing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_times: Sequence[datetime] = config.AGEING_TIMES,
+    time_zone: str = config.BANK_TIME_ZONE,
+    export_day: date = config.EXPORT_DAY,
+    day_tz: str = UTC_ZONE,
+    masking_key: str | None = None,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Keep idle customers' baselines true, republishing only those with a day that crosses a window's edge.
+
+    The first run into an output stores the baselines of ``export_day``. Each of the ``run_times`` then moves them
+    to its date in ``time_zone``; one that has been reached publishes nothing. Transactions belong to their days
+    in ``day_tz``. Returns the main figures of every record that has been republished.
+    """
+    folder = working_folder(spark, output)
+    warehouse = Warehouse(spark, folder, ROLLUPS, day_tz)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
+    publisher = BaselinePublisher(warehouse, BaselineCache(spark, folder), sink=sink)
+    ageing, exported_at = BaselineAgeing(warehouse, publisher), midnight(export_day + ONE_DAY, time_zone)
+    concurrently(spark, [lambda: publisher.seed_cache(export_day, exported_at, EXPORT), lambda: ageing.start(export_day)])
+    for now in sorted(run_times):
+        ageing.advance(day_of(now, time_zone), now)
+
+    republished = publisher.log.read() if publisher.log.exists() else no_messages(spark)
+    return present(
+        derive(published_figures(republished), computed_at="timestamp_millis(bigint(computed_at))"),
+        """as_of date, customer_id string, computed_at timestamp, is_cold_start int, w30_count bigint,
+        w30_sum decimal(20,2), w90_min decimal(15,2), w180_sum decimal(20,2), w365_count bigint,
+        w365_sum decimal(20,2), weekly_slope decimal(20,2), w90_slope decimal(20,2), w180_slope decimal(20,2),
+        income decimal(20,2), profile_count bigint""",
+    )
+
+
+def published_baseline_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    published: str | None = None,
+    start: datetime = config.EXPORT_TIME,
+    until: datetime | None = None,
+    interval: timedelta = timedelta(minutes=config.REFRESH_MINUTES),
+    time_zone: str = config.BANK_TIME_ZONE,
+    thresholds: config.Thresholds = config.DEFAULT_THRESHOLDS,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Judge each live transaction by the baseline that had been published when it arrived.
+
+    ``published`` is the output folder of any job that publishes baselines. Without it, this job first publishes
+    the refreshes that fall every ``interval`` from ``start`` through ``until``, by default the last arrival.
+    Either way the scores come from the stored log, so later messages change none. A ``sink`` gets the log's
+    committed records.
+    """
+    log = baseline_log(spark, published or working_folder(spark, output), sink)
+    live = materialize(message_facts(Dataset(spark, data_dir).read(TXN_MESSAGES)).drop("counterpart"))
+    if not published:
+        until = until or from_micros(live.selectExpr("unix_micros(max(received_at))").first()[0] or 0)
+        facts, schedule = union_all([read_facts(spark, data_dir), live]), Schedule(start, interval, time_zone)
+        publish_refreshes(log, facts, schedule, until, thresholds.cold_start_transactions)
+    arrivals = live.select("message_id", "transaction_id", "customer_id", "received_at", "amount_cents")
+    return present(
+        derive(with_published_baseline(arrivals, log.read()), label=rulebook(thresholds)["I-18"].label),
+        """message_id bigint, transaction_id string, customer_id string, computed_at timestamp, as_of date,
+        is_cold_start int, w365_count bigint, w30_sum decimal(20,2), income decimal(20,2), w90_count bigint,
+        w90_min decimal(15,2), label string""",
+    )
+
+
 def counterpart_profiles(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     as_of: date = config.EXPORT_DAY,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Write the twelve-month profile of each customer's counterparts, working from their rollup."""
     folder = working_folder(spark, output)
-    warehouse = Warehouse(spark, folder, [COUNTERPART_DAILY])
+    warehouse = Warehouse(spark, folder, [COUNTERPART_DAILY], day_tz)
     warehouse.load(Export.read(spark, data_dir, masking_key))
     profiles = profile_counterparts(warehouse.partials(COUNTERPART_DAILY), as_of)
     table = keyed_table(spark, f"{folder}/counterpart_profiles", "customer_id")

@@ -9,16 +9,17 @@ from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallywick.config import COLD_START_TRANSACTIONS
-from tallywick.functions.dates import month_key, time_literal
-from tallywick.functions.expressions import no_rows
+from tallywick.functions.dates import date_literal, month_key, time_literal
+from tallywick.functions.expressions import derive, union_all
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import KeyFilter
 from tallywick.operators.upsert import NewestRows
-from tallywick.plans.baselines.records import MESSAGE_SCHEMA, MESSAGE_VERSION, baseline_messages
+from tallywick.plans.baselines.records import MESSAGE_SCHEMA, MESSAGE_VERSION, baseline_messages, no_messages
 from tallywick.plans.baselines.snapshot import Snapshot
+from tallywick.plans.baselines.totals import WindowTotals
+from tallywick.plans.facts import retained
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
 from tallywick.sources.log import Log, Sink
 from tallywick.sources.scratch import materialize, temporary_folder
@@ -59,11 +60,11 @@ class BaselineCache:
             reader = self.table.spark.read.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
             self.put(reader.json(unread, recursiveFileLookup=True), progress={"folders": folders})
 
-    def messages(self) -> DataFrame:
-        """The cached messages as they stand now."""
+    def messages(self, keys: KeyFilter | None = None) -> DataFrame:
+        """The cached messages as they stand now: all, or those with a matching ``key``."""
         if not self.table.exists():
-            return no_rows(self.table.spark, StructType.fromDDL(MESSAGE_SCHEMA))
-        return self._rows.read()
+            return no_messages(self.table.spark)
+        return self._rows.read(keys)
 
 
 class BaselinePublisher:
@@ -77,15 +78,12 @@ class BaselinePublisher:
         sink: Sink | None = None,
     ) -> None:
         self.log = baseline_log(warehouse.spark, warehouse.folder, sink)
+        self.totals = WindowTotals(warehouse)
         self._targets = [self.log, *([cache.table] if cache else [])]
         self._warehouse = warehouse
         self._cache = cache
         self._cold_start = cold_start
 
-    def last_day(self) -> date:
-        """The ``as_of`` day of the last publication that reached both log and cache."""
-        return min(date.fromisoformat(table.progress()["as_of"]) for table in self._targets)
-
     def seed_cache(self, as_of: date, computed_at: datetime, batch: Batch) -> None:
         """Store every customer's record in the cache without publishing it, once per ``batch``."""
         if not self._cache.table.has(batch):
@@ -97,12 +95,17 @@ class BaselinePublisher:
         computed_at: datetime,
         batch: Batch | None = None,
         customers: KeyFilter | None = None,
+        *,
+        even_if_empty: bool = False,
     ) -> RefreshCounts:
-        """Publish the sound records of the given customers, or of all, once per ``batch``."""
+        """Publish the sound records of the given customers, or of all, once per ``batch``.
+
+        With ``even_if_empty``, a given customer who has no retained transaction gets a record of zeros.
+        """
         if batch and all(table.has(batch) for table in self._targets):
             return RefreshCounts()
         with temporary_folder(self._warehouse.spark) as scratch:
-            messages = materialize(self._messages(as_of, computed_at, customers), scratch)
+            messages = materialize(self._messages(as_of, computed_at, customers, even_if_empty), scratch)
             counts = RefreshCounts(*messages.selectExpr("count_if(is_sound)", "count_if(NOT is_sound)").first())
             sound, progress = messages.where("is_sound").drop("is_sound"), {"as_of": as_of.isoformat()}
             writes = [lambda: self.log.append(sound, batch, progress)]
@@ -113,19 +116,36 @@ class BaselinePublisher:
         return counts
 
     def refresh(
-        self, changes: DataFrame, as_of: date, computed_at: datetime, batch: Batch | None = None
+        self,
+        changes: DataFrame,
+        as_of: date,
+        computed_at: datetime,
+        batch: Batch | None = None,
+        *,
+        even_if_empty: bool = False,
     ) -> RefreshCounts:
         """Publish anew for the customers that ``changes`` names. Without any, nothing is written."""
         with temporary_folder(self._warehouse.spark) as scratch:
             changed = KeyFilter(materialize(changes.select("customer_id").distinct(), scratch))
             log.info("%d customers changed", changed.size)
-            return self.publish(as_of, computed_at, batch, changed) if changed.size else RefreshCounts()
-
-    def _messages(self, as_of: date, computed_at: datetime, customers: KeyFilter | None = None) -> DataFrame:
-        rollups = [self._warehouse.partials(store) for store in ROLLUPS]
-        if customers is not None:
-            rollups = [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in rollups]
-        return baseline_messages(Snapshot(*rollups, as_of, self._cold_start), computed_at)
+            if not changed.size:
+                return RefreshCounts()
+            return self.publish(as_of, computed_at, batch, changed, even_if_empty=even_if_empty)
+
+    def _messages(
+        self, as_of: date, computed_at: datetime, customers: KeyFilter | None = None, even_if_empty: bool = False
+    ) -> DataFrame:
+        daily, counterpart_daily = self._rollups(as_of, customers)
+        if even_if_empty:
+            daily = union_all([retained(daily, as_of).drop("month"), derive(customers.keys, day=date_literal(as_of))])
+        return baseline_messages(Snapshot(daily, counterpart_daily, as_of, self._cold_start), computed_at)
+
+    def _rollups(self, as_of: date, customers: KeyFilter | None) -> list[DataFrame]:
+        if customers is None:
+            return [self._warehouse.partials(store) for store in ROLLUPS]
+        return self.totals.read(as_of, customers) or [
+            customers.keep(self._warehouse.partials(store), spread_by="day, amount_sum_cents") for store in ROLLUPS
+        ]
 
 
 def recently_ingested(ledger: DataFrame, now: datetime, minutes: int) -> DataFrame:

@@ -1,20 +1,22 @@
 """The published baseline record: one nested document per customer.
 
 A message is ``{"key", "as_of", "value"}`` with the record as its value. A record nests all of the
-customer's counterpart profiles, however many. Scoring never reads it: it uses the flat tables.
+customer's counterpart profiles, however many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywick.functions.dates import epoch_millis, to_micros
-from tallywick.functions.expressions import derive, named, record
+from tallywick.functions.expressions import derive, named, no_rows, record
 from tallywick.functions.money import to_cents, to_money
 from tallywick.operators.ranking import latest_per_key
-from tallywick.plans.baselines.snapshot import Baselines
+from tallywick.plans.baselines.snapshot import Baselines, BaselineTables
 from tallywick.plans.baselines.windows import MONTHS, WEEKS, with_window_moments
 
 MESSAGE_VERSION = "as_of, bigint(value.computedAt)"
@@ -127,6 +129,18 @@ def baseline_messages(baselines: Baselines, computed_at: datetime) -> DataFrame:
     )
 
 
+def no_messages(spark: SparkSession) -> DataFrame:
+    """What a log or cache holds before anything has been published."""
+    return no_rows(spark, StructType.fromDDL(MESSAGE_SCHEMA))
+
+
+def short_messages(stats: DataFrame, figures: Collection[str]) -> DataFrame:
+    """Messages whose records hold only some figures, under their usual names. Any reader of records takes them."""
+    wanted = ["customer_id", "computed_at", *figures]
+    value = _encode(tuple(field for field in _RECORD_FIELDS if field[1] in wanted))
+    return stats.selectExpr("customer_id AS key", "as_of", f"{value} AS value")
+
+
 def newest_messages(log: DataFrame) -> DataFrame:
     """The newest message per customer in a log, as a cache would hold them."""
     return latest_per_key(log.select("key", "as_of", "value"), ["key"], MESSAGE_VERSION)
@@ -134,8 +148,11 @@ def newest_messages(log: DataFrame) -> DataFrame:
 
 def published_figures(messages: DataFrame) -> DataFrame:
     """Every field of each message's record, with the profiles only as their ``profile_count``."""
-    fields = named(**_decode("value", _RECORD_FIELDS[:-1]), profile_count="cardinality(value.counterparts)")
-    return messages.select("as_of", *fields)
+    present = messages.schema["value"].dataType.names
+    fields = _decode("value", tuple(field for field in _RECORD_FIELDS if field[0] in present))
+    if profiles := fields.pop("counterparts", None):
+        fields["profile_count"] = f"cardinality({profiles})"
+    return messages.select("as_of", *named(**fields))
 
 
 def published_profiles(messages: DataFrame) -> DataFrame:
@@ -144,6 +161,14 @@ def published_profiles(messages: DataFrame) -> DataFrame:
     return nested.select("customer_id", *named(**_decode("col", _PROFILE_FIELDS)))
 
 
+def published_tables(messages: DataFrame) -> BaselineTables:
+    """One message per customer, taken apart into the flat tables that scoring joins."""
+    customers = published_figures(messages)
+    averages = customers.selectExpr("customer_id", "explode(category_avg_90d) AS (entry, average)")
+    breakdown = derive(averages, dimension="'category'", avg_90d_cents=to_cents("average"))
+    return BaselineTables(customers, breakdown, published_profiles(messages))
+
+
 def _nested_maps(breakdown: DataFrame) -> DataFrame:
     maps = {
         name: f"map_from_entries(sort_array(collect_list(if({listed}, struct(entry, {value}), NULL))))"

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import cached_property, partial
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import COLD_START_TRANSACTIONS
+from tallywick.functions.expressions import derive
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import KeyFilter
-from tallywick.plans.baselines.counterparts import profile_counterparts
+from tallywick.operators.upsert import NewestRows
+from tallywick.plans.baselines.counterparts import PROFILE_KEY, profile_counterparts
 from tallywick.plans.baselines.windows import breakdown_windows, window_stats
-from tallywick.plans.facts import on_days, with_counterpart
+from tallywick.plans.facts import CUSTOMER, on_days, with_counterpart
 from tallywick.plans.rollups.metrics import as_partials, fact_breakdown, rollup_breakdown
 from tallywick.sources.table import keyed_table
 
@@ -83,23 +86,30 @@ class BaselineTables(NamedTuple):
     profiles: DataFrame
 
 
-def stored_once(baselines: Baselines, folder: str, made_from: str) -> BaselineTables:
-    """Baselines as tables in a job's folder. A restart computes them again only if ``made_from`` differs."""
-    spark = baselines.customers.sparkSession
+class StoredBaselines:
+    """Baselines as three tables in a job's folder, filed by customer."""
 
-    def stored(part: str) -> DataFrame:
-        table = keyed_table(spark, f"{folder}/baseline_{part}", "customer_id")
-        if table.progress().get("made_from") != made_from:
-            table.overwrite(getattr(baselines, part), {"made_from": made_from})
-        return table.read().drop(table.layout.column)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._parts = {
+            part: NewestRows(keyed_table(spark, f"{folder}/baseline_{part}", "customer_id"), keys, "version")
+            for part, keys in zip(BaselineTables._fields, (CUSTOMER, (*CUSTOMER, "dimension", "entry"), PROFILE_KEY))
+        }
 
-    return BaselineTables(*concurrently(spark, (partial(stored, part) for part in BaselineTables._fields)))
+    def replace(self, baselines: Baselines, version: int) -> None:
+        """Make these the only baselines."""
+        self._write(baselines, version, lambda stored, rows: stored.table.overwrite(rows))
 
+    def put(self, baselines: Baselines, version: int) -> None:
+        """Upsert baselines of the same day that were made from more facts, and so have lost no row."""
+        self._write(baselines, version, NewestRows.put)
 
-def restricted_to(baselines: Baselines, customers: KeyFilter) -> BaselineTables:
-    """The baselines of some customers, so that a few events do not shuffle those of everyone."""
-    return BaselineTables(
-        customers.keep(baselines.customers, spread_by="customer_id"),
-        customers.keep(baselines.breakdown, spread_by="entry"),
-        customers.keep(baselines.profiles, spread_by="counterpart"),
-    )
+    def read(self, customers: KeyFilter | None = None) -> BaselineTables:
+        """The baselines of all or some customers."""
+        return BaselineTables(*(stored.read(customers).drop("version") for stored in self._parts.values()))
+
+    def _write(self, baselines: Baselines, version: int, write: Callable[[NewestRows, DataFrame], None]) -> None:
+        def write_part(part: str) -> None:
+            write(self._parts[part], derive(getattr(baselines, part), version=f"{version}L"))
+
+        concurrently(self._spark, (partial(write_part, part) for part in self._parts))

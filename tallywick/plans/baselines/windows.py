@@ -16,13 +16,17 @@ from tallywick.functions.expressions import derive, named
 from tallywick.functions.money import divide_half_even
 from tallywick.functions.statistics import slope, with_moments
 from tallywick.plans.facts import on_days, retained
+from tallywick.plans.rollups.metrics import merge_daily
 
 # Ages in each trend bucket, oldest bucket first.
 _WEEK_AGES = ((22, 30), (15, 21), (8, 14), (0, 7))
-_MONTH_AGES = ((151, 180), (121, 150), (91, 120), (61, 90), (31, 60), (0, 30))
+MONTH_AGES = ((151, 180), (121, 150), (91, 120), (61, 90), (31, 60), (0, 30))
 WEEKS = [f"week_{number}_cents" for number in range(1, 5)]
 MONTHS = [f"month_{number}_cents" for number in range(1, 7)]
 
+# The ages at which a day changes its windows or buckets. All days of the *band* between two of them count alike.
+AGE_EDGES = sorted({0, *(oldest + 1 for _, oldest in _WEEK_AGES + MONTH_AGES)})
+
 _WINDOWS = {"w30": "age <= 30", "w90": "age <= 90", "w180": "age <= 180", "w365": "true"}
 DETAILED_WINDOWS = ("w30", "w90", "w365")
 
@@ -51,17 +55,28 @@ def snapshot_stats(partials: DataFrame, cold_start: int = COLD_START_TRANSACTION
             totals[f"{window}_min_cents"] = within("min", "amount_min_cents", condition)
             totals[f"{window}_max_cents"] = within("max", "amount_max_cents", condition)
             totals[f"{window}_squares"] = within("sum", "amount_squares", condition)
-    for bucket, (newest, oldest) in zip(WEEKS + MONTHS, _WEEK_AGES + _MONTH_AGES):
+    for bucket, (newest, oldest) in zip(WEEKS + MONTHS, _WEEK_AGES + MONTH_AGES):
         totals[bucket] = within("sum", "amount_sum_cents", f"age BETWEEN {newest} AND {oldest}")
 
     aged = derive(partials, age="datediff(as_of, day)")
-    return derive(
-        aged.groupBy("customer_id", "as_of").agg(*named(**totals)),
-        is_cold_start=f"int(w365_count < {cold_start})",
-        weekly_slope_cents=f"{WEEKS[-1]} - {WEEKS[0]}",
-        w90_slope_cents=slope(MONTHS[3:]),
-        w180_slope_cents=slope(MONTHS),
-    )
+    stats = aged.groupBy("customer_id", "as_of").agg(*named(**totals))
+    return derive(stats, weekly_slope_cents=f"{WEEKS[-1]} - {WEEKS[0]}", **monthly_trends(cold_start))
+
+
+def monthly_trends(cold_start: int) -> dict[str, str]:
+    """The slopes of the monthly buckets, and whether there is too little history to trust them."""
+    return {
+        "is_cold_start": f"int(w365_count < {cold_start})",
+        "w90_slope_cents": slope(MONTHS[3:]),
+        "w180_slope_cents": slope(MONTHS),
+    }
+
+
+def condense_daily(daily: DataFrame, as_of: date) -> DataFrame:
+    """One daily row per customer and age band, which gives the same baseline of ``as_of`` as all of them."""
+    today = date_literal(as_of)
+    band = f"greatest({', '.join(f'if(datediff({today}, day) >= {age}, {age}, 0)' for age in AGE_EDGES)})"
+    return merge_daily(derive(retained(daily, as_of), day=f"date_sub({today}, {band})"))
 
 
 def with_window_moments(stats: DataFrame) -> DataFrame:

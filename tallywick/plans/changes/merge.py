@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.dates import month_key, utc_day
@@ -14,7 +16,7 @@ from tallywick.sources.table import Batch, Layout, Table, keyed_table
 
 # Deleted transactions have no date and are remembered in month 0.
 _BY_TRANSACTION_MONTH = Layout(
-    "month", f"coalesce({month_key(utc_day('transaction_date'))}, 0)", ["transaction_id"]
+    "month", f"coalesce({month_key(utc_day('transaction_date'))}, 0)", ["transaction_id"], lookup_by=["transaction_id"]
 )
 
 
@@ -27,27 +29,50 @@ class Replica:
 
     def __init__(self, spark: SparkSession, folder: str, source: SourceTable) -> None:
         self.source = source
-        self._by_month = source.name == TRANSACTIONS.name
-        if self._by_month:
+        by_month = source.name == TRANSACTIONS.name
+        if by_month:
             self.table = Table(spark, f"{folder}/{source.name}", _BY_TRANSACTION_MONTH)
         else:
             self.table = keyed_table(spark, f"{folder}/{source.name}", source.key)
-        self._rows = ChangingRows(self.table, [source.key])
+        self.rows = ChangingRows(self.table, [source.key], ["last_lsn", "committed_at"])
+        self._write = self.rows.move if by_month else self.rows.put
+
+    def load(self, snapshot: DataFrame) -> None:
+        """Start a new copy from rows that rank below every change."""
+        if not self.table.exists():
+            self._write(_untouched(snapshot.select(self.source.columns)))
 
     def apply(self, changes: DataFrame, snapshot: DataFrame | None = None, batch: Batch | None = None) -> None:
         """Add changes in one atomic step. ``snapshot`` is the state that a new copy starts from."""
-        rows = changes.selectExpr(*self.source.columns, "lsn AS last_lsn", "op = 'd' AS is_deleted")
+        covered = [
+            f"({keys}) AND (committed_at >= timestamp_micros({before})) IS NOT TRUE"
+            for keys, before in self._fences().items()
+        ]
+        rows = self._versions(changes.where(f"NOT ({' OR '.join(covered or ['false'])})"))
         if snapshot is not None and not self.table.exists():
-            untouched = derive(snapshot, last_lsn="bigint(NULL)", is_deleted="false")
-            self.table.append(overlay(untouched, rows, self.source.key, "last_lsn"), batch)
-        elif self._by_month:
-            self._rows.move(rows, batch)
+            self.table.append(overlay(_untouched(snapshot), rows, self.source.key, "last_lsn"), batch)
         else:
-            self._rows.put(rows, batch)
+            self._write(rows, batch)
+
+    def repair(self, changes: DataFrame, fences: Mapping[str, int]) -> None:
+        """Add the changes that a later snapshot calls for, and in the same step its ``fences``.
+
+        A fence is a condition on keys and a time in microseconds. The snapshot holds every change of those keys
+        that was committed before then, so ``apply`` ignores such changes from now on.
+        """
+        known = self._fences()
+        raised = {keys: max(before, known.get(keys, before)) for keys, before in fences.items()}
+        self._write(self._versions(changes), None, {"fences": known | raised})
 
     def current(self) -> DataFrame:
         """The live rows, each with the ``last_lsn`` that decided it, null if never changed."""
-        return self._rows.live()
+        return self.rows.live().drop("committed_at")
+
+    def _fences(self) -> dict[str, int]:
+        return self.table.progress().get("fences", {})
+
+    def _versions(self, changes: DataFrame) -> DataFrame:
+        return changes.selectExpr(*self.source.columns, "lsn AS last_lsn", "committed_at", "op = 'd' AS is_deleted")
 
 
 def distinct_changes(decoded: DataFrame) -> DataFrame:
@@ -66,3 +91,7 @@ def overlay(snapshot: DataFrame, changes: DataFrame, key: str, version: str) ->
     """Per key the change with the highest ``version``, else the snapshot's row. Deletes are kept."""
     unchanged = snapshot.join(changes.select(key).distinct(), key, "left_anti")
     return latest_per_key(changes, [key], version).unionByName(unchanged)
+
+
+def _untouched(snapshot: DataFrame) -> DataFrame:
+    return derive(snapshot, last_lsn="bigint(NULL)", committed_at="timestamp(NULL)", is_deleted="false")

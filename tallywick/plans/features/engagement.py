@@ -15,13 +15,14 @@ IS_ESSENTIAL = "feature_category <=> 'essential'"
 IS_OTHER_FEATURE = "(feature_category != 'essential') IS TRUE"
 VIEWS_MORTGAGES = f"startswith(screen_name, '{MORTGAGE_SCREENS}')"
 VIEWS_INVESTMENTS = f"startswith(screen_name, '{INVESTMENT_SCREENS}')"
+IS_INVESTMENT = "merchant_category = 'investment'"
 
 # What one event adds to the windows below. Scoring puts all of them into one pass.
 FEATURE_COUNTS = {"essential_count": f"bigint({IS_ESSENTIAL})", "other_count": f"bigint({IS_OTHER_FEATURE})"}
 LAST_OPENED = {"last_opened_at": "if(is_push_opened, event_time, NULL)"}
 SIGNALS = {
     "mortgage_signals": f"bigint({VIEWS_MORTGAGES})",
-    "investment_signals": f"bigint({VIEWS_INVESTMENTS} OR merchant_category = 'investment')",
+    "investment_signals": f"bigint({VIEWS_INVESTMENTS} OR {IS_INVESTMENT})",
 }
 IS_NARROWING = "essential_count > 0 AND other_count = 0"
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import EXPORT_DAY, SWEEP_TIME, resolve_masking_key
-from tallywick.functions.dates import date_literal
+from tallywick.functions.dates import UTC_ZONE, date_literal
 from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present
 from tallywick.plans.changes.decode import change_facts
@@ -30,15 +30,20 @@ COUNTERPART_DAY_COLUMNS = (
 
 
 def daily_metrics_backfill(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, masking_key: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    day_tz: str = UTC_ZONE,
+    masking_key: str | None = None,
 ) -> DataFrame:
     """Build the daily rollup from the whole history, replacing the months that it covers.
 
     Returns each day's figures as stored, with an exact count of its counterparts.
     """
-    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
+    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY], day_tz)
     warehouse.backfill(Export.read(spark, data_dir, masking_key))
-    days = read_facts(spark, data_dir).groupBy(*metrics.DAILY_KEY)
+    days = warehouse.dated(read_facts(spark, data_dir)).groupBy(*metrics.DAILY_KEY)
     exact = days.agg(*named(distinct_counterparts="count(DISTINCT counterpart)"))
     return present(
         metrics.with_exact_moments(warehouse.merged(DAILY)).join(exact, list(metrics.DAILY_KEY)),
@@ -48,10 +53,15 @@ def daily_metrics_backfill(
 
 
 def counterpart_daily_backfill(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, masking_key: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    day_tz: str = UTC_ZONE,
+    masking_key: str | None = None,
 ) -> DataFrame:
     """Build the counterpart rollup from the whole history, replacing the months that it covers."""
-    warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY])
+    warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY], day_tz)
     warehouse.backfill(Export.read(spark, data_dir, masking_key))
     rollup = metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY))
     return present(rollup, COUNTERPART_DAY_COLUMNS)
@@ -62,7 +72,7 @@ def compact_counterpart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Here ``data_dir`` is the output folder of the job that feeds the rollup.
     """
-    warehouse = Warehouse(spark, data_dir, [COUNTERPART_DAILY])
+    warehouse = Warehouse(spark, data_dir, [COUNTERPART_DAILY], day_tz=None)
     warehouse.consolidate()
     return present(
         metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY)),
@@ -90,10 +100,11 @@ def distinct_counterparts_sketch(
     *,
     output: str | None = None,
     as_of: date = EXPORT_DAY,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Estimate each customer's distinct counterparts over three windows from the daily sketches."""
-    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
+    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY], day_tz)
     warehouse.load(Export.read(spark, data_dir, masking_key))
 
     def estimate(condition: str) -> str:
@@ -146,6 +157,7 @@ def retention_sweep(
     *,
     output: str | None = None,
     now: datetime = SWEEP_TIME,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Expire ledger rows after 14 days and rollup rows after 15 months.
@@ -154,7 +166,7 @@ def retention_sweep(
     before the sweep, and its rows and amount after it. Raises ``RemovalIncomplete`` if expired rows
     remain in files of an earlier run.
     """
-    warehouse = Warehouse(spark, working_folder(spark, output))
+    warehouse = Warehouse(spark, working_folder(spark, output), day_tz=day_tz)
     warehouse.load(Export.read(spark, data_dir, masking_key), only_missing=True)
     months = ["table_name", "month"]
     before = materialize(_stored_rows(warehouse).groupBy(months).agg(*named(rows_before="count(*)")))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.config import LEDGER_RETENTION_DAYS, ROLLUP_RETENTION_MONTHS, resolve_masking_key
 from tallywick.functions import dates
+from tallywick.functions.expressions import derive
 from tallywick.operators.parallel import Result, concurrently
 from tallywick.operators.upsert import read_merged
-from tallywick.plans.facts import read_facts
+from tallywick.plans.facts import CUSTOMER, read_facts
 from tallywick.plans.rollups import metrics
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.dataset import Dataset
@@ -41,13 +42,13 @@ class Export:
         return cls(read_facts(spark, data_dir, key), version)
 
 
-def _live_ledger_rows(now: datetime) -> tuple[date, str]:
+def _live_ledger_rows(now: datetime, _: str) -> tuple[date, str]:
     cutoff = now - timedelta(days=LEDGER_RETENTION_DAYS)
     return dates.day_of(cutoff), f"transaction_date > {dates.time_literal(cutoff)}"
 
 
-def _live_rollup_rows(now: datetime) -> tuple[date, str]:
-    first = dates.first_retained_day(dates.day_of(now), ROLLUP_RETENTION_MONTHS)
+def _live_rollup_rows(now: datetime, day_tz: str) -> tuple[date, str]:
+    first = dates.first_retained_day(dates.day_of(now, day_tz), ROLLUP_RETENTION_MONTHS)
     return first, f"day >= {dates.date_literal(first)}"
 
 
@@ -55,14 +56,14 @@ def _live_rollup_rows(now: datetime) -> tuple[date, str]:
 class Store:
     """One kind of table that is derived from facts.
 
-    ``live_rows`` gives, for an instant, the first day that has unexpired rows and their predicate.
+    ``live_rows`` gives, for an instant and a time zone, the first day that has unexpired rows and their predicate.
     """
 
     name: str
     layout: Layout
     build: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
-    live_rows: Callable[[datetime], tuple[date, str]]
+    live_rows: Callable[[datetime, str], tuple[date, str]]
 
 
 LEDGER = Store(
@@ -71,6 +72,7 @@ LEDGER = Store(
         "month",
         dates.month_key(dates.utc_day("transaction_date")),
         ["customer_id", "transaction_date"],
+        lookup_by=CUSTOMER,
     ),
     metrics.ledger_rows,
     lambda rows: rows,
@@ -78,14 +80,14 @@ LEDGER = Store(
 )
 DAILY = Store(
     "daily",
-    Layout("month", dates.month_key("day"), metrics.DAILY_KEY),
+    Layout("month", dates.month_key("day"), metrics.DAILY_KEY, lookup_by=CUSTOMER),
     metrics.daily_rollup,
     metrics.merge_daily,
     _live_rollup_rows,
 )
 COUNTERPART_DAILY = Store(
     "counterpart_daily",
-    Layout("month", dates.month_key("day"), metrics.COUNTERPART_KEY),
+    Layout("month", dates.month_key("day"), metrics.COUNTERPART_KEY, lookup_by=CUSTOMER),
     metrics.counterpart_rollup,
     metrics.merge_counterparts,
     _live_rollup_rows,
@@ -99,14 +101,25 @@ class Warehouse:
 
     New facts are appended as partial rows, so a write costs as much as its batch however far back
     the facts are dated. Readers merge the partial rows, and ``consolidate`` does so for good.
+
+    The rollups' days and months are those of ``day_tz``; None accepts the stored zone. Tables that were
+    made in another zone are refused, because their days cannot be regrouped.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stores: Sequence[Store] = ALL_STORES
+        self, spark: SparkSession, folder: str, stores: Sequence[Store] = ALL_STORES, day_tz: str | None = dates.UTC_ZONE
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.tables = {s: Table(spark, f"{folder}/{s.name}", s.layout) for s in stores}
+        zones = {table.progress().get("day_tz", dates.UTC_ZONE) for table in self.tables.values() if table.exists()}
+        self.day_tz = day_tz or min(zones, default=dates.UTC_ZONE)
+        if others := zones - {self.day_tz}:
+            raise ValueError(f"{folder} counts days in {others.pop()}, not in {self.day_tz}; use a new output")
+
+    def dated(self, facts: DataFrame) -> DataFrame:
+        """Facts with their ``day`` in the warehouse's zone."""
+        return derive(facts, day=dates.local_day("event_time", self.day_tz))
 
     def partials(self, store: Store) -> DataFrame:
         """The stored rows, of which several may share a key."""
@@ -116,9 +129,14 @@ class Warehouse:
         """All or some months with one row per key."""
         return read_merged(self.tables[store], store.merge, months)
 
-    def add(self, facts: DataFrame, batch: Batch) -> None:
-        """Append masked facts to every table that does not hold this batch yet."""
-        self._each(lambda store, table: table.append(store.build(facts), batch))
+    def add(self, facts: DataFrame, batch: Batch, now: datetime | None = None) -> None:
+        """Append masked facts to every table that does not hold this batch yet, but for what has expired by ``now``."""
+
+        def add_to(store: Store, table: Table) -> None:
+            is_live = store.live_rows(now, self.day_tz)[1] if now else "true"
+            table.append(store.build(self.dated(facts)).where(is_live), batch, {"day_tz": self.day_tz})
+
+        self._each(add_to)
 
     def load(self, export: Export, *, only_missing: bool = False) -> None:
         """Make sure that every table, or every one that does not exist yet, holds exactly this export.
@@ -130,8 +148,8 @@ class Warehouse:
 
     def backfill(self, export: Export) -> None:
         """Replace the months that the export covers. This also counts as its ``load``."""
-        reload, loaded = Batch(EXPORT.writer, time.time_ns()), {EXPORT.writer: export.version}
-        self._each(lambda store, table: table.replace(store.build(export.facts), None, reload, loaded))
+        reload, facts = Batch(EXPORT.writer, time.time_ns()), self.dated(export.facts)
+        self._each(lambda store, table: table.replace(store.build(facts), None, reload, self._origin(export)))
 
     def compact(self) -> None:
         """Merge the partial rows of recent batches once enough of them have gathered."""
@@ -142,31 +160,37 @@ class Warehouse:
         self._each(lambda store, table: table.overwrite(store.merge(table.read())))
 
     def sweep(self, now: datetime) -> None:
-        """Remove the rows that have expired by ``now``.
+        """``expire``, but raise ``RemovalIncomplete`` if it leaves any folder."""
+        if leftovers := self.expire(now):
+            raise RemovalIncomplete(leftovers)
+
+    def expire(self, now: datetime) -> list[str]:
+        """Remove the rows that have expired by ``now``, and list the folders of earlier runs that still hold some.
 
         Wholly expired months are dropped unread, the month of the cut-off is rewritten if it has an
-        expired row, and later months are not touched. If expired rows then remain in files of an earlier
-        run, this raises ``RemovalIncomplete``.
+        expired row, and later months are not touched.
         """
-        if leftovers := [folder for found in self._each(partial(self._sweep, now=now)) for folder in found]:
-            raise RemovalIncomplete(leftovers)
+        return [folder for found in self._each(partial(self._sweep, now=now)) for folder in found]
+
+    def _origin(self, export: Export) -> dict[str, str | None]:
+        return {EXPORT.writer: export.version, "day_tz": self.day_tz}
 
     def _each(self, action: Callable[[Store, Table], Result]) -> list[Result]:
         return concurrently(self.spark, (partial(action, *entry) for entry in self.tables.items()))
 
     def _load(self, store: Store, table: Table, export: Export) -> None:
-        loaded = {EXPORT.writer: export.version}
+        loaded, facts = self._origin(export), self.dated(export.facts)
         has_changed = table.progress().get(EXPORT.writer) != export.version
         if not table.has(EXPORT):
-            table.append(store.build(export.facts), EXPORT, loaded)
-        elif table.writers() != {EXPORT.writer}:
+            table.append(store.build(facts), EXPORT, loaded)
+        elif table.writers().keys() != {EXPORT.writer}:
             if has_changed:
                 raise ValueError(f"{table.path} was started from another export or masking key; use a new output")
         elif has_changed or export.version is None:
-            table.overwrite(store.build(export.facts), loaded)
+            table.overwrite(store.build(facts), loaded)
 
     def _sweep(self, store: Store, table: Table, now: datetime) -> list[str]:
-        first_day, is_live = store.live_rows(now)
+        first_day, is_live = store.live_rows(now, self.day_tz)
         boundary = dates.month_number(first_day)
         expired = {month for month in table.partitions() if int(month) < boundary}
         mixed = {str(boundary)}

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tallywick.config import DEFAULT_THRESHOLDS, Thresholds
 from tallywick.functions.dates import BEGINNING_OF_TIME, time_literal
-from tallywick.functions.expressions import derive, named, record, union_all
+from tallywick.functions.expressions import derive, named, one_of, record, union_all
 from tallywick.functions.money import to_cents
 from tallywick.operators.skew import KeyFilter, lookup_join
 from tallywick.operators.windows import asof_join, running
@@ -105,9 +105,7 @@ class ChangingEntities:
     ) -> ChangingEntities:
         """Just the entities that these customers have ever held, each with all of its versions."""
         keyed = {table: derive(rows, record_key=table.key) for table, rows in tables.items()}
-        owned = derive(changes, customer_id=f"coalesce({', '.join(f'{t.name}.customer_id' for t in tables)})")
-        holdings = union_all(rows.select(*CUSTOMER, "record_key") for rows in (*keyed.values(), owned))
-        keys = customers.keep(holdings, spread_by="record_key").select("record_key").distinct()
+        keys = customers.keep(holders(tables, changes), spread_by="record_key").select("record_key").distinct()
         held = KeyFilter(materialize(keys, scratch))
         own_rows = {table: held.keep(rows, spread_by="record_key") for table, rows in keyed.items()}
         return cls(own_rows, held.keep(changes, spread_by="lsn"), limits)
@@ -161,18 +159,22 @@ class ChangingEntities:
         return movements.where(" OR ".join(f"{name} != 0" for name in flags))
 
 
-def scored_changes(decoded: DataFrame) -> DataFrame:
-    """Decoded messages, cut down to the columns that scoring reads and timed at their commit.
-
-    Those about other tables remain without a ``record_key``: they still show how far the feed has come.
-    """
+def scored_changes(decoded: DataFrame, tables: Collection[SourceTable]) -> DataFrame:
+    """The valid messages about these tables, cut down to the columns that scoring reads and timed at their commit."""
     rows = {
-        table.name: record(**{name: f"{table.name}.{name}" for name in (table.key, *CUSTOMER, *columns)})
-        for table, columns in SCORED_COLUMNS.items()
-        if table.name in decoded.columns
+        table.name: record(**{name: f"{table.name}.{name}" for name in (table.key, *CUSTOMER, *SCORED_COLUMNS[table])})
+        for table in tables
     }
-    timed = decoded.where("status IN ('ok', 'unlisted_table')")
-    return timed.select("source_table", "record_key", "op", "lsn", *named(event_time="committed_at", **rows))
+    owner = f"coalesce({', '.join(f'{name}.customer_id' for name in rows)})"
+    valid = decoded.where(f"status = 'ok' AND {one_of('source_table', rows)}")
+    own = named(customer_id=owner, event_time="committed_at", **rows)
+    return valid.select("source_table", "record_key", "op", "lsn", *own)
+
+
+def holders(tables: Mapping[SourceTable, DataFrame], changes: DataFrame) -> DataFrame:
+    """Every ``customer_id`` that has ever held each ``record_key``, with repeats."""
+    keyed = [*(derive(rows, record_key=table.key) for table, rows in tables.items()), changes]
+    return union_all(rows.select(*CUSTOMER, "record_key") for rows in keyed).where("customer_id IS NOT NULL")
 
 
 def _own_state(table: SourceTable, updated_at: str) -> dict[str, str]:

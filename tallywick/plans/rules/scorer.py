@@ -1,6 +1,6 @@
 """Assembling the feature row of each event and applying the rules to it.
 
-The same code serves the batch job, each single-rule report and every release of the streams.
+The same code serves the batch job, each single-rule report and every micro-batch of the streams.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from tallywick.functions.masking import token
 from tallywick.operators.skew import busy_keys, lookup_join
 from tallywick.operators.windows import running, trailing_sums
 from tallywick.plans.baselines.counterparts import PROFILE_KEY
-from tallywick.plans.baselines.history import NIGHT_BEFORE
 from tallywick.plans.baselines.snapshot import Baselines
+from tallywick.plans.baselines.windows import MONTHS
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY, as_events
 from tallywick.plans.features import engagement, spending
 from tallywick.plans.rules.entities import Entities
@@ -36,6 +36,12 @@ from tallywick.sources.scratch import materialize
 
 PROFILE_FEATURES = ("payment_count", "amount_avg_cents", "first_seen", "is_recurring", "is_subscription")
 
+# All that the rules and the published snapshot take from an event's baselines.
+BASELINE_FEATURES = (
+    *("as_of", "is_cold_start", "income_cents", "w90_min_cents", "w90_slope_cents", "w180_slope_cents", *MONTHS),
+    *("avg_90d_cents", "counterpart_token", *PROFILE_FEATURES),
+)
+
 
 def lookback(limits: Thresholds) -> timedelta:
     """How far before an event its trailing features reach."""
@@ -49,17 +55,16 @@ class Scorer:
     Baselines must be older than the events that they judge, or an outlier would hide in its own
     normal. ``activity`` may be left out where no rule about the app is asked for. Facts that are not
     masked yet come with a ``masking_key``, and only the counterparts that appear in labels are hashed.
-    ``nightly`` baselines are those of many days, and each event meets that of the night before it.
+    ``baselines`` may also be a frame of the ``BASELINE_FEATURES`` that each event has met already.
     """
 
     facts: DataFrame
     activity: DataFrame | None
     since: datetime
-    baselines: Baselines
+    baselines: Baselines | DataFrame
     entities: Entities
     limits: Thresholds = DEFAULT_THRESHOLDS
     masking_key: str | None = field(default=None, repr=False)
-    nightly: bool = False
 
     @cached_property
     def rules(self) -> dict[str, Rule]:
@@ -106,6 +111,12 @@ class Scorer:
         activity = union_all([self._scored(self.activity), engagement.landmarks(earlier)])
         return self._scored(as_events(activity=engagement.feature_use(activity, self.busy)))
 
+    def with_baselines(self, events: DataFrame) -> DataFrame:
+        """Add all ``BASELINE_FEATURES``. Events that have an ``as_of`` day meet the baselines of that day."""
+        if isinstance(self.baselines, DataFrame):
+            return events.join(self.baselines.select(*EVENT_KEY, *BASELINE_FEATURES), list(EVENT_KEY))
+        return self.with_profile(self.with_category_average(self.with_baseline(events)))
+
     def with_baseline(self, events: DataFrame) -> DataFrame:
         """Add the customer's window figures. A customer without a baseline is in cold start."""
         figures = self.baselines.customers
@@ -153,8 +164,7 @@ class Scorer:
     def _label(self, scratch: str, due: str) -> DataFrame:
         windows = materialize(self._with_windows().where(f"({due}) OR from_app IS NOT NULL"), scratch)
         rows = trailing_sums(windows, CUSTOMER, spending.MONTH_HOURS, spending.WIRE_COUNTS, busy=self.busy)
-        rows = self.with_baseline(self.with_state(rows.where(due)))
-        rows = self.with_profile(self.with_category_average(rows))
+        rows = self.with_baselines(self.with_state(rows.where(due)))
         rows = rows.join(self._card_findings(windows.where(due)), list(EVENT_KEY), "left")
         own = fired_labels(rule for code, rule in self.rules.items() if code not in CARD_CODES)
         on_cards = f"if({HAS_HISTORY} AND card_labels IS NOT NULL, card_labels, array())"
@@ -191,8 +201,8 @@ class Scorer:
     def _look_up(
         self, events: DataFrame, baselines: DataFrame, keys: Sequence[str], figures: Sequence[str], busy: str
     ) -> DataFrame:
-        if self.nightly:
-            events, keys = derive(events, as_of=NIGHT_BEFORE), [*keys, "as_of"]
+        if "as_of" in events.columns and "as_of" in baselines.columns:
+            keys = [*keys, "as_of"]
         lookup = baselines.select(*dict.fromkeys([*keys, *figures]))
         return lookup_join(events, lookup, keys, spread_by="event_id", busy=busy)
 

@@ -65,10 +65,16 @@ def as_messages(records: DataFrame, topics: list[str]) -> DataFrame:
 
 
 def as_records(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """Keyed rows as Kafka records, for one ``topic`` or each for its own. A struct becomes JSON."""
+    """Keyed rows as Kafka records, for one ``topic`` or each for its own. A struct becomes JSON.
+
+    A ``record_id`` travels as a header.
+    """
     is_nested = isinstance(messages.schema["value"].dataType, StructType)
     value = to_message_json("value") if is_nested else "value"
-    return messages.select(*named(topic=text(topic) if topic else "topic", key="key", value=value))
+    fields = {"topic": text(topic) if topic else "topic", "key": "key", "value": value}
+    if "record_id" in messages.columns:
+        fields["headers"] = "array(named_struct('key', 'record_id', 'value', binary(record_id)))"
+    return messages.select(*named(**fields))
 
 
 def publish(messages: DataFrame, topic: str | None = None) -> None:

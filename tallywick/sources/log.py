@@ -1,4 +1,8 @@
-"""Tables of published records, which can also be passed on to a message broker."""
+"""Tables of published records, and passing on what they have committed.
+
+A log is an *outbox*: a job only ever writes to it, and a ``Relay`` sends the committed records to a broker
+afterwards. So a record that a failed job wrote and never committed reaches nobody.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +11,45 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.operators.caching import cached
+from tallywick.functions.expressions import derive
+from tallywick.functions.formats import to_message_json
+from tallywick.sources.folder import Folder
 from tallywick.sources.table import Batch, Layout, Table
 
-# Receives rows with a ``key`` and a ``value``, as ``kafka.publish`` does.
+# Receives rows with a ``key``, a ``value`` and a ``record_id``, as ``kafka.publish`` does.
 Sink = Callable[[DataFrame], None]
 
 
+def with_record_id(committed: DataFrame) -> DataFrame:
+    """Stored rows with a digest of all their columns, by which a receiver can drop repeats."""
+    return derive(committed, record_id=f"sha2({to_message_json('struct(*)')}, 256)")
+
+
 class Log(Table):
-    """A table that hands new rows to a ``sink`` and keeps its number of folders small.
+    """A table whose rows carry the ``sequence`` number of the commit that added them.
 
-    Rows are sent before they are committed, so after a failure they are sent again: at least once.
+    With a ``sink`` it relays after every commit, and at once whatever an earlier run left unsent.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, sink: Sink | None = None) -> None:
         super().__init__(spark, path, layout)
-        self._sink = sink
+        self._send = Relay(self, f"{path}/_sent", sink).drain if sink else lambda: None
+        self._send()
 
     def commits(self) -> DataFrame:
         """A stream that has a micro-batch whenever the log has been committed to."""
         return self.spark.readStream.option("ignoreMissingFiles", True).text(f"{self.path}/_commits/*.json")
 
+    def sequence(self) -> int:
+        """The number of the last commit that published; 0 before any."""
+        return self.progress().get("sequence", 0)
+
+    def since(self, sequence: int) -> DataFrame:
+        """The rows that were published after that number. Earlier folders stay unopened."""
+        return self.read(after_version=sequence).where(f"sequence > {sequence}")
+
     def append(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
-        """Send and add rows, unless ``batch`` has been committed before."""
+        """Publish rows, unless ``batch`` has been committed before, and keep the number of folders small."""
         super().append(rows, batch, progress)
         self.compact()
 
@@ -40,10 +60,43 @@ class Log(Table):
         batch: Batch | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """``Table.replace``, after sending the rows."""
-        if not self._sink:
-            super().replace(rows, partitions, batch, progress)
-        elif not (batch and self.has(batch)):
-            with cached(rows):
-                self._sink(rows)
-                super().replace(rows, partitions, batch, progress)
+        """``Table.replace``. Rows that have a ``sequence`` already are only rewritten, and not sent again."""
+        if "sequence" not in rows.columns:
+            number = self.version() + 1
+            rows, progress = derive(rows, sequence=f"{number}L"), {**(progress or {}), "sequence": number}
+        super().replace(rows, partitions, batch, progress)
+        self._send()
+
+
+class Relay:
+    """Hands a log's committed records to a sink, and notes in a ``checkpoint`` folder how far it has come.
+
+    The note is made after sending, so a stop repeats records, under the same ids, and skips none. A log may
+    have any number of relays, each with its own checkpoint.
+    """
+
+    def __init__(self, log: Log, checkpoint: str, sink: Sink) -> None:
+        self._log = log
+        self._notes = Folder(log.spark, checkpoint)
+        self._sink = sink
+        self._own_note: str | None = None
+
+    def position(self) -> int:
+        """The ``sequence`` through which everything has been sent."""
+        return max(map(int, self._notes.names()), default=0)
+
+    def drain(self) -> None:
+        """Send what has been committed since, one commit at a time and in their order."""
+        sent, committed = self.position(), self._log.sequence()
+        if committed <= sent:
+            return
+        unsent = self._log.since(sent).where(f"sequence <= {committed}")
+        for number in sorted({committed, *(row[0] for row in unsent.select("sequence").distinct().collect())}):
+            self._sink(with_record_id(unsent.where(f"sequence = {number}")))
+            self._note(f"{number:010d}")
+
+    def _note(self, name: str) -> None:
+        self._notes.create_text(name, "")
+        if self._own_note:
+            self._notes.remove(self._own_note)
+        self._own_note = name

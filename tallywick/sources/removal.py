@@ -23,7 +23,7 @@ class RemovalIncomplete(RuntimeError):
 
 
 def purge_and_list(table: Table, unwanted: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Purge a Parquet table, and list the obsolete folders in which ``unwanted`` still finds rows.
+    """Purge a table, and list the obsolete folders in which ``unwanted`` still finds rows.
 
     The files of a write that broke off cannot be searched, so its folder is listed too.
     """
@@ -32,6 +32,6 @@ def purge_and_list(table: Table, unwanted: Callable[[DataFrame], DataFrame]) ->
         return []
     torn = [path for path in paths if Folder(table.spark, path).size("_temporary")]
     reader = table.spark.read.schema(table.read().drop(table.layout.column).schema)
-    rows = reader.parquet(*paths, recursiveFileLookup=True)
+    rows = reader.load(paths, table.layout.file_format, recursiveFileLookup=True, **table.layout.options)
     placed = rows.selectExpr("*", "regexp_replace(_metadata.file_path, '/[^/]+$', '') AS folder")
     return [*torn, *(unquote(row.folder) for row in unwanted(placed).select("folder").distinct().collect())]

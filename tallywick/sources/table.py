@@ -5,7 +5,7 @@ midway loses data. Here every write goes to a new folder, and one small commit f
 folders that make up the table::
 
     ledger/_commits/0000000007.json
-    ledger/write=0-3f9c/month=202506/part-00000.parquet
+    ledger/write=0-3f9c-7/month=202506/part-00000.parquet
 
 A table has one writer at a time.
 """
@@ -34,6 +34,17 @@ _KEPT_COMMITS = 8
 COMPACT_AFTER_WRITES = 32
 BUCKETS_SETTING = "spark.tallywick.table.buckets"
 
+# With small pages and row groups and a Bloom filter, a scan for listed keys reads little more than their rows.
+# The filter must be sharp enough to rule out thousands of keys at once.
+_LOOKUP_OPTIONS = {
+    "parquet.page.row.count.limit": 512,
+    "parquet.block.size": 32 << 20,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number": 12,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+}
+_BLOOM_FILTER = {"enabled": True, "fpp": "0.00001"}
+
 # The name of each write, with its partitions.
 _Writes = dict[str, list[str]]
 
@@ -48,12 +59,24 @@ class Batch:
 
 @dataclass(frozen=True)
 class Layout:
-    """The partition column and its expression. Parquet files are sorted; JSON logs are written as is."""
+    """The partition column and its expression. Parquet files are sorted; JSON logs are written as is.
+
+    ``lookup_by`` names the columns by which a few rows are fetched from a large table.
+    """
 
     column: str
     expression: str
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    lookup_by: Sequence[str] = ()
+
+    @property
+    def options(self) -> dict[str, Any]:
+        """The options for Spark's reader and writer."""
+        if self.file_format == "json":
+            return JSON_OPTIONS
+        filters = {f"parquet.bloom.filter.{n}#{key}": v for key in self.lookup_by for n, v in _BLOOM_FILTER.items()}
+        return _LOOKUP_OPTIONS | filters if filters else {}
 
 
 @dataclass(frozen=True)
@@ -74,20 +97,23 @@ class Table:
         self.path = path
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._options = JSON_OPTIONS if layout.file_format == "json" else {}
         self._created: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
-        return self._latest().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._latest().version
 
     def has(self, batch: Batch) -> bool:
         """Whether this batch, or a later one of its writer, has been committed."""
         return self._latest().batches.get(batch.writer, -1) >= batch.number
 
-    def writers(self) -> set[str]:
-        """The writers that have committed a batch."""
-        return set(self._latest().batches)
+    def writers(self) -> dict[str, int]:
+        """The writers that have committed a batch, each with the number of its last."""
+        return self._latest().batches
 
     def progress(self) -> dict[str, Any]:
         """The values that writers have committed together with their rows."""
@@ -110,14 +136,13 @@ class Table:
         values = self.with_partition(rows).selectExpr(f"string({self.layout.column})").distinct()
         return {row[0] for row in values.collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows of all or some partitions. The frame stays valid until the next purge."""
+    def read(self, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
+        """The committed rows of all or some partitions and writes. The frame stays valid until the next purge."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if partitions is None:
-            return self._read(commit, commit.writes)
-        return self._read(commit, _parts_where(commit.writes, lambda part: part in partitions))
+        writes = {w: parts for w, parts in commit.writes.items() if not after_version or _version(w) > after_version}
+        return self._read(commit, _parts_where(writes, lambda part: partitions is None or part in partitions))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None
@@ -201,20 +226,20 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         if not (folders := self._folders(writes)):
             return no_rows(self.spark, schema)
-        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self._options)
+        reader = self.spark.read.options(basePath=self.path, mode="FAILFAST", **self.layout.options)
         return reader.load(folders, self.layout.file_format, schema).selectExpr(*schema.names)
 
     def _folders(self, writes: _Writes) -> list[str]:
         return [f"{self.path}/{self._name(write, part)}" for write in writes for part in writes[write]]
 
     def _write(self, rows: DataFrame, tier: int) -> _Writes:
-        write = f"{tier}-{uuid.uuid4().hex}"
+        write = f"{tier}-{uuid.uuid4().hex}-{self.version() + 1}"
         column, folder = self.layout.column, f"write={write}"
         if self.layout.file_format == "parquet":
             # Rebalancing packs small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.sort_by)
         self._created.add(folder)
-        writer = rows.write.partitionBy(column).options(**self._options)
+        writer = rows.write.partitionBy(column).options(**self.layout.options)
         writer.save(f"{self.path}/{folder}", self.layout.file_format)
         parts = [name.partition("=")[2] for name in self._folder.names(folder)]
         self._created.update(self._name(write, part) for part in parts)
@@ -237,10 +262,11 @@ class Table:
         return _Commit(**json.loads(self._folder.read_text(f"_commits/{commits[-1]}")))
 
 
-def keyed_table(spark: SparkSession, path: str, key: str) -> Table:
+def keyed_table(spark: SparkSession, path: str, key: str, also_by: Sequence[str] = ()) -> Table:
     """A table in hash buckets of a key: as many as ``BUCKETS_SETTING`` says when it is made, else one per core."""
     buckets = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
-    return Table(spark, path, Layout("bucket", f"int(pmod(xxhash64({key}), {buckets}))", [key]))
+    bucket = f"int(pmod(xxhash64({key}), {buckets}))"
+    return Table(spark, path, Layout("bucket", bucket, [key], lookup_by=[key, *also_by]))
 
 
 def _parts_where(writes: _Writes, is_wanted: Callable[[str], bool]) -> _Writes:
@@ -252,5 +278,9 @@ def _tier(write: str) -> int:
     return int(write.partition("-")[0])
 
 
+def _version(write: str) -> int:
+    return int(write.rpartition("-")[2])
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"

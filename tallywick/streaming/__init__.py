@@ -1,6 +1,5 @@
 """Structured Streaming jobs.
 
-Each keeps its checkpoint and its state under its output folder, so running it again with the same
-output resumes where it stopped. Customer state lives in tables and is advanced with aggregations
-and joins, which lets many tasks work on a very busy customer at once.
+Each keeps its checkpoint and its tables under its output folder, so running it again with the same
+output resumes where it stopped. None has a watermark: late input corrects what was published before.
 """

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.dates import month_key, utc_day
-from tallywick.operators.caching import cached
 from tallywick.operators.skew import not_yet_in
-from tallywick.plans.changes.decode import decode_changes
-from tallywick.schemas import TRANSACTIONS
+from tallywick.plans.changes.decode import changes_of, decode_messages
+from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
+from tallywick.sources.scratch import temporary_folder
 from tallywick.sources.table import Batch, Layout, Table
+from tallywick.streaming.counts import MessageCounts
 
 _KEY = ["transaction_id", "lsn"]
 _COLUMNS = [*_KEY, "op", "committed_at", "customer_id", "amount", "transaction_date"]
@@ -26,12 +27,15 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         layout = Layout("month", month_key(utc_day("committed_at")), ["committed_at"])
         self.table = Table(spark, f"{folder}/transaction_changes", layout)
+        self._counts = MessageCounts(spark, folder, TXN_MESSAGES.name)
 
     def process(self, messages: DataFrame, batch: Batch) -> None:
         """Append the changes of one micro-batch that the table does not hold yet."""
         if self.table.has(batch):
             return
-        with cached(decode_changes(messages, TRANSACTIONS).select(_COLUMNS).distinct()) as changes:
+        with temporary_folder(self.table.spark) as scratch:
+            decoded = self._counts.store(decode_messages(messages, [TRANSACTIONS]), batch, scratch)
+            changes = changes_of(decoded, TRANSACTIONS).select(_COLUMNS).distinct()
             if self.table.exists():
                 changes = not_yet_in(changes, self._committed_around(changes), _KEY)
             self.table.append(changes, batch)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions import dates
 from tallywick.functions.expressions import derive, named, record, union_all
@@ -12,97 +12,78 @@ from tallywick.operators.interval_join import bursts
 from tallywick.operators.skew import KeyFilter
 from tallywick.plans.facts import CUSTOMER, EVENT_KEY
 from tallywick.plans.features.context import match_outcomes
+from tallywick.sources.log import Sink
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Batch, Layout, Table
-from tallywick.streaming.clock import FeedClock
+from tallywick.sources.table import Batch, Table
+from tallywick.streaming.revisions import BY_EVENT_MONTH, NEW, WITHDRAWN, RevisedRows
 
 EVENT_COLUMNS = [*EVENT_KEY, *CUSTOMER, "event_time"]
 
-_MONTH = dates.month_key(dates.utc_day("event_time"))
-_WAITING_PARTITION = "0"
-_NEW, _WAITING, _EMITTED = range(3)
+_UNSEEN, _SINGLE, _PAIRED = range(3)
 
 
 class Correlation:
-    """Emits pairs as soon as both sides are there, and unmatched rows ``lateness`` behind the feeds.
+    """Publishes each event's outcome at once, and withdraws an unmatched one when its partner arrives.
 
     Each micro-batch goes through the batch interval join, together with the earlier events of its own
-    customers and times. Those are looked up in the outcomes themselves, so the only state is the
-    unmatched rows of the last ``lateness``, and no row is ever too late to find its partners. They wait
-    in a partition of the same table, which makes a step one commit.
+    customers and times. Those are looked up in the outcomes themselves, so there is no other state, a step
+    is one commit, and no row is ever too late to find its partners.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta, lateness: timedelta) -> None:
-        layout = Layout("month", f"if(is_waiting, {_WAITING_PARTITION}, {_MONTH})", ["event_time"])
-        self.table = Table(spark, f"{folder}/outcomes", layout)
+    def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta, sink: Sink | None = None) -> None:
+        self._results = RevisedRows(spark, f"{folder}/outcome_updates", ["transaction_id", "event_id"], sink)
+        self._final = Table(spark, f"{folder}/outcomes", BY_EVENT_MONTH)
         self._tolerance = tolerance
-        self._patience = lateness + tolerance
 
     def process(self, events: DataFrame, batch: Batch) -> None:
         """Join one micro-batch of ``EVENT_COLUMNS``."""
-        if self.table.has(batch):
-            return
-        with temporary_folder(self.table.spark) as scratch:
-            ends = named(first="unix_micros(min(event_time))", last="unix_micros(max(event_time))")
-            spans = events.groupBy("event_kind", *named(month=_MONTH)).agg(*ends).collect()
-            clock = FeedClock.of(self.table.progress()).after((span.event_kind, span.last) for span in spans)
-            known = [derive(events, standing=str(_NEW))]
-            if self.table.exists():
-                customers = KeyFilter(materialize(events.select(*CUSTOMER).distinct(), scratch))
-                nearby = customers.keep(self._emitted_near(spans), spread_by="event_time")
-                known.append(_events_in(nearby.union(self.table.read([_WAITING_PARTITION]))))
-            pool = union_all(known).groupBy(*EVENT_COLUMNS).agg(*named(standing="max(standing)"))
-            busy = bursts(_side(union_all(known), "txn"), self._tolerance)
-            outcomes = self._match(pool, busy, clock.watermark(self._patience))
-            self.table.replace(outcomes, [_WAITING_PARTITION], batch, clock.progress)
-        self.table.compact()
-
-    def release(self, before: datetime) -> None:
-        """Emit the waiting rows that lie before this time."""
-        if _WAITING_PARTITION in self.table.partitions():
-            waiting, stays = self.table.read([_WAITING_PARTITION]), f"event_time >= {dates.time_literal(before)}"
-            if not waiting.where(f"NOT {stays}").isEmpty():
-                self.table.replace(derive(waiting, is_waiting=stays), [_WAITING_PARTITION])
-                self.table.purge()
-
-    def release_if_quiet(self) -> None:
-        """Emit all waiting rows once the feeds have been silent for long enough."""
-        if before := FeedClock.of(self.table.progress()).end_of_silent_feeds(self._patience):
-            self.release(before)
-
-    def outcomes(self) -> DataFrame:
-        """The outcomes so far. A pair that came too late withdraws its partner's unmatched row."""
-        rows = self.table.read(self.table.partitions().keys() - {_WAITING_PARTITION})
-        withdrawn = _events_in(rows.where("is_catch_up")).selectExpr("event_kind || event_id AS single").distinct()
-        single = "if(event_id IS NULL, 'txn' || transaction_id, 'app' || event_id)"
-        singles = KeyFilter(withdrawn).drop(derive(rows.where("gap_us IS NULL"), single=single), "single")
-        standing = union_all([singles, rows.where("gap_us IS NOT NULL")])
-        return standing.select("transaction_id", "event_id", "customer_id", "match_kind", "gap_us")
-
-    def _emitted_near(self, spans: list[Row]) -> DataFrame:
+        updates, unseen = self._results.updates, derive(events, standing=str(_UNSEEN))
+        if not updates.exists():
+            self._results.publish(_outcomes(self._match(unseen)), batch)
+        elif not updates.has(batch):
+            with temporary_folder(updates.spark) as scratch:
+                known = materialize(_events_in(self._published_near(events, scratch)), scratch)
+                matches = materialize(self._match(unseen.unionByName(known)), scratch)
+                self._results.publish(_outcomes(matches).unionByName(_withdrawals(matches)), batch)
+
+    def outcomes(self, final: bool) -> DataFrame:
+        """The outcomes so far. If they are ``final``, each is first appended to the table of outcomes."""
+        rows = self._results.read(self._final if final else None)
+        return rows.select("transaction_id", "event_id", "customer_id", "match_kind", "gap_us")
+
+    def _published_near(self, events: DataFrame, scratch: str) -> DataFrame:
         """A pair is filed under its transaction's time, so the search reaches twice the tolerance."""
-        reach, near, months = 2 * self._tolerance, ["false"], set()
-        for span in spans:
+        ends = named(first="unix_micros(min(event_time))", last="unix_micros(max(event_time))")
+        reach, times, months = 2 * self._tolerance, ["false"], ["false"]
+        for span in events.groupBy(*named(month=BY_EVENT_MONTH.expression)).agg(*ends).collect():
             first, last = dates.from_micros(span.first) - reach, dates.from_micros(span.last) + reach
-            near.append(f"event_time BETWEEN {dates.time_literal(first)} AND {dates.time_literal(last)}")
-            months.update(map(str, range(dates.month_number(first), dates.month_number(last) + 1)))
-        return self.table.read(months).where(" OR ".join(near))
-
-    def _match(self, pool: DataFrame, busy: str, watermark: datetime) -> DataFrame:
-        """The pairs with a new side, and the rows without a partner that have not been emitted."""
+            times.append(f"event_time BETWEEN {dates.time_literal(first)} AND {dates.time_literal(last)}")
+            months.append(f"month BETWEEN {dates.month_number(first)} AND {dates.month_number(last)}")
+        customers = KeyFilter(materialize(events.select(*CUSTOMER).distinct(), scratch))
+        is_near = f"({' OR '.join(months)}) AND ({' OR '.join(times)})"
+        return self._results.current(lambda rows: customers.keep(rows.where(is_near), spread_by="event_time"))
+
+    def _match(self, events: DataFrame) -> DataFrame:
+        """The outcomes that have an unseen side, with the transaction as ``t`` and the app event as ``a``."""
+        pool = events.groupBy(*EVENT_COLUMNS).agg(*named(standing="max(standing)"))
+        busy = bursts(_side(events, "txn"), self._tolerance)
         matches = match_outcomes(_side(pool, "txn"), _side(pool, "app"), self._tolerance, busy)
         matches = matches.withColumnsRenamed({"transaction_id": "t", "event_id": "a"})
-        unseen = matches.where(f"least(t.standing, a.standing) <= if(gap_us IS NULL, {_WAITING}, {_NEW})")
-        return unseen.select(
-            *("customer_id", "match_kind", "gap_us"),
-            *named(
-                transaction_id="t.event_id",
-                event_id="a.event_id",
-                event_time="coalesce(t.event_time, a.event_time)",
-                is_waiting=f"gap_us IS NULL AND event_time >= {dates.time_literal(watermark)}",
-                is_catch_up=f"greatest(t.standing, a.standing) = {_EMITTED}",
-            ),
-        )
+        return matches.where(f"least(t.standing, a.standing) = {_UNSEEN}")
+
+
+def _outcomes(matches: DataFrame, change: str = NEW) -> DataFrame:
+    ids = named(transaction_id="t.event_id", event_id="a.event_id", event_time="coalesce(t.event_time, a.event_time)")
+    return matches.select(*ids, "customer_id", "match_kind", "gap_us", *named(change=change))
+
+
+def _withdrawals(matches: DataFrame) -> DataFrame:
+    singles = derive(
+        matches.where(f"greatest(t.standing, a.standing) = {_SINGLE}"),
+        **{side: f"if({side}.standing = {_SINGLE}, {side}, NULL)" for side in "ta"},
+        gap_us="bigint(NULL)",
+    )
+    return _outcomes(derive(singles, match_kind="if(t IS NULL, 'appOnly', 'txnOnly')"), WITHDRAWN).distinct()
 
 
 def _side(events: DataFrame, kind: str) -> DataFrame:
@@ -114,6 +95,6 @@ def _events_in(outcomes: DataFrame) -> DataFrame:
     app_time = "timestamp_micros(unix_micros(event_time) + coalesce(gap_us, 0))"
     transaction = record(event_kind="'txn'", event_id="transaction_id", event_time="event_time")
     app_event = record(event_kind="'app'", event_id="event_id", event_time=app_time)
-    standing = f"if(is_waiting, {_WAITING}, {_EMITTED}) AS standing"
+    standing = f"if(gap_us IS NULL, {_SINGLE}, {_PAIRED}) AS standing"
     events = outcomes.selectExpr(*CUSTOMER, standing, f"inline(array({transaction}, {app_event}))")
     return events.where("event_id IS NOT NULL")

@@ -1,0 +1,335 @@
+"""Every live event with its features, kept in Spark's keyed state.
+
+Two stateful streams follow each other, because state is keyed in two ways::
+
+    transactions, accounts, cards, changes ─▶ by account or card ─▶ files ─▶ by customer ─▶ update log
+                                                   app events, CRM profiles ─┘
+
+A busy customer or account is cut into *slices* of time, each a key of its own. A slice reports what has happened
+since its start, and its closing figures. The closings of all earlier slices are then added by a join.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+from dataclasses import asdict, dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallywick.functions import dates
+from tallywick.functions.expressions import derive, named, record, union_all
+from tallywick.functions.money import present, to_cents
+from tallywick.operators.parallel import concurrently
+from tallywick.operators.ranking import latest_per_key
+from tallywick.operators.skew import NO_BUSY_KEYS, busy_keys
+from tallywick.plans.changes.decode import decode_messages
+from tallywick.plans.facts import CUSTOMER, EVENT_KEY, app_activity, as_events, transaction_facts
+from tallywick.plans.features import engagement
+from tallywick.plans.features.spending import OUTBOUND_WIRE
+from tallywick.plans.rules.entities import IS_LIVE_CREDIT_CARD
+from tallywick.schemas import (
+    ACCOUNTS,
+    APP_EVENTS,
+    CARDS,
+    CRM_PROFILES,
+    ENTITY_CHANGES,
+    ENTITY_TABLES,
+    TRANSACTIONS,
+    SourceTable,
+)
+from tallywick.sources.dataset import Dataset, file_stream
+from tallywick.sources.folder import Folder
+from tallywick.sources.log import Sink
+from tallywick.sources.scratch import materialize, temporary_folder
+from tallywick.sources.shipping import ship_package
+from tallywick.sources.table import Batch, Layout, Table
+from tallywick.streaming import timelines
+from tallywick.streaming.counts import MessageCounts, listening
+from tallywick.streaming.history import Scope
+from tallywick.streaming.revisions import BY_EVENT_MONTH, CORRECTED, NEW, WITHDRAWN, RevisedRows
+from tallywick.streaming.runner import run_streams, session_with
+from tallywick.streaming.timelines import APP_REACH, CLEARED, MONTH, PASSING, UNSET, WEEK, WHOLE, Kind, Trait
+
+_COLUMNS = """event_kind string, event_id string, customer_id string, event_time timestamp, balance decimal(20,2),
+    spend_7d decimal(20,2), count_30d bigint, amount_30d decimal(20,2), last_app_at timestamp, wires_30d bigint,
+    app_wires_30d bigint, streak int, narrowing boolean, session_drop double, mortgage_signals bigint,
+    investment_signals bigint, card_used decimal(20,2)"""
+
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A slice holds about this many events of its own, unless that would give fewer slices than this or shorter ones.
+_EVENTS_PER_SLICE, _MIN_SLICES, _MIN_SLICE_MICROS = 5000, 16, APP_REACH
+
+_ALWAYS = dates.to_micros(dates.BEGINNING_OF_TIME)
+_IS_CLOSING = f"kind >= {Kind.ACCOUNT_CLOSING}"
+_PART_KEY = ["kind", "id", "customer_id", "account_id", "at"]
+_PART_MONTH = f"if({_IS_CLOSING}, 0, {dates.month_key(dates.utc_day('timestamp_micros(at)'))})"
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Predicates for the busy ``customers`` and ``accounts``, and the ``width`` of their slices in microseconds."""
+
+    customers: str
+    accounts: str
+    width: int
+
+    @classmethod
+    def of(cls, data: Dataset, folder: Folder) -> Slicing:
+        """Chosen from the input at hand when a stream first starts, and then kept, as its state's keys must be."""
+        if "slicing.json" not in folder.names():
+            facts = transaction_facts(data.read(TRANSACTIONS))
+            events = as_events(facts, app_activity(data.read(APP_EVENTS)))
+            searches = [partial(busy_keys, events, CUSTOMER), partial(busy_keys, facts, ["account_id"])]
+            customers, accounts = concurrently(data.spark, searches)
+            quartiles = "coalesce(percentile_approx(unix_micros(event_time), array(0.25, 0.75)), array(0L, 0L))"
+            count, (low, high) = events.where(f"{customers} OR {accounts}").selectExpr("count(*)", quartiles).first()
+            width = max(2 * (high - low) // max(count // _EVENTS_PER_SLICE, _MIN_SLICES), _MIN_SLICE_MICROS)
+            folder.create_text("slicing.json", json.dumps(asdict(cls(customers, accounts, width))))
+        return cls(**json.loads(folder.read_text("slicing.json")))
+
+    def number(self, at: str = "at") -> str:
+        """The slice that a time falls into."""
+        return dates.floor_div(at, self.width)
+
+    def keyed(self, marks: DataFrame, owner: str, is_busy: str, delays: str = "array(0)") -> GroupedData:
+        """Marks with their key. One of a busy owner goes to each slice that holds its time plus a delay."""
+        slices = f"array_distinct(transform({delays}, delay -> {self.number('at + delay')}))"
+        placed = derive(marks, slice=f"explode(if({is_busy}, {slices}, array(NULL)))")
+        start, end = (f"coalesce((slice + {side}) * {self.width}, {WHOLE[side]})" for side in (0, 1))
+        return derive(placed, owner=owner, start=start, end=end).drop("slice").groupBy("owner", "start", "end")
+
+
+class FeatureStream:
+    """Emits each event's features as it arrives, and a correction whenever later input changes them.
+
+    State is never evicted, so no row is too late. A stream that keeps running gathers corrections for
+    ``correction_delay``; one that ends by itself emits them at once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, sink: Sink | None = None) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._state = Folder(spark, f"{folder}/state")
+        self._parts = Table(spark, f"{folder}/state/slices", Layout("month", _PART_MONTH, ["at"]))
+        self.results = RevisedRows(spark, f"{folder}/feature_updates", EVENT_KEY, sink)
+
+    def run(self, data_dir: str, every: timedelta | None, correction_delay: timedelta) -> None:
+        """Consume the folder's transactions, app events and entity changes."""
+        partitions = "spark.sql.shuffle.partitions"
+        settings = {
+            partitions: self._spark.conf.get(partitions, None) or str(self._spark.sparkContext.defaultParallelism),
+            # Timers make Spark run batches without input, which would never let a stream end by itself.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(bool(every)),
+        }
+        data = Dataset(session_with(self._spark, _STATE_STORE | settings), data_dir)
+        ship_package(self._spark.sparkContext)
+        slicing, counts = Slicing.of(data, self._state), MessageCounts(data.spark, self._folder, ENTITY_CHANGES.name)
+        delay_ms = correction_delay // timedelta(milliseconds=1) if every else 0
+        self._wake_timers(delay_ms)
+        with listening("products", [counts]) as name:
+            streams = {
+                "products": lambda: self._by_product(data, slicing, counts).queryName(name),
+                "customers": lambda: self._by_customer(data, slicing, delay_ms),
+            }
+            run_streams(streams, self._folder, every)
+
+    def read(self, final: bool) -> DataFrame:
+        """Every event's features so far. If they are ``final``, each is first appended to the table of features."""
+        return self.results.read(Table(self._spark, f"{self._folder}/event_features", BY_EVENT_MONTH) if final else None)
+
+    def _wake_timers(self, delay_ms: int) -> None:
+        """Let the timers of the last run expire, and note this run's delay in a new file.
+
+        Timers fire only in a batch, and after a restart Spark runs none until some source has a new file.
+        """
+        if starts := self._state.names("starts"):
+            time.sleep(max(int(self._state.read_text(f"starts/{starts[-1]}")) - delay_ms, 0) / 1000)
+        self._state.create_text(f"starts/{len(starts):010d}", str(delay_ms))
+
+    def _by_product(self, data: Dataset, slicing: Slicing, counts: MessageCounts) -> DataStreamWriter:
+        changes = counts.observed(decode_messages(data.stream(ENTITY_CHANGES), ENTITY_TABLES)).where("status = 'ok'")
+        marks = [
+            _transaction_marks(transaction_facts(data.stream(TRANSACTIONS))),
+            _entity_marks(union_all([changes, *(_as_changes(data, table) for table in (ACCOUNTS, CARDS, CRM_PROFILES))])),
+        ]
+        is_on_account = f"kind IN ({Kind.BALANCE}, {Kind.TRANSACTION})"
+        anywhere = f"'{PASSING}' || pmod(xxhash64(customer_id, id), {self._spark.sparkContext.defaultParallelism})"
+        owner = f"if({is_on_account}, 'account/' || account_id, coalesce(card, {anywhere}))"
+        keyed = slicing.keyed(union_all(marks), owner, f"{is_on_account} AND {slicing.accounts}")
+        followed = keyed.applyInPandasWithState(
+            timelines.follow_product, timelines.MARK_SCHEMA, timelines.PRODUCT_STATE, "append", "NoTimeout"
+        )
+        return followed.writeStream.format("parquet").option("path", f"{self._state.path}/marks")
+
+    def _by_customer(self, data: Dataset, slicing: Slicing, delay_ms: int) -> DataStreamWriter:
+        marks = [
+            file_stream(data.spark, timelines.MARK_SCHEMA).parquet(f"{self._state.path}/marks"),
+            _app_marks(app_activity(data.stream(APP_EVENTS))),
+            data.spark.readStream.text(f"{self._state.path}/starts").where("false").select(),
+        ]
+        of_account = f"kind = {Kind.ACCOUNT_CLOSING}"
+        delays = f"""CASE kind WHEN {Kind.TRANSACTION} THEN array(0, {WEEK}, {MONTH})
+            WHEN {Kind.APP_EVENT} THEN array(0, {APP_REACH}, {MONTH}, {MONTH + APP_REACH}) ELSE array(0) END"""
+        owner = f"if({of_account}, 'account/' || account_id, 'customer/' || customer_id)"
+        keyed = slicing.keyed(union_all(marks), owner, f"{of_account} OR {slicing.customers}", delays)
+        followed = keyed.applyInPandasWithState(
+            lambda key, frames, state: timelines.follow_customer(delay_ms, key, frames, state),
+            timelines.FEATURE_SCHEMA,
+            timelines.CUSTOMER_STATE,
+            "append",
+            "ProcessingTimeTimeout",
+        )
+        return followed.writeStream.foreachBatch(partial(self._publish, slicing, delay_ms))
+
+    def _publish(self, slicing: Slicing, delay_ms: int, emitted: DataFrame, number: int) -> None:
+        """A repeated batch may emit more than it first did, if the delay has changed, so it is held against the log."""
+        updates, batch = self.results.updates, Batch("customers", number)
+        is_sliced = f"{_IS_CLOSING} OR {slicing.customers} OR kind = {Kind.TRANSACTION} AND {slicing.accounts}"
+        with temporary_folder(self._spark) as scratch:
+            parts = materialize(derive(emitted, **{name: f"nullif({name}, {UNSET})" for name in timelines.FEATURES}), scratch)
+            if updates.exists() and parts.isEmpty():
+                return
+            whole = _finish(derive(parts.where(f"NOT ({is_sliced})"), change=f"if(is_new, {NEW}, {CORRECTED})"))
+            entries = [self._against_log(whole.drop("change"), scratch) if updates.has(batch) else whole]
+            if {slicing.customers, slicing.accounts} != {NO_BUSY_KEYS}:
+                entries.append(self._against_log(_finish(self._join_slices(parts.where(is_sliced), slicing)), scratch))
+            self.results.publish(union_all(entries), None if updates.has(batch) else batch)
+
+    def _against_log(self, fresh: DataFrame, scratch: str) -> DataFrame:
+        if not self.results.updates.exists():
+            return derive(fresh, change=NEW)
+        fresh = materialize(fresh, scratch)
+        return self.results.differences(fresh, Scope(fresh, scratch).within).where(f"change != {WITHDRAWN}")
+
+    def _join_slices(self, parts: DataFrame, slicing: Slicing) -> DataFrame:
+        """Store what the slices have reported, and complete all their events from the first of those reports on."""
+        newest = partial(latest_per_key, keys=_PART_KEY, version="rank")
+        self._parts.compact(newest)
+        self._parts.append(derive(parts, rank=f"{self._parts.version()}L"))
+        first = parts.selectExpr(f"coalesce(min(at), {dates.to_micros(dates.END_OF_TIME)})").first()[0]
+        stored = self._parts.read()
+        later = stored.where(f"month >= {dates.month_number(dates.from_micros(first))} AND at >= {first}")
+        events, closings = (derive(newest(rows), slice=slicing.number()) for rows in (later, stored.where("month = 0")))
+        return _with_earlier_slices(events, closings)
+
+
+def _mark(**fields: object) -> str:
+    given = {"rank": UNSET, "category": UNSET} | fields
+    texts = {name: f"string({given.get(name, "''")})" for name in timelines.TEXT_FIELDS}
+    return record(**texts, **{name: f"bigint({given.get(name, 0)})" for name in timelines.NUMBER_FIELDS})
+
+
+def _traits(conditions: dict[Trait, str]) -> str:
+    return " + ".join(f"if({condition}, {trait}, 0)" for trait, condition in conditions.items())
+
+
+def _transaction_marks(facts: DataFrame) -> DataFrame:
+    mark = _mark(
+        id="transaction_id",
+        customer_id="customer_id",
+        account_id="account_id",
+        at="unix_micros(event_time)",
+        kind=Kind.TRANSACTION,
+        value="amount_cents",
+        category="xxhash64(merchant_category)",
+        traits=_traits({Trait.WIRE: OUTBOUND_WIRE, Trait.INVESTMENT: engagement.IS_INVESTMENT}),
+    )
+    return facts.selectExpr(f"inline(array({mark}))")
+
+
+def _app_marks(activity: DataFrame) -> DataFrame:
+    traits = {
+        Trait.MORTGAGE: engagement.VIEWS_MORTGAGES,
+        Trait.INVESTMENT: engagement.VIEWS_INVESTMENTS,
+        Trait.ESSENTIAL: engagement.IS_ESSENTIAL,
+        Trait.OTHER_FEATURE: engagement.IS_OTHER_FEATURE,
+        Trait.PUSH_OPENED: "is_push_opened",
+    }
+    own = {"id": "event_id", "customer_id": "customer_id", "at": "unix_micros(event_time)", "value": "session_duration_s"}
+    return activity.selectExpr(f"inline(array({_mark(**own, kind=Kind.APP_EVENT, traits=_traits(traits))}))")
+
+
+def _as_changes(data: Dataset, table: SourceTable) -> DataFrame:
+    own = {"source_table": f"'{table.name}'", "op": "'r'", table.name: "struct(*)", "committed_at": "updated_at"}
+    return data.stream(table).select(*named(**own))
+
+
+def _entity_marks(changes: DataFrame) -> DataFrame:
+    """Balances and streaks are set at a time. A card or profile without an lsn is how things have always been."""
+    version = {"id": "coalesce(string(lsn), '')", "rank": f"coalesce(lsn, {CLEARED})"}
+    timed = version | {"at": "unix_micros(committed_at)"}
+    standing = version | {"at": f"if(lsn IS NULL, {_ALWAYS}, unix_micros(committed_at))"}
+
+    def of_profile(kind: Kind, column: str, when: dict[str, str]) -> str:
+        value = f"if(op = 'd', {CLEARED}, crm_profiles.{column})"
+        return _mark(**when, kind=kind, customer_id="crm_profiles.customer_id", value=value)
+
+    # A balance already contains the transactions of its own instant.
+    balance = {"at": f"{timed['at']} + 1", "account_id": "accounts.account_id", "value": to_cents("accounts.current_balance")}
+    used = f"if(op != 'd' AND {IS_LIVE_CREDIT_CARD}, {to_cents('plafond_used')}, 0)"
+    marks = f"""CASE WHEN source_table = '{ACCOUNTS.name}' AND op != 'd' THEN array({_mark(**version, **balance, kind=Kind.BALANCE)})
+        WHEN source_table = '{CARDS.name}'
+            THEN array({_mark(**standing, kind=Kind.CARD_VERSION, customer_id="coalesce(customer_id, '')", value=used)})
+        WHEN source_table = '{CRM_PROFILES.name}' THEN array(
+            {of_profile(Kind.STREAK, "push_ignore_streak", timed)},
+            {of_profile(Kind.USUAL_SESSION, "avg_session_duration_30d", standing)}
+        ) END"""
+    flat = changes.select("source_table", "op", "lsn", "committed_at", ACCOUNTS.name, CRM_PROFILES.name, "cards.*")
+    return flat.selectExpr("'card/' || card_id AS card", f"inline({marks})")
+
+
+def _with_earlier_slices(events: DataFrame, closings: DataFrame) -> DataFrame:
+    """Add to each event's figures those with which its slice opened. The windows have one row per slice."""
+
+    def openings(rows: DataFrame, keys: list[str], name: str, **folds: str) -> tuple[DataFrame, list[str], str]:
+        earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opening = record(**{figure: f"{fold} {earlier}" for figure, fold in folds.items()})
+        return rows.selectExpr(*keys, "slice", f"{opening} AS {name}"), [*keys, "slice"], "left"
+
+    sums = {"overall": [*timelines.TRANSACTION_SUMS, *timelines.EVENT_SUMS], "lane": timelines.CATEGORY_SUMS}
+    overall, lane = ({name: f"sum({name})" for name in names} for names in sums.values())
+    overall |= {"last_app_at": "max(last_app_at)", "feature_use": "max(feature_use)", "streak": "last(streak, true)"}
+    usual = "struct(usual_rank, usual_seconds)"
+    of_customers, of_accounts = (closings.where(f"kind = {k}") for k in (Kind.CUSTOMER_CLOSING, Kind.ACCOUNT_CLOSING))
+    of_accounts = derive(of_accounts, passed="sum(balance) OVER (PARTITION BY account_id ORDER BY slice) - balance")
+    joined = (
+        events.join(*openings(of_customers.where(f"category = {UNSET}"), [*CUSTOMER], "overall", **overall, usual=f"max({usual})"))
+        .join(*openings(of_customers, [*CUSTOMER, "category"], "lane", **lane))
+        .join(*openings(of_accounts, ["account_id"], "account", all="sum(balance)", void="last(if(has_base = 1, passed, NULL), true)"))
+    )
+    return derive(
+        joined,
+        **{name: f"{name} + coalesce({source}.{name}, 0)" for source, names in sums.items() for name in names},
+        last_app_at=f"if(kind = {Kind.TRANSACTION}, coalesce(last_app_at, overall.last_app_at), NULL)",
+        feature_use="greatest(feature_use, overall.feature_use)",
+        streak="coalesce(streak, overall.streak)",
+        usual_seconds=f"greatest({usual}, overall.usual).usual_seconds",
+        balance="if(has_base = 1, balance, balance + account.all - account.void)",
+        has_base="1",
+    )
+
+
+def _finish(parts: DataFrame) -> DataFrame:
+    is_visit = f"kind = {Kind.APP_EVENT}"
+    shown = derive(
+        derive(parts, avg_session_duration_30d=f"if({is_visit}, nullif(usual_seconds, {CLEARED}), NULL)", session_duration_s="value"),
+        event_kind=f"if({is_visit}, 'app', 'txn')",
+        event_id="id",
+        event_time="timestamp_micros(at)",
+        balance_cents="if(has_base = 1, balance, NULL)",
+        last_app_at="timestamp_micros(last_app_at)",
+        streak=f"if({is_visit}, nullif(streak, {CLEARED}), NULL)",
+        narrowing=f"if({is_visit}, feature_use = 1, NULL)",
+        session_drop=engagement.SESSION_DROP,
+    )
+    return present(shown.drop("balance"), _COLUMNS + ", change string" * ("change" in parts.columns))

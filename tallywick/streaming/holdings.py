@@ -19,6 +19,7 @@ from tallywick.schemas import ACCOUNTS, CARDS, CRM_PROFILES, CUSTOMERS, ENTITY_C
 from tallywick.sources.log import Sink
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.table import Batch, keyed_table
+from tallywick.streaming.counts import MessageCounts
 from tallywick.streaming.profiles import update_log
 
 _COLUMNS = (
@@ -66,11 +67,12 @@ class LiveHoldings:
     ) -> None:
         self._spark = spark
         self._tables = tables
-        entities = keyed_table(spark, f"{folder}/state/entities", "customer_id")
+        entities = keyed_table(spark, f"{folder}/state/entities", "customer_id", also_by=["record_key"])
         self._entities = ChangingRows(entities, ["source_table", "record_key"])
         self._bookings = keyed_table(spark, f"{folder}/state/bookings", "account_id")
         self._holdings = NewestRows(keyed_table(spark, f"{folder}/customer_holdings", "customer_id"), CUSTOMER, "batch")
         self._updates = update_log(spark, f"{folder}/holding_updates", sink)
+        self._counts = MessageCounts(spark, folder, ENTITY_CHANGES.name)
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         """Fold in one micro-batch of ``holdings_input``. A customer who is left with nothing gets a null update."""
@@ -78,7 +80,7 @@ class LiveHoldings:
             return
         with temporary_folder(self._spark) as scratch:
             messages = arrivals.where("message_id IS NOT NULL").select(ENTITY_CHANGES.columns)
-            decoded = materialize(decode_messages(messages, list(_PARTS)).drop("raw_json"), scratch)
+            decoded = self._counts.store(decode_messages(messages, list(_PARTS)), batch, scratch)
             changes = union_all(_parts(table, changes_of(decoded, table)) for table in _PARTS)
             bookings = arrivals.where("account_id IS NOT NULL").select("account_id", "event_time", "amount_cents")
             writes = [lambda: self._store(changes, batch), lambda: self._bookings.append(bookings, batch)]

@@ -1,25 +1,26 @@
 """Entry points of the streams.
 
-By default a job processes the input that has arrived, stops, and returns its table as it stands.
-With ``every`` it keeps running at that interval. Jobs that wait for late input also take
-``lateness``, and ``final`` to say that no more input will follow and nothing should wait any longer.
+By default a job processes the input that has arrived, stops, and returns its result for all input so far.
+With ``every`` it keeps running at that interval. Jobs whose rows late input can change publish them to an
+update log, and also take ``final``: no more input is expected, so each row is appended to a plain table.
 A run without an ``output`` folder cannot be resumed, so its input is always final.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick import config
 from tallywick.config import resolve_masking_key
-from tallywick.functions.dates import END_OF_TIME, ONE_DAY, day_of, midnight, time_literal, to_micros, utc_day
-from tallywick.functions.expressions import derive, named, text, union_all
+from tallywick.functions.dates import ONE_DAY, UTC_ZONE, day_of, local_day, midnight, to_micros
+from tallywick.functions.expressions import derive, named, union_all
 from tallywick.functions.money import present
+from tallywick.plans.baselines.ageing import BaselineAgeing
 from tallywick.plans.baselines.publishing import (
     BaselineCache,
     BaselinePublisher,
@@ -27,48 +28,52 @@ from tallywick.plans.baselines.publishing import (
     recently_ingested,
 )
 from tallywick.plans.baselines.records import newest_messages, published_figures, published_profiles
-from tallywick.plans.baselines.snapshot import stored_once
 from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, snapshot_topics
-from tallywick.plans.changes.decode import decode_messages
-from tallywick.plans.changes.jobs import MEASURES, capture_snapshot
-from tallywick.plans.facts import app_activity, as_events, on_days, transaction_facts
+from tallywick.plans.changes.jobs import capture_snapshot
+from tallywick.plans.changes.resync import ChunkedSnapshots
+from tallywick.plans.facts import app_activity, as_events, transaction_facts
 from tallywick.plans.features.context import APP_MATCH_TOLERANCE
+from tallywick.plans.quality.erasure import departed_customers
 from tallywick.plans.rollups import metrics
 from tallywick.plans.rollups.jobs import COUNTERPART_DAY_COLUMNS, MOMENT_COLUMNS
 from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, ROLLUPS, Export, Warehouse
-from tallywick.plans.rules.entities import SCORED_COLUMNS, scored_changes
-from tallywick.plans.rules.records import flatten_enriched
+from tallywick.plans.rules.entities import SCORED_COLUMNS
 from tallywick.plans.rules.scoring import DEFAULT_SCORING, Scoring
 from tallywick.schemas import (
     ACCOUNTS,
     APP_EVENTS,
     CARDS,
     CRM_PROFILES,
+    CUSTOMERS,
     ENTITY_CHANGES,
     ENTITY_TABLES,
-    MASKED_FIELDS,
+    FEED_TABLES,
     TRANSACTIONS,
     TXN_MESSAGES,
     SourceTable,
 )
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.log import Sink
+from tallywick.sources.log import Relay, Sink
 from tallywick.sources.scratch import working_folder
 from tallywick.sources.table import Batch
 from tallywick.streaming.change_log import ChangeLog
-from tallywick.streaming.clock import DEFAULT_LATENESS
 from tallywick.streaming.correlation import EVENT_COLUMNS, Correlation
+from tallywick.streaming.counts import read_counts
+from tallywick.streaming.downstream import DownstreamStores, erased_customers, tagged_feeds
 from tallywick.streaming.enrichment import CardAlerts, Enricher
-from tallywick.streaming.event_store import merge_feeds
+from tallywick.streaming.features import FeatureStream
 from tallywick.streaming.holdings import LiveHoldings, holdings_input
-from tallywick.streaming.ingest import RestatedDays, TransactionIngest
+from tallywick.streaming.ingest import ExpiringIngest, RestatedDays, TransactionIngest
 from tallywick.streaming.loop import EnrichmentLoop, loop_input
 from tallywick.streaming.profiles import LiveProfiles
 from tallywick.streaming.runner import BatchStep, run_batches
-from tallywick.streaming.topics import LIVE_MESSAGE, TopicConsumer, publish_changes, topic_stream
+from tallywick.streaming.topics import LIVE_MESSAGE, TopicConsumer, publish_changes
 
 log = logging.getLogger(__name__)
 
+# A live source shows a commit at the latest this long after the time that its message carries.
+_COMMIT_LAG = timedelta(minutes=1)
+
 
 def capture_changes(
     spark: SparkSession,
@@ -84,7 +89,7 @@ def capture_changes(
     Returns what each published message reveals, and logs how many were left unpublished and why.
     """
     folder = working_folder(spark, output)
-    publish_changes(Dataset(spark, data_dir), folder, resolve_masking_key(spark, masking_key), every, sink)
+    publish_changes(_feeds(spark, data_dir), folder, resolve_masking_key(spark, masking_key), every, sink)
 
     written = spark.read.schema(LIVE_MESSAGE).json(f"{folder}/topics")
     is_unpublished = f"topic = '{UNPUBLISHED_TOPIC}'"
@@ -102,25 +107,11 @@ def consume_masked_topics(
     Here ``data_dir`` is the output folder of ``capture_snapshot`` and ``capture_changes``; neither the
     source nor the masking key is needed. Returns the token and headline measure of every surviving row.
     """
-    folder = working_folder(spark, output)
-    consumer = TopicConsumer(spark, folder)
-    run_batches(topic_stream(spark, data_dir), folder, "topics", consumer.process, every)
-
-    ledger = consumer.warehouse.partials(LEDGER).groupBy("transaction_id").agg(*named(ledger_rows="count(*)"))
-
-    def headlines(rows: DataFrame, table: SourceTable) -> DataFrame:
-        if table.name == TRANSACTIONS.name:
-            rows = rows.join(ledger, "transaction_id")
-        own = {name: name if name in rows.columns else "NULL" for name in ("customer_id", "ledger_rows")}
-        token = next((name for name in MASKED_FIELDS if name in table.columns), "NULL")
-        identity = {"source_table": text(table.name), "record_key": table.key}
-        return present(
-            derive(rows, **identity, **own, token=token, measure=MEASURES[table.name]),
-            "source_table string, record_key string, last_lsn bigint, customer_id string, token string, "
-            "measure decimal(20,5), ledger_rows bigint",
-        )
-
-    return union_all(headlines(replica.current(), replica.source) for replica in consumer.replicas)
+    consumer = TopicConsumer(spark, data_dir, working_folder(spark, output))
+    consumer.run(every)
+    booked = named(source_table=f"'{TRANSACTIONS.name}'", record_key="transaction_id")
+    ledger = consumer.warehouse.partials(LEDGER).groupBy(*booked).agg(*named(ledger_rows="count(*)"))
+    return consumer.headlines().join(ledger, ["source_table", "record_key"], "left")
 
 
 def masked_topic_replica(
@@ -131,40 +122,129 @@ def masked_topic_replica(
     topics, key = f"{folder}/published", resolve_masking_key(spark, masking_key)
     if not snapshot_topics(spark, topics).exists():
         capture_snapshot(spark, data_dir, output=topics, masking_key=key)
-    publish_changes(Dataset(spark, data_dir), topics, key, every=None, sink=None)
+    publish_changes(_feeds(spark, data_dir), topics, key)
     return consume_masked_topics(spark, topics, output=f"{folder}/replica")
 
 
+def replica_resync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    taken_at: datetime | None = None,
+    chunks: int = 16,
+    masking_key: str | None = None,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Repair the replica in the ``output`` of ``masked_topic_replica`` with a new snapshot of the source.
+
+    ``data_dir`` holds the source tables as they were at ``taken_at``. Without that time it is taken to be live,
+    as a database is, and each of the ``chunks`` is marked with the time of its own reading. A stopped snapshot
+    resumes, and repeating one changes nothing. Returns for every key whether the replica was ``newer`` or the
+    ``same``, or had its row ``inserted``, ``replaced`` or ``deleted``.
+    """
+    data, topics = Dataset(spark, data_dir), f"{output}/published"
+    snapshots, key = ChunkedSnapshots(spark, topics, sink), resolve_masking_key(spark, masking_key)
+    snapshot = to_micros(taken_at) if taken_at else snapshots.unfinished() or to_micros(datetime.now(UTC))
+    tables = {table: data.read(table) for table in (*ENTITY_TABLES, TRANSACTIONS)}
+    snapshots.publish(snapshot, tables, lambda _: taken_at or datetime.now(UTC) - _COMMIT_LAG, key, chunks)
+    consumer = TopicConsumer(spark, topics, f"{output}/replica")
+    consumer.run()
+    return consumer.repair_report(snapshot)
+
+
+def downstream_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: timedelta | None = None,
+    customer_ids: Sequence[str] | None = None,
+    as_of: date = config.LAST_MESSAGE_DAY,
+    masking_key: str | None = None,
+) -> DataFrame:
+    """Keep replicas, ledger, rollups and baselines current, with some customers erased from all of them for good.
+
+    By default those are erased who are or were ever marked inactive, or deleted. Their ids are stored, so no later
+    or re-sent message brings them back, and ``request_erasure`` adds more while the stream runs. Raises
+    ``RemovalIncomplete`` at its end if erased rows remain in files of an earlier run. Returns what the stores
+    hold of each remaining customer.
+    """
+    data = Dataset(spark, data_dir)
+    stores = DownstreamStores(spark, working_folder(spark, output), resolve_masking_key(spark, masking_key), as_of)
+    stores.load({table: data.read(table) for table in (*ENTITY_TABLES, TRANSACTIONS, APP_EVENTS)})
+    if customer_ids is None:
+        stores.erase(departed_customers(data.read(CUSTOMERS), data.read(ENTITY_CHANGES)))
+    else:
+        stores.erase(_listed(spark, customer_ids))
+    stores.follow(tagged_feeds(_feeds(spark, data_dir)), every=every)
+    stores.confirm()
+    return stores.census()
+
+
+def request_erasure(spark: SparkSession, data_dir: str, *, customer_ids: Sequence[str]) -> DataFrame:
+    """Have a running ``downstream_erasure`` erase more customers before its next batch. Returns all erased ids.
+
+    Here ``data_dir`` is that job's output folder.
+    """
+    erased = erased_customers(spark, data_dir)
+    erased.append(_listed(spark, customer_ids))
+    return erased.read().select("customer_id").distinct()
+
+
+def message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each micro-batch read, took, rejected and suppressed.
+
+    Here ``data_dir`` is the output folder of any stream that reads messages.
+    """
+    return read_counts(spark, data_dir)
+
+
+def stream_ingest_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: timedelta | None = None,
+    sweep_every: timedelta = timedelta(hours=1),
+    day_tz: str = UTC_ZONE,
+    masking_key: str | None = None,
+) -> DataFrame:
+    """Feed the ledger and both rollups, and expire their rows after 14 days and 15 months as the stream runs.
+
+    Time is that of the latest message. Returns the rows, facts and amount that each table has left of each day.
+    """
+    warehouse = Warehouse(spark, working_folder(spark, output), day_tz=day_tz)
+    warehouse.load(Export.read(spark, data_dir, masking_key))
+    ingest = ExpiringIngest(warehouse, resolve_masking_key(spark, masking_key), sweep_every)
+    run_batches(Dataset(spark, data_dir).stream(TXN_MESSAGES), warehouse.folder, "expiring", ingest.process, every)
+    ingest.sweep()
+    totals = named(row_count="count(*)", fact_count="sum(txn_count)", amount_sum_cents="sum(amount_sum_cents)")
+    return present(
+        _days_by_table(warehouse).groupBy("table_name", "day").agg(*totals),
+        "table_name string, day date, row_count bigint, fact_count bigint, amount_sum decimal(20,2)",
+    )
+
+
 def ingest_fanout(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     every: timedelta | None = None,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Feed the ledger and both rollups from one stream, and reconcile them per customer and month."""
-    warehouse = Warehouse(spark, working_folder(spark, output))
+    warehouse = Warehouse(spark, working_folder(spark, output), day_tz=day_tz)
     _ingest("fanout", warehouse, data_dir, masking_key, every)
-    ledger = derive(
-        warehouse.merged(LEDGER),
-        day=utc_day("transaction_date"),
-        txn_count="1L",
-        amount_sum_cents="amount_cents",
-    )
-    tables = {
-        "ledger": ledger,
-        "daily": warehouse.merged(DAILY),
-        "counterpart": warehouse.merged(COUNTERPART_DAILY),
-    }
     totals = {
-        f"{name}_{figure}": f"sum(if(origin = '{name}', {value}, 0))"
-        for name in tables
+        f"{name}_{figure}": f"sum(if(table_name = '{store.name}', {value}, 0))"
+        for name, store in (("ledger", LEDGER), ("daily", DAILY), ("counterpart", COUNTERPART_DAILY))
         for figure, value in (("rows", "1L"), ("count", "txn_count"), ("sum_cents", "amount_sum_cents"))
     }
-    rows = union_all(derive(table, origin=f"'{name}'") for name, table in tables.items())
     return present(
-        rows.groupBy("customer_id", *named(month="trunc(day, 'MM')")).agg(*named(**totals)),
+        _days_by_table(warehouse).groupBy("customer_id", *named(month="trunc(day, 'MM')")).agg(*named(**totals)),
         "customer_id string, month date, ledger_rows bigint, ledger_sum decimal(20,2), "
         "daily_rows bigint, daily_count bigint, daily_sum decimal(20,2), "
         "counterpart_rows bigint, counterpart_count bigint, counterpart_sum decimal(20,2)",
@@ -196,10 +276,11 @@ def stream_daily_metrics(
     *,
     output: str | None = None,
     every: timedelta | None = None,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Keep each customer's mergeable daily metrics current as transaction messages arrive."""
-    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
+    warehouse = Warehouse(spark, working_folder(spark, output), [DAILY], day_tz)
     _ingest("daily", warehouse, data_dir, masking_key, every)
     return present(
         derive(
@@ -219,10 +300,11 @@ def stream_counterpart_daily(
     *,
     output: str | None = None,
     every: timedelta | None = None,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
 ) -> DataFrame:
     """Keep daily metrics per customer and counterpart current, with the latest category and channel."""
-    warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY])
+    warehouse = Warehouse(spark, working_folder(spark, output), [COUNTERPART_DAILY], day_tz)
     _ingest("counterparts", warehouse, data_dir, masking_key, every)
     rollup = metrics.readable_counterparts(warehouse.merged(COUNTERPART_DAILY))
     return present(rollup, COUNTERPART_DAY_COLUMNS)
@@ -265,26 +347,36 @@ def stream_baseline_refresh(
     output: str | None = None,
     every: timedelta | None = None,
     as_of: date | None = config.LAST_MESSAGE_DAY,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
     sink: Sink | None = None,
 ) -> DataFrame:
     """Load the export, then republish the baselines of the customers of each micro-batch.
 
     The changed customers come from the batch itself, so a late or slow refresh misses nobody.
-    Without ``as_of`` each refresh is as of the bank's today. Returns the main figures of each customer's
-    newest record.
+    Without ``as_of`` each refresh is as of the bank's today, and idle customers age as the days pass.
+    Returns the main figures of each customer's newest record.
     """
-    warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS)
+    warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS, day_tz)
     warehouse.load(Export.read(spark, data_dir, masking_key))
     publisher = BaselinePublisher(warehouse, sink=sink)
-    started = datetime.now(config.BANK_TIME_ZONE)
-    publisher.publish(as_of or started.date(), started, EXPORT)
-
-    def refresh(facts: DataFrame, batch: Batch) -> None:
-        now = datetime.now(config.BANK_TIME_ZONE)
-        publisher.refresh(facts, as_of or now.date(), now, batch)
-
-    _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh)
+    ageing, started = BaselineAgeing(warehouse, publisher), datetime.now(UTC)
+    if not as_of:
+        ageing.start(day_of(started, config.BANK_TIME_ZONE))
+    publisher.publish(as_of or ageing.as_of, started, EXPORT)
+
+    def refresh(facts: DataFrame | None = None, batch: Batch | None = None) -> None:
+        now = datetime.now(UTC)
+        today = as_of or day_of(now, config.BANK_TIME_ZONE)
+        if batch:
+            publisher.totals.add(facts, batch, today)
+        if not as_of:
+            ageing.advance(today, now, facts, batch)
+        elif batch:
+            publisher.refresh(facts, today, now, batch)
+
+    _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh, when_idle=refresh)
+    refresh()
     newest = newest_messages(publisher.log.read())
     favourite = named(top_token="min(struct(-payment_count, counterpart)).counterpart")
     favourites = published_profiles(newest).groupBy("customer_id").agg(*favourite)
@@ -303,6 +395,7 @@ def incremental_baseline(
     now: datetime = config.REFRESH_TIME,
     lookback_minutes: int = config.REFRESH_MINUTES,
     export_day: date = config.EXPORT_DAY,
+    day_tz: str = UTC_ZONE,
     masking_key: str | None = None,
     sink: Sink | None = None,
 ) -> DataFrame:
@@ -313,16 +406,16 @@ def incremental_baseline(
     ``now``. Returns the stored baselines; repeating a run leaves them as they are.
     """
     folder = working_folder(spark, output)
-    rollups, cache = Warehouse(spark, folder, ROLLUPS), BaselineCache(spark, folder)
+    rollups, cache = Warehouse(spark, folder, ROLLUPS, day_tz), BaselineCache(spark, folder)
     publisher = BaselinePublisher(rollups, cache, sink=sink)
     rollups.load(Export.read(spark, data_dir, masking_key))
     publisher.seed_cache(export_day, midnight(export_day + ONE_DAY), EXPORT)
 
-    warehouse = Warehouse(spark, folder)
-    _ingest("scheduled-refresh", warehouse, data_dir, masking_key, every=None)
+    warehouse, as_of = Warehouse(spark, folder, day_tz=day_tz), day_of(now - timedelta(microseconds=1), day_tz)
+    _ingest("scheduled-refresh", warehouse, data_dir, masking_key, None, partial(publisher.totals.add, as_of=as_of))
     changes = recently_ingested(warehouse.partials(LEDGER), now, lookback_minutes)
     run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
-    publisher.refresh(changes, day_of(now - timedelta(microseconds=1)), now, run)
+    publisher.refresh(changes, as_of, now, run)
     return present(
         published_figures(cache.messages()),
         "customer_id string, as_of date, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
@@ -345,25 +438,56 @@ def stream_baseline_cache(
     return published_figures(cache.messages())
 
 
+def relay_baselines(
+    spark: SparkSession, data_dir: str, *, output: str, sink: Sink, every: timedelta | None = None
+) -> DataFrame:
+    """Send a baseline log's committed records to a sink, apart from the job that publishes them.
+
+    Here ``data_dir`` is that job's output folder, and ``output`` holds this relay's own position. Returns how
+    many records of each commit have been sent.
+    """
+    published = baseline_log(spark, data_dir)
+    relay = Relay(published, f"{output}/sent", sink)
+    run_batches(published.commits(), output, "relay", lambda *_: relay.drain(), every)
+    return published.read().where(f"sequence <= {relay.position()}").groupBy("sequence").count()
+
+
 def stream_interval_join(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     tolerance: timedelta = APP_MATCH_TOLERANCE,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Correlate the transaction and app streams by customer and time, with their unmatched rows."""
     data, folder = Dataset(spark, data_dir), working_folder(spark, output)
     events = as_events(transaction_facts(data.stream(TRANSACTIONS)), app_activity(data.stream(APP_EVENTS)))
-    correlation = Correlation(spark, folder, tolerance, lateness)
-    arrivals = events.select(EVENT_COLUMNS)
-    run_batches(arrivals, folder, "correlation", correlation.process, every, correlation.release_if_quiet)
-    if final or not output:
-        correlation.release(END_OF_TIME)
-    return correlation.outcomes()
+    correlation = Correlation(spark, folder, tolerance, sink)
+    run_batches(events.select(EVENT_COLUMNS), folder, "correlation", correlation.process, every)
+    return correlation.outcomes(final or not output)
+
+
+def stream_event_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: timedelta | None = None,
+    correction_delay: timedelta = timedelta(seconds=10),
+    final: bool = False,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Emit every transaction and app event with its balance, spend, wire habits, engagement, intent and card use.
+
+    The features are those of the batch jobs, while accounts, cards and CRM profiles change. A running stream
+    gathers the corrections that late input calls for during ``correction_delay``.
+    """
+    features = FeatureStream(spark, working_folder(spark, output), sink)
+    features.run(data_dir, every, correction_delay)
+    return features.read(final or not output)
 
 
 def stream_customer_profile(
@@ -407,17 +531,16 @@ def stream_card_limit_alerts(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Warn on live transactions about credit cards that were near their limit at that moment."""
     data = Dataset(spark, data_dir)
-    facts = on_days(transaction_facts(data.stream(TRANSACTIONS)), scoring.baseline_day + ONE_DAY)
-    events = as_events(facts.selectExpr("transaction_id", "customer_id", "event_time", "true AS is_scored"))
-    alerts = CardAlerts(spark, working_folder(spark, output), data.read(CARDS), scoring)
-    alerts.run(merge_feeds(events, _entity_changes(data, [CARDS])), lateness, every, final or not output)
-    return alerts.output.read().drop("event_time", "month")
+    events = as_events(transaction_facts(data.stream(TRANSACTIONS)).select("transaction_id", "customer_id", "event_time"))
+    alerts = CardAlerts(spark, working_folder(spark, output), data.read(CARDS), scoring, sink)
+    alerts.run(events, data.stream(ENTITY_CHANGES), every)
+    return alerts.read(final or not output)
 
 
 def stream_enriched_events(
@@ -426,23 +549,17 @@ def stream_enriched_events(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
     sink: Sink | None = None,
 ) -> DataFrame:
     """Enrich live events with the cards, loans, CRM profile and customer as they stood at the time."""
-    data, folder = Dataset(spark, data_dir), working_folder(spark, output)
-    key = resolve_masking_key(spark, scoring.masking_key)
-    export = Export.read(spark, data_dir, key)
-    made_from = f"{export.version} {scoring.baseline_day} {scoring.thresholds.cold_start_transactions}"
-    baselines = stored_once(scoring.baselines(export.facts), folder, made_from)
-    entities = {table: data.read(table) for table in SCORED_COLUMNS}
+    data, key = Dataset(spark, data_dir), resolve_masking_key(spark, scoring.masking_key)
     events = as_events(transaction_facts(data.stream(TRANSACTIONS), key), app_activity(data.stream(APP_EVENTS)))
-    events = derive(events, is_scored=f"event_time >= {time_literal(scoring.since)}")
-    enricher = Enricher(spark, folder, entities, baselines, scoring, sink)
-    enricher.run(merge_feeds(events, _entity_changes(data, list(entities))), lateness, every, final or not output)
-    return flatten_enriched(enricher.output.read()).drop("baseline_date")
+    entities = {table: data.read(table) for table in SCORED_COLUMNS}
+    enricher = Enricher(spark, working_folder(spark, output), entities, scoring, sink)
+    enricher.run(events, data.stream(ENTITY_CHANGES), every)
+    return enricher.read(final or not output).drop("baseline_date")
 
 
 def live_enrichment_loop(
@@ -451,23 +568,23 @@ def live_enrichment_loop(
     *,
     output: str | None = None,
     every: timedelta | None = None,
-    lateness: timedelta = DEFAULT_LATENESS,
     final: bool = False,
     scoring: Scoring = DEFAULT_SCORING,
+    day_tz: str = UTC_ZONE,
     sink: Sink | None = None,
 ) -> DataFrame:
     """Run capture, rollups, baseline refresh, the baseline cache and enrichment together.
 
     Every live insert is enriched, however it is dated, and so is every event after the scoring's baseline
-    day. Returns the enriched events, each with the ``baseline_date`` that it met: the day before its own.
+    day. Returns the enriched events, each with the ``baseline_date`` that it met: that of the cached record
+    for a current event, else the day before its own.
     """
     data, export = Dataset(spark, data_dir), Export.read(spark, data_dir, scoring.masking_key)
     entities = {table: data.read(table) for table in SCORED_COLUMNS}
-    loop = EnrichmentLoop(spark, working_folder(spark, output), export, entities, scoring, sink)
+    loop = EnrichmentLoop(spark, working_folder(spark, output), export, entities, scoring, day_tz, sink)
     activity = app_activity(data.stream(APP_EVENTS))
-    arrivals = loop_input(data.stream(TXN_MESSAGES), data.stream(ENTITY_CHANGES), activity)
-    loop.run(arrivals, lateness, every, final or not output)
-    return flatten_enriched(loop.enricher.output.read())
+    loop.run(loop_input(data.stream(TXN_MESSAGES), data.stream(ENTITY_CHANGES), activity), every)
+    return loop.enricher.read(final or not output)
 
 
 def _ingest(
@@ -477,11 +594,24 @@ def _ingest(
     masking_key: str | None,
     every: timedelta | None,
     afterwards: BatchStep | None = None,
+    when_idle: Callable[[], None] = lambda: None,
 ) -> None:
     ingest = TransactionIngest(warehouse, resolve_masking_key(warehouse.spark, masking_key))
     messages = Dataset(warehouse.spark, data_dir).stream(TXN_MESSAGES)
-    run_batches(messages, warehouse.folder, name, partial(ingest.process, afterwards=afterwards), every)
+    run_batches(messages, warehouse.folder, name, partial(ingest.process, afterwards=afterwards), every, when_idle)
+
+
+def _days_by_table(warehouse: Warehouse) -> DataFrame:
+    """The merged rows of all three tables, with a ledger row as the totals of one fact."""
+    day = local_day("transaction_date", warehouse.day_tz)
+    ledger = derive(warehouse.merged(LEDGER), day=day, txn_count="1L", amount_sum_cents="amount_cents")
+    tables = {LEDGER: ledger} | {store: warehouse.merged(store) for store in ROLLUPS}
+    return union_all(derive(rows, table_name=f"'{store.name}'") for store, rows in tables.items())
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict[SourceTable, DataFrame]:
+    return {feed: Dataset(spark, data_dir).stream(feed) for feed in FEED_TABLES}
 
 
-def _entity_changes(data: Dataset, tables: Sequence[SourceTable]) -> DataFrame:
-    return scored_changes(decode_messages(data.stream(ENTITY_CHANGES), tables))
+def _listed(spark: SparkSession, customer_ids: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame([(given,) for given in set(customer_ids)], "customer_id string")

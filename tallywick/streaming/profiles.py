@@ -24,9 +24,6 @@ _PROFILE_COLUMNS = (
 
 _WINDOW_COLUMNS = ["customer_id", "event_kind", "event_time", "amount_cents", "channel"]
 
-# An app event after a customer's last transaction waits for a wire until their app use is two years on.
-_WIRE_DELAY_HOURS = 2 * 366 * 24
-
 # How each running total is folded, and what one event adds to it. None depends on arrival order,
 # and a repeated app event changes none.
 _TOTALS = {
@@ -39,16 +36,16 @@ _TOTALS = {
 }
 
 
-def _within(hours: int, seconds: int = 0, end: str = "last_txn_at") -> str:
+def _within(hours: int, seconds: int = 0) -> str:
     reach = hours * HOUR_MICROS + seconds * SECOND_MICROS
-    return f"unix_micros(event_time) >= unix_micros({end}) - {reach}"
+    return f"unix_micros(event_time) >= unix_micros(last_txn_at) - {reach}"
 
 
-# Windows end at the latest transaction, which only moves forward, so earlier events are done with.
+# Windows end at the latest transaction, which only moves forward, so earlier events are done with. Later app
+# events all stay, since a wire of any lateness may still follow one of them.
 _STILL_NEEDED = (
     f"(amount_cents < 0 AND {_within(WEEK_HOURS)}) OR ({OUTBOUND_WIRE} AND {_within(MONTH_HOURS)}) "
-    f"OR event_kind = 'app' AND if(event_time <= last_txn_at, "
-    f"{_within(MONTH_HOURS, DEFAULT_THRESHOLDS.app_wire_seconds)}, {_within(_WIRE_DELAY_HOURS, end='last_app_at')})"
+    f"OR event_kind = 'app' AND ({_within(MONTH_HOURS, DEFAULT_THRESHOLDS.app_wire_seconds)}) IS NOT FALSE"
 )
 
 

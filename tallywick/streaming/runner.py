@@ -1,13 +1,14 @@
-"""Starting a checkpointed stream and waiting for it."""
+"""Starting checkpointed streams and waiting for them."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywick.sources.table import Batch
 
@@ -16,31 +17,29 @@ BatchStep = Callable[[DataFrame, Batch], None]
 _POLL_SECONDS = 1
 
 
-def run_stream(
-    writer: DataStreamWriter,
+def run_streams(
+    writers: Mapping[str, Callable[[], DataStreamWriter]],
     folder: str,
-    name: str,
     every: timedelta | None = None,
     when_idle: Callable[[], None] = lambda: None,
 ) -> None:
-    """Process the input that has arrived and stop, or with ``every`` keep going at that interval.
+    """Run named streams, of which each may read the output of those before it.
 
-    ``when_idle`` is called whenever the stream has looked for input and found none.
+    They process the input that has arrived, one after the other, and stop. With ``every`` they keep going at
+    that interval until one of them ends, and ``when_idle`` is called whenever none has found input.
     """
-    if every:
-        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            status = query.status
-            if every and status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    with ExitStack() as running:
+        queries = []
+        for name, build in writers.items():
+            query = build().trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
+            running.callback(query.stop)
+            queries.append(query)
+            if not every:
+                query.awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            if all(map(_is_idle, queries)):
                 when_idle()
-    finally:
-        query.stop()
-    if not every and not any(progress.numInputRows for progress in query.recentProgress):
-        when_idle()
 
 
 def run_batches(
@@ -51,7 +50,7 @@ def run_batches(
     every: timedelta | None = None,
     when_idle: Callable[[], None] = lambda: None,
 ) -> None:
-    """``run_stream`` with a function per micro-batch.
+    """``run_streams`` for one stream with a function per micro-batch.
 
     Batches never overlap, with each other or with ``when_idle``. After a failure the last one is
     delivered again under the same ``Batch``, which the tables use to skip what they already hold.
@@ -66,4 +65,19 @@ def run_batches(
         with turn:
             when_idle()
 
-    run_stream(stream.writeStream.foreachBatch(step), folder, name, every, pause)
+    run_streams({name: lambda: stream.writeStream.foreachBatch(step)}, folder, every, pause)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with settings that some streams need and the caller's other work should not get."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
