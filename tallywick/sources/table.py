@@ -263,9 +263,14 @@ class Table:
 
 
 def keyed_table(spark: SparkSession, path: str, key: str, also_by: Sequence[str] = ()) -> Table:
-    """A table in hash buckets of a key: as many as ``BUCKETS_SETTING`` says when it is made, else one per core."""
+    """A table in buckets of a text key: as many as ``BUCKETS_SETTING`` says when it is made, else one per core.
+
+    UUIDs are bucketed by range and other keys by hash. With ranges, a key lies within the bounds of only one
+    bucket's pages, so a lookup of many keys reads one page for each, and not one in every bucket.
+    """
     buckets = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
-    bucket = f"int(pmod(xxhash64({key}), {buckets}))"
+    by_range = f"bigint(conv(left({key}, 8), 16, 10)) * {buckets} >> 32"
+    bucket = f"int(if({key} RLIKE '^[0-9a-f]{{8}}-', {by_range}, pmod(xxhash64({key}), {buckets})))"
     return Table(spark, path, Layout("bucket", bucket, [key], lookup_by=[key, *also_by]))
 
 
