@@ -44,3 +44,9 @@ def samples() -> Path:
 def awkward_dir(tmp_path_factory) -> str:
     """The tables of ``awkward_bank``."""
     return awkward_bank().write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def compact_early(monkeypatch):
+    """Have tables merge their writes from the second on, so that short tests meet compaction too."""
+    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 2)

@@ -54,12 +54,6 @@ def at(moment: str) -> datetime:
     return datetime.fromisoformat(moment).replace(tzinfo=UTC)
 
 
-def arrival_time(row: Record) -> datetime:
-    """When a row of a streamed table comes in. All other rows have always been there."""
-    times = (row.get(name) for name in ("received_at", "transaction_date", "event_timestamp"))
-    return next((time for time in times if isinstance(time, datetime)), at("1970-01-01"))
-
-
 def envelope(table: SourceTable, op: str, row: Record, lsn: int, committed: datetime) -> Record:
     """A change message, ready for ``json.dumps``."""
     return {

@@ -14,6 +14,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the one scan of a frame without shuffles delivered when it was collected."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Gathers the plan of every frame that is written during a ``with`` block."""

@@ -15,11 +15,10 @@ from tests.support.results import run_sql, sorted_rows
 
 
 def test_options_are_typed_like_the_arguments_of_the_job():
-    arguments = "stream_enriched_events tables --every 30s --lateness 2d --final --baseline-day 2025-01-31"
+    arguments = "stream_enriched_events tables --every 30s --final --baseline-day 2025-01-31"
     _, options = cli.parse([*arguments.split(), "--thresholds", '{"usual_payments": 4}'])
     assert options == {
         "every": timedelta(seconds=30),
-        "lateness": timedelta(days=2),
         "final": True,
         "scoring": Scoring(date(2025, 1, 31), Thresholds(usual_payments=4)),
     }

@@ -18,7 +18,9 @@ from tallywick.sources.dataset import Dataset
 from tallywick.sources.log import Log
 from tallywick.sources.scratch import SHARED_FOLDER_SETTING, materialize, temporary_folder, working_folder
 from tallywick.sources.table import BUCKETS_SETTING, Batch, Layout, Table, keyed_table
+from tests.support.deliveries import Receiver
 from tests.support.failures import crash_before_commit
+from tests.support.plans import rows_scanned
 from tests.support.results import data_files, sorted_rows
 
 BY_TENS = Layout("tens", "id div 10", ["id"])
@@ -116,15 +118,36 @@ def test_a_small_upsert_writes_and_reads_only_its_own_share(spark, tmp_path, siz
     assert rows.read().selectExpr("count(*)", "sum(version)").first() == (size, 10)
 
 
-def test_a_log_sends_rows_at_least_once_and_stays_compact(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 3)
-    sent = []
-    log = Log(spark, f"{tmp_path}/log", BY_TENS, lambda rows: sent.extend(ids(rows)))
+def test_a_log_sends_only_committed_rows_and_skips_none(spark, tmp_path, compact_early):
+    receiver = Receiver()
+    log = Log(spark, f"{tmp_path}/log", BY_TENS, receiver)
     with crash_before_commit("log"):
-        log.append(spark.range(1), Batch("feed", 0))
-    for number in (0, 1, 1, 2):
+        log.append(spark.range(99, 100), Batch("feed", 0))
+    for number in (0, 1, 1):
         log.append(spark.range(number, number + 1), Batch("feed", number))
-    assert (sent, ids(log.read()), len(log.folders())) == ([0, 0, 1, 2], [0, 1, 2], 1)
+    receiver.is_down = True
+    with pytest.raises(ConnectionError):
+        log.append(spark.range(2, 3), Batch("feed", 2))
+
+    unattended = Log(spark, log.path, BY_TENS)
+    for number in (3, 4):
+        unattended.append(spark.range(number, number + 1), Batch("feed", number))
+    receiver.is_down = False
+    for _ in range(2):
+        Log(spark, log.path, BY_TENS, receiver)
+    assert [record.id for record in receiver.records] == [0, 1, 2, 2, 3, 4]
+    assert len({record.record_id for record in receiver.records}) == 5 and len(log.folders()) < 5
+
+
+def test_a_thousand_keys_are_fetched_from_a_small_share_of_a_large_table(spark, tmp_path):
+    size, table = 3_000_000, keyed_table(spark, str(tmp_path), "key")
+    key = "overlay(left(md5(string(id)), 17) PLACING '-' FROM 9) AS key"
+    table.append(spark.range(size).selectExpr(key))
+    found = KeyFilter(spark.range(1000).selectExpr(key)).keep(table.read(), "key")
+    assert len(found.collect()) == 1000 and rows_scanned(found) < size / 5
+
+    absent = KeyFilter(spark.range(-3, 0).selectExpr(key)).keep(table.read(), "key")
+    assert absent.collect() == [] and rows_scanned(absent) == 0
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

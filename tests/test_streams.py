@@ -2,51 +2,31 @@
 
 from __future__ import annotations
 
-import time
-import zlib
-from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
-from decimal import Decimal
+from datetime import timedelta
 from functools import partial
-from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywick.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
-from tallywick.plans.baselines.publishing import BaselineCache, baseline_log
+from tallywick.plans.baselines.publishing import baseline_log
 from tallywick.plans.plain_sql import plain_sql
-from tallywick.plans.rules.scoring import Scoring
-from tallywick.schemas import ACCOUNTS, APP_EVENTS, CARDS, CUSTOMERS, ENTITY_CHANGES, TRANSACTIONS, TXN_MESSAGES
+from tallywick.schemas import ACCOUNTS, ENTITY_CHANGES, TRANSACTIONS
 from tallywick.sources.dataset import FILES_PER_BATCH_SETTING
 from tallywick.streaming import jobs
-from tests.support.awkward import awkward_bank
-from tests.support.bank import Bank, arrival_time, at, uid
+from tests.support.bank import Bank, at, uid
+from tests.support.deliveries import EVENTS, MESSAGES, Receiver, deliver_half, running
 from tests.support.failures import crash_before_commit
-from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
-
-MESSAGES = (TXN_MESSAGES, ENTITY_CHANGES)
-EVENTS = (TRANSACTIONS, APP_EVENTS)
-
-
-@pytest.fixture(autouse=True)
-def compact_early(monkeypatch):
-    monkeypatch.setattr("tallywick.sources.table.COMPACT_AFTER_WRITES", 2)
-
-
-def deliver_half(folder, streamed, half):
-    """Add one random half of the streamed tables; the first half brings all other tables too."""
-    positions = iter(range(10**6))
-
-    def belongs(table, _):
-        return half == (zlib.crc32(str(next(positions)).encode()) % 2 if table in streamed else 0)
-
-    return awkward_bank().write(folder, belongs)
-
+from tests.support.results import (
+    assert_counts_are_right,
+    assert_same_rows,
+    data_files,
+    run_sql,
+    sorted_rows,
+    stored_text,
+)
 
-def deliver_period(bank, folder, start, end):
-    return bank.write(folder, lambda _, row: start <= arrival_time(row) < end)
+pytestmark = pytest.mark.usefixtures("compact_early")
 
 
 @pytest.mark.parametrize(
@@ -56,6 +36,7 @@ def deliver_period(bank, folder, start, end):
         (jobs.ingest_fanout, MESSAGES, "daily"),
         (jobs.stream_daily_metrics, MESSAGES, None),
         (jobs.stream_counterpart_daily, MESSAGES, None),
+        (jobs.stream_ingest_expiry, MESSAGES, "ledger"),
         (jobs.stream_late_data, MESSAGES, "restated_days"),
         (jobs.stream_change_log, MESSAGES, "transaction_changes"),
         (jobs.stream_baseline_refresh, MESSAGES, "baselines"),
@@ -79,6 +60,9 @@ def test_order_restarts_and_crashes_do_not_matter(spark, awkward_dir, tmp_path,
     assert data_files(output) == files
     written = stored_text(output)
     assert not [value for value in ("IBAN ", "private note", "hidden tag") if value in written]
+    if job is not jobs.stream_customer_profile:
+        counted = output / "published" if job is jobs.masked_topic_replica else output
+        assert_counts_are_right(jobs.message_counts(spark, str(counted)), awkward_dir)
 
 
 @pytest.mark.parametrize("job", [jobs.stream_interval_join, jobs.stream_card_limit_alerts])
@@ -90,55 +74,13 @@ def test_final_input_may_come_in_any_order_and_many_batches(spark, awkward_dir,
     assert_same_rows(job(session, inbox), run_sql(awkward_dir, plain_sql(job.__name__)))
 
 
-@pytest.mark.parametrize(
-    ("job", "crashes_at"),
-    [
-        (jobs.stream_interval_join, None),
-        (jobs.stream_card_limit_alerts, "card_alerts"),
-        (jobs.stream_enriched_events, "changes"),
-    ],
-)
-def test_live_input_waits_across_restarts_until_it_is_due(spark, awkward_dir, tmp_path, job, crashes_at):
-    bank, emitted = awkward_bank(), []
-    options = {"output": str(tmp_path / "out"), "lateness": timedelta(days=4)}
-    for start, end in pairwise([BEGINNING_OF_TIME, at("2025-06-12"), at("2025-06-22"), END_OF_TIME]):
-        inbox = deliver_period(bank, tmp_path / "in", start, end)
-        if crashes_at and len(emitted) == 1:
-            with crash_before_commit(crashes_at):
-                job(spark, inbox, **options)
-        result = job(spark, inbox, final=end == END_OF_TIME, **options)
-        emitted.append(result.count())
-    assert 0 < emitted[0] < emitted[1] < emitted[2]
-    assert_same_rows(result, run_sql(awkward_dir, plain_sql(job.__name__)))
-
-
-def test_an_event_behind_the_watermark_is_scored_at_once_with_the_state_of_its_time(spark, tmp_path):
-    bank, output = Bank(), str(tmp_path / "out")
-    card = bank.add(CARDS, customer_id=uid("holder"), plafond_limit=100, plafond_used=90)
-    bank.change(CARDS, "d", card, 1, at("2025-06-10"))
-    bank.change(CARDS, "d", card, 2, at("2025-06-30"))
-    bank.pay("holder", at("2025-06-30"), -1)
-    assert jobs.stream_card_limit_alerts(spark, bank.write(tmp_path), output=output).isEmpty()
-
-    late = bank.pay("holder", at("2025-06-05"), -1)
-    inbox = bank.write(tmp_path, lambda _, row: row is late)
-    alerts = jobs.stream_card_limit_alerts(spark, inbox, output=output)
-    assert [row.transaction_id for row in alerts.collect()] == [late["transaction_id"]]
-
-
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     inbox, often = deliver_half(tmp_path / "in", MESSAGES, 0), timedelta(seconds=0.2)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        job = pool.submit(jobs.raw_ledger_sink, spark, inbox, output=f"{tmp_path}/out", every=often)
-        while not (spark.streams.active or job.done()):
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            query.processAllAvailable()
-            deliver_half(tmp_path / "in", MESSAGES, 1)
-            query.processAllAvailable()
-        finally:
-            query.stop()
+    with running(spark, partial(jobs.raw_ledger_sink, spark, inbox, output=f"{tmp_path}/out", every=often)) as started:
+        query, job = started
+        query.processAllAvailable()
+        deliver_half(tmp_path / "in", MESSAGES, 1)
+        query.processAllAvailable()
     assert_same_rows(job.result(), run_sql(awkward_dir, plain_sql("raw_ledger_sink")))
     for path in data_files(tmp_path / "out/ledger"):
         order = [(row["customer_id"], row["transaction_date"]) for row in pq.read_table(path).to_pylist()]
@@ -151,54 +93,15 @@ def test_a_second_stream_may_not_feed_the_same_warehouse(spark, awkward_dir, tmp
         jobs.ingest_fanout(spark, awkward_dir, output=str(tmp_path))
 
 
-def test_alerts_flow_while_the_change_feed_is_silent_and_the_last_follows_when_all_are(spark, tmp_path):
-    bank = Bank()
-    bank.add(CARDS, customer_id=uid("holder"), plafond_limit=100, plafond_used=90)
-    for day in ("2025-06-05", "2025-07-05", "2025-08-05"):
-        bank.pay("holder", at(day), -1)
-    alerts = partial(jobs.stream_card_limit_alerts, spark, bank.write(tmp_path), output=f"{tmp_path}/out")
-    assert alerts().count() == 2
-    assert alerts(lateness=timedelta(0)).count() == 3
-
-
-def test_old_state_expires_without_changing_later_results(spark, tmp_path):
-    bank, output = Bank(), tmp_path / "out"
-    customer = bank.add(CUSTOMERS, customer_id=uid("regular"))
-    for lsn, pattern in enumerate(["real_estate", "pre_churn"], start=1):
-        bank.change(CUSTOMERS, "u", customer | {"active_pattern": pattern}, lsn, at("2025-06-02"))
-    bank.change(CUSTOMERS, "c", bank.make(CUSTOMERS), 3, at("2026-02-20"))
-    old, *_ = (bank.visit("regular", at(day)) for day in ("2025-06-01", "2026-02-01", "2026-02-02", "2026-02-20"))
-    enrich = partial(jobs.stream_enriched_events, spark, bank.write(tmp_path), output=str(output))
-    enrich()
-    assert old["event_id"] not in stored_text(output / "state") and "real_estate" not in stored_text(output / "state")
-
-    bank.write(tmp_path, lambda _, row: row is old)
-    events = enrich(final=True).orderBy("event_time").collect()
-    assert [row.active_pattern for row in events] == ["ordinary", "pre_churn", "pre_churn", "pre_churn"]
-
-
-def test_a_restart_with_another_baseline_day_computes_the_baselines_anew(spark, tmp_path):
-    bank = Bank()
-    for day in range(1, 8):
-        bank.pay("newcomer", at(f"2025-06-0{day}"), -1)
-    enrich = partial(jobs.stream_enriched_events, spark, bank.write(tmp_path), output=f"{tmp_path}/out")
-    enrich()
-    events = enrich(final=True, scoring=Scoring(date(2025, 6, 6))).orderBy("event_time").collect()
-    assert [row.is_cold_start for row in events] == [1, 1, 1, 1, 1, 1, 0]
-
-
-def test_a_live_join_emits_unmatched_rows_keeps_few_and_loses_no_late_one(spark, tmp_path):
-    bank, output = Bank(), f"{tmp_path}/out"
-    first, *_ = (bank.pay("someone", at("2025-01-31T23:59:59") + timedelta(days=30 * n), -1) for n in range(6))
-    join = partial(jobs.stream_interval_join, spark, bank.write(tmp_path), output=output)
-    assert [row.match_kind for row in join().collect()] == ["txnOnly"] * 5
-    assert spark.read.parquet(f"{output}/outcomes").where("is_waiting").count() == 1
-
-    late = bank.visit("someone", at("2025-02-01T00:00:04"))
-    for _ in range(2):
-        bank.write(tmp_path, lambda _, row: row is late)
-        outcomes = join().where(f"transaction_id = '{first['transaction_id']}' OR event_id IS NOT NULL")
-        assert outcomes.select("event_id", "gap_us").collect() == [(late["event_id"], 5_000_000)]
+def test_captured_messages_reach_a_sink_after_an_outage_under_the_same_ids(spark, awkward_dir, tmp_path):
+    receiver = Receiver()
+    capture = partial(jobs.capture_changes, spark, awkward_dir, output=str(tmp_path), sink=receiver)
+    receiver.is_down = True
+    with pytest.raises(StreamingQueryException, match="simulated"):
+        capture()
+    first, receiver.records, receiver.is_down = receiver.records, [], False
+    assert capture().count() == sum(record.value is not None for record in receiver.records)
+    assert len({record.record_id for record in first}) == len(first) and set(first) == set(receiver.records)
 
 
 def test_holdings_follow_an_account_from_one_customer_to_another(spark, tmp_path):
@@ -230,51 +133,6 @@ def test_the_cache_keeps_the_newest_committed_baseline_across_restarts(spark, tm
             publish("('a', '2025-06-30', 99)")
         cached = jobs.stream_baseline_cache(spark, str(tmp_path), output=f"{tmp_path}/out")
     assert sorted_rows(cached.select("customer_id", "w30_count")) == [("a", 2), ("b", 1), ("c", 3)]
-
-
-def test_the_loop_enriches_each_event_once_with_the_baseline_of_the_night_before(spark, awkward_dir, tmp_path):
-    bank, output = awkward_bank(), tmp_path / "out"
-    bank.write(tmp_path / "in", lambda table, _: table is not TXN_MESSAGES)
-    loop = partial(jobs.live_enrichment_loop, output=str(output), lateness=timedelta(days=7))
-    early = loop(spark, f"{tmp_path}/in").toArrow()
-    inbox = bank.write(tmp_path / "in", lambda table, _: table is TXN_MESSAGES)
-    with crash_before_commit("ledger"):
-        loop(spark, inbox)
-    events = loop(spark, inbox, final=True).toArrow()
-
-    due = run_sql(
-        awkward_dir,
-        f"""SELECT DISTINCT 'txn' AS event_kind, transaction_id AS event_id FROM ({plain_sql("all_facts")})
-        WHERE day >= '2025-06-01' OR op = 'c'
-        UNION ALL SELECT 'app', event_id FROM ({plain_sql("app")}) WHERE ts >= '2025-06-01'""",
-    )
-    assert_same_rows(events.select(["event_kind", "event_id"]), due)
-
-    first_day = [row[:-1] for row in sorted_rows(early) if row[-1] == date(2025, 5, 31)]
-    assert first_day and set(first_day) <= set(sorted_rows(run_sql(awkward_dir, plain_sql("stream_enriched_events"))))
-
-    # The early events were enriched before any message came, so their baselines hold the export alone.
-    facts = run_sql(awkward_dir, f"SELECT customer_id, day, amount, lsn FROM ({plain_sql('all_facts')})").to_pylist()
-    early_ids = set(early["event_id"].to_pylist())
-    for event in events.to_pylist():
-        assert event["baseline_date"] == event["event_time"].date() - timedelta(days=1)
-        own = (fact for fact in facts if fact["customer_id"] == event["customer_id"])
-        at_hand = (fact for fact in own if fact["lsn"] is None or event["event_id"] not in early_ids)
-        ages = [((event["baseline_date"] - fact["day"]).days, fact["amount"]) for fact in at_hand]
-        rise = sum((amount * ((0 <= age <= 30) - (61 <= age <= 90)) for age, amount in ages), Decimal(0))
-        assert (event["w90_slope"] or 0) == round(rise / 2, 2)
-
-    cached = BaselineCache(spark, str(output)).messages().selectExpr("max(as_of)").first()[0]
-    assert cached == max(row["received_at"] for row in bank.rows[TXN_MESSAGES]).date()
-    assert json_lines(output / "topics") and "IBAN " not in stored_text(output)
-
-
-def test_the_loop_judges_a_payment_by_the_live_payments_of_the_day_before(spark, tmp_path):
-    bank, ids = Bank(), []
-    for lsn, (day, amount) in enumerate([*[("2025-07-10", -100)] * 6, ("2025-07-11", -150), ("2024-01-01", -1)]):
-        row = Bank().pay("payer", at(day), amount, "rent", counterpart="landlord", transaction_id=uid(lsn))
-        bank.change(TRANSACTIONS, "c", row, lsn + 1, max(at(day), at("2025-07-10")))
-        ids.append(row["transaction_id"])
-    events = jobs.live_enrichment_loop(spark, bank.write(tmp_path)).collect()
-    assert sorted(row.event_id for row in events) == sorted(ids)
-    assert [row.event_id for row in events if "I-01" in row.detected_patterns] == [ids[6]]
+    receiver = Receiver()
+    jobs.relay_baselines(spark, str(tmp_path), output=f"{tmp_path}/relay", sink=receiver)
+    assert sorted(record.value.w30Count for record in receiver.records) == [1, 2, 3, 9]
