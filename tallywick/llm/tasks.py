@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywick.sources.folder import Folder
-from tallywick.sources.scratch import working_folder
+from tallywick.sources.shipping import ship_package
 
 # The working arrays of an operator are some tens of times as large as the text that they describe.
 SLICE_BYTES = 4 << 20
@@ -143,21 +137,4 @@ def _prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    _ship_package(spark.sparkContext)
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    """Make this package importable on the executors, unless it was submitted as an archive already."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    folder = Folder(spark, working_folder(spark))
-    name = f"{package.name}-{folder.path.rpartition('-')[2]}.zip"
-    folder.create(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    ship_package(spark.sparkContext)
