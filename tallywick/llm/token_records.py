@@ -38,6 +38,7 @@ from tallywick.llm.tasks import (
     even_ranges,
     lists,
     map_batches,
+    raw_bytes,
     text_slices,
     whole_text,
 )
@@ -49,6 +50,8 @@ _PAYLOAD_AT = _LENGTH.size + _CHECKSUM.size
 _INDEX = "doc_id long, shard int, offset long, n_bytes long, n_tokens long, tokens_before long"
 
 _STOPS = b".,;:!?#$%&*"
+# The first UTF-8 bytes of U+0300 to U+037F, which hold every mark that can join an ASCII letter.
+_COMBINING_MARKS = (b"\xcc", b"\xcd")
 _TRIAL_TEXT = "Two WORDS, it's 42 cafés.\n\n  etc.; really?!"
 
 
@@ -92,17 +95,27 @@ class TextEncoder:
         """The ids of all texts in the narrowest type that the vocabulary allows, and each text's bounds."""
         whole = np.arange(len(texts) + 1)
         if self._by_word:
-            ids, bounds = self._memo.expand(split_words(texts, lower=True, stops=_STOPS), self._encode_words)
+            words = split_words(texts, lower=self._ignores_case_of(texts), stops=_STOPS)
+            ids, bounds = self._memo.expand(words, self._encode_words)
         else:
             ids, bounds = self._memo.expand(Words.of(texts.cast(pa.binary()), whole), self._encode_texts)
         return np.insert(ids, bounds[1:], self._end_id).astype(self._id_type), bounds + whole
 
+    def _ignores_case_of(self, texts: pa.Array) -> bool:
+        """Lower-casing first leaves fewer distinct words, but two things come before the tokenizer's own.
+
+        Special strings are matched as they are written, and a combining mark may join a letter in only one case.
+        """
+        lowered = raw_bytes(texts)[0].tobytes().lower()
+        special = (token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values())
+        return not any(part in lowered for part in (*special, *_COMBINING_MARKS))
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """A word of the letters a to z needs neither normaliser nor splitter, which take most of the time."""
+        """A word of ASCII letters needs neither normaliser nor splitter, which take most of the time."""
         merge, others = self._tokenizer.model.tokenize, iter(self._encode_texts([w for w in words if not w.isalpha()]))
         return [
-            array("i", [token.id for token in merge(word.decode())]).tobytes() if word.isalpha() else next(others)
-            for word in words
+            array("i", [token.id for token in merge(w.lower().decode())]).tobytes() if w.isalpha() else next(others)
+            for w in words
         ]
 
     def _encode_texts(self, texts: list[bytes]) -> list[bytes]:

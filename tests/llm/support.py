@@ -30,6 +30,7 @@ ODD_TEXTS = [
 # Texts that dwell on the places where tokenizers decide late.
 TRICKY_TEXTS = strategies.lists(
     strategies.sampled_from([*"' \n\tastrevlmd1.é=語🙂▁ ", "  ", "the", "ing", "<|endoftext|>"])
+    | strategies.sampled_from(["<|ENDOFTEXT|>", "<|StartOfText|>", "The", "J", "\u030c"])
     | strategies.characters(exclude_categories=["Cs"]),
     max_size=60,
 ).map("".join)

@@ -120,3 +120,10 @@ def test_an_empty_table_gives_an_empty_index_and_a_folder_is_written_once(spark,
 def test_a_tokenizer_that_looks_across_words_is_refused_for_encoding_by_word():
     with pytest.raises(ValueError, match="word by word"):
         TextEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=2, by_word=True)
+
+
+@pytest.mark.parametrize("text", ["a <|ENDOFTEXT|> b", "The,<|StartOfText|>END <|endoftext|>", "J\u030c W\u030a, Plain"])
+def test_word_by_word_keeps_the_case_where_the_tokenizer_heeds_it(text):
+    path = tokenizer_file("word_bpe_49k.json")
+    ids, _ = TextEncoder(path, end_id=2, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
