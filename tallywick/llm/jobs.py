@@ -6,7 +6,9 @@ looked up in ``tokenizer_dir``, by default the folder that the variable ``TOKENI
 
 from __future__ import annotations
 
+import json
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,7 @@ from tallywick.llm.rule_ensemble import score_quality, train_rule_ensemble
 from tallywick.llm.secret_scan import scan_secrets
 from tallywick.llm.token_counts import count_tokens
 from tallywick.llm.token_records import TextEncoder, read_index, read_records, write_records
+from tallywick.llm.tool_calls import link_tool_calls
 from tallywick.llm.toxicity import score_toxicity
 from tallywick.sources.scratch import working_folder
 
@@ -69,6 +72,15 @@ def near_duplicate_components(spark: SparkSession, data_dir: str, *, min_percent
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(min_percent))
 
 
+def tool_messages(spark: SparkSession, data_dir: str, *, tools: str | None = None) -> DataFrame:
+    """Every turn of ``conversations`` as canonical messages, with its tool calls linked, ordered and checked.
+
+    ``tools`` is a JSON file that maps each tool's name to the schema of its arguments.
+    """
+    schemas = json.loads(Path(tools).read_text("utf-8")) if tools else {}
+    return link_tool_calls(read_table(spark, data_dir, "conversations"), schemas)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, *, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Score every document with dictionaries learned from at most ``max_documents`` of ``labels.toxic``."""
     model = toxicity_model(spark, data_dir, max_documents)
@@ -90,8 +102,8 @@ def piece_ids(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None =
 
 
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's repetition measures, and whether enough is left without its source's boilerplate."""
-    return filter_frequent_lines(read_table(spark, data_dir, "documents")).drop("clean_text")
+    """Every document's repetition measures, its text without its source's boilerplate, and whether that is enough."""
+    return filter_frequent_lines(read_table(spark, data_dir, "documents"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from tallywick.functions.expressions import derive, derive_once, let, named, rec
 from tallywick.llm.tasks import whole_text
 from tallywick.llm.words import WORD_PATTERN
 from tallywick.operators.skew import lookup_join
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, temporary_folder
 
 _WORD = f"r'{WORD_PATTERN}'"
+_LINES = r"split(text, '\n')"
 _SYMBOLS = "[#*$%&|<>]"
 
 
@@ -44,26 +45,36 @@ def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     as one document, so being copied alone never empties it. Lines without a word stay.
 
     The measures are those of ``text_measures``, then ``base_failed`` (too short or too repetitive),
-    ``n_removed_lines`` and ``n_removed_words``. A null text is empty, and so fails. Only line hashes are
-    counted across documents, and texts are not shuffled unless ``clean_text`` is selected.
+    ``n_removed_lines`` and ``n_removed_words``. A document is also rejected if the removal takes too large a
+    share of its words or leaves too few. Only line hashes are counted across documents, and texts are shuffled
+    once, to meet their lines' verdicts.
+
+    A null text is empty, and so fails. A text of any length is judged whole, a repeated row gets the same result
+    twice, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", whole_text(), *named(host=f"xxhash64(string({host}))"))
-    rows = derive(rows, version="xxhash64(text)", document="xxhash64(doc_id, host)", lines=r"split(text, '\n')")
-    found = text_measures(rows).join(_boilerplate(rows, limits), ["document", "version"], "left")
+    rows = derive(rows, version="xxhash64(text)", document="xxhash64(doc_id, host)")
+    with temporary_folder(docs.sparkSession) as scratch:
+        boilerplate = materialize(_boilerplate(derive(rows, lines=_LINES), limits, scratch))
     found = derive(
-        found,
+        text_measures(rows).join(boilerplate.hint("shuffle_hash"), ["document", "version"], "left"),
+        lines=_LINES,
         base_failed=f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words",
         removed="coalesce(removed, array())",
         n_removed_words="coalesce(n_removed_words, 0)",
     )
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), place -> lines[place])"
+    enough_left = (
+        f"100 * n_removed_words <= {limits.max_removed_percent} * n_words "
+        f"AND n_words - n_removed_words >= {limits.min_words}"
+    )
     return found.selectExpr(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        f"NOT base_failed AND 100 * n_removed_words <= {limits.max_removed_percent} * n_words AS kept",
+        f"NOT base_failed AND {enough_left} AS kept",
         "bigint(size(removed)) AS n_removed_lines",
         "n_removed_words",
-        rf"array_join({remaining}, '\n') AS clean_text",
+        rf"if(size(removed) = 0, text, array_join({remaining}, '\n')) AS clean_text",
     )
 
 
@@ -107,12 +118,13 @@ def _repeated_words() -> str:
     )
 
 
-def _boilerplate(rows: DataFrame, limits: LineLimits) -> DataFrame:
+def _boilerplate(rows: DataFrame, limits: LineLimits, scratch: str) -> DataFrame:
     """Per document with frequent lines: their places as ``removed``, and ``n_removed_words``."""
     lines = rows.selectExpr("document", "version", "host", "posexplode(lines) AS (place, content)")
     lines = derive_once(lines, words=f"regexp_extract_all(lower(content), {_WORD}, 0)").where("size(words) > 0")
     normal_form = "regexp_replace(array_join(words, ' '), '[0-9]+', '0')"
-    lines = materialize(derive(lines, line=f"xxhash64({normal_form})", size="size(words)").drop("content", "words"))
+    lines = derive(lines, line=f"xxhash64({normal_form})", size="size(words)").drop("content", "words")
+    lines = materialize(lines, scratch)
 
     holders = named(holders="count(DISTINCT version)")
     floor = min(limits.min_documents, limits.max_documents + 1)
@@ -124,7 +136,8 @@ def _boilerplate(rows: DataFrame, limits: LineLimits) -> DataFrame:
     frequent = materialize(
         shared.where(f"holders > {limits.max_documents}")
         .unionByName(few.where(f"100 * holders > {limits.max_host_percent} * texts").drop("texts"))
-        .drop("holders")
+        .drop("holders"),
+        scratch,
     )
 
     removed = lookup_join(lines, frequent, ["host", "line"], spread_by="document", how="left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tallywick.llm.line_frequency import LineLimits, filter_frequent_lines
 from tests.llm.support import frame, in_order, odd_rows, prose, with_clashing_columns
@@ -52,3 +52,32 @@ def test_frequent_lines_go_on_their_own_host_only(spark):
         (n, clean, kept, len(text.split()) - len(clean.split())) for n, (text, _, clean, kept) in enumerate(cases)
     ]
     assert in_order(found.select("doc_id", "clean_text", "kept", "n_removed_words")) == in_order(expected * 2)
+
+
+def test_cleaned_texts_and_verdicts_equal_plain_python(spark):
+    chance = random.Random(1)
+    stock = [" ".join(prose(chance, chance.randint(1, 40))) for _ in range(40)]
+
+    def line() -> str:
+        shared = chance.choice([str, str.upper])(f"{stock[int(chance.triangular(0, 40, 0))]} {chance.randrange(99)}")
+        return chance.choice([shared, shared, " ", " ".join(prose(chance, 25))])
+
+    def normal(text: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(WORD.findall(text.lower())))
+
+    hosts = chance.choices(["large", "medium", None], [20, 5, 1], k=300)
+    rows = [(n, "\n".join(line() for _ in range(chance.randint(1, 12))), host) for n, host in enumerate(hosts)]
+    holders, texts = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        for form in filter(None, map(normal, text.split("\n"))):
+            holders[host, form].add(text)
+            texts[host].add(text)
+
+    expected = []
+    for doc_id, text, host in rows:
+        counted = [(part, len(holders[host, normal(part)])) for part in text.split("\n")]
+        clean = "\n".join(part for part, n in counted if n <= 20 and (n < 4 or 10 * n <= 3 * len(texts[host])))
+        is_enough = len(clean.split()) >= max(50, 0.3 * len(text.split()))
+        expected.append((doc_id, clean, is_enough and not measures(text)[-1]))
+    found = filter_frequent_lines(frame(spark, rows, DOCUMENTS)).select("doc_id", "clean_text", "kept")
+    assert in_order(found) == in_order(expected)
