@@ -9,7 +9,6 @@ Everything is a Spark SQL expression: there is no Python on the executors, no lo
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -21,9 +20,6 @@ from tallywick.functions.masking import token
 
 _ROUNDS = 10
 
-# The 73,049 days of the years 1900 to 2099 are exactly 17 times 4,297.
-_FIRST_DAY, _LAST_DAY, _DAY_FACTORS = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
-
 _MONTHS = "January February March April May June July August September October November December".split()
 
 # The countries that use each length of IBAN (ISO 13616).
@@ -48,23 +44,34 @@ _IBAN_COUNTRIES = {
     33: "RU",
 }
 
-# A value is not part of a longer word, decimal number or version string.
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])(?<!\d\.(?=\d))", r"(?:(?=T\d\d:)|(?![\p{L}\p{N}]|(?<=\d)\.\d))"
+# A value is not part of a longer word, decimal number or version string. Only letters that have a case count as
+# a word here, because scripts without one, such as Chinese, put no space around a number.
+_BEFORE, _AFTER = r"(?<![\p{LC}\p{N}])(?<!\d\.(?=\d))", r"(?:(?=T\d\d:)|(?![\p{LC}\p{N}]|(?<=\d)\.\d))"
+
+# How likely a card is to begin with these digits: the two largest networks, the other ones, and years.
+_ISSUER_WEIGHTS = {"[45]": 3, "[36]|2[2-7]": 2, "19|20": 0}
+# A row of groups with this separator stops before a group that goes on like this, and so begins another value.
+_ROW_ENDS = {" ": r"[./-]\d", "-": r"[./]\d|-\d\d?\b"}
 
 
 @dataclass(frozen=True)
 class _Format:
     """A layout of one ``kind`` of value, as SQL over the matched text ``found`` and its ``digits``.
 
-    ``written`` also sees ``new``, the permuted values of the ``fields``.
+    ``written`` also sees ``new``, the permuted values of the ``fields``. A space in the ``layout`` stands for
+    any kind of space.
     """
 
     kind: str
-    pattern: str
+    layout: str
     valid: str
     fields: str
     written: str
 
+    @property
+    def pattern(self) -> str:
+        return self.layout.replace(" ", r"\p{Zs}")
+
 
 def pseudonymize(
     docs: DataFrame, key: str, *, day_first: bool = True, count_as: str | None = "n_pseudonyms"
@@ -73,11 +80,12 @@ def pseudonymize(
 
     Covered are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4
     addresses, dates of 1900 to 2099 and e-mail addresses. ``day_first`` says how to read ambiguous dates
-    with slashes. A value has one pseudonym in all its layouts, but a date without padding, with an English
-    month name or in the other order is linked only with those written like it.
+    with slashes. A value has one pseudonym in all its layouts. Only a date without padding or with an English
+    month name can change its length.
 
-    What fails its validation stays, and every text keeps its length. A null text stays null, equal rows
-    stay equal, and all other columns pass through, except that the count replaces its namesake.
+    What fails its validation stays. A null text stays null, a text of any length is searched whole, equal rows
+    stay equal, and an empty table gives no rows. All other columns pass through, except that the count replaces
+    its namesake.
     """
     rewritten = derive(docs, text=_rewritten(key, _formats(day_first), direction=1))
     return derive(rewritten, text="text.text", **({count_as: "text.count"} if count_as else {}))
@@ -86,8 +94,9 @@ def pseudonymize(
 def restore(docs: DataFrame, key: str, *, day_first: bool = True) -> DataFrame:
     """The inverse of ``pseudonymize`` under the same key.
 
-    The exception is a card that directly follows other groups of four digits. For each such group there is
-    one chance in ten that an earlier run of 16 digits now passes the check, and is taken for the card.
+    A date comes back as the same day, but its padding or the abbreviation of its month is lost where the
+    pseudonym did not show it, as in May. A card among other groups of four digits may be missed, if another run
+    of them now passes the check and begins as much like a card.
     """
     return derive(docs, text=f"{_rewritten(key, _formats(day_first), direction=-1)}.text")
 
@@ -120,15 +129,43 @@ def _rewritten(key: str, formats: list[_Format], direction: int) -> str:
         form=f"CASE {' '.join(tests)} END",
     )
     pattern = f"r'{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}'"
-    pieces = f"transform(split(text, {pattern}), (gap, n) -> gap || coalesce(get(swaps, n), get(matches, n), ''))"
+    swapped = f"transform({_apart()}, found -> {record(old='found', new=pseudonym)})"
+    match = "array_join(transform(get(swaps, n), piece -> coalesce(piece.new, piece.old)), '')"
+    pieces = f"transform(split(text, {pattern}), (gap, n) -> gap || coalesce({match}, ''))"
     return let(
         record(text=f"if(swapped = 0, text, array_join({pieces}, ''))", count="bigint(swapped)"),
         matches=f"if(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())",
-        swaps=f"transform(matches, found -> {pseudonym})",
-        swapped="size(array_compact(swaps))",
+        swaps=f"transform(matches, matched -> {swapped})",
+        swapped="size(array_compact(flatten(swaps).new))",
     )
 
 
+def _apart() -> str:
+    """The ``matched`` text in pieces that each hold at most one value.
+
+    Only a row of five or more groups of four digits is cut. Of its runs of four groups that pass the check, those
+    are taken for cards that do not overlap, are most in number, and begin most like cards.
+    """
+    likeness = " ".join(f"WHEN found RLIKE '^(?:{start})' THEN {weight}" for start, weight in _ISSUER_WEIGHTS.items())
+    # ``best`` holds the best choices among the groups before each of the next four runs.
+    taken = record(
+        score=f"best[0].score + 10 + CASE {likeness} ELSE 1 END", cuts="concat(best[0].cuts, array(at, at + 19))"
+    )
+    is_better = f"digits[15] = {_luhn_digit('slice(digits, 1, 15)')} AND taken.score > best[3].score"
+    step = let(
+        f"array(best[1], best[2], best[3], if({is_better}, taken, best[3]))",
+        found="substr(matched, at + 1, 19)",
+        digits=_numbers(r"\d"),
+        taken=taken,
+    )
+    nothing = f"array_repeat({record(score='0', cuts='array(0)')}, 4)"
+    pieces = let(
+        "transform(cuts, (cut, n) -> substr(matched, cut + 1, coalesce(get(cuts, n + 1), length(matched)) - cut))",
+        cuts=f"aggregate(sequence(0, length(matched) - 19, 5), {nothing}, (best, at) -> {step})[3].cuts",
+    )
+    return rf"if(matched RLIKE r'^\d{{4}}(?:\D\d{{4}}){{4,}}$', {pieces}, array(matched))"
+
+
 def _feistel(key: str, direction: int) -> str:
     """Permute ``fields``. Each round shifts every other field by a keyed hash of the rest."""
     rounds = f"sequence(0, {_ROUNDS - 1})" if direction > 0 else f"sequence({_ROUNDS - 1}, 0)"
@@ -150,10 +187,7 @@ def _formats(day_first: bool) -> list[_Format]:
         _card(),
         _ipv4(),
         _social_security_number(),
-        _date(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "ymd"),
-        _date(r"\d\d\.\d\d\.\d{4}", "dmy"),
-        _date(r"\d\d/\d\d/\d{4}", "dmy" if day_first else "mdy"),
-        _loose_date(day_first),
+        _date(day_first),
         _north_american_phone(),
         _international_phone(),
     ]
@@ -161,70 +195,65 @@ def _formats(day_first: bool) -> list[_Format]:
 
 def _email() -> _Format:
     """Letters stay letters of their case and digits stay digits. The top-level domain is kept."""
-    symbols = "regexp_extract_all({}, '[A-Za-z0-9]', 0)"
-    name = symbols.format(r"regexp_replace(found, r'\.[^.]+$', '')")
-    cased = "(old, code) -> coalesce(if(old = lower(old), chr(code), upper(chr(code))), old)"
+    name = _symbols(r"regexp_replace(found, r'\.[^.]+$', '')")
     return _Format(
         "email",
         r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         "true",
         f"transform({name}, c -> {_character('ascii(lower(c))', 'a')})",
-        _refill(f"zip_with({symbols.format('found')}, new, {cased})", "[A-Za-z0-9]"),
+        _refill_in_case("transform(new, code -> chr(code))"),
     )
 
 
 def _iban() -> _Format:
-    """The country is kept. Its length of IBAN tells where a spaced one ends; for other countries, the digits do."""
+    """The country is kept. Its length of IBAN tells where a spaced one ends; for other countries, the digits do.
+
+    In lower case only the listed countries and lengths count, or one digest in a hundred would pass for an IBAN.
+    """
 
     def check_digits(account: str) -> str:
-        codes = f"concat({account}, array(ascii(found), ascii(substr(found, 2)), 48, 48))"
+        codes = f"concat({account}, array(ascii(upper(found)), ascii(upper(substr(found, 2))), 48, 48))"
         step = "(rest, code) -> if(code < 65, rest * 10 + code - 48, rest * 100 + code - 55) % 97"
         return f"format_string('%02d', 98 - aggregate({codes}, 0, {step}))"
 
-    account = "transform(regexp_extract_all(substr(found, 5), '[^ ]', 0), c -> ascii(c))"
+    account = f"transform({_symbols('upper(substr(found, 5))')}, c -> ascii(c))"
     whole = f"left(found, 2) || {check_digits('new')} || array_join(transform(new, code -> chr(code)), '')"
-    spaced = (
+    listed = (
         rf"(?:{countries.replace(' ', '|')})\d\d"
+        + rf"(?:[A-Z\d]{{{length - 4}}}|"
         + "".join(rf" [A-Z\d]{{{min(4, length - at)}}}" for at in range(4, length, 4))
+        + ")"
         for length, countries in _IBAN_COUNTRIES.items()
     )
     return _Format(
         "iban",
-        rf"(?=[A-Z]{{2}}\d\d )(?:{'|'.join(spaced)})|"
+        rf"(?=[A-Za-z]{{2}}\d\d)(?i:{'|'.join(listed)})|"
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d[A-Z\d]{0,2})?)",
         f"substr(found, 3, 2) = {check_digits(account)}",
         f"transform({account}, code -> {_character('code', 'A')})",
-        _refill(f"split({whole}, '')", "[^ ]"),
+        _refill_in_case(f"split({whole}, '')"),
     )
 
 
 def _card() -> _Format:
-    """The first digit, which names the network, is kept. Epoch times, which begin with 1, are not cards.
-
-    Among five to seven groups of four digits, the card is the first four in a row that pass the check.
-    """
-
-    def check_digit(payload: str) -> str:
-        weighted = f"transform(reverse({payload}), (d, n) -> if(n % 2 = 1, d, 2 * d - if(d > 4, 9, 0)))"
-        return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
-
-    def located(body: str) -> str:
-        passes = f"digits[at + width - 1] = {check_digit('slice(digits, at + 1, width - 1)')}"
-        first = f"get(filter(sequence(0, size(digits) - width, 4), at -> {passes}), 0)"
-        return let(body, width="if(size(digits) > 19, 16, size(digits))", skipped=first)
-
-    grouped = (rf"\d{{4}}(?:{gap}\d{{4}}){{3}}(?:(?:{gap}\d{{4}}){{1,3}}(?![./-]\d|{gap}\d{{4}}))?" for gap in " -")
-    check = check_digit("array_prepend(new, digits[skipped])")
-    whole = f"concat(slice(digits, 1, skipped + 1), new, array({check}), slice(digits, skipped + width + 1, 12))"
+    """The first digit, which names the network, is kept. Epoch times, which begin with 1, are not cards."""
+    rows = (rf"\d{{4}}(?:{gap}\d{{4}}){{3}}(?:{gap}\d{{4}}(?!{other}))*" for gap, other in _ROW_ENDS.items())
+    payload = "array_prepend(new, digits[0])"
     return _Format(
         "card",
-        "|".join([r"\d{13,19}", *grouped, r"\d{4}[ -]\d{6}[ -]\d{4,5}"]),
-        located("skipped IS NOT NULL AND (width = 16 OR digits[0] > 1)"),
-        located(f"transform(slice(digits, skipped + 2, width - 2), d -> {_field('d', 0, 10)})"),
-        located(_refill(whole)),
+        "|".join([r"\d{13,19}", *rows, r"\d{4}[ -]\d{6}[ -]\d{4,5}"]),
+        f"(size(digits) = 16 OR size(digits) < 20 AND digits[0] > 1) "
+        f"AND element_at(digits, -1) = {_luhn_digit('slice(digits, 1, size(digits) - 1)')}",
+        f"transform(slice(digits, 2, size(digits) - 2), d -> {_field('d', 0, 10)})",
+        _refill(f"array_append({payload}, {_luhn_digit(payload)})"),
     )
 
 
+def _luhn_digit(payload: str) -> str:
+    weighted = f"transform(reverse({payload}), (d, n) -> if(n % 2 = 1, d, 2 * d - if(d > 4, 9, 0)))"
+    return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
+
+
 def _ipv4() -> _Format:
     """Each part keeps its number of digits."""
     octet = f"CASE WHEN v < 10 THEN {_field('v', 0, 10)} WHEN v < 100 THEN {_field('v', 10, 90)} "
@@ -251,69 +280,57 @@ def _social_security_number() -> _Format:
     )
 
 
-def _date(pattern: str, order: str) -> _Format:
-    parts = ", ".join(f"split(found, '[./-]')[{order.index(part)}]" for part in "ymd")
-    day = f"try_cast(concat_ws('-', {parts}) AS date)"
-    blocks, days = _DAY_FACTORS
-    fields = f"array({_field(f'int(number div {days})', 0, blocks)}, {_field(f'number % {days}', 0, days)})"
-    reordered = " || ".join(f"parts[{'ymd'.index(part)}]" for part in order)
-    moved = f"split(string(date_add({_FIRST_DAY}, new[0] * {days} + new[1])), '-')"
-    return _Format(
-        "date",
-        pattern,
-        f"{day} >= {_FIRST_DAY} AND {day} <= {_LAST_DAY}",
-        let(fields, number=f"datediff({day}, {_FIRST_DAY})"),
-        let(_refill(f"split({reordered}, '')"), parts=moved),
-    )
-
-
-def _loose_date(day_first: bool) -> _Format:
-    """A date such as 3/4/1984 or March 4, 1984 moves among the days that its layout writes as long.
+def _date(day_first: bool) -> _Format:
+    """A day moves to another day, whatever its layout, and is written as the original was.
 
-    A leap day stays one, and moves among the 49 leap years.
+    The first twelve days of a month stay among themselves, so a date shows its order of day and month exactly
+    if its pseudonym does. A leap day stays one, and moves among the 49 leap years.
     """
 
-    def with_peers(body: str) -> str:
-        holding = f"get(filter(array({peers}), days -> contains(days, '|' || day || '|')), 0)"
+    def is_name(place: int | str) -> str:
+        return f"parts[{place}] >= 'A'"
+
+    def parsed(body: str) -> str:
+        usual, other, month_at = ("'dmy'", "'mdy'", 1) if day_first else ("'mdy'", "'dmy'", 0)
         return let(
             body,
-            day="left(found, length(found) - 4)",
-            year="int(right(found, 4))",
-            peers=f"split(btrim({holding}, '|'), '[|]')",
+            parts="regexp_extract_all(found, '[A-Za-z0-9]+', 0)",
+            numbers=f"transform(parts, p -> int(coalesce(try_cast(p AS int), array_position({short}, left(p, 3)))))",
+            layout=f"""CASE WHEN {is_name(0)} THEN 'mdy' WHEN length(parts[0]) = 4 THEN 'ymd'
+                WHEN NOT contains(found, '/') THEN 'dmy' WHEN numbers[{month_at}] > 12 THEN {other} ELSE {usual} END""",
+            year="numbers[instr(layout, 'y') - 1]",
+            day="100 * numbers[instr(layout, 'm') - 1] + numbers[instr(layout, 'd') - 1]",
+            peers=f"get(filter(array({peers}), days -> array_contains(days, day)), 0)",
         )
 
-    peers = ", ".join(text(f"|{'|'.join(days)}|") for days in _interchangeable_days(day_first))
-    month = f"(?=[A-Z])(?:{'|'.join(dict.fromkeys([*_MONTHS, *(name[:3] for name in _MONTHS)]))})"
+    names, short = (f"array({', '.join(text(name[:length]) for name in _MONTHS)})" for length in (None, 3))
+    days = [100 * day.month + day.day for day in (date(2001, 1, 1) + timedelta(n) for n in range(365))]
+    classes = ([day for day in days if day % 100 <= 12], [day for day in days if day % 100 > 12], [229])
+    peers = ", ".join(f"CAST(split('{' '.join(map(str, alike))}', ' ') AS array<int>)" for alike in classes)
     place = record(value="int(array_position(peers, day))", low="1", size="size(peers)")
     leap_year = f"array({_field('int((year - 1904) div 28)', 0, 7)}, {_field('int((year - 1904) div 4 % 7)', 0, 7)})"
+    spelt = f"""CASE WHEN {is_name("n")}
+            THEN left({names}[moved[n] - 1], if(array_contains({names}, parts[n]), 9, 3))
+        WHEN is_padded THEN format_string('%02d', moved[n]) ELSE string(moved[n]) END"""
+    written = let(
+        _refill(f"transform(sequence(0, 2), n -> {spelt})", "[A-Za-z0-9]+"),
+        new_day="if(size(peers) > 1, peers[new[0] - 1], day)",
+        by_letter="map('y', if(size(peers) > 1, new[1], 1904 + 28 * new[0] + 4 * new[1]), "
+        "'m', int(new_day div 100), 'd', new_day % 100)",
+        moved="transform(sequence(1, 3), n -> by_letter[substr(layout, n, 1)])",
+        is_padded=rf"if({is_name(0)} OR {is_name(1)}, found RLIKE r'\b0', NOT found RLIKE r'\b\d\b')",
+    )
+    month = f"(?=[A-Z])(?:{'|'.join(dict.fromkeys([*_MONTHS, *(name[:3] for name in _MONTHS)]))})"
     return _Format(
-        "loose date",
+        "date",
+        r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|"
         rf"(?:\d\d?(?:/\d\d?/|\.\d\d?\.| {month} )|{month} \d\d?, )(?:19|20)\d\d",
-        with_peers("peers IS NOT NULL AND (size(peers) > 1 OR year % 4 = 0 AND year > 1900)"),
-        with_peers(f"if(size(peers) > 1, array({place}, {_field('year', 1900, 200)}), {leap_year})"),
-        with_peers("if(size(peers) > 1, peers[new[0] - 1] || new[1], day || (1904 + 28 * new[0] + 4 * new[1]))"),
+        parsed("peers IS NOT NULL AND year div 100 IN (19, 20) AND (size(peers) > 1 OR year % 4 = 0 AND year > 1900)"),
+        parsed(f"if(size(peers) > 1, array({place}, {_field('year', 1900, 200)}), {leap_year})"),
+        parsed(written),
     )
 
 
-def _interchangeable_days(day_first: bool) -> list[list[str]]:
-    """The days of a year as written before it, grouped by layout and length; each leap day is alone.
-
-    A spelling that fits several layouts belongs to the first, and none to those that ``_date`` reads.
-    """
-    usual, other = ("{d}/{m}/", "{m}/{d}/")[:: 1 if day_first else -1]
-    fixed = ["{d:02}.{m:02}.", usual.replace("}", ":02}")]
-    named = ["{d} {name} ", "{name} {d}, ", "{d} {name:.3} ", "{name:.3} {d}, "]
-    loose = [other.replace("}", ":02}"), usual, other, "{d}.{m}.", *named]
-    groups, taken = defaultdict(list), set()
-    for layout in [*fixed, *loose, *(layout.replace("{d}", "{d:02}") for layout in named)]:
-        for day in (date(2000, 1, 1) + timedelta(n) for n in range(366)):
-            written = layout.format(d=day.day, m=day.month, name=_MONTHS[day.month - 1])
-            if written not in taken and layout not in fixed:
-                groups[layout, len(written), day == date(2000, 2, 29)].append(written)
-            taken.add(written)
-    return list(groups.values())
-
-
 def _north_american_phone() -> _Format:
     """Area codes and exchanges begin with 2 to 9. After "+1" others count too, and stay as unusual."""
     leading = f"if(d < 2, {_field('d', 0, 2)}, {_field('d', 2, 8)})"
@@ -353,3 +370,13 @@ def _refill(symbols: str, places: str = "[0-9]") -> str:
     """``found`` with the given symbols in the ``places`` of its own."""
     filled = f"zip_with(split(found, '{places}'), {symbols}, (gap, symbol) -> gap || coalesce(string(symbol), ''))"
     return f"array_join({filled}, '')"
+
+
+def _symbols(value: str) -> str:
+    return f"regexp_extract_all({value}, '[A-Za-z0-9]', 0)"
+
+
+def _refill_in_case(symbols: str) -> str:
+    """``found`` with the given symbols for its first letters and digits, each in the case of the one it replaces."""
+    cased = "(old, symbol) -> coalesce(if(old = lower(old), lower(symbol), upper(symbol)), old)"
+    return _refill(f"zip_with({_symbols('found')}, {symbols}, {cased})", "[A-Za-z0-9]")

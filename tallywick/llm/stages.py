@@ -1,7 +1,8 @@
 """The steps from raw documents to training ids.
 
 Each takes a session, the documents that the step before it kept, and the folder of the other tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. Every step judges texts of any
+length whole, treats equal rows alike unless it says otherwise, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Texts without words stay; a repeated row once."""
+    """Keep the least id of each group that shares 80% of its five-word shingles.
+
+    Texts without words all stay, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -37,7 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal values by look-alikes of the same length. Every row stays, a null text as null.
+    """Replace personal values by look-alikes. Every row stays, a null text as null.
 
     Without a configured masking key one is derived from the unmasked texts. A rerun then gives the same
     pseudonyms, but no other corpus shares them.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hmac
+import random
 import re
-from contextlib import suppress
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from ipaddress import IPv4Address
 
 import pytest
@@ -30,6 +32,8 @@ def passes_mod_97(text: str) -> bool:
 VALID = {
     "4111111111111111": passes_luhn,
     "4111 1111 1111 1111": passes_luhn,
+    "4111\xa01111\xa01111\u202f1111": passes_luhn,
+    "gb82west12345698765432": passes_mod_97,
     "3782-822463-10005": passes_luhn,
     "GB82WEST12345698765432": passes_mod_97,
     "GB82 WEST 1234 5698 7654 32": passes_mod_97,
@@ -63,6 +67,8 @@ def test_values_change_stay_valid_and_stay_linked_across_layouts(spark):
 
     assert digits(new["4111 1111 1111 1111"]) == new["4111111111111111"]
     assert new["GB82 WEST 1234 5698 7654 32"].replace(" ", "") == new["GB82WEST12345698765432"]
+    assert digits(new["4111\xa01111\xa01111\u202f1111"]) == new["4111111111111111"]
+    assert new["gb82west12345698765432"] == new["GB82WEST12345698765432"].lower()
     assert new["29.02.1984"].split(".")[::-1] == new["1984-02-29"].split("-")
     assert digits(new["+1 (212) 555-0143"]) == "1" + digits(new["212-555-0143"])
     assert new["Jo.81@Mail7.example.com"].lower() == new["jo.81@mail7.example.com"]
@@ -74,6 +80,8 @@ def test_neighbouring_numbers_do_not_hide_a_value(spark):
     cases = [
         *((card, around) for around in ("since 2024 {}", "{} 1225", "1999 2024 {} 1225")),
         (card.replace(" ", "-"), "2024-{}"),
+        (card.replace(" ", ""), "卡号{}号"),
+        ("212-555-0143", "電話{}"),
         *((belgian, around) for around in ("{} 100 euros", "{} 2024")),
         (french, "{} 12"),
         ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", "to {}."),
@@ -86,26 +94,62 @@ def test_neighbouring_numbers_do_not_hide_a_value(spark):
     assert both == [f"{new_card} {new_day}", f"{new_card} {new_card}"]
 
 
+def feistel(kind: str, fields: list[tuple[int, int, int]]) -> list[int]:
+    """The permutation in plain Python, over fields of a value, its least and its number of choices."""
+    state, tweak = [value for value, _, _ in fields], f"{kind} {','.join(str(size) for *_, size in fields)}"
+    for step in range(10):
+        message = f"{tweak} {step} {','.join(map(str, state[1 - step % 2 :: 2]))}"
+        step_key = hmac.digest(KEY.encode(), message.encode(), "sha256").hex()
+        for n in range(step % 2, len(state), 2):
+            _, low, size = fields[n]
+            state[n] = low + (state[n] - low + int(sha256(f"{step_key}{n}".encode()).hexdigest()[:15], 16)) % size
+    return state
+
+
+def test_cards_in_rows_of_any_length_get_the_pseudonyms_of_plain_python(spark):
+    def completed(payload: str) -> str:
+        whole = next(payload + last for last in "0123456789" if passes_luhn(payload + last))
+        return " ".join(re.findall("....", whole))
+
+    def card(payload: str) -> tuple[str, str]:
+        moved = feistel("card", [(int(digit), 0, 10) for digit in payload[1:]])
+        return completed(payload), completed(payload[0] + "".join(map(str, moved)))
+
+    chance = random.Random(3)
+    rows = [[("2024", "2024"), card("411111111111111"), card("555555555555444")]]
+    for count in [1] * 200 + [2, 3, 40] * 3:
+        year = str(chance.randrange(1990, 2030))
+        rows.append([(year, year), *(card(str(chance.randrange(4 * 10**14, 6 * 10**14))) for _ in range(count))])
+    given, expected = ([" ".join(side) for side in sides] for sides in zip(*(zip(*row) for row in rows)))
+    filler = " and so on." * 100
+    assert masked(spark, [*given, f"{filler} ".join(given)]) == [*expected, f"{filler} ".join(expected)]
+
+
 @pytest.mark.parametrize("day_first", [True, False])
-def test_dates_without_padding_or_with_month_names_are_permuted(spark, day_first):
-    def is_date(written: str) -> bool:
-        for layout in ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d, %Y"):
-            with suppress(ValueError):
-                return bool(datetime.strptime(written, layout))
-        return False
-
-    layouts = ("%-d/%-m/%Y", "%-m/%-d/%Y", "%d/%m/%Y", "%m/%d/%Y", "%-d.%-m.%Y", "%-d %B %Y", "%b %-d, %Y")
+def test_a_day_has_one_pseudonym_in_every_layout(spark, day_first):
+    common_year = [date(2001, 1, 1) + timedelta(n) for n in range(365)]
+
+    def moved(day: date) -> date:
+        if (day.month, day.day) == (2, 29):
+            high, low = feistel("date", [(part, 0, 7) for part in divmod((day.year - 1904) // 4, 7)])
+            return day.replace(1904 + 28 * high + 4 * low)
+        peers = [peer for peer in common_year if (peer.day > 12) == (day.day > 12)]
+        place, year = feistel("date", [(peers.index(day.replace(2001)) + 1, 1, len(peers)), (day.year, 1900, 200)])
+        return peers[place - 1].replace(year)
+
+    def spellings(day: date, like: date) -> str:
+        usual, other = ("%d/%m/%Y", "%m/%d/%Y")[:: 1 if day_first else -1]
+        layouts = ["%Y-%m-%d", "%d.%m.%Y", usual, "%-d %B %Y", "%B %-d, %Y", *[other] * (like.day > 12)]
+        loose = [usual.replace("%", "%-"), "%-d.%-m.%Y"] * (min(like.day, like.month) < 10)
+        return "|".join("; ".join(map(day.strftime, part)) for part in (layouts, loose + ["%b %-d, %Y"] * (like.month != 5)))
+
     days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
-    dates = sorted({day.strftime(layout) for day in days for layout in layouts})
-    docs = frame(spark, enumerate(["; ".join(dates), "29 February 1900; 31 April 1984; 2/29/1983; 13/13/1984"]))
-    hidden = frame(spark, map(tuple, pseudonymize(docs, KEY, day_first=day_first, count_as=None).collect()))
-
-    (_, changed), impossible = in_order(hidden)
-    new = changed.split("; ")
-    assert impossible == in_order(docs)[1]
-    assert len(set(new)) == len(dates) and list(map(len, new)) == list(map(len, dates)) and all(map(is_date, new))
-    assert sum(map(str.__eq__, new, dates)) < 5
-    assert in_order(restore(hidden, KEY, day_first=day_first)) == in_order(docs)
+    texts = [*(spellings(day, day) for day in days), "29 February 1900; 31 April 1984; 2/29/1983; 13/13/1984"]
+    hidden = sorted(pseudonymize(frame(spark, enumerate(texts)), KEY, day_first=day_first, count_as=None).collect())
+    assert [row.text for row in hidden] == [*(spellings(moved(day), day) for day in days), texts[-1]]
+    assert len(set(map(moved, days))) == len(days)
+    restored = sorted(restore(frame(spark, map(tuple, hidden)), KEY, day_first=day_first).collect())
+    assert [row.text.partition("|")[0] for row in restored] == [text.partition("|")[0] for text in texts]
 
 
 def test_a_whole_domain_is_permuted(spark):
