@@ -14,16 +14,18 @@ a conversation of any length is spread over all tasks, and prose is not shuffled
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, derive_once, let, named, record, text, union_all
 from tallywick.llm.json_schema import Schema, conforms
-from tallywick.operators.skew import lookup_join
+from tallywick.operators.skew import busy_keys, lookup_join
+from tallywick.operators.windows import running
 from tallywick.sources.scratch import materialize
 
-_TAG = "CASE role WHEN 'assistant' THEN 'tool_call>' WHEN 'tool' THEN 'tool_response>' END"
+_TAGS = {"assistant": "tool_call", "tool": "tool_response"}
+_JSON_STRING = r'"(?:[^"\\\n]++|\\.)*+"'
 _IS_MALFORMED = "id IS NULL OR body IS NULL OR role = 'assistant' AND name IS NULL"
 
 
@@ -33,18 +35,19 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``tools`` maps each tool to the JSON Schema
     of its arguments. Sorted by turn and position, a turn's prose comes first, then its calls with each
     after those it depends on, and every call is followed by its result. ``message`` is JSON with sorted
-    keys and no spaces.
+    keys and no spaces. Turns may reuse an id: a result answers the latest call with its id up to its own turn.
 
     Nothing is dropped. What is wrong is listed in ``problems``: ``malformed``, ``unknown_tool``,
     ``invalid_arguments``, ``cycle``, ``unmet_dependency`` (on no call, or on that of a later turn),
     ``ambiguous_id``, ``no_result``, ``no_call`` and ``early_result``. A result that cannot be linked stays
     in its own turn. A null text is empty, a null conversation or turn is a value like any other, turns
-    with one number tie, a repeated row only repeats its messages, and other columns are ignored.
+    with one number tie, a repeated row only repeats its messages, and other columns are ignored. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
-    turns = turns.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text", f"{_TAG} AS tag")
-    turns = derive_once(turns, parts="if(tag IS NULL, array(text), split(text, '<' || tag))")
-    events = materialize(_events(turns.where("contains(text, '<' || tag)"), tools))
-    linked = lookup_join(events, _links(events), ["key"], spread_by="struct(turn, rank, message)")
+    turns = turns.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text")
+    with_blocks = turns.where(_by_role(lambda tag: f"contains(text, '<{tag}>')", "false"))
+    events = materialize(_events(with_blocks, tools))
+    linked = lookup_join(events, _links(events), ["key", "at"], spread_by="struct(rank, message)")
 
     moves = "role = 'tool' AND has_call AND NOT is_ambiguous"
     problems = {
@@ -70,12 +73,22 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     return union_all([messages, _prose(turns)])
 
 
+def _by_role(expression: Callable[[str], str], otherwise: str) -> str:
+    """An expression of the tag that a turn's role uses."""
+    cases = " ".join(f"WHEN '{role}' THEN {expression(tag)}" for role, tag in _TAGS.items())
+    return f"CASE role {cases} ELSE {otherwise} END"
+
+
+def _block(tag: str) -> str:
+    """A pattern for a block and its content. It ends at the first tag outside a JSON string, or with the text."""
+    return text(rf"<{tag}>((?:{_JSON_STRING}|[^\"<\\]++|\\\"|(?!</?{tag}>).)*+)(?:</{tag}>)?")
+
+
 def _prose(turns: DataFrame) -> DataFrame:
     """What each turn says outside its blocks; nothing for a turn that consists of blocks."""
-    after_block = "substr(part, length(substring_index(part, '</' || tag, 1)) + length(tag) + 3)"
-    said = derive_once(turns, content=f"array_join(transform(parts, (part, n) -> if(n = 0, part, {after_block})), '')")
+    said = derive_once(turns, content=_by_role(lambda tag: f"regexp_replace(text, {_block(tag)}, '')", "text"))
     message = f"to_json({record(content='content', role='role')}, map('ignoreNullFields', 'false'))"
-    return said.where(r"size(parts) = 1 OR content RLIKE r'\S'").select(
+    return said.where(r"content = text OR content RLIKE r'\S'").select(
         "conv_id", "turn", "role", *named(position="0", problems="array()", message=message)
     )
 
@@ -95,8 +108,8 @@ def _events(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         needs=f"if(role = 'tool', array(), coalesce(array_compact({member('depends_on', 'array<string>')}), array()))",
         raw="raw",
     )
-    parsed = let(block, raw="substring_index(part, '</' || tag, 1)", json="try_parse_json(raw)")
-    turns = derive_once(turns, blocks=f"transform(slice(parts, 2, size(parts)), part -> {parsed})")
+    contents = _by_role(lambda tag: f"regexp_extract_all(text, {_block(tag)}, 1)", "NULL")
+    turns = derive_once(turns, blocks=f"transform({contents}, raw -> {let(block, json='try_parse_json(raw)')})")
     events = turns.selectExpr("conv_id", "turn", "role", f"posexplode({_in_dependency_order()}) AS (rank, step)")
     events = events.select("conv_id", "turn", "role", "rank", "step.in_cycle", "step.outside", "step.block.*")
 
@@ -106,6 +119,7 @@ def _events(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         *("turn", "role", "rank", "in_cycle", "outside"),
         *named(
             key="struct(conv_id, id)",
+            at=f"coalesce(bigint(turn), {-(1 << 62)})",
             fault=_fault(tools),
             message=f"CASE WHEN {_IS_MALFORMED} THEN to_json({record(content='raw', role='role')}) "
             f"WHEN role = 'tool' THEN to_json({result}) ELSE to_json({record(role='role', tool_call=call)}) END",
@@ -124,7 +138,8 @@ def _fault(tools: Mapping[str, Schema]) -> str:
 def _in_dependency_order() -> str:
     """A turn's ``blocks`` by Kahn's algorithm: layer by layer, and as written within a layer.
 
-    Blocks that a cycle holds up come last. Dependencies on other turns are listed as ``outside``.
+    A turn that is written in a valid order keeps it, which takes only linear time to see. Blocks that a cycle
+    holds up come last. If a turn depends on others, its blocks list what they need as ``outside``.
     """
     start = record(place="n", id="block.id", needs="array_intersect(block.needs, ids)")
     released = record(place="node.place", id="node.id", needs="filter(node.needs, id -> NOT array_contains(met, id))")
@@ -137,31 +152,48 @@ def _in_dependency_order() -> str:
         met="ready.id",
     )
     first = record(done="CAST(array() AS array<int>)", waiting=f"transform(blocks, (block, n) -> {start})")
-    step = record(block="blocks[place]", in_cycle="n >= size(sorted)", outside="array_except(blocks[place].needs, ids)")
-    return let(
-        f"transform(array_union(sorted, sequence(0, size(blocks) - 1)), (place, n) -> {step})",
+    layered = let(
+        f"aggregate(blocks, {first}, (state, block) -> if(size(state.waiting) = 0, state, {layer})).done",
         ids="array_intersect(blocks.id, flatten(blocks.needs))",
-        sorted=f"aggregate(blocks, {first}, (state, block) -> if(size(state.waiting) = 0, state, {layer})).done",
+    )
+    # An id that is needed before it is written is mentioned out of its turn.
+    mentions = "flatten(transform(blocks, block -> array_append(block.needs, block.id)))"
+    is_in_order = (
+        f"array_intersect({mentions}, blocks.id) = array_distinct(blocks.id) "
+        "AND NOT exists(blocks, block -> array_contains(block.needs, block.id) IS TRUE)"
+    )
+    step = record(block="blocks[place]", in_cycle="n >= size(sorted)", outside="if(is_closed, NULL, blocks[place].needs)")
+    return let(
+        f"transform(array_union(sorted, written), (place, n) -> {step})",
+        written="sequence(0, size(blocks) - 1)",
+        is_closed="size(array_except(flatten(blocks.needs), blocks.id)) = 0",
+        sorted=f"if({is_in_order}, written, {layered})",
     )
 
 
 def _links(events: DataFrame) -> DataFrame:
-    """One row per id: where its call is, whether it has a result, and whether it can be trusted."""
-    known = events.where("key.id IS NOT NULL")
-
-    def side(role: str, name: str) -> DataFrame:
-        place = "struct(turn, rank, xxhash64(message) AS content)"
-        ends = {name: f"min({place})", f"last_{name}": f"max({place})"}
-        return known.where(f"role = '{role}'").groupBy("key").agg(*named(**ends))
-
-    calls, results = side("assistant", "call"), side("tool", "result")
-    needs = known.selectExpr("key AS caller", "turn", "explode(outside) AS id")
-    needs = derive(needs, key="struct(caller.conv_id, id)")
-    needs = lookup_join(needs, calls, ["key"], spread_by="struct(caller, turn)")
-    unmet = needs.where("call IS NULL OR call.turn > turn").selectExpr("caller AS key", "true AS is_unmet")
-    pairs = calls.join(results.hint("shuffle_hash"), "key", "full").join(unmet.distinct(), "key", "left")
-    return pairs.selectExpr(
+    """Per id and turn: where the call is that they mean, whether it has a result, and whether it can be trusted."""
+    known, place = events.where("key.id IS NOT NULL"), "struct(turn, rank, xxhash64(message) AS content)"
+    ends = {
+        f"{prefix}{side}": (fold, f"if(role = '{role}', {place}, NULL)")
+        for side, role in (("call", "assistant"), ("result", "tool"))
+        for prefix, fold in (("", "min"), ("last_", "max"))
+    }
+    uses = known.groupBy("key", "at").agg(*named(**{name: f"{fold}({end})" for name, (fold, end) in ends.items()}))
+    busy, latest = busy_keys(known, ["key"]), {"called_at": "if(call IS NULL, NULL, at)"}
+    uses = running(uses, ["key"], maxima=latest, time="timestamp_micros(at)", busy=busy)
+    firsts = known.where("role = 'assistant'").groupBy("key").agg(*named(first_at="min(at)"))
+    uses = lookup_join(uses, firsts, ["key"], spread_by="at", busy=busy)
+    uses = derive(uses, called_at="coalesce(called_at, first_at, at)")
+    exchanges = uses.groupBy("key", "called_at").agg(*named(**{n: f"{fold}({n})" for n, (fold, _) in ends.items()}))
+
+    needs = known.selectExpr("key AS caller", "at", "explode(outside) AS id")
+    needs = lookup_join(derive(needs, key="struct(caller.conv_id, id)"), firsts, ["key"], spread_by="struct(caller, at)")
+    unmet = needs.where("first_at IS NULL OR first_at > at").selectExpr("caller AS key", "at", "true AS is_unmet")
+    pairs = lookup_join(uses.drop(*ends), exchanges, ["key", "called_at"], spread_by="at", busy=busy)
+    return pairs.join(unmet.distinct(), ["key", "at"], "left").selectExpr(
         "key",
+        "at",
         "call",
         "is_unmet",
         "call IS NOT NULL AS has_call",

@@ -8,6 +8,7 @@ from graphlib import TopologicalSorter
 
 import pytest
 
+from tallywick.llm.jobs import tool_messages
 from tallywick.llm.json_schema import conforms
 from tallywick.llm.tool_calls import link_tool_calls
 from tests.llm.support import frame, in_order, with_clashing_columns
@@ -55,6 +56,9 @@ def test_the_order_is_that_of_kahns_layers(spark):
         needs = {str(n): [str(m) for m in range(n) if chance.random() < 0.2] for n in range(12)}
         written, sorter = chance.sample(list(needs), len(needs)), TopologicalSorter(needs)
         turns.append((conv_id, 0, "assistant", "".join(call(name, *needs[name]) for name in written)))
+        if all(written.index(need) < written.index(name) for name in needs for need in needs[name]):
+            expected += written
+            continue
         sorter.prepare()
         while layer := sorted(sorter.get_ready(), key=written.index):
             expected += layer
@@ -99,6 +103,29 @@ def test_nulls_repeats_long_texts_and_an_empty_table(spark):
     assert linked(spark, []).isEmpty()
 
 
+def test_the_job_equals_plain_python_on_reused_ids_tags_in_strings_and_a_long_chain(spark, tmp_path):
+    def canonical(**message):
+        return json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+    chance, turns, expected = random.Random(8), [], []
+    for number, count in enumerate([*chance.choices([1, 2, 3], k=60), 4000]):
+        conv_id, calls, results = number // 40, [], []
+        for n in range(count):
+            said = "".join(chance.choices(["</tool_call>", "<tool_call>", "</tool_response>", '"', "\\", "é\n"], k=4))
+            name, needs, arguments = f"call_{n}", [f"call_{n - 1}"] * (n > 0), {"x": chance.choice([n, said])}
+            calls.append(call(name, *needs, arguments=arguments))
+            results.append(result(name, said))
+            asked = {"arguments": arguments, "depends_on": needs, "id": name, "name": "add"}
+            expected.append((canonical(role="assistant", tool_call=asked), ["invalid_arguments"] * (arguments["x"] != n)))
+            expected.append((canonical(role="tool", content=said, tool_call_id=name), []))
+        turns.append((conv_id, 2 * number, "assistant", "".join(calls)))
+        turns.append((conv_id, 2 * number + 1, "tool", "".join(reversed(results))))
+    frame(spark, turns, TURNS).write.parquet(f"{tmp_path}/conversations.parquet")
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    rows = tool_messages(spark, str(tmp_path), tools=f"{tmp_path}/tools.json").collect()
+    assert [(row.message, row.problems) for row in sorted(rows)] == expected
+
+
 SCHEMA_CASES = [
     ({"type": "integer"}, [3, -2, 4.0], [1.5, "3", True, None]),
     ({"type": ["string", "null"], "minLength": 2, "pattern": "^a"}, ["ab", None], ["a", "ba", 1]),
