@@ -29,6 +29,8 @@ _SAMPLES_PER_PIECE = 32
 MAX_BROADCAST_KEYS = 200_000
 # This many are written into the filter itself, so that Parquet's Bloom filters and page indexes can skip the rest.
 _MAX_LISTED_KEYS = 5000
+# A key costs about a page of each column, so a long list skips nothing in a table with fewer bytes per key.
+_BYTES_PER_LISTED_KEY = 16 << 10
 # Parquet tests the values of a list one by one only up to this setting, and recurses as deep as a list is long.
 _KEYS_PER_LIST_SETTING, _KEYS_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 250
 
@@ -37,6 +39,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _pieces(rows: DataFrame) -> int:
     """Into how many pieces busy rows are split."""
     return min(_KEYS_PER_PARTITION * _shuffle_partitions(rows), _MAX_PIECES)
@@ -135,7 +141,8 @@ class KeyFilter:
 
     def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows that match a key."""
-        if not self._listed:
+        is_worth_listing = self.size <= _KEYS_PER_LIST or _estimated_bytes(rows) > _BYTES_PER_LISTED_KEY * self.size
+        if not (is_worth_listing and self._listed):
             return self._join(rows, spread_by, "left_semi")
         for session in (rows.sparkSession, self.keys.sparkSession):
             if session.conf.get(_KEYS_PER_LIST_SETTING, None) is None:

@@ -102,7 +102,8 @@ class ChangingRows(NewestRows):
         places = f"collect_set({self.table.layout.column}) FILTER (WHERE NOT is_deleted)"
         found = KeyFilter(incoming.select(key)).keep(narrow, spread_by=self._order[0])
         held = found.groupBy(*self._keys).agg(*named(_held=f"max({version})", _places=places))
-        return materialize(incoming.join(held, self._keys, "left").where(f"_held IS NULL OR {version} > _held"), scratch)
+        compared = incoming.join(held, self._keys, "left")
+        return materialize(compared.where(f"_held IS NULL OR {version} > _held"), scratch)
 
     def _left_behind(self, winners: DataFrame) -> DataFrame:
         column, key = self.table.layout.column, self._keys[-1]

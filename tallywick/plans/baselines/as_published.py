@@ -46,7 +46,8 @@ class Schedule:
     def first_after(self, time: str) -> str:
         """The first refresh strictly after a timestamp expression; for null, the very first."""
         start, step = to_micros(self.start), self.interval // timedelta(microseconds=1)
-        return f"timestamp_micros({start} + {step} * greatest({floor_div(f'unix_micros({time}) - {start}', step)} + 1, 0))"
+        passed = floor_div(f"unix_micros({time}) - {start}", step)
+        return f"timestamp_micros({start} + {step} * greatest({passed} + 1, 0))"
 
     def last_by(self, time: datetime) -> datetime:
         """The last refresh at or before a time, or else the very first."""
@@ -72,7 +73,8 @@ def publish_refreshes(
     cells = known.where(f"known_at <= {time_literal(last)}").groupBy(*DAILY_KEY, "known_at").agg(*totals)
     with temporary_folder(log.spark) as scratch:
         figures = _figures(materialize(cells, scratch), f"known_at > timestamp_micros({done})", schedule.zone)
-        stamped = derive(figures, computed_at="string(unix_millis(at))", is_cold_start=f"int(w365_count < {cold_start})")
+        stamps = {"computed_at": "string(unix_millis(at))", "is_cold_start": f"int(w365_count < {cold_start})"}
+        stamped = derive(figures, **stamps)
         log.append(short_messages(stamped.where("w365_count > 0"), SHORT_FIGURES), batch)
 
 
@@ -102,7 +104,8 @@ def _figures(cells: DataFrame, is_new: str, zone: str) -> DataFrame:
     moves = [record(at="at", **_SUMS, least=f"if(datediff(as_of, day) < {_W90_DAYS}, least, NULL)")]
     for leaves_on, parts in _WINDOWS.items():
         undone = {figure: f"-{parts.get(figure, '0L')}" for figure in _SUMS}
-        moves.append(record(at=f"greatest(known_at, {local_midnight(leaves_on, zone)})", **undone, least="bigint(NULL)"))
+        leaves_at = f"greatest(known_at, {local_midnight(leaves_on, zone)})"
+        moves.append(record(at=leaves_at, **undone, least="bigint(NULL)"))
     marks = [
         entered.selectExpr(*CUSTOMER, f"inline(array({', '.join(moves)}))"),
         derive(refreshes, is_refresh="true"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,7 +99,8 @@ def baseline_ageing(
     warehouse.load(Export.read(spark, data_dir, masking_key))
     publisher = BaselinePublisher(warehouse, BaselineCache(spark, folder), sink=sink)
     ageing, exported_at = BaselineAgeing(warehouse, publisher), midnight(export_day + ONE_DAY, time_zone)
-    concurrently(spark, [lambda: publisher.seed_cache(export_day, exported_at, EXPORT), lambda: ageing.start(export_day)])
+    seed = partial(publisher.seed_cache, export_day, exported_at, EXPORT)
+    concurrently(spark, [seed, partial(ageing.start, export_day)])
     for now in sorted(run_times):
         ageing.advance(day_of(now, time_zone), now)
 

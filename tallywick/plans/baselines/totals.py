@@ -51,7 +51,8 @@ class WindowTotals:
         return {"as_of": as_of.isoformat(), "batches": source.writers(), **source.progress()}
 
     def _add(self, store: Store, facts: DataFrame, batch: Batch, as_of: date) -> None:
-        table, condense, after = self._tables[store], partial(_CONDENSE[store], as_of=as_of), self._made_from(store, as_of)
+        table, condense = self._tables[store], partial(_CONDENSE[store], as_of=as_of)
+        after = self._made_from(store, as_of)
         before = after | {"batches": after["batches"] | {batch.writer: batch.number - 1}}
         if table.progress() == before:
             table.append(condense(store.build(self._warehouse.dated(facts))), progress=after)

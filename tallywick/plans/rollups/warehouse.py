@@ -107,7 +107,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stores: Sequence[Store] = ALL_STORES, day_tz: str | None = dates.UTC_ZONE
+        self,
+        spark: SparkSession,
+        folder: str,
+        stores: Sequence[Store] = ALL_STORES,
+        day_tz: str | None = dates.UTC_ZONE,
     ) -> None:
         self.spark = spark
         self.folder = folder

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.expressions import derive
 from tallywick.functions.formats import to_message_json
+from tallywick.operators.caching import cached
 from tallywick.sources.folder import Folder
 from tallywick.sources.table import Batch, Layout, Table
 
@@ -90,10 +91,10 @@ class Relay:
         sent, committed = self.position(), self._log.sequence()
         if committed <= sent:
             return
-        unsent = self._log.since(sent).where(f"sequence <= {committed}")
-        for number in sorted({committed, *(row[0] for row in unsent.select("sequence").distinct().collect())}):
-            self._sink(with_record_id(unsent.where(f"sequence = {number}")))
-            self._note(f"{number:010d}")
+        with cached(self._log.since(sent).where(f"sequence <= {committed}")) as unsent:
+            for number in sorted({committed, *(row[0] for row in unsent.select("sequence").distinct().collect())}):
+                self._sink(with_record_id(unsent.where(f"sequence = {number}")))
+                self._note(f"{number:010d}")
 
     def _note(self, name: str) -> None:
         self._notes.create_text(name, "")

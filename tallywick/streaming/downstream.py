@@ -94,7 +94,7 @@ class DownstreamStores:
         """What the stores hold of each customer whom any of them names."""
         parts = [
             *(replica.current().selectExpr(*CUSTOMER, "1 AS replica_rows") for replica in self._replicas.values()),
-            self._warehouse.merged(LEDGER).selectExpr(*CUSTOMER, "1 AS ledger_rows", "amount_cents AS ledger_sum_cents"),
+            self._warehouse.merged(LEDGER).select(*CUSTOMER, *named(ledger_rows="1", ledger_sum_cents="amount_cents")),
             self._warehouse.merged(DAILY).selectExpr(*CUSTOMER, "1 AS daily_rows"),
             self._warehouse.merged(COUNTERPART_DAILY).selectExpr(*CUSTOMER, "1 AS counterpart_rows"),
             self._publisher.log.read().selectExpr("key AS customer_id", "1 AS records"),

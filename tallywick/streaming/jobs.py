@@ -61,7 +61,7 @@ from tallywick.streaming.correlation import EVENT_COLUMNS, Correlation
 from tallywick.streaming.counts import read_counts
 from tallywick.streaming.downstream import DownstreamStores, erased_customers, tagged_feeds
 from tallywick.streaming.enrichment import CardAlerts, Enricher
-from tallywick.streaming.features import FeatureStream
+from tallywick.streaming.features.stream import FeatureStream
 from tallywick.streaming.holdings import LiveHoldings, holdings_input
 from tallywick.streaming.ingest import ExpiringIngest, RestatedDays, TransactionIngest
 from tallywick.streaming.loop import EnrichmentLoop, loop_input
@@ -537,7 +537,8 @@ def stream_card_limit_alerts(
 ) -> DataFrame:
     """Warn on live transactions about credit cards that were near their limit at that moment."""
     data = Dataset(spark, data_dir)
-    events = as_events(transaction_facts(data.stream(TRANSACTIONS)).select("transaction_id", "customer_id", "event_time"))
+    facts = transaction_facts(data.stream(TRANSACTIONS))
+    events = as_events(facts.select("transaction_id", "customer_id", "event_time"))
     alerts = CardAlerts(spark, working_folder(spark, output), data.read(CARDS), scoring, sink)
     alerts.run(events, data.stream(ENTITY_CHANGES), every)
     return alerts.read(final or not output)

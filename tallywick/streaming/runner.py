@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from tallywick.sources.table import Batch
 BatchStep = Callable[[DataFrame, Batch], None]
 
 _POLL_SECONDS = 1
+_SETTINGS_LOCK = threading.Lock()
 
 
 def run_streams(
@@ -22,17 +23,21 @@ def run_streams(
     folder: str,
     every: timedelta | None = None,
     when_idle: Callable[[], None] = lambda: None,
+    starting: Callable[[], AbstractContextManager] = nullcontext,
 ) -> None:
     """Run named streams, of which each may read the output of those before it.
 
     They process the input that has arrived, one after the other, and stop. With ``every`` they keep going at
     that interval until one of them ends, and ``when_idle`` is called whenever none has found input.
+    Each is started inside ``starting``.
     """
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     with ExitStack() as running:
         queries = []
         for name, build in writers.items():
-            query = build().trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
+            writer = build().trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}")
+            with starting():
+                query = writer.start()
             running.callback(query.stop)
             queries.append(query)
             if not every:
@@ -68,14 +73,21 @@ def run_batches(
     run_streams({name: lambda: stream.writeStream.foreachBatch(step)}, folder, every, pause)
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of a session with settings that some streams need and the caller's other work should not get."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+@contextmanager
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the length of a ``with`` block. A stream that starts in it keeps them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _is_idle(query: StreamingQuery) -> bool:

@@ -60,10 +60,12 @@ def assert_counts_are_right(counts: DataFrame, data_dir: str) -> None:
     """Every batch's counts add up, and together they cover each counted feed's messages exactly once."""
     batches = counts.collect()
     assert all(row.read == row.good + row.rejected + row.suppressed for row in batches)
-    totals = f"SELECT input_table, count(*), count_if(status <> 'ok') FROM ({plain_sql('judged_messages')}) GROUP BY ALL"
+    judged = plain_sql("judged_messages")
+    totals = f"SELECT input_table, count(*), count_if(status <> 'ok') FROM ({judged}) GROUP BY ALL"
     expected = {feed: figures for feed, *figures in sorted_rows(run_sql(data_dir, totals))}
     for feed in {row.feed for row in batches}:
-        assert [sum(row[name] for row in batches if row.feed == feed) for name in ("read", "rejected")] == expected[feed]
+        own = [row for row in batches if row.feed == feed]
+        assert [sum(row[name] for row in own) for name in ("read", "rejected")] == expected[feed]
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -57,8 +57,9 @@ def test_the_next_edge_is_the_first_day_on_which_anything_changes(spark):
 
 def test_ageing_republishes_just_those_due_and_the_cache_equals_a_rebuild(spark, tmp_path):
     bank, output, receiver = Bank(), tmp_path / "out", Receiver()
-    days = {"week": "06-23", "quarter": "04-01", "coming": "07-01", "idle": "06-25", "far ahead": "07-03"}
-    for name, day in {**{n: f"2025-{d}" for n, d in days.items()}, "profile": "2024-06-30", "gone": "2024-04-01"}.items():
+    days = {"week": "2025-06-23", "quarter": "2025-04-01", "coming": "2025-07-01", "profile": "2024-06-30"}
+    days |= {"gone": "2024-04-01", "idle": "2025-06-25", "far ahead": "2025-07-03"}
+    for name, day in days.items():
         bank.pay(name, at(day), -10, counterpart="shop")
     age = partial(jobs.baseline_ageing, spark, bank.write(tmp_path), output=str(output), sink=receiver)
     night = [at("2025-06-30T22:30")]
@@ -79,9 +80,10 @@ def test_ageing_republishes_just_those_due_and_the_cache_equals_a_rebuild(spark,
 
 def test_condensed_totals_and_running_sums_give_the_baselines_of_the_whole_rollups(spark, awkward_dir, tmp_path):
     facts, warehouse = read_facts(spark, awkward_dir, DEMO_MASKING_KEY), Warehouse(spark, str(tmp_path), ROLLUPS)
-    totals, everyone, as_of = WindowTotals(warehouse), KeyFilter(facts.select("customer_id").distinct()), date(2025, 6, 9)
-    for number in range(3):
-        part = facts.where(f"pmod(xxhash64(transaction_id), 30) BETWEEN {[0, 14, 29][number]} AND {[13, 28, 29][number]}")
+    totals, everyone = WindowTotals(warehouse), KeyFilter(facts.select("customer_id").distinct())
+    as_of = date(2025, 6, 9)
+    for number, (low, high) in enumerate([(0, 13), (14, 28), (29, 29)]):
+        part = facts.where(f"pmod(xxhash64(transaction_id), 30) BETWEEN {low} AND {high}")
         warehouse.add(part, Batch("feed", number))
         assert totals.read(as_of, everyone) is None
         totals.add(part, Batch("feed", number), as_of)
@@ -93,7 +95,8 @@ def test_condensed_totals_and_running_sums_give_the_baselines_of_the_whole_rollu
 
     nights = facts.selectExpr("*", f"explode(array(day, DATE'{as_of}')) AS as_of")
     customers, breakdown, _ = (rows.where(f"as_of = '{as_of}'") for rows in nightly_baselines(*rollups, nights))
-    figures = ["customer_id", "is_cold_start", "income_cents", "w90_min_cents", "w180_slope_cents", "w365_count", *MONTHS]
+    figures = ["customer_id", "is_cold_start", "income_cents", "w90_min_cents", "w180_slope_cents", "w365_count"]
+    figures += MONTHS
     assert sorted_rows(customers.select(figures)) == sorted_rows(whole.customers.select(figures))
     averages = [rows.select("customer_id", "entry", "avg_90d_cents").dropna() for rows in (breakdown, whole.breakdown)]
     assert sorted_rows(averages[0]) == sorted_rows(averages[1])
@@ -129,7 +132,8 @@ def test_a_back_dated_fact_changes_no_earlier_score_and_sending_resumes(spark, t
 
     for received in ("2025-07-02T10:01", "2025-07-02T10:04:59", "2025-07-02T10:05"):
         arrives(received, -200)
-    score = partial(jobs.published_baseline_scoring, spark, bank.write(tmp_path), output=f"{tmp_path}/out", sink=receiver)
+    options = {"output": f"{tmp_path}/out", "sink": receiver}
+    score = partial(jobs.published_baseline_scoring, spark, bank.write(tmp_path), **options)
     with crash_before_commit("baselines"):
         score()
     assert receiver.records == []

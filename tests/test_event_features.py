@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from types import SimpleNamespace
@@ -9,8 +11,11 @@ from unittest.mock import patch
 
 import pandas as pd
 
-from tallywick.streaming import features, jobs, timelines
-from tallywick.streaming.timelines import NUMBER_FIELDS, TEXT_FIELDS, WHOLE, Kind
+from tallywick.streaming import jobs
+from tallywick.streaming.features import stream
+from tallywick.streaming.features.marks import BLANK, Kind
+from tallywick.streaming.features.timelines import WHOLE, follow_customer
+from tallywick.streaming.runner import run_streams, stream_settings
 from tests.support.bank import Bank, at, uid
 from tests.support.deliveries import Receiver, deliver
 
@@ -28,15 +33,21 @@ class State(SimpleNamespace):
         self.timeout = millis
 
 
+def spend_sent(receiver, payment):
+    updates = (record.value for record in receiver.records)
+    return [(update.change, update.spend_7d) for update in updates if update.event_id == payment["transaction_id"]]
+
+
 def test_a_timer_turns_a_burst_of_late_rows_into_one_correction():
     state = State(getOption=None)
 
     def step(now, *payments):
-        blank = dict.fromkeys(TEXT_FIELDS, "") | dict.fromkeys(NUMBER_FIELDS, 0) | {"kind": Kind.TRANSACTION}
-        frame = pd.DataFrame([blank | {"id": name, "at": time, "value": -100} for name, time in payments])
+        payment = BLANK | {"kind": Kind.TRANSACTION, "value": -100}
+        frame = pd.DataFrame([payment | {"id": name, "at": when} for name, when in payments])
         state.now, state.hasTimedOut = now, not payments
-        emitted = timelines.follow_customer(1000, ("customer", *WHOLE), [frame], state)
-        return [(row.id, row.is_new, row.spend_7d_cents) for rows in emitted for row in rows.itertuples()], state.timeout
+        emitted = follow_customer(1000, ("customer", *WHOLE), [frame], state)
+        sent = [(row.id, row.is_new, row.spend_7d_cents) for rows in emitted for row in rows.itertuples()]
+        return sent, state.timeout
 
     assert step(5000, ("c", 30)) == ([("c", True, 100)], None)
     assert step(5100, ("b", 20)) == ([("b", True, 100)], 1000)
@@ -59,18 +70,37 @@ def test_a_busy_customer_is_sliced_and_a_held_correction_survives_a_restart(spar
     slices = spark.read.parquet(str(output / "state/slices")).where(f"kind = {Kind.CUSTOMER_CLOSING}")
     assert slices.selectExpr("count(DISTINCT customer_id)", "count(DISTINCT at) > 10").first() == (1, True)
 
-    def spend_sent(event):
-        return [(u.value.change, u.value.spend_7d) for u in receiver.records if u.value.event_id == event["transaction_id"]]
-
     # The stream runs as if it were to go on, and is stopped after one batch.
     deliver(bank, tmp_path, earlier := bank.pay("quiet", at("2025-06-01"), -5))
-    run_streams, session_with = features.run_streams, features.session_with
     one_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     with (
-        patch.object(features, "run_streams", lambda streams, folder, _: run_streams(streams, folder)),
-        patch.object(features, "session_with", lambda session, settings: session_with(session, settings | one_batch)),
+        patch.object(stream, "run_streams", lambda streams, folder, _, **more: run_streams(streams, folder, **more)),
+        patch.object(stream, "stream_settings", lambda session, given: stream_settings(session, given | one_batch)),
     ):
         run(every=timedelta(seconds=1), correction_delay=timedelta(seconds=1))
-    assert (spend_sent(earlier), spend_sent(later)) == ([("new", 5)], [("new", 10)])
+    assert (spend_sent(receiver, earlier), spend_sent(receiver, later)) == ([("new", 5)], [("new", 10)])
     assert run(final=True).count() == 202
-    assert spend_sent(later) == [("new", 10), ("corrected", 15)]
+    assert spend_sent(receiver, later) == [("new", 10), ("corrected", 15)]
+
+
+def test_a_running_stream_emits_at_once_and_corrects_when_its_timer_fires(spark, tmp_path):
+    bank, receiver, second = Bank(), Receiver(), timedelta(seconds=1)
+    later = bank.pay("someone", at("2025-06-02"), -10)
+    options = {"output": f"{tmp_path}/out", "every": second, "correction_delay": second, "sink": receiver}
+
+    def await_records(count):
+        deadline = time.monotonic() + 300
+        while len(receiver.records) < count and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(jobs.stream_event_features, spark, bank.write(tmp_path), **options)
+        try:
+            await_records(1)
+            deliver(bank, tmp_path, bank.pay("someone", at("2025-06-01"), -5))
+            await_records(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert spend_sent(receiver, later) == [("new", 10), ("corrected", 15)]
+    assert [record.value.sequence for record in receiver.records] == [1, 2, 3]

@@ -24,7 +24,7 @@ pytestmark = pytest.mark.usefixtures("compact_early")
     [
         (jobs.stream_interval_join, "outcomes", "outcome_updates"),
         (jobs.stream_card_limit_alerts, "card_alerts", "alert_updates"),
-        (jobs.stream_enriched_events, "enriched_events", "changes"),
+        (jobs.stream_enriched_events, "enriched_events", "landmarks"),
         (jobs.stream_event_features, "event_features", "feature_updates"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -83,7 +83,7 @@ def test_a_resumed_snapshot_repairs_a_replica_and_lost_changes_stay_lost(spark,
     assert first_chunk < (files := data_files(output)) and "IBAN " not in stored_text(output)
     assert resync().count() == len(expected) and data_files(output) == files
 
-    lost = [bank.change(TRANSACTIONS, "u", rows[name], 7, at("2025-07-31")) for name in ("replaced", "deleted", "fleeting")]
+    lost = [bank.change(TRANSACTIONS, "u", rows[n], 7, at("2025-07-31")) for n in ("replaced", "deleted", "fleeting")]
     deliver(bank, tmp_path / "in", *lost, bank.change(TRANSACTIONS, "u", rows["inserted"] | {"amount": 4}, 10, cut))
     amounts = {"same": 1, "replaced": 2, "inserted": 4, "newer": 3}
     assert dict(follow().select("record_key", "measure").collect()) == {uid(name): n for name, n in amounts.items()}
@@ -106,9 +106,11 @@ def test_a_running_ingest_deletes_expired_rows_and_a_later_run_lists_them(spark,
         untouched = {path for path in data_files(output / "daily") if path.parent.name == "month=202506"}
         deliver(bank, tmp_path, arrives("live", "2025-07-14", "2025-07-14"))
         query.processAllAvailable()
-        deliver(bank, tmp_path, arrives("ancient", "2024-04-10", "2025-07-02"), arrives("late", "2025-06-01", "2025-07-02"))
+        back_dated = [arrives("ancient", "2024-04-10", "2025-07-02"), arrives("late", "2025-06-01", "2025-07-02")]
+        deliver(bank, tmp_path, *back_dated)
         query.processAllAvailable()
-        assert list(map(holding, ["ancient", "recent", "late", "live"])) == [set(), {"daily"}, {"daily"}, {"ledger", "daily"}]
+        assert not holding("ancient") and holding("live") == {"ledger", "daily"}
+        assert holding("recent") == holding("late") == {"daily"}
         assert untouched < data_files(output) and not (output / "awaiting_removal").exists()
 
     deliver(bank, tmp_path, arrives("next", "2025-08-01", "2025-08-01"))
