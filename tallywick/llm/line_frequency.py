@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from tallywick.functions.expressions import derive, derive_once, let, named, record
 from tallywick.llm.tasks import whole_text
 from tallywick.llm.words import WORD_PATTERN
-from tallywick.operators.skew import lookup_join
+from tallywick.operators.skew import MAX_BROADCAST_KEYS, lookup_join
 from tallywick.sources.scratch import materialize, temporary_folder
 
 _WORD = f"r'{WORD_PATTERN}'"
 _LINES = r"split(text, '\n')"
+_DOCUMENT = ["document", "version"]
 _SYMBOLS = "[#*$%&|<>]"
 
 
@@ -46,8 +47,8 @@ def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
 
     The measures are those of ``text_measures``, then ``base_failed`` (too short or too repetitive),
     ``n_removed_lines`` and ``n_removed_words``. A document is also rejected if the removal takes too large a
-    share of its words or leaves too few. Only line hashes are counted across documents, and texts are shuffled
-    once, to meet their lines' verdicts.
+    share of its words or leaves too few. Only line hashes are counted across documents. The places of the lines
+    to remove are broadcast if they are few; otherwise the texts are shuffled once to meet them.
 
     A null text is empty, and so fails. A text of any length is judged whole, a repeated row gets the same result
     twice, other columns are ignored, and an empty table gives no rows.
@@ -56,8 +57,9 @@ def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     rows = derive(rows, version="xxhash64(text)", document="xxhash64(doc_id, host)")
     with temporary_folder(docs.sparkSession) as scratch:
         boilerplate = materialize(_boilerplate(derive(rows, lines=_LINES), limits, scratch))
+    is_small = (boilerplate.selectExpr("sum(size(removed))").first()[0] or 0) <= MAX_BROADCAST_KEYS
     found = derive(
-        text_measures(rows).join(boilerplate.hint("shuffle_hash"), ["document", "version"], "left"),
+        text_measures(rows).join(boilerplate.hint("broadcast" if is_small else "shuffle_hash"), _DOCUMENT, "left"),
         lines=_LINES,
         base_failed=f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words",
         removed="coalesce(removed, array())",
