@@ -79,8 +79,8 @@ class TopProducts:
     """
 
     def __init__(self, queries: SparseVectors, k: int, bars: np.ndarray | None = None) -> None:
-        heaviest_first = np.lexsort([-queries.values, queries.owners])
-        self._queries = SparseVectors(queries.coordinates[heaviest_first], queries.values[heaviest_first], queries.bounds)
+        by_weight = np.lexsort([-queries.values, queries.owners])
+        self._queries = SparseVectors(queries.coordinates[by_weight], queries.values[by_weight], queries.bounds)
         self._k = k
         self._bars = np.ones(len(queries), np.int64) if bars is None else np.maximum(bars, 1)
         self.best = np.empty((3, 0), np.int64)

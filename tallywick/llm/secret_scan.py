@@ -79,7 +79,8 @@ def scan_secrets(
     rows = docs.select("doc_id", *named(owner=f"`{owner}`", repository=f"`{repository}`", text=WHOLE_TEXT))
     with temporary_folder(docs.sparkSession) as scratch:
         matches = f"concat({', '.join(_matches(number, kind, limits) for number, kind in enumerate(_KINDS))})"
-        scanned = materialize(derive(rows, row_id="monotonically_increasing_id()", matches=matches).drop("text"), scratch)
+        scanned = derive(rows, row_id="monotonically_increasing_id()", matches=matches)
+        scanned = materialize(scanned.drop("text"), scratch)
         candidates = materialize(_located(scanned), scratch)
         held = lookup_join(candidates, ownership(candidates).hint("merge"), ["digest"], spread_by="row_id, start")
         return materialize(_per_document(scanned, _findings(held, limits)))
@@ -145,7 +146,8 @@ def _findings(candidates: DataFrame, limits: Ownership) -> DataFrame:
 
 def _per_document(scanned: DataFrame, findings: DataFrame) -> DataFrame:
     details = ("end", "is_base", "verdict", "n_owners", "n_repositories")
-    packed = findings.selectExpr("row_id", f"struct(start, kind, {', '.join(f'`{name}`' for name in details)}) AS found")
+    found = f"struct(start, kind, {', '.join(f'`{name}`' for name in details)})"
+    packed = findings.select("row_id", *named(found=found))
     names = f"array({', '.join(text(kind.name) for kind in _KINDS)})"
     finding = record(kind=f"{names}[f.kind]", start="f.start", **{name: f"f.`{name}`" for name in details})
     gathered = named(doc_id="max(doc_id)", findings=f"transform(sort_array(collect_list(found)), f -> {finding})")

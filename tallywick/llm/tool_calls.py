@@ -162,7 +162,8 @@ def _in_dependency_order() -> str:
         f"array_intersect({mentions}, blocks.id) = array_distinct(blocks.id) "
         "AND NOT exists(blocks, block -> array_contains(block.needs, block.id) IS TRUE)"
     )
-    step = record(block="blocks[place]", in_cycle="n >= size(sorted)", outside="if(is_closed, NULL, blocks[place].needs)")
+    outside = "if(is_closed, NULL, blocks[place].needs)"
+    step = record(block="blocks[place]", in_cycle="n >= size(sorted)", outside=outside)
     return let(
         f"transform(array_union(sorted, written), (place, n) -> {step})",
         written="sequence(0, size(blocks) - 1)",
@@ -188,7 +189,8 @@ def _links(events: DataFrame) -> DataFrame:
     exchanges = uses.groupBy("key", "called_at").agg(*named(**{n: f"{fold}({n})" for n, (fold, _) in ends.items()}))
 
     needs = known.selectExpr("key AS caller", "at", "explode(outside) AS id")
-    needs = lookup_join(derive(needs, key="struct(caller.conv_id, id)"), firsts, ["key"], spread_by="struct(caller, at)")
+    needs = derive(needs, key="struct(caller.conv_id, id)")
+    needs = lookup_join(needs, firsts, ["key"], spread_by="struct(caller, at)")
     unmet = needs.where("first_at IS NULL OR first_at > at").selectExpr("caller AS key", "at", "true AS is_unmet")
     pairs = lookup_join(uses.drop(*ends), exchanges, ["key", "called_at"], spread_by="at", busy=busy)
     return pairs.join(unmet.distinct(), ["key", "at"], "left").selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hmac
 import random
 import re
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from hashlib import sha256
 from ipaddress import IPv4Address
 
@@ -141,7 +141,8 @@ def test_a_day_has_one_pseudonym_in_every_layout(spark, day_first):
         usual, other = ("%d/%m/%Y", "%m/%d/%Y")[:: 1 if day_first else -1]
         layouts = ["%Y-%m-%d", "%d.%m.%Y", usual, "%-d %B %Y", "%B %-d, %Y", *[other] * (like.day > 12)]
         loose = [usual.replace("%", "%-"), "%-d.%-m.%Y"] * (min(like.day, like.month) < 10)
-        return "|".join("; ".join(map(day.strftime, part)) for part in (layouts, loose + ["%b %-d, %Y"] * (like.month != 5)))
+        loose += ["%b %-d, %Y"] * (like.month != 5)
+        return "|".join("; ".join(map(day.strftime, part)) for part in (layouts, loose))
 
     days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
     texts = [*(spellings(day, day) for day in days), "29 February 1900; 31 April 1984; 2/29/1983; 13/13/1984"]

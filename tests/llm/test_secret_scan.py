@@ -33,8 +33,9 @@ def base_matches(text):
 def test_base_spans_and_their_owners_equal_a_plain_scan(spark):
     chance = random.Random(13)
     pieces = [
-        *("token", "Secret", "API_KEY", "apikey", "passwd", "to\u212aen", "=", ":", " = ", "'", '"', " ", "\n", "🙂", "é"),
-        *("AKIA", "AKIAQ7ZX4M2P9W1KLT", "Q7ZX4M2P9W1KL", "9f3c1a7e5b2d8046", "9f3c1a7e5b2d804", "kT9/x+Lm.2-_", "short"),
+        *("token", "Secret", "API_KEY", "apikey", "passwd", "to\u212aen"),
+        *("=", ":", " = ", "'", '"', " ", "\n", "🙂", "é", "short", "kT9/x+Lm.2-_"),
+        *("AKIA", "AKIAQ7ZX4M2P9W1KLT", "Q7ZX4M2P9W1KL", "9f3c1a7e5b2d8046", "9f3c1a7e5b2d804"),
     ]
     rows = [(doc_id, text, None) for doc_id, text in odd_rows()]
     rows += [(n, "".join(chance.choices(pieces, k=40)), chance.choice(["a", "b", "c", None])) for n in range(100, 500)]
@@ -64,7 +65,7 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     rows += [(302, f"token={own}", "careless")]
     with written_plans() as plans:
         scanned = scan_secrets(frame(spark, rows, DOCS))
-    found = {doc_id: [(f.kind, f.verdict, f.n_owners, f.n_repositories) for f in fs] for doc_id, fs in scanned.collect()}
+    found = {n: [(f.kind, f.verdict, f.n_owners, f.n_repositories) for f in fs] for n, fs in scanned.collect()}
     assert found[0] == [("assign", "example", 5, 60)]
     assert found[100] == [("issued", "live", 1, 31)]
     assert found[200] == [("assign", "shared", 2, 2)]

@@ -122,7 +122,7 @@ def test_a_tokenizer_that_looks_across_words_is_refused_for_encoding_by_word():
         TextEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=2, by_word=True)
 
 
-@pytest.mark.parametrize("text", ["a <|ENDOFTEXT|> b", "The,<|StartOfText|>END <|endoftext|>", "J\u030c W\u030a, Plain"])
+@pytest.mark.parametrize("text", ["a <|ENDOFTEXT|> b", "The,<|StartOfText|>END <|endoftext|>", "J\u030c W\u030a, So"])
 def test_word_by_word_keeps_the_case_where_the_tokenizer_heeds_it(text):
     path = tokenizer_file("word_bpe_49k.json")
     ids, _ = TextEncoder(path, end_id=2, by_word=True).encode(pa.array([text]))

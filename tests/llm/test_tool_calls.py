@@ -116,7 +116,8 @@ def test_the_job_equals_plain_python_on_reused_ids_tags_in_strings_and_a_long_ch
             calls.append(call(name, *needs, arguments=arguments))
             results.append(result(name, said))
             asked = {"arguments": arguments, "depends_on": needs, "id": name, "name": "add"}
-            expected.append((canonical(role="assistant", tool_call=asked), ["invalid_arguments"] * (arguments["x"] != n)))
+            problems = ["invalid_arguments"] * (arguments["x"] != n)
+            expected.append((canonical(role="assistant", tool_call=asked), problems))
             expected.append((canonical(role="tool", content=said, tool_call_id=name), []))
         turns.append((conv_id, 2 * number, "assistant", "".join(calls)))
         turns.append((conv_id, 2 * number + 1, "tool", "".join(reversed(results))))
