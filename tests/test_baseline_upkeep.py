@@ -6,6 +6,7 @@ from bisect import bisect
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -24,6 +25,7 @@ from tallywick.plans.rollups.jobs import daily_metrics_backfill
 from tallywick.plans.rollups.warehouse import ROLLUPS, Warehouse
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.table import Batch
+from tallywick.streaming import jobs as streams
 from tests.support.bank import DEMO_MASKING_KEY, Bank, at, uid
 from tests.support.deliveries import Receiver, deliver
 from tests.support.failures import crash_before_commit
@@ -149,3 +151,14 @@ def test_a_back_dated_fact_changes_no_earlier_score_and_sending_resumes(spark, t
     jobs.customer_baseline(spark, str(tmp_path), output=f"{tmp_path}/other", computed_at=at("2025-07-03"))
     scores = jobs.published_baseline_scoring(spark, str(tmp_path), published=f"{tmp_path}/other")
     assert verdicts(scores) == [(None, None)] * 3 + [(-100, "I-18")] * 2
+
+
+def test_a_refresh_by_the_clock_ages_idle_customers_on_a_day_without_messages(spark, tmp_path):
+    bank, receiver = Bank(), Receiver()
+    bank.pay("idle", at("2025-06-01"), -10)
+    bank.pay("unchanged", at("2025-06-29"), -10)
+    for today in (date(2025, 7, 1), date(2025, 7, 2)):
+        with patch.object(streams, "day_of", return_value=today):
+            inbox = str(tmp_path) if receiver.records else bank.write(tmp_path)
+            streams.stream_baseline_refresh(spark, inbox, output=f"{tmp_path}/out", as_of=None, sink=receiver)
+    assert [(r.key, r.as_of, r.value.w30Count) for r in receiver.records[2:]] == [(uid("idle"), date(2025, 7, 2), 0)]

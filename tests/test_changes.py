@@ -130,7 +130,7 @@ def test_live_capture_masks_and_follows_each_delete_with_a_tombstone(spark, awkw
     assert Counter((row.key, row.value) for row in sent) == Counter((line["key"], line["value"]) for line in logged)
     written = stored_text(tmp_path)
     assert not [value for value in PERSONAL if value in written]
-    deletes = [(a, b) for a, b in pairwise(json_lines(tmp_path)) if '"op":"d"' in (a["value"] or "")]
+    deletes = [(a, b) for a, b in pairwise(json_lines(tmp_path / "topics")) if '"op":"d"' in (a["value"] or "")]
     assert deletes and all((after["key"], after["value"]) == (d["key"], None) for d, after in deletes)
 
 

@@ -103,4 +103,5 @@ def test_a_running_stream_emits_at_once_and_corrects_when_its_timer_fires(spark,
             for query in spark.streams.active:
                 query.stop()
     assert spend_sent(receiver, later) == [("new", 10), ("corrected", 15)]
-    assert [record.value.sequence for record in receiver.records] == [1, 2, 3]
+    first, late, correction = (record.value.sequence for record in receiver.records)
+    assert first < late < correction

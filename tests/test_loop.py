@@ -42,13 +42,16 @@ def test_the_loop_enriches_each_event_once_with_the_baseline_of_the_night_before
     first_day = [row[:-1] for row in sorted_rows(early) if row[-1] == date(2025, 5, 31)]
     assert first_day and set(first_day) <= set(sorted_rows(run_sql(awkward_dir, plain_sql("stream_enriched_events"))))
 
-    # The early events were enriched before any message came, so their baselines hold the export alone.
+    # The early events were enriched before any message came, so their baselines hold the export alone. So does
+    # the cache, which the events of its own day and of the next meet.
     facts = run_sql(awkward_dir, f"SELECT customer_id, day, amount, lsn FROM ({plain_sql('all_facts')})").to_pylist()
     early_ids = set(early["event_id"].to_pylist())
     for event in events.to_pylist():
-        assert event["baseline_date"] == event["event_time"].date() - timedelta(days=1)
+        day = event["event_time"].date()
+        is_cached = day in (date(2025, 5, 31), date(2025, 6, 1))
+        assert event["baseline_date"] == (date(2025, 5, 31) if is_cached else day - timedelta(days=1))
         own = (fact for fact in facts if fact["customer_id"] == event["customer_id"])
-        at_hand = (fact for fact in own if fact["lsn"] is None or event["event_id"] not in early_ids)
+        at_hand = (fact for fact in own if fact["lsn"] is None or not (is_cached or event["event_id"] in early_ids))
         ages = [((event["baseline_date"] - fact["day"]).days, fact["amount"]) for fact in at_hand]
         rise = sum((amount * ((0 <= age <= 30) - (61 <= age <= 90)) for age, amount in ages), Decimal(0))
         assert (event["w90_slope"] or 0) == round(rise / 2, 2)
