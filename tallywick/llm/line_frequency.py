@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallywick.functions.expressions import derive, derive_once, let, named, record
 from tallywick.llm.tasks import whole_text
 from tallywick.llm.words import WORD_PATTERN
-from tallywick.operators.skew import MAX_BROADCAST_KEYS, lookup_join
+from tallywick.operators.skew import lookup_join
 from tallywick.sources.scratch import materialize, temporary_folder
 
 _WORD = f"r'{WORD_PATTERN}'"
@@ -38,7 +38,9 @@ class LineLimits:
     max_removed_percent: int = 70
 
 
-def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
+def filter_frequent_lines(
+    docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits(), *, max_listed: int = 100_000
+) -> DataFrame:
     """One row per input row: ``doc_id``, its measures, the verdict ``kept`` and the ``clean_text``.
 
     ``host`` is a SQL expression such as ``parse_url(url, 'HOST')``; null is a host like any other. Lines
@@ -47,8 +49,8 @@ def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
 
     The measures are those of ``text_measures``, then ``base_failed`` (too short or too repetitive),
     ``n_removed_lines`` and ``n_removed_words``. A document is also rejected if the removal takes too large a
-    share of its words or leaves too few. Only line hashes are counted across documents. The places of the lines
-    to remove are broadcast if they are few; otherwise the texts are shuffled once to meet them.
+    share of its words or leaves too few. Only line hashes are counted across documents. Up to ``max_listed``
+    spellings of frequent lines go into the plan itself; with more, the texts are shuffled once to meet theirs.
 
     A null text is empty, and so fails. A text of any length is judged whole, a repeated row gets the same result
     twice, other columns are ignored, and an empty table gives no rows.
@@ -56,14 +58,11 @@ def filter_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     rows = docs.select("doc_id", whole_text(), *named(host=f"xxhash64(string({host}))"))
     rows = derive(rows, version="xxhash64(text)", document="xxhash64(doc_id, host)")
     with temporary_folder(docs.sparkSession) as scratch:
-        boilerplate = materialize(_boilerplate(derive(rows, lines=_LINES), limits, scratch))
-    is_small = (boilerplate.selectExpr("sum(size(removed))").first()[0] or 0) <= MAX_BROADCAST_KEYS
+        marked = _with_removed(rows, _frequent_lines(rows, limits, scratch), max_listed)
     found = derive(
-        text_measures(rows).join(boilerplate.hint("broadcast" if is_small else "shuffle_hash"), _DOCUMENT, "left"),
-        lines=_LINES,
+        text_measures(marked),
         base_failed=f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words",
-        removed="coalesce(removed, array())",
-        n_removed_words="coalesce(n_removed_words, 0)",
+        n_removed_words=f"aggregate(removed, 0L, (total, place) -> total + regexp_count(lines[place], {_WORD}))",
     )
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), place -> lines[place])"
     enough_left = (
@@ -120,12 +119,24 @@ def _repeated_words() -> str:
     )
 
 
-def _boilerplate(rows: DataFrame, limits: LineLimits, scratch: str) -> DataFrame:
-    """Per document with frequent lines: their places as ``removed``, and ``n_removed_words``."""
-    lines = rows.selectExpr("document", "version", "host", "posexplode(lines) AS (place, content)")
+def _with_removed(rows: DataFrame, frequent: DataFrame, max_listed: int) -> DataFrame:
+    """Add each text's ``lines``, and the places of those that are ``removed``."""
+    spellings = frequent.select("spelling").distinct().limit(max_listed + 1).collect()
+    if len(spellings) > max_listed:
+        places = materialize(frequent.groupBy(*_DOCUMENT).agg(*named(removed="collect_set(place)")))
+        joined = rows.join(places.hint("shuffle_hash"), _DOCUMENT, "left")
+        return derive(joined, lines=_LINES, removed="coalesce(removed, array())")
+    listed = ", ".join(f"{row.spelling}L" for row in spellings) or "NULL"
+    places = f"filter(sequence(0, size(lines) - 1), place -> xxhash64(host, lines[place]) IN ({listed}))"
+    return derive(derive(rows, lines=_LINES), removed=places)
+
+
+def _frequent_lines(rows: DataFrame, limits: LineLimits, scratch: str) -> DataFrame:
+    """Every occurrence of a frequent line: its document, its ``place``, and a hash of its host and ``spelling``."""
+    lines = rows.selectExpr(*_DOCUMENT, "host", f"posexplode({_LINES}) AS (place, content)")
     lines = derive_once(lines, words=f"regexp_extract_all(lower(content), {_WORD}, 0)").where("size(words) > 0")
     normal_form = "regexp_replace(array_join(words, ' '), '[0-9]+', '0')"
-    lines = derive(lines, line=f"xxhash64({normal_form})", size="size(words)").drop("content", "words")
+    lines = derive(lines, line=f"xxhash64({normal_form})", spelling="xxhash64(host, content)").drop("content", "words")
     lines = materialize(lines, scratch)
 
     holders = named(holders="count(DISTINCT version)")
@@ -142,10 +153,4 @@ def _boilerplate(rows: DataFrame, limits: LineLimits, scratch: str) -> DataFrame
         scratch,
     )
 
-    removed = lookup_join(lines, frequent, ["host", "line"], spread_by="document", how="left_semi")
-    return (
-        removed.select("document", "version", "place", "size")
-        .distinct()
-        .groupBy("document", "version")
-        .agg(*named(removed="collect_list(place)", n_removed_words="sum(size)"))
-    )
+    return lookup_join(lines, frequent, ["host", "line"], spread_by="document", how="left_semi")

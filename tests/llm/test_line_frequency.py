@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tallywick.llm.line_frequency import LineLimits, filter_frequent_lines
 from tests.llm.support import frame, in_order, odd_rows, prose, with_clashing_columns
 
@@ -54,7 +56,8 @@ def test_frequent_lines_go_on_their_own_host_only(spark):
     assert in_order(found.select("doc_id", "clean_text", "kept", "n_removed_words")) == in_order(expected * 2)
 
 
-def test_cleaned_texts_and_verdicts_equal_plain_python(spark):
+@pytest.mark.parametrize("max_listed", [0, 100_000])
+def test_cleaned_texts_and_verdicts_equal_plain_python(spark, max_listed):
     chance = random.Random(1)
     stock = [" ".join(prose(chance, chance.randint(1, 40))) for _ in range(40)]
 
@@ -79,5 +82,5 @@ def test_cleaned_texts_and_verdicts_equal_plain_python(spark):
         clean = "\n".join(part for part, n in counted if n <= 20 and (n < 4 or 10 * n <= 3 * len(texts[host])))
         is_enough = len(clean.split()) >= max(50, 0.3 * len(text.split()))
         expected.append((doc_id, clean, is_enough and not measures(text)[-1]))
-    found = filter_frequent_lines(frame(spark, rows, DOCUMENTS)).select("doc_id", "clean_text", "kept")
-    assert in_order(found) == in_order(expected)
+    found = filter_frequent_lines(frame(spark, rows, DOCUMENTS), max_listed=max_listed)
+    assert in_order(found.select("doc_id", "clean_text", "kept")) == in_order(expected)
