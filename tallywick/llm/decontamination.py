@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     are those of the items that occur, as sorted strings.
 
     Null texts have no words, an item without an id still hits, rows that repeat an id and its text give
-    one result, and other columns are ignored. Only the hits are shuffled.
+    one result, and other columns are ignored. An empty table gives no rows. Only the hits are shuffled.
     """
     return _findings(docs, benchmark, rule).select("row.doc_id", "*").drop("row")
 

@@ -56,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_
 
     ``round_trips`` tells whether decoding gives the text back; it cannot for a text with the space mark
     U+2581. Null and empty texts have no ids, equal texts get equal ids, and no length is too long.
-    Nothing is shuffled.
+    An empty table gives no rows, and nothing is shuffled.
     """
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(Path(model_path).read_bytes()))
 

@@ -83,7 +83,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """One row per input row: ``doc_id`` and a ``score`` from 0 to 1.
 
     A null text scores as the empty one, equal texts score alike, and other columns are ignored. Nothing
-    is shuffled, and statistics that no rule uses are not computed.
+    is shuffled, and statistics that no rule uses are not computed. An empty table gives no rows.
     """
     return text_statistics(docs).select("doc_id", model.probability().alias("score"))
 

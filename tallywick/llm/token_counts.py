@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("d
 
     The count is that of the tokenizers library for a byte-level BPE file, with nothing added at either
     end; a special token's string in a text is one token. Null and empty texts count 0, repeated rows
-    are counted again, and texts of any length are counted whole. Nothing is shuffled.
+    are counted again, and texts of any length are counted whole. An empty table gives no rows, and nothing
+    is shuffled.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(Path(tokenizer_path).read_text("utf-8")))
 

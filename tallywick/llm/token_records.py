@@ -129,7 +129,8 @@ def write_records(docs: DataFrame, folder: str, encoder: TextEncoder) -> None:
 
     A null or empty text is its end id alone. Repeated rows are all written; rows with one id are ordered
     by text, and those without an id come first. A shard appears whole under a name that a retried task
-    fills with the same bytes, and Spark commits the index only when all shards exist.
+    fills with the same bytes, and Spark commits the index only when all shards exist. An empty table gives
+    an empty index.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     location = Folder(docs.sparkSession, folder).uri

@@ -79,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """One row per input row: the columns to ``keep``, ``score``, ``n_windows`` and ``n_flagged``.
 
     Every window of every text is judged, and nothing is shuffled. Null and empty texts have no windows
-    and get the score of a text without flags. Equal texts get equal scores.
+    and get the score of a text without flags. Equal texts get equal scores, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "score double, n_windows long, n_flagged long"

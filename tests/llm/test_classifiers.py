@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from tallywick.llm.labels import training_sample
-from tallywick.llm.rule_ensemble import RuleEnsemble, score_quality, train_rule_ensemble
+from tallywick.llm.rule_ensemble import STATISTICS, RuleEnsemble, _fit_lasso, _paths, score_quality, train_rule_ensemble
 from tallywick.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import frame, in_order, odd_documents, odd_rows, prose
 
@@ -63,6 +64,36 @@ def test_rules_compile_to_a_plain_expression(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_lasso_equals_plain_proximal_gradient_descent():
+    chance, penalty = np.random.default_rng(2), 0.02
+    holds = chance.random((400, 8)) < 0.4
+    labels = (chance.random(400) < 1 / (1 + np.exp(1 - holds @ [3, -2, 1, 0, 0, 0, 0, 0]))).astype(int)
+    features, weights = np.column_stack([np.ones(400), holds]), np.zeros(9)
+    for _ in range(5000):
+        weights -= features.T @ (1 / (1 + np.exp(-features @ weights)) - labels) / 400
+        weights[1:] = np.sign(weights[1:]) * np.maximum(np.abs(weights[1:]) - penalty, 0)
+    assert _fit_lasso(holds, labels, penalty) == pytest.approx(weights, abs=1e-3) and 0 in weights
+
+
+def test_every_path_of_a_tree_becomes_a_rule():
+    first, second, *_ = STATISTICS
+    tree = """
+    If (feature 0 <= 9.0)
+     If (feature 0 <= 2.0)
+      Predict: 0.0
+     Else (feature 0 > 2.0)
+      Predict: 1.0
+    Else (feature 0 > 9.0)
+     If (feature 1 <= 0.5)
+      Predict: 1.0
+     Else (feature 1 > 0.5)
+      Predict: 0.0
+    """
+    low, high = (first, "<=", 9), (first, ">", 9)
+    rules = [{low}, {(first, "<=", 2)}, {low, (first, ">", 2)}, {high}]
+    assert list(map(set, _paths(tree))) == [*rules, {high, (second, "<=", 0.5)}, {high, (second, ">", 0.5)}]
+
+
 def test_compression_finds_a_few_abusive_words(spark):
     def abuse(chance, words):
         for _ in range(1 + len(words) // 60):
