@@ -3,11 +3,13 @@
 With shingles ordered rarest first, two similar sets share one early in both, and what remains from there
 on limits the size of the partner (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
 detection", WWW 2008). Sets that merely share boilerplate drop out at once. Sets that are connected
-already are never compared.
+already are never compared. The fillings of a template defeat these filters, and are left to deeper trees.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +43,7 @@ class Crowd:
         entries = early.selectExpr("shingle", "node", "size", reach).join(members.select("node", "parity"), "node")
         self._entries = materialize(entries, folder)
         self._busy = busy_keys(self._entries, ["shingle"])
-        self._min_percent = min_percent
+        self._min_percent, self._folder = min_percent, folder
 
     def pairs_with_centres(self, components: DataFrame) -> DataFrame:
         """Each set against the most central holder of each of its early shingles.
@@ -51,13 +53,23 @@ class Crowd:
         entries = self._hopeful(components)
         return self._candidates(entries.selectExpr("entry AS one", "centre AS two"))
 
-    def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """Every pair from different components that the filters cannot rule out."""
-        entries = self._hopeful(components)
-        strays = entries.where("entry.component != centre.component").selectExpr("shingle", "entry AS two")
+    def remaining_pairs(self, components: DataFrame, max_strays: int | None) -> tuple[DataFrame, DataFrame]:
+        """The pairs from different components that the filters cannot rule out, and each unsettled ``node``.
+
+        A *stray* holds a shingle but is not connected with its centre. Shingles with over ``max_strays`` give
+        no pairs, and all their holders are unsettled. So any link that is not paired has two unsettled ends.
+        """
+        entries = derive(self._hopeful(components), is_stray="entry.component != centre.component")
+        entries = materialize(entries.select("shingle", "entry", "is_stray"), self._folder)
+        strays = entries.where("is_stray").selectExpr("shingle", "entry AS two")
         holders = entries.selectExpr("shingle", "entry AS one")
-        met = lookup_join(holders, strays, ["shingle"], spread_by="one.node", how="inner", busy=self._busy)
-        return self._candidates(met)
+        is_swamped = "false" if max_strays is None else f"count > {max_strays}"
+        swamped = strays.groupBy("shingle").count().where(is_swamped).select("shingle")
+        join = partial(lookup_join, keys=["shingle"], busy=self._busy)
+        few = join(strays, swamped, spread_by="two.node", how="left_anti")
+        met = join(holders, few, spread_by="one.node", how="inner")
+        unsettled = join(holders, swamped, spread_by="one.node", how="left_semi")
+        return self._candidates(met), unsettled.select("one.node").distinct()
 
     def _hopeful(self, components: DataFrame) -> DataFrame:
         """The entries of shingles held in several components, if some holder has a fitting size."""

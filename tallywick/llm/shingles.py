@@ -39,9 +39,9 @@ def fingerprints(sets: list[np.ndarray]) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
 
 
-def min_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
+def min_hashes(sets: list[np.ndarray], count: int, first_seed: int = 0) -> np.ndarray:
     """``count`` 16-bit digits per set. Two sets share a digit about as often as they are similar."""
-    factors = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(count)], np.uint32)
+    factors = np.array([xxhash.xxh32_intdigest(b"", first_seed + seed) | 1 for seed in range(count)], np.uint32)
     filled = [shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets]
     bounds, least = bounds_of(list(map(len, filled))), np.empty((count, len(sets)), np.uint32)
     for first, last in even_ranges(bounds, _SHINGLES_PER_STEP):
