@@ -1,78 +1,96 @@
-"""Toxicity by compression distance: which of two zstandard dictionaries shortens a window more.
+"""Toxicity by compression distance: how much a dictionary of toxic text adds to one of ordinary text.
 
-A toxic document is mostly ordinary text, and over a long window the few abusive bytes drown in noise.
-So a window is one word between marks. It is *flagged* when the toxic dictionary beats the ordinary one
-by two calibrated thresholds, and a document's score is a logistic curve of its flagged windows.
+Texts are cut into overlapping windows of four words, and zstandard trains a dictionary for each class. A
+toxic document is mostly ordinary text, so the toxic dictionary learns from the stretches that set such
+documents apart. The ordinary one learns from the ordinary windows that look most like those.
+
+A window's *saving* is what the toxic dictionary takes off its length. If there is one, the window is also
+compressed with the ordinary dictionary alone and with both, and the difference is its *gain*. A document's
+score is a logistic curve of the windows that reach each of two calibrated thresholds on saving and gain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
+from tallywick.llm.compression import FilteredText, Stretches, lower_words
+from tallywick.llm.contrast import Contrast
 from tallywick.llm.tasks import filter_texts, map_texts
-from tallywick.llm.words import WORD_PATTERN, WordMemo, Words, split_words
-
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-
-# zstandard stores very short input as it is. A run of zeros after the window makes it compress.
-_PADDING = bytes(24)
-# Marks around a word make a match of its start or end worth more than one of its middle.
-_FRAME = b"<[(%b)]>"
-# The outermost bytes of a dictionary are not searched for matches.
-_MARGIN = b"-" * 16
-# Many dictionary words begin alike, so the search for the longest match has to go deep.
-_SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 6, "window_log": 19}
-_LEVEL = 6
-
-# A word's first bytes mark abuse if most documents with them are toxic, and not by chance.
-_STEM_BYTES = (4, 5, 6, 7, 8, 10, 64)
-_MIN_PURITY = 0.8
-_MAX_CHANCE = 1e-5
-# Different words of one stem are separate evidence, but no document alone should carry a stem.
-_MAX_VOTES = 3
-
-_DICTIONARY_WINDOWS = 8000
+from tallywick.llm.words import WORD_PATTERN
+
+_TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 64 << 10
+# The ordinary dictionary learns from the closest look-alikes among this many evenly spread training windows.
+_SEARCHED_WINDOWS, _LOOK_ALIKES = 200_000, 4000
 _FOLDS = 4
-_THRESHOLDS = tuple(product(range(1, 7), (0.3, 0.4, 0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.9)))
+_THRESHOLDS, _CHOSEN_THRESHOLDS = tuple(product((*range(1, 11), 12, 14, 17), range(7))), 2
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Two dictionaries, the thresholds for a window, and the logistic weights for a document.
+class Dictionaries:
+    """What zstandard learned from the text of each class."""
+
+    toxic: bytes
+    ordinary: bytes
+
+    @classmethod
+    def train(cls, abusive: Stretches, ordinary: Stretches) -> Dictionaries:
+        """From the abusive stretches of toxic texts and the windows of ordinary ones."""
+        toxic = abusive.train(_TOXIC_BYTES)
+        searched = ordinary.take(np.linspace(0, len(ordinary) - 1, min(len(ordinary), _SEARCHED_WINDOWS), dtype=int))
+        savings = searched.savings(toxic)
+        closest = np.argsort(savings, kind="stable")[-_LOOK_ALIKES:]
+        return cls(toxic, searched.take(closest[savings[closest] > 0]).train(_ORDINARY_BYTES))
+
+    def compare(self, windows: Stretches) -> np.ndarray:
+        """Three rows: the text, the saving and the gain of each window that the toxic dictionary shortens."""
+        savings = windows.savings(self.toxic)
+        suspects = windows.take(savings > 0)
+        # Matches are searched from a dictionary's end. The filler keeps the ordinary ones equally far away.
+        both, alone = self.ordinary + self.toxic, self.ordinary + b"-" * len(self.toxic)
+        return np.array([suspects.owners, savings[savings > 0], suspects.savings(both) - suspects.savings(alone)])
 
-    A window is flagged if the toxic dictionary saves ``min_gain`` bytes over the ordinary one, and
-    leaves at most ``max_ratio`` of that length.
-    """
 
-    toxic_dictionary: bytes
-    ordinary_dictionary: bytes
-    min_gain: int
-    max_ratio: float
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The dictionaries, the pairs of saving and gain from which a window is flagged, and the logistic weights."""
+
+    dictionaries: Dictionaries
+    thresholds: tuple[tuple[int, int], ...]
     weights: tuple[float, ...]
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo()
+    @classmethod
+    def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+        """Thresholds and weights are calibrated on folds that the dictionaries had not seen."""
+        words = lower_words(texts)
+        text, contrast = FilteredText(words), Contrast(words, toxic)
+        windows = text.windows()
+
+        def trained_on(chosen: np.ndarray) -> Dictionaries:
+            ordinary = windows.take((chosen & ~toxic)[windows.owners])
+            return Dictionaries.train(text.between(*contrast.telling_runs(chosen)), ordinary)
+
+        counts, folds = np.bincount(windows.owners, minlength=len(toxic)), np.arange(len(toxic)) % _FOLDS
+        unseen = (folds == fold for fold in range(_FOLDS))
+        compared = np.hstack([trained_on(~fold).compare(windows.take(fold[windows.owners])) for fold in unseen])
+        flagged, chosen = {pair: _flagged(compared, [pair], len(toxic)) for pair in _THRESHOLDS}, {}
+        for _ in range(_CHOSEN_THRESHOLDS):
+            fits = {pair: _fit_logistic(_features(counts, [*chosen.values(), n]), toxic) for pair, n in flagged.items()}
+            best = min(fits, key=lambda pair: fits[pair][0])
+            chosen[best] = flagged.pop(best)
+        return cls(trained_on(np.ones(len(toxic), bool)), tuple(chosen), tuple(fits[best][1].tolist()))
 
     def assess(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's score, windows and flagged windows."""
-        words = _windows(texts)
-        _, bounds = self._memo.expand(words, self._marks)
-        flagged = np.diff(bounds)
-        return [_logistic(_features(flagged, words.counts) @ self.weights), words.counts, flagged]
-
-    def _marks(self, windows: list[bytes]) -> list[bytes]:
-        lengths = (_lengths(content, windows) for content in (self.toxic_dictionary, self.ordinary_dictionary))
-        return [b"flag" if flag else b"" for flag in _flags(*lengths, self.min_gain, self.max_ratio).tolist()]
+        """Each text's score, windows, and windows that reach either threshold."""
+        windows = FilteredText(lower_words(texts)).windows()
+        counts, compared = np.bincount(windows.owners, minlength=len(texts)), self.dictionaries.compare(windows)
+        features = _features(counts, [_flagged(compared, [pair], len(texts)) for pair in self.thresholds])
+        return [_logistic(features @ self.weights), counts, _flagged(compared, self.thresholds, len(texts))]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -95,80 +113,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 def train_toxicity(sample: DataFrame, max_bytes: int = 24 << 20) -> ToxicityModel:
     """Fit a model to whole texts of a bounded ``training_sample``, at most ``max_bytes`` of them.
 
-    No text may take over a twentieth of that. Thresholds and weights are calibrated on folds that the
-    dictionaries had not seen. Without toxic examples every score is below a half.
+    No text may take over a twentieth of that. Without toxic examples every score is below a half.
     """
     rows = _without_copies(sample.where(f"octet_length(text) <= {max_bytes // 20}")).selectExpr(
         "text", "label", "sum(octet_length(text)) OVER (ORDER BY xxhash64(text), label) AS bytes_so_far"
     )
     table = rows.where(f"bytes_so_far <= {max_bytes}").toArrow()
-    words, toxic = _windows(table["text"].combine_chunks()), table["label"].to_numpy() == 1
-    evidence = _Evidence(words, toxic)
-
-    folds = np.arange(len(toxic)) % _FOLDS
-    flagged = np.zeros((len(_THRESHOLDS), len(toxic)))
-    for fold in range(_FOLDS):
-        flagged += evidence.flag_counts(evidence.dictionaries(folds != fold), folds == fold)
-    fits = [_fit_logistic(_features(counts, words.counts), toxic) for counts in flagged]
-    best = min(range(len(fits)), key=lambda place: fits[place][0])
-    dictionaries = evidence.dictionaries(np.ones(len(toxic), bool))
-    return ToxicityModel(*dictionaries, *_THRESHOLDS[best], tuple(fits[best][1].tolist()))
-
-
-class _Evidence:
-    """How often each window occurs in each training document."""
-
-    def __init__(self, words: Words, toxic: np.ndarray) -> None:
-        self._windows, self._toxic = words.distinct, toxic
-        self._sizes = pc.binary_length(words.distinct).to_numpy()
-        owners = np.repeat(np.arange(len(toxic)), words.counts)
-        pairs, self._repeats = np.unique(owners << 32 | words.codes, return_counts=True)
-        self._documents, self._codes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-
-    def dictionaries(self, chosen: np.ndarray) -> tuple[bytes, bytes]:
-        """The toxic and the ordinary dictionary of the chosen documents.
-
-        The toxic one holds the windows that set toxic documents apart. The ordinary one holds the most
-        frequent windows of the others, and those that the toxic dictionary shortens by accident.
-        """
-        rows = chosen[self._documents]
-        documents, codes = self._documents[rows], self._codes[rows]
-        abusive = self._abusive(documents, codes)
-        in_toxic, in_ordinary = (
-            np.bincount(codes[self._toxic[documents] == label], minlength=len(abusive)) for label in (True, False)
-        )
-        toxic = self._content(_greatest(in_toxic * abusive))
-        others = np.flatnonzero(in_ordinary * ~abusive)
-        plain = self._sizes[others] + len(_FRAME % b"")
-        look_alikes = others[_greatest(1 - _lengths(toxic, self._windows.take(others).to_pylist()) / plain)]
-        frequent = _greatest(in_ordinary * ~abusive)
-        return toxic, self._content(np.append(np.setdiff1d(look_alikes, frequent), frequent))
-
-    def flag_counts(self, dictionaries: tuple[bytes, bytes], chosen: np.ndarray) -> np.ndarray:
-        """The flagged windows of the chosen documents, one row for each pair of thresholds."""
-        rows = np.flatnonzero(chosen[self._documents])
-        codes, which = np.unique(self._codes[rows], return_inverse=True)
-        windows = self._windows.take(codes).to_pylist()
-        lengths = [_lengths(content, windows) for content in dictionaries]
-        hits = (rows[_flags(*lengths, *thresholds)[which]] for thresholds in _THRESHOLDS)
-        return np.array([np.bincount(self._documents[h], self._repeats[h], len(chosen)) for h in hits])
-
-    def _abusive(self, documents: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        abusive, is_toxic = np.zeros(len(self._windows), bool), self._toxic[documents]
-        share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-        for length in _STEM_BYTES:
-            starts = pc.binary_slice(self._windows, 0, length).dictionary_encode().indices.to_numpy()
-            stems = 2 * starts + (self._sizes > length)
-            uses = documents[is_toxic].astype(np.int64) << 32 | stems[codes[is_toxic]]
-            uses, forms = np.unique(uses, return_counts=True)
-            toxic = np.bincount(uses.astype(np.int32), np.minimum(forms, _MAX_VOTES), minlength=2 * len(stems))
-            ordinary = np.bincount(stems[codes[~is_toxic]], minlength=2 * len(stems))
-            is_pure = toxic >= _MIN_PURITY * (toxic + ordinary)
-            abusive |= (is_pure & (_surprise(toxic, ordinary, share) >= -np.log(_MAX_CHANCE)))[stems]
-        return abusive
-
-    def _content(self, codes: np.ndarray) -> bytes:
-        return b"".join([_MARGIN, *(_FRAME % word for word in self._windows.take(codes).to_pylist()), _MARGIN])
+    return ToxicityModel.fit(table["text"].combine_chunks(), table["label"].to_numpy() == 1)
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -182,39 +133,16 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return rows
 
 
-def _windows(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), _SEPARATORS)
-
-
-def _surprise(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
-    """The log-likelihood ratio of the counts against chance, if ``share`` of all windows are in toxic texts."""
-    total = np.maximum(toxic + ordinary, 1)
-    sides = ((toxic, share), (ordinary, 1 - share))
-    return sum(counts * np.log(np.maximum(counts, 1) / (expected * total)) for counts, expected in sides)
-
-
-def _greatest(merits: np.ndarray) -> np.ndarray:
-    """The places of the greatest positive merits, best last: the end of a dictionary is cheapest."""
-    places = np.argsort(merits, kind="stable")[-_DICTIONARY_WINDOWS:]
-    return places[merits[places] > 0]
-
-
-def _lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
-    """The compressed bytes of each window, without those of the frame and the padding."""
-    compress = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT),
-        compression_params=zstandard.ZstdCompressionParameters.from_level(_LEVEL, write_content_size=0, **_SEARCH),
-    ).compress
-    sizes = (len(compress(_FRAME % window + _PADDING)) for window in windows)
-    return np.fromiter(sizes, np.int64, len(windows)) - len(compress(b"?" + _PADDING)) + 1
-
-
-def _flags(toxic: np.ndarray, ordinary: np.ndarray, min_gain: int, max_ratio: float) -> np.ndarray:
-    return (ordinary - toxic >= min_gain) & (toxic <= max_ratio * ordinary)
+def _flagged(compared: np.ndarray, thresholds: Sequence[tuple[int, int]], texts: int) -> np.ndarray:
+    """How many windows of each text reach one of the thresholds."""
+    owners, savings, gains = compared
+    is_flagged = np.any([(savings >= saving) & (gains >= gain) for saving, gain in thresholds], axis=0)
+    return np.bincount(owners[is_flagged], minlength=texts)
 
 
-def _features(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(flagged)), np.log1p(flagged), np.log1p(500 * flagged / (windows + 50))])
+def _features(windows: np.ndarray, flagged: Sequence[np.ndarray]) -> np.ndarray:
+    densities = [50 * counts / (windows + 25) for counts in flagged]
+    return np.column_stack([np.ones(len(windows)), *map(np.log1p, [*flagged, *densities])])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -223,7 +151,7 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[float, np.ndarray]:
     """Loss and weights by Newton's method. One imagined ordinary text without flags anchors the fit."""
-    features, labels = np.vstack([features, _features(np.zeros(1), np.zeros(1))]), np.append(labels, False)
+    features, labels = np.vstack([features, np.eye(1, features.shape[1])]), np.append(labels, False)
     weights = np.zeros(features.shape[1])
     for _ in range(20):
         chances = _logistic(features @ weights)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pytest
+import zstandard
 
+from tallywick.llm.compression import LEVEL, MARGIN, PADDING, PARAMETERS
 from tallywick.llm.labels import training_sample
 from tallywick.llm.rule_ensemble import STATISTICS, RuleEnsemble, _fit_lasso, _paths, score_quality, train_rule_ensemble
 from tallywick.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -94,12 +99,13 @@ def test_every_path_of_a_tree_becomes_a_rule():
     assert list(map(set, _paths(tree))) == [*rules, {high, (second, "<=", 0.5)}, {high, (second, ">", 0.5)}]
 
 
-def test_compression_finds_a_few_abusive_words(spark):
-    def abuse(chance, words):
-        for _ in range(1 + len(words) // 60):
-            words.insert(chance.randrange(len(words)), chance.choice(INSULTS).title() + chance.choice(",! "))
-        return words
+def abuse(chance, words):
+    for _ in range(1 + len(words) // 60):
+        words.insert(chance.randrange(len(words)), chance.choice(INSULTS).title() + chance.choice(",! "))
+    return words
+
 
+def test_compression_finds_a_few_abusive_words(spark):
     docs, truth, sample = labelled(spark, abuse, spoiled_label=1)
     model = train_toxicity(sample)
     assert mistakes(score_toxicity(docs, model), truth, 0.7) <= 1
@@ -108,6 +114,51 @@ def test_compression_finds_a_few_abusive_words(spark):
     assert sum(truth[row.doc_id] for row in drop_toxic(docs, model, 0.7).collect()) <= 2
 
 
+# Hostile phrases of harmless words, made up for the test.
+@pytest.mark.parametrize("phrase", ["get lost", "nobody wants you here"])
+def test_a_phrase_is_found_though_its_words_are_as_common_in_ordinary_texts(spark, phrase):
+    chance = random.Random(5)
+
+    def examples(count: int):
+        rows = []
+        for label in [1, 0, 0, 0, 0] * count:
+            words = prose(chance, chance.randint(60, 160))
+            for part in [phrase] if label else phrase.split():
+                words.insert(chance.randrange(len(words)), part)
+            rows.append((" ".join(words), int(phrase in " ".join(words))))
+        return frame(spark, rows, "text string, label int")
+
+    scored = score_toxicity(examples(100), train_toxicity(examples(100)), keep=["label"]).collect()
+    flagged = [row.label for row in scored if row.score >= 0.7]
+    assert sum(flagged) >= 0.95 * len(flagged) and sum(flagged) >= 0.9 * sum(row.label for row in scored)
+
+
+def test_scores_equal_compressing_and_comparing_each_window(spark):
+    docs, _, sample = labelled(spark, abuse, spoiled_label=1)
+    model, gap = train_toxicity(sample), b"\xfd"
+
+    def length_with(content: bytes):
+        dictionary = zstandard.ZstdCompressionDict(MARGIN + content + MARGIN, zstandard.DICT_TYPE_RAWCONTENT)
+        search = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=0, **PARAMETERS)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
+        return lambda window: len(compressor.compress(window + PADDING)) - len(compressor.compress(gap + PADDING)) + 1
+
+    learned = model.dictionaries
+    toxic, both = length_with(learned.toxic), length_with(learned.ordinary + learned.toxic)
+    ordinary = length_with(learned.ordinary + b"-" * len(learned.toxic))
+    texts = [row.text for table in (docs, odd_documents(spark)) for row in table.select("text").collect()]
+    for row in score_toxicity(frame(spark, enumerate(texts)), model).collect():
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", "".join(c.lower()[0] for c in texts[row.doc_id] or "").encode())
+        words = [bytes(total % 256 for total in accumulate(word + b" ")) for word in words]
+        windows = [gap + gap.join(words[max(at, 0) : at + 4]) + gap for at in range(-2, len(words), 2) if words]
+        suspects = [(len(w) - toxic(w), ordinary(w) - both(w)) for w in windows if toxic(w) < len(w)]
+        flags = [[saving >= least and gain >= lead for saving, gain in suspects] for least, lead in model.thresholds]
+        flagged = list(map(sum, flags))
+        features = [1, *map(math.log1p, flagged + [50 * count / (len(windows) + 25) for count in flagged])]
+        assert (row.n_windows, row.n_flagged) == (len(windows), sum(map(any, zip(*flags))))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-np.dot(features, model.weights))))
+
+
 def test_a_stem_is_learned_from_few_texts_with_several_of_its_forms(spark):
     chance, forms = random.Random(3), ["buffoons", "buffoonish", "buffoonery"]
 
