@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tallywick.llm.tasks import binaries, ranges, raw_bytes
+from tallywick.llm.tasks import binaries, bounds_of, ranges, raw_bytes
 from tallywick.llm.words import Words, split_words
 
 # Every word lies in two windows, and every phrase of up to three words lies whole in one.
@@ -30,6 +30,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _GAP = b"\xfd"
 # With this after it, even a word of three letters is long enough for a match.
 _ENDING = b" "
+_PER_CALL = 8192
 _COVER = {"k": 32, "d": 6, "f": 18, "split_point": 1.0, "steps": 1}
 # The three initial repeat offsets, which end the entropy tables of a trained dictionary (RFC 8878).
 _HEADER_END = struct.pack("<3I", 1, 4, 8)
@@ -56,17 +57,24 @@ class Stretches:
         data = self.data
         return (data[start:end] for start, end in zip(memoryview(self.starts), memoryview(self.ends)))
 
-    def take(self, chosen: np.ndarray) -> Stretches:
-        """The stretches that a mask or a list of places picks."""
+    def take(self, chosen: np.ndarray | slice) -> Stretches:
+        """The stretches that a mask, a slice or a list of places picks."""
         return Stretches(self.data, self.starts[chosen], self.ends[chosen], self.owners[chosen])
 
     def savings(self, dictionary: bytes) -> np.ndarray:
         """By how many bytes each stretch shrinks, leaving aside those of the frame and the padding."""
         content = zstandard.ZstdCompressionDict(MARGIN + dictionary + MARGIN, zstandard.DICT_TYPE_RAWCONTENT)
         search = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=0, **PARAMETERS)
-        compress = zstandard.ZstdCompressor(dict_data=content, compression_params=search).compress
-        lengths = np.fromiter((len(compress(stretch + PADDING)) for stretch in self), np.int64, len(self))
-        return self.ends - self.starts + len(compress(_GAP + PADDING)) - len(_GAP) - lengths
+        compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=search)
+        sizes = self.ends - self.starts
+        savings = sizes + len(compressor.compress(_GAP + PADDING)) - len(_GAP)
+        for first in range(0, len(self), _PER_CALL):
+            part = slice(first, first + _PER_CALL)
+            padded = sizes[part] + len(PADDING)
+            segments = np.column_stack([bounds_of(padded)[:-1], padded]).tobytes()
+            inputs = zstandard.BufferWithSegments(PADDING.join(self.take(part)) + PADDING, segments)
+            savings[part] -= np.fromiter(map(len, compressor.multi_compress_to_buffer(inputs)), np.int64, len(padded))
+        return savings
 
     def train(self, size: int) -> bytes:
         """The content of a dictionary of at most ``size`` bytes. Too few stretches for the trainer are all kept.
