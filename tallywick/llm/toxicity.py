@@ -50,7 +50,10 @@ class Dictionaries:
     def compare(self, windows: Stretches) -> np.ndarray:
         """Three rows: the text, the saving and the gain of each window that the toxic dictionary shortens."""
         savings = windows.savings(self.toxic)
-        suspects = windows.take(savings > 0)
+        shortened = windows.take(savings > 0)
+        # What a window saves by repeating itself is not the dictionary's doing.
+        savings = savings[savings > 0] - shortened.savings(b"")
+        suspects = shortened.take(savings > 0)
         # Matches are searched from a dictionary's end. The filler keeps the ordinary ones equally far away.
         both, alone = self.ordinary + self.toxic, self.ordinary + b"-" * len(self.toxic)
         return np.array([suspects.owners, savings[savings > 0], suspects.savings(both) - suspects.savings(alone)])

@@ -110,6 +110,7 @@ def test_compression_finds_a_few_abusive_words(spark):
     model = train_toxicity(sample)
     assert mistakes(score_toxicity(docs, model), truth, 0.7) <= 1
     assert_scores_odd_rows(score_toxicity(odd_documents(spark), model))
+    assert score_toxicity(frame(spark, [(0, "repetition " * 5000)]), model).first().n_flagged == 0
     assert in_order(drop_toxic(odd_documents(spark), model, 0.7)) == in_order(odd_documents(spark))
     assert sum(truth[row.doc_id] for row in drop_toxic(docs, model, 0.7).collect()) <= 2
 
@@ -145,13 +146,13 @@ def test_scores_equal_compressing_and_comparing_each_window(spark):
 
     learned = model.dictionaries
     toxic, both = length_with(learned.toxic), length_with(learned.ordinary + learned.toxic)
-    ordinary = length_with(learned.ordinary + b"-" * len(learned.toxic))
+    ordinary, bare = length_with(learned.ordinary + b"-" * len(learned.toxic)), length_with(b"")
     texts = [row.text for table in (docs, odd_documents(spark)) for row in table.select("text").collect()]
     for row in score_toxicity(frame(spark, enumerate(texts)), model).collect():
         words = re.findall(rb"[0-9a-z\x80-\xff]+", "".join(c.lower()[0] for c in texts[row.doc_id] or "").encode())
         words = [bytes(total % 256 for total in accumulate(word + b" ")) for word in words]
         windows = [gap + gap.join(words[max(at, 0) : at + 4]) + gap for at in range(-2, len(words), 2) if words]
-        suspects = [(len(w) - toxic(w), ordinary(w) - both(w)) for w in windows if toxic(w) < len(w)]
+        suspects = [(bare(w) - toxic(w), ordinary(w) - both(w)) for w in windows if toxic(w) < min(len(w), bare(w))]
         flags = [[saving >= least and gain >= lead for saving, gain in suspects] for least, lead in model.thresholds]
         flagged = list(map(sum, flags))
         features = [1, *map(math.log1p, flagged + [50 * count / (len(windows) + 25) for count in flagged])]
