@@ -15,7 +15,7 @@ from tallywick.functions.dates import date_literal, month_key, time_literal
 from tallywick.functions.expressions import derive, union_all
 from tallywick.operators.parallel import concurrently
 from tallywick.operators.skew import KeyFilter
-from tallywick.operators.upsert import NewestRows
+from tallywick.operators.upsert import NewestRows, Step
 from tallywick.plans.baselines.records import MESSAGE_SCHEMA, MESSAGE_VERSION, baseline_messages, no_messages
 from tallywick.plans.baselines.snapshot import Snapshot
 from tallywick.plans.baselines.totals import WindowTotals
@@ -52,13 +52,13 @@ class BaselineCache:
         """Upsert baseline messages, in any order and with any repeats."""
         self._rows.put(messages.select("key", "as_of", "value"), batch, progress)
 
-    def catch_up(self, published: Table) -> None:
-        """Take in those committed folders of a baseline log that have not been taken in before."""
+    def catch_up(self, published: Table, admit: Step = lambda rows: rows) -> None:
+        """Take in what ``admit`` keeps of those committed folders of a baseline log that are new to the cache."""
         folders = published.folders()
         if unread := sorted(set(folders) - set(self.table.progress().get("folders", ()))):
             # A file that vanishes meanwhile has been merged into a new folder, which comes next.
             reader = self.table.spark.read.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
-            self.put(reader.json(unread, recursiveFileLookup=True), progress={"folders": folders})
+            self.put(admit(reader.json(unread, recursiveFileLookup=True)), progress={"folders": folders})
 
     def messages(self, keys: KeyFilter | None = None) -> DataFrame:
         """The cached messages as they stand now: all, or those with a matching ``key``."""

@@ -26,7 +26,7 @@ class WindowTotals:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._tables = {
+        self.tables = {
             store: keyed_table(warehouse.spark, f"{warehouse.folder}/window_totals/{store.name}", "customer_id")
             for store in ROLLUPS
         }
@@ -41,9 +41,9 @@ class WindowTotals:
 
     def read(self, as_of: date, customers: KeyFilter) -> list[DataFrame] | None:
         """Stand-ins for these customers' rows of both rollups, or None unless the totals are up to date."""
-        if any(table.progress() != self._made_from(store, as_of) for store, table in self._tables.items()):
+        if any(table.progress() != self._made_from(store, as_of) for store, table in self.tables.items()):
             return None
-        buckets = (table.read(table.partitions_of(customers.keys)) for table in self._tables.values())
+        buckets = (table.read(table.partitions_of(customers.keys)) for table in self.tables.values())
         return [customers.keep(rows, spread_by="day, amount_sum_cents") for rows in buckets]
 
     def _made_from(self, store: Store, as_of: date) -> dict:
@@ -51,7 +51,7 @@ class WindowTotals:
         return {"as_of": as_of.isoformat(), "batches": source.writers(), **source.progress()}
 
     def _add(self, store: Store, facts: DataFrame, batch: Batch, as_of: date) -> None:
-        table, condense = self._tables[store], partial(_CONDENSE[store], as_of=as_of)
+        table, condense = self.tables[store], partial(_CONDENSE[store], as_of=as_of)
         after = self._made_from(store, as_of)
         before = after | {"batches": after["batches"] | {batch.writer: batch.number - 1}}
         if table.progress() == before:

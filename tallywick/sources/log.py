@@ -86,14 +86,15 @@ class Relay:
         """The ``sequence`` through which everything has been sent."""
         return max(map(int, self._notes.names()), default=0)
 
-    def drain(self) -> None:
-        """Send what has been committed since, one commit at a time and in their order."""
+    def drain(self, *, at_once: bool = False) -> None:
+        """Send what has been committed since: one commit at a time and in their order, or all ``at_once``."""
         sent, committed = self.position(), self._log.sequence()
         if committed <= sent:
             return
         with cached(self._log.since(sent).where(f"sequence <= {committed}")) as unsent:
-            for number in sorted({committed, *(row[0] for row in unsent.select("sequence").distinct().collect())}):
-                self._sink(with_record_id(unsent.where(f"sequence = {number}")))
+            numbers = [] if at_once else [row[0] for row in unsent.select("sequence").distinct().collect()]
+            for number in sorted({committed, *numbers}):
+                self._sink(with_record_id(unsent if at_once else unsent.where(f"sequence = {number}")))
                 self._note(f"{number:010d}")
 
     def _note(self, name: str) -> None:

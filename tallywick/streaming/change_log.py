@@ -11,6 +11,7 @@ from tallywick.schemas import TRANSACTIONS, TXN_MESSAGES
 from tallywick.sources.scratch import temporary_folder
 from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming.counts import MessageCounts
+from tallywick.streaming.suppression import SuppressionSet
 
 _KEY = ["transaction_id", "lsn"]
 _COLUMNS = [*_KEY, "op", "committed_at", "customer_id", "amount", "transaction_date"]
@@ -27,15 +28,16 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         layout = Layout("month", month_key(utc_day("committed_at")), ["committed_at"])
         self.table = Table(spark, f"{folder}/transaction_changes", layout)
+        self.erased = SuppressionSet(spark, folder)
         self._counts = MessageCounts(spark, folder, TXN_MESSAGES.name)
 
     def process(self, messages: DataFrame, batch: Batch) -> None:
-        """Append the changes of one micro-batch that the table does not hold yet."""
+        """Append the changes of one micro-batch that the table does not hold yet, but none of an erased customer."""
         if self.table.has(batch):
             return
         with temporary_folder(self.table.spark) as scratch:
-            decoded = self._counts.store(decode_messages(messages, [TRANSACTIONS]), batch, scratch)
-            changes = changes_of(decoded, TRANSACTIONS).select(_COLUMNS).distinct()
+            decoded = self.erased.apply(decode_messages(messages, [TRANSACTIONS]), [TRANSACTIONS])
+            changes = changes_of(self._counts.store(decoded, batch, scratch), TRANSACTIONS).select(_COLUMNS).distinct()
             if self.table.exists():
                 changes = not_yet_in(changes, self._committed_around(changes), _KEY)
             self.table.append(changes, batch)

@@ -2,39 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.functions.expressions import derive, named, one_of, record, text, union_all
+from tallywick.functions.expressions import derive, named, record, text, union_all
 from tallywick.functions.masking import token
 from tallywick.functions.money import present
 from tallywick.operators.parallel import concurrently
-from tallywick.operators.skew import KeyFilter, lookup_join
 from tallywick.plans.baselines.publishing import BaselineCache, BaselinePublisher
 from tallywick.plans.changes.capture import masked_rows
 from tallywick.plans.changes.decode import decode_messages
 from tallywick.plans.changes.merge import Replica
 from tallywick.plans.facts import CUSTOMER, transaction_facts
-from tallywick.plans.quality.erasure import erase_from_replica, erase_from_table
 from tallywick.plans.rollups.warehouse import COUNTERPART_DAILY, DAILY, EXPORT, LEDGER, Warehouse
 from tallywick.schemas import FEED_TABLES, MASKED_FIELDS, PUBLISHED_TABLES, TRANSACTIONS, SourceTable
-from tallywick.sources.log import Log, Relay
-from tallywick.sources.removal import RemovalIncomplete
-from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.table import Batch, Layout
-from tallywick.streaming.counts import SUPPRESSED, MessageCounts
-from tallywick.streaming.runner import run_batches
-
-log = logging.getLogger(__name__)
-
-
-def erased_customers(spark: SparkSession, folder: str) -> Log:
-    """The ids that are erased from the stores in a folder. Anyone may append while their stream is running."""
-    return Log(spark, f"{folder}/erased_customers", Layout("part", "0", CUSTOMER))
+from tallywick.sources.scratch import temporary_folder
+from tallywick.sources.table import Batch
+from tallywick.streaming.counts import MessageCounts
+from tallywick.streaming.suppression import Erasures, SuppressionSet, erasable, surviving_changes
 
 
 def tagged_feeds(feeds: Mapping[SourceTable, DataFrame]) -> DataFrame:
@@ -43,15 +31,10 @@ def tagged_feeds(feeds: Mapping[SourceTable, DataFrame]) -> DataFrame:
 
 
 class DownstreamStores:
-    """Masked replicas of the tables that name customers, the ledger, the rollups, and the baseline log and cache.
-
-    An erased id is stored first, and from then on keeps that customer's rows out of every micro-batch. The rows
-    that the stores hold already are removed between two batches, by the one process that writes them.
-    """
+    """Masked replicas of the tables that name customers, the ledger, the rollups, and the baseline log and cache."""
 
     def __init__(self, spark: SparkSession, folder: str, masking_key: str, as_of: date) -> None:
         self._spark = spark
-        self._folder = folder
         self._masking_key = masking_key
         self._as_of = as_of
         self._replicas = {t.name: Replica(spark, folder, t) for t in PUBLISHED_TABLES if "customer_id" in t.columns}
@@ -59,9 +42,9 @@ class DownstreamStores:
         self._cache = BaselineCache(spark, folder)
         self._publisher = BaselinePublisher(self._warehouse, self._cache)
         self._counts = {feed: MessageCounts(spark, folder, feed.name) for feed in FEED_TABLES}
-        self._erased = erased_customers(spark, folder)
-        self._removal = Relay(self._erased, f"{self._erased.path}/_removed", self._remove)
-        self._tried_through = 0
+        self._erased = SuppressionSet(spark, folder)
+        tables = erasable(*self._replicas.values(), self._warehouse, self._publisher, self._cache)
+        self._erasures = Erasures(self._erased, tables)
 
     def load(self, tables: Mapping[SourceTable, DataFrame]) -> None:
         """Start every store that does not exist yet from the source tables."""
@@ -76,19 +59,16 @@ class DownstreamStores:
 
     def follow(self, messages: DataFrame, name: str = "downstream", every: timedelta | None = None) -> None:
         """Consume a stream of ``tagged_feeds``, carrying out erasures as they are asked for."""
-        run_batches(messages, self._folder, name, self._process, every, self._remove_without_stopping)
+        self._erasures.follow(messages, name, self._process, every)
 
     def erase(self, customer_ids: DataFrame) -> None:
         """Store these ids, remove their rows and those of any unfinished erasure, and check every store."""
-        unknown = customer_ids.select(*CUSTOMER).dropna().distinct()
-        if self._erased.exists():
-            unknown = unknown.join(self._erased.read(), "customer_id", "left_anti")
-        self._erased.append(unknown)
-        self._remove_without_stopping()
+        self._erased.add(customer_ids)
+        self._erasures.carry_out()
 
     def confirm(self) -> None:
         """Raise ``RemovalIncomplete`` if erased rows remain in files of an earlier run, which no reader sees."""
-        self._removal.drain()
+        self._erasures.confirm()
 
     def census(self) -> DataFrame:
         """What the stores hold of each customer whom any of them names."""
@@ -113,70 +93,27 @@ class DownstreamStores:
         )
 
     def _process(self, messages: DataFrame, batch: Batch) -> None:
-        self._remove_without_stopping()
         with temporary_folder(self._spark) as scratch:
             concurrently(self._spark, (partial(self._take, feed, messages, batch, scratch) for feed in FEED_TABLES))
         self._warehouse.compact()
 
     def _take(self, feed: SourceTable, messages: DataFrame, batch: Batch, scratch: str) -> None:
         tables = FEED_TABLES[feed]
-        decoded = self._suppress(decode_messages(messages.where(f"feed = '{feed.name}'"), tables), tables)
-        stored = self._counts[feed].store(decoded, batch, scratch)
-        changes = {table.name: self._changes(stored, table) for table in tables}
+        decoded = self._erased.apply(decode_messages(messages.where(f"feed = '{feed.name}'"), tables), tables)
+        masked = derive(decoded, **{table.name: self._masked_row(table) for table in tables})
+        stored = self._counts[feed].store(masked, batch, scratch)
+        changes = {table.name: surviving_changes(stored, table) for table in tables}
         writes = [partial(self._replicas[name].apply, rows, batch=batch) for name, rows in changes.items()]
         if TRANSACTIONS.name in changes:
             facts = transaction_facts(changes[TRANSACTIONS.name].where("op != 'd'"))
             writes.append(partial(self._add_facts, facts, batch))
         concurrently(self._spark, writes)
 
-    def _suppress(self, decoded: DataFrame, tables: tuple[SourceTable, ...]) -> DataFrame:
-        """Mask the rows, and turn each change that names an erased customer into a delete of its key.
-
-        It cannot just be dropped: if it moved a card to that customer, the former holder must still lose it.
-        """
-        marked = derive(decoded, is_erased="false")
-        if self._erased.exists():
-            owned = derive(decoded, customer_id=f"coalesce({', '.join(f'{t.name}.customer_id' for t in tables)})")
-            erased = self._erased.read().selectExpr(*CUSTOMER, "true AS is_erased").distinct()
-            marked = lookup_join(owned, erased, CUSTOMER, spread_by="message_id")
-        marked = derive(marked, is_erased="status = 'ok' AND is_erased IS TRUE")
-        rows = {table.name: self._visible_row(table) for table in tables}
-        verdict = named(status=f"if(is_erased, '{SUPPRESSED}', status)", op="if(is_erased, 'd', op)", **rows)
-        return marked.select("source_table", "lsn", "committed_at", "message_id", "received_at", *verdict)
-
-    def _visible_row(self, table: SourceTable) -> str:
+    def _masked_row(self, table: SourceTable) -> str:
         values = {name: f"{table.name}.{name}" for name in self._replicas[table.name].source.columns}
         values |= {name: token(values[name], self._masking_key) for name in MASKED_FIELDS if name in values}
-        return record(**{name: v if name == table.key else f"if(is_erased, NULL, {v})" for name, v in values.items()})
-
-    def _changes(self, stored: DataFrame, table: SourceTable) -> DataFrame:
-        """Where the key is the customer's id, not even a delete may be left of a suppressed change."""
-        statuses = ["ok"] if table.key == "customer_id" else ["ok", SUPPRESSED]
-        own = stored.where(f"{one_of('status', statuses)} AND source_table = '{table.name}'")
-        return own.select(f"{table.name}.*", "op", "lsn", "committed_at", "message_id", "received_at")
+        return record(**values)
 
     def _add_facts(self, facts: DataFrame, batch: Batch) -> None:
         self._warehouse.add(facts, batch)
         self._publisher.refresh(facts, self._as_of, datetime.now(UTC), batch)
-
-    def _remove_without_stopping(self) -> None:
-        """Files that only an operator may delete are reported, and are no reason to stop a stream."""
-        if (asked := self._erased.sequence()) > self._tried_through:
-            try:
-                self._removal.drain()
-            except RemovalIncomplete as leftovers:
-                log.error("%s", leftovers)
-            self._tried_through = asked
-
-    def _remove(self, customer_ids: DataFrame) -> None:
-        with temporary_folder(self._spark) as scratch:
-            ids = materialize(customer_ids.select(*CUSTOMER), scratch)
-            customers, keys = KeyFilter(ids), KeyFilter(ids.toDF("key"))
-            removals = [
-                *(partial(erase_from_replica, replica, customers) for replica in self._replicas.values()),
-                *(partial(erase_from_table, table, customers) for table in self._warehouse.tables.values()),
-                *(partial(erase_from_table, table, keys) for table in (self._publisher.log, self._cache.table)),
-            ]
-            found = concurrently(self._spark, removals) if customers.size else []
-        if leftovers := [folder for folders in found for folder in folders]:
-            raise RemovalIncomplete(leftovers)

@@ -4,12 +4,16 @@ By default a job processes the input that has arrived, stops, and returns its re
 With ``every`` it keeps running at that interval. Jobs whose rows late input can change publish them to an
 update log, and also take ``final``: no more input is expected, so each row is appended to a plain table.
 A run without an ``output`` folder cannot be resumed, so its input is always final.
+
+The streams that keep replicas, ledgers, rollups or baselines carry out ``request_erasure``. They raise
+``RemovalIncomplete`` at their end if erased rows remain in files of an earlier run.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -59,7 +63,7 @@ from tallywick.sources.table import Batch
 from tallywick.streaming.change_log import ChangeLog
 from tallywick.streaming.correlation import EVENT_COLUMNS, Correlation
 from tallywick.streaming.counts import read_counts
-from tallywick.streaming.downstream import DownstreamStores, erased_customers, tagged_feeds
+from tallywick.streaming.downstream import DownstreamStores, tagged_feeds
 from tallywick.streaming.enrichment import CardAlerts, Enricher
 from tallywick.streaming.features.stream import FeatureStream
 from tallywick.streaming.holdings import LiveHoldings, holdings_input
@@ -67,6 +71,7 @@ from tallywick.streaming.ingest import ExpiringIngest, RestatedDays, Transaction
 from tallywick.streaming.loop import EnrichmentLoop, loop_input
 from tallywick.streaming.profiles import LiveProfiles
 from tallywick.streaming.runner import BatchStep, run_batches
+from tallywick.streaming.suppression import Erasable, Erasures, SuppressionSet, erasable
 from tallywick.streaming.topics import LIVE_MESSAGE, TopicConsumer, publish_changes
 
 log = logging.getLogger(__name__)
@@ -183,13 +188,14 @@ def downstream_erasure(
 
 
 def request_erasure(spark: SparkSession, data_dir: str, *, customer_ids: Sequence[str]) -> DataFrame:
-    """Have a running ``downstream_erasure`` erase more customers before its next batch. Returns all erased ids.
+    """Have a stream erase customers for good, before its next batch or on its next run. Returns all erased ids.
 
-    Here ``data_dir`` is that job's output folder.
+    Here ``data_dir`` is the output folder of a stream that keeps replicas, a ledger, rollups or baselines; any
+    other is refused. A ``stream_baseline_cache`` that follows the folder erases them too.
     """
-    erased = erased_customers(spark, data_dir)
-    erased.append(_listed(spark, customer_ids))
-    return erased.read().select("customer_id").distinct()
+    erased = SuppressionSet(spark, data_dir)
+    erased.add(_listed(spark, customer_ids))
+    return erased.ids()
 
 
 def message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,10 +221,12 @@ def stream_ingest_expiry(
     Time is that of the latest message. Returns the rows, facts and amount that each table has left of each day.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), day_tz=day_tz)
-    warehouse.load(Export.read(spark, data_dir, masking_key))
+    _load_export(warehouse, data_dir, masking_key)
     ingest = ExpiringIngest(warehouse, resolve_masking_key(spark, masking_key), sweep_every)
-    run_batches(Dataset(spark, data_dir).stream(TXN_MESSAGES), warehouse.folder, "expiring", ingest.process, every)
+    erasures = Erasures(ingest.erased, erasable(warehouse))
+    erasures.follow(Dataset(spark, data_dir).stream(TXN_MESSAGES), "expiring", ingest.process, every)
     ingest.sweep()
+    erasures.confirm()
     totals = named(row_count="count(*)", fact_count="sum(txn_count)", amount_sum_cents="sum(amount_sum_cents)")
     return present(
         _days_by_table(warehouse).groupBy("table_name", "day").agg(*totals),
@@ -320,9 +328,9 @@ def stream_late_data(
 ) -> DataFrame:
     """Fold back-dated transactions into the export's daily rollup, and list the restated days."""
     warehouse = Warehouse(spark, working_folder(spark, output), [DAILY])
-    warehouse.load(Export.read(spark, data_dir, masking_key))
+    _load_export(warehouse, data_dir, masking_key)
     restated = RestatedDays(warehouse)
-    _ingest("late-data", warehouse, data_dir, masking_key, every, restated.record)
+    _ingest("late-data", warehouse, data_dir, masking_key, every, restated.record, derived=erasable(restated.table))
     return present(
         restated.read(),
         "customer_id string, day date, txn_count bigint, amount_sum decimal(20,2), late_count bigint, "
@@ -334,9 +342,10 @@ def stream_change_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Store each transaction change exactly once, despite re-sent messages, replays and restarts."""
-    folder = working_folder(spark, output)
-    changes = ChangeLog(spark, folder)
-    run_batches(Dataset(spark, data_dir).stream(TXN_MESSAGES), folder, "changes", changes.process, every)
+    changes = ChangeLog(spark, working_folder(spark, output))
+    erasures = Erasures(changes.erased, erasable(changes.table))
+    erasures.follow(Dataset(spark, data_dir).stream(TXN_MESSAGES), "changes", changes.process, every)
+    erasures.confirm()
     return changes.read()
 
 
@@ -358,7 +367,7 @@ def stream_baseline_refresh(
     Returns the main figures of each customer's newest record.
     """
     warehouse = Warehouse(spark, working_folder(spark, output), ROLLUPS, day_tz)
-    warehouse.load(Export.read(spark, data_dir, masking_key))
+    _load_export(warehouse, data_dir, masking_key)
     publisher = BaselinePublisher(warehouse, sink=sink)
     ageing, started = BaselineAgeing(warehouse, publisher), datetime.now(UTC)
     if not as_of:
@@ -375,8 +384,8 @@ def stream_baseline_refresh(
         elif batch:
             publisher.refresh(facts, today, now, batch)
 
-    _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh, when_idle=refresh)
-    refresh()
+    derived = erasable(publisher, ageing.index)
+    _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh, when_idle=refresh, derived=derived)
     newest = newest_messages(publisher.log.read())
     favourite = named(top_token="min(struct(-payment_count, counterpart)).counterpart")
     favourites = published_profiles(newest).groupBy("customer_id").agg(*favourite)
@@ -408,14 +417,17 @@ def incremental_baseline(
     folder = working_folder(spark, output)
     rollups, cache = Warehouse(spark, folder, ROLLUPS, day_tz), BaselineCache(spark, folder)
     publisher = BaselinePublisher(rollups, cache, sink=sink)
-    rollups.load(Export.read(spark, data_dir, masking_key))
+    _load_export(rollups, data_dir, masking_key)
     publisher.seed_cache(export_day, midnight(export_day + ONE_DAY), EXPORT)
 
     warehouse, as_of = Warehouse(spark, folder, day_tz=day_tz), day_of(now - timedelta(microseconds=1), day_tz)
-    _ingest("scheduled-refresh", warehouse, data_dir, masking_key, None, partial(publisher.totals.add, as_of=as_of))
-    changes = recently_ingested(warehouse.partials(LEDGER), now, lookback_minutes)
-    run = Batch(f"last-{lookback_minutes}-minutes", to_micros(now))
-    publisher.refresh(changes, as_of, now, run)
+
+    def refresh() -> None:
+        changes = recently_ingested(warehouse.partials(LEDGER), now, lookback_minutes)
+        publisher.refresh(changes, as_of, now, Batch(f"last-{lookback_minutes}-minutes", to_micros(now)))
+
+    condense, derived = partial(publisher.totals.add, as_of=as_of), erasable(publisher, cache)
+    _ingest("scheduled-refresh", warehouse, data_dir, masking_key, None, condense, when_idle=refresh, derived=derived)
     return present(
         published_figures(cache.messages()),
         "customer_id string, as_of date, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
@@ -430,11 +442,15 @@ def stream_baseline_cache(
     """Follow a baseline log and keep each customer's newest record, with no expiry.
 
     Here ``data_dir`` is the output folder of a job that publishes baselines. The stream follows the log's
-    commits, so a record that a failed publisher wrote and never committed is not served.
+    commits, so a record that a failed publisher wrote and never committed is not served. Nor is
+    a customer who has been erased from that folder.
     """
     folder = working_folder(spark, output)
     cache, published = BaselineCache(spark, folder), baseline_log(spark, data_dir)
-    run_batches(published.commits(), folder, "cache", lambda *_: cache.catch_up(published), every)
+    erased = SuppressionSet(spark, data_dir)
+    erasures, admit = Erasures(erased, erasable(cache), folder), partial(erased.drop, column="key")
+    erasures.follow(published.commits(), "cache", lambda *_: cache.catch_up(published, admit), every)
+    erasures.confirm()
     return published_figures(cache.messages())
 
 
@@ -596,10 +612,19 @@ def _ingest(
     every: timedelta | None,
     afterwards: BatchStep | None = None,
     when_idle: Callable[[], None] = lambda: None,
+    derived: Sequence[Erasable] = (),
 ) -> None:
+    """Feed a warehouse, erasing from it and from the ``derived`` tables. ``when_idle`` also runs at the end."""
     ingest = TransactionIngest(warehouse, resolve_masking_key(warehouse.spark, masking_key))
+    erasures = Erasures(ingest.erased, [*erasable(warehouse), *derived])
     messages = Dataset(warehouse.spark, data_dir).stream(TXN_MESSAGES)
-    run_batches(messages, warehouse.folder, name, partial(ingest.process, afterwards=afterwards), every, when_idle)
+    erasures.follow(messages, name, partial(ingest.process, afterwards=afterwards), every, when_idle)
+    erasures.confirm()
+
+
+def _load_export(warehouse: Warehouse, data_dir: str, masking_key: str | None) -> None:
+    export = Export.read(warehouse.spark, data_dir, masking_key)
+    warehouse.load(replace(export, facts=SuppressionSet(warehouse.spark, warehouse.folder).drop(export.facts)))
 
 
 def _days_by_table(warehouse: Warehouse) -> DataFrame:
