@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from datetime import timedelta
 from functools import partial
@@ -30,6 +31,8 @@ from tallywick.streaming.history import Scope
 from tallywick.streaming.revisions import BY_EVENT_MONTH, CORRECTED, NEW, WITHDRAWN, RevisedRows
 from tallywick.streaming.runner import run_streams, stream_settings
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = """event_kind string, event_id string, customer_id string, event_time timestamp, balance decimal(20,2),
     spend_7d decimal(20,2), count_30d bigint, amount_30d decimal(20,2), last_app_at timestamp, wires_30d bigint,
     app_wires_30d bigint, streak int, narrowing boolean, session_drop double, mortgage_signals bigint,
@@ -53,42 +56,85 @@ class FeatureStream:
     def __init__(self, spark: SparkSession, folder: str, sink: Sink | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._state = Folder(spark, f"{folder}/state")
-        self._slices = SliceReports(spark, f"{folder}/state/slices")
         self._results = RevisedRows(spark, f"{folder}/feature_updates", EVENT_KEY, sink)
 
     def run(self, data_dir: str, every: timedelta | None, correction_delay: timedelta) -> None:
         """Consume the folder's transactions, app events and entity changes."""
-        data, partitions = Dataset(self._spark, data_dir), "spark.sql.shuffle.partitions"
+        data, live = Dataset(self._spark, data_dir), self._live()
+        live.run(data, Slicing.kept_in(live.state, partial(Slicing.choose, data)), every, correction_delay)
+
+    def reslice(self, data_dir: str) -> None:
+        """If someone has become busy since the state was built, build it anew with them in slices.
+
+        All input is read again into the next generation of the state, which publishes nothing while it catches
+        up. One commit then adds what the update log lacks and makes that generation the live one. Until then the
+        old one can go on running, and a stopped rebuild resumes. Input that has lost events is refused.
+        """
+        if not self._results.updates.exists():
+            return
+        data, live = Dataset(self._spark, data_dir), self._live()
+        wanted = Slicing.choose(data)
+        if Slicing.kept_in(live.state, lambda: wanted).covers(wanted, data):
+            return
+        rebuilt = _Generation(self._spark, self._folder, live.number + 1)
+        rebuilt.run(data, Slicing.kept_in(rebuilt.state, lambda: wanted))
+        with temporary_folder(self._spark) as scratch:
+            news = materialize(self._results.differences(rebuilt.results.current(), lambda rows: rows), scratch)
+            if not news.where(f"change = {WITHDRAWN}").isEmpty():
+                raise ValueError(f"{data_dir} no longer holds every published event, so the state cannot be rebuilt")
+            self._results.publish(news, progress={"generation": rebuilt.number})
+        log.info("%s and its checkpoints are no longer used", live.state.path)
+
+    def read(self, final: bool) -> DataFrame:
+        """Every event's features so far. If they are ``final``, each is first appended to the table of features."""
+        table = Table(self._spark, f"{self._folder}/event_features", BY_EVENT_MONTH)
+        return self._results.read(table if final else None)
+
+    def _live(self) -> _Generation:
+        number = self._results.updates.progress().get("generation", 0)
+        return _Generation(self._spark, self._folder, number, self._results)
+
+
+class _Generation:
+    """Both streams' state under one slicing. Without ``results`` to publish to, it keeps an update log of its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, number: int, results: RevisedRows | None = None) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._suffix = f"-{number}" if number else ""
+        self.number = number
+        self.state = Folder(spark, f"{folder}/state{self._suffix}")
+        self.results = results or RevisedRows(spark, f"{self.state.path}/catching_up", EVENT_KEY)
+        self._slices = SliceReports(spark, f"{self.state.path}/slices")
+
+    def run(
+        self, data: Dataset, slicing: Slicing, every: timedelta | None = None, delay: timedelta = timedelta(0)
+    ) -> None:
+        partitions = "spark.sql.shuffle.partitions"
         settings = _STATE_STORE | {
             partitions: self._spark.conf.get(partitions, None) or str(self._spark.sparkContext.defaultParallelism),
             # Timers make Spark run batches without input, which would never let a stream end by itself.
             "spark.sql.streaming.noDataMicroBatches.enabled": str(bool(every)),
         }
         ship_package(self._spark.sparkContext)
-        slicing, counts = Slicing.of(data, self._state), MessageCounts(data.spark, self._folder, ENTITY_CHANGES.name)
-        delay_ms = correction_delay // timedelta(milliseconds=1) if every else 0
+        counts = MessageCounts(data.spark, self._folder, ENTITY_CHANGES.name)
+        delay_ms = delay // timedelta(milliseconds=1) if every else 0
         self._wake_timers(delay_ms)
-        with listening("products", [counts]) as name:
+        with listening(f"products{self._suffix}", [counts]) as name:
             streams = {
-                "products": lambda: self._by_product(data, slicing, counts).queryName(name),
-                "customers": lambda: self._by_customer(data, slicing, delay_ms),
+                f"products{self._suffix}": lambda: self._by_product(data, slicing, counts).queryName(name),
+                f"customers{self._suffix}": lambda: self._by_customer(data, slicing, delay_ms),
             }
             run_streams(streams, self._folder, every, starting=partial(stream_settings, self._spark, settings))
 
-    def read(self, final: bool) -> DataFrame:
-        """Every event's features so far. If they are ``final``, each is first appended to the table of features."""
-        table = Table(self._spark, f"{self._folder}/event_features", BY_EVENT_MONTH)
-        return self._results.read(table if final else None)
-
     def _wake_timers(self, delay_ms: int) -> None:
         """Let the timers of the last run expire, and note this run's delay in a new file.
 
         Timers fire only in a batch, and after a restart Spark runs none until some source has a new file.
         """
-        if starts := self._state.names("starts"):
-            time.sleep(max(int(self._state.read_text(f"starts/{starts[-1]}")) - delay_ms, 0) / 1000)
-        self._state.create_text(f"starts/{len(starts):010d}", str(delay_ms))
+        if starts := self.state.names("starts"):
+            time.sleep(max(int(self.state.read_text(f"starts/{starts[-1]}")) - delay_ms, 0) / 1000)
+        self.state.create_text(f"starts/{len(starts):010d}", str(delay_ms))
 
     def _by_product(self, data: Dataset, slicing: Slicing, counts: MessageCounts) -> DataStreamWriter:
         decoded = counts.observed(decode_messages(data.stream(ENTITY_CHANGES), ENTITY_TABLES))
@@ -103,13 +149,13 @@ class FeatureStream:
         followed = keyed.applyInPandasWithState(
             timelines.follow_product, MARK_SCHEMA, timelines.PRODUCT_STATE, "append", "NoTimeout"
         )
-        return followed.writeStream.format("parquet").option("path", f"{self._state.path}/marks")
+        return followed.writeStream.format("parquet").option("path", f"{self.state.path}/marks")
 
     def _by_customer(self, data: Dataset, slicing: Slicing, delay_ms: int) -> DataStreamWriter:
         inputs = [
-            file_stream(data.spark, MARK_SCHEMA).parquet(f"{self._state.path}/marks"),
+            file_stream(data.spark, MARK_SCHEMA).parquet(f"{self.state.path}/marks"),
             marks.app_marks(app_activity(data.stream(APP_EVENTS))),
-            data.spark.readStream.text(f"{self._state.path}/starts").where("false").select(),
+            data.spark.readStream.text(f"{self.state.path}/starts").where("false").select(),
         ]
         # An event is also needed where it leaves a window, and an app event wherever the wires after it are.
         delays = f"""CASE kind WHEN {Kind.TRANSACTION} THEN array(0, {WEEK}, {MONTH})
@@ -128,7 +174,7 @@ class FeatureStream:
 
     def _publish(self, slicing: Slicing, emitted: DataFrame, number: int) -> None:
         """A repeated batch may emit more than it first did, if the delay has changed, so it is held against the log."""
-        updates, batch = self._results.updates, Batch("customers", number)
+        updates, batch = self.results.updates, Batch(f"customers{self._suffix}", number)
         with_nulls = derive(emitted, **{name: f"nullif({name}, {UNSET})" for name in timelines.FEATURES})
         with temporary_folder(self._spark) as scratch:
             reports = materialize(with_nulls, scratch)
@@ -139,14 +185,14 @@ class FeatureStream:
             if slicing.is_used:
                 completed = self._slices.complete(reports.where(slicing.is_partial), slicing)
                 entries.append(self._against_log(_as_entries(completed), scratch))
-            self._results.publish(union_all(entries), None if is_repeat else batch)
+            self.results.publish(union_all(entries), None if is_repeat else batch)
 
     def _against_log(self, entries: DataFrame, scratch: str) -> DataFrame:
         """Those of the entries that differ from what has been published, with the ``change`` that they make."""
-        if not self._results.updates.exists():
+        if not self.results.updates.exists():
             return derive(entries, change=NEW)
         fresh = materialize(entries.drop("change"), scratch)
-        return self._results.differences(fresh, Scope(fresh, scratch).within).where(f"change != {WITHDRAWN}")
+        return self.results.differences(fresh, Scope(fresh, scratch).within).where(f"change != {WITHDRAWN}")
 
 
 def _as_entries(reports: DataFrame) -> DataFrame:

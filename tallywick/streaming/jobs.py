@@ -493,15 +493,19 @@ def stream_event_features(
     output: str | None = None,
     every: timedelta | None = None,
     correction_delay: timedelta = timedelta(seconds=10),
+    reslice: bool = False,
     final: bool = False,
     sink: Sink | None = None,
 ) -> DataFrame:
     """Emit every transaction and app event with its balance, spend, wire habits, engagement, intent and card use.
 
     The features are those of the batch jobs, while accounts, cards and CRM profiles change. A running stream
-    gathers the corrections that late input calls for during ``correction_delay``.
+    gathers the corrections that late input calls for during ``correction_delay``. With ``reslice`` the state is
+    first rebuilt from the whole input if a customer or account has become too busy for one task.
     """
     features = FeatureStream(spark, working_folder(spark, output), sink)
+    if reslice:
+        features.reslice(data_dir)
     features.run(data_dir, every, correction_delay)
     return features.read(final or not output)
 

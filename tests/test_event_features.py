@@ -10,7 +10,9 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pandas as pd
+import pytest
 
+from tallywick.sources.dataset import FILES_PER_BATCH_SETTING
 from tallywick.streaming import jobs
 from tallywick.streaming.features import stream
 from tallywick.streaming.features.marks import BLANK, Kind
@@ -18,6 +20,7 @@ from tallywick.streaming.features.timelines import WHOLE, follow_customer
 from tallywick.streaming.runner import run_streams, stream_settings
 from tests.support.bank import Bank, at, uid
 from tests.support.deliveries import Receiver, deliver
+from tests.support.failures import crash_before_commit
 
 
 class State(SimpleNamespace):
@@ -83,6 +86,44 @@ def test_a_busy_customer_is_sliced_and_a_held_correction_survives_a_restart(spar
     assert spend_sent(receiver, later) == [("new", 10), ("corrected", 15)]
 
 
+def test_a_customer_who_became_busy_is_resliced_and_nothing_is_sent_twice(spark, tmp_path):
+    bank, receiver, output = Bank(), Receiver(), tmp_path / "out"
+    later = bank.pay("quiet", at("2025-06-02"), -10)
+    run = partial(jobs.stream_event_features, spark, bank.write(tmp_path), output=str(output), sink=receiver)
+    deliver(bank, tmp_path, bank.pay("quiet", at("2025-06-01"), -5))
+    run(reslice=True)
+
+    daily = [bank.pay("grown", at("2025-01-01") + timedelta(days=day), -1) for day in range(60)]
+    deliver(bank, tmp_path, *daily)
+    # File by file, the rebuild passes through a state in which the later payment still lacks the earlier one.
+    spark.conf.set(FILES_PER_BATCH_SETTING, "1")
+    try:
+        with crash_before_commit("feature_updates"):
+            run(reslice=True)
+    finally:
+        spark.conf.unset(FILES_PER_BATCH_SETTING)
+    assert len(receiver.records) == 2
+    stream.FeatureStream(spark, str(output), receiver).reslice(str(tmp_path))
+    slices = spark.read.parquet(str(output / "state-1/slices")).where(f"kind = {Kind.CUSTOMER_CLOSING}")
+    assert slices.selectExpr("count(DISTINCT customer_id)", "count(DISTINCT at) > 10").first() == (1, True)
+    assert len(receiver.records) == 62 and spend_sent(receiver, later) == [("new", 15)]
+
+    deliver(bank, tmp_path, bank.pay("grown", at("2025-01-02T12:00"), -100))
+    assert run(reslice=True).count() == 63 and not (output / "state-2").exists()
+    assert spend_sent(receiver, daily[4]) == [("new", 5), ("corrected", 105)]
+
+
+def test_state_is_not_rebuilt_from_input_that_has_lost_events(spark, tmp_path):
+    whole, trimmed, features = Bank(), Bank(), stream.FeatureStream(spark, f"{tmp_path}/out")
+    whole.pay("quiet", at("2025-06-02"), -10, transaction_id=uid("lost"))
+    features.run(whole.write(tmp_path / "whole"), None, timedelta(0))
+    for day in range(30):
+        trimmed.pay("grown", at("2025-01-01") + timedelta(days=day), -1)
+    with pytest.raises(ValueError, match="no longer holds"):
+        features.reslice(trimmed.write(tmp_path / "trimmed"))
+    assert features.read(final=False).select("event_id").collect() == [(uid("lost"),)]
+
+
 def test_a_running_stream_emits_at_once_and_corrects_when_its_timer_fires(spark, tmp_path):
     bank, receiver, second = Bank(), Receiver(), timedelta(seconds=1)
     later = bank.pay("someone", at("2025-06-02"), -10)
