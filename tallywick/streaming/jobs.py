@@ -190,8 +190,8 @@ def downstream_erasure(
 def request_erasure(spark: SparkSession, data_dir: str, *, customer_ids: Sequence[str]) -> DataFrame:
     """Have a stream erase customers for good, before its next batch or on its next run. Returns all erased ids.
 
-    Here ``data_dir`` is the output folder of a stream that keeps replicas, a ledger, rollups or baselines; any
-    other is refused. A ``stream_baseline_cache`` that follows the folder erases them too.
+    Here ``data_dir`` is the output folder of a stream that keeps replicas, a ledger, rollups or baselines. One
+    that holds topics or live events is refused. A ``stream_baseline_cache`` that follows the folder erases them too.
     """
     erased = SuppressionSet(spark, data_dir)
     erased.add(_listed(spark, customer_ids))
