@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from collections.abc import Iterable
@@ -82,8 +83,9 @@ def delete_as_operator(folders: Iterable[str], within: Path) -> None:
 
 def json_lines(folder: Path) -> list[dict]:
     """The records of all JSON part files below a folder, in the order within each file."""
-    files = (path for path in sorted(data_files(folder)) if path.suffix == ".json")
-    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+    files = (path for path in sorted(data_files(folder)) if path.suffix in (".json", ".gz"))
+    contents = (gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes() for path in files)
+    return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
 def stored_text(folder: Path) -> str:

@@ -7,12 +7,19 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from tallywick.config import EXPORT_TIME
 from tallywick.operators.ranking import latest_of_stored, latest_per_key
 from tallywick.operators.sieve import sift, sift_frequent
+from tallywick.operators.upsert import ChangingRows
+from tallywick.plans.changes.resync import ChunkedSnapshots
 from tallywick.plans.plain_sql import plain_sql
+from tallywick.schemas import TRANSACTIONS
+from tallywick.sources.dataset import Dataset
+from tallywick.sources.table import Layout, Table
 from tallywick.streaming import jobs
+from tests.support.bank import DEMO_MASKING_KEY
 from tests.support.plans import written_plans
-from tests.support.results import assert_same_rows, data_files, run_sql, sorted_rows
+from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows
 
 SHUFFLE_BY_MONTH = "hashpartitioning(month"
 
@@ -49,3 +56,17 @@ def test_loading_and_erasing_leave_monthly_rows_in_their_tasks(spark, awkward_di
     assert not [plan for plan in plans if SHUFFLE_BY_MONTH in plan]
     groups = [pq.read_metadata(path).row_group(0) for path in data_files(tmp_path / "ledger")]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_a_repair_snapshot_is_compressed(spark, awkward_dir, tmp_path):
+    rows, snapshots = Dataset(spark, awkward_dir).read(TRANSACTIONS), ChunkedSnapshots(spark, str(tmp_path))
+    snapshots.publish(1, {TRANSACTIONS: rows}, lambda _: EXPORT_TIME, DEMO_MASKING_KEY, count=2)
+    assert {path.suffix for path in data_files(tmp_path)} == {".gz"}
+    assert len(json_lines(tmp_path)) == snapshots.log.read().count() == rows.count() + 2
+
+
+def test_known_keys_move_while_new_ones_pass_by(spark, tmp_path):
+    rows = ChangingRows(Table(spark, str(tmp_path), Layout("tens", "id div 10", few_partitions=True)), ["key"])
+    for versions in ("('a', 1, 5), ('b', 2, 15)", "('a', 3, 25), ('a', 2, 35), ('b', 1, 45), ('c', 1, 16)"):
+        rows.move(spark.sql(f"SELECT *, false AS is_deleted FROM VALUES {versions} AS t(key, last_lsn, id)"))
+    assert sorted_rows(rows.live()) == [("a", 3, 25), ("b", 2, 15), ("c", 1, 16)]
