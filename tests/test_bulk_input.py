@@ -19,7 +19,7 @@ from tallywick.sources.table import Layout, Table
 from tallywick.streaming import jobs
 from tests.support.bank import DEMO_MASKING_KEY
 from tests.support.plans import written_plans
-from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows
+from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
 
 SHUFFLE_BY_MONTH = "hashpartitioning(month"
 
@@ -70,3 +70,11 @@ def test_known_keys_move_while_new_ones_pass_by(spark, tmp_path):
     for versions in ("('a', 1, 5), ('b', 2, 15)", "('a', 3, 25), ('a', 2, 35), ('b', 1, 45), ('c', 1, 16)"):
         rows.move(spark.sql(f"SELECT *, false AS is_deleted FROM VALUES {versions} AS t(key, last_lsn, id)"))
     assert sorted_rows(rows.live()) == [("a", 3, 25), ("b", 2, 15), ("c", 1, 16)]
+
+
+def test_a_replica_is_rebuilt_from_compressed_topics(spark, awkward_dir, tmp_path):
+    rebuilt = jobs.masked_topic_replica(spark, awkward_dir, output=str(tmp_path))
+    assert_same_rows(rebuilt, run_sql(awkward_dir, plain_sql("masked_topic_replica")))
+    for topics in ("snapshot", "topics"):
+        assert {path.suffix for path in data_files(tmp_path / "published" / topics)} == {".gz"}
+    assert "IBAN " not in stored_text(tmp_path)
