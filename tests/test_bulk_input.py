@@ -12,11 +12,13 @@ from tallywick.operators.ranking import latest_of_stored, latest_per_key
 from tallywick.operators.sieve import sift, sift_frequent
 from tallywick.operators.upsert import ChangingRows
 from tallywick.plans.changes.resync import ChunkedSnapshots
+from tallywick.plans.facts import as_events, read_facts
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.dataset import Dataset
-from tallywick.sources.table import Layout, Table
+from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming import jobs
+from tallywick.streaming.history import History
 from tests.support.bank import DEMO_MASKING_KEY
 from tests.support.plans import written_plans
 from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
@@ -78,3 +80,12 @@ def test_a_replica_is_rebuilt_from_compressed_topics(spark, awkward_dir, tmp_pat
     for topics in ("snapshot", "topics"):
         assert {path.suffix for path in data_files(tmp_path / "published" / topics)} == {".gz"}
     assert "IBAN " not in stored_text(tmp_path)
+
+
+def test_events_without_repeats_reach_the_history_unshuffled(spark, awkward_dir, tmp_path):
+    events, history, batch = as_events(read_facts(spark, awkward_dir)), History(spark, str(tmp_path)), Batch("feed", 0)
+    with written_plans() as plans:
+        history.events.append(history.not_stored(events, batch), batch)
+    assert [shuffle_keys(plan) for plan in plans] == [set()]
+    assert history.events.read().count() == events.count()
+    assert history.not_stored(events, Batch("feed", 1), in_any_month=True).isEmpty()
