@@ -45,7 +45,13 @@ class NewestRows:
 
     def put(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
         """Add versions of keys that always belong to the same partition."""
-        self.table.append(self._newest(self.table.with_partition(rows)), batch, progress)
+        self.put_distinct(self._newest(self.table.with_partition(rows)), batch, progress)
+
+    def put_distinct(
+        self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None
+    ) -> None:
+        """``put`` for rows that hold no key twice, and so need not be compared with each other."""
+        self.table.append(rows, batch, progress)
         self.table.compact(self._newest)
 
     def read(self, matching: KeyFilter | None = None) -> DataFrame:
@@ -71,8 +77,7 @@ class ChangingRows(NewestRows):
 
     def put(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
         """``NewestRows.put`` for changes that are cheap to read again."""
-        self.table.append(self._newest_of_stored(self.table.with_partition(rows)), batch, progress)
-        self.table.compact(self._newest)
+        self.put_distinct(self._newest_of_stored(self.table.with_partition(rows)), batch, progress)
 
     def move(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
         """``put`` for rows that may change partition: the one they leave gets a deleted copy.

@@ -52,6 +52,10 @@ class BaselineCache:
         """Upsert baseline messages, in any order and with any repeats."""
         self._rows.put(messages.select("key", "as_of", "value"), batch, progress)
 
+    def put_round(self, messages: DataFrame, batch: Batch | None, progress: Mapping[str, Any] | None = None) -> None:
+        """Upsert the messages of one computation, which has one per customer."""
+        self._rows.put_distinct(messages.select("key", "as_of", "value"), batch, progress)
+
     def catch_up(self, published: Table, admit: Step = lambda rows: rows) -> None:
         """Take in what ``admit`` keeps of those committed folders of a baseline log that are new to the cache."""
         folders = published.folders()
@@ -87,7 +91,7 @@ class BaselinePublisher:
     def seed_cache(self, as_of: date, computed_at: datetime, batch: Batch) -> None:
         """Store every customer's record in the cache without publishing it, once per ``batch``."""
         if not self._cache.table.has(batch):
-            self._cache.put(self._messages(as_of, computed_at).where("is_sound"), batch)
+            self._cache.put_round(self._messages(as_of, computed_at).where("is_sound"), batch)
 
     def publish(
         self,
@@ -110,7 +114,7 @@ class BaselinePublisher:
             sound, progress = messages.where("is_sound").drop("is_sound"), {"as_of": as_of.isoformat()}
             writes = [lambda: self.log.append(sound, batch, progress)]
             if self._cache:
-                writes.append(lambda: self._cache.put(sound, batch, progress))
+                writes.append(lambda: self._cache.put_round(sound, batch, progress))
             concurrently(self._warehouse.spark, writes)
         log.info("baselines of %s: %d published, %d failed", as_of, counts.published, counts.failed)
         return counts

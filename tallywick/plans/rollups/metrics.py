@@ -13,6 +13,7 @@ from tallywick.config import INCOME_CHANNELS
 from tallywick.functions.dates import whole_seconds
 from tallywick.functions.expressions import derive, named, one_of, record
 from tallywick.functions.statistics import square, sum_maps, totals_by, with_moments
+from tallywick.operators.sieve import merge_repeated
 from tallywick.plans.facts import with_counterpart
 
 DAILY_KEY = ("customer_id", "day")
@@ -102,8 +103,9 @@ def merge_daily(partials: DataFrame) -> DataFrame:
 
 def counterpart_rollup(facts: DataFrame, *extra_keys: str) -> DataFrame:
     """One mergeable row per customer, counterpart, day and any further key columns."""
-    groups = as_partials(with_counterpart(facts)).groupBy(*COUNTERPART_KEY, *extra_keys)
-    return groups.agg(*named(**COUNTERPART_TOTALS, partial_count="1L"))
+    keys, partials = [*COUNTERPART_KEY, *extra_keys], as_partials(with_counterpart(facts))
+    merged = merge_repeated(partials, keys, lambda rows: rows.groupBy(*keys).agg(*named(**COUNTERPART_TOTALS)))
+    return derive(merged, partial_count="1L")
 
 
 def merge_counterparts(partials: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallywick.config import EXPORT_TIME
 from tallywick.operators.ranking import latest_of_stored, latest_per_key
 from tallywick.operators.sieve import sift, sift_frequent
 from tallywick.operators.upsert import ChangingRows
+from tallywick.plans.baselines.jobs import baseline_ageing
 from tallywick.plans.changes.resync import ChunkedSnapshots
 from tallywick.plans.facts import as_events, read_facts
 from tallywick.plans.plain_sql import plain_sql
@@ -89,3 +90,11 @@ def test_events_without_repeats_reach_the_history_unshuffled(spark, awkward_dir,
     assert [shuffle_keys(plan) for plan in plans] == [set()]
     assert history.events.read().count() == events.count()
     assert history.not_stored(events, Batch("feed", 1), in_any_month=True).isEmpty()
+
+
+def test_aged_baselines_are_compressed_and_cached_without_regrouping(spark, awkward_dir, tmp_path):
+    with written_plans() as plans:
+        aged = baseline_ageing(spark, awkward_dir, output=str(tmp_path))
+    assert_same_rows(aged, run_sql(awkward_dir, plain_sql("baseline_ageing")))
+    assert not [plan for plan in plans if "key, bucket" in shuffle_keys(plan)]
+    assert {path.suffix for path in data_files(tmp_path / "baselines")} == {".gz"}
