@@ -22,6 +22,7 @@ from tallywick.plans.baselines.windows import MONTHS, WEEKS, with_window_moments
 MESSAGE_VERSION = "as_of, bigint(value.computedAt)"
 
 _MONEY = "decimal(20,2)"
+_COUNTERPART_RANK = record(fewer="-p.paymentCount12m", token="p.counterpartToken")
 
 # Published name, column and type of each profile field. Money columns hold cents and are published
 # in currency units; dates are published as epoch milliseconds, 0 for none.
@@ -146,13 +147,25 @@ def newest_messages(log: DataFrame) -> DataFrame:
     return latest_per_key(log.select("key", "as_of", "value"), ["key"], MESSAGE_VERSION)
 
 
-def published_figures(messages: DataFrame) -> DataFrame:
+def newest_figures(log: DataFrame, figures: Collection[str]) -> DataFrame:
+    """Some figures of each customer's newest record, and the ``top_token``: the counterpart with most payments.
+
+    Ties go to the smallest token. The records are cut down to these figures before they are shuffled.
+    """
+    ranks = f"transform(map_values(value.counterparts), p -> {_COUNTERPART_RANK})"
+    marked = derive(log, top_token=f"array_min({ranks}).token", version=f"struct({MESSAGE_VERSION})")
+    kept = ["top_token", "version"]
+    short = published_figures(marked, kept).select("customer_id", *figures, *kept)
+    return latest_per_key(short, ["customer_id"], "version").drop("version")
+
+
+def published_figures(messages: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Every field of each message's record, with the profiles only as their ``profile_count``."""
     present = messages.schema["value"].dataType.names
     fields = _decode("value", tuple(field for field in _RECORD_FIELDS if field[0] in present))
     if profiles := fields.pop("counterparts", None):
         fields["profile_count"] = f"cardinality({profiles})"
-    return messages.select("as_of", *named(**fields))
+    return messages.select("as_of", *keep, *named(**fields))
 
 
 def published_profiles(messages: DataFrame) -> DataFrame:

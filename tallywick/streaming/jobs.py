@@ -31,7 +31,7 @@ from tallywick.plans.baselines.publishing import (
     baseline_log,
     recently_ingested,
 )
-from tallywick.plans.baselines.records import newest_messages, published_figures, published_profiles
+from tallywick.plans.baselines.records import newest_figures, published_figures
 from tallywick.plans.changes.capture import UNPUBLISHED_TOPIC, describe_published, snapshot_topics
 from tallywick.plans.changes.jobs import capture_snapshot
 from tallywick.plans.changes.resync import ChunkedSnapshots
@@ -384,11 +384,9 @@ def stream_baseline_refresh(
 
     derived = erasable(publisher, ageing.index)
     _ingest("baseline-refresh", warehouse, data_dir, masking_key, every, refresh, when_idle=refresh, derived=derived)
-    newest = newest_messages(publisher.log.read())
-    favourite = named(top_token="min(struct(-payment_count, counterpart)).counterpart")
-    favourites = published_profiles(newest).groupBy("customer_id").agg(*favourite)
+    figures = ("is_cold_start", "w30_count", "w30_sum_cents", "w365_count", "w365_sum_cents", "profile_count")
     return present(
-        published_figures(newest).join(favourites, "customer_id", "left"),
+        newest_figures(publisher.log.read(), figures),
         "customer_id string, is_cold_start int, w30_count bigint, w30_sum decimal(20,2), "
         "w365_count bigint, w365_sum decimal(20,2), profile_count bigint, top_token string",
     )

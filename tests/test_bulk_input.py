@@ -21,7 +21,7 @@ from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming import jobs
 from tallywick.streaming.history import History
 from tests.support.bank import DEMO_MASKING_KEY
-from tests.support.plans import written_plans
+from tests.support.plans import physical_plan, written_plans
 from tests.support.results import assert_same_rows, data_files, json_lines, run_sql, sorted_rows, stored_text
 
 SHUFFLE_BY_MONTH = "hashpartitioning(month"
@@ -98,3 +98,9 @@ def test_aged_baselines_are_compressed_and_cached_without_regrouping(spark, awkw
     assert_same_rows(aged, run_sql(awkward_dir, plain_sql("baseline_ageing")))
     assert not [plan for plan in plans if "key, bucket" in shuffle_keys(plan)]
     assert {path.suffix for path in data_files(tmp_path / "baselines")} == {".gz"}
+
+
+def test_the_newest_baselines_take_one_reading_of_the_log(spark, awkward_dir):
+    newest = jobs.stream_baseline_refresh(spark, awkward_dir)
+    assert physical_plan(newest).count("FileScan json") == 1
+    assert_same_rows(newest, run_sql(awkward_dir, plain_sql("stream_baseline_refresh")))
