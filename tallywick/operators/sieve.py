@@ -28,6 +28,17 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(rows, keys.columns, keys.select(*named(_hash=_hash(keys.columns))))
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``."""
+    return sift(rows, keys)[0].join(keys, keys.columns, "left_semi")
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of ``keys``."""
+    suspects, others = sift(rows, keys)
+    return suspects.join(keys, keys.columns, "left_anti").unionByName(others)
+
+
 def sift_frequent(rows: DataFrame, keys: Sequence[str], more_than: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur ``more_than`` so many times, and the rest. Only hashes are shuffled."""
     counts = rows.groupBy(*named(_hash=_hash(keys))).count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, union_all
+from tallywick.operators.sieve import anti_join, semi_join
 from tallywick.plans.changes.merge import overlay
 from tallywick.plans.rollups.metrics import DAILY_KEY, daily_rollup
 from tallywick.plans.rollups.warehouse import DAILY, Warehouse
@@ -23,13 +24,13 @@ def repair_daily(warehouse: Warehouse, exported: DataFrame, changes: DataFrame)
     so a day is recomputed whole; one that is left empty disappears.
     """
     daily, keys = warehouse.tables[DAILY], list(DAILY_KEY)
-    corrected = exported.join(changes.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    corrected = semi_join(exported, changes.select("transaction_id").distinct())
     versions = union_all([corrected, changes.where("op != 'd'")])
     with temporary_folder(daily.spark) as scratch:
         touched = materialize(versions.select(keys).distinct(), scratch)
         if months := daily.partitions_of(touched):
-            rebuilt = daily_rollup(surviving_facts(exported, changes).join(touched, keys, "left_semi"))
-            kept = warehouse.merged(DAILY, months).join(touched, keys, "left_anti")
+            rebuilt = daily_rollup(semi_join(surviving_facts(exported, changes), touched))
+            kept = anti_join(warehouse.merged(DAILY, months), touched)
             daily.replace(rebuilt.unionByName(kept), months)
 
 

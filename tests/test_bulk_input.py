@@ -9,12 +9,13 @@ import pytest
 
 from tallywick.config import EXPORT_TIME
 from tallywick.operators.ranking import latest_of_stored, latest_per_key
-from tallywick.operators.sieve import sift, sift_frequent
+from tallywick.operators.sieve import anti_join, semi_join, sift, sift_frequent
 from tallywick.operators.upsert import ChangingRows
 from tallywick.plans.baselines.jobs import baseline_ageing
 from tallywick.plans.changes.resync import ChunkedSnapshots
 from tallywick.plans.facts import as_events, read_facts
 from tallywick.plans.plain_sql import plain_sql
+from tallywick.plans.rollups.jobs import corrected_daily_metrics
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.table import Batch, Layout, Table
@@ -104,3 +105,17 @@ def test_the_newest_baselines_take_one_reading_of_the_log(spark, awkward_dir):
     newest = jobs.stream_baseline_refresh(spark, awkward_dir)
     assert physical_plan(newest).count("FileScan json") == 1
     assert_same_rows(newest, run_sql(awkward_dir, plain_sql("stream_baseline_refresh")))
+
+
+def test_sifted_joins_treat_nulls_and_repeats_as_plain_ones_do(spark):
+    rows = spark.range(60).selectExpr("nullif(id % 40, 3) AS key", "id")
+    keys = spark.range(20).selectExpr("nullif(id % 10, 3) AS key")
+    assert sorted_rows(semi_join(rows, keys)) == sorted_rows(rows.join(keys, "key", "left_semi"))
+    assert sorted_rows(anti_join(rows, keys)) == sorted_rows(rows.join(keys, "key", "left_anti"))
+
+
+def test_a_correction_sifts_out_the_days_that_it_touches(spark, awkward_dir):
+    with written_plans() as plans:
+        corrected = corrected_daily_metrics(spark, awkward_dir)
+    assert_same_rows(corrected, run_sql(awkward_dir, plain_sql("corrected_daily_metrics")))
+    assert "bit_or" in plans[-1] and SHUFFLE_BY_MONTH not in plans[-1]
