@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 
 from tallywick.config import INCOME_CHANNELS
 from tallywick.functions.dates import whole_seconds
-from tallywick.functions.expressions import derive, named, one_of, record
+from tallywick.functions.expressions import derive, named, one_of, record, union_all
 from tallywick.functions.statistics import square, sum_maps, totals_by, with_moments
-from tallywick.operators.sieve import merge_repeated
-from tallywick.plans.facts import with_counterpart
+from tallywick.operators.sieve import merge_repeated, sift_frequent
+from tallywick.plans.facts import CUSTOMER, with_counterpart
+from tallywick.sources.volume import is_bulk
 
 DAILY_KEY = ("customer_id", "day")
 COUNTERPART_KEY = ("customer_id", "counterpart", "day")
 
 # 2^14 registers: a standard error of 0.8% and at most 16 KB; small sets take a few bytes each.
 _SKETCH_LOG_SIZE = 14
+_MAX_GATHERED_FACTS = 10_000
 
 AMOUNT_TOTALS = {
     "txn_count": "sum(txn_count)",
@@ -63,23 +65,21 @@ def daily_rollup(facts: DataFrame) -> DataFrame:
     """One mergeable row per customer and day.
 
     Facts are first reduced to one cell per category and channel, so what is gathered is about as large
-    as the maps, however busy the day was. The sketch counts a missing counterpart as one value; it would
-    skip empty text, hence the prefix.
+    as the maps, however busy the day was. In a bulk load only busy customers take that extra shuffle. The
+    sketch counts a missing counterpart as one value; it would skip empty text, hence the prefix.
     """
+
+    def gathered(cells: DataFrame, counterpart_sketch: str) -> DataFrame:
+        listed = "collect_list(struct(merchant_category, channel, txn_count, turnover))"
+        totals = named(**_DAILY_TOTALS, counterpart_sketch=counterpart_sketch, cells=listed)
+        return cells.groupBy(*DAILY_KEY).agg(*totals)
+
     sketch = f"hll_sketch_agg(':' || counterpart, {_SKETCH_LOG_SIZE})"
-    days = (
-        as_partials(facts)
-        .groupBy(*DAILY_KEY, "merchant_category", "channel")
-        .agg(*named(**_DAILY_TOTALS, turnover="sum(abs(amount_cents))", sketch=sketch))
-        .groupBy(*DAILY_KEY)
-        .agg(
-            *named(
-                **_DAILY_TOTALS,
-                counterpart_sketch="hll_union_agg(sketch)",
-                cells="collect_list(struct(merchant_category, channel, txn_count, turnover))",
-            )
-        )
-    )
+    partials = derive(as_partials(facts), turnover="abs(amount_cents)")
+    busy, *quiet = sift_frequent(partials, CUSTOMER, more_than=_MAX_GATHERED_FACTS) if is_bulk(facts) else [partials]
+    groups = busy.groupBy(*DAILY_KEY, "merchant_category", "channel")
+    reduced = groups.agg(*named(**_DAILY_TOTALS, turnover="sum(turnover)", sketch=sketch))
+    days = union_all([gathered(reduced, "hll_union_agg(sketch)"), *(gathered(rows, sketch) for rows in quiet)])
     return derive(
         days,
         category_cents=totals_by("cells", "merchant_category", "turnover"),

@@ -16,6 +16,7 @@ from tallywick.plans.changes.resync import ChunkedSnapshots
 from tallywick.plans.facts import as_events, read_facts
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.plans.rollups.jobs import corrected_daily_metrics
+from tallywick.plans.rollups.metrics import daily_rollup
 from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.table import Batch, Layout, Table
@@ -119,3 +120,16 @@ def test_a_correction_sifts_out_the_days_that_it_touches(spark, awkward_dir):
         corrected = corrected_daily_metrics(spark, awkward_dir)
     assert_same_rows(corrected, run_sql(awkward_dir, plain_sql("corrected_daily_metrics")))
     assert "bit_or" in plans[-1] and SHUFFLE_BY_MONTH not in plans[-1]
+
+
+def test_days_that_take_one_shuffle_equal_those_that_take_two(spark, awkward_dir, monkeypatch):
+    def days():
+        rollup = daily_rollup(read_facts(spark, awkward_dir))
+        estimated = rollup.selectExpr("* EXCEPT (counterpart_sketch)", "hll_sketch_estimate(counterpart_sketch) AS n")
+        return estimated.selectExpr("to_json(struct(*))")
+
+    monkeypatch.setattr("tallywick.plans.rollups.metrics._MAX_GATHERED_FACTS", 100)
+    in_bulk = days()
+    monkeypatch.setattr("tallywick.sources.volume.BULK_BYTES", 1 << 40)
+    assert physical_plan(in_bulk).count("partial_hll_sketch_agg") == 2
+    assert sorted_rows(in_bulk) == sorted_rows(days())
