@@ -13,7 +13,7 @@ from tallywick.operators.sieve import anti_join, semi_join, sift, sift_frequent
 from tallywick.operators.upsert import ChangingRows
 from tallywick.plans.baselines.jobs import baseline_ageing
 from tallywick.plans.changes.resync import ChunkedSnapshots
-from tallywick.plans.facts import as_events, read_facts
+from tallywick.plans.facts import as_events, read_activity, read_facts
 from tallywick.plans.plain_sql import plain_sql
 from tallywick.plans.rollups.jobs import corrected_daily_metrics
 from tallywick.plans.rollups.metrics import daily_rollup
@@ -133,3 +133,11 @@ def test_days_that_take_one_shuffle_equal_those_that_take_two(spark, awkward_dir
     monkeypatch.setattr("tallywick.sources.volume.BULK_BYTES", 1 << 40)
     assert physical_plan(in_bulk).count("partial_hll_sketch_agg") == 2
     assert sorted_rows(in_bulk) == sorted_rows(days())
+
+
+def test_a_backlog_of_events_is_sifted_for_repeated_deliveries(spark, awkward_dir, tmp_path):
+    history, batch = History(spark, str(tmp_path)), Batch("feed", 0)
+    events = as_events(read_facts(spark, awkward_dir), read_activity(spark, awkward_dir))
+    unseen = history.unseen(events.union(events.where("event_id < '4'")), batch)
+    assert "bit_or" in physical_plan(unseen)
+    assert sorted_rows(unseen) == sorted_rows(events.select(unseen.columns).distinct())
