@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.dates import month_key, utc_day
 from tallywick.functions.expressions import derive
 from tallywick.operators.ranking import latest_per_key
+from tallywick.operators.sieve import anti_join
 from tallywick.operators.upsert import ChangingRows
 from tallywick.operators.versions import with_next_version
 from tallywick.schemas import TRANSACTIONS, SourceTable
@@ -93,7 +94,7 @@ def with_validity(changes: DataFrame) -> DataFrame:
 
 def overlay(snapshot: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
     """Per key the change with the highest ``version``, else the snapshot's row. Deletes are kept."""
-    unchanged = snapshot.join(changes.select(key).distinct(), key, "left_anti")
+    unchanged = anti_join(snapshot, changes.select(key).distinct())
     return latest_per_key(changes, [key], version).unionByName(unchanged)
 
 

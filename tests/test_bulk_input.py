@@ -12,6 +12,7 @@ from tallywick.operators.ranking import latest_of_stored, latest_per_key
 from tallywick.operators.sieve import anti_join, semi_join, sift, sift_frequent
 from tallywick.operators.upsert import ChangingRows
 from tallywick.plans.baselines.jobs import baseline_ageing
+from tallywick.plans.changes.jobs import transaction_merge
 from tallywick.plans.changes.resync import ChunkedSnapshots
 from tallywick.plans.facts import as_events, read_activity, read_facts
 from tallywick.plans.plain_sql import plain_sql
@@ -141,3 +142,15 @@ def test_a_backlog_of_events_is_sifted_for_repeated_deliveries(spark, awkward_di
     unseen = history.unseen(events.union(events.where("event_id < '4'")), batch)
     assert "bit_or" in physical_plan(unseen)
     assert sorted_rows(unseen) == sorted_rows(events.select(unseen.columns).distinct())
+
+
+def test_a_merge_sifts_out_the_transactions_that_change(spark, awkward_dir):
+    with written_plans() as plans:
+        merged = transaction_merge(spark, awkward_dir)
+    assert_same_rows(merged, run_sql(awkward_dir, plain_sql("transaction_merge")))
+    assert "bit_or" in plans[-1] and SHUFFLE_BY_MONTH not in plans[-1]
+
+
+def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
+    Table(spark, str(tmp_path), Layout("part", "0", lookup_by=["id"])).append(spark.range(100))
+    assert sum(path.stat().st_size for path in data_files(tmp_path)) < 16 << 10
