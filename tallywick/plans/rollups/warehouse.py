@@ -141,7 +141,7 @@ class Warehouse:
 
     def merged(self, store: Store, months: Collection[str] | None = None) -> DataFrame:
         """All or some months with one row per key."""
-        return read_merged(self.tables[store], store.merge, months)
+        return read_merged(self.tables[store], store.merge_stored, months)
 
     def add(self, facts: DataFrame, batch: Batch, now: datetime | None = None) -> None:
         """Append masked facts to every table that does not hold this batch yet, but for what has expired by ``now``."""

@@ -154,3 +154,9 @@ def test_a_merge_sifts_out_the_transactions_that_change(spark, awkward_dir):
 def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
     Table(spark, str(tmp_path), Layout("part", "0", lookup_by=["id"])).append(spark.range(100))
     assert sum(path.stat().st_size for path in data_files(tmp_path)) < 16 << 10
+
+
+def test_an_expiring_ingest_merges_only_the_days_that_have_several_rows(spark, awkward_dir):
+    days = jobs.stream_ingest_expiry(spark, awkward_dir)
+    assert "bit_or" in physical_plan(days)
+    assert_same_rows(days, run_sql(awkward_dir, plain_sql("stream_ingest_expiry")))
