@@ -58,8 +58,12 @@ class NewestRows:
         """All rows, or those that match values which tell their partition; other partitions stay unread."""
         if matching is None:
             return read_merged(self.table, self._newest_of_stored)
-        partitions = self.table.partitions_of(matching.keys)
-        return read_merged(self.table, self._newest, partitions, lambda rows: matching.keep(rows, self._keys[-1]))
+        partitions, key = self.table.partitions_of(matching.keys), self._keys[-1]
+        if set(matching.keys.columns) <= set(self._keys):
+            return read_merged(self.table, self._newest, partitions, lambda rows: matching.keep(rows, key))
+        # A newer version may lie in the same partition under another value, so all versions of a key must meet.
+        held = KeyFilter(matching.keep(self.table.read(partitions), key).select(key).distinct())
+        return matching.keep(read_merged(self.table, self._newest, partitions, lambda rows: held.keep(rows, key)), key)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [*self._keys, self.table.layout.column], self._version)

@@ -103,6 +103,13 @@ def test_rows_move_between_partitions_and_older_versions_are_ignored(spark, tabl
     assert sorted_rows(rows.live()) == [("a", 3, 25), ("b", 1, 15), ("c", 1, 16)]
 
 
+def test_a_row_that_changes_hands_within_a_partition_leaves_its_former_holder(spark, tmp_path):
+    rows = ChangingRows(Table(spark, str(tmp_path), Layout("part", "0")), ["key"])
+    for versions in ("('a', 1, 'first'), ('b', 1, 'first'), ('c', 1, 'first')", "('a', 2, 'second'), ('b', 2, NULL)"):
+        rows.move(spark.sql(f"SELECT *, owner IS NULL AS is_deleted FROM VALUES {versions} AS t(key, last_lsn, owner)"))
+    assert sorted_rows(rows.live(KeyFilter(spark.sql("SELECT 'first' AS owner")))) == [("c", 1, "first")]
+
+
 @pytest.mark.parametrize("size", [200, 20_000])
 def test_a_small_upsert_writes_and_reads_only_its_own_share(spark, tmp_path, size):
     session = spark.newSession()
