@@ -55,7 +55,10 @@ def fit_forest(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     declared = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "vals": list(classes)}})
     with training_rows(declared, key) as ordered:
-        return PipelineModel([assembler, forest.setSeed(SEED).fit(assembler.transform(ordered))])
+        model = forest.setSeed(SEED).fit(assembler.transform(ordered))
+    # The training summary holds the session, which cannot be sent to tasks once it has observed any metric.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([assembler, model])
 
 
 def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
