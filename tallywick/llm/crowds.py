@@ -3,11 +3,13 @@
 With shingles ordered rarest first, two similar sets share one early in both, and what remains from there
 on limits the size of the partner (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
 detection", WWW 2008). Sets that merely share boilerplate drop out at once. Sets that are connected
-already are never compared. The fillings of a template defeat these filters, and are left to deeper trees.
+already are never compared. The fillings of a template defeat these filters, and go into deeper trees first.
+Whatever those leave unconnected is then tested block against block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallywick.functions.expressions import derive, named, record
+from tallywick.llm.clusters import label_components
 from tallywick.llm.rows import busy_keys, lookup_join
 from tallywick.llm.shingles import PARITY_LONGS, shingle_sets
 from tallywick.llm.tasks import Columns, bounds_of, lists, map_texts
 from tallywick.sources.scratch import materialize
 
+# A task holds two blocks of about this many sets, and tests a few sets at a time against a whole block.
+BLOCK_SETS = 4096
+_SETS_PER_STEP = 32
+
 
 class Crowd:
     """The early shingles of the sets in ``members``, a table of ``node``, ``parity`` and ``text``."""
@@ -43,6 +50,7 @@ class Crowd:
         entries = early.selectExpr("shingle", "node", "size", reach).join(members.select("node", "parity"), "node")
         self._entries = materialize(entries, folder)
         self._busy = busy_keys(self._entries, ["shingle"])
+        self._parities = members.select("node", "parity")
         self._min_percent, self._folder = min_percent, folder
 
     def pairs_with_centres(self, components: DataFrame) -> DataFrame:
@@ -54,22 +62,48 @@ class Crowd:
         return self._candidates(entries.selectExpr("entry AS one", "centre AS two"))
 
     def remaining_pairs(self, components: DataFrame, max_strays: int | None) -> tuple[DataFrame, DataFrame]:
-        """The pairs from different components that the filters cannot rule out, and each unsettled ``node``.
+        """The pairs from different components that the filters cannot rule out, and the unsettled holdings.
 
         A *stray* holds a shingle but is not connected with its centre. Shingles with over ``max_strays`` give
-        no pairs, and all their holders are unsettled. So any link that is not paired has two unsettled ends.
+        no pairs, and all their holders are unsettled. So any link that is not paired has two unsettled ends,
+        and ``unsettled_pairs`` finds it.
         """
         entries = derive(self._hopeful(components), is_stray="entry.component != centre.component")
-        entries = materialize(entries.select("shingle", "entry", "is_stray"), self._folder)
+        entries = materialize(entries.selectExpr("shingle", "entry", "is_stray", "centre.node AS other"), self._folder)
         strays = entries.where("is_stray").selectExpr("shingle", "entry AS two")
-        holders = entries.selectExpr("shingle", "entry AS one")
+        holders = entries.selectExpr("shingle", "entry AS one", "other")
         is_swamped = "false" if max_strays is None else f"count > {max_strays}"
         swamped = strays.groupBy("shingle").count().where(is_swamped).select("shingle")
         join = partial(lookup_join, keys=["shingle"], busy=self._busy)
         few = join(strays, swamped, spread_by="two.node", how="left_anti")
-        met = join(holders, few, spread_by="one.node", how="inner")
+        met = join(holders.drop("other"), few, spread_by="one.node", how="inner")
         unsettled = join(holders, swamped, spread_by="one.node", how="left_semi")
-        return self._candidates(met), unsettled.select("one.node").distinct()
+        limits = named(size="max(one.size)", reach="max(one.reach)")
+        return self._candidates(met), unsettled.groupBy(*named(node="one.node"), "other").agg(*limits)
+
+    def unsettled_pairs(self, unsettled: DataFrame, components: DataFrame) -> DataFrame:
+        """Every pair of unsettled sets from different components that sizes and parities cannot rule out.
+
+        ``unsettled`` is stored, and ties each ``node`` to the centre of each of its swamped shingles, the ``other``.
+        Linked sets share such a shingle, so they lie in one *circle* of these ties. A circle is cut into blocks, and
+        each two blocks meet in a group of their own. The tests are quadratic in a circle's size, but memory is bounded.
+        """
+        circles = label_components(unsettled.select("node", "other"), self._folder).toDF("node", "circle")
+        sets = unsettled.groupBy("node").agg(*named(size="max(size)", reach="max(reach)"))
+        sets = sets.join(circles, "node").join(self._parities, "node").join(components, "node", "left")
+        sets = materialize(derive(sets, component="coalesce(component, node)"), self._folder)
+        shape = named(blocks=f"ceil(count(*) / {BLOCK_SETS})", is_mixed="min(component) != max(component)")
+        mixed = sets.groupBy("circle").agg(*shape).where("is_mixed")
+        placed = lookup_join(sets, mixed, ["circle"], spread_by="node", how="inner")
+        dealt = derive(placed, block="pmod(xxhash64(node), blocks)", partner="explode(sequence(0, blocks - 1))")
+        sides = named(low="least(block, partner)", high="greatest(block, partner)", side="int(sign(block - partner))")
+        meetings = dealt.select(*sets.columns, *sides).groupBy("circle", "low", "high")
+        min_percent = self._min_percent
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _close_pairs(pa.concat_batches(list(batches)), min_percent)
+
+        return meetings.applyInArrow(meet, "node binary, other binary")
 
     def _hopeful(self, components: DataFrame) -> DataFrame:
         """The entries of shingles held in several components, if some holder has a fitting size."""
@@ -90,3 +124,25 @@ class Crowd:
         )
         ends = named(node="greatest(one.node, two.node)", other="least(one.node, two.node)")
         return possible.select(*ends).distinct()
+
+
+def _close_pairs(sets: pa.RecordBatch, min_percent: int) -> Iterator[pa.RecordBatch]:
+    """The possible links between two blocks, whose ``side`` is -1 and 1, or within one, whose side is 0."""
+    side, sizes, reach = (sets[name].to_numpy() for name in ("side", "size", "reach"))
+    components = sets["component"].dictionary_encode().indices.to_numpy()
+    parities = sets["parity"].flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_LONGS)
+    firsts, seconds = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    words = np.ascontiguousarray(parities[seconds].T)
+    for start in range(0, len(firsts), _SETS_PER_STEP):
+        some = firsts[start : start + _SETS_PER_STEP]
+        differing = np.zeros((len(some), len(seconds)), np.int32)
+        for own, others in zip(parities[some].T, words):
+            differing += np.bitwise_count(own[:, None] ^ others)
+        allowed = (100 - min_percent) * (sizes[some, None] + sizes[seconds])
+        rows, columns = np.nonzero(
+            ((100 + min_percent) * differing <= allowed) & (components[some, None] != components[seconds])
+        )
+        one, two = some[rows], seconds[columns]
+        fits = (sizes[one] <= reach[two]) & (sizes[two] <= reach[one]) & ((side[one] != 0) | (one < two))
+        if fits.any():
+            yield pa.record_batch({"node": sets["node"].take(one[fits]), "other": sets["node"].take(two[fits])})

@@ -31,9 +31,9 @@ class Similarity:
     """Two documents are linked if they share ``min_percent`` of their shingles of ``shingle_words``.
 
     More ``trees`` make a missed link rarer. A region of over ``region_size`` sets counts as crowded.
-    A crowd is completed exactly where at most ``max_strays`` unconnected sets share a rare shingle. The rest
-    goes into new deep trees until they find no further link. With None it is all completed exactly, which
-    takes quadratic time on the fillings of a template.
+    A crowd is always completed exactly, and ``max_strays`` only chooses how. Where at most so many unconnected
+    sets share a rare shingle, or with None, they are joined on it. The rest goes into new deep trees, and what
+    those leave apart is tested block against block, which takes quadratic time on the fillings of a template.
     """
 
     min_percent: int = 80
@@ -93,7 +93,9 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, fold
     components = joined_by(pairs)
     if (unsettled := materialize(unsettled, folder)).isEmpty():
         return components
-    return _descend(materialize(members.join(unsettled, "node"), folder), components, similarity, folder)
+    swamped = materialize(members.join(unsettled.select("node").distinct(), "node"), folder)
+    components = _descend(swamped, components, similarity, folder)
+    return joined_by(crowd.unsettled_pairs(unsettled, components))
 
 
 def _descend(members: DataFrame, components: DataFrame, similarity: Similarity, folder: str) -> DataFrame:

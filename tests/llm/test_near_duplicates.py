@@ -83,6 +83,15 @@ def test_deep_trees_link_the_fillings_of_a_template_without_pairing_them_all(spa
     assert sum(not kept for *_, kept in expected) > 200 and sum(met) < 50 * len(texts)
 
 
+def test_links_that_the_deep_trees_miss_are_still_found(spark, monkeypatch):
+    no_pairs = frame(spark, [], "node binary, other binary")
+    monkeypatch.setattr("tallywick.llm.near_duplicates.deep_candidates", lambda *_: no_pairs)
+    monkeypatch.setattr("tallywick.llm.crowds.BLOCK_SETS", 200)
+    texts = template_fillings(700)
+    groups = near_duplicate_groups(frame(spark, enumerate(texts)), Similarity(85))
+    assert in_order(groups) == in_order(brute_force(texts, 85))
+
+
 def test_of_odd_rows_only_the_copy_and_the_repeat_go(spark):
     docs = odd_documents(spark)
     assert in_order(drop_near_duplicates(docs)) == in_order(set(docs.where("NOT doc_id <=> 5").collect()))
