@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import re
+import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,6 +25,7 @@ from tallywick.schemas import TRANSACTIONS
 from tallywick.sources.dataset import Dataset
 from tallywick.sources.table import Batch, Layout, Table
 from tallywick.streaming import jobs
+from tallywick.streaming.features import timelines
 from tallywick.streaming.history import History
 from tests.support.bank import DEMO_MASKING_KEY
 from tests.support.plans import physical_plan, written_plans
@@ -160,3 +164,11 @@ def test_an_expiring_ingest_merges_only_the_days_that_have_several_rows(spark, a
     days = jobs.stream_ingest_expiry(spark, awkward_dir)
     assert "bit_or" in physical_plan(days)
     assert_same_rows(days, run_sql(awkward_dir, plain_sql("stream_ingest_expiry")))
+
+
+def test_state_is_packed_with_zstandard_and_older_state_stays_readable():
+    marks = np.array([("é", 1), ("longer id", -(1 << 63))], [("id", "U9"), ("at", "i8")])
+    np.save(content := io.BytesIO(), marks)
+    packed, older = timelines._pack(marks), zlib.compress(content.getbuffer(), 1)
+    assert packed.startswith(bytes.fromhex("28b52ffd"))
+    assert timelines._unpack(packed).tolist() == timelines._unpack(older).tolist() == marks.tolist()
