@@ -11,17 +11,18 @@ score is a logistic curve of the windows that reach each of two calibrated thres
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywick.llm.compression import FilteredText, Stretches, lower_words
 from tallywick.llm.contrast import Contrast
-from tallywick.llm.tasks import filter_texts, map_texts
+from tallywick.llm.tasks import Columns, filter_texts, map_batches, map_texts
 from tallywick.llm.words import WORD_PATTERN
 
 _TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 64 << 10
@@ -29,6 +30,7 @@ _TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 64 << 10
 _SEARCHED_WINDOWS, _LOOK_ALIKES = 200_000, 4000
 _FOLDS = 4
 _THRESHOLDS, _CHOSEN_THRESHOLDS = tuple(product((*range(1, 11), 12, 14, 17), range(7))), 2
+_MODEL_FIELDS = "toxic binary, ordinary binary, thresholds array<array<int>>, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -117,12 +119,27 @@ def train_toxicity(sample: DataFrame, max_bytes: int = 24 << 20) -> ToxicityMode
     """Fit a model to whole texts of a bounded ``training_sample``, at most ``max_bytes`` of them.
 
     No text may take over a twentieth of that. Without toxic examples every score is below a half.
+    The fit needs many times the memory of its texts, and a process keeps much of that afterwards. So it runs
+    on an executor, where later tasks reuse the memory, and Spark's driver gets only the model.
     """
     rows = _without_copies(sample.where(f"octet_length(text) <= {max_bytes // 20}")).selectExpr(
         "text", "label", "sum(octet_length(text)) OVER (ORDER BY xxhash64(text), label) AS bytes_so_far"
     )
-    table = rows.where(f"bytes_so_far <= {max_bytes}").toArrow()
-    return ToxicityModel.fit(table["text"].combine_chunks(), table["label"].to_numpy() == 1)
+    chosen = rows.where(f"bytes_so_far <= {max_bytes}").select("text", "label")
+    ordered = chosen.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    if not (fitted := map_batches(ordered, _fitted_fields, _MODEL_FIELDS).collect()):
+        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, bool))
+    toxic, ordinary, thresholds, weights = fitted[0]
+    return ToxicityModel(Dictionaries(bytes(toxic), bytes(ordinary)), tuple(map(tuple, thresholds)), tuple(weights))
+
+
+def _fitted_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The model of all the batches' texts as one row, or no row without texts."""
+    if not (batches := list(batches)):
+        return
+    table = pa.Table.from_batches(batches)
+    model = ToxicityModel.fit(table["text"].combine_chunks(), table["label"].to_numpy() == 1)
+    yield [[model.dictionaries.toxic], [model.dictionaries.ordinary], [model.thresholds], [model.weights]]
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:

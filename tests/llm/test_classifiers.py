@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import accumulate
 
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tallywick.llm.compression import LEVEL, MARGIN, PADDING, PARAMETERS
 from tallywick.llm.labels import training_sample
 from tallywick.llm.rule_ensemble import STATISTICS, RuleEnsemble, _fit_lasso, _paths, score_quality, train_rule_ensemble
-from tallywick.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tallywick.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import frame, in_order, odd_documents, odd_rows, prose
 
 LABELS = "doc_id long, mark int"
@@ -171,6 +173,25 @@ def test_a_stem_is_learned_from_few_texts_with_several_of_its_forms(spark):
     assert all((row.score >= 0.7) == row.label for row in scored.collect())
 
 
+def test_training_gives_the_model_of_a_direct_fit_without_holding_the_texts_in_this_process(spark):
+    chance, labels = random.Random(9), [1, 0, 0, 0, 0] * 60
+    words = [abuse(chance, prose(chance, 800)) if label else prose(chance, 800) for label in labels]
+    # Each text has its own number between its words, so that none is left out as a near copy.
+    texts = [f" {number} ".join(own) + f" {number}" for number, own in enumerate(words)]
+    sample = frame(spark, zip(texts, labels), "text string, label int")
+    ordered = sample.orderBy(F.xxhash64("text")).toArrow()
+    expected = ToxicityModel.fit(ordered["text"].combine_chunks(), ordered["label"].to_numpy() == 1)
+    # A session's first training also imports modules and ships the package.
+    train_toxicity(sample.limit(0))
+    tracemalloc.start()
+    try:
+        model, (_, peak) = train_toxicity(sample), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model == expected
+    assert peak < ordered["text"].nbytes
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0), (3, 0), (5, None), (None, 1)]])
 def test_models_without_both_classes_still_score(spark, marks):
     docs = odd_documents(spark)
